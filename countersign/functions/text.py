@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,7 +13,11 @@ def matches_wholly(text: Column, pattern: str) -> Column:
 
 def token(text: Column, position: int, separator: str = "-") -> Column:
     """The piece at ``position``, from 1, between separators; null if there are fewer pieces."""
-    return F.get(F.split(text, re.escape(separator), position + 1), position - 1)
+    up_to_piece = F.substring_index(text, separator, position)
+    if position == 1:
+        return up_to_piece
+    exists = F.substring_index(text, separator, position - 1) != text
+    return F.when(exists, F.substring_index(up_to_piece, separator, -1))
 
 
 def contains_ignoring_case(text: Column, marker: str) -> Column:

@@ -30,7 +30,11 @@ def review_headings(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add to every review its status, reviewing user, submission and model, where they exist."""
     tables = Inputs(spark, data_dir)
-    described = signoff.with_submission(signoff.describe_reviews(tables.reviews, tables), tables)
+    described = (
+        tables.reviews.transform(signoff.with_status, tables)
+        .transform(signoff.with_reviewer_name, tables)
+        .transform(signoff.with_submission, tables)
+    )
     return described.join(tables.models, "model_id", "left").select(
         "dsr_id", "dsr_status", "dsr_reviewer_name", "submission_status", "model_name"
     )
@@ -76,13 +80,15 @@ def reviews_with_associations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shown_associations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the associations under each covered model: those on it or on the submission's model."""
-    shown = signoff.qualifying_associations(Inputs(spark, data_dir))
+    tables = Inputs(spark, data_dir)
+    shown = signoff.qualifying_associations(tables.reviews.where(is_active()), tables)
     return shown.select("dsr_id", "model_id", "association_id", "entity_type", "entity_id")
 
 
 def association_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which shown associations are the review's own submission, and if that is in progress."""
-    shown = signoff.qualifying_associations(Inputs(spark, data_dir))
+    tables = Inputs(spark, data_dir)
+    shown = signoff.qualifying_associations(tables.reviews.where(is_active()), tables)
     return shown.select("dsr_id", "model_id", "association_id", "is_source", "entity_in_progress")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from countersign.operators.keys import next_key
 from countersign.plans.loading.inbox import review_changes
-from countersign.plans.reports.signoff import COLUMNS, VIEW_NAME, number_report, signoff_rows
+from countersign.plans.reports.signoff import COLUMNS, VIEW_NAME, numbered_signoff_rows
 from countersign.schemas import WIDE_ID
 from countersign.sources.inputs import Inputs
 from countersign.sources.scratch import materialize, output_folder
@@ -25,7 +25,7 @@ def signoff_report_refresh(
     tables = Inputs(spark, data_dir)
     report = StoredTable(spark, output_folder(spark, output_dir), VIEW_NAME)
     if not report.exists():
-        first = number_report(signoff_rows(tables))
+        first = numbered_signoff_rows(tables)
         report.replace(first.withColumn("model_id", F.col("model_id").cast(WIDE_ID)))
 
     # Associations hold 64-bit review ids, so a review with a longer id cannot have a report row.
@@ -51,7 +51,7 @@ def refresh_report(report: StoredTable, reviews: DataFrame, tables: Inputs) -> D
         child_links=of_these_reviews(tables.child_links),
     )
     stored = report.read()
-    rebuilt = number_report(signoff_rows(affected), start=next_key(stored, "view_id"))
+    rebuilt = numbered_signoff_rows(affected, start=next_key(stored, "view_id"))
     differences = materialize(compare_reports(of_these_reviews(stored), rebuilt))
     if not differences.isEmpty():
         report.upsert(

@@ -100,33 +100,24 @@ def reviews_missing_from_report(spark: SparkSession, data_dir: str) -> DataFrame
 
 def publish_signoff_report(tables: Inputs) -> DataFrame:
     """Build and number the report over any set of tables, and publish it."""
-    return publish_view(number_report(signoff_rows(tables)), VIEW_NAME)
+    return publish_view(numbered_signoff_rows(tables), VIEW_NAME)
 
 
 def signoff_rows(tables: Inputs) -> DataFrame:
-    """The report before numbering, with the ids of the links that each row stems from.
-
-    The links are multiplied out while rows are narrow; the review's long texts join last.
-    """
-    reviews = describe_reviews(tables.reviews.where(is_active()), tables).drop("model_id")
-    return (
-        qualifying_associations(tables)
-        .join(tables.models, "model_id", "left")
-        .join(review_platforms(tables), "dsr_id")
-        .join(reviews.withColumnsRenamed(REVIEW_HEADINGS), "dsr_id")
-        .select(*COLUMNS, "association_id", "platform_link_id")
-    )
+    """The report without ``view_id``. Unlike the numbered report, it costs nothing until read."""
+    return _with_review_columns(_combinations(tables), tables).select(*COLUMNS)
 
 
-def number_report(rows: DataFrame, start: int = 1) -> DataFrame:
-    """Give ``signoff_rows`` their ``view_id``.
+def numbered_signoff_rows(tables: Inputs, start: int = 1) -> DataFrame:
+    """The whole report, with ``view_id`` counting from ``start``.
 
     The order within a review is fixed too, so numbers repeat from run to run, and a review with
     very many rows is spread over many tasks.
     """
     order = ["dsr_id", "association_id", "model_id", "platform_link_id", "dsr_reviewer_name"]
-    view_id = F.col("view_id") + (start - 1)
-    return number_rows(rows, order, "view_id").select(view_id.alias("view_id"), *COLUMNS)
+    numbered = number_rows(_combinations(tables), order, "row_no")
+    view_id = (F.col("row_no") + (start - 1)).alias("view_id")
+    return _with_review_columns(numbered, tables).select(view_id, *COLUMNS)
 
 
 def covered_models(tables: Inputs) -> DataFrame:
@@ -135,14 +126,14 @@ def covered_models(tables: Inputs) -> DataFrame:
     return tables.reviews.select("dsr_id", "model_id").union(children).distinct()
 
 
-def qualifying_associations(tables: Inputs) -> DataFrame:
-    """Pair each model that an active review covers with the active associations shown under it.
+def qualifying_associations(reviews: DataFrame, tables: Inputs) -> DataFrame:
+    """Repeat each review for every covered ``model_id`` and active association shown under it.
 
     Those are the associations on that model or on the model of the review's submission. Listing
     these one or two models turns the "or" into a join on review and model, which never compares
     all of a review's models with all of its associations.
     """
-    submitted = with_submission(tables.reviews.where(is_active()), tables).drop("model_id")
+    submitted = with_submission(reviews, tables).drop("model_id")
     either_model = F.array_distinct(F.array("model_id", "submission_model_id"))
     associations = tables.associations.where(is_active()).selectExpr(
         "dsr_id",
@@ -157,16 +148,8 @@ def qualifying_associations(tables: Inputs) -> DataFrame:
         .join(submitted, "dsr_id")
         .withColumn("associated_model_id", F.explode(either_model))
         .join(associations, ["dsr_id", "associated_model_id"])
-        .select(
-            "dsr_id",
-            "model_id",
-            "association_id",
-            "entity_type",
-            "entity_id",
-            "association_date",
-            yes_no(_is_source()).alias("is_source"),
-            yes_no(in_progress(F.col("submission_status"))).alias("entity_in_progress"),
-        )
+        .withColumn("is_source", yes_no(_is_source()))
+        .withColumn("entity_in_progress", yes_no(in_progress(F.col("submission_status"))))
     )
 
 
@@ -191,11 +174,10 @@ def with_status(reviews: DataFrame, tables: Inputs) -> DataFrame:
     return reviews.drop("dsr_status").join(names, "dsr_status_id", "left")
 
 
-def describe_reviews(reviews: DataFrame, tables: Inputs) -> DataFrame:
-    """Add the status, its approval flags and ``dsr_reviewer_name``: one row per user row."""
+def with_reviewer_name(reviews: DataFrame, tables: Inputs) -> DataFrame:
+    """Add ``dsr_reviewer_name``. A user with several rows repeats the review."""
     names = tables.users.selectExpr("user_id AS dsr_reviewer_id", "full_name AS dsr_reviewer_name")
-    flagged = with_status(reviews, tables).withColumns(approval_flags())
-    return flagged.join(names, "dsr_reviewer_id", "left")
+    return reviews.join(names, "dsr_reviewer_id", "left")
 
 
 def approval_flags() -> dict[str, Column]:
@@ -215,6 +197,38 @@ def with_submission(reviews: DataFrame, tables: Inputs) -> DataFrame:
     return reviews.join(submissions, "source_id", "left")
 
 
+def _combinations(tables: Inputs) -> DataFrame:
+    """The report's rows without the review's own columns.
+
+    Those hold long texts, so they join only after the links are multiplied out and sorted.
+    """
+    reviews = with_reviewer_name(tables.reviews.where(is_active()), tables)
+    return (
+        qualifying_associations(reviews, tables)
+        .join(tables.models, "model_id", "left")
+        .join(review_platforms(tables), "dsr_id")
+        .select(
+            "dsr_id",
+            "model_id",
+            "model_name",
+            "association_id",
+            "entity_type",
+            "entity_id",
+            "association_date",
+            "is_source",
+            "entity_in_progress",
+            "platform_link_id",
+            "production_platform",
+            "dsr_reviewer_name",
+        )
+    )
+
+
+def _with_review_columns(rows: DataFrame, tables: Inputs) -> DataFrame:
+    reviews = with_status(tables.reviews.where(is_active()), tables).withColumns(approval_flags())
+    return rows.join(reviews.drop("model_id").withColumnsRenamed(REVIEW_HEADINGS), "dsr_id")
+
+
 def _is_source() -> Column:
     same_model = F.col("model_id") == F.col("submission_model_id")
     return same_model & (F.col("entity_id") == F.col("source_id"))

@@ -17,12 +17,16 @@ SKEW_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
 }
 
+# Recording the Python call site of every expression doubles the time it takes to build a plan.
+_STARTUP_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session, or join the running one. Without ``master``, spark-submit decides."""
-    builder = SparkSession.builder.appName("countersign").config(map=dict(settings or {}))
+    builder = SparkSession.builder.appName("countersign")
+    builder = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()

@@ -87,6 +87,14 @@ class Inputs:
     def targets(self) -> DataFrame:
         return self.scan(schemas.TARGETS)
 
+    @cached_property
+    def inventory(self) -> DataFrame:
+        return self.scan(schemas.INVENTORY)
+
+    @cached_property
+    def codes(self) -> DataFrame:
+        return self.scan(schemas.CODES)
+
     @cached_property
     def models(self) -> DataFrame:
         return self._items("model").selectExpr("item_id AS model_id", "item_name AS model_name")
@@ -151,10 +159,10 @@ class Inputs:
         return self._codes("task_type").withColumnsRenamed(names).select(schemas.TASK_TYPES.columns)
 
     def _items(self, *kinds: str) -> DataFrame:
-        return self.scan(schemas.INVENTORY).where(F.col("kind").isin(*kinds))
+        return self.inventory.where(F.col("kind").isin(*kinds))
 
     def _cycles(self, kind: str) -> DataFrame:
         return self._items(kind).selectExpr("item_id AS cycle_id", "item_name AS cycle_name")
 
     def _codes(self, kind: str) -> DataFrame:
-        return self.scan(schemas.CODES).where(F.col("kind") == kind)
+        return self.codes.where(F.col("kind") == kind)

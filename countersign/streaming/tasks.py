@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countersign.functions.reviews import is_signoff_task
-from countersign.functions.times import hours_between, seconds_between
+from countersign.functions.times import days_between, seconds_between
 from countersign.plans.reports import tasks as report
 from countersign.schemas import ASSIGNMENTS, REVIEWS, TASKS
 from countersign.sources.inputs import Inputs
 from countersign.streaming.runner import BATCH_BYTES, StreamJob
 
-FIRST_WEEK_HOURS = 168
-# Every review is held under this many join keys and its tasks are shared among them, so that one
-# review's tasks do not all land in one state store. Changing it needs a new output folder.
-_REVIEW_COPIES = 8
+_WEEK_DAYS = 7
 
 
 def stream_task_report(
@@ -45,31 +42,40 @@ def stream_review_task_match(
     data_dir: str,
     output_dir: str | None = None,
     batch_bytes: int = BATCH_BYTES,
+    salts: int = 1,
 ) -> DataFrame:
-    """Match arriving reviews with the sign-off tasks of their first week, whichever comes first."""
+    """Match arriving reviews with the sign-off tasks of their first week, whichever comes first.
+
+    The join key includes the calendar week of the task's start, which spreads a busy review's
+    tasks over many state stores; a review is held under the two weeks that it can match. If one
+    week of one review is still too much, ``salts`` splits it further. Keep that number fixed for
+    an ``output_dir``.
+    """
     tables = Inputs(spark, data_dir)
-    reviews = tables.stream(REVIEWS, batch_bytes).select(
-        "dsr_id",
-        F.explode(F.sequence(F.lit(0), F.lit(_REVIEW_COPIES - 1))).alias("copy"),
-        "model_id",
-        "audit_created_date_time",
+    created, started = F.col("audit_created_date_time"), F.col("start_date")
+    reviews = (
+        tables.stream(REVIEWS, batch_bytes)
+        .select("dsr_id", "model_id", created)
+        .withColumn("week", F.explode(F.array(_week(created), _week(created) + 1)))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     )
-    signoff_tasks = tables.stream(TASKS, batch_bytes).where(is_signoff_task())
-    tasks = signoff_tasks.select(
-        F.col("generic_id").alias("dsr_id"),
-        F.pmod(F.hash("task_id"), _REVIEW_COPIES).alias("copy"),
-        "task_id",
-        "task_type_id",
-        "start_date",
+    tasks = (
+        tables.stream(TASKS, batch_bytes)
+        .where(is_signoff_task())
+        .select(F.col("generic_id").alias("dsr_id"), "task_id", "task_type_id", started)
+        .withColumns({"week": _week(started), "salt": F.pmod(F.hash("task_id"), salts)})
     )
-    wait = F.col("audit_created_date_time"), F.col("start_date")
     matches = (
-        tasks.join(reviews, ["dsr_id", "copy"])
-        .where(hours_between(*wait).between(0, FIRST_WEEK_HOURS))
-        .withColumn("wait_seconds", seconds_between(*wait))
+        tasks.join(reviews, ["dsr_id", "week", "salt"])
+        .where(days_between(created, started).between(0, _WEEK_DAYS))
+        .withColumn("wait_seconds", seconds_between(created, started))
         .select("task_id", "dsr_id", "model_id", "task_type_id", "wait_seconds")
     )
     job = StreamJob(spark, output_dir, "review_task_match")
     job.append(matches, "matches")
     job.catch_up()
     return job.table("matches").read()
+
+
+def _week(moment: Column) -> Column:
+    return F.floor(F.unix_date(moment.cast("date")) / _WEEK_DAYS)

@@ -20,7 +20,6 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "3g",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A zone with daylight saving, so that any time that passes through a zone shows up shifted.
     "spark.sql.session.timeZone": "America/New_York",
 }
