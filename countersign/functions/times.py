@@ -14,7 +14,7 @@ SNAPSHOT_TIME = "2025-01-01 00:00:00"
 
 _TIME_PATTERN = r"[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]+)?"
 _SECONDS_WIDTH = len("yyyy-MM-dd HH:mm:ss")
-# Times from year 1 up to, but not including, those that would round into year 10000.
+# Times from year 1 up to, but not including, those that would be rounded into year 10000.
 _FIRST_TIME = "0001-01-01 00:00:00"
 _END_OF_TIME = "9999-12-31 23:59:59.5"
 
@@ -27,7 +27,7 @@ def time_literal(moment: str | datetime) -> Column:
 def parse_time(text: Column) -> Column:
     """Read ``yyyy-MM-dd HH:mm:ss[.fraction]``, rounded half up to seconds; null if not a time.
 
-    Only the first digit of the fraction decides, so fractions of any length round exactly.
+    Only the first digit of the fraction decides, so a fraction may have any length.
     """
     in_range = (text >= _FIRST_TIME) & (text < _END_OF_TIME)
     whole = F.substring(text, 1, _SECONDS_WIDTH).try_cast("timestamp_ntz")

@@ -26,10 +26,9 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def align(rows: DataFrame, struct: StructType) -> DataFrame:
     """Give rows a table's column order and types. Columns that they lack are null."""
     _require_known(rows.columns, struct.names)
-    values = {name: F.col(name) for name in rows.columns}
-    return rows.select(
-        [values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in struct.fields]
-    )
+    if lacking := [name for name in struct.names if name not in rows.columns]:
+        rows = rows.withColumns(dict.fromkeys(lacking, F.lit(None)))
+    return rows.to(struct.toNullable())
 
 
 def append_rows(target: DataFrame, rows: DataFrame) -> DataFrame:

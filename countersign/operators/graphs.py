@@ -4,12 +4,16 @@ Each pass is a few joins and aggregations whose result is written to scratch, so
 short and a lost executor repeats one pass at most. The walks take shortcuts, so a long chain costs
 about the logarithm of its length in passes. No node's neighbours are ever gathered into a list.
 
+Some walks hold a draw, which ranks the nodes by a seeded hash and calls the first the luckiest.
+Draws only decide how fast a walk ends, never its result.
+
 Edges are distinct rows of 64-bit ``src`` and ``dst`` that are non-null and differ.
 """
 
 from __future__ import annotations
 
-from itertools import count
+from collections.abc import Iterator
+from itertools import count, repeat
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +24,12 @@ from countersign.sources.scratch import materialize
 
 # A stride of n hops is taken only if it joins to at most this many times n edge tables.
 _STRIDE_COST_LIMIT = 2
+# Peeling only saves work: dead ends that lie deeper are dropped by a later draw.
+_PEELED_LAYERS = 4
+# Below this many edges, a pass costs mostly the time to start it, and further draws come free.
+_CHEAP_PASS_EDGES = 20_000
+_MOST_DRAWS = 32
+_PASSES_BEFORE_LEAPS = 6
 
 
 def reachable_pairs(edges: DataFrame) -> DataFrame:
@@ -75,23 +85,33 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def cycle_groups(edges: DataFrame) -> DataFrame:
-    """Groups of two or more nodes that all reach each other: ``node``, ``group_id``, ``group_size``.
+    """Groups of several nodes that all reach each other: ``node``, ``group_id``, ``group_size``.
 
-    Members of a group agree on the luckiest node upstream and on the luckiest downstream. Where
-    the two are the same node, the group is complete. Edges between nodes that disagree lie on no
-    cycle and are dropped, which leaves smaller graphs for the next draw.
+    In any draw, members of a group agree on the luckiest node upstream and the luckiest downstream.
+    Where these are one node, the group is complete. Edges between nodes that disagree lie on no
+    cycle and are dropped. The less of the graph is left, the more draws are made side by side.
     """
-    remaining = materialize(_without_dead_ends(edges))
-    groups = []
-    for draw in count():
-        sides = _luckiest_up_and_downstream(remaining, draw)
-        settled = F.col("upstream") == F.col("downstream")
-        groups.append(sides.where(settled).selectExpr("node", "upstream AS label"))
-        unsettled = sides.where(~settled).selectExpr("node", "(upstream, downstream) AS label")
-        inside = _with_labels(remaining, unsettled).where(F.col("src_label") == F.col("dst_label"))
-        remaining = materialize(_without_dead_ends(materialize(inside.select("src", "dst"))))
-        if remaining.isEmpty():
-            break
+    remaining = _without_dead_ends(edges)
+    edge_count = remaining.count()
+    budget = max(edge_count, _CHEAP_PASS_EDGES)
+    groups = [remaining.limit(0).selectExpr("src AS node", "src AS label")]
+    draws = range(0)
+    while edge_count:
+        draws = range(draws.stop, draws.stop + min(budget // edge_count, _MOST_DRAWS))
+        upstream, downstream = F.col("upstream"), F.col("downstream")
+        # Two equal hashes of unequal draws would only keep an edge for one more turn.
+        verdicts = materialize(
+            _luckiest_up_and_downstream(remaining, draws)
+            .groupBy("node")
+            .agg(
+                F.min(F.when(upstream == downstream, upstream)).alias("member"),
+                F.bit_xor(F.xxhash64("draw", upstream, downstream)).alias("label"),
+            )
+        )
+        groups.append(verdicts.selectExpr("node", "member AS label").dropna())
+        undecided = _with_labels(remaining, verdicts.where(F.col("member").isNull()))
+        remaining = _without_dead_ends(undecided.where("src_label = dst_label"))
+        edge_count = remaining.count()
     return _named_groups(union_all(groups)).where(F.col("group_size") > 1)
 
 
@@ -129,7 +149,7 @@ def _reversed(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("dst AS src", "src AS dst")
 
 
-def _luckiest(node: str, draw: int) -> Column:
+def _luckiest(node: str, draw: int | Column) -> Column:
     """Aggregate: the node with the smallest hash. The hash of a 64-bit value has no ties."""
     return F.min_by(node, F.xxhash64(F.lit(draw), node))
 
@@ -152,44 +172,65 @@ def _contracted(links: DataFrame, labels: DataFrame) -> DataFrame:
     return renamed.where(F.col("src") != F.col("dst")).distinct()
 
 
-def _without_dead_ends(edges: DataFrame) -> DataFrame:
-    """Drop the edges of nodes that nothing enters or nothing leaves."""
-    ends = edges.selectExpr("stack(2, src, true, dst, false) AS (node, leaves)")
-    passed_through = (
-        ends.groupBy("node")
-        .agg((F.bool_or("leaves") & ~F.bool_and("leaves")).alias("label"))
-        .where("label")
-    )
-    return _with_labels(edges, passed_through).select("src", "dst")
+def _arcs(edges: DataFrame) -> DataFrame:
+    """Each edge in both directions, as a way for ``node`` to hear from ``giver``."""
+    return edges.selectExpr("stack(2, true, src, dst, false, dst, src) AS (forwards, giver, node)")
 
 
-def _luckiest_up_and_downstream(edges: DataFrame, draw: int) -> DataFrame:
-    """Per ``node``, the luckiest that reaches it and the luckiest it reaches, itself included."""
-    arcs = edges.selectExpr("stack(2, true, src, dst, false, dst, src) AS (forwards, giver, node)")
-    itself = edges.selectExpr("explode(array(src, dst)) AS node").selectExpr(
-        "explode(array(true, false)) AS forwards", "node", "node AS label"
-    )
-    labels = (
-        itself.unionByName(arcs.withColumnRenamed("giver", "label"))
-        .groupBy("forwards", "node")
-        .agg(_luckiest("label", draw).alias("label"))
-    )
-    while True:
-        # A node hears from its neighbours and, as a shortcut, from the node it is named after.
-        shortcuts = labels.selectExpr("forwards", "label AS giver", "node")
-        given = labels.selectExpr("forwards", "node AS giver", "label")
-        heard = join_summary(arcs.union(shortcuts), given, ["forwards", "giver"], "inner")
-        held = labels.selectExpr("forwards", "node", "label", "label AS before")
+def _without_dead_ends(edges: DataFrame) -> DataFrame:
+    """Peel off, a few layers deep, the nodes that nothing enters or nothing leaves."""
+    edges = materialize(edges.select("src", "dst"))
+    if edges.isEmpty():
+        return edges
+    arcs = live = _arcs(edges)
+    both_ways = F.expr("min(forwards) != max(forwards) AS label")
+    for _ in range(_PEELED_LAYERS):
+        inner = live.groupBy("node").agg(both_ways).where("label")
+        live = join_summary(arcs, inner.selectExpr("node AS giver"), ["giver"], "semi")
+    return materialize(_with_labels(edges, inner).select("src", "dst"))
+
+
+def _luckiest_up_and_downstream(edges: DataFrame, draws: range) -> DataFrame:
+    """Per ``draw`` and ``node``, the luckiest to reach it and to be reached, itself included."""
+    each_draw = F.explode(F.sequence(F.lit(draws[0]), F.lit(draws[-1])))
+    walk = ["draw", "forwards"]
+    luckiest = _luckiest("label", F.col("draw")).alias("label")
+    neighbours = _arcs(edges).withColumnRenamed("giver", "label")
+    itself = neighbours.selectExpr("explode(array(true, false))", "node AS label", "node")
+    nearby = neighbours.union(itself).withColumn("draw", each_draw)
+    labels = nearby.groupBy(*walk, "node").agg(luckiest)
+    for arcs in _ever_longer_arcs(edges):
+        # A node hears along its arcs and, as a shortcut, from the node it is named after.
+        shortcuts = labels.selectExpr(*walk, "label AS giver", "node")
+        ways = shortcuts.unionByName(arcs.withColumn("draw", each_draw))
+        given = labels.selectExpr(*walk, "node AS giver", "label")
+        heard = join_summary(ways, given, [*walk, "giver"], "inner").drop("giver")
+        held = labels.selectExpr(*walk, "node", "label", "label AS before")
         labels = materialize(
-            union_all([held, heard.drop("giver")])
-            .groupBy("forwards", "node")
-            .agg(_luckiest("label", draw).alias("label"), F.max("before").alias("before"))
+            union_all([held, heard])
+            .groupBy(*walk, "node")
+            .agg(luckiest, F.max("before").alias("before"))
         )
-        if labels.where(F.col("label") != F.col("before")).isEmpty():
-            return labels.groupBy("node").agg(
-                F.max(F.when(F.col("forwards"), F.col("label"))).alias("upstream"),
-                F.max(F.when(~F.col("forwards"), F.col("label"))).alias("downstream"),
-            )
+        if labels.where("label != before").isEmpty():
+            break
+    return labels.groupBy("draw", "node").agg(
+        F.max_by("label", "forwards").alias("upstream"),
+        F.min_by("label", "forwards").alias("downstream"),
+    )
+
+
+def _ever_longer_arcs(edges: DataFrame) -> Iterator[DataFrame]:
+    """The arcs for each pass. In a graph that proves deep, nodes gain leaps of 2, 4, 8... hops."""
+    arcs = _arcs(edges)
+    yield from repeat(arcs, _PASSES_BEFORE_LEAPS)
+    leaps = arcs.groupBy("forwards", "node").agg(F.min("giver").alias("giver"))
+    for _ in range(edges.count().bit_length()):
+        onward = leaps.selectExpr("forwards", "node AS giver", "giver AS further")
+        doubled = join_summary(leaps, onward, ["forwards", "giver"], "inner")
+        leaps = materialize(doubled.selectExpr("forwards", "further AS giver", "node"))
+        arcs = arcs.union(leaps)
+        yield arcs
+    yield from repeat(arcs)
 
 
 def _named_groups(labels: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from countersign.functions.labels import first_label
 from countersign.functions.releases import is_setup_folder
 from countersign.functions.times import clock_text
 from countersign.operators.aggregates import first_per_key
-from countersign.operators.changes import update
+from countersign.operators.changes import update, upsert
 from countersign.schemas import DEPLOY_LEDGER, DEPLOY_STATE
 from countersign.session import run_together
 from countersign.sources.inputs import Inputs
@@ -104,3 +104,11 @@ def delivered_ledger(targets: DataFrame) -> DataFrame:
     )
     firsts = first_per_key(versions.dropna(subset=["version_no"]), DEPLOY_LEDGER.key, ["place"])
     return firsts.select(DEPLOY_LEDGER.columns)
+
+
+def current_ledger(targets: DataFrame) -> DataFrame:
+    """The ``delivered_ledger`` with each deployed target's own cursor for its current version."""
+    current = targets.where(F.col("current_version") != NO_VERSION).select(
+        "target_id", F.lower("current_version").alias("version_no"), "last_executed"
+    )
+    return upsert(delivered_ledger(targets), current, DEPLOY_LEDGER.key)

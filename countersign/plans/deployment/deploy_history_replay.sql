@@ -1,7 +1,12 @@
 WITH requests AS (
     SELECT target_id, unnest(past_requests, recursive := true) FROM deploy_targets
 ), seen AS (
-    SELECT f.file_id, f.target_id, f.version_no, lower(prefix) AS prefix, min(requested_at) AS seen_at
+    SELECT
+        f.file_id,
+        f.target_id,
+        f.version_no,
+        lower(prefix) AS prefix,
+        min(requested_at) AS seen_at
     FROM $versioned_files f
     LEFT JOIN requests r
         ON r.target_id = f.target_id

@@ -2,12 +2,14 @@ WITH starts AS (
     SELECT
         target_id,
         lower(requested_version) AS version_no,
-        if(regexp_full_match(start_cursor, '[0-9]{1,18}'), start_cursor, '0')::BIGINT AS start_cursor
+        if(regexp_full_match(start_cursor, '[0-9]{1,18}'), start_cursor, '0')::BIGINT
+            AS start_cursor
     FROM $start_cursors
 ), pending AS (
     SELECT
         f.*,
-        coalesce(number < min(number) FILTER (failed) OVER (PARTITION BY target_id), true) AS applied
+        coalesce(number < min(number) FILTER (failed) OVER (PARTITION BY target_id), true)
+            AS applied
     FROM $versioned_files f JOIN starts USING (target_id, version_no)
     WHERE number > start_cursor
 )

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from countersign.functions import releases
 from countersign.operators.joins import join_summary
-from countersign.plans.deployment.manifest import versioned_files, with_outcome
+from countersign.plans.deployment.control import current_ledger
+from countersign.plans.deployment.manifest import runnable_files, versioned_files, with_outcome
+from countersign.plans.deployment.planning import TARGET_VERSION, FileOrder
 from countersign.sources.inputs import Inputs
 
 NO_ERROR_CODE = "none"
@@ -73,6 +75,22 @@ def deploy_failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def deploy_unretried_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List failing files that lie at or behind their version's cursor, so will never run again.
+
+    A normal deployment moves past a failure, and the next success overwrites its message. The rows
+    of these files are missing from their targets although the state may read as a success.
+    """
+    tables = Inputs(spark, data_dir)
+    failing = with_outcome(runnable_files(tables.release_files)).where("failed")
+    order = FileOrder.TEXT
+    return (
+        join_summary(failing, current_ledger(tables.targets), TARGET_VERSION, "inner")
+        .where(order.rank(F.col("prefix")) <= order.cursor_rank(F.col("last_executed")))
+        .select("file_id", *TARGET_VERSION, "file_name", "last_executed", "message")
+    )
+
+
 def _error_reports(lines: Column) -> Column:
     """Each numbered error with the text that follows it; without any, the lines with the marker."""
     pieces = F.split(F.concat_ws(" ", lines), f"(?={_ERROR_START})")

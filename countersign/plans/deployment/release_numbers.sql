@@ -1,7 +1,8 @@
 -- The three numbers of every version text that has them.
 SELECT
     version,
-    string_split(regexp_extract(version, '[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}'), '.')::INT[] AS release
+    string_split(regexp_extract(version, '[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}'), '.')::INT[]
+        AS release
 FROM (
     SELECT lower(string_split(folder, '-')[2]) AS version FROM release_files
     UNION SELECT lower(requested_version) FROM deploy_targets

@@ -9,7 +9,6 @@ from countersign.functions import releases
 from countersign.functions.text import splice, token
 from countersign.functions.times import clock_text
 from countersign.operators.aggregates import count_by_key
-from countersign.operators.changes import upsert
 from countersign.plans.deployment import control, manifest, planning
 from countersign.plans.deployment.planning import TARGET_VERSION, FileOrder, OnError
 from countersign.sources.inputs import Inputs
@@ -94,8 +93,4 @@ def reconciled_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
     This mends entries that were lost or that disagree with the state.
     """
-    targets = Inputs(spark, data_dir).targets
-    current = targets.where(F.col("current_version") != control.NO_VERSION).select(
-        "target_id", F.lower("current_version").alias("version_no"), "last_executed"
-    )
-    return upsert(control.delivered_ledger(targets), current, TARGET_VERSION)
+    return control.current_ledger(Inputs(spark, data_dir).targets)

@@ -18,7 +18,8 @@ def origin_chain_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     cycle if it never ends.
     """
     items = Inputs(spark, data_dir).raised_items.withColumn("node", F.struct("kind", "item_id"))
-    origin_kind = first_label({kind: F.col("ref_type") == tag for tag, kind in ORIGIN_KINDS.items()})
+    ref_type = F.col("ref_type")
+    origin_kind = first_label({kind: ref_type == tag for tag, kind in ORIGIN_KINDS.items()})
     origin = F.struct(origin_kind.alias("kind"), F.col("ref_id").alias("item_id"))
     steps = items.join(items.selectExpr("node AS next"), origin == F.col("next"), "left")
 

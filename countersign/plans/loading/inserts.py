@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from countersign.functions.times import SNAPSHOT_TIME
 from countersign.operators import changes, constraints, keys
@@ -63,9 +62,9 @@ def stage_batch_rows(
 def users_with_delivered_people(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extend the user table by each name in the release files, under ids that count on."""
     tables = Inputs(spark, data_dir)
-    people = constraints.accepted(batch_elements(tables.release_files), BATCH_ROW)
-    names = ["last_name", "first_name"]
-    return keys.append_with_identity(tables.users, people.select(names).distinct(), "user_id", names)
+    delivered = constraints.accepted(batch_elements(tables.release_files), BATCH_ROW)
+    people = delivered.select("last_name", "first_name").distinct()
+    return keys.append_with_identity(tables.users, people, "user_id", people.columns)
 
 
 def stamped_platform_links(

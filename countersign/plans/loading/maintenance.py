@@ -7,9 +7,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countersign.functions.reviews import INACTIVE, is_active
+from countersign.functions.labels import is_true, yes_no
+from countersign.functions.reviews import INACTIVE, is_active, is_complete
 from countersign.operators import changes
 from countersign.operators.joins import join_summary
+from countersign.plans.reports.signoff import with_status
 from countersign.schemas import ASSOCIATIONS, IMPLEMENTATIONS, SUBMISSIONS, TableSchema
 from countersign.sources.inputs import Inputs
 from countersign.sources.scratch import materialize, output_folder
@@ -36,6 +38,33 @@ def add_column(spark: SparkSession, data_dir: str, output_dir: str | None = None
     return table.read()
 
 
+def acknowledge_submissions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Fill the stored submissions' acknowledgement flag from the active reviews they gave rise to.
+
+    It is Y once all of those are complete, N until then, and null without any. Only submissions
+    whose flag changes are written.
+    """
+    tables = Inputs(spark, data_dir)
+    table = _open(SUBMISSIONS, tables.submissions, output_dir)
+    add_acknowledgement(table)
+    all_complete = F.bool_and(is_true(is_complete(F.col("dsr_status"))))
+    flags = (
+        with_status(tables.reviews.where(is_active()), tables)
+        .groupBy(F.col("source_id").alias("submission_id"))
+        .agg(yes_no(all_complete).alias("flag"))
+    )
+    stored = table.read()
+    changed = (
+        stored.join(flags, "submission_id", "left")
+        .where(~F.col("flag").eqNullSafe(F.col(ACKNOWLEDGED_COLUMN)))
+        .withColumn(ACKNOWLEDGED_COLUMN, F.col("flag"))
+    )
+    table.upsert(changed.select(stored.columns), SUBMISSIONS.key)
+    return table.read()
+
+
 def update_where(
     spark: SparkSession,
     data_dir: str,

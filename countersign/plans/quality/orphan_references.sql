@@ -15,9 +15,8 @@ WITH parents (parent, key) AS (
         FROM rel_dsr_platform
     UNION ALL SELECT 'rel_dsr_ims_association.dsr_id', 'review', list(dsr_id)
         FROM rel_dsr_ims_association
-    UNION ALL
-        SELECT 'rel_dsr_ims_association.ims_model_number_child', 'model', list(ims_model_number_child)
-        FROM rel_dsr_ims_association
+    UNION ALL SELECT 'rel_dsr_ims_association.ims_model_number_child', 'model',
+        list(ims_model_number_child) FROM rel_dsr_ims_association
     UNION ALL SELECT 'fact_task.task_type_id', 'task_type', list(task_type_id) FROM fact_task
     UNION ALL SELECT 'rel_task_user.task_id', 'task', list(task_id) FROM rel_task_user
     UNION ALL SELECT 'rel_task_user.user_id', 'user', list(user_id) FROM rel_task_user

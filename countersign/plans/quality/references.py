@@ -81,8 +81,8 @@ def ambiguous_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Inputs(spark, data_dir)
     linked = tables.submission_models.distinct().join(tables.models, "model_id", "semi")
-    submission_tasks = tables.tasks.where(F.col("generic_type") == SUBMISSION_ITEM)
-    picks = _ambiguous("oi_model", linked.select("submission_id"), submission_tasks.select("tool_id"))
+    tasks = tables.tasks.where(F.col("generic_type") == SUBMISSION_ITEM)
+    picks = _ambiguous("oi_model", linked.select("submission_id"), tasks.select("tool_id"))
     repeats = _ambiguous(
         "reviewer", tables.users.select("user_id"), tables.reviews.select("dsr_reviewer_id")
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countersign.functions.labels import is_true
+from countersign.functions.labels import first_label, is_true
 from countersign.functions.reviews import SIGNOFF_TASK
 from countersign.functions.text import shown_name
 from countersign.operators.aggregates import distinct_list
@@ -87,15 +87,43 @@ def task_model_misroutes(spark: SparkSession, data_dir: str) -> DataFrame:
     the model it shows with the model of the task's real subject; a cycle has none.
     """
     tables = Inputs(spark, data_dir)
-    compared = look_up_tasks(tables.tasks.where(_is_type(*_MISREAD_TYPES)), tables).select(
-        "task_id",
-        "generic_type",
-        subject_columns()["model_id"].alias("reported_model_id"),
-        resolved(_SUBJECT, "model_id").alias("subject_model_id"),
+    models = tables.models.selectExpr("model_id AS tool_id", "model_id AS reported_model_id")
+    tools = tables.tools.selectExpr("cus_id AS tool_id", "model_id")
+    subject_model = F.when(_is_type(TOOL_CHANGE), F.col("model_id"))
+    compared = (
+        tables.tasks.where(_is_type(*_MISREAD_TYPES))
+        .join(models, "tool_id", "left")
+        .join(tools, "tool_id", "left")
+        .withColumn("subject_model_id", subject_model)
+        .select("task_id", "generic_type", "reported_model_id", "subject_model_id")
     )
     return compared.where(~F.col("reported_model_id").eqNullSafe(F.col("subject_model_id")))
 
 
+def assignments_missing_from_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain why an assignment has no row in the task report.
+
+    Every assignment is either here, once, or in the report. The ``reason`` is the first of
+    no_user, unknown_task and unknown_task_type that applies.
+    """
+    tables = Inputs(spark, data_dir)
+    types = tables.task_types.selectExpr("task_type_id", "true AS has_type")
+    tasks = tables.tasks.join(types, "task_type_id", "left").withColumn("has_task", F.lit(True))
+    reason = first_label(
+        {
+            "no_user": F.col("user_id").isNull(),
+            "unknown_task": F.col("has_task").isNull(),
+            "unknown_task_type": F.col("has_type").isNull(),
+        }
+    )
+    return (
+        tables.assignments.join(tasks, "task_id", "left")
+        .select("task_user_id", "task_id", "user_id", reason.alias("reason"))
+        .dropna(subset=["reason"])
+        .distinct()
+    )
+
+
 def publish_task_report(tables: Inputs) -> DataFrame:
     """Build the report over any set of tables, and publish it."""
     rows = task_rows(tables.assignments, describe_tasks(tables), assignee_names(tables.users))

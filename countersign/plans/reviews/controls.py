@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from countersign.functions.labels import first_label, is_true
 from countersign.functions.reviews import in_progress, is_active, is_signoff_task
 from countersign.operators.joins import join_summary
-from countersign.plans.reports.signoff import with_submission
+from countersign.plans.reports.signoff import implementation_platforms, with_submission
 from countersign.sources.inputs import Inputs
 
 DEVELOPER_ROLE = "DEV"
@@ -43,6 +43,24 @@ def early_deployment_exceptions(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def unreviewed_implementations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the implementations that no active review covers through an active platform link.
+
+    Those marked as older than the sign-off process are exempt.
+    """
+    tables = Inputs(spark, data_dir)
+    reviewed = (
+        tables.platform_links.where(is_active())
+        .join(tables.reviews.where(is_active()), "dsr_id", "semi")
+        .selectExpr("fact_sys_id AS fact_impl_sys_id")
+        .distinct()
+    )
+    unreviewed = tables.implementations.where(~is_true(F.col("pre_dsr") == "Y")).join(
+        reviewed, "fact_impl_sys_id", "anti"
+    )
+    return implementation_platforms(tables.replace(implementations=unreviewed))
+
+
 def duty_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find reviews in which one user holds two roles that should be independent.
 

@@ -32,13 +32,15 @@ def approx_active_assignees(spark: SparkSession, data_dir: str) -> DataFrame:
             F.hll_sketch_agg("user_id", _DISTINCT_SKETCH_BITS).alias("users"),
         )
     )
+    # Merging a sketch with itself makes its estimate independent of the order of the rows.
+    users = F.hll_union(F.hll_union_agg("users"), F.hll_union_agg("users"))
     periods = F.array(F.date_format("month", "yyyy-MM"), F.lit("all"))
     return (
         monthly.withColumn("period", F.explode(periods))
         .groupBy("workflow_type", "period")
         .agg(
             F.sum("assignments").alias("assignments"),
-            F.hll_sketch_estimate(F.hll_union_agg("users")).alias("approx_users"),
+            F.hll_sketch_estimate(users).alias("approx_users"),
         )
     )
 

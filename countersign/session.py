@@ -17,8 +17,13 @@ SKEW_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
 }
 
-# Recording the Python call site of every expression doubles the time it takes to build a plan.
-_STARTUP_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+# Settings that shorten planning but can only be made when a session starts: no recording of the
+# Python call site of every expression, and one compiled-code cache large enough for a whole job.
+_STARTUP_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
 
 
 def build_session(
@@ -33,8 +38,8 @@ def build_session(
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Tell whether all tasks run on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Tell whether all tasks run inside the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:

@@ -72,10 +72,10 @@ class StoredTable:
         rows = None
         for are_upserts, run in groupby(writes, lambda write: write.kind == _UPSERT):
             part = self._scan(list(run))
-            if are_upserts:
-                rows = _overlay(rows, part)
+            if rows is None:
+                rows = changes.align(part, struct)
             else:
-                rows = changes.append_rows(rows, part) if rows else changes.align(part, struct)
+                rows = _overlay(rows, part) if are_upserts else changes.append_rows(rows, part)
         return rows
 
     def read_labelled(self, label: str) -> DataFrame:
@@ -125,7 +125,7 @@ class StoredTable:
         """Replace or insert the keys that occur in ``rows``, and drop the keys in ``removed``.
 
         A key may have several rows, which are replaced together. Only the change is written, and
-        reading applies it; after ``max_upserts`` of them the table is rewritten to keep reads cheap.
+        reading applies it. After ``max_upserts`` the table is rewritten, to keep reads cheap.
         """
         if not self.exists():
             return self.replace(rows, label)
