@@ -83,6 +83,7 @@ RAW_CHOICES = {
     "is_active": ["1"] * 20 + ["0", "", "11"],
 }
 ITEM_KINDS = "model submission implementation cus cus_rai attestation midc oi rai rm".split()
+CODE_KINDS = ["dsr_status", "task_type", "system"]
 
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
@@ -90,7 +91,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     draw = _Draw(random.Random(seed))
     known = sorted(set(IDS) - {5, 9})
     items = [{"kind": kind, "item_id": i} for kind in ITEM_KINDS for i in known]
-    codes = [{"kind": k, "code_id": i} for k in ("dsr_status", "task_type", "system") for i in known]
+    codes = [{"kind": kind, "code_id": i} for kind in CODE_KINDS for i in known]
     files = [
         {"file_id": i, "file_name": f"{draw.pick(PREFIXES)}-{draw.pick('aAbB')}{i}.sql"}
         for i in range(500)

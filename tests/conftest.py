@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 from countersign.session import build_session
 from countersign.sources.stored import StoredTable
 from tests.awkward import awkward_tables
-from tests.support import write_inputs
+from tests.support import rows_of, write_inputs
 
 SESSION_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
@@ -42,11 +42,6 @@ def sample_dir(sample_root) -> str:
     return str(sample_root / "sf0.01")
 
 
-@pytest.fixture(scope="session")
-def large_sample_dir(sample_root) -> str:
-    return str(sample_root / "sf0.1")
-
-
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     return write_inputs(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
@@ -68,6 +63,12 @@ def output_dir(tmp_path) -> str:
     return str(tmp_path / "out")
 
 
+@pytest.fixture
+def stored(spark, output_dir):
+    """Read some or all columns of a table in this test's output folder."""
+    return lambda name, *columns: rows_of(StoredTable(spark, output_dir, name).read(), *columns)
+
+
 @pytest.fixture
 def configure(spark) -> Iterator:
     """Change session settings for one test."""

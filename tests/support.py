@@ -40,6 +40,16 @@ def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     return _sorted(tuple(row) for row in selected.collect())
 
 
+def physical_plan(df: DataFrame) -> str:
+    """The physical plan as text; after a collect, as adaptive execution left it."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def files_in(folder: str) -> dict[Path, int]:
+    """Every file under a folder with its time of last change, to show that nothing was written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the input tables under their names."""
     connection = duckdb.connect()
@@ -49,8 +59,8 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
-    """Compare column names, types and the bag of rows; floats to nine digits."""
+def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> int:
+    """Compare column names, types and the bag of rows, floats to nine digits; count the rows."""
     actual = df.toArrow()
     with database(data_dir) as connection:
         expected = pa.table(connection.sql(sql))
@@ -63,6 +73,7 @@ def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
         surplus = Counter(actual_rows) - Counter(expected_rows)
         lacking = Counter(expected_rows) - Counter(actual_rows)
         assert not surplus and not lacking, (_sorted(surplus)[:3], _sorted(lacking)[:3])
+    return len(actual_rows)
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:

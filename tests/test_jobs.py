@@ -1,23 +1,29 @@
 """Every job against its SQL statement, on the sample tables and on awkward ones."""
 
+import re
+
 import pytest
 
 from countersign import catalog
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan
 
 JOBS = catalog.jobs()
 STATED_IN_SQL = sorted(filter(catalog.has_sql, JOBS))
+SLOW_OPERATORS = re.compile("Cartesian|NestedLoop|EvalPython|InPandas|InArrow")
 
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)
 def test_job_matches_its_sql_on_the_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(JOBS[name](spark, sample_dir), catalog.sql_for(name), sample_dir)
+    result = JOBS[name](spark, sample_dir)
+    assert not SLOW_OPERATORS.search(physical_plan(result))
+    assert assert_matches_sql(result, catalog.sql_for(name), sample_dir) > 0
 
 
 @pytest.mark.usefixtures("many_partitions")
 @pytest.mark.parametrize("name", STATED_IN_SQL)
 def test_job_matches_its_sql_on_awkward_rows(spark, awkward_dir, name):
-    assert_matches_sql(JOBS[name](spark, awkward_dir), catalog.sql_for(name), awkward_dir)
+    result = JOBS[name](spark, awkward_dir)
+    assert assert_matches_sql(result, catalog.sql_for(name), awkward_dir) > 0
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
