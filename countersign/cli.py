@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Mapping, Sequence
 
 from countersign import catalog
@@ -15,6 +16,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, then save its result or show the first rows."""
     options = vars(build_parser().parse_args(arguments))
     job, master, save = options.pop("job"), options.pop("master"), options.pop("save")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("countersign").setLevel(logging.INFO)
     result = job(build_session(master), **options)
     if save:
         result.write.parquet(save)

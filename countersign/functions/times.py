@@ -13,6 +13,7 @@ from countersign.functions.text import matches_wholly
 SNAPSHOT_TIME = "2025-01-01 00:00:00"
 
 _TIME_PATTERN = r"[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]+)?"
+_DATE_WIDTH = len("yyyy-MM-dd")
 _SECONDS_WIDTH = len("yyyy-MM-dd HH:mm:ss")
 # Times from year 1 up to, but not including, those that would be rounded into year 10000.
 _FIRST_TIME = "0001-01-01 00:00:00"
@@ -24,16 +25,21 @@ def time_literal(moment: str | datetime) -> Column:
     return F.lit(str(moment)).cast("timestamp_ntz")
 
 
+def is_time(text: Column) -> Column:
+    """Test for a real time written ``yyyy-MM-dd HH:mm:ss``, with or without a fraction."""
+    in_range = (text >= _FIRST_TIME) & (text < _END_OF_TIME)
+    real_day = F.substring(text, 1, _DATE_WIDTH).try_cast("date").isNotNull()
+    return in_range & matches_wholly(text, _TIME_PATTERN) & real_day
+
+
 def parse_time(text: Column) -> Column:
-    """Read ``yyyy-MM-dd HH:mm:ss[.fraction]``, rounded half up to seconds; null if not a time.
+    """Read text that passes ``is_time``, rounded half up to whole seconds.
 
     Only the first digit of the fraction decides, so a fraction may have any length.
     """
-    in_range = (text >= _FIRST_TIME) & (text < _END_OF_TIME)
     whole = F.substring(text, 1, _SECONDS_WIDTH).try_cast("timestamp_ntz")
     rounds_up = F.substring(text, _SECONDS_WIDTH + 2, 1) >= "5"
-    rounding = F.expr("INTERVAL 1 SECOND") * rounds_up.cast("int")
-    return F.when(in_range & matches_wholly(text, _TIME_PATTERN), whole + rounding)
+    return F.when(rounds_up, whole + F.expr("INTERVAL 1 SECOND")).otherwise(whole)
 
 
 def seconds_between(start: Column, end: Column) -> Column:

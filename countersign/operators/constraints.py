@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from countersign.functions.labels import listed_labels
+from countersign.functions.labels import all_labels, listed_labels
 from countersign.functions.text import matches_wholly
-from countersign.functions.times import parse_time
+from countersign.functions.times import is_time, parse_time
 from countersign.operators.changes import union_all
 from countersign.schemas import Field, TableSchema
 
@@ -39,56 +41,38 @@ def duplicate_keys(
     )
 
 
-def missing_columns(schema: TableSchema) -> Column:
-    """The names of a row's required columns that are null, joined by commas."""
-    return listed_labels({f.name: F.col(f.name).isNull() for f in schema.fields if f.required})
-
-
 def null_violations(df: DataFrame, schema: TableSchema) -> DataFrame:
     """The rows that lack a required value, with ``missing_columns`` and ``missing_count``."""
-    nulls = [F.col(field.name).isNull().cast("int") for field in schema.fields if field.required]
-    found = {"missing_columns": missing_columns(schema), "missing_count": sum(nulls, F.lit(0))}
-    return df.withColumns(found).where(F.col("missing_count") > 0)
-
-
-def typed_value(field: Field) -> Column:
-    """A text column in its declared type; null where it does not fit. Nothing is trimmed or cut."""
-    text = F.col(field.name)
-    match field.dtype:
-        case T.StringType() if field.max_length is None:
-            return text
-        case T.StringType():
-            return F.when(F.length(text) <= field.max_length, text)
-        case T.TimestampNTZType():
-            return parse_time(text)
-        case T.DecimalType(precision=digits, scale=0):
-            fits = matches_wholly(text, f"-?[0-9]{{1,{digits}}}")
-            return F.when(fits, text.try_cast(field.dtype))
-        case T.IntegerType() | T.LongType():
-            return F.when(matches_wholly(text, "-?[0-9]+"), text.try_cast(field.dtype))
-    raise TypeError(f"There is no rule for reading {field.name} as {field.dtype.simpleString()}.")
+    nulls = {field.name: F.col(field.name).isNull() for field in schema.fields if field.required}
+    incomplete = df.where(reduce(operator.or_, nulls.values(), F.lit(False)))
+    return incomplete.withColumns(
+        {"missing_columns": listed_labels(nulls), "missing_count": F.size(all_labels(nulls))}
+    )
 
 
-def unfit_columns(schema: TableSchema) -> Column:
-    """The names of a raw row's columns whose text does not fit their type, joined by commas."""
-    return listed_labels({field.name: _is_unfit(field) for field in schema.fields})
+def is_valid(schema: TableSchema) -> Column:
+    """Test whether a raw row has all required values, and only text that fits its type."""
+    return ~reduce(operator.or_, _problems(schema).values())
 
 
 def invalid_columns(schema: TableSchema) -> Column:
-    """The names of a raw row's columns that are unfit, or missing although required."""
-    return listed_labels(
-        {f.name: typed_value(f).isNull() if f.required else _is_unfit(f) for f in schema.fields}
-    )
+    """The names of the columns that make a raw row invalid, joined by commas."""
+    return listed_labels(_problems(schema))
 
 
 def conform(df: DataFrame, schema: TableSchema) -> DataFrame:
-    """Convert the schema's columns from text to their types, leaving other columns alone."""
-    return df.withColumns({field.name: typed_value(field) for field in schema.fields})
+    """Convert the schema's columns from text to their types. Nothing is trimmed or cut.
+
+    Text that does not fit becomes null, and ``violations`` names those columns, joined by commas.
+    """
+    unfit = {field.name: _is_unfit(field) for field in schema.fields}
+    values = {field.name: F.when(~unfit[field.name], _value(field)) for field in schema.fields}
+    return df.withColumns({**values, "violations": listed_labels(unfit)})
 
 
 def accepted(df: DataFrame, schema: TableSchema) -> DataFrame:
     """The raw rows that the table can take, in its types."""
-    return conform(df.where(invalid_columns(schema) == ""), schema)
+    return df.where(is_valid(schema)).withColumns({f.name: _value(f) for f in schema.fields})
 
 
 def rejected(df: DataFrame, schema: TableSchema) -> DataFrame:
@@ -99,10 +83,10 @@ def rejected(df: DataFrame, schema: TableSchema) -> DataFrame:
 
 def enforce(rows: DataFrame, schema: TableSchema, stored: DataFrame | None = None) -> DataFrame:
     """Return ``rows`` if they can join the ``stored`` ones, else raise ``ConstraintViolation``."""
-    checks = [null_violations(rows, schema).select(_problem("no value for", "missing_columns"))]
+    checks = [null_violations(rows, schema).select(_finding("no value for", "missing_columns"))]
     if schema.key:
         repeated = duplicate_keys(rows, schema.key, stored)
-        checks.append(repeated.select(_problem("repeated key", F.to_json(F.struct(*schema.key)))))
+        checks.append(repeated.select(_finding("repeated key", F.to_json(F.struct(*schema.key)))))
     if examples := union_all(checks).take(_EXAMPLES_IN_ERROR):
         problems = "; ".join(example.problem for example in examples)
         raise ConstraintViolation(f"Refused to load {schema.name}: {problems}.")
@@ -110,8 +94,33 @@ def enforce(rows: DataFrame, schema: TableSchema, stored: DataFrame | None = Non
 
 
 def _is_unfit(field: Field) -> Column:
-    return F.col(field.name).isNotNull() & typed_value(field).isNull()
+    """Test whether a column holds text that cannot be read as its type; never null."""
+    text = F.col(field.name)
+    match field.dtype:
+        case T.StringType():
+            fits = F.lit(True) if field.max_length is None else F.length(text) <= field.max_length
+        case T.TimestampNTZType():
+            fits = is_time(text)
+        case T.DecimalType(precision=digits, scale=0):
+            fits = matches_wholly(text, f"-?[0-9]{{1,{digits}}}")
+        case T.IntegerType() | T.LongType():
+            fits = matches_wholly(text, "-?[0-9]+") & _value(field).isNotNull()
+        case other:
+            raise TypeError(f"There is no rule for reading {field.name} as {other.simpleString()}.")
+    return text.isNotNull() & ~fits
+
+
+def _value(field: Field) -> Column:
+    text = F.col(field.name)
+    return parse_time(text) if field.dtype == T.TimestampNTZType() else text.try_cast(field.dtype)
+
+
+def _problems(schema: TableSchema) -> dict[str, Column]:
+    return {
+        f.name: F.col(f.name).isNull() | _is_unfit(f) if f.required else _is_unfit(f)
+        for f in schema.fields
+    }
 
 
-def _problem(lead: str, detail: Column | str) -> Column:
+def _finding(lead: str, detail: Column | str) -> Column:
     return F.concat_ws(" ", F.lit(lead), detail).alias("problem")

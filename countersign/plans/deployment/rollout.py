@@ -93,7 +93,7 @@ class Deployment:
 
     A run journals where each target starts and which files it takes, derives all other writes from
     that journal, and writes the state last. After a stop at any point, the next call finishes the
-    journalled run, so no file is applied twice or lost. Keep to one file order per folder.
+    journalled run, so no file is applied twice or lost.
     """
 
     def __init__(
@@ -118,6 +118,7 @@ class Deployment:
         self, tables: Inputs, requested: str | DataFrame | None = None, load_rows: bool = True
     ) -> DataFrame:
         """Carry out one run. Returns each target's new state and the run's figures for it."""
+        self._require_same_order()
         self.control.enrol(tables.targets)
         run = open_run(self.runs, self.control.state)
         self.runs.append(self._starting_points(tables, requested), run)
@@ -146,13 +147,21 @@ class Deployment:
             lambda: self.missing_versions.replace(unmet),
         )
 
+    def _require_same_order(self) -> None:
+        """A cursor means something else in the other order, which would repeat or skip files."""
+        other_order = F.col("file_order") != self.order.value
+        if self.runs.exists() and not self.runs.read().where(other_order).isEmpty():
+            raise ValueError(f"Earlier runs in this folder did not use {self.order.value} order.")
+
     def _starting_points(self, tables: Inputs, requested: str | DataFrame | None) -> DataFrame:
         requests = _requests(tables.targets, requested)
         state = self.control.state.read().join(requests, "target_id", "left")
         cursors = planning.resume_cursors(state, self.control.ledger.read())
         available = manifest.versioned_files(tables.release_files)
         counted = count_by_key(cursors, available, TARGET_VERSION, "files_in_version")
-        return counted.withColumn("found", F.col("files_in_version") > 0)
+        return counted.withColumns(
+            {"found": F.col("files_in_version") > 0, "file_order": F.lit(self.order.value)}
+        )
 
     def _load_rows(
         self, release_files: DataFrame, loading: DataFrame, starts: DataFrame, run: str

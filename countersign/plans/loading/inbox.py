@@ -29,8 +29,7 @@ HISTORY_TABLE = "review_status_history"
 def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert raw records to the declared types. Values that do not fit are null and are named."""
     records = Inputs(spark, data_dir).inbox.drop("received_at").distinct()
-    checked = records.withColumn("violations", constraints.unfit_columns(REVIEW_RECORD))
-    return constraints.conform(checked, REVIEW_RECORD)
+    return constraints.conform(records, REVIEW_RECORD)
 
 
 def load_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -127,7 +126,7 @@ def insert_records(
     is_loaded = F.col("outcome") == "loaded"
     quarantine.append(decided.where(~is_loaded).drop("key"), run)
     loaded = decided.where(is_loaded).select(REVIEW_RECORD.columns)
-    reviews.append(constraints.conform(loaded, REVIEW_RECORD), run)
+    reviews.append(constraints.accepted(loaded, REVIEW_RECORD), run)
 
 
 def newest_records(inbox: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ and a DataFrame read earlier stays valid. Each table must have one writer at a t
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import groupby
@@ -20,6 +21,8 @@ from countersign.operators import changes
 from countersign.operators.joins import join_summary
 from countersign.sources.folders import list_paths
 
+_log = logging.getLogger(__name__)
+
 _FULL, _APPEND, _UPSERT = "full", "append", "upsert"
 _MARKER = "_SUCCESS"
 # The extra column of an upsert's rows: which upsert it is, and whether the row removes its key.
@@ -184,8 +187,10 @@ class StoredTable:
         started = list_paths(self.spark, f"{self.path}/[0-9]*")
         number = _Write.at(started[-1]).number + 1 if started else 1
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{number:09d}.{kind}.{label or 'rows'}")
+        folder = f"{self.path}/{number:09d}.{kind}.{label or 'rows'}"
+        writer.parquet(folder)
         self._schemas[number] = rows.schema
+        _log.info("Wrote %s", folder)
         return True
 
 
@@ -198,6 +203,7 @@ def open_run(journal: StoredTable, written_last: StoredTable) -> str:
     """
     runs = journal.labels()
     if runs and not written_last.has(runs[-1]):
+        _log.warning("Finishing %s, which was stopped; new input waits for the next run", runs[-1])
         return runs[-1]
     return f"{journal.name}-{len(runs) + 1}"
 

@@ -11,8 +11,9 @@ from countersign.plans.deployment import manifest
 from countersign.plans.deployment.planning import TARGET_VERSION, FileOrder, run_order
 from countersign.schemas import BATCH_ROW, RELEASE_FILES
 from countersign.sources.inputs import Inputs
+from countersign.sources.stored import StoredTable
 from countersign.sources.versioned import stream_version_folders
-from countersign.streaming.runner import BATCH_BYTES, StreamJob
+from countersign.streaming.runner import BATCH_BYTES, Feed, catch_up, job_folder
 
 
 def incremental_ingest(
@@ -30,13 +31,10 @@ def incremental_ingest(
     files = tables.stream(RELEASE_FILES, batch_bytes)
     requests = tables.targets.select("target_id", F.lower("requested_version").alias("version_no"))
     wanted = manifest.runnable_files(files).join(requests, TARGET_VERSION)
-    rows = manifest.batch_elements(wanted, "file_id", *TARGET_VERSION)
-
-    job = StreamJob(spark, output_dir, "ingest")
-    job.append(rows.select("file_id", "row_no", *TARGET_VERSION, *BATCH_ROW.columns), "rows")
-    job.append(manifest.misnamed_files(files), manifest.MISNAMED_TABLE)
-    job.catch_up()
-    return job.table("rows").read()
+    rows = manifest.batch_elements(wanted, "file_id", *TARGET_VERSION).select(
+        "file_id", "row_no", *TARGET_VERSION, *BATCH_ROW.columns
+    )
+    return _ingest(rows, manifest.misnamed_files(files), job_folder(spark, output_dir, "ingest"))
 
 
 def stream_deploy_cursor(
@@ -62,10 +60,8 @@ def stream_deploy_cursor(
             last["failed"].alias("last_failed"),
         )
     )
-    job = StreamJob(spark, output_dir, "deploy_cursor")
-    job.upsert(ledger, "ledger", TARGET_VERSION)
-    job.catch_up()
-    return job.table("ledger").read()
+    table = StoredTable(spark, job_folder(spark, output_dir, "deploy_cursor"), "ledger")
+    return catch_up(Feed(ledger, table, keys=TARGET_VERSION))
 
 
 def ingest_version_folder(
@@ -83,8 +79,13 @@ def ingest_version_folder(
     """
     rows = stream_version_folders(spark, root, file_format, struct, version)
     well_named = is_prefix(file_prefix(F.col("source_file")))
-    job = StreamJob(spark, output_dir, f"ingest-{version}")
-    job.append(rows.where(well_named), "rows")
-    job.append(rows.where(~well_named), manifest.MISNAMED_TABLE)
-    job.catch_up()
-    return job.table("rows").read()
+    folder = job_folder(spark, output_dir, f"ingest-{version}")
+    return _ingest(rows.where(well_named), rows.where(~well_named), folder)
+
+
+def _ingest(rows: DataFrame, misnamed: DataFrame, folder: str) -> DataFrame:
+    spark = rows.sparkSession
+    return catch_up(
+        Feed(rows, StoredTable(spark, folder, "rows"), mode="append"),
+        Feed(misnamed, StoredTable(spark, folder, manifest.MISNAMED_TABLE), mode="append"),
+    )

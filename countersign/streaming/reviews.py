@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,8 @@ from countersign.operators.changes import union_all
 from countersign.plans.loading.inbox import INVALID_TABLE, newest_records
 from countersign.schemas import INBOX, REVIEW_RECORD
 from countersign.sources.inputs import Inputs
-from countersign.streaming.runner import BATCH_BYTES, StreamJob
+from countersign.sources.stored import StoredTable
+from countersign.streaming.runner import BATCH_BYTES, Feed, catch_up, first_deliveries, job_folder
 
 LATE_AFTER_HOURS = 24
 
@@ -27,12 +30,12 @@ def stream_review_merge(
     A late or repeated record never replaces a newer one.
     """
     inbox = Inputs(spark, data_dir).stream(INBOX, batch_bytes)
-    job = StreamJob(spark, output_dir, "review_merge")
-    job.upsert(newest_records(inbox), "reviews", ["dsr_id"])
+    folder = job_folder(spark, output_dir, "review_merge")
     invalid = constraints.rejected(inbox, REVIEW_RECORD)
-    job.append(invalid.dropDuplicates(["record_id"]), INVALID_TABLE)
-    job.catch_up()
-    return job.table("reviews").read()
+    return catch_up(
+        Feed(newest_records(inbox), StoredTable(spark, folder, "reviews"), keys=["dsr_id"]),
+        Feed(first_deliveries(invalid), StoredTable(spark, folder, INVALID_TABLE)),
+    )
 
 
 def stream_inbox_quality(
@@ -42,24 +45,30 @@ def stream_inbox_quality(
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep daily counts of the review feed: deliveries, distinct records, invalid and late ones."""
-    is_valid = constraints.invalid_columns(REVIEW_RECORD) == ""
     delay = hours_between(parse_time(F.col("updated_date_time")), F.col("received_at"))
     inbox = Inputs(spark, data_dir).stream(INBOX, batch_bytes)
     deliveries = inbox.select(
         F.col("received_at").cast("date").alias("received_day"),
         "record_id",
-        is_valid.alias("is_valid"),
+        constraints.is_valid(REVIEW_RECORD).alias("is_valid"),
         (delay > LATE_AFTER_HOURS).alias("is_late"),
     )
-    # Every delivery gives a bare row, and the first delivery of a record also a full one.
-    rows = union_all([deliveries.dropDuplicates(["record_id"]), deliveries.select("received_day")])
-    daily = rows.groupBy("received_day").agg(
-        F.count_if(F.col("record_id").isNull()).alias("deliveries"),
+    # A record is new once. A tally carries its batch's time, so it is new in every batch.
+    tallies = deliveries.select("received_day", F.current_timestamp().alias("tallied_at"))
+    news = first_deliveries(union_all([deliveries, tallies]), count_as="copies")
+    days = StoredTable(spark, job_folder(spark, output_dir, "inbox_quality"), "days")
+    return catch_up(Feed(news, days, keys=["received_day"], finish=partial(_daily_totals, days)))
+
+
+def _daily_totals(days: StoredTable, news: DataFrame) -> DataFrame:
+    """Add a micro-batch's new records and tallies to the stored counts."""
+    added = news.groupBy("received_day").agg(
+        F.sum(F.when(F.col("tallied_at").isNotNull(), F.col("copies"))).alias("deliveries"),
         F.count("record_id").alias("records"),
         F.count_if(~F.col("is_valid")).alias("invalid_records"),
         F.count_if(F.col("is_valid") & F.col("is_late")).alias("late_records"),
     )
-    job = StreamJob(spark, output_dir, "inbox_quality")
-    job.upsert(daily, "days", ["received_day"])
-    job.catch_up()
-    return job.table("days").read()
+    if not days.exists():
+        return added
+    totals = [F.sum(name).alias(name) for name in added.columns if name != "received_day"]
+    return added.union(days.read()).groupBy("received_day").agg(*totals)

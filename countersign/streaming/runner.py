@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from countersign.session import is_local, temporary_defaults
@@ -26,86 +27,91 @@ _STATE_SETTINGS = {
 
 
 @dataclass(frozen=True)
-class _Output:
+class Feed:
+    """A stream that fills a table, with its checkpoint inside the table's folder.
+
+    Every micro-batch is one labelled write, so one that is replayed after a stop adds nothing. It
+    is upserted if there are ``keys``, and appended otherwise. ``mode`` is the stream's output mode.
+    ``finish`` turns a micro-batch into the rows to store. It runs as a batch query, whose joins can
+    split hot keys; those of a stream with state cannot.
+    """
+
     rows: DataFrame
     table: StoredTable
-    mode: str
-    write: Callable[[DataFrame, str | None], None]
+    keys: Sequence[str] = ()
+    mode: str = "update"
+    finish: Callable[[DataFrame], DataFrame] | None = None
+
+    def start(self) -> StreamingQuery:
+        """Start working through the files that are present."""
+        return (
+            self.rows.writeStream.outputMode(self.mode)
+            .foreachBatch(self._write_once)
+            .option("checkpointLocation", f"{self.table.path}/checkpoint")
+            .trigger(availableNow=True)
+            .start()
+        )
+
+    def create_table_if_absent(self) -> None:
+        """Give readers an empty table if nothing has arrived yet."""
+        if not self.table.exists():
+            self._write(self.table.spark.createDataFrame([], self.rows.schema), None)
 
-    def write_once(self, batch: DataFrame, batch_id: int) -> None:
+    def _write_once(self, batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
         if self.table.has(label):
             # The rows are stored already, but the stream's state moves on only if they are read.
             batch.write.format("noop").mode("append").save()
         else:
-            self.write(batch, label)
+            self._write(batch, label)
 
-
-class StreamJob:
-    """The output tables of one job and their checkpoints, in ``<output_dir>/<name>``.
-
-    Every micro-batch is one labelled write, so a batch that is replayed after a stop adds nothing.
-    Tables and checkpoints belong together: keep or discard the job's folder as a whole.
+    def _write(self, batch: DataFrame, label: str | None) -> None:
+        if self.finish:
+            batch = self.finish(materialize(batch, self.table.spark))
+        if self.keys:
+            self.table.upsert(batch, self.keys, label)
+        else:
+            self.table.append(batch, label)
+
+
+def job_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
+    """The folder of one streaming job, which keeps its tables apart from those of other jobs."""
+    return f"{output_folder(spark, output_dir)}/{job}"
+
+
+def catch_up(main: Feed, *others: Feed) -> DataFrame:
+    """Run feeds side by side until they have handled all files now present; read the first."""
+    spark = main.table.spark
+    settings = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # State cannot be coalesced, and 200 stores would swamp a single machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    running: list[tuple[Feed, StreamingQuery]] = []
+    try:
+        with temporary_defaults(spark, settings):
+            for feed in (main, *others):
+                running.append((feed, feed.start()))
+        for feed, query in running:
+            query.awaitTermination()
+            feed.create_table_if_absent()
+    finally:
+        for _, query in running:
+            query.stop()
+    return main.table.read()
+
+
+def first_deliveries(rows: DataFrame, count_as: str | None = None) -> DataFrame:
+    """Each distinct row of a stream once, in the first micro-batch that has it. Needs update mode.
+
+    ``dropDuplicates`` would shuffle every copy of a row to one task. An aggregation merges them
+    before the shuffle, and a row is new as long as all of its copies have the same batch time.
+    ``count_as`` names a column for the number of copies in that batch.
     """
-
-    def __init__(self, spark: SparkSession, output_dir: str | None, name: str):
-        self.spark = spark
-        self.folder = f"{output_folder(spark, output_dir)}/{name}"
-        self._outputs: list[_Output] = []
-
-    def table(self, name: str) -> StoredTable:
-        """One of the job's tables."""
-        return StoredTable(self.spark, self.folder, name)
-
-    def append(
-        self, rows: DataFrame, name: str, enrich: Callable[[DataFrame], DataFrame] | None = None
-    ) -> None:
-        """Plan to append a stream's rows to a table.
-
-        ``enrich`` turns each micro-batch into the rows to store. It runs as a batch query, whose
-        joins can split hot keys; those of a stream with state cannot.
-        """
-        table = self.table(name)
-
-        def write(batch: DataFrame, label: str | None) -> None:
-            table.append(enrich(materialize(batch, self.spark)) if enrich else batch, label)
-
-        self._outputs.append(_Output(rows, table, "append", write))
-
-    def upsert(self, rows: DataFrame, name: str, keys: Sequence[str]) -> None:
-        """Plan to keep a table equal to a streaming aggregation, writing only the changed keys."""
-        table = self.table(name)
-
-        def write(batch: DataFrame, label: str | None) -> None:
-            table.upsert(batch, keys, label)
-
-        self._outputs.append(_Output(rows, table, "update", write))
-
-    def catch_up(self) -> None:
-        """Run the planned streams side by side until they have handled all files now present."""
-        settings = dict(_STATE_SETTINGS)
-        if is_local(self.spark):
-            # State cannot be coalesced, and 200 stores would swamp a single machine.
-            cores = self.spark.sparkContext.defaultParallelism
-            settings["spark.sql.shuffle.partitions"] = str(cores)
-        queries: list[StreamingQuery] = []
-        try:
-            with temporary_defaults(self.spark, settings):
-                queries.extend(self._start(output) for output in self._outputs)
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
-        for output in self._outputs:
-            if not output.table.exists():
-                output.write(self.spark.createDataFrame([], output.rows.schema), None)
-
-    def _start(self, output: _Output) -> StreamingQuery:
-        return (
-            output.rows.writeStream.outputMode(output.mode)
-            .foreachBatch(output.write_once)
-            .option("checkpointLocation", f"{self.folder}/checkpoints/{output.table.name}")
-            .trigger(availableNow=True)
-            .start()
-        )
+    counts = [F.count("*").alias(count_as)] if count_as else []
+    return (
+        rows.withColumn("batch_time", F.current_timestamp())
+        .groupBy(rows.columns)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"), *counts)
+        .where("is_new")
+        .drop("is_new")
+    )

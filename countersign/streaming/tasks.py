@@ -10,7 +10,8 @@ from countersign.functions.times import days_between, seconds_between
 from countersign.plans.reports import tasks as report
 from countersign.schemas import ASSIGNMENTS, REVIEWS, TASKS
 from countersign.sources.inputs import Inputs
-from countersign.streaming.runner import BATCH_BYTES, StreamJob
+from countersign.sources.stored import StoredTable
+from countersign.streaming.runner import BATCH_BYTES, Feed, catch_up, first_deliveries, job_folder
 
 _WEEK_DAYS = 7
 
@@ -31,10 +32,8 @@ def stream_task_report(
         tasks = report.describe_tasks(tables.replace(tasks=named_tasks))
         return report.task_rows(assignments, tasks, names)
 
-    job = StreamJob(spark, output_dir, "task_report")
-    job.append(arrivals.dropDuplicates(["task_user_id"]), "rows", enrich)
-    job.catch_up()
-    return job.table("rows").read()
+    table = StoredTable(spark, job_folder(spark, output_dir, "task_report"), "rows")
+    return catch_up(Feed(first_deliveries(arrivals), table, finish=enrich))
 
 
 def stream_review_task_match(
@@ -71,10 +70,8 @@ def stream_review_task_match(
         .withColumn("wait_seconds", seconds_between(created, started))
         .select("task_id", "dsr_id", "model_id", "task_type_id", "wait_seconds")
     )
-    job = StreamJob(spark, output_dir, "review_task_match")
-    job.append(matches, "matches")
-    job.catch_up()
-    return job.table("matches").read()
+    table = StoredTable(spark, job_folder(spark, output_dir, "review_task_match"), "matches")
+    return catch_up(Feed(matches, table, mode="append"))
 
 
 def _week(moment: Column) -> Column:

@@ -81,6 +81,8 @@ def test_stopping_on_error_retries_from_the_failed_number(spark, tmp_path, outpu
     assert deploy("still_broken", fails=True) == [(1, 2, 2, 0, 3, 3)]
     assert deploy("mended", fails=False) == [(1, 2, 10, 3, 0, None)]
     assert stored("target_users", "user_id", "first_name") == list(enumerate("abcd", start=1))
+    with pytest.raises(ValueError, match="did not use text order"):
+        rollout.deploy_version(spark, str(tmp_path / "mended"), output_dir)
 
 
 def test_recording_a_run_again_leaves_the_ledger_as_it_is(spark, deliver, output_dir):

@@ -40,7 +40,7 @@ def test_whole_match_rejects_a_final_line_break(check):
 
 def test_times_round_half_up_and_must_be_real(check):
     check(
-        times.parse_time,
+        lambda v: F.when(times.is_time(v), times.parse_time(v)),
         {
             "2023-12-31 23:59:59.5": at("2024-01-01"),
             "2023-12-31 23:59:59.4999999999999": at("2023-12-31 23:59:59"),

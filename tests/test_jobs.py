@@ -1,6 +1,7 @@
-"""Every job against its SQL statement, on the sample tables and on awkward ones."""
+"""Every job against its SQL statement: on the sample tables, on awkward ones and on empty ones."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -8,28 +9,44 @@ from countersign import catalog
 from tests.support import assert_matches_sql, physical_plan
 
 JOBS = catalog.jobs()
-STATED_IN_SQL = sorted(filter(catalog.has_sql, JOBS))
+CASES = [
+    (tables, name)
+    for tables in ("sample", "awkward", "empty")
+    for name in sorted(JOBS)
+    if catalog.has_sql(name) or tables == "empty"
+]
 SLOW_OPERATORS = re.compile("Cartesian|NestedLoop|EvalPython|InPandas|InArrow")
 
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_job_matches_its_sql_on_the_sample_tables(spark, sample_dir, name):
-    result = JOBS[name](spark, sample_dir)
+def check_job(spark, name: str, tables: str, data_dir: str) -> None:
+    session = spark.newSession()
+    if tables == "awkward":
+        # Keep the few rows in several partitions, as many rows would be.
+        session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    result = JOBS[name](session, data_dir)
     assert not SLOW_OPERATORS.search(physical_plan(result))
-    assert assert_matches_sql(result, catalog.sql_for(name), sample_dir) > 0
-
-
-@pytest.mark.usefixtures("many_partitions")
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_job_matches_its_sql_on_awkward_rows(spark, awkward_dir, name):
-    result = JOBS[name](spark, awkward_dir)
-    assert assert_matches_sql(result, catalog.sql_for(name), awkward_dir) > 0
-
-
-@pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_copes_with_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
     if catalog.has_sql(name):
-        assert_matches_sql(result, catalog.sql_for(name), empty_dir)
+        row_count = assert_matches_sql(result, catalog.sql_for(name), data_dir)
+        assert row_count > 0 or tables == "empty"
     else:
         assert result.collect() == []
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark):
+    """The selected cases, run a few at a time: on small tables one job leaves most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    pool = ThreadPoolExecutor(4)
+    started = {}
+    for case in selected:
+        data_dir = request.getfixturevalue(f"{case['tables']}_dir")
+        started[case["tables"], case["name"]] = pool.submit(
+            check_job, spark, case["name"], case["tables"], data_dir
+        )
+    yield started
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("tables", "name"), CASES)
+def test_job_returns_what_its_sql_states(checks, tables, name):
+    checks[tables, name].result()

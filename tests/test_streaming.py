@@ -18,7 +18,9 @@ ONE_FILE = 1
 
 def forget_last_commits(output_dir: str) -> None:
     """Leave the checkpoints as a stop between writing a batch and committing it would."""
-    for commits in Path(output_dir).glob("*/checkpoints/*/commits"):
+    logs = list(Path(output_dir).glob("*/*/checkpoint/commits"))
+    assert logs
+    for commits in logs:
         last = max(commits.glob("[0-9]*"), key=lambda path: int(path.name))
         last.unlink()
         last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
