@@ -117,11 +117,10 @@ def insert_records(
     """Decide the records that ``journal`` has not seen, and append each to where it belongs."""
     run = open_run(journal, reviews)
     if not journal.has(run):
-        if journal.exists():
-            inbox = inbox.join(journal.read(), "record_id", "anti")
-            if inbox.isEmpty():
-                return
-        journal.append(_insert_outcomes(inbox, reviews.read()), run)
+        unseen = journal.missing(inbox, ["record_id"])
+        if journal.exists() and unseen.isEmpty():
+            return
+        journal.append(_insert_outcomes(unseen, reviews.read()), run)
     decided = journal.read_labelled(run)
     is_loaded = F.col("outcome") == "loaded"
     quarantine.append(decided.where(~is_loaded).drop("key"), run)

@@ -126,20 +126,21 @@ def assignments_missing_from_report(spark: SparkSession, data_dir: str) -> DataF
 
 def publish_task_report(tables: Inputs) -> DataFrame:
     """Build the report over any set of tables, and publish it."""
-    rows = task_rows(tables.assignments, describe_tasks(tables), assignee_names(tables.users))
-    return publish_view(rows, VIEW_NAME)
+    return publish_view(task_rows(tables), VIEW_NAME)
 
 
-def task_rows(assignments: DataFrame, tasks: DataFrame, names: DataFrame) -> DataFrame:
-    """The report's rows for some assignments, from ``describe_tasks`` and ``assignee_names``."""
-    named = join_summary(assignments.dropna(subset=["user_id"]), names, ["user_id"])
-    return named.join(tasks, "task_id").withColumns(subject_columns()).select(*COLUMNS)
-
-
-def describe_tasks(tables: Inputs) -> DataFrame:
-    """The tasks of known types with their lookups, done once per task and not per assignment."""
+def task_rows(tables: Inputs) -> DataFrame:
+    """The report's rows. Inventory items are looked up once per task, not per assignment."""
     types = tables.task_types.withColumn("task_type_id1", F.col("task_type_id"))
-    return look_up_tasks(tables.tasks, tables).join(types, "task_type_id")
+    tasks = look_up_tasks(tables.tasks, tables)
+    staffed = tables.assignments.dropna(subset=["user_id"])
+    return (
+        join_summary(staffed, assignee_names(tables.users), ["user_id"])
+        .join(tasks, "task_id")
+        .join(types, "task_type_id")
+        .withColumns(subject_columns())
+        .select(*COLUMNS)
+    )
 
 
 def user_names(users: DataFrame) -> DataFrame:

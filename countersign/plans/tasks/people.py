@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from countersign.functions.reviews import is_open_task
 from countersign.functions.times import SNAPSHOT_TIME, calendar_days_between, time_literal
 from countersign.operators.aggregates import distinct_list, first_per_key
-from countersign.operators.changes import union_all
 from countersign.operators.intervals import open_counts
+from countersign.operators.joins import join_summary
 from countersign.plans.reports.tasks import NAME_SEPARATOR, user_names
 from countersign.sources.inputs import Inputs
 
@@ -17,13 +17,15 @@ from countersign.sources.inputs import Inputs
 def task_assignees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each task's assignees and list all their names in one field."""
     tables = Inputs(spark, data_dir)
-    pairs = _distinct_pairs(tables)
-    names = user_names(tables.users).dropna().distinct()
-    # One row per assignee to count, and one per name to list: a user has any number of names.
-    mentions = union_all([pairs, pairs.join(names, "user_id").drop("user_id")])
-    assignees = mentions.groupBy("task_id").agg(
-        F.count("user_id").alias("assignee_count"),
-        distinct_list(F.col("name"), NAME_SEPARATOR).alias("assignees"),
+    names = user_names(tables.users).groupBy("user_id").agg(F.collect_set("name").alias("names"))
+    assignees = (
+        join_summary(_distinct_pairs(tables), names, ["user_id"])
+        .select("task_id", F.posexplode_outer("names").alias("name_no", "name"))
+        .groupBy("task_id")
+        .agg(
+            F.count_if(F.zeroifnull("name_no") == 0).alias("assignee_count"),
+            distinct_list(F.col("name"), NAME_SEPARATOR).alias("assignees"),
+        )
     )
     listed = tables.tasks.select("task_id").join(assignees, "task_id", "left")
     return listed.fillna(0, ["assignee_count"])

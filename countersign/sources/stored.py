@@ -88,6 +88,17 @@ class StoredTable:
             raise FileNotFoundError(f"{self.path} has no write labelled {label}.")
         return self._scan(writes)
 
+    def missing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows whose key the table lacks. The key's first column must be a number.
+
+        Only that column's range in ``rows`` is read, so Parquet skips the files of older ids.
+        """
+        if not self.exists():
+            return rows
+        lowest, highest = rows.agg(F.min(keys[0]), F.max(keys[0])).first()
+        nearby = self.read().where(F.col(keys[0]).between(lowest, highest))
+        return rows.join(nearby, list(keys), "anti")
+
     def create_if_absent(self, rows: DataFrame) -> bool:
         """Create the table with these first rows, but leave an existing one alone."""
         return not self.exists() and self.replace(rows)
@@ -106,7 +117,7 @@ class StoredTable:
         """Add the rows whose key the table lacks, creating it if need be."""
         if self.create_if_absent(rows):
             return True
-        missing = rows.join(self.read(), list(keys), "anti")
+        missing = self.missing(rows, keys)
         return not missing.isEmpty() and self.append(missing)
 
     def update(

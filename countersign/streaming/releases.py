@@ -86,6 +86,6 @@ def ingest_version_folder(
 def _ingest(rows: DataFrame, misnamed: DataFrame, folder: str) -> DataFrame:
     spark = rows.sparkSession
     return catch_up(
-        Feed(rows, StoredTable(spark, folder, "rows"), mode="append"),
-        Feed(misnamed, StoredTable(spark, folder, manifest.MISNAMED_TABLE), mode="append"),
+        Feed(rows, StoredTable(spark, folder, "rows")),
+        Feed(misnamed, StoredTable(spark, folder, manifest.MISNAMED_TABLE)),
     )

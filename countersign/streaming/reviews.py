@@ -14,7 +14,7 @@ from countersign.plans.loading.inbox import INVALID_TABLE, newest_records
 from countersign.schemas import INBOX, REVIEW_RECORD
 from countersign.sources.inputs import Inputs
 from countersign.sources.stored import StoredTable
-from countersign.streaming.runner import BATCH_BYTES, Feed, catch_up, first_deliveries, job_folder
+from countersign.streaming.runner import BATCH_BYTES, Feed, catch_up, job_folder
 
 LATE_AFTER_HOURS = 24
 
@@ -32,9 +32,14 @@ def stream_review_merge(
     inbox = Inputs(spark, data_dir).stream(INBOX, batch_bytes)
     folder = job_folder(spark, output_dir, "review_merge")
     invalid = constraints.rejected(inbox, REVIEW_RECORD)
+    quarantine = StoredTable(spark, folder, INVALID_TABLE)
+
+    def not_yet_quarantined(batch: DataFrame) -> DataFrame:
+        return quarantine.missing(batch, ["record_id"]).distinct()
+
     return catch_up(
         Feed(newest_records(inbox), StoredTable(spark, folder, "reviews"), keys=["dsr_id"]),
-        Feed(first_deliveries(invalid), StoredTable(spark, folder, INVALID_TABLE)),
+        Feed(invalid, quarantine, finish=not_yet_quarantined),
     )
 
 
@@ -55,11 +60,26 @@ def stream_inbox_quality(
     )
     # A record is new once. A tally carries its batch's time, so it is new in every batch.
     tallies = deliveries.select("received_day", F.current_timestamp().alias("tallied_at"))
-    news = first_deliveries(union_all([deliveries, tallies]), count_as="copies")
+    news = _new_rows(union_all([deliveries, tallies]))
     days = StoredTable(spark, job_folder(spark, output_dir, "inbox_quality"), "days")
     return catch_up(Feed(news, days, keys=["received_day"], finish=partial(_daily_totals, days)))
 
 
+def _new_rows(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the first micro-batch that has it, with its ``copies`` there.
+
+    ``dropDuplicates`` would shuffle every copy of a row to one task. An aggregation merges them
+    before the shuffle, and a row is new as long as all of its copies have the same batch time.
+    """
+    is_new = F.min("batch_time") == F.max("batch_time")
+    return (
+        stream.withColumn("batch_time", F.current_timestamp())
+        .groupBy(stream.columns)
+        .agg(F.count("*").alias("copies"), is_new.alias("is_new"))
+        .where("is_new")
+    )
+
+
 def _daily_totals(days: StoredTable, news: DataFrame) -> DataFrame:
     """Add a micro-batch's new records and tallies to the stored counts."""
     added = news.groupBy("received_day").agg(

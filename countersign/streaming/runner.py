@@ -6,7 +6,6 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from countersign.session import is_local, temporary_defaults
@@ -31,21 +30,19 @@ class Feed:
     """A stream that fills a table, with its checkpoint inside the table's folder.
 
     Every micro-batch is one labelled write, so one that is replayed after a stop adds nothing. It
-    is upserted if there are ``keys``, and appended otherwise. ``mode`` is the stream's output mode.
-    ``finish`` turns a micro-batch into the rows to store. It runs as a batch query, whose joins can
-    split hot keys; those of a stream with state cannot.
+    is upserted if there are ``keys``, and appended otherwise. ``finish`` turns a micro-batch into
+    the rows to store; it runs as an ordinary batch query and may read the table.
     """
 
     rows: DataFrame
     table: StoredTable
     keys: Sequence[str] = ()
-    mode: str = "update"
     finish: Callable[[DataFrame], DataFrame] | None = None
 
     def start(self) -> StreamingQuery:
         """Start working through the files that are present."""
         return (
-            self.rows.writeStream.outputMode(self.mode)
+            self.rows.writeStream.outputMode("update" if self.keys else "append")
             .foreachBatch(self._write_once)
             .option("checkpointLocation", f"{self.table.path}/checkpoint")
             .trigger(availableNow=True)
@@ -98,20 +95,3 @@ def catch_up(main: Feed, *others: Feed) -> DataFrame:
         for _, query in running:
             query.stop()
     return main.table.read()
-
-
-def first_deliveries(rows: DataFrame, count_as: str | None = None) -> DataFrame:
-    """Each distinct row of a stream once, in the first micro-batch that has it. Needs update mode.
-
-    ``dropDuplicates`` would shuffle every copy of a row to one task. An aggregation merges them
-    before the shuffle, and a row is new as long as all of its copies have the same batch time.
-    ``count_as`` names a column for the number of copies in that batch.
-    """
-    counts = [F.count("*").alias(count_as)] if count_as else []
-    return (
-        rows.withColumn("batch_time", F.current_timestamp())
-        .groupBy(rows.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"), *counts)
-        .where("is_new")
-        .drop("is_new")
-    )

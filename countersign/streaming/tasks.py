@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from countersign.functions.reviews import is_signoff_task
 from countersign.functions.times import days_between, seconds_between
-from countersign.plans.reports import tasks as report
+from countersign.plans.reports.tasks import task_rows
 from countersign.schemas import ASSIGNMENTS, REVIEWS, TASKS
 from countersign.sources.inputs import Inputs
 from countersign.sources.stored import StoredTable
-from countersign.streaming.runner import BATCH_BYTES, Feed, catch_up, first_deliveries, job_folder
+from countersign.streaming.runner import BATCH_BYTES, Feed, catch_up, job_folder
 
 _WEEK_DAYS = 7
 
@@ -22,18 +22,20 @@ def stream_task_report(
     output_dir: str | None = None,
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """Append each new assignment to a stored task report once, however late its copies come."""
+    """Append each new assignment to a stored task report once, however late its copies come.
+
+    The report itself tells which assignments are known, so the stream keeps no state.
+    """
     tables = Inputs(spark, data_dir)
     arrivals = tables.stream(ASSIGNMENTS, batch_bytes).dropna(subset=["user_id", "task_id"])
-    names = report.assignee_names(tables.users)
+    table = StoredTable(spark, job_folder(spark, output_dir, "task_report"), "rows")
 
-    def enrich(assignments: DataFrame) -> DataFrame:
-        named_tasks = tables.tasks.join(assignments.select("task_id").distinct(), "task_id", "semi")
-        tasks = report.describe_tasks(tables.replace(tasks=named_tasks))
-        return report.task_rows(assignments, tasks, names)
+    def new_report_rows(batch: DataFrame) -> DataFrame:
+        named_tasks = tables.tasks.join(batch.select("task_id").distinct(), "task_id", "semi")
+        new = table.missing(batch, ["task_user_id"]).distinct()
+        return task_rows(tables.replace(assignments=new, tasks=named_tasks))
 
-    table = StoredTable(spark, job_folder(spark, output_dir, "task_report"), "rows")
-    return catch_up(Feed(first_deliveries(arrivals), table, finish=enrich))
+    return catch_up(Feed(arrivals, table, finish=new_report_rows))
 
 
 def stream_review_task_match(
@@ -71,7 +73,7 @@ def stream_review_task_match(
         .select("task_id", "dsr_id", "model_id", "task_type_id", "wait_seconds")
     )
     table = StoredTable(spark, job_folder(spark, output_dir, "review_task_match"), "matches")
-    return catch_up(Feed(matches, table, mode="append"))
+    return catch_up(Feed(matches, table))
 
 
 def _week(moment: Column) -> Column:
