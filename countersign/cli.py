@@ -11,6 +11,13 @@ from collections.abc import Mapping, Sequence
 from countersign import catalog
 from countersign.session import build_session
 
+_OPTION_HELP = {
+    "output_dir": "where the job keeps its tables from run to run (default: a new scratch folder)",
+    "batch_bytes": "input per micro-batch (default: %(default)s)",
+    "requested": "version to deploy on all targets (default: each target's own request)",
+    "url": "JDBC address (default: an embedded database that ends with the job)",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, then save its result or show the first rows."""
@@ -52,4 +59,5 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         case _:
             read = str
     flag = "--" + parameter.name.replace("_", "-")
-    command.add_argument(flag, type=read, default=parameter.default, help="default: %(default)s")
+    hint = _OPTION_HELP.get(parameter.name, "default: %(default)s")
+    command.add_argument(flag, type=read, default=parameter.default, help=hint)

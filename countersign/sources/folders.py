@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """A pattern for exactly this path. Spark reads every path as a pattern but writes it as is."""
+    return re.sub(r"[\[\]{}*?]", r"\\\g<0>", str(path))
+
+
 def list_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted; none if its folder does not exist."""
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from countersign import schemas
 from countersign.schemas import TableSchema
 from countersign.session import SKEW_SETTINGS, set_defaults
+from countersign.sources.folders import literal_path
 
 
 class Inputs:
@@ -24,7 +25,7 @@ class Inputs:
     def __init__(self, spark: SparkSession, data_dir: str):
         set_defaults(spark, SKEW_SETTINGS)
         self.spark = spark
-        self.data_dir = data_dir
+        self._folder = literal_path(data_dir)
 
     def replace(self, **tables: DataFrame) -> Inputs:
         """The same inputs with some tables taken from elsewhere, as in ``replace(reviews=df)``."""
@@ -37,13 +38,13 @@ class Inputs:
 
     def scan(self, schema: TableSchema) -> DataFrame:
         """Read one table."""
-        location = f"{self.data_dir}/{schema.name}.parquet"
+        location = f"{self._folder}/{schema.name}.parquet"
         return self.spark.read.schema(schema.struct).parquet(location)
 
     def stream(self, schema: TableSchema, batch_bytes: int) -> DataFrame:
         """Read one table's files as they arrive, about ``batch_bytes`` at a time."""
         # A stream's path must be a folder or a pattern; the braces let it be a single file too.
-        location = f"{self.data_dir}/{{{schema.name}.parquet}}"
+        location = f"{self._folder}/{{{schema.name}.parquet}}"
         reader = self.spark.readStream.schema(schema.struct)
         return reader.option("maxBytesPerTrigger", batch_bytes).parquet(location)
 

@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from countersign.session import is_local
+from countersign.sources.folders import literal_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -32,7 +33,7 @@ def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     spark = spark or df.sparkSession
     folder = scratch_folder(spark, "table")
     df.write.parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    return spark.read.schema(df.schema).parquet(literal_path(folder))
 
 
 def _shared_root(spark: SparkSession) -> str:

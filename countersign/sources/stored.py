@@ -19,7 +19,7 @@ from pyspark.sql.types import DataType, StructType
 
 from countersign.operators import changes
 from countersign.operators.joins import join_summary
-from countersign.sources.folders import list_paths
+from countersign.sources.folders import list_paths, literal_path
 
 _log = logging.getLogger(__name__)
 
@@ -31,7 +31,7 @@ _CHANGE = "_change"
 
 @dataclass(frozen=True)
 class _Write:
-    path: str
+    pattern: str
     number: int
     kind: str
     label: str
@@ -39,7 +39,7 @@ class _Write:
     @classmethod
     def at(cls, path: str) -> _Write:
         number, kind, label = path.rsplit("/", 1)[1].split(".", 2)
-        return cls(path, int(number), kind, label)
+        return cls(literal_path(path), int(number), kind, label)
 
 
 class StoredTable:
@@ -169,7 +169,7 @@ class StoredTable:
         return self._write(rows.limit(0).withColumn(name, F.lit(None).cast(dtype)), _APPEND, None)
 
     def _finished(self) -> list[_Write]:
-        markers = list_paths(self.spark, f"{self.path}/[0-9]*/{_MARKER}")
+        markers = list_paths(self.spark, f"{literal_path(self.path)}/[0-9]*/{_MARKER}")
         return [_Write.at(marker.removesuffix(f"/{_MARKER}")) for marker in markers]
 
     def _current(self) -> list[_Write]:
@@ -181,7 +181,7 @@ class StoredTable:
 
     def _schema(self, write: _Write) -> StructType:
         if write.number not in self._schemas:
-            self._schemas[write.number] = self.spark.read.parquet(write.path).schema
+            self._schemas[write.number] = self.spark.read.parquet(write.pattern).schema
         return self._schemas[write.number]
 
     def _struct(self, write: _Write) -> StructType:
@@ -189,13 +189,13 @@ class StoredTable:
 
     def _scan(self, writes: Sequence[_Write]) -> DataFrame:
         reader = self.spark.read.schema(self._schema(writes[-1]))
-        return reader.parquet(*(write.path for write in writes))
+        return reader.parquet(*(write.pattern for write in writes))
 
     def _write(self, rows: DataFrame, kind: str, label: str | None) -> bool:
         if self.has(label):
             return False
         # Unfinished folders keep their numbers, so a retry never meets the files of a stop.
-        started = list_paths(self.spark, f"{self.path}/[0-9]*")
+        started = list_paths(self.spark, f"{literal_path(self.path)}/[0-9]*")
         number = _Write.at(started[-1]).number + 1 if started else 1
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         folder = f"{self.path}/{number:09d}.{kind}.{label or 'rows'}"

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from countersign.sources.folders import list_paths
+from countersign.sources.folders import list_paths, literal_path
 
 
 def read_version_folders(
@@ -41,7 +41,7 @@ def stream_version_folders(
 
 
 def _folder_pattern(root: str, version: str) -> str:
-    return f"{root}/version-{version}"
+    return f"{literal_path(root)}/version-{version}"
 
 
 def _tagged(rows: DataFrame) -> DataFrame:

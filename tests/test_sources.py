@@ -15,7 +15,7 @@ from countersign.sources.jdbc import Database
 from countersign.sources.scratch import CHECKPOINT_SETTING, scratch_folder
 from countersign.sources.stored import StoredTable
 from countersign.sources.versioned import read_version_folders
-from tests.support import at, files_in, rows_of
+from tests.support import at, files_in, rows_of, write_inputs
 
 
 @pytest.fixture
@@ -35,6 +35,13 @@ def test_an_existing_table_is_not_created_again(table, things):
     assert rows_of(table().read()) == [(1, "first")]
 
 
+def test_a_folder_name_is_not_read_as_a_pattern(spark, tmp_path):
+    data_dir = write_inputs(tmp_path / "in [1] {a,b}", ref_user_base=[{"user_id": 7}])
+    folder = str(tmp_path / "out [1] 100%*")
+    StoredTable(spark, folder, "users").replace(Inputs(spark, data_dir).users)
+    assert rows_of(StoredTable(spark, folder, "users").read(), "user_id") == [(7,)]
+
+
 def test_a_missing_table_cannot_be_read(table):
     with pytest.raises(FileNotFoundError):
         table().read()
