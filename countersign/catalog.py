@@ -15,12 +15,12 @@ from countersign import plans, streaming
 
 Job = Callable[..., DataFrame]
 
-_JOB_PARAMETERS = ["spark", "data_dir"]
+_JOB_PARAMETERS = ["spark", "source"]
 _SQL_FILES = {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 
 def jobs() -> dict[str, Job]:
-    """Every public function in ``plans`` and ``streaming`` that takes ``(spark, data_dir)``."""
+    """Every public function in ``plans`` and ``streaming`` that takes ``(spark, source)``."""
     found = {}
     for package in (plans, streaming):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):

@@ -42,7 +42,7 @@ def build_parser() -> argparse.ArgumentParser:
             name, help=description.splitlines()[0], description=description
         )
         command.set_defaults(job=job)
-        command.add_argument("data_dir", help="folder of the input tables")
+        command.add_argument("source", help="folder of the input tables")
         command.add_argument("--save", metavar="DIR", help="new folder for the result, as Parquet")
         command.add_argument("--master", help="Spark master, if spark-submit does not set one")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:

@@ -22,8 +22,8 @@ from countersign.operators.changes import union_all
 from countersign.operators.joins import join_summary
 from countersign.sources.scratch import materialize
 
-# A stride of n hops is taken only if it joins to at most this many times n edge tables.
-_STRIDE_COST_LIMIT = 2
+# How many times more rows a doubling pass may join than the single-hop passes that it replaces.
+_DOUBLING_SURCHARGE = 4
 # Peeling only saves work: dead ends that lie deeper are dropped by a later draw.
 _PEELED_LAYERS = 4
 # Below this many edges, a pass costs mostly the time to start it, and further draws come free.
@@ -35,31 +35,26 @@ _PASSES_BEFORE_LEAPS = 6
 def reachable_pairs(edges: DataFrame) -> DataFrame:
     """Every ``src`` and different ``dst`` that a path connects, with the ``hops`` of the shortest.
 
-    The pairs at the greatest distance so far are extended by known shortest paths. In a sparse
-    graph that doubles the distance each pass. In a dense one, where long strides would find each
-    pair many times over, the stride stays short.
+    Each pass extends the pairs at the greatest distance so far: by all known shortest paths, which
+    doubles the distance, or by single edges where that would find each pair many times over.
     """
-    known = frontier = strides = materialize(edges.withColumn("hops", F.lit(1)))
-    pair_count = edge_count = known.count()
-    distance = stride = 1
+    known = frontier = single_hops = materialize(edges.withColumn("hops", F.lit(1)))
+    distance = 1
     while True:
-        onward = strides.selectExpr("src AS dst", "dst AS further", "hops AS more_hops")
+        doubles = distance > 1 and _doubling_pays(frontier, known, distance)
+        onward = known if doubles else single_hops
         longer = (
-            frontier.join(onward, "dst")
+            frontier.join(onward.selectExpr("src AS dst", "dst AS further", "hops AS more"), "dst")
             .where(F.col("src") != F.col("further"))
             .groupBy("src", F.col("further").alias("dst"))
-            .agg(F.min(F.col("hops") + F.col("more_hops")).alias("hops"))
+            .agg(F.min(F.col("hops") + F.col("more")).alias("hops"))
         )
         found = materialize(longer.join(known, ["src", "dst"], "anti"))
-        found_count, farthest = found.agg(F.count("*"), F.max("hops")).first()
         known = known.unionByName(found)
-        pair_count += found_count
-        distance += stride
-        if farthest != distance:
-            return known
+        distance += distance if doubles else 1
         frontier = found.where(F.col("hops") == distance)
-        if pair_count <= _STRIDE_COST_LIMIT * distance * edge_count:
-            strides, stride = known, distance
+        if frontier.isEmpty():
+            return known
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -145,6 +140,18 @@ def chain_ends(nodes: DataFrame) -> DataFrame:
     return union_all([finished.drop("finished"), endless])
 
 
+def _doubling_pays(frontier: DataFrame, known: DataFrame, distance: int) -> bool:
+    """Compare the sizes of the two possible joins, counted per node without doing either."""
+    arrivals = frontier.groupBy(F.col("dst").alias("src")).agg(F.sum(F.lit(1.0)).alias("arriving"))
+    ways_on = known.groupBy("src").agg(
+        F.count("*").alias("paths"), F.count_if(F.col("hops") == 1).alias("edges")
+    )
+    junctions = arrivals.join(ways_on, "src")
+    sizes = junctions.selectExpr("sum(arriving * paths)", "sum(arriving * edges)")
+    by_paths, by_edges = sizes.fillna(0).first()
+    return by_paths <= _DOUBLING_SURCHARGE * distance * by_edges
+
+
 def _reversed(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("dst AS src", "src AS dst")
 

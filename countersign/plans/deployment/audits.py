@@ -11,11 +11,11 @@ from countersign.operators.joins import join_summary
 from countersign.operators.ordered import least_from_here, scan_groups
 from countersign.plans.deployment.control import NO_VERSION
 from countersign.plans.deployment.manifest import with_name_tokens
-from countersign.sources.inputs import Inputs
+from countersign.sources.inputs import Inputs, Source
 from countersign.sources.scratch import materialize
 
 
-def prefix_order_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def prefix_order_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """Audit each folder's numbering for shared numbers, gaps and files that would run too early.
 
     A file is early if text order puts it before one with a smaller number, as '10' before '6'.
@@ -23,7 +23,7 @@ def prefix_order_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = ["target_id", "folder"]
     number, files = F.col("number"), F.col("files")
     prefixes = (
-        with_name_tokens(Inputs(spark, data_dir).release_files)
+        with_name_tokens(Inputs(spark, source).release_files)
         .withColumn("number", releases.prefix_number(F.col("prefix")))
         .dropna(subset=["number"])
         .groupBy(*folder, "prefix", "number")
@@ -42,12 +42,12 @@ def prefix_order_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def repeated_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_batches(spark: SparkSession, source: Source) -> DataFrame:
     """Find files that would insert the same rows into a target as a file that arrived earlier.
 
     Contents are read once and compared by their SHA-256, so they are never shuffled.
     """
-    files = Inputs(spark, data_dir).release_files.where(F.size("batch_rows") > 0)
+    files = Inputs(spark, source).release_files.where(F.size("batch_rows") > 0)
     digest = F.unhex(F.sha2(F.to_json("batch_rows"), 256)).alias("digest")
     digests = materialize(files.select("file_id", "target_id", "arrived_at", digest))
     same_content = ["target_id", "digest"]
@@ -62,9 +62,9 @@ def repeated_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def fleet_version_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def fleet_version_drift(spark: SparkSession, source: Source) -> DataFrame:
     """Show how many of its available releases each target is behind."""
-    tables = Inputs(spark, data_dir)
+    tables = Inputs(spark, source)
     current, release = F.col("current"), F.col("release")
     targets = tables.targets.select(
         "target_id", releases.release_of(F.col("current_version")).alias("current")
@@ -88,7 +88,7 @@ def fleet_version_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def control_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def control_table_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Find deployed targets whose state and ledger disagree, or whose last run failed."""
 
     def is_current(entry: Column) -> Column:
@@ -108,5 +108,5 @@ def control_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             "last_run_failed": F.lower("last_message").startswith(releases.ERROR_LEAD.lower()),
         }
     )
-    deployed = Inputs(spark, data_dir).targets.where(F.col("current_version") != NO_VERSION)
+    deployed = Inputs(spark, source).targets.where(F.col("current_version") != NO_VERSION)
     return deployed.select("target_id", F.explode(findings).alias("finding"), "current_version")

@@ -12,7 +12,7 @@ from countersign.operators.aggregates import first_per_key
 from countersign.operators.changes import update, upsert
 from countersign.schemas import DEPLOY_LEDGER, DEPLOY_STATE
 from countersign.session import run_together
-from countersign.sources.inputs import Inputs
+from countersign.sources.inputs import Inputs, Source
 from countersign.sources.scratch import output_folder
 from countersign.sources.stored import StoredTable
 
@@ -48,14 +48,14 @@ class ControlTables:
 
 
 def bootstrap_control_tables(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Give targets that were never deployed their initial state, and leave all others alone.
 
     That takes a set-up file, whose arrival time is recorded as the time of creation. Returns every
     target's state with the ``action`` taken: kept, created or no_script.
     """
-    tables = Inputs(spark, data_dir)
+    tables = Inputs(spark, source)
     control = ControlTables(spark, output_folder(spark, output_dir))
     control.enrol(tables.targets)
 

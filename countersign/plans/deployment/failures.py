@@ -10,7 +10,7 @@ from countersign.operators.joins import join_summary
 from countersign.plans.deployment.control import current_ledger
 from countersign.plans.deployment.manifest import runnable_files, versioned_files, with_outcome
 from countersign.plans.deployment.planning import TARGET_VERSION, FileOrder
-from countersign.sources.inputs import Inputs
+from countersign.sources.inputs import Inputs, Source
 
 NO_ERROR_CODE = "none"
 
@@ -24,9 +24,9 @@ _MASKS = (
 )
 
 
-def deploy_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def deploy_error_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Count failing files by version and error number, also as a share of the version's files."""
-    files = with_outcome(versioned_files(Inputs(spark, data_dir).release_files))
+    files = with_outcome(versioned_files(Inputs(spark, source).release_files))
     code = releases.error_code(releases.clean_output(F.col("output_lines")))
     errors = (
         files.where("failed")
@@ -42,7 +42,7 @@ def deploy_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return sized.select(*errors.columns, share.alias("share_of_version"))
 
 
-def deploy_failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+def deploy_failure_causes(spark: SparkSession, source: Source) -> DataFrame:
     """Group the free-text output of failed files into common causes.
 
     The output is cut into its separate errors, and names and numbers are masked so that reports of
@@ -50,7 +50,7 @@ def deploy_failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     of its causes; ``first_error_files`` counts those where it came first, and so is the likely
     root. A ``false_alarm`` is a line that merely contains the error marker, as 'errmsg' does.
     """
-    failed = with_outcome(Inputs(spark, data_dir).release_files).where("failed")
+    failed = with_outcome(Inputs(spark, source).release_files).where("failed")
     reports = failed.select(
         "file_id",
         "target_id",
@@ -75,13 +75,13 @@ def deploy_failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def deploy_unretried_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+def deploy_unretried_failures(spark: SparkSession, source: Source) -> DataFrame:
     """List failing files that lie at or behind their version's cursor, so will never run again.
 
     A normal deployment moves past a failure, and the next success overwrites its message. The rows
     of these files are missing from their targets although the state may read as a success.
     """
-    tables = Inputs(spark, data_dir)
+    tables = Inputs(spark, source)
     failing = with_outcome(runnable_files(tables.release_files)).where("failed")
     order = FileOrder.TEXT
     return (

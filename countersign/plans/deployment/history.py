@@ -12,17 +12,17 @@ from countersign.operators.ordered import least_from_here, scan_groups
 from countersign.plans.deployment.control import NO_VERSION, START_CURSOR
 from countersign.plans.deployment.manifest import runnable_files, versioned_files
 from countersign.plans.deployment.planning import TARGET_VERSION, FileOrder
-from countersign.sources.inputs import Inputs
+from countersign.sources.inputs import Inputs, Source
 from countersign.sources.scratch import materialize
 
 
-def version_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def version_transitions(spark: SparkSession, source: Source) -> DataFrame:
     """Pair each past request with the version before it, flagging changes and returns.
 
     A target's requests already lie in one list, in order, so this needs no shuffle.
     """
     named = F.filter("past_requests", lambda request: request["version_no"].isNotNull())
-    histories = Inputs(spark, data_dir).targets.select("target_id", named.alias("requests"))
+    histories = Inputs(spark, source).targets.select("target_id", named.alias("requests"))
     histories = histories.withColumn("versions", F.transform("requests.version_no", F.lower))
 
     def transition(request: Column, earlier: Column) -> Column:
@@ -41,9 +41,9 @@ def version_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return histories.select("target_id", F.inline(F.transform("requests", transition)))
 
 
-def missing_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_versions(spark: SparkSession, source: Source) -> DataFrame:
     """Find the versions, past or next, that a target was asked for but has no valid folder of."""
-    tables = Inputs(spark, data_dir)
+    tables = Inputs(spark, source)
     upcoming = tables.targets.selectExpr("target_id", "requested_version AS asked", "true AS next")
     past = tables.targets.selectExpr("target_id", "explode(past_requests.version_no)", "false")
     requests = (
@@ -56,13 +56,13 @@ def missing_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.join(available, TARGET_VERSION, "anti")
 
 
-def deploy_history_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+def deploy_history_replay(spark: SparkSession, source: Source) -> DataFrame:
     """Replay all past requests to find the files that were skipped because they came late.
 
     Cursors only grow, so a file's fate is settled by the first request that sees it. The cursor at
     that moment is the greatest prefix that earlier requests saw. Neither needs a loop over runs.
     """
-    tables = Inputs(spark, data_dir)
+    tables = Inputs(spark, source)
     files = materialize(_with_first_sighting(tables.release_files, tables.targets))
 
     # One row per request that saw a new file: at most the length of one target's request list.

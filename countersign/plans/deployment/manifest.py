@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from countersign.functions import releases
 from countersign.functions.labels import first_label
-from countersign.sources.inputs import Inputs
+from countersign.sources.inputs import Inputs, Source
 from countersign.sources.scratch import output_folder
 from countersign.sources.stored import StoredTable
 
@@ -15,20 +15,20 @@ MISNAMED_TABLE = "misnamed_files"
 
 
 def validate_manifest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Label every release file by the naming rules, and store a report of the misnamed ones."""
-    files = Inputs(spark, data_dir).release_files
+    files = Inputs(spark, source).release_files
     report = StoredTable(spark, output_folder(spark, output_dir), MISNAMED_TABLE)
     report.replace(misnamed_files(files))
     return label_files(files).select("file_id", "target_id", "version_no", "prefix", "label")
 
 
 def classify_outcomes(
-    spark: SparkSession, data_dir: str, marker: str = releases.ERROR_MARKER
+    spark: SparkSession, source: Source, marker: str = releases.ERROR_MARKER
 ) -> DataFrame:
     """Turn each file's captured output into the message that a deployment would record."""
-    files = Inputs(spark, data_dir).release_files
+    files = Inputs(spark, source).release_files
     return with_outcome(files, marker).select("file_id", "target_id", "failed", "message")
 
 

@@ -14,7 +14,7 @@ from countersign.operators.ordered import number_rows
 from countersign.plans.deployment.control import START_CURSOR, delivered_ledger
 from countersign.plans.deployment.manifest import runnable_files, with_outcome
 from countersign.schemas import DEPLOY_LEDGER
-from countersign.sources.inputs import Inputs
+from countersign.sources.inputs import Inputs, Source
 from countersign.sources.scratch import materialize
 
 TARGET_VERSION = list(DEPLOY_LEDGER.key)
@@ -42,21 +42,21 @@ class OnError(Enum):
     STOP = "stop"
 
 
-def pending_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def pending_batches(spark: SparkSession, source: Source) -> DataFrame:
     """Dry run: list the files that the next deployment would run on each target, in order."""
-    tables = Inputs(spark, data_dir)
+    tables = Inputs(spark, source)
     pending = pending_files(tables.release_files, delivered_cursors(tables.targets), FileOrder.TEXT)
     shown = ["file_id", "target_id", "start_cursor", "prefix"]
     listed = pending.select(*shown, "rank", "file_name")
     return number_rows(listed, run_order(), "run_order", ["target_id"]).select(*shown, "run_order")
 
 
-def deploy_catch_up_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def deploy_catch_up_plan(spark: SparkSession, source: Source) -> DataFrame:
     """Plan a catch-up: the unapplied files of every release up to the requested one, in order.
 
     A normal deployment runs the requested version only, and leaves out those in between.
     """
-    tables = Inputs(spark, data_dir)
+    tables = Inputs(spark, source)
     goals = tables.targets.select("target_id", release_of(F.col("requested_version")).alias("goal"))
     files = runnable_files(tables.release_files).withColumns(
         {"release": release_of(F.col("version_no")), "rank": FileOrder.TEXT.rank(F.col("prefix"))}

@@ -14,7 +14,7 @@ from countersign.plans.deployment.control import INITIAL_STATE, ControlTables
 from countersign.plans.deployment.planning import TARGET_VERSION, FileOrder, OnError
 from countersign.schemas import BATCH_ROW, DEPLOY_STATE, TARGET_USERS, TARGETS
 from countersign.session import run_together
-from countersign.sources.inputs import Inputs
+from countersign.sources.inputs import Inputs, Source
 from countersign.sources.scratch import materialize, output_folder
 from countersign.sources.stored import StoredTable, open_run
 
@@ -23,7 +23,7 @@ _REQUESTS = TARGETS.pick("target_id", "requested_version")
 
 def deploy_version(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     output_dir: str | None = None,
     requested: str | DataFrame | None = None,
 ) -> DataFrame:
@@ -33,7 +33,7 @@ def deploy_version(
     for all, or a DataFrame of ``target_id`` and ``requested_version``. A target without a folder
     for its version is not ``found`` and keeps its state.
     """
-    tables = Inputs(spark, data_dir)
+    tables = Inputs(spark, source)
     deployment = Deployment(spark, output_folder(spark, output_dir))
     outcome = deployment.run(tables, requested)
     deployment.report_problems(tables, outcome)
@@ -42,14 +42,14 @@ def deploy_version(
 
 def deploy_stop_on_error(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     output_dir: str | None = None,
     requested: str | DataFrame | None = None,
 ) -> DataFrame:
     """Deploy in numeric order, holding each cursor before the first failure so a rerun retries."""
     order = FileOrder.NUMERIC
     deployment = Deployment(spark, output_folder(spark, output_dir), order, OnError.STOP)
-    return deployment.run(Inputs(spark, data_dir), requested).select(
+    return deployment.run(Inputs(spark, source), requested).select(
         "target_id",
         order.cursor_rank(F.col("start_cursor")).alias("start_cursor"),
         order.cursor_rank(F.coalesce("end_cursor", "start_cursor")).alias("end_cursor"),
@@ -60,7 +60,7 @@ def deploy_stop_on_error(
 
 
 def deploy_load_rows(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Deploy the requested versions, and return the user rows loaded into the targets so far.
 
@@ -68,12 +68,12 @@ def deploy_load_rows(
     and of their rows. Failed files load nothing, and rejected rows use no key.
     """
     deployment = Deployment(spark, output_folder(spark, output_dir))
-    deployment.run(Inputs(spark, data_dir))
+    deployment.run(Inputs(spark, source))
     return deployment.users.read()
 
 
 def deploy_ledger_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Record a run that the targets carried out themselves, and return the updated ledger.
 
@@ -81,7 +81,7 @@ def deploy_ledger_upsert(
     inserted or kept.
     """
     deployment = Deployment(spark, output_folder(spark, output_dir))
-    outcome = deployment.run(Inputs(spark, data_dir), load_rows=False)
+    outcome = deployment.run(Inputs(spark, source), load_rows=False)
     action = F.when(F.col("in_ledger"), "updated").otherwise("inserted")
     actions = outcome.where(F.col("files_run") > 0).select(*TARGET_VERSION, action.alias("action"))
     ledger = deployment.control.ledger.read().withColumn("last_executed", F.lower("last_executed"))

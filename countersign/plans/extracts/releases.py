@@ -11,86 +11,86 @@ from countersign.functions.times import clock_text
 from countersign.operators.aggregates import count_by_key
 from countersign.plans.deployment import control, manifest, planning
 from countersign.plans.deployment.planning import TARGET_VERSION, FileOrder, OnError
-from countersign.sources.inputs import Inputs
+from countersign.sources.inputs import Inputs, Source
 
 
-def file_name_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+def file_name_tokens(spark: SparkSession, source: Source) -> DataFrame:
     """Show the version and prefix that are cut from each file's folder and name."""
-    files = manifest.with_name_tokens(Inputs(spark, data_dir).release_files)
+    files = manifest.with_name_tokens(Inputs(spark, source).release_files)
     return files.select("file_id", "folder", "file_name", "version_no", "prefix")
 
 
-def file_name_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def file_name_checks(spark: SparkSession, source: Source) -> DataFrame:
     """Test each file's version and prefix against the naming patterns, one by one."""
-    return manifest.with_name_tokens(Inputs(spark, data_dir).release_files).select(
+    return manifest.with_name_tokens(Inputs(spark, source).release_files).select(
         "file_id",
         releases.is_version(F.col("version_no")).alias("valid_version"),
         releases.is_prefix(F.col("prefix")).alias("valid_prefix"),
     )
 
 
-def standard_folder_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def standard_folder_names(spark: SparkSession, source: Source) -> DataFrame:
     """Spell each version folder with the standard first word, which a deployment does not check."""
     folder = F.col("folder")
-    files = manifest.versioned_files(Inputs(spark, data_dir).release_files)
+    files = manifest.versioned_files(Inputs(spark, source).release_files)
     standard = splice(folder, 1, F.length(token(folder, 1)), "version")
     return files.select("target_id", "folder").distinct().withColumn("standard_name", standard)
 
 
-def first_file_per_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_file_per_folder(spark: SparkSession, source: Source) -> DataFrame:
     """Find the file whose name sorts first in each folder, as the set-up file is chosen."""
-    return control.first_files(Inputs(spark, data_dir).release_files, ["target_id", "folder"])
+    return control.first_files(Inputs(spark, source).release_files, ["target_id", "folder"])
 
 
-def file_arrival_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+def file_arrival_texts(spark: SparkSession, source: Source) -> DataFrame:
     """Write each file's arrival time the way the control tables store times."""
     text = clock_text(F.col("arrived_at")).alias("arrived_text")
-    return Inputs(spark, data_dir).release_files.select("file_id", "arrived_at", text)
+    return Inputs(spark, source).release_files.select("file_id", "arrived_at", text)
 
 
-def file_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+def file_outputs(spark: SparkSession, source: Source) -> DataFrame:
     """Show each file's captured output as the single cleaned text that is searched for errors."""
     output = releases.clean_output(F.col("output_lines"))
-    return Inputs(spark, data_dir).release_files.select("file_id", output.alias("output"))
+    return Inputs(spark, source).release_files.select("file_id", output.alias("output"))
 
 
-def file_markers(spark: SparkSession, data_dir: str) -> DataFrame:
+def file_markers(spark: SparkSession, source: Source) -> DataFrame:
     """Show the two tests that ignore case: for the set-up folder and for the error marker."""
-    files = manifest.with_outcome(Inputs(spark, data_dir).release_files)
+    files = manifest.with_outcome(Inputs(spark, source).release_files)
     is_setup = releases.is_setup_folder(F.col("folder"))
     return files.select("file_id", is_setup.alias("in_setup_folder"), "failed")
 
 
-def requested_version_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def requested_version_files(spark: SparkSession, source: Source) -> DataFrame:
     """Count the files that each target has for its requested version, 0 if there are none."""
-    tables = Inputs(spark, data_dir)
+    tables = Inputs(spark, source)
     requests = tables.targets.select("target_id", F.lower("requested_version").alias("version_no"))
     files = manifest.versioned_files(tables.release_files)
     return count_by_key(requests, files, TARGET_VERSION, "file_count")
 
 
-def start_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
+def start_cursors(spark: SparkSession, source: Source) -> DataFrame:
     """Show the cursor from which each target would resume its requested version."""
-    cursors = planning.delivered_cursors(Inputs(spark, data_dir).targets)
+    cursors = planning.delivered_cursors(Inputs(spark, source).targets)
     return cursors.select("target_id", "requested_version", "in_ledger", "start_cursor")
 
 
 def end_cursors(
-    spark: SparkSession, data_dir: str, order: str = "text", on_error: str = "continue"
+    spark: SparkSession, source: Source, order: str = "text", on_error: str = "continue"
 ) -> DataFrame:
     """Preview the cursor and message that a run would leave on each target with pending files.
 
     ``order`` is text or numeric, and ``on_error`` is continue or stop.
     """
-    tables = Inputs(spark, data_dir)
+    tables = Inputs(spark, source)
     cursors = planning.delivered_cursors(tables.targets)
     plan = planning.plan_run(tables.release_files, cursors, FileOrder(order), OnError(on_error))
     return planning.advance_cursors(plan)
 
 
-def reconciled_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconciled_ledger(spark: SparkSession, source: Source) -> DataFrame:
     """Show the ledger with each deployed target's own cursor entered for its current version.
 
     This mends entries that were lost or that disagree with the state.
     """
-    return control.current_ledger(Inputs(spark, data_dir).targets)
+    return control.current_ledger(Inputs(spark, source).targets)

@@ -10,26 +10,26 @@ from countersign.operators.joins import pad_children
 from countersign.operators.ordered import number_rows
 from countersign.plans.reports import signoff
 from countersign.schemas import REVIEWS
-from countersign.sources.inputs import Inputs
+from countersign.sources.inputs import Inputs, Source
 from countersign.sources.views import publish_view
 
 COVERAGE_VIEW = "review_coverage"
 
 
-def typed_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def typed_reviews(spark: SparkSession, source: Source) -> DataFrame:
     """Read the whole review table under its declared schema, with 24-digit ids."""
-    return align(Inputs(spark, data_dir).reviews, REVIEWS.widened().struct)
+    return align(Inputs(spark, source).reviews, REVIEWS.widened().struct)
 
 
-def review_headings(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_headings(spark: SparkSession, source: Source) -> DataFrame:
     """Show the review columns that the report renames, under their names in the report."""
-    renamed = Inputs(spark, data_dir).reviews.withColumnsRenamed(signoff.REVIEW_HEADINGS)
+    renamed = Inputs(spark, source).reviews.withColumnsRenamed(signoff.REVIEW_HEADINGS)
     return renamed.select("dsr_id", *signoff.REVIEW_HEADINGS.values())
 
 
-def review_details(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_details(spark: SparkSession, source: Source) -> DataFrame:
     """Add to every review its status, reviewing user, submission and model, where they exist."""
-    tables = Inputs(spark, data_dir)
+    tables = Inputs(spark, source)
     described = (
         tables.reviews.transform(signoff.with_status, tables)
         .transform(signoff.with_reviewer_name, tables)
@@ -40,65 +40,65 @@ def review_details(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def review_approvals(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_approvals(spark: SparkSession, source: Source) -> DataFrame:
     """Show the approval and acknowledgement flags that each review's status gives it."""
-    tables = Inputs(spark, data_dir)
+    tables = Inputs(spark, source)
     statuses = signoff.with_status(tables.reviews, tables).select("dsr_id", "dsr_status")
     return statuses.withColumns(signoff.approval_flags())
 
 
-def review_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """List the models that each review covers: its own and its child models, once each."""
-    return signoff.covered_models(Inputs(spark, data_dir))
+    return signoff.covered_models(Inputs(spark, source))
 
 
-def numbered_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def numbered_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """Number all pairs of review and covered model 1..N, for reading them page by page."""
-    return number_rows(review_coverage(spark, data_dir), ["dsr_id", "model_id"], "row_no")
+    return number_rows(review_coverage(spark, source), ["dsr_id", "model_id"], "row_no")
 
 
-def publish_review_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_review_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """Publish the covered models with their names as the view ``review_coverage``."""
-    tables = Inputs(spark, data_dir)
+    tables = Inputs(spark, source)
     named = signoff.covered_models(tables).join(tables.models, "model_id", "left")
     return publish_view(named.select("dsr_id", "model_id", "model_name"), COVERAGE_VIEW)
 
 
-def active_associations(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_associations(spark: SparkSession, source: Source) -> DataFrame:
     """List the associations that count as active."""
-    return Inputs(spark, data_dir).associations.where(is_active())
+    return Inputs(spark, source).associations.where(is_active())
 
 
-def reviews_with_associations(spark: SparkSession, data_dir: str) -> DataFrame:
+def reviews_with_associations(spark: SparkSession, source: Source) -> DataFrame:
     """List every review with its active associations, or once with nulls if it has none."""
-    reviews = Inputs(spark, data_dir).reviews.select("dsr_id", "dsr_title")
-    links = active_associations(spark, data_dir).selectExpr(
+    reviews = Inputs(spark, source).reviews.select("dsr_id", "dsr_title")
+    links = active_associations(spark, source).selectExpr(
         "dsr_id", "id AS association_id", "entity_type", "entity_id"
     )
     return reviews.join(pad_children(links, reviews, "dsr_id"), "dsr_id")
 
 
-def shown_associations(spark: SparkSession, data_dir: str) -> DataFrame:
+def shown_associations(spark: SparkSession, source: Source) -> DataFrame:
     """List the associations under each covered model: those on it or on the submission's model."""
-    tables = Inputs(spark, data_dir)
+    tables = Inputs(spark, source)
     shown = signoff.qualifying_associations(tables.reviews.where(is_active()), tables)
     return shown.select("dsr_id", "model_id", "association_id", "entity_type", "entity_id")
 
 
-def association_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def association_flags(spark: SparkSession, source: Source) -> DataFrame:
     """Tell which shown associations are the review's own submission, and if that is in progress."""
-    tables = Inputs(spark, data_dir)
+    tables = Inputs(spark, source)
     shown = signoff.qualifying_associations(tables.reviews.where(is_active()), tables)
     return shown.select("dsr_id", "model_id", "association_id", "is_source", "entity_in_progress")
 
 
-def platform_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def platform_names(spark: SparkSession, source: Source) -> DataFrame:
     """Name each implementation's platform: its own, or that of its listed system."""
-    return signoff.implementation_platforms(Inputs(spark, data_dir))
+    return signoff.implementation_platforms(Inputs(spark, source))
 
 
-def reviews_with_platforms(spark: SparkSession, data_dir: str) -> DataFrame:
+def reviews_with_platforms(spark: SparkSession, source: Source) -> DataFrame:
     """List every review with each of its platform links, or once with nulls if it has none."""
-    tables = Inputs(spark, data_dir)
+    tables = Inputs(spark, source)
     reviews = tables.reviews.select("dsr_id", "dsr_title")
     return reviews.join(signoff.review_platforms(tables), "dsr_id")

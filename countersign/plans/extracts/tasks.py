@@ -9,83 +9,83 @@ from countersign.functions.reviews import SIGNOFF_TASK
 from countersign.functions.text import formal_name
 from countersign.operators.lookups import lookup
 from countersign.plans.reports import tasks as report
-from countersign.sources.inputs import Inputs
+from countersign.sources.inputs import Inputs, Source
 
 
 def tasks_of_type(
-    spark: SparkSession, data_dir: str, generic_type: str = SIGNOFF_TASK
+    spark: SparkSession, source: Source, generic_type: str = SIGNOFF_TASK
 ) -> DataFrame:
     """List the tasks with exactly one ``generic_type``; by default those of sign-off reviews."""
-    return Inputs(spark, data_dir).tasks.where(F.col("generic_type") == generic_type)
+    return Inputs(spark, source).tasks.where(F.col("generic_type") == generic_type)
 
 
-def staffed_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+def staffed_assignments(spark: SparkSession, source: Source) -> DataFrame:
     """List the assignments that name a user."""
-    return Inputs(spark, data_dir).assignments.where(F.col("user_id").isNotNull())
+    return Inputs(spark, source).assignments.where(F.col("user_id").isNotNull())
 
 
-def typed_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+def typed_assignments(spark: SparkSession, source: Source) -> DataFrame:
     """List the assignments whose task and task type both exist, with the type's name."""
-    tables = Inputs(spark, data_dir)
+    tables = Inputs(spark, source)
     typed_tasks = tables.tasks.join(tables.task_types, "task_type_id")
     return tables.assignments.join(typed_tasks, "task_id").select(
         "task_user_id", "user_id", "task_id", "task_type_id", "task_type_name"
     )
 
 
-def task_models_by_tool_id(spark: SparkSession, data_dir: str) -> DataFrame:
+def task_models_by_tool_id(spark: SparkSession, source: Source) -> DataFrame:
     """Read every task's ``tool_id`` as a model id, as the report does by default."""
-    tables = Inputs(spark, data_dir)
+    tables = Inputs(spark, source)
     return lookup(tables.tasks.select("task_id", "tool_id"), report.model_route(tables), "task_id")
 
 
-def action_task_tools(spark: SparkSession, data_dir: str) -> DataFrame:
+def action_task_tools(spark: SparkSession, source: Source) -> DataFrame:
     """Follow each task about a tool action, through that action, to the tool and its model."""
-    tables = Inputs(spark, data_dir)
+    tables = Inputs(spark, source)
     route = report.tool_action_route(tables)
     found = lookup(tables.tasks.where(route.when), route, "task_id")
     return found.select("task_id", "generic_id", "tool_name", "model_id")
 
 
-def submission_first_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def submission_first_models(spark: SparkSession, source: Source) -> DataFrame:
     """Show the one model that the report picks for each submission with linked models."""
-    return report.first_submission_models(Inputs(spark, data_dir))
+    return report.first_submission_models(Inputs(spark, source))
 
 
-def task_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
+def task_subjects(spark: SparkSession, source: Source) -> DataFrame:
     """Name what each task is about, from the table that its type points to."""
-    return _looked_up(Inputs(spark, data_dir), "tool_name")
+    return _looked_up(Inputs(spark, source), "tool_name")
 
 
-def task_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def task_models(spark: SparkSession, source: Source) -> DataFrame:
     """Show the model under which the report files each task."""
-    return _looked_up(Inputs(spark, data_dir), "model_id")
+    return _looked_up(Inputs(spark, source), "model_id")
 
 
-def task_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+def task_origins(spark: SparkSession, source: Source) -> DataFrame:
     """Show the record that each task's RAI or RM item was raised from; null for other tasks."""
-    return _looked_up(Inputs(spark, data_dir), "mrf_source_id", "mrf_source_type")
+    return _looked_up(Inputs(spark, source), "mrf_source_id", "mrf_source_type")
 
 
-def distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_users(spark: SparkSession, source: Source) -> DataFrame:
     """List the user rows without exact copies; nulls count as equal."""
-    return Inputs(spark, data_dir).users.distinct()
+    return Inputs(spark, source).users.distinct()
 
 
-def formal_user_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def formal_user_names(spark: SparkSession, source: Source) -> DataFrame:
     """Join each user row's last and first name; null unless it has both."""
     name = formal_name(F.col("last_name"), F.col("first_name"))
-    return Inputs(spark, data_dir).users.select("user_id", name.alias("formal_name"))
+    return Inputs(spark, source).users.select("user_id", name.alias("formal_name"))
 
 
-def shown_user_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def shown_user_names(spark: SparkSession, source: Source) -> DataFrame:
     """Show the name that each user row contributes: its display name, else the formal one."""
-    return report.user_names(Inputs(spark, data_dir).users)
+    return report.user_names(Inputs(spark, source).users)
 
 
-def combined_user_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def combined_user_names(spark: SparkSession, source: Source) -> DataFrame:
     """Join all the different names of each user into the text that the report shows."""
-    return report.assignee_names(Inputs(spark, data_dir).users)
+    return report.assignee_names(Inputs(spark, source).users)
 
 
 def _looked_up(tables: Inputs, *names: str) -> DataFrame:

@@ -9,21 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countersign.functions.times import days_between, time_literal
-from countersign.sources.inputs import Inputs
+from countersign.sources.inputs import Inputs, Source
 from countersign.sources.scratch import materialize
 
 _FEATURES = ["task_type", "workflow_type", "log_days_allowed"]
 _HASHED_FEATURES = 1 << 16
 
 
-def predict_late_tasks(spark: SparkSession, data_dir: str, cutoff: str = "2024-01-01") -> DataFrame:
+def predict_late_tasks(
+    spark: SparkSession, source: Source, cutoff: str = "2024-01-01"
+) -> DataFrame:
     """Learn from the tasks finished before ``cutoff`` how likely later ones are to end late.
 
     A logistic regression on what is known when a task starts: its type, its workflow and the time
     allowed. Tasks with equal features are counted first and learned from as one weighted row, so
     the table is scanned once however many iterations the fit takes.
     """
-    tasks = _with_features(Inputs(spark, data_dir))
+    tasks = _with_features(Inputs(spark, source))
     start, end, boundary = F.col("start_date"), F.col("end_date"), time_literal(cutoff)
     upcoming = tasks.where(start >= boundary).select("task_id", *_FEATURES)
     history = materialize(

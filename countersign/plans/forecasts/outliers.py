@@ -13,21 +13,21 @@ from countersign.operators.ordered import number_rows
 from countersign.plans.forecasts.features import LINK_COUNTS, with_link_counts
 from countersign.plans.reviews.controls import SEPARATE_DUTIES
 from countersign.plans.reviews.timing import STAGES
-from countersign.sources.inputs import Inputs
+from countersign.sources.inputs import Inputs, Source
 from countersign.sources.scratch import materialize
 
 _SPANS = {**STAGES, "slip": ("target_deployment_date", "actual_deployment_date")}
 _REASONS_SHOWN = 3
 
 
-def unusual_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def unusual_reviews(spark: SparkSession, source: Source) -> DataFrame:
     """Rank all active reviews by how unusual their timing, people and links are, and say why.
 
     This is the histogram-based outlier score of Goldstein and Dengel (2012). Each signal is cut
     into bands, and a review earns the logarithm of how much rarer its band is than the commonest.
     A signal that is not known yet earns nothing. ``reasons`` names those that earned the most.
     """
-    reviews = materialize(_banded_signals(Inputs(spark, data_dir)))
+    reviews = materialize(_banded_signals(Inputs(spark, source)))
     bands = reviews.unpivot(["dsr_id", "model_id"], None, "signal", "band").dropna(subset=["band"])
 
     # Bands double in width, so this has at most 130 rows per signal and can be broadcast.

@@ -11,7 +11,7 @@ from countersign.functions.labels import is_true
 from countersign.functions.times import days_between, time_literal
 from countersign.plans.forecasts.features import LINK_COUNTS, with_link_counts
 from countersign.plans.reviews.timing import CLOSED, CREATED, dated_reviews
-from countersign.sources.inputs import Inputs
+from countersign.sources.inputs import Inputs, Source
 from countersign.sources.scratch import materialize
 
 _NUMBERS = [*LINK_COUNTS, "has_source", "deployed_early", "deployed_in_turn"]
@@ -19,7 +19,7 @@ _SOURCE_TYPE_SLOTS = 32
 
 
 def predict_review_duration(
-    spark: SparkSession, data_dir: str, cutoff: str = "2024-01-01"
+    spark: SparkSession, source: Source, cutoff: str = "2024-01-01"
 ) -> DataFrame:
     """Learn from the reviews closed before ``cutoff`` how many days later ones will take.
 
@@ -27,7 +27,7 @@ def predict_review_duration(
     pass. The logarithm makes it predict a typical review, not a mean that stragglers drag up.
     Predictions stay within the durations seen, and are 0 if there is nothing to learn from.
     """
-    reviews = materialize(_with_features(Inputs(spark, data_dir)))
+    reviews = materialize(_with_features(Inputs(spark, source)))
     boundary = time_literal(cutoff)
     upcoming = reviews.where(F.col(CREATED) >= boundary).drop(CLOSED)
     closed = reviews.where((F.col(CLOSED) >= F.col(CREATED)) & (F.col(CLOSED) < boundary))

@@ -7,26 +7,26 @@ from pyspark.sql import functions as F
 
 from countersign.functions.reviews import is_active
 from countersign.operators import graphs
-from countersign.sources.inputs import Inputs
+from countersign.sources.inputs import Inputs, Source
 
 
-def model_descendants(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_descendants(spark: SparkSession, source: Source) -> DataFrame:
     """Find every model under another, at any depth, to show what a change to it would affect."""
-    pairs = graphs.reachable_pairs(model_edges(Inputs(spark, data_dir).child_links))
+    pairs = graphs.reachable_pairs(model_edges(Inputs(spark, source).child_links))
     return pairs.selectExpr("src AS ancestor_id", "dst AS descendant_id", "hops")
 
 
-def model_families(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_families(spark: SparkSession, source: Source) -> DataFrame:
     """Group linked models into families, each named after its smallest model id."""
-    families = graphs.connected_components(model_edges(Inputs(spark, data_dir).child_links))
+    families = graphs.connected_components(model_edges(Inputs(spark, source).child_links))
     return families.selectExpr(
         "node AS model_id", "group_id AS family_id", "group_size AS family_size"
     )
 
 
-def model_link_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_link_cycles(spark: SparkSession, source: Source) -> DataFrame:
     """Find groups of models that depend on each other in a circle, so have no sign-off order."""
-    groups = graphs.cycle_groups(model_edges(Inputs(spark, data_dir).child_links))
+    groups = graphs.cycle_groups(model_edges(Inputs(spark, source).child_links))
     return groups.withColumnRenamed("node", "model_id")
 
 

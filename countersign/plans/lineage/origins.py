@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from countersign.functions.labels import first_label
 from countersign.operators.graphs import chain_ends
 from countersign.plans.reports.tasks import ORIGIN_KINDS
-from countersign.sources.inputs import Inputs
+from countersign.sources.inputs import Inputs, Source
 
 
-def origin_chain_roots(spark: SparkSession, data_dir: str) -> DataFrame:
+def origin_chain_roots(spark: SparkSession, source: Source) -> DataFrame:
     """Trace each raised item through its origins to the record that it finally came from.
 
     The ``outcome`` is broken if the chain ends at a missing item or an incomplete reference, and
     cycle if it never ends.
     """
-    items = Inputs(spark, data_dir).raised_items.withColumn("node", F.struct("kind", "item_id"))
+    items = Inputs(spark, source).raised_items.withColumn("node", F.struct("kind", "item_id"))
     ref_type = F.col("ref_type")
     origin_kind = first_label({kind: ref_type == tag for tag, kind in ORIGIN_KINDS.items()})
     origin = F.struct(origin_kind.alias("kind"), F.col("ref_id").alias("item_id"))

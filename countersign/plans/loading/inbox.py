@@ -17,7 +17,7 @@ from countersign.operators.joins import join_summary
 from countersign.operators.ordered import following, previous, running_total, scan_groups
 from countersign.schemas import REVIEW_RECORD, REVIEWS, WIDE_ID
 from countersign.session import run_together
-from countersign.sources.inputs import Inputs
+from countersign.sources.inputs import Inputs, Source
 from countersign.sources.scratch import materialize, output_folder
 from countersign.sources.stored import StoredTable, open_run
 
@@ -26,20 +26,20 @@ INVALID_TABLE = "invalid_records"
 HISTORY_TABLE = "review_status_history"
 
 
-def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def conform_types(spark: SparkSession, source: Source) -> DataFrame:
     """Convert raw records to the declared types. Values that do not fit are null and are named."""
-    records = Inputs(spark, data_dir).inbox.drop("received_at").distinct()
+    records = Inputs(spark, source).inbox.drop("received_at").distinct()
     return constraints.conform(records, REVIEW_RECORD)
 
 
-def load_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_reviews(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Insert raw records into the review table under its constraints, and quarantine the refused.
 
     No row is ever replaced. Returns every record's ``outcome`` (invalid, exists, repeated or
     loaded), with the stored values of the loaded ones. Each record is decided once, so a rerun
     handles only new records.
     """
-    tables = Inputs(spark, data_dir)
+    tables = Inputs(spark, source)
     folder = output_folder(spark, output_dir)
     reviews = open_review_table(tables, folder)
     journal = StoredTable(spark, folder, "review_loads")
@@ -52,14 +52,14 @@ def load_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def merge_review_changes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Upsert delivered changes into the review table, so that each review's newest image wins.
 
     Invalid records are quarantined. Returns the delivered columns of every review as stored, with
     the ``action`` taken: inserted, updated or kept.
     """
-    tables = Inputs(spark, data_dir)
+    tables = Inputs(spark, source)
     folder = output_folder(spark, output_dir)
     invalid = constraints.rejected(tables.inbox, REVIEW_RECORD).distinct()
     reviews, _ = run_together(
@@ -76,13 +76,13 @@ def merge_review_changes(
 
 
 def review_status_history(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Build and store each review's periods of one status from the delivered changes.
 
     Periods follow the time of the change, not of its delivery. The last one has no ``valid_to``.
     """
-    records = constraints.accepted(Inputs(spark, data_dir).inbox, REVIEW_RECORD)
+    records = constraints.accepted(Inputs(spark, source).inbox, REVIEW_RECORD)
     statuses = (
         records.dropna(subset=["updated_date_time"])
         .groupBy("dsr_id", F.col("updated_date_time").alias("valid_from"))

@@ -8,7 +8,7 @@ from countersign.functions.times import SNAPSHOT_TIME
 from countersign.operators import changes, constraints, keys
 from countersign.plans.deployment.manifest import batch_elements
 from countersign.schemas import BATCH_ROW, PLATFORM_LINKS, TARGET_USERS, TableSchema
-from countersign.sources.inputs import Inputs
+from countersign.sources.inputs import Inputs, Source
 from countersign.sources.scratch import output_folder
 from countersign.sources.stored import StoredTable
 
@@ -18,7 +18,7 @@ STAGING_TABLE = "staged_users"
 
 def assign_sequence_keys(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     output_dir: str | None = None,
     loaded_at: str = SNAPSHOT_TIME,
     start: int = 1,
@@ -29,7 +29,7 @@ def assign_sequence_keys(
     Keys follow the order of review, parent and child, so they do not depend on the input's order.
     """
     link = ["dsr_id", "ims_model_number_parent", "ims_model_number_child"]
-    links = Inputs(spark, data_dir).child_links.select(link).distinct()
+    links = Inputs(spark, source).child_links.select(link).distinct()
     keyed = keys.assign_keys(links, "link_id", link, start, step)
     table = StoredTable(spark, output_folder(spark, output_dir), MODEL_LINK_TABLE)
     table.replace(changes.stamp_audit(keyed, loaded_at))
@@ -37,41 +37,41 @@ def assign_sequence_keys(
 
 
 def create_platform_links(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Create and first-load the typed platform link table, unless it exists, and return it."""
     table = StoredTable(spark, output_folder(spark, output_dir), PLATFORM_LINKS.name)
-    create_typed_table(table, PLATFORM_LINKS, Inputs(spark, data_dir).platform_links)
+    create_typed_table(table, PLATFORM_LINKS, Inputs(spark, source).platform_links)
     return table.read()
 
 
 def stage_batch_rows(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Append the rows of release files to a staging table for inspection, each file once.
 
     The table has the columns of the user table. ``user_id`` stays null, and equal rows are kept.
     """
-    files = Inputs(spark, data_dir).release_files
+    files = Inputs(spark, source).release_files
     rows = batch_elements(files, "target_id", "file_id").drop("row_no")
     table = StoredTable(spark, output_folder(spark, output_dir), STAGING_TABLE)
     table.append_missing(changes.align(rows, TARGET_USERS.struct), ["file_id"])
     return table.read()
 
 
-def users_with_delivered_people(spark: SparkSession, data_dir: str) -> DataFrame:
+def users_with_delivered_people(spark: SparkSession, source: Source) -> DataFrame:
     """Extend the user table by each name in the release files, under ids that count on."""
-    tables = Inputs(spark, data_dir)
+    tables = Inputs(spark, source)
     delivered = constraints.accepted(batch_elements(tables.release_files), BATCH_ROW)
     people = delivered.select("last_name", "first_name").distinct()
     return keys.append_with_identity(tables.users, people, "user_id", people.columns)
 
 
 def stamped_platform_links(
-    spark: SparkSession, data_dir: str, loaded_at: str = SNAPSHOT_TIME
+    spark: SparkSession, source: Source, loaded_at: str = SNAPSHOT_TIME
 ) -> DataFrame:
     """Prepare the distinct review-to-implementation links for loading, stamped as new rows."""
-    links = Inputs(spark, data_dir).platform_links.select("dsr_id", "fact_sys_id").distinct()
+    links = Inputs(spark, source).platform_links.select("dsr_id", "fact_sys_id").distinct()
     return changes.stamp_audit(links, loaded_at)
 
 

@@ -14,7 +14,7 @@ from countersign.plans.loading.inserts import create_typed_table
 from countersign.plans.reports.signoff import publish_signoff_report
 from countersign.plans.reports.tasks import publish_task_report
 from countersign.session import run_together
-from countersign.sources.inputs import Inputs
+from countersign.sources.inputs import Inputs, Source
 from countersign.sources.scratch import output_folder
 from countersign.sources.stored import StoredTable
 
@@ -32,14 +32,14 @@ RELEASE_TABLES = {
 
 
 def install_signoff_release(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, loaded_at: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None, loaded_at: str | None = None
 ) -> DataFrame:
     """Install the sign-off tables and publish both reports over them.
 
     A second pass confirms that no step is left to do. Returns the size of each table and, for the
     two that the release alters, the number of rows that show the change.
     """
-    release = SignoffRelease(Inputs(spark, data_dir), output_folder(spark, output_dir))
+    release = SignoffRelease(Inputs(spark, source), output_folder(spark, output_dir))
     release.install(loaded_at)
     if repeated := release.install(loaded_at):
         raise RuntimeError(f"These steps did not hold after the install: {repeated}.")

@@ -13,7 +13,7 @@ from countersign.operators import changes
 from countersign.operators.joins import join_summary
 from countersign.plans.reports.signoff import with_status
 from countersign.schemas import ASSOCIATIONS, IMPLEMENTATIONS, SUBMISSIONS, TableSchema
-from countersign.sources.inputs import Inputs
+from countersign.sources.inputs import Inputs, Source
 from countersign.sources.scratch import materialize, output_folder
 from countersign.sources.stored import StoredTable
 
@@ -24,29 +24,31 @@ RETIRE_ASSIGNMENTS = {"is_active": f"'{INACTIVE}'"}
 ACKNOWLEDGED_COLUMN = "dsr_acknowledged"
 
 
-def backfill_column(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def backfill_column(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
     """Mark every stored implementation as older than the sign-off process."""
-    table = _open(IMPLEMENTATIONS, Inputs(spark, data_dir).implementations, output_dir)
+    table = _open(IMPLEMENTATIONS, Inputs(spark, source).implementations, output_dir)
     mark_as_preceding_signoff(table)
     return table.read()
 
 
-def add_column(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def add_column(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Add the acknowledgement column to the stored submissions; rows written before read null."""
-    table = _open(SUBMISSIONS, Inputs(spark, data_dir).submissions, output_dir)
+    table = _open(SUBMISSIONS, Inputs(spark, source).submissions, output_dir)
     add_acknowledgement(table)
     return table.read()
 
 
 def acknowledge_submissions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Fill the stored submissions' acknowledgement flag from the active reviews they gave rise to.
 
     It is Y once all of those are complete, N until then, and null without any. Only submissions
     whose flag changes are written.
     """
-    tables = Inputs(spark, data_dir)
+    tables = Inputs(spark, source)
     table = _open(SUBMISSIONS, tables.submissions, output_dir)
     add_acknowledgement(table)
     all_complete = F.bool_and(is_true(is_complete(F.col("dsr_status"))))
@@ -67,7 +69,7 @@ def acknowledge_submissions(
 
 def update_where(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     output_dir: str | None = None,
     condition: str = RETIRE_CONDITION,
     assignments: Mapping[str, str] = RETIRE_ASSIGNMENTS,
@@ -76,17 +78,19 @@ def update_where(
 
     The condition and the assigned values are SQL expressions over the table's columns.
     """
-    table = _open(ASSOCIATIONS, Inputs(spark, data_dir).associations, output_dir)
+    table = _open(ASSOCIATIONS, Inputs(spark, source).associations, output_dir)
     table.update({name: F.expr(value) for name, value in assignments.items()}, F.expr(condition))
     return table.read()
 
 
-def duplicate_links(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def duplicate_links(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
     """Deactivate associations that were saved more than once, keeping the first of each.
 
     Returns the deactivated ones, with the id that was kept and the size of their group.
     """
-    table = _open(ASSOCIATIONS, Inputs(spark, data_dir).associations, output_dir)
+    table = _open(ASSOCIATIONS, Inputs(spark, source).associations, output_dir)
     active = table.read().where(is_active())
     same_link = ["dsr_id", "entity_type", "entity_id", "model_id"]
     groups = (

@@ -10,12 +10,12 @@ from countersign.operators import constraints
 from countersign.operators.aggregates import for_every
 from countersign.operators.changes import union_all
 from countersign.schemas import ASSIGNMENTS, REVIEW_RECORD, REVIEWS, USERS, WIDE_ID
-from countersign.sources.inputs import Inputs
+from countersign.sources.inputs import Inputs, Source
 
 
-def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_unique(spark: SparkSession, source: Source) -> DataFrame:
     """Find repeated user, assignment and review ids, counting the reviews waiting in the inbox."""
-    tables = Inputs(spark, data_dir)
+    tables = Inputs(spark, source)
     delivered = constraints.accepted(tables.inbox, REVIEW_RECORD.pick("dsr_id"))
     checks = [
         (USERS.name, "user_id", tables.users, None),
@@ -33,15 +33,15 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_not_null(spark: SparkSession, source: Source) -> DataFrame:
     """List the delivered review records that lack required values, naming the columns."""
-    incomplete = constraints.null_violations(Inputs(spark, data_dir).inbox, REVIEW_RECORD)
+    incomplete = constraints.null_violations(Inputs(spark, source).inbox, REVIEW_RECORD)
     return incomplete.select("record_id", "missing_columns", "missing_count").distinct()
 
 
-def review_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_column_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Profile every column of the review table: nulls, distinct values and the longest text."""
-    return profile_columns(Inputs(spark, data_dir).reviews)
+    return profile_columns(Inputs(spark, source).reviews)
 
 
 def profile_columns(df: DataFrame) -> DataFrame:

@@ -4,30 +4,35 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countersign import schemas
 from countersign.functions.labels import yes_no
 from countersign.functions.reviews import in_progress
 from countersign.operators.aggregates import for_every
 from countersign.operators.changes import union_all
 from countersign.plans.reports.tasks import SUBMISSION_ITEM
-from countersign.sources.inputs import Inputs
+from countersign.sources.inputs import Inputs, Source
 
-# The joins of both reports: per table, its referring columns and the inputs that they point to.
+# The joins of both reports: per input, its referring columns and the inputs that they point to.
 REFERENCES = {
-    schemas.REVIEWS: {
-        "model_id": "models",
-        "source_id": "submissions",
-        "dsr_status_id": "statuses",
-        "dsr_reviewer_id": "users",
+    "reviews": {
+        "fact_dsr.model_id": "models",
+        "fact_dsr.source_id": "submissions",
+        "fact_dsr.dsr_status_id": "statuses",
+        "fact_dsr.dsr_reviewer_id": "users",
     },
-    schemas.ASSOCIATIONS: {"dsr_id": "reviews"},
-    schemas.PLATFORM_LINKS: {"dsr_id": "reviews", "fact_sys_id": "implementations"},
-    schemas.CHILD_LINKS: {"dsr_id": "reviews", "ims_model_number_child": "models"},
-    schemas.TASKS: {"task_type_id": "task_types"},
-    schemas.ASSIGNMENTS: {"task_id": "tasks", "user_id": "users"},
+    "associations": {"rel_dsr_association.dsr_id": "reviews"},
+    "platform_links": {
+        "rel_dsr_platform.dsr_id": "reviews",
+        "rel_dsr_platform.fact_sys_id": "implementations",
+    },
+    "child_links": {
+        "rel_dsr_ims_association.dsr_id": "reviews",
+        "rel_dsr_ims_association.ims_model_number_child": "models",
+    },
+    "tasks": {"fact_task.task_type_id": "task_types"},
+    "assignments": {"rel_task_user.task_id": "tasks", "rel_task_user.user_id": "users"},
 }
 _PARENT_KEYS = {
     "models": "model_id",
@@ -41,15 +46,14 @@ _PARENT_KEYS = {
 }
 
 
-def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_references(spark: SparkSession, source: Source) -> DataFrame:
     """Measure the null and dangling references along the joins of both reports.
 
     Each table is scanned once and reduced to its distinct values, which then share one join.
     """
-    tables = Inputs(spark, data_dir)
+    tables = Inputs(spark, source)
     uses = union_all(
-        _references(tables.scan(schema), schema.name, parents)
-        for schema, parents in REFERENCES.items()
+        _references(getattr(tables, child), parents) for child, parents in REFERENCES.items()
     )
     existing = union_all(
         getattr(tables, parent).select(F.lit(parent).alias("parent"), F.col(key).alias("value"))
@@ -69,17 +73,17 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(is_orphan).alias("orphan_values"),
         )
     )
-    names = [f"{schema.name}.{column}" for schema in REFERENCES for column in REFERENCES[schema]]
+    names = [name for parents in REFERENCES.values() for name in parents]
     return for_every(names, "reference_name", measured).fillna(0)
 
 
-def ambiguous_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+def ambiguous_lookups(spark: SparkSession, source: Source) -> DataFrame:
     """Find keys in use that have several candidates.
 
     For a submission with several models, the task report picks one. For a user with several rows,
     the sign-off report multiplies its own.
     """
-    tables = Inputs(spark, data_dir)
+    tables = Inputs(spark, source)
     linked = tables.submission_models.distinct().join(tables.models, "model_id", "semi")
     tasks = tables.tasks.where(F.col("generic_type") == SUBMISSION_ITEM)
     picks = _ambiguous("oi_model", linked.select("submission_id"), tasks.select("tool_id"))
@@ -89,9 +93,9 @@ def ambiguous_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     return picks.union(repeats)
 
 
-def stale_copied_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+def stale_copied_fields(spark: SparkSession, source: Source) -> DataFrame:
     """Find stored copies of a status or flag that disagree with the table they came from."""
-    tables = Inputs(spark, data_dir)
+    tables = Inputs(spark, source)
     of_submissions = tables.associations.where(F.col("entity_type") == "Submission")
     progress = yes_no(in_progress(F.col("submission_status")))
     copies = {
@@ -111,15 +115,16 @@ def stale_copied_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(_stale(field, *sides) for field, sides in copies.items())
 
 
-def _references(rows: DataFrame, table: str, parents: Mapping[str, str]) -> DataFrame:
-    def use(column: str) -> Column:
-        return F.struct(
-            F.lit(f"{table}.{column}").alias("reference_name"),
-            F.lit(parents[column]).alias("parent"),
-            F.col(column).alias("value"),
+def _references(rows: DataFrame, parents: Mapping[str, str]) -> DataFrame:
+    uses = [
+        F.struct(
+            F.lit(name).alias("reference_name"),
+            F.lit(parent).alias("parent"),
+            F.col(name.split(".")[1]).alias("value"),
         )
-
-    return rows.select(F.inline(F.array(*map(use, parents))))
+        for name, parent in parents.items()
+    ]
+    return rows.select(F.inline(F.array(*uses)))
 
 
 def _ambiguous(name: str, candidate_keys: DataFrame, used_keys: DataFrame) -> DataFrame:

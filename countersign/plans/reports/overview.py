@@ -7,20 +7,20 @@ from pyspark.sql import functions as F
 
 from countersign.functions.reviews import is_open_task
 from countersign.plans.reports import signoff, tasks
-from countersign.sources.inputs import Inputs
+from countersign.sources.inputs import Inputs, Source
 from countersign.sources.views import publish_view
 
 # The sign-off report without view_id, for readers that would pay for a sort they do not use.
 UNNUMBERED_SIGNOFF_VIEW = "signoff_report_rows"
 
 
-def model_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_overview(spark: SparkSession, source: Source) -> DataFrame:
     """Sum up both reports in one line per model: its reviews, platforms, tasks and assignees.
 
     Each is counted once however many report rows repeat it. A model that only one report has gets
     zeros for the other.
     """
-    tables = Inputs(spark, data_dir)
+    tables = Inputs(spark, source)
     publish_view(signoff.signoff_rows(tables).select(*signoff.COLUMNS), UNNUMBERED_SIGNOFF_VIEW)
     tasks.publish_task_report(tables)
 

@@ -9,20 +9,20 @@ from countersign.operators.keys import next_key
 from countersign.plans.loading.inbox import review_changes
 from countersign.plans.reports.signoff import COLUMNS, VIEW_NAME, numbered_signoff_rows
 from countersign.schemas import WIDE_ID
-from countersign.sources.inputs import Inputs
+from countersign.sources.inputs import Inputs, Source
 from countersign.sources.scratch import materialize, output_folder
 from countersign.sources.stored import StoredTable
 
 
 def signoff_report_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Apply the delivered review changes to a stored sign-off report, and say what changed.
 
     The report is stored first if ``output_dir`` has none. Returns one row per review whose rows
     differ, so a second refresh returns none and writes nothing.
     """
-    tables = Inputs(spark, data_dir)
+    tables = Inputs(spark, source)
     report = StoredTable(spark, output_folder(spark, output_dir), VIEW_NAME)
     if not report.exists():
         first = numbered_signoff_rows(tables)

@@ -15,7 +15,7 @@ from countersign.functions.reviews import (
 )
 from countersign.operators.joins import pad_children
 from countersign.operators.ordered import number_rows
-from countersign.sources.inputs import Inputs
+from countersign.sources.inputs import Inputs, Source
 from countersign.sources.views import publish_view
 
 VIEW_NAME = "signoff_report"
@@ -57,21 +57,21 @@ REVIEW_HEADINGS = {
 }
 
 
-def signoff_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def signoff_report(spark: SparkSession, source: Source) -> DataFrame:
     """Publish the sign-off report as the view ``signoff_report``.
 
     An active review has one row for each covered model, qualifying association, platform link and
     user row of the person reviewing it. Equal rows stay, and ``view_id`` counts 1..N by review.
     """
-    return publish_signoff_report(Inputs(spark, data_dir))
+    return publish_signoff_report(Inputs(spark, source))
 
 
-def reviews_missing_from_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def reviews_missing_from_report(spark: SparkSession, source: Source) -> DataFrame:
     """Explain why a review has no row in the sign-off report.
 
     Every review is either here or in the report. The ``reason`` is the first requirement it fails.
     """
-    tables = Inputs(spark, data_dir)
+    tables = Inputs(spark, source)
     submitted = with_submission(tables.reviews, tables).selectExpr(
         "dsr_id", "submission_model_id AS model_id"
     )

@@ -11,7 +11,7 @@ from countersign.functions.text import shown_name
 from countersign.operators.aggregates import distinct_list
 from countersign.operators.joins import join_summary
 from countersign.operators.lookups import Route, resolve, resolved
-from countersign.sources.inputs import Inputs
+from countersign.sources.inputs import Inputs, Source
 from countersign.sources.views import publish_view
 
 VIEW_NAME = "task_report"
@@ -71,22 +71,22 @@ _CYCLE_VALUES = {"tool_name": "cycle_name"}
 _ORIGIN_VALUES = {"mrf_source_id": "ref_id", "mrf_source_type": "ref_type"}
 
 
-def task_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def task_report(spark: SparkSession, source: Source) -> DataFrame:
     """Publish the task report as the view ``task_report``.
 
     It has one row per assignment, copies included, that has a user, a known task and a known task
     type. Reading it fails if a row's inventory lookup finds several items with one kind and id.
     """
-    return publish_task_report(Inputs(spark, data_dir))
+    return publish_task_report(Inputs(spark, source))
 
 
-def task_model_misroutes(spark: SparkSession, data_dir: str) -> DataFrame:
+def task_model_misroutes(spark: SparkSession, source: Source) -> DataFrame:
     """Find tasks for which the task report shows the wrong model.
 
     For three task types the report reads the id of a tool or cycle as a model id. This compares
     the model it shows with the model of the task's real subject; a cycle has none.
     """
-    tables = Inputs(spark, data_dir)
+    tables = Inputs(spark, source)
     models = tables.models.selectExpr("model_id AS tool_id", "model_id AS reported_model_id")
     tools = tables.tools.selectExpr("cus_id AS tool_id", "model_id")
     subject_model = F.when(_is_type(TOOL_CHANGE), F.col("model_id"))
@@ -100,13 +100,13 @@ def task_model_misroutes(spark: SparkSession, data_dir: str) -> DataFrame:
     return compared.where(~F.col("reported_model_id").eqNullSafe(F.col("subject_model_id")))
 
 
-def assignments_missing_from_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def assignments_missing_from_report(spark: SparkSession, source: Source) -> DataFrame:
     """Explain why an assignment has no row in the task report.
 
     Every assignment is either here, once, or in the report. The ``reason`` is the first of
     no_user, unknown_task and unknown_task_type that applies.
     """
-    tables = Inputs(spark, data_dir)
+    tables = Inputs(spark, source)
     types = tables.task_types.selectExpr("task_type_id", "true AS has_type")
     tasks = tables.tasks.join(types, "task_type_id", "left").withColumn("has_task", F.lit(True))
     reason = first_label(

@@ -9,7 +9,7 @@ from countersign.functions.labels import first_label, is_true
 from countersign.functions.reviews import in_progress, is_active, is_signoff_task
 from countersign.operators.joins import join_summary
 from countersign.plans.reports.signoff import implementation_platforms, with_submission
-from countersign.sources.inputs import Inputs
+from countersign.sources.inputs import Inputs, Source
 
 DEVELOPER_ROLE = "DEV"
 
@@ -24,9 +24,9 @@ SEPARATE_DUTIES = {
 _BIN_DIGITS = 3
 
 
-def early_deployment_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+def early_deployment_exceptions(spark: SparkSession, source: Source) -> DataFrame:
     """List models deployed before approval without an accepted rationale, or without saying so."""
-    tables = Inputs(spark, data_dir)
+    tables = Inputs(spark, source)
     deployed = tables.reviews.where(is_active()).dropna(subset=["actual_deployment_date"])
     declared = is_true(F.col("deployment_prior_to_approval") == "Y")
     finding = first_label(
@@ -43,12 +43,12 @@ def early_deployment_exceptions(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def unreviewed_implementations(spark: SparkSession, data_dir: str) -> DataFrame:
+def unreviewed_implementations(spark: SparkSession, source: Source) -> DataFrame:
     """List the implementations that no active review covers through an active platform link.
 
     Those marked as older than the sign-off process are exempt.
     """
-    tables = Inputs(spark, data_dir)
+    tables = Inputs(spark, source)
     reviewed = (
         tables.platform_links.where(is_active())
         .join(tables.reviews.where(is_active()), "dsr_id", "semi")
@@ -61,12 +61,12 @@ def unreviewed_implementations(spark: SparkSession, data_dir: str) -> DataFrame:
     return implementation_platforms(tables.replace(implementations=unreviewed))
 
 
-def duty_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def duty_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """Find reviews in which one user holds two roles that should be independent.
 
     Besides the roles on the review itself, nobody may both review it and develop on its tasks.
     """
-    tables = Inputs(spark, data_dir)
+    tables = Inputs(spark, source)
     developers = (
         tables.assignments.where(F.col("role_type_code") == DEVELOPER_ROLE)
         .join(tables.tasks.where(is_signoff_task()), "task_id")
@@ -88,7 +88,7 @@ def duty_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_audit_sample(
-    spark: SparkSession, data_dir: str, percent: int = 5, seed: str = "audit"
+    spark: SparkSession, source: Source, percent: int = 5, seed: str = "audit"
 ) -> DataFrame:
     """Draw a share of every status's reviews, rounded up, in a way that anyone can repeat.
 
@@ -97,7 +97,7 @@ def review_audit_sample(
     """
     lot = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("dsr_id").cast("string")), 256)
     lots = (
-        Inputs(spark, data_dir)
+        Inputs(spark, source)
         .reviews.where(is_active())
         .select("dsr_id", "dsr_status_id", "model_id", lot.alias("lot"))
         .withColumn("bin", F.substring("lot", 1, _BIN_DIGITS))

@@ -10,12 +10,12 @@ from countersign.functions.reviews import is_active, is_complete
 from countersign.functions.times import calendar_days_between
 from countersign.operators.changes import union_all
 from countersign.plans.reports.signoff import covered_models, review_platforms, with_status
-from countersign.sources.inputs import Inputs
+from countersign.sources.inputs import Inputs, Source
 
 
-def model_signoff_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_signoff_status(spark: SparkSession, source: Source) -> DataFrame:
     """For every model, count the active reviews that cover it, and show the latest one."""
-    tables = Inputs(spark, data_dir)
+    tables = Inputs(spark, source)
     reviews = _active_reviews(tables).withColumnRenamed("model_id", "own_model_id")
     latest = F.max(F.struct("audit_created_date_time", "dsr_id", "dsr_status"))
     coverage = (
@@ -34,12 +34,12 @@ def model_signoff_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.fillna(0, ["reviews", "own_reviews", "complete_reviews"])
 
 
-def platform_status_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def platform_status_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Count active reviews and their models by platform and status, with subtotals and a total.
 
     A review on several platforms counts once in each, and once in the total.
     """
-    tables = Inputs(spark, data_dir)
+    tables = Inputs(spark, source)
     reviews = _active_reviews(tables).select("dsr_id", "model_id", "dsr_status")
     platforms = review_platforms(tables).select("dsr_id", "production_platform").distinct()
     counts = [F.count("*").alias("reviews"), F.count_distinct("model_id").alias("models")]
@@ -55,7 +55,7 @@ def platform_status_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all([by_platform, total]).select("grain", *group, "reviews", "models")
 
 
-def release_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
+def release_readiness(spark: SparkSession, source: Source) -> DataFrame:
     """Show for each release how many of its active reviews are complete, deployed and late.
 
     Release names are typed by hand, so they are compared upper-cased and without outer spaces.
@@ -63,7 +63,7 @@ def release_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     deployed = F.col("actual_deployment_date")
     slip = calendar_days_between(F.col("target_deployment_date"), deployed)
     return (
-        _active_reviews(Inputs(spark, data_dir))
+        _active_reviews(Inputs(spark, source))
         .withColumn("release_name", F.upper(F.trim("release_identifier")))
         .where(F.col("release_name") != "")
         .groupBy("release_name")

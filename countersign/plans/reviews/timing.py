@@ -11,7 +11,7 @@ from countersign.functions.reviews import is_active
 from countersign.functions.times import month_start, seconds_between
 from countersign.operators.intervals import open_counts
 from countersign.operators.ordered import exact_quantiles
-from countersign.sources.inputs import Inputs
+from countersign.sources.inputs import Inputs, Source
 
 CREATED = "audit_created_date_time"
 CLOSED = "dsr_closure_date"
@@ -26,7 +26,7 @@ STAGES = {
 }
 
 
-def review_stage_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_stage_durations(spark: SparkSession, source: Source) -> DataFrame:
     """Measure each stage's exact median, 90th percentile and longest time, by month of creation.
 
     A stage counts if both of its times are known and in order.
@@ -36,7 +36,7 @@ def review_stage_durations(spark: SparkSession, data_dir: str) -> DataFrame:
         for stage, (start, end) in STAGES.items()
     ]
     measured = (
-        dated_reviews(Inputs(spark, data_dir))
+        dated_reviews(Inputs(spark, source))
         .select(month_start(F.col(CREATED)).alias("created_month"), *durations)
         .unpivot("created_month", list(STAGES), "stage", "seconds")
     )
@@ -52,14 +52,14 @@ def review_stage_durations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_backlog_daily(
-    spark: SparkSession, data_dir: str, first_day: str = "2022-01-01", last_day: str = "2024-12-31"
+    spark: SparkSession, source: Source, first_day: str = "2022-01-01", last_day: str = "2024-12-31"
 ) -> DataFrame:
     """Count the reviews opened, closed and still open on every day of a period.
 
     Reviews that were closed before they were created are ignored.
     """
     first, last = F.lit(first_day).cast("date"), F.lit(last_day).cast("date")
-    reviews = dated_reviews(Inputs(spark, data_dir))
+    reviews = dated_reviews(Inputs(spark, source))
     events = (
         reviews.where(F.col(CLOSED).isNull() | (F.col(CLOSED) >= F.col(CREATED)))
         .select(F.col(CREATED).cast("date"), F.col(CLOSED).cast("date"))
@@ -79,9 +79,9 @@ def review_backlog_daily(
     return days.where(F.col("report_day") >= first)
 
 
-def concurrent_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def concurrent_reviews(spark: SparkSession, source: Source) -> DataFrame:
     """Count, for each review, the others of its model that were open when it was created."""
-    reviews = dated_reviews(Inputs(spark, data_dir))
+    reviews = dated_reviews(Inputs(spark, source))
     counts = open_counts(reviews, ["model_id"], CREATED, CLOSED)
     counts_itself = F.col(CLOSED).isNull() | (F.col(CLOSED) > F.col(CREATED))
     others = F.col("open_count") - counts_itself.cast("int")

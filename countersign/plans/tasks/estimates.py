@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countersign.functions.times import month_start, seconds_between
-from countersign.sources.inputs import Inputs
+from countersign.sources.inputs import Inputs, Source
 
 # 2^14 registers: a standard error of 0.8 percent.
 _DISTINCT_SKETCH_BITS = 14
@@ -19,9 +19,9 @@ _TRACKED_USERS = 4096
 _BUSY_SHARE = 0.0075
 
 
-def approx_active_assignees(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_assignees(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate how many different users work in each workflow, per month and over ``all``."""
-    tables = Inputs(spark, data_dir)
+    tables = Inputs(spark, source)
     tasks = tables.tasks.dropna(subset=["start_date"]).join(tables.task_types, "task_type_id")
     monthly = (
         tables.assignments.dropna(subset=["user_id"])
@@ -45,13 +45,13 @@ def approx_active_assignees(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_task_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_task_durations(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate the median and tail durations of each type's finished tasks."""
     start, end = F.col("start_date"), F.col("end_date")
     shares = list(_QUANTILES.values())
     quantiles = F.percentile_approx(seconds_between(start, end), shares, _QUANTILE_ACCURACY)
     return (
-        Inputs(spark, data_dir)
+        Inputs(spark, source)
         .tasks.where(F.col("task_type_id").isNotNull() & (end >= start))
         .groupBy("task_type_id")
         .agg(
@@ -61,12 +61,12 @@ def approx_task_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_busiest_assignees(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_busiest_assignees(spark: SparkSession, source: Source) -> DataFrame:
     """Spot users with an outsized share of a role: all from 1 percent up, none below a half."""
     most_above_share = int(1 / _BUSY_SHARE) + 1
     busiest = F.expr(f"approx_top_k(user_id, {most_above_share}, {_TRACKED_USERS})")
     roles = (
-        Inputs(spark, data_dir)
+        Inputs(spark, source)
         .assignments.dropna(subset=["user_id", "role_type_code"])
         .groupBy("role_type_code")
         .agg(F.count("*").alias("role_rows"), busiest.alias("busiest"))

@@ -11,17 +11,17 @@ from countersign.functions.labels import is_true
 from countersign.functions.reviews import is_active, is_open_task, is_signoff_task
 from countersign.functions.times import days_between, hours_between, month_start, seconds_between
 from countersign.operators.ordered import exact_quantiles, previous, scan_groups
-from countersign.sources.inputs import Inputs
+from countersign.sources.inputs import Inputs, Source
 from countersign.sources.scratch import materialize
 
 
-def task_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
+def task_timeliness(spark: SparkSession, source: Source) -> DataFrame:
     """Compare finished tasks with their due dates and allowed days, by type and month of start.
 
     A task that ends before it starts is not finished. Types whose due date is set per task have
     no allowed days to exceed.
     """
-    tables = Inputs(spark, data_dir)
+    tables = Inputs(spark, source)
     start, end = F.col("start_date"), F.col("end_date")
     finished = end >= start
     has_timeline = ~is_true(F.col("is_computed") == "Y")
@@ -40,13 +40,13 @@ def task_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def task_step_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def task_step_transitions(spark: SparkSession, source: Source) -> DataFrame:
     """Show how sign-off work moves from step to step, rework included, and the median hand-over.
 
     A hand-over is negative if the next step started before the last one ended.
     """
     steps = (
-        Inputs(spark, data_dir)
+        Inputs(spark, source)
         .tasks.where(is_signoff_task())
         .select("generic_id", "task_id", "task_type_id", "start_date", "end_date")
         .dropna(subset=["generic_id", "task_type_id", "start_date"])
@@ -69,9 +69,9 @@ def task_step_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.join(waits.drop("value_count"), move, "left")
 
 
-def review_task_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_task_progress(spark: SparkSession, source: Source) -> DataFrame:
     """Show where each active review stands, and flag closed ones that still have open tasks."""
-    tables = Inputs(spark, data_dir)
+    tables = Inputs(spark, source)
     per_step = (
         tables.tasks.where(is_signoff_task())
         .groupBy(F.col("generic_id").alias("dsr_id"), "task_type_id")

@@ -11,12 +11,12 @@ from countersign.operators.aggregates import distinct_list, first_per_key
 from countersign.operators.intervals import open_counts
 from countersign.operators.joins import join_summary
 from countersign.plans.reports.tasks import NAME_SEPARATOR, user_names
-from countersign.sources.inputs import Inputs
+from countersign.sources.inputs import Inputs, Source
 
 
-def task_assignees(spark: SparkSession, data_dir: str) -> DataFrame:
+def task_assignees(spark: SparkSession, source: Source) -> DataFrame:
     """Count each task's assignees and list all their names in one field."""
-    tables = Inputs(spark, data_dir)
+    tables = Inputs(spark, source)
     names = user_names(tables.users).groupBy("user_id").agg(F.collect_set("name").alias("names"))
     assignees = (
         join_summary(_distinct_pairs(tables), names, ["user_id"])
@@ -31,12 +31,12 @@ def task_assignees(spark: SparkSession, data_dir: str) -> DataFrame:
     return listed.fillna(0, ["assignee_count"])
 
 
-def user_workload(spark: SparkSession, data_dir: str, as_of: str = SNAPSHOT_TIME) -> DataFrame:
+def user_workload(spark: SparkSession, source: Source, as_of: str = SNAPSHOT_TIME) -> DataFrame:
     """Count each user's tasks, with the overdue ones split by their age in calendar days."""
     now, due = time_literal(as_of), F.col("due_date")
     days_overdue = F.when(is_open_task() & (due < now), calendar_days_between(due, now))
     return (
-        _held_tasks(Inputs(spark, data_dir))
+        _held_tasks(Inputs(spark, source))
         .groupBy("user_id")
         .agg(
             F.count("*").alias("tasks"),
@@ -49,13 +49,13 @@ def user_workload(spark: SparkSession, data_dir: str, as_of: str = SNAPSHOT_TIME
     )
 
 
-def user_worklist(spark: SparkSession, data_dir: str, length: int = 5) -> DataFrame:
+def user_worklist(spark: SparkSession, source: Source, length: int = 5) -> DataFrame:
     """Give each user their most urgent open tasks: earliest due first, undated ones last.
 
     Spark applies the limit inside every task before the shuffle, so a shared queue with a huge
     backlog sends only a few rows from each.
     """
-    tables = Inputs(spark, data_dir)
+    tables = Inputs(spark, source)
     urgency = Window.partitionBy("user_id").orderBy(F.asc_nulls_last("due_date"), "task_id")
     return (
         _held_tasks(tables)
@@ -67,9 +67,9 @@ def user_worklist(spark: SparkSession, data_dir: str, length: int = 5) -> DataFr
     )
 
 
-def user_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_peak_load(spark: SparkSession, source: Source) -> DataFrame:
     """Find the most tasks that each user had running at once, and when that first happened."""
-    held = _held_tasks(Inputs(spark, data_dir))
+    held = _held_tasks(Inputs(spark, source))
     lasting = held.where(is_open_task() | (F.col("end_date") > F.col("start_date")))
     loads = open_counts(lasting, ["user_id"], "start_date", "end_date")
     peaks = first_per_key(loads, ["user_id"], [-F.col("open_count"), "moment"])

@@ -6,6 +6,9 @@ import re
 
 from pyspark.sql import SparkSession
 
+# By default a stream ignores a file whose time stamp is a week older than the newest it has seen.
+ANY_FILE_AGE = "365000d"
+
 
 def literal_path(path: str) -> str:
     """A pattern for exactly this path. Spark reads every path as a pattern but writes it as is."""

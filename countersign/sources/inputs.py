@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import copy
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,42 +10,44 @@ from pyspark.sql import functions as F
 from countersign import schemas
 from countersign.schemas import TableSchema
 from countersign.session import SKEW_SETTINGS, set_defaults
-from countersign.sources.folders import literal_path
+from countersign.sources.folders import ANY_FILE_AGE, literal_path
 
 
 class Inputs:
     """The tables in a folder, each a Parquet file or folder called ``<name>.parquet``.
 
+    Any table can be given as a DataFrame instead, as in ``Inputs(spark, folder, reviews=df)``.
     A table is opened on first use, so a job needs only those that it reads. The inventory and the
     codes hold several kinds of records; each kind is offered as a table of its own. Opening the
     inputs also turns on the splitting of hot join keys, unless the session has its own settings.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, source: Source | None = None, **given: DataFrame):
+        known = [name for name, value in vars(Inputs).items() if isinstance(value, cached_property)]
+        if unknown := sorted(set(given) - set(known)):
+            raise ValueError(f"Unknown input tables {unknown}; choose from {known}.")
+        if isinstance(source, Inputs):
+            source, given = source._folder, source._given | given
         set_defaults(spark, SKEW_SETTINGS)
         self.spark = spark
-        self._folder = literal_path(data_dir)
+        self._folder = source
+        self._given = given
+        vars(self).update(given)
 
-    def replace(self, **tables: DataFrame) -> Inputs:
-        """The same inputs with some tables taken from elsewhere, as in ``replace(reviews=df)``."""
-        known = [name for name, value in vars(Inputs).items() if isinstance(value, cached_property)]
-        if unknown := sorted(set(tables) - set(known)):
-            raise ValueError(f"Unknown input tables {unknown}; choose from {known}.")
-        changed = copy.copy(self)
-        vars(changed).update(tables)
-        return changed
+    def replace(self, **given: DataFrame) -> Inputs:
+        """The same inputs with some tables taken from elsewhere."""
+        return Inputs(self.spark, self, **given)
 
     def scan(self, schema: TableSchema) -> DataFrame:
-        """Read one table."""
-        location = f"{self._folder}/{schema.name}.parquet"
-        return self.spark.read.schema(schema.struct).parquet(location)
+        """Read one table from the folder."""
+        return self.spark.read.schema(schema.struct).parquet(self._path(f"{schema.name}.parquet"))
 
     def stream(self, schema: TableSchema, batch_bytes: int) -> DataFrame:
-        """Read one table's files as they arrive, about ``batch_bytes`` at a time."""
-        # A stream's path must be a folder or a pattern; the braces let it be a single file too.
-        location = f"{self._folder}/{{{schema.name}.parquet}}"
+        """Read one table's files as they arrive in the folder, about ``batch_bytes`` at a time."""
         reader = self.spark.readStream.schema(schema.struct)
-        return reader.option("maxBytesPerTrigger", batch_bytes).parquet(location)
+        reader = reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge=ANY_FILE_AGE)
+        # A stream's path must be a folder or a pattern; the braces let it be a single file too.
+        return reader.parquet(self._path(f"{{{schema.name}.parquet}}"))
 
     @cached_property
     def reviews(self) -> DataFrame:
@@ -159,6 +160,11 @@ class Inputs:
         names = {"code_id": "task_type_id", "code_name": "task_type_name"}
         return self._codes("task_type").withColumnsRenamed(names).select(schemas.TASK_TYPES.columns)
 
+    def _path(self, name: str) -> str:
+        if self._folder is None:
+            raise LookupError(f"These inputs have no folder to read {name} from.")
+        return f"{literal_path(self._folder)}/{name}"
+
     def _items(self, *kinds: str) -> DataFrame:
         return self.inventory.where(F.col("kind").isin(*kinds))
 
@@ -167,3 +173,7 @@ class Inputs:
 
     def _codes(self, kind: str) -> DataFrame:
         return self.codes.where(F.col("kind") == kind)
+
+
+# What a job reads: the folder of the input tables, or inputs that were put together by hand.
+Source = str | Inputs

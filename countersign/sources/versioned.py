@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from countersign.sources.folders import list_paths, literal_path
+from countersign.sources.folders import ANY_FILE_AGE, list_paths, literal_path
 
 
 def read_version_folders(
@@ -36,7 +36,8 @@ def stream_version_folders(
     **options: str,
 ) -> DataFrame:
     """Like ``read_version_folders``, as a stream of the files that arrive."""
-    reader = spark.readStream.format(file_format).schema(struct).option("mode", "FAILFAST")
+    reader = spark.readStream.format(file_format).schema(struct)
+    reader = reader.options(mode="FAILFAST", maxFileAge=ANY_FILE_AGE)
     return _tagged(reader.options(**options).load(_folder_pattern(root, version)))
 
 

@@ -10,7 +10,7 @@ from countersign.functions.releases import file_prefix, is_prefix
 from countersign.plans.deployment import manifest
 from countersign.plans.deployment.planning import TARGET_VERSION, FileOrder, run_order
 from countersign.schemas import BATCH_ROW, RELEASE_FILES
-from countersign.sources.inputs import Inputs
+from countersign.sources.inputs import Inputs, Source
 from countersign.sources.stored import StoredTable
 from countersign.sources.versioned import stream_version_folders
 from countersign.streaming.runner import BATCH_BYTES, Feed, catch_up, job_folder
@@ -18,7 +18,7 @@ from countersign.streaming.runner import BATCH_BYTES, Feed, catch_up, job_folder
 
 def incremental_ingest(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     output_dir: str | None = None,
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
@@ -27,7 +27,7 @@ def incremental_ingest(
     Files are tracked one by one instead of by a cursor, so a late file with a low prefix is loaded
     too. Misnamed files are set aside.
     """
-    tables = Inputs(spark, data_dir)
+    tables = Inputs(spark, source)
     files = tables.stream(RELEASE_FILES, batch_bytes)
     requests = tables.targets.select("target_id", F.lower("requested_version").alias("version_no"))
     wanted = manifest.runnable_files(files).join(requests, TARGET_VERSION)
@@ -39,7 +39,7 @@ def incremental_ingest(
 
 def stream_deploy_cursor(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     output_dir: str | None = None,
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
@@ -47,7 +47,7 @@ def stream_deploy_cursor(
 
     A late file is counted but never moves the cursor back.
     """
-    arrivals = Inputs(spark, data_dir).stream(RELEASE_FILES, batch_bytes)
+    arrivals = Inputs(spark, source).stream(RELEASE_FILES, batch_bytes)
     last = F.max(F.struct(*run_order(), "prefix", "failed"))
     ledger = (
         manifest.with_outcome(manifest.runnable_files(arrivals))

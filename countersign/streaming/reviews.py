@@ -12,7 +12,7 @@ from countersign.operators import constraints
 from countersign.operators.changes import union_all
 from countersign.plans.loading.inbox import INVALID_TABLE, newest_records
 from countersign.schemas import INBOX, REVIEW_RECORD
-from countersign.sources.inputs import Inputs
+from countersign.sources.inputs import Inputs, Source
 from countersign.sources.stored import StoredTable
 from countersign.streaming.runner import BATCH_BYTES, Feed, catch_up, job_folder
 
@@ -21,7 +21,7 @@ LATE_AFTER_HOURS = 24
 
 def stream_review_merge(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     output_dir: str | None = None,
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
@@ -29,7 +29,7 @@ def stream_review_merge(
 
     A late or repeated record never replaces a newer one.
     """
-    inbox = Inputs(spark, data_dir).stream(INBOX, batch_bytes)
+    inbox = Inputs(spark, source).stream(INBOX, batch_bytes)
     folder = job_folder(spark, output_dir, "review_merge")
     invalid = constraints.rejected(inbox, REVIEW_RECORD)
     quarantine = StoredTable(spark, folder, INVALID_TABLE)
@@ -45,13 +45,13 @@ def stream_review_merge(
 
 def stream_inbox_quality(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     output_dir: str | None = None,
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep daily counts of the review feed: deliveries, distinct records, invalid and late ones."""
     delay = hours_between(parse_time(F.col("updated_date_time")), F.col("received_at"))
-    inbox = Inputs(spark, data_dir).stream(INBOX, batch_bytes)
+    inbox = Inputs(spark, source).stream(INBOX, batch_bytes)
     deliveries = inbox.select(
         F.col("received_at").cast("date").alias("received_day"),
         "record_id",

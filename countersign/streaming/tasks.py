@@ -9,7 +9,7 @@ from countersign.functions.reviews import is_signoff_task
 from countersign.functions.times import days_between, seconds_between
 from countersign.plans.reports.tasks import task_rows
 from countersign.schemas import ASSIGNMENTS, REVIEWS, TASKS
-from countersign.sources.inputs import Inputs
+from countersign.sources.inputs import Inputs, Source
 from countersign.sources.stored import StoredTable
 from countersign.streaming.runner import BATCH_BYTES, Feed, catch_up, job_folder
 
@@ -18,7 +18,7 @@ _WEEK_DAYS = 7
 
 def stream_task_report(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     output_dir: str | None = None,
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
@@ -26,7 +26,7 @@ def stream_task_report(
 
     The report itself tells which assignments are known, so the stream keeps no state.
     """
-    tables = Inputs(spark, data_dir)
+    tables = Inputs(spark, source)
     arrivals = tables.stream(ASSIGNMENTS, batch_bytes).dropna(subset=["user_id", "task_id"])
     table = StoredTable(spark, job_folder(spark, output_dir, "task_report"), "rows")
 
@@ -40,7 +40,7 @@ def stream_task_report(
 
 def stream_review_task_match(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     output_dir: str | None = None,
     batch_bytes: int = BATCH_BYTES,
     salts: int = 1,
@@ -52,7 +52,7 @@ def stream_review_task_match(
     week of one review is still too much, ``salts`` splits it further. Keep that number fixed for
     an ``output_dir``.
     """
-    tables = Inputs(spark, data_dir)
+    tables = Inputs(spark, source)
     created, started = F.col("audit_created_date_time"), F.col("start_date")
     reviews = (
         tables.stream(REVIEWS, batch_bytes)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from countersign.plans.extracts.tasks import distinct_users
 from countersign.schemas import BATCH_ROW, REVIEW_RECORD
 from countersign.sources.inputs import Inputs
 from countersign.sources.jdbc import Database
@@ -123,6 +124,13 @@ def test_only_known_inputs_can_be_replaced(spark, empty_dir, things):
         tables.replace(usres=rows)
 
 
+def test_a_job_runs_on_dataframes_without_any_folder(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, "a")], "user_id bigint, full_name string")
+    assert rows_of(distinct_users(spark, Inputs(spark, users=rows))) == [(1, "a")]
+    with pytest.raises(LookupError, match="ref_user_base"):
+        distinct_users(spark, Inputs(spark))
+
+
 def test_version_folders_give_rows_their_unescaped_names(spark, tmp_path):
     person = {"first_name": "", "last_name": 'Zoë "Z", Jr', "email_id": None}
     places = [("version-1.2.3", "01- 100% a+b é.json"), ("version-1.2.4 rc", "2-x.json")]
@@ -151,7 +159,20 @@ EXPORTED_ROWS = [
 def test_a_database_returns_every_row_once_and_unchanged(spark, cuts):
     database = Database.embedded(spark)
     database.create(EXPORT, spark.createDataFrame(EXPORTED_ROWS, EXPORT.struct))
-    assert rows_of(database.read(EXPORT.name, "dsr_id", cuts)) == EXPORTED_ROWS
+    assert rows_of(database.read(EXPORT, cuts)) == EXPORTED_ROWS
+
+
+def test_times_survive_a_jvm_whose_clocks_change(spark):
+    zones = spark._jvm.java.util.TimeZone
+    usual = zones.getDefault()
+    rows = [(Decimal(hour), "", at(f"2023-11-05 0{hour}:30")) for hour in range(9)]
+    zones.setDefault(zones.getTimeZone("America/New_York"))
+    try:
+        database = Database.embedded(spark)
+        database.create(EXPORT, spark.createDataFrame(rows, EXPORT.struct))
+        assert rows_of(database.read(EXPORT, [])) == rows
+    finally:
+        zones.setDefault(usual)
 
 
 def test_an_export_never_replaces_a_table_that_was_there(spark):
@@ -173,7 +194,7 @@ def test_an_export_recovers_from_tasks_that_committed_twice(spark, monkeypatch):
     monkeypatch.setattr(DataFrameWriter, "jdbc", write_first_attempt_twice)
     database = Database.embedded(spark)
     database.create(EXPORT, spark.createDataFrame(EXPORTED_ROWS, EXPORT.struct))
-    assert rows_of(database.read(EXPORT.name, "dsr_id", [])) == EXPORTED_ROWS
+    assert rows_of(database.read(EXPORT, [])) == EXPORTED_ROWS
 
 
 def test_a_cluster_cannot_use_the_embedded_database():

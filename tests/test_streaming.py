@@ -1,5 +1,6 @@
 """Streams give the batch result whatever the order, the batch boundaries and the restarts."""
 
+import os
 import random
 from pathlib import Path
 
@@ -10,7 +11,7 @@ from countersign.schemas import BATCH_ROW
 from countersign.streaming import releases, reviews, tasks
 from tests.awkward import awkward_tables
 from tests.rows import record, release_file, review
-from tests.support import assert_matches_sql, at, rows_of
+from tests.support import assert_matches_sql, at, files_in, rows_of
 
 # Small enough that every file is a micro-batch of its own.
 ONE_FILE = 1
@@ -74,7 +75,12 @@ def test_invalid_records_are_quarantined_once(spark, deliver, output_dir, stored
 def test_ingest_takes_late_files_and_sets_misnamed_ones_aside(spark, deliver, output_dir, stored):
     deliver(deploy_targets=[{"target_id": 1, "requested_version": "1.0.0"}])
     for arrived in [release_file(1, "13", "a"), release_file(2, "07", "b"), release_file(3, "x")]:
-        loaded = releases.incremental_ingest(spark, deliver(release_files=[arrived]), output_dir)
+        data_dir = deliver(release_files=[arrived])
+        if arrived["file_id"] > 1:
+            # Files that are copied in late may keep a time stamp from long ago.
+            for path in files_in(data_dir):
+                os.utime(path, (0, 0))
+        loaded = releases.incremental_ingest(spark, data_dir, output_dir)
     assert rows_of(loaded, "first_name") == [("a",), ("b",)]
     assert stored("ingest/misnamed_files", "file_name") == [("x-file3.sql",)]
 
