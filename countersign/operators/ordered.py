@@ -11,6 +11,7 @@ from a sample, and two evaluations could disagree.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -73,7 +74,9 @@ def scan_groups(
         frame = _frame([*keys, _SLICE], _INDEX, measure.backwards, measure.with_own_row)
         in_slice = measure.aggregate(measure.value).over(frame)
         results.append(measure.combine(in_slice, F.col(_carry(name))).alias(name))
-    return join_summary(rows, carried, [*keys, _SLICE]).select(*df.columns, *results)
+    # One task per slice. Hashing would let several slices of a hot group meet in the same task.
+    by_slice = rows.repartitionById(len(_slice_sizes(rows)), _SLICE)
+    return join_summary(by_slice, carried, [*keys, _SLICE]).select(*df.columns, *results)
 
 
 def number_rows(
@@ -83,9 +86,8 @@ def number_rows(
     if keys:
         return scan_groups(df, keys, order, **{name: running_total(F.lit(1))})
     rows = _sorted_slices(df, order)
-    sizes = dict(rows.groupBy(_SLICE).count().collect())
-    offsets = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=0)
-    offset = F.from_json(F.lit(str(list(offsets))), "array<bigint>")[F.col(_SLICE)]
+    offsets = list(accumulate(_slice_sizes(rows), initial=0))
+    offset = F.from_json(F.lit(json.dumps(offsets)), "array<bigint>")[F.col(_SLICE)]
     return rows.select(*df.columns, (offset + F.col(_INDEX) + 1).alias(name))
 
 
@@ -116,6 +118,12 @@ def _sorted_slices(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return materialize(in_order.withColumns({_SLICE: F.spark_partition_id(), _INDEX: index}))
 
 
+def _slice_sizes(rows: DataFrame) -> list[int]:
+    """One number per slice, which is all that ever leaves the executors."""
+    sizes = dict(rows.groupBy(_SLICE).count().collect())
+    return [sizes.get(number, 0) for number in range(max(sizes, default=0) + 1)]
+
+
 def _carried_into_slices(
     rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure]
 ) -> DataFrame:

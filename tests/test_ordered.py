@@ -57,7 +57,7 @@ def test_a_hot_group_is_shared_among_tasks(spark):
     rows = spark.range(8000).withColumn("key", F.lit("hot"))
     numbered = ordered.number_rows(rows, ["id"], "n", ["key"])
     per_task = numbered.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("n") > 0)).collect()
-    assert max(count for _, count in per_task) < 4000
+    assert max(count for _, count in per_task) < 1500
     assert numbered.where(F.col("n") != F.col("id") + 1).isEmpty()
 
 
