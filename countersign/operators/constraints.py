@@ -16,8 +16,6 @@ from countersign.functions.times import is_time, parse_time
 from countersign.operators.changes import union_all
 from countersign.schemas import Field, TableSchema
 
-_EXAMPLES_IN_ERROR = 5
-
 
 class ConstraintViolation(ValueError):
     """A load was refused because it breaks a key or lacks a required value."""
@@ -87,9 +85,9 @@ def enforce(rows: DataFrame, schema: TableSchema, stored: DataFrame | None = Non
     if schema.key:
         repeated = duplicate_keys(rows, schema.key, stored)
         checks.append(repeated.select(_finding("repeated key", F.to_json(F.struct(*schema.key)))))
-    if examples := union_all(checks).take(_EXAMPLES_IN_ERROR):
-        problems = "; ".join(example.problem for example in examples)
-        raise ConstraintViolation(f"Refused to load {schema.name}: {problems}.")
+    count, example = union_all(checks).agg(F.count("*"), F.min("problem")).first()
+    if count:
+        raise ConstraintViolation(f"Refused to load {schema.name}: {example} (1 of {count}).")
     return rows
 
 

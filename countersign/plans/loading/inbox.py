@@ -68,7 +68,7 @@ def merge_review_changes(
         lambda: StoredTable(spark, folder, INVALID_TABLE).append_missing(invalid, ["record_id"]),
     )
     changed = materialize(review_changes(reviews.read(), tables.inbox))
-    reviews.upsert(changed.drop("action"), REVIEWS.key)
+    reviews.upsert(changed.where("differs").drop("action", "differs"), REVIEWS.key)
 
     merged = reviews.read().select(REVIEW_RECORD.columns)
     actions = changed.select("dsr_id", "action")
@@ -138,17 +138,25 @@ def review_changes(stored: DataFrame, inbox: DataFrame) -> DataFrame:
     """The new, whole rows of the reviews that the inbox inserts or updates, with that ``action``.
 
     A record beats a stored row that is no newer. Columns that records lack keep their values.
+    ``differs`` is false where the winning record only repeats what is stored.
     """
     newest = materialize(newest_records(inbox))
+    image = F.struct(REVIEW_RECORD.columns)
     held = stored.join(newest.select("dsr_id"), "dsr_id", "semi").select(
         "dsr_id",
         *(name for name in stored.columns if name not in REVIEW_RECORD.columns),
-        F.col("updated_date_time").alias("stored_time"),
-        F.lit("updated").alias("action"),
+        image.alias("old"),
+    )
+    old, old_time = F.col("old"), F.col("old.updated_date_time")
+    return (
+        newest.join(held, "dsr_id", "left")
+        .where(old_time.isNull() | (F.col("updated_date_time") >= old_time))
+        .select(
+            *stored.columns,
+            F.when(old.isNull(), "inserted").otherwise("updated").alias("action"),
+            (~image.eqNullSafe(old)).alias("differs"),
+        )
     )
-    wins = F.col("stored_time").isNull() | (F.col("updated_date_time") >= F.col("stored_time"))
-    winners = newest.join(held, "dsr_id", "left").where(wins)
-    return winners.fillna({"action": "inserted"}).select(*stored.columns, "action")
 
 
 def _insert_outcomes(inbox: DataFrame, stored: DataFrame) -> DataFrame:

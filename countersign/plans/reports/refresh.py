@@ -29,7 +29,7 @@ def signoff_report_refresh(
         report.replace(first.withColumn("model_id", F.col("model_id").cast(WIDE_ID)))
 
     # Associations hold 64-bit review ids, so a review with a longer id cannot have a report row.
-    changed = review_changes(tables.reviews, tables.inbox)
+    changed = review_changes(tables.reviews, tables.inbox).where("differs")
     changed = changed.withColumn("dsr_id", F.col("dsr_id").try_cast("bigint"))
     return refresh_report(report, materialize(changed.dropna(subset=["dsr_id"])), tables)
 
