@@ -25,7 +25,8 @@ def incremental_ingest(
     """Append the rows of each target's requested version as its files arrive, exactly once.
 
     Files are tracked one by one instead of by a cursor, so a late file with a low prefix is loaded
-    too. Misnamed files are set aside.
+    too. Misnamed files are set aside. Each file is judged by the request that stands when it
+    arrives; to load the earlier files of a new request, use a new ``output_dir``.
     """
     tables = Inputs(spark, source)
     files = tables.stream(RELEASE_FILES, batch_bytes)

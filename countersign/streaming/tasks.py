@@ -24,7 +24,8 @@ def stream_task_report(
 ) -> DataFrame:
     """Append each new assignment to a stored task report once, however late its copies come.
 
-    The report itself tells which assignments are known, so the stream keeps no state.
+    The report itself tells which assignments are known, so the stream keeps no state. The other
+    tables are read as they stand, so a task must be there before its assignments arrive.
     """
     tables = Inputs(spark, source)
     arrivals = tables.stream(ASSIGNMENTS, batch_bytes).dropna(subset=["user_id", "task_id"])
