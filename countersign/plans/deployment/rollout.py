@@ -121,6 +121,7 @@ class Deployment:
         self._require_same_order()
         self.control.enrol(tables.targets)
         run = open_run(self.runs, self.control.state)
+        resumed = self.runs.has(run)
         self.runs.append(self._starting_points(tables, requested), run)
         starts = self.runs.read_labelled(run)
 
@@ -132,6 +133,8 @@ class Deployment:
 
         outcome = _new_state(starts, planning.advance_cursors(files))
         loading = files.where("loads_rows")
+        if resumed and not self.users.has(run):
+            _require_present(loading, tables.release_files)
         if load_rows or not loading.isEmpty():
             self._load_rows(tables.release_files, loading, starts, run)
             outcome = _with_last_identity(outcome, self.users.read_labelled(run))
@@ -191,6 +194,12 @@ def _requests(targets: DataFrame, requested: str | DataFrame | None) -> DataFram
     return targets.select(_REQUESTS.columns)
 
 
+def _require_present(planned: DataFrame, release_files: DataFrame) -> None:
+    """A stopped run would otherwise move its cursors past files whose rows it cannot load."""
+    if gone := planned.join(release_files, "file_id", "anti").first():
+        raise FileNotFoundError(f"A stopped run still needs release file {gone.file_id}.")
+
+
 def _new_state(starts: DataFrame, progress: DataFrame) -> DataFrame:
     never_set_up = F.col("current_version").isNull()
     dated = changes.update(starts, {"created_text": clock_text(F.localtimestamp())}, never_set_up)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from countersign.functions.reviews import is_active
 from countersign.functions.times import month_start, seconds_between
+from countersign.operators.changes import union_all
 from countersign.operators.intervals import open_counts
 from countersign.operators.ordered import exact_quantiles
 from countersign.sources.inputs import Inputs, Source
@@ -60,23 +61,31 @@ def review_backlog_daily(
     """
     first, last = F.lit(first_day).cast("date"), F.lit(last_day).cast("date")
     reviews = dated_reviews(Inputs(spark, source))
+    day = F.col("report_day")
     events = (
         reviews.where(F.col(CLOSED).isNull() | (F.col(CLOSED) >= F.col(CREATED)))
         .select(F.col(CREATED).cast("date"), F.col(CLOSED).cast("date"))
-        .unpivot([], [CREATED, CLOSED], "event", "day")
-        .where(F.col("day") <= last)
+        .unpivot([], [CREATED, CLOSED], "event", "report_day")
     )
-    # All earlier days are folded into the eve of the period, so that the running total below has
-    # one row per day of the period to add up, whatever the size of the table.
-    eve = F.date_sub(first, 1)
-    daily = events.groupBy(F.greatest("day", eve).alias("report_day")).agg(
-        F.count_if(F.col("event") == CREATED).alias("opened"),
-        F.count_if(F.col("event") == CLOSED).alias("closed"),
+    calendar = spark.range(1).select(F.explode(F.sequence(first, last)).alias("report_day"))
+    daily = (
+        union_all([events, calendar])
+        .where(day <= last)
+        .groupBy(day)
+        .agg(
+            F.count_if(F.col("event") == CREATED).alias("opened"),
+            F.count_if(F.col("event") == CLOSED).alias("closed"),
+        )
+    )
+    # Each year of the period adds up the daily totals until its end, and reports its own days.
+    years = F.sequence(F.year(F.greatest(day, first)), F.year(last))
+    backlog = F.sum(F.col("opened") - F.col("closed")).over(Window.partitionBy("year").orderBy(day))
+    return (
+        daily.withColumn("year", F.explode(years))
+        .withColumn("backlog", backlog)
+        .where((day >= first) & (F.year(day) == F.col("year")))
+        .drop("year")
     )
-    calendar = spark.range(1).select(F.explode(F.sequence(eve, last)).alias("report_day"))
-    backlog = F.sum(F.col("opened") - F.col("closed")).over(Window.orderBy("report_day"))
-    days = calendar.join(daily, "report_day", "left").fillna(0).withColumn("backlog", backlog)
-    return days.where(F.col("report_day") >= first)
 
 
 def concurrent_reviews(spark: SparkSession, source: Source) -> DataFrame:

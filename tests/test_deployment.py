@@ -42,13 +42,15 @@ def test_runs_resume_from_the_cursor_or_the_ledger(spark, deliver, output_dir, s
 
 
 def test_a_run_that_keeps_stopping_applies_each_file_once(
-    spark, deliver, output_dir, stored, stopping_at
+    spark, deliver, output_dir, empty_dir, stored, stopping_at
 ):
     data_dir = deliver(deploy_targets=[target()], release_files=[release_file(1, "1", "a", None)])
     bootstrap_control_tables(spark, data_dir, output_dir)
     for table in ["deploy_runs", "deploy_run_files", "target_users"]:
         with stopping_at(table):
             rollout.deploy_load_rows(spark, data_dir, output_dir)
+    with pytest.raises(FileNotFoundError, match="release file 1"):
+        rollout.deploy_load_rows(spark, empty_dir, output_dir)
 
     # A file that arrives in between belongs to the next run, not to the one being finished.
     deliver(release_files=[release_file(2, "2", "b")])

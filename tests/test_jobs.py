@@ -15,7 +15,10 @@ CASES = [
     for name in sorted(JOBS)
     if catalog.has_sql(name) or tables == "empty"
 ]
-SLOW_OPERATORS = re.compile("Cartesian|NestedLoop|EvalPython|InPandas|InArrow")
+# All-pairs joins, Python workers, and windows that gather all rows in one task.
+SLOW_OPERATORS = re.compile(
+    r"Cartesian|NestedLoop|EvalPython|InPandas|InArrow|Window .*\n.*\n.*Exchange SinglePartition"
+)
 
 
 def check_job(spark, name: str, tables: str, data_dir: str) -> None:
