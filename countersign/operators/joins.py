@@ -1,4 +1,4 @@
-"""Joins in the shapes whose hot keys adaptive execution can split.
+"""Joins that stay cheap when a key is hot or a side is wide.
 
 Spark splits a hot partition only if both sides of the join come straight from a shuffle, and in a
 left join only on the left side. Two everyday joins miss those conditions when written plainly.
@@ -7,10 +7,16 @@ left join only on the left side. Two everyday joins miss those conditions when w
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A Bloom filter has at most this many 64-bit words, which bounds its broadcast.
+_FILTER_WORDS = 1 << 20
+# Where in a key's hash the numbers of its bits within the word begin.
+_BIT_FIELDS = (32, 40, 48, 56)
+
 
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left"
@@ -33,3 +39,19 @@ def pad_children(children: DataFrame, parents: DataFrame, key: str) -> DataFrame
     """
     childless = parents.select(key).join(children.select(key).distinct(), key, "anti")
     return children.unionByName(childless, allowMissingColumns=True)
+
+
+def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop, before any shuffle, most rows whose ``key`` is not in ``wanted``, and none whose is.
+
+    This is a blocked Bloom filter of fixed size, so an exact join must follow. It passes 3% of the
+    other rows at eight million wanted keys, and nearly all at a hundred million. The key must have
+    the same type on both sides; a null matches a null.
+    """
+    hashed, one = F.xxhash64(key), F.lit(1).cast("bigint")
+    word = hashed.bitwiseAND(_FILTER_WORDS - 1)
+    places = [F.shiftright(hashed, field).bitwiseAND(63).cast("int") for field in _BIT_FIELDS]
+    bits = reduce(Column.bitwiseOR, [F.call_function("shiftleft", one, place) for place in places])
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    all_set = F.col("_bits").bitwiseAND(bits) == bits
+    return rows.join(F.broadcast(words), (word == F.col("_word")) & all_set, "semi")
