@@ -3,10 +3,3 @@
 They take DataFrames with the columns ``doc_id`` and ``text``, or return Columns. ``jobs`` applies
 each of them to whole tables. Nothing else in the library depends on this package.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Send this package's code along with the tasks, so that executors need no copy of the library.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

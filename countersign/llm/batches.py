@@ -14,6 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from countersign.llm.shipping import shipped
+
 Kernel = Callable[[pa.Array], pa.Array]
 
 SLICE_SIZE = 1 << 19
@@ -38,7 +40,7 @@ def apply_kernel(
                 yield kernel(batch[part])
 
     # Marked so that the optimizer never copies the call into each expression that uses its result.
-    return F.arrow_udf(run, result_type).asNondeterministic()(values)
+    return F.arrow_udf(shipped(run), result_type).asNondeterministic()(values)
 
 
 def sizes(values: pa.Array) -> np.ndarray:
@@ -90,9 +92,17 @@ def utf8_bytes(texts: pa.Array) -> np.ndarray:
 
 
 def substring_hasher(points: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
-    """A function from starts and ends to 64-bit hashes that are equal for equal substrings."""
+    """A function from starts and ends to the hashes of those substrings, each in constant time.
+
+    A hash starts at 0, and takes in each character by adding it and multiplying by ``HASH_BASE``.
+    """
     inverse = np.uint64(pow(int(HASH_BASE), -1, 1 << 64))
     powers = np.cumprod(np.full(len(points) + 1, HASH_BASE))
     sums = np.zeros(len(points) + 1, np.uint64)
     np.cumsum(np.cumprod(np.full(len(points), inverse)) * points, out=sums[1:])
     return lambda starts, ends: (sums[ends] - sums[starts]) * powers[ends]
+
+
+def logistic(log_odds: np.ndarray) -> np.ndarray:
+    """Chances from log-odds, without overflow."""
+    return (1 + np.tanh(log_odds / 2)) / 2

@@ -7,6 +7,7 @@ read off the result.
 
 from __future__ import annotations
 
+import math
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,11 +15,16 @@ from pyspark.sql import functions as F
 
 from countersign.llm.corpus import in_fold, read_table
 from countersign.llm.exact_dedup import find_exact_copies, text_digest
+from countersign.llm.inner_product import top_inner_products
 from countersign.llm.language import LanguageProfiles
+from countersign.llm.line_dedup import remove_repeated_lines
 from countersign.llm.packing import PackingRules, pack
+from countersign.llm.quality import QualityModel
 from countersign.llm.secret_scan import RANDOM_KIND, RULE_KINDS, SecretScanner, corpus_samples
+from countersign.llm.sentence_pieces import PieceModel
 from countersign.llm.simhash import find_near_copies
 from countersign.llm.token_pieces import cut_into_pieces
+from countersign.llm.toxicity import ToxicityModel
 
 SEQUENCE_TOKENS = 2048
 
@@ -39,6 +45,41 @@ def exact_copies(spark: SparkSession, source: str) -> DataFrame:
     return find_exact_copies(docs, text_sha256=text_digest("text"))
 
 
+def nearest_embeddings(spark: SparkSession, source: str) -> DataFrame:
+    """For every twentieth id, the 20 other embeddings with the largest quantised inner product."""
+
+    def quantised(component: Column) -> Column:
+        scaled = 64 * component.cast("double")
+        return F.when(F.abs(scaled) < math.inf, F.floor(scaled))
+
+    embeddings = read_table(spark, source, "embeddings")
+    vectors = embeddings.select("vec_id", F.transform("embedding", quantised).alias("vector"))
+    return top_inner_products(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
+
+
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Score each document for toxicity, learning from the labels of two thirds of the corpus."""
+    docs, held_out = read_table(spark, source, "documents"), in_fold(1, 3)
+    model = ToxicityModel.fit(docs, _labels(spark, source, "toxic").where(~held_out))
+    return _predictions(docs, held_out, model.score("text"), threshold=0.7)
+
+
+def piece_encodings(spark: SparkSession, source: str, model_file: str | None = None) -> DataFrame:
+    """Encode each document with SentencePiece, and tell if decoding gives the text back."""
+    model = PieceModel(model_file or _vocabulary_file("piece_bpe_32k.model"))
+    docs = read_table(spark, source, "documents")
+    encoded = docs.select("doc_id", "text", model.encode("text").alias("ids"))
+    same = model.decode("ids") == F.coalesce("text", F.lit(""))
+    return encoded.select("doc_id", F.size("ids").alias("n_ids"), "ids", same.alias("round_trips"))
+
+
+def quality_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Score each document for quality, learning from the labels of four fifths of the corpus."""
+    docs, held_out = read_table(spark, source, "documents"), in_fold(0, 5)
+    model = QualityModel.fit(docs, _labels(spark, source, "quality").where(~held_out))
+    return _predictions(docs, held_out, model.score("text"), threshold=0.3)
+
+
 def secret_findings(spark: SparkSession, source: str) -> DataFrame:
     """List the secrets in each document by position, with counts and a digest of the rules' own."""
     docs = read_table(spark, source, "documents")
@@ -53,6 +94,12 @@ def secret_findings(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def texts_without_repeated_lines(spark: SparkSession, source: str) -> DataFrame:
+    """Remove from each document the lines that repeat an earlier one within two edits."""
+    cleaned = remove_repeated_lines(read_table(spark, source, "documents"))
+    return cleaned.withColumn("n_removed", F.size("removed"))
+
+
 def packed_pieces(spark: SparkSession, source: str, tokenizer_file: str | None = None) -> DataFrame:
     """Plan the training sequences of the corpus: where each piece of each document goes."""
     return packing_plan(read_table(spark, source, "documents"), tokenizer_file)
@@ -72,6 +119,15 @@ def near_copies(spark: SparkSession, source: str) -> DataFrame:
     return components.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
+def _labels(spark: SparkSession, source: str, column: str) -> DataFrame:
+    return read_table(spark, source, "labels").select("doc_id", F.col(column).alias("label"))
+
+
+def _predictions(docs: DataFrame, held_out: Column, score: Column, threshold: float) -> DataFrame:
+    scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
 def _spans_of(*kinds: str) -> Column:
     return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from countersign.llm.batches import Kernel, apply_kernel, readable, sizes, slices
+from countersign.llm.shipping import shipped
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 500
@@ -42,7 +43,9 @@ class LanguageProfiles:
         Tasks add up their own rows before the shuffle, so a dominant language is no hot key.
         """
         labelled = docs.select("lang", readable("text").alias("text")).dropna(subset=["lang"])
-        counts = labelled.mapInArrow(_count_by_language, "lang string, ngram bigint, count bigint")
+        counts = labelled.mapInArrow(
+            shipped(_count_by_language), "lang string, ngram bigint, count bigint"
+        )
         totals = counts.groupBy("lang", "ngram").agg(F.sum("count").alias("count"))
         by_frequency = Window.partitionBy("lang").orderBy(F.desc("count"), "ngram")
         ranked = totals.withColumn("rank", F.row_number().over(by_frequency))

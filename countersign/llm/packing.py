@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from countersign.llm.shipping import shipped
 from countersign.sources.scratch import materialize
 
 
@@ -78,8 +79,8 @@ def pack(
         return pa.table([pool["row"], pool["length"], names, places], names=pool.column_names)
 
     dealt = shorter.groupBy(F.pmod(F.xxhash64("sequence_id"), F.lit(pools)))
-    placed = dealt.applyInArrow(pack_pool, numbered.schema).union(numbered.where(fills_alone))
-    return placed.select("row.*", "sequence_id", "offset")
+    placed = dealt.applyInArrow(shipped(pack_pool), numbered.schema)
+    return placed.union(numbered.where(fills_alone)).select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

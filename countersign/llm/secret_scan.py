@@ -36,6 +36,8 @@ _ALPHABET = "".join(_CLASSES)
 _STATES = len(_ALPHABET) + 1
 _TOKEN_CHARACTER = r"[A-Za-z0-9+/_-]"
 _SHORTEST_SAMPLE = 12
+# Ruled lines and padding repeat one rare step, which would add up to any ratio.
+_FEWEST_DISTINCT = 6
 # The share of each probability that rests on character classes alone, which carries a model over
 # to spellings that its samples lack.
 _CLASS_SHARE = 0.5
@@ -85,7 +87,7 @@ class SecretScanner:
             _matches(text, 0, _ASSIGN, lambda match: _is_secret(_assigned(match))),
             _matches(text, 1, _ACCESS),
             _matches(text, 2, _HEX),
-            _matches(text, 3, token, lambda match: self.randomness(match) >= self.min_ratio),
+            _matches(text, 3, token, self._is_random),
         )
         kinds = F.lit([*RULE_KINDS, RANDOM_KIND])
         return F.transform(
@@ -105,6 +107,10 @@ class SecretScanner:
             lambda spans: F.when(F.size(spans) == 0, text).otherwise(_masked(text, spans, mask)),
         )
 
+    def _is_random(self, token: Column) -> Column:
+        varied = F.size(F.array_distinct(F.split(token, ""))) >= _FEWEST_DISTINCT
+        return varied & (self.randomness(token) >= self.min_ratio)
+
 
 def corpus_samples(docs: DataFrame) -> DataFrame:
     """Labelled samples for ``SecretScanner.fit``, from every whole ``text`` and without hand labels.

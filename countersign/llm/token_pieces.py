@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from countersign.llm.batches import offsets, owners, readable, sizes, slices, utf8_bytes
+from countersign.llm.shipping import shipped
 from countersign.llm.word_cache import CACHED_SLICE_SIZE, WordCache
 
 # How word-level tokenizers prepare text: lower case, white space dropped, and letters apart from
@@ -64,7 +65,7 @@ def cut_into_pieces(
     texts = docs.select("doc_id", readable("text").alias("text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
     columns = f"doc_id {id_type}, piece int, start bigint, length bigint, ids binary"
-    return texts.mapInArrow(cut, columns)
+    return texts.mapInArrow(shipped(cut), columns)
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, limit: int) -> pa.RecordBatch:
