@@ -14,7 +14,8 @@ NO_PIECE = -1
 
 # An unknown character scores this much less than the worst piece.
 _UNKNOWN_PENALTY = 10.0
-_REMEMBERED_PAIRS = 1_048_573
+_REMEMBERED_PAIRS = 524_287
+_TRAILING_BITS = 46
 
 
 class PieceIndex:
@@ -34,11 +35,19 @@ class PieceIndex:
         self._shift_of[numbers] = HASH_BASE ** lengths.astype(np.uint64)
         self._ids = numbers[np.argsort(self._key_of[numbers])]
         self._keys = self._key_of[self._ids]
+        # A probe starts at the first key with its leading bits, and is done in a step or two.
+        leading = self._keys >> _TRAILING_BITS
+        firsts = np.searchsorted(leading, np.arange(1 << 64 - _TRAILING_BITS, dtype=np.uint64))
+        self._directory = firsts.astype(np.int32)
+        self._longest_walk = int(np.unique(leading, return_counts=True)[1].max()) - 1
 
     def probe(self, hashes: np.ndarray) -> np.ndarray:
         """The id of the piece with each hash, or ``NO_PIECE``."""
-        places = np.searchsorted(self._keys[:-1], hashes)
-        return np.where(self._keys[places] == hashes, self._ids[places], NO_PIECE)
+        places = self._directory[(hashes >> _TRAILING_BITS).view(np.int64)].astype(np.int64)
+        for _ in range(self._longest_walk):
+            places += self._keys.take(places, mode="clip") < hashes
+        found = self._keys.take(places, mode="clip") == hashes
+        return np.where(found, self._ids.take(places, mode="clip"), NO_PIECE)
 
     def joined(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The piece that two pieces spell together, or ``NO_PIECE``."""

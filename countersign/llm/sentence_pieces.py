@@ -1,9 +1,9 @@
 """SentencePiece encoding and decoding, by a Viterbi search that numpy runs on many words at once.
 
-A text falls into words wherever no piece spans two neighbouring characters, and each distinct word
-is searched once per task. Words of equal length advance together, one character a step: the hashes
-of all substrings that end there probe the sorted keys of the pieces, and a maximum over those found
-stores each word's backpointer.
+A text falls into words where no piece can cross, and each distinct word is searched once per task.
+Words of equal length advance together, one character a step: the hashes of all substrings that end
+there probe the sorted keys of the pieces, and a maximum over those found stores each word's
+backpointer.
 
 That is all a unigram model needs. For a BPE model a piece may only follow another that merging
 would leave beside it, which leaves exactly one path: the model's own encoding.
@@ -31,13 +31,18 @@ from countersign.llm.batches import (
     owners,
     readable,
     sizes,
+    slices,
     utf8_bytes,
 )
 from countersign.llm.piece_lattice import NO_PIECE, MergeOrder, PieceIndex, best_paths
-from countersign.llm.word_cache import CACHED_SLICE_SIZE, WordCache
+from countersign.llm.word_cache import ID_TYPE, WordCache, cut_ids
 
 _SPACE_MARK = "▁"
+_NOT_UTF8 = b"\xff"
 _PAIR_BITS = 20
+# Large enough that thousands of new words share each step of the search.
+_ENCODED_SLICE = 1 << 21
+_CHARACTERS_AT_ONCE = 1 << 16
 
 
 class PieceModel:
@@ -62,6 +67,7 @@ class PieceModel:
         self._merges = MergeOrder(ids, self._index) if is_bpe else None
         self._byte_ids = np.array([n for n, piece in numbered if piece.type == kinds.BYTE], np.int32)
 
+        self._spaces_lead = not any(_SPACE_MARK in piece.lstrip(_SPACE_MARK) for piece in ids)
         points, lengths = code_points(pa.array(list(ids)))
         self._spanned = np.zeros(1 << _PAIR_BITS, bool)
         self._spanned[_pair_slots(points)[np.diff(owners(lengths)) == 0]] = True
@@ -77,7 +83,7 @@ class PieceModel:
 
     def encode(self, text: Column | str) -> Column:
         """The ids of a whole text, without begin and end marks. Null and empty texts have none."""
-        return apply_kernel(readable(text), "array<int>", self._encoder, CACHED_SLICE_SIZE)
+        return apply_kernel(readable(text), "array<int>", self._encoder, _ENCODED_SLICE)
 
     def decode(self, ids: Column | str) -> Column:
         """The normalised text that the ids spell, so "▁" comes back as a space.
@@ -93,24 +99,34 @@ class PieceModel:
         cache = WordCache(self._encode_words)
 
         def encode(texts: pa.Array) -> pa.Array:
-            normal = pa.array([normalizer.normalize(text) for text in texts.to_pylist()])
-            utf8 = utf8_bytes(normal)
-            opens_character = utf8 & 0xC0 != 0x80
-            opens_character[:1] = False
-            opens_word = np.zeros(len(utf8), bool)
-            opens_word[opens_character] = ~self._spanned[_pair_slots(code_points(normal)[0])]
-            ids, counts = cache.encode(utf8, sizes(normal), opens_word)
-            return as_lists(*self._fuse_unknowns(ids, counts))
+            encoded = cache.encode(map(self._words, map(normalizer.normalize, texts.to_pylist())))
+            counts = np.array(list(map(len, encoded))) // ID_TYPE.itemsize
+            return as_lists(*self._fuse_unknowns(np.frombuffer(b"".join(encoded), ID_TYPE), counts))
 
         return encode
 
-    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        points, lengths = code_points(words)
-        bounds = offsets(lengths)
+    def _words(self, normalized: str) -> list[bytes]:
+        """Cut before each run of space marks, unless the model has pieces of several words."""
+        if not self._spaces_lead:
+            return [normalized.encode()] if normalized else []
+        mark = _SPACE_MARK.encode()
+        parted = normalized.encode().replace(mark, _NOT_UTF8 + mark).replace(mark + _NOT_UTF8, mark)
+        return parted.removeprefix(_NOT_UTF8).split(_NOT_UTF8) if parted else []
+
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        points, word_lengths = code_points(pa.array(words, pa.string()))
+        bounds = offsets(word_lengths)
+        # Scripts without spaces part wherever no piece spans two neighbouring characters.
+        is_cut = np.concatenate([[True], ~self._spanned[_pair_slots(points)], [True]])
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        lengths = np.diff(cuts)
         ending = np.empty(len(points), np.int32)
         for length in np.unique(lengths):
-            places = bounds[:-1][lengths == length] + np.arange(length)[:, None]
-            ending[places] = best_paths(points[places], self._index, self._merges)
+            starts = cuts[:-1][lengths == length]
+            for part in slices(np.full(len(starts), length), _CHARACTERS_AT_ONCE):
+                places = starts[part] + np.arange(length)[:, None]
+                ending[places] = best_paths(points[places], self._index, self._merges)
 
         counts = (ending != NO_PIECE).astype(np.int64)
         if len(self._byte_ids):
@@ -121,7 +137,7 @@ class PieceModel:
             ids[ids == self._index.unknown_id] = self._byte_ids[utf8_bytes(spelled)]
         else:
             ids = ending[ending != NO_PIECE]
-        return ids, np.diff(offsets(counts)[bounds])
+        return cut_ids(ids, offsets(counts)[bounds[1:]])
 
     def _fuse_unknowns(self, ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Unknown characters in a row are one unknown piece."""

@@ -5,18 +5,18 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Callable, Iterator
-from itertools import chain
+from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from countersign.llm.batches import offsets, owners, readable, sizes, slices, utf8_bytes
 from countersign.llm.shipping import shipped
-from countersign.llm.word_cache import CACHED_SLICE_SIZE, WordCache
+from countersign.llm.word_cache import ID_TYPE, WordCache, cut_ids
 
 # How word-level tokenizers prepare text: lower case, white space dropped, and letters apart from
 # punctuation. Only for these is a text's encoding known to be that of its words.
@@ -31,9 +31,10 @@ _WORD_LEVEL_SPLIT = {
     "behavior": "Removed",
     "invert": True,
 }
-_WORD_BYTES_AT_ONCE = 1 << 13
+_END_MARK = "</w>"
+_WORDS_AT_ONCE = 512
 
-Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+Encoder = Callable[[pa.Array], list[bytes]]
 
 
 def cut_into_pieces(
@@ -47,20 +48,14 @@ def cut_into_pieces(
     columns are ignored; no rows give no rows. Only the session's own process needs the file.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    word_level = _is_word_level(json.loads(definition))
+    end = np.array(end_id, ID_TYPE).tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        encode = _word_encoder(tokenizer) if word_level else _text_encoder(tokenizer)
+        encode = _encoder(definition)
         for batch in batches:
-            for part in slices(sizes(batch["text"]), CACHED_SLICE_SIZE):
+            for part in slices(sizes(batch["text"])):
                 doc_ids, texts = batch[part].columns
-                ids, counts = encode(texts)
-                ended = np.insert(ids, offsets(counts)[1:], end_id).astype("<u4")
-                yield _pieces(doc_ids, ended, counts + 1, max_tokens)
+                yield _pieces(doc_ids, [ids + end for ids in encode(texts)], max_tokens)
 
     texts = docs.select("doc_id", readable("text").alias("text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
@@ -68,19 +63,20 @@ def cut_into_pieces(
     return texts.mapInArrow(shipped(cut), columns)
 
 
-def _pieces(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, limit: int) -> pa.RecordBatch:
+def _pieces(doc_ids: pa.Array, encoded: list[bytes], limit: int) -> pa.RecordBatch:
+    counts = np.array(list(map(len, encoded))) // ID_TYPE.itemsize
     piece_counts = -(-counts // limit)
     doc = owners(piece_counts)
     piece = np.arange(len(doc)) - offsets(piece_counts)[doc]
     length = np.minimum(counts[doc] - piece * limit, limit)
-    bounds = pa.py_buffer((offsets(length) * ids.itemsize).astype(np.int32))
+    ids = cut_ids(np.frombuffer(b"".join(encoded), ID_TYPE), np.cumsum(length))
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(doc),
             "piece": piece.astype(np.int32),
             "start": piece * limit,
             "length": length,
-            "ids": pa.Array.from_buffers(pa.binary(), len(doc), [None, bounds, pa.py_buffer(ids)]),
+            "ids": pa.array(ids, pa.binary()),
         }
     )
 
@@ -90,6 +86,7 @@ def _is_word_level(definition: dict) -> bool:
     added = [token["content"].strip("<|>") for token in definition["added_tokens"]]
     return (
         (definition["normalizer"] or {}).get("normalizers") == _WORD_LEVEL_NORMALIZERS
+        and definition["model"].get("end_of_word_suffix") == _END_MARK
         and steps[:1] == [_WORD_LEVEL_SPLIT]
         and [step["type"] for step in steps[1:]] == ["ByteLevel"]
         and not steps[1]["add_prefix_space"]
@@ -98,41 +95,49 @@ def _is_word_level(definition: dict) -> bool:
     )
 
 
-def _text_encoder(tokenizer: Tokenizer) -> Encoder:
-    def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = [_ids(tokenizer, text) for text in texts.to_pylist()]
-        return np.concatenate(ids), np.array([len(own) for own in ids])
-
-    return encode
-
-
-def _word_encoder(tokenizer: Tokenizer) -> Encoder:
-    """Encode each distinct word once, after evening out spellings that have the same ids."""
-    cache = WordCache(lambda words: _tokenize_words(tokenizer, words))
-
-    def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        utf8 = utf8_bytes(texts).copy()
-        opens_word = (utf8 == ord(" ")) | (utf8 == ord("\n"))
-        utf8[opens_word] = ord(" ")
-        # A capital before a combining mark may compose otherwise than its small letter.
-        is_capital = (utf8[1:-1] >= ord("A")) & (utf8[1:-1] <= ord("Z"))
-        utf8[1:-1][opens_word[:-2] & is_capital & (utf8[2:] < 0x80)] += ord("a") - ord("A")
-        after_letter = (utf8[:-1] >= ord("a")) & (utf8[:-1] <= ord("z"))
-        opens_word[1:] |= after_letter & ((utf8[1:] == ord(".")) | (utf8[1:] == ord(",")))
-        return cache.encode(utf8, sizes(texts), opens_word)
-
-    return encode
-
-
-def _tokenize_words(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Encode many words per call, with a 0 after each. A digit is always a token of its own."""
-    parts = slices(sizes(words), _WORD_BYTES_AT_ONCE)
-    passages = (" 0 ".join(chain(words[part].to_pylist(), [""])) for part in parts)
-    ids = np.concatenate([_ids(tokenizer, passage) for passage in passages])
-    zeros = np.flatnonzero(ids == _ids(tokenizer, "0")[0])
-    separators = zeros[np.cumsum(pc.count_substring(words, "0").to_numpy() + 1) - 1]
-    return np.delete(ids, separators), np.diff(separators, prepend=-1) - 1
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> Encoder:
+    """A worker keeps its encoder, with the words it knows, from one task to the next."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    if not _is_word_level(json.loads(definition)):
+        return lambda texts: [_ids(tokenizer, text).tobytes() for text in texts.to_pylist()]
+
+    vocabulary = tokenizer.get_vocab()
+    ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+    ends_word[[number for token, number in vocabulary.items() if token.endswith(_END_MARK)]] = True
+    cache = WordCache(lambda words: _tokenize_words(tokenizer, ends_word, words))
+    return lambda texts: cache.encode(_words(texts))
+
+
+def _words(texts: pa.Array) -> Iterator[list[bytes]]:
+    """Each text's words. Lowering initials and parting stops and commas leaves far fewer distinct."""
+    utf8 = utf8_bytes(texts).copy()
+    is_initial = (utf8[:-2] <= ord(" ")) & (utf8[1:-1] >= ord("A")) & (utf8[1:-1] <= ord("Z"))
+    # A capital before a combining mark may compose otherwise than its small letter.
+    utf8[1:-1][is_initial & (utf8[2:] < 0x80)] += ord("a") - ord("A")
+    after_letter = (utf8[:-1] >= ord("a")) & (utf8[:-1] <= ord("z"))
+    stops = np.flatnonzero(after_letter & ((utf8[1:] == ord(".")) | (utf8[1:] == ord(",")))) + 1
+    spaced = np.insert(utf8, stops, ord(" ")).tobytes()
+    bounds = offsets(sizes(texts))
+    return (spaced[a:b].split() for a, b in pairwise(bounds + np.searchsorted(stops, bounds)))
+
+
+def _tokenize_words(tokenizer: Tokenizer, ends_word: np.ndarray, utf8: list[bytes]) -> list[bytes]:
+    """A call costs as much as a word, so words of letters go in one text and part at end marks."""
+    words, found = list(map(bytes.decode, utf8)), {}
+    of_letters = list(filter(str.isalpha, words))
+    for first in range(0, len(of_letters), _WORDS_AT_ONCE):
+        some = of_letters[first : first + _WORDS_AT_ONCE]
+        ids = _ids(tokenizer, " ".join(some))
+        ends = np.flatnonzero(ends_word[ids]) + 1
+        # Normalising can split a word of letters, as lowering "İ" does.
+        if len(ends) == len(some):
+            found.update(zip(some, cut_ids(ids, ends)))
+    return [found.get(word) or _ids(tokenizer, word).tobytes() for word in words]
 
 
 def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
-    return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
+    return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)

@@ -2,62 +2,43 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Iterable
+from itertools import count, islice, pairwise
 
 import numpy as np
-import pyarrow as pa
 
-from countersign.llm.batches import offsets, ranges
+ID_TYPE = np.dtype("<i4")
 
-# Each slice hashes the known words anew, so slices are larger here than elsewhere.
-CACHED_SLICE_SIZE = 1 << 21
-_MOST_WORDS = 1 << 19
-_MOST_IDS = 1 << 23
+_MOST_WORDS = 1 << 20
+_MOST_BYTES = 1 << 25
 
 
 class WordCache:
-    """One task's words with their ids. It starts afresh when it is full.
+    """Words with their ids as bytes of ``ID_TYPE``. It starts afresh when it is full."""
 
-    ``tokenize`` takes distinct words and returns their ids end to end, and how many each has.
-    """
-
-    def __init__(self, tokenize: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]):
+    def __init__(self, tokenize: Callable[[list[bytes]], list[bytes]]):
         self._tokenize = tokenize
         self._forget()
 
-    def encode(
-        self, utf8: np.ndarray, text_sizes: np.ndarray, opens_word: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of texts whose bytes lie end to end, and how many each text has.
-
-        ``opens_word`` marks the bytes before which the texts may be cut.
-        """
-        text_bounds = offsets(text_sizes)
-        cuts = np.append(opens_word, True)
-        cuts[text_bounds] = True
-        bounds = np.flatnonzero(cuts).astype(np.int32)
-        words = pa.StringArray.from_buffers(
-            len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(utf8)
-        )
-        numbers = self._learn(words)
-        counts = self._counts[numbers]
-        ids = self._ids[ranges(offsets(self._counts)[numbers], counts)]
-        return ids, np.diff(offsets(counts)[np.searchsorted(bounds, text_bounds)])
-
-    def _learn(self, words: pa.Array) -> np.ndarray:
-        """Tokenize the words that are new, and give each word's number in the cache."""
-        if len(self._words) > _MOST_WORDS or len(self._ids) > _MOST_IDS:
+    def encode(self, texts: Iterable[Iterable[bytes]]) -> list[bytes]:
+        """The ids of each text, given as UTF-8 words. All new words are tokenized in one call."""
+        if len(self._ids) > _MOST_WORDS or self._bytes > _MOST_BYTES:
             self._forget()
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = numbered.dictionary
-        if len(self._words) > known:
-            ids, counts = self._tokenize(self._words[known:])
-            self._ids = np.concatenate([self._ids, ids], dtype=np.int32)
-            self._counts = np.concatenate([self._counts, counts])
-        return numbered.indices.to_numpy()[known:]
+        numbered = [list(map(self._numbers.__getitem__, words)) for words in texts]
+        if unknown := len(self._numbers) - len(self._ids):
+            new_words = list(islice(reversed(self._numbers), unknown))[::-1]
+            self._ids += self._tokenize(new_words)
+            self._bytes += sum(map(len, new_words))
+        return [b"".join(map(self._ids.__getitem__, numbers)) for numbers in numbered]
 
     def _forget(self) -> None:
-        self._words = pa.array([], pa.string())
-        self._ids = np.zeros(0, np.int32)
-        self._counts = np.zeros(0, np.int64)
+        self._numbers = defaultdict(count().__next__)
+        self._ids: list[bytes] = []
+        self._bytes = 0
+
+
+def cut_ids(ids: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    """Ids that lie end to end, as the bytes of each run."""
+    data = ids.astype(ID_TYPE).tobytes()
+    return [data[start:end] for start, end in pairwise([0, *(ends * ID_TYPE.itemsize).tolist()])]
