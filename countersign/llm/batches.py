@@ -18,7 +18,8 @@ from countersign.llm.shipping import shipped
 
 Kernel = Callable[[pa.Array], pa.Array]
 
-SLICE_SIZE = 1 << 19
+# Small enough that the arrays of a slice stay in the processor's cache and their memory is reused.
+SLICE_SIZE = 1 << 16
 # An odd multiplier for polynomial hashes modulo 2**64: the bits of the golden ratio.
 HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 

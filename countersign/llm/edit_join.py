@@ -37,6 +37,8 @@ _WIDTH_BITS = 4
 _FLIPS_PER_EDIT = 4
 # A segment that more strings share is spread over several keys, and so over several tasks.
 _STRINGS_PER_KEY = 4096
+# Large enough that hundreds of pairs share each step of the verification.
+_VERIFIED_SLICE = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -114,7 +116,7 @@ class EditJoin:
         def distances(pairs: pa.Array) -> pa.Array:
             strings = pairs.flatten()
             lefts, rights = strings[0::2], strings[1::2]
-            parts = slices(sizes(lefts) + sizes(rights))
+            parts = slices(sizes(lefts) + sizes(rights), _VERIFIED_SLICE)
             return pa.array(np.concatenate([self._banded(lefts[at], rights[at]) for at in parts]))
 
         return apply_kernel(F.array(left, right), "int", lambda: distances)

@@ -29,6 +29,7 @@ from countersign.sources.scratch import materialize
 # The hash of a text tells apart different documents that were given the same id.
 _DOCUMENT = ["doc_id", "text_hash"]
 _PLACE = [*_DOCUMENT, "line"]
+_SPLIT_SLICE = 1 << 20
 _WHITE_SPACE = " \t\r\v\f"
 
 
@@ -80,21 +81,26 @@ def remove_repeated_lines(docs: DataFrame, join: EditJoin = EditJoin()) -> DataF
 def _sketched_lines(docs: DataFrame, join: EditJoin) -> DataFrame:
     """The place, digest and sketch of every line that is not blank."""
 
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sketch(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        split = pc.split_pattern(rows["text"], "\n")
+        lines = pc.ascii_trim(split.flatten(), _WHITE_SPACE)
+        filled = np.flatnonzero(sizes(lines))
+        doc, lines = owners(sizes(split))[filled], lines.take(filled)
+        sketches = [pa.record_batch(join.sketch(lines[part])) for part in slices(sizes(lines))]
+        if sketches:
+            columns = {name: rows[name].take(doc) for name in _DOCUMENT}
+            columns["line"] = (filled - offsets(sizes(split))[doc]).astype(np.int32)
+            columns["digest"] = _digests(lines)
+            together = pa.concat_batches(sketches)
+            yield pa.record_batch(columns | dict(zip(together.column_names, together.columns)))
+
+    def sketch_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(sizes(batch["text"])):
-                split = pc.split_pattern(batch["text"][part], "\n")
-                lines = pc.ascii_trim(split.flatten(), _WHITE_SPACE)
-                filled = np.flatnonzero(sizes(lines))
-                if len(filled):
-                    doc, lines = owners(sizes(split))[filled], lines.take(filled)
-                    columns = {name: batch[name][part].take(doc) for name in _DOCUMENT}
-                    columns["line"] = (filled - offsets(sizes(split))[doc]).astype(np.int32)
-                    columns["digest"] = _digests(lines)
-                    yield pa.record_batch(columns | join.sketch(lines))
+            for part in slices(sizes(batch["text"]), _SPLIT_SLICE):
+                yield from sketch(batch[part])
 
     columns = f"{docs.select(_DOCUMENT).schema.toDDL()}, line int, digest binary, {SKETCH_COLUMNS}"
-    return docs.withColumn("text", readable("text")).mapInArrow(shipped(sketch), columns)
+    return docs.withColumn("text", readable("text")).mapInArrow(shipped(sketch_all), columns)
 
 
 def _digests(lines: pa.Array) -> pa.Array:

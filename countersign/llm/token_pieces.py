@@ -33,6 +33,7 @@ _WORD_LEVEL_SPLIT = {
 }
 _END_MARK = "</w>"
 _WORDS_AT_ONCE = 512
+_ENCODED_SLICE = 1 << 19
 
 Encoder = Callable[[pa.Array], list[bytes]]
 
@@ -53,7 +54,7 @@ def cut_into_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _encoder(definition)
         for batch in batches:
-            for part in slices(sizes(batch["text"])):
+            for part in slices(sizes(batch["text"]), _ENCODED_SLICE):
                 doc_ids, texts = batch[part].columns
                 yield _pieces(doc_ids, [ids + end for ids in encode(texts)], max_tokens)
 
