@@ -26,8 +26,6 @@ from countersign.sources.scratch import materialize
 _DOUBLING_SURCHARGE = 4
 # Peeling only saves work: dead ends that lie deeper are dropped by a later draw.
 _PEELED_LAYERS = 4
-# Below this many edges, a pass costs mostly the time to start it, and further draws come free.
-_CHEAP_PASS_EDGES = 20_000
 _MOST_DRAWS = 32
 _PASSES_BEFORE_LEAPS = 6
 
@@ -87,8 +85,7 @@ def cycle_groups(edges: DataFrame) -> DataFrame:
     cycle and are dropped. The less of the graph is left, the more draws are made side by side.
     """
     remaining = _without_dead_ends(edges)
-    edge_count = remaining.count()
-    budget = max(edge_count, _CHEAP_PASS_EDGES)
+    budget = edge_count = remaining.count()
     groups = [remaining.limit(0).selectExpr("src AS node", "src AS label")]
     draws = range(0)
     while edge_count:

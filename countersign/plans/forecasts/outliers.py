@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from countersign.functions.labels import is_true
-from countersign.functions.reviews import is_active
 from countersign.functions.times import days_between
 from countersign.operators.aggregates import count_by_key
 from countersign.operators.ordered import number_rows
@@ -17,18 +16,18 @@ from countersign.sources.inputs import Inputs, Source
 from countersign.sources.scratch import materialize
 
 _SPANS = {**STAGES, "slip": ("target_deployment_date", "actual_deployment_date")}
-_REASONS_SHOWN = 3
+_SHOWN = ["dsr_id", "model_id", "is_active"]
 
 
 def unusual_reviews(spark: SparkSession, source: Source) -> DataFrame:
-    """Rank all active reviews by how unusual their timing, people and links are, and say why.
+    """Rank all reviews by how unusual their timing, people and links are, and say why.
 
     This is the histogram-based outlier score of Goldstein and Dengel (2012). Each signal is cut
     into bands, and a review earns the logarithm of how much rarer its band is than the commonest.
-    A signal that is not known yet earns nothing. ``reasons`` names those that earned the most.
+    A signal not known yet earns nothing. ``reasons`` names all that earned any, rarest first.
     """
     reviews = materialize(_banded_signals(Inputs(spark, source)))
-    bands = reviews.unpivot(["dsr_id", "model_id"], None, "signal", "band").dropna(subset=["band"])
+    bands = reviews.unpivot(_SHOWN, None, "signal", "band").dropna(subset=["band"])
 
     # Bands double in width, so this has at most 130 rows per signal and can be broadcast.
     commonest = F.max(F.count("*")).over(Window.partitionBy("signal"))
@@ -38,10 +37,10 @@ def unusual_reviews(spark: SparkSession, source: Source) -> DataFrame:
     signals = F.sort_array(F.collect_list(F.struct("rarity", "signal")), asc=False)
     rare = F.filter(signals, lambda signal: signal["rarity"] > 0)
     score = F.aggregate(rare["rarity"], F.lit(0.0), lambda total, rarity: total + rarity)
-    reasons = F.array_join(F.slice(rare["signal"], 1, _REASONS_SHOWN), ",")
+    reasons = F.array_join(rare["signal"], ",")
     scored = (
         bands.join(F.broadcast(rarities), ["signal", "band"])
-        .groupBy("dsr_id", "model_id")
+        .groupBy(_SHOWN)
         .agg(score.alias("score"), reasons.alias("reasons"))
     )
     ranked = number_rows(scored, [F.desc("score"), "dsr_id"], "audit_rank")
@@ -49,21 +48,20 @@ def unusual_reviews(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _banded_signals(tables: Inputs) -> DataFrame:
-    active = tables.reviews.where(is_active())
-    reviews = with_link_counts(active, tables)
+    reviews = with_link_counts(tables.reviews, tables)
     caseloads = {
         "reviewer_caseload": ["dsr_reviewer_id"],
         "same_pair_reviews": ["dsr_submitter_id", "dsr_reviewer_id"],
     }
     for name, people in caseloads.items():
-        reviews = count_by_key(reviews, active, people, name)
+        reviews = count_by_key(reviews, tables.reviews, people, name)
 
     signals = {name: _band(F.col(name)) for name in [*LINK_COUNTS, *caseloads]}
     for name, (start, end) in _SPANS.items():
         signals[f"{name}_days"] = _band(days_between(F.col(start), F.col(end)))
     for name, (one, other) in SEPARATE_DUTIES.items():
         signals[name] = is_true(F.col(one) == F.col(other)).cast("int")
-    return reviews.withColumns(signals).select("dsr_id", "model_id", *signals)
+    return reviews.withColumns(signals).select(*_SHOWN, *signals)
 
 
 def _band(value: Column) -> Column:

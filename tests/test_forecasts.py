@@ -116,3 +116,12 @@ def test_planted_oddities_rank_first_and_are_named(spark, deliver):
     assert [row[1] for row in ranked] == sorted((row[1] for row in ranked), reverse=True)
     first_reasons = {dsr_id: reasons.split(",")[0] for *_, dsr_id, reasons in ranked[:3]}
     assert first_reasons == {1: "whole_days", 2: "reviewer_acknowledges", 3: "associations"}
+
+
+def test_inactive_reviews_are_ranked_too_and_with_all_their_reasons(spark, deliver):
+    roles = ["dsr_submitter_id", "dsr_reviewer_id", "dsr_acknowledge_by"]
+    usual = [review(i, **dict(zip(roles, [1, 2, 3]))) for i in range(2, 40)]
+    odd = review(1, is_active="0", **dict.fromkeys(roles, 9))
+    ranked = sorted(unusual_reviews(spark, deliver(fact_dsr=[odd, *usual])).collect())
+    assert len(ranked) == 39 and (ranked[0].dsr_id, ranked[0].is_active) == (1, "0")
+    assert len(ranked[0].reasons.split(",")) > 3
