@@ -15,6 +15,9 @@ from countersign import plans, streaming
 
 Job = Callable[..., DataFrame]
 
+# Jobs that number their rows by a column and leave the order of ties open: the number, that column.
+OPEN_TIES = {"signoff_report": ("view_id", "dsr_id")}
+
 _JOB_PARAMETERS = ["spark", "source"]
 _SQL_FILES = {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from countersign.functions.times import time_literal
-from countersign.schemas import WIDE_ID
+from countersign.schemas import WIDE_ID, ConstraintViolation
 
 # How rows loaded by a release are stamped: their flag and the system account that creates them.
 STAMPED_FLAG = "Y"
@@ -54,7 +54,9 @@ def update(
 
 
 def upsert(target: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Replace the rows of known keys and insert unknown ones. ``rows`` has each key once."""
+    """Replace the rows of known keys and insert unknown ones, unless ``rows`` repeats a key."""
+    if repeated := rows.groupBy(*keys).count().where(F.col("count") > 1).first():
+        raise ConstraintViolation(f"Refused an upsert with the repeated key {repeated[:-1]}.")
     untouched = target.join(rows.select(*keys), list(keys), "anti").select(target.columns)
     return append_rows(untouched, rows)
 

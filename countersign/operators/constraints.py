@@ -3,22 +3,59 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from countersign.functions.labels import all_labels, listed_labels
+from countersign.functions.labels import all_labels, is_true, listed_labels
 from countersign.functions.text import matches_wholly
 from countersign.functions.times import is_time, parse_time
 from countersign.operators.changes import union_all
-from countersign.schemas import Field, TableSchema
+from countersign.schemas import ConstraintViolation, Field, TableSchema
 
 
-class ConstraintViolation(ValueError):
-    """A load was refused because it breaks a key or lacks a required value."""
+@dataclass(frozen=True)
+class Violations:
+    """What speaks against a write, with the names of the ``broken`` constraints; false if nothing."""
+
+    null_rows: int = 0
+    long_rows: int = 0
+    repeated_keys: int = 0
+    broken: tuple[str, ...] = ()
+
+    def __bool__(self) -> bool:
+        return bool(self.broken)
+
+    def refuse(self, table: str) -> None:
+        """Raise ``ConstraintViolation`` if there are any."""
+        if self:
+            raise ConstraintViolation(f"Refused to change {table}: {self}.")
+
+
+def count_violations(rows: DataFrame, schema: TableSchema, keyed: DataFrame | None) -> Violations:
+    """Check the values in ``rows`` and the keys in ``keyed``, all in one job."""
+    nulls = {f"{f.name} is required": F.col(f.name).isNull() for f in schema.fields if f.required}
+    by_figure = {"null_rows": nulls, "long_rows": _overruns(schema)}
+    rules = nulls | by_figure["long_rows"]
+    tests = rules | {figure: _any(own.values()) for figure, own in by_figure.items()}
+    parts = [rows.agg(*(F.count_if(test).alias(name) for name, test in tests.items()))]
+    if keyed is not None and schema.key:
+        parts.append(duplicate_keys(keyed, schema.key).agg(F.count("*").alias("repeated_keys")))
+    figures = (row.asDict().items() for row in union_all(parts).collect())
+    counts = {name: count for items in figures for name, count in items if count}
+    broken = [rule for rule in rules if counts.pop(rule, 0)]
+    if "repeated_keys" in counts:
+        broken.append(f"{', '.join(schema.key)} is the key")
+    return Violations(**counts, broken=tuple(broken))
+
+
+def is_overlong(schema: TableSchema) -> Column:
+    """Test whether any text of a row exceeds its declared length; never null."""
+    return _any(_overruns(schema).values())
 
 
 def duplicate_keys(
@@ -42,7 +79,7 @@ def duplicate_keys(
 def null_violations(df: DataFrame, schema: TableSchema) -> DataFrame:
     """The rows that lack a required value, with ``missing_columns`` and ``missing_count``."""
     nulls = {field.name: F.col(field.name).isNull() for field in schema.fields if field.required}
-    incomplete = df.where(reduce(operator.or_, nulls.values(), F.lit(False)))
+    incomplete = df.where(_any(nulls.values()))
     return incomplete.withColumns(
         {"missing_columns": listed_labels(nulls), "missing_count": F.size(all_labels(nulls))}
     )
@@ -50,7 +87,7 @@ def null_violations(df: DataFrame, schema: TableSchema) -> DataFrame:
 
 def is_valid(schema: TableSchema) -> Column:
     """Test whether a raw row has all required values, and only text that fits its type."""
-    return ~reduce(operator.or_, _problems(schema).values())
+    return ~_any(_problems(schema).values())
 
 
 def invalid_columns(schema: TableSchema) -> Column:
@@ -91,6 +128,18 @@ def enforce(rows: DataFrame, schema: TableSchema, stored: DataFrame | None = Non
     return rows
 
 
+def _any(tests: Iterable[Column]) -> Column:
+    return reduce(operator.or_, tests, F.lit(False))
+
+
+def _overruns(schema: TableSchema) -> dict[str, Column]:
+    return {
+        f"{f.name} has at most {f.max_length} characters": is_true(F.length(f.name) > f.max_length)
+        for f in schema.fields
+        if f.max_length is not None
+    }
+
+
 def _is_unfit(field: Field) -> Column:
     """Test whether a column holds text that cannot be read as its type; never null."""
     text = F.col(field.name)

@@ -79,13 +79,14 @@ def deploy_unretried_failures(spark: SparkSession, source: Source) -> DataFrame:
     """List failing files that lie at or behind their version's cursor, so will never run again.
 
     A normal deployment moves past a failure, and the next success overwrites its message. The rows
-    of these files are missing from their targets although the state may read as a success.
+    of these files are missing from their targets although the state may read as a success. A
+    version that the ledger lacks has the cursor that a run would start from.
     """
     tables = Inputs(spark, source)
     failing = with_outcome(runnable_files(tables.release_files)).where("failed")
     order = FileOrder.TEXT
     return (
-        join_summary(failing, current_ledger(tables.targets), TARGET_VERSION, "inner")
+        join_summary(failing, current_ledger(tables.targets), TARGET_VERSION)
         .where(order.rank(F.col("prefix")) <= order.cursor_rank(F.col("last_executed")))
         .select("file_id", *TARGET_VERSION, "file_name", "last_executed", "message")
     )

@@ -12,7 +12,7 @@ from countersign.functions.releases import prefix_number, release_of
 from countersign.operators.joins import join_summary
 from countersign.operators.ordered import number_rows
 from countersign.plans.deployment.control import START_CURSOR, delivered_ledger
-from countersign.plans.deployment.manifest import runnable_files, with_outcome
+from countersign.plans.deployment.manifest import runnable_files
 from countersign.schemas import DEPLOY_LEDGER
 from countersign.sources.inputs import Inputs, Source
 from countersign.sources.scratch import materialize
@@ -146,8 +146,8 @@ def advance_cursors(marked: DataFrame) -> DataFrame:
 def plan_run(
     files: DataFrame, cursors: DataFrame, order: FileOrder, on_error: OnError
 ) -> DataFrame:
-    """The pending files, each with its outcome and whether the run applies it."""
-    outcomes = with_outcome(pending_files(files, cursors, order)).select(
-        *TARGET_VERSION, "file_id", "file_name", "prefix", "rank", "failed", "message"
+    """The pending ones among files with an outcome, and whether the run applies each."""
+    outcomes = pending_files(files, cursors, order).select(
+        *TARGET_VERSION, "file_id", "folder", "file_name", "prefix", "rank", "failed", "message"
     )
     return mark_applied(outcomes, on_error)

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from countersign.functions.releases import version_token
 from countersign.functions.times import clock_text
 from countersign.operators import changes, constraints
 from countersign.operators.aggregates import count_by_key
 from countersign.operators.ordered import number_rows
 from countersign.plans.deployment import manifest, planning
 from countersign.plans.deployment.control import INITIAL_STATE, ControlTables
+from countersign.plans.deployment.deliveries import Delivery, FolderDelivery, TableDelivery
 from countersign.plans.deployment.planning import TARGET_VERSION, FileOrder, OnError
 from countersign.schemas import BATCH_ROW, DEPLOY_STATE, TARGET_USERS, TARGETS
 from countersign.session import run_together
@@ -19,6 +21,8 @@ from countersign.sources.scratch import materialize, output_folder
 from countersign.sources.stored import StoredTable, open_run
 
 _REQUESTS = TARGETS.pick("target_id", "requested_version")
+# Stored with each user row, to tell which file it came from.
+_ORIGIN = ["folder", "prefix"]
 
 
 def deploy_version(
@@ -35,8 +39,9 @@ def deploy_version(
     """
     tables = Inputs(spark, source)
     deployment = Deployment(spark, output_folder(spark, output_dir))
-    outcome = deployment.run(tables, requested)
-    deployment.report_problems(tables, outcome)
+    delivery = TableDelivery(tables.release_files)
+    outcome = deployment.run(tables.targets, delivery, requested)
+    deployment.report_problems(delivery, outcome)
     return outcome.select("target_id", "found", *INITIAL_STATE, "files_run")
 
 
@@ -47,9 +52,9 @@ def deploy_stop_on_error(
     requested: str | DataFrame | None = None,
 ) -> DataFrame:
     """Deploy in numeric order, holding each cursor before the first failure so a rerun retries."""
-    order = FileOrder.NUMERIC
+    tables, order = Inputs(spark, source), FileOrder.NUMERIC
     deployment = Deployment(spark, output_folder(spark, output_dir), order, OnError.STOP)
-    return deployment.run(Inputs(spark, source), requested).select(
+    return deployment.run(tables.targets, TableDelivery(tables.release_files), requested).select(
         "target_id",
         order.cursor_rank(F.col("start_cursor")).alias("start_cursor"),
         order.cursor_rank(F.coalesce("end_cursor", "start_cursor")).alias("end_cursor"),
@@ -67,27 +72,78 @@ def deploy_load_rows(
     Each target's ``user_id`` counts on from its last one without gaps, in the order of the files
     and of their rows. Failed files load nothing, and rejected rows use no key.
     """
+    tables = Inputs(spark, source)
     deployment = Deployment(spark, output_folder(spark, output_dir))
-    deployment.run(Inputs(spark, source))
-    return deployment.users.read()
+    deployment.run(tables.targets, TableDelivery(tables.release_files))
+    return deployment.users.read().select(TARGET_USERS.columns)
 
 
 def deploy_ledger_upsert(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
-    """Record a run that the targets carried out themselves, and return the updated ledger.
+    """Deploy the requested versions, and return the ledger that this leaves.
 
-    The cursors move but no rows are loaded. ``action`` tells whether an entry was updated,
-    inserted or kept.
+    ``action`` tells whether the run updated, inserted or kept an entry.
     """
+    tables = Inputs(spark, source)
     deployment = Deployment(spark, output_folder(spark, output_dir))
-    outcome = deployment.run(Inputs(spark, source), load_rows=False)
+    outcome = deployment.run(tables.targets, TableDelivery(tables.release_files))
     action = F.when(F.col("in_ledger"), "updated").otherwise("inserted")
     actions = outcome.where(F.col("files_run") > 0).select(*TARGET_VERSION, action.alias("action"))
     ledger = deployment.control.ledger.read().withColumn("last_executed", F.lower("last_executed"))
     return ledger.join(actions, TARGET_VERSION, "left").fillna({"action": "kept"})
 
 
+def deploy_two_versions(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
+    """Deploy the requested version, then the target's greatest other one, then the first again.
+
+    This rehearses a switch and its way back. Returns, per target and ``run_no``, the state, ledger
+    and keys that the run leaves; no file runs twice and no key repeats.
+    """
+    tables = Inputs(spark, source)
+    deployment = Deployment(spark, output_folder(spark, output_dir))
+    delivery = TableDelivery(tables.release_files)
+    versions = manifest.versioned_files(delivery.manifest).select(TARGET_VERSION).distinct()
+    others = (
+        versions.join(tables.targets, "target_id")
+        .where(~F.col("version_no").eqNullSafe(F.lower("requested_version")))
+        .groupBy("target_id")
+        .agg(F.max("version_no").alias("requested_version"))
+    )
+    summaries = []
+    for run_no, requested in enumerate([None, materialize(others), None], start=1):
+        outcome = deployment.run(tables.targets, delivery, requested)
+        summaries.append(_run_summary(outcome, deployment.control.ledger.read(), run_no))
+    return changes.union_all(summaries)
+
+
+def deploy_folders(
+    spark: SparkSession,
+    root: str,
+    targets: DataFrame,
+    output_dir: str | None = None,
+    requested: str | DataFrame | None = None,
+    file_format: str = "json",
+    **options: str,
+) -> DataFrame:
+    """Deploy from the data files in the version folders under ``root``; see ``FolderDelivery``.
+
+    ``targets`` has the columns of the targets table. Misnamed files and missing versions are stored
+    as reports. Returns the user rows loaded so far, each with the ``folder`` and ``prefix`` that it
+    came from and the ``ledger_cursor`` of that version.
+    """
+    deployment = Deployment(spark, output_folder(spark, output_dir))
+    delivery = FolderDelivery(spark, root, file_format, **options)
+    deployment.report_problems(delivery, deployment.run(targets, delivery, requested))
+    ledger = deployment.control.ledger.read().withColumnRenamed("last_executed", "ledger_cursor")
+    users = deployment.users.read().withColumn("version_no", F.lower(version_token(F.col("folder"))))
+    return users.join(ledger, TARGET_VERSION, "left").select(
+        *TARGET_USERS.key, *_ORIGIN, *BATCH_ROW.columns, "ledger_cursor"
+    )
+
+
 class Deployment:
     """The tables of one fleet in one folder, and the runs that change them.
 
@@ -115,38 +171,37 @@ class Deployment:
         self.missing_versions = StoredTable(spark, folder, "missing_versions")
 
     def run(
-        self, tables: Inputs, requested: str | DataFrame | None = None, load_rows: bool = True
+        self, targets: DataFrame, delivery: Delivery, requested: str | DataFrame | None = None
     ) -> DataFrame:
         """Carry out one run. Returns each target's new state and the run's figures for it."""
         self._require_same_order()
-        self.control.enrol(tables.targets)
+        self.control.enrol(targets)
         run = open_run(self.runs, self.control.state)
         resumed = self.runs.has(run)
-        self.runs.append(self._starting_points(tables, requested), run)
+        self.runs.append(self._starting_points(_requests(targets, requested), delivery), run)
         starts = self.runs.read_labelled(run)
 
         found = starts.where("found")
-        plan = planning.plan_run(tables.release_files, found, self.order, self.on_error)
-        loads = F.col("applied") & ~F.col("failed") & F.lit(load_rows)
+        plan = planning.plan_run(delivery.manifest, found, self.order, self.on_error)
+        loads = F.col("applied") & ~F.col("failed")
         self.run_files.append(plan.withColumn("loads_rows", loads), run)
         files = self.run_files.read_labelled(run)
 
-        outcome = _new_state(starts, planning.advance_cursors(files))
         loading = files.where("loads_rows")
         if resumed and not self.users.has(run):
-            _require_present(loading, tables.release_files)
-        if load_rows or not loading.isEmpty():
-            self._load_rows(tables.release_files, loading, starts, run)
-            outcome = _with_last_identity(outcome, self.users.read_labelled(run))
+            _require_present(loading, delivery.manifest)
+        self._load_rows(delivery, loading, starts, run)
+        state = _new_state(starts, planning.advance_cursors(files))
+        outcome = materialize(_with_last_identity(state, self.users.read_labelled(run)))
         self._record(outcome, run)
         return outcome
 
-    def report_problems(self, tables: Inputs, outcome: DataFrame) -> None:
+    def report_problems(self, delivery: Delivery, outcome: DataFrame) -> None:
         """Store the misnamed files, and the requests of a run that had no folder."""
         unmet = outcome.where(~F.col("found")).select(_REQUESTS.columns).dropna()
         run_together(
             self.spark,
-            lambda: self.misnamed_files.replace(manifest.misnamed_files(tables.release_files)),
+            lambda: self.misnamed_files.replace(delivery.misnamed()),
             lambda: self.missing_versions.replace(unmet),
         )
 
@@ -156,27 +211,24 @@ class Deployment:
         if self.runs.exists() and not self.runs.read().where(other_order).isEmpty():
             raise ValueError(f"Earlier runs in this folder did not use {self.order.value} order.")
 
-    def _starting_points(self, tables: Inputs, requested: str | DataFrame | None) -> DataFrame:
-        requests = _requests(tables.targets, requested)
+    def _starting_points(self, requests: DataFrame, delivery: Delivery) -> DataFrame:
         state = self.control.state.read().join(requests, "target_id", "left")
         cursors = planning.resume_cursors(state, self.control.ledger.read())
-        available = manifest.versioned_files(tables.release_files)
+        available = manifest.versioned_files(delivery.manifest)
         counted = count_by_key(cursors, available, TARGET_VERSION, "files_in_version")
         return counted.withColumns(
             {"found": F.col("files_in_version") > 0, "file_order": F.lit(self.order.value)}
         )
 
     def _load_rows(
-        self, release_files: DataFrame, loading: DataFrame, starts: DataFrame, run: str
+        self, delivery: Delivery, loading: DataFrame, starts: DataFrame, run: str
     ) -> None:
-        contents = loading.join(release_files.select("file_id", "batch_rows"), "file_id")
-        rows = materialize(
-            manifest.batch_elements(contents, "target_id", "file_id", "file_name", "rank")
-        )
-        refused = constraints.rejected(rows.drop("rank"), BATCH_ROW)
+        files = loading.select("target_id", "file_id", "file_name", *_ORIGIN, "rank")
+        rows = materialize(delivery.rows_of(files))
+        refused = constraints.rejected(rows.drop("prefix", "rank"), BATCH_ROW)
         run_together(
             self.spark,
-            lambda: self.users.append(_keyed(constraints.accepted(rows, BATCH_ROW), starts), run),
+            lambda: self.users.append(_keyed(rows, delivery.row_order(), starts), run),
             lambda: self.rejected_rows.append(refused, run),
         )
 
@@ -215,19 +267,44 @@ def _new_state(starts: DataFrame, progress: DataFrame) -> DataFrame:
     return changes.update(started, moved_on, where=F.col("found"))
 
 
-def _keyed(rows: DataFrame, starts: DataFrame) -> DataFrame:
-    numbered = number_rows(rows, [*planning.run_order(), "row_no"], "place", ["target_id"])
+def _keyed(rows: DataFrame, order: list[Column | str], starts: DataFrame) -> DataFrame:
+    numbered = number_rows(constraints.accepted(rows, BATCH_ROW), order, "place", ["target_id"])
     return (
         numbered.join(starts.select("target_id", "last_identity"), "target_id")
         .withColumn("user_id", F.zeroifnull("last_identity") + F.col("place"))
-        .select(TARGET_USERS.columns)
+        .select(*TARGET_USERS.columns, *_ORIGIN)
     )
 
 
 def _with_last_identity(state: DataFrame, loaded: DataFrame) -> DataFrame:
-    last_keys = loaded.groupBy("target_id").agg(F.max("user_id").alias("last_key"))
+    last_keys = loaded.groupBy("target_id").agg(
+        F.max("user_id").alias("last_key"), F.count("*").alias("rows_loaded")
+    )
     return (
         state.join(last_keys, "target_id", "left")
         .withColumn("last_identity", F.coalesce("last_key", "last_identity"))
         .drop("last_key")
+        .fillna(0, ["rows_loaded"])
+    )
+
+
+def _run_summary(outcome: DataFrame, ledger: DataFrame, run_no: int) -> DataFrame:
+    logged = ledger.withColumnRenamed("last_executed", "ledger_cursor")
+    described = outcome.join(logged, TARGET_VERSION, "left")
+    texts = ["previous_version", "current_version", "last_executed", "ledger_cursor"]
+    return (
+        count_by_key(described, ledger, ["target_id"], "ledger_entries")
+        .withColumns({name: F.lower(name) for name in texts})
+        .select(
+            "target_id",
+            F.lit(run_no).alias("run_no"),
+            "version_no",
+            "found",
+            *INITIAL_STATE,
+            "files_run",
+            "ledger_entries",
+            "ledger_cursor",
+            "rows_loaded",
+            F.zeroifnull("last_identity").alias("last_identity"),
+        )
     )

@@ -11,9 +11,8 @@ from countersign.operators.ordered import number_rows
 from countersign.plans.reports import signoff
 from countersign.schemas import REVIEWS
 from countersign.sources.inputs import Inputs, Source
-from countersign.sources.views import publish_view
-
-COVERAGE_VIEW = "review_coverage"
+from countersign.sources.publishing import publish_lasting
+from countersign.sources.scratch import output_folder
 
 
 def typed_reviews(spark: SparkSession, source: Source) -> DataFrame:
@@ -57,11 +56,16 @@ def numbered_coverage(spark: SparkSession, source: Source) -> DataFrame:
     return number_rows(review_coverage(spark, source), ["dsr_id", "model_id"], "row_no")
 
 
-def publish_review_coverage(spark: SparkSession, source: Source) -> DataFrame:
-    """Publish the covered models with their names as the view ``review_coverage``."""
-    tables = Inputs(spark, source)
-    named = signoff.covered_models(tables).join(tables.models, "model_id", "left")
-    return publish_view(named.select("dsr_id", "model_id", "model_name"), COVERAGE_VIEW)
+def publish_review_coverage(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the covered models with their names as the lasting view ``review_coverage``.
+
+    It follows those of its tables that ``output_dir`` holds, and reads the others from the input.
+    """
+    folder = output_folder(spark, output_dir)
+    (view,) = publish_lasting(Inputs(spark, source), folder, signoff.COVERAGE)
+    return spark.table(view)
 
 
 def active_associations(spark: SparkSession, source: Source) -> DataFrame:

@@ -89,5 +89,5 @@ def combined_user_names(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _looked_up(tables: Inputs, *names: str) -> DataFrame:
-    found = report.look_up_tasks(tables.tasks, tables).withColumns(report.subject_columns())
+    found = tables.read(report.LOOKUPS).selectExpr("*", *report.LOOKED_UP_COLUMNS)
     return found.select("task_id", "generic_type", *names)

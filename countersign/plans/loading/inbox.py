@@ -43,12 +43,13 @@ def load_reviews(spark: SparkSession, source: Source, output_dir: str | None = N
     folder = output_folder(spark, output_dir)
     reviews = open_review_table(tables, folder)
     journal = StoredTable(spark, folder, "review_loads")
-    insert_records(tables.inbox, reviews, journal, StoredTable(spark, folder, REFUSED_TABLE))
+    quarantine = StoredTable(spark, folder, REFUSED_TABLE)
+    insert_records(tables.inbox, reviews, journal, quarantine)
 
-    outcomes = journal.read().select("record_id", "outcome", F.col("key").alias("dsr_id"))
-    is_loaded = F.col("outcome") == "loaded"
-    loaded = outcomes.where(is_loaded).join(reviews.read().select(REVIEW_RECORD.columns), "dsr_id")
-    return union_all([outcomes.where(~is_loaded).drop("dsr_id"), loaded])
+    refused = quarantine.read().select("record_id", "outcome")
+    admitted = journal.read().where(F.col("outcome") == "loaded").join(refused, "record_id", "anti")
+    loaded = admitted.selectExpr("record_id", "outcome", "key AS dsr_id")
+    return union_all([refused, loaded.join(reviews.read().select(REVIEW_RECORD.columns), "dsr_id")])
 
 
 def merge_review_changes(
@@ -67,11 +68,8 @@ def merge_review_changes(
         lambda: open_review_table(tables, folder),
         lambda: StoredTable(spark, folder, INVALID_TABLE).append_missing(invalid, ["record_id"]),
     )
-    changed = materialize(review_changes(reviews.read(), tables.inbox))
-    reviews.upsert(changed.where("differs").drop("action", "differs"), REVIEWS.key)
-
+    actions = merge_records(tables.inbox, reviews)
     merged = reviews.read().select(REVIEW_RECORD.columns)
-    actions = changed.select("dsr_id", "action")
     return merged.join(actions, "dsr_id", "left").fillna({"action": "kept"})
 
 
@@ -116,7 +114,8 @@ def insert_records(
 ) -> None:
     """Decide the records that ``journal`` has not seen, and append each to where it belongs."""
     run = open_run(journal, reviews)
-    if not journal.has(run):
+    resumed = journal.has(run)
+    if not resumed:
         unseen = journal.missing(inbox, ["record_id"])
         if journal.exists() and unseen.isEmpty():
             return
@@ -124,8 +123,21 @@ def insert_records(
     decided = journal.read_labelled(run)
     is_loaded = F.col("outcome") == "loaded"
     quarantine.append(decided.where(~is_loaded).drop("key"), run)
-    loaded = decided.where(is_loaded).select(REVIEW_RECORD.columns)
-    reviews.append(constraints.accepted(loaded, REVIEW_RECORD), run)
+    loaded = decided.where(is_loaded)
+    if resumed:
+        # Another job may have stored some of these ids while the run was stopped.
+        taken = reviews.read().select(F.col("dsr_id").alias("key"))
+        overtaken = loaded.join(taken, "key", "semi").withColumn("outcome", F.lit("exists"))
+        quarantine.append_missing(overtaken.drop("key"), ["record_id"])
+        loaded = loaded.join(taken, "key", "anti")
+    reviews.append(constraints.accepted(loaded.select(REVIEW_RECORD.columns), REVIEW_RECORD), run)
+
+
+def merge_records(inbox: DataFrame, reviews: StoredTable) -> DataFrame:
+    """Write the reviews that the inbox changes. Returns the ``action`` for each id that it wins."""
+    changed = materialize(review_changes(reviews.read(), inbox))
+    reviews.upsert(changed.where("differs").drop("action", "differs"), REVIEWS.key)
+    return changed.select("dsr_id", "action")
 
 
 def newest_records(inbox: DataFrame) -> DataFrame:

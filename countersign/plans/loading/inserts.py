@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from countersign.functions.times import SNAPSHOT_TIME
 from countersign.operators import changes, constraints, keys
 from countersign.plans.deployment.manifest import batch_elements
-from countersign.schemas import BATCH_ROW, PLATFORM_LINKS, TARGET_USERS, TableSchema
+from countersign.schemas import BATCH_ROW, PLATFORM_LINKS, TARGET_USERS, USERS, TableSchema
 from countersign.sources.inputs import Inputs, Source
 from countersign.sources.scratch import output_folder
 from countersign.sources.stored import StoredTable
 
+_log = logging.getLogger(__name__)
+
 MODEL_LINK_TABLE = "model_links"
 STAGING_TABLE = "staged_users"
 
@@ -59,12 +63,24 @@ def stage_batch_rows(
     return table.read()
 
 
-def users_with_delivered_people(spark: SparkSession, source: Source) -> DataFrame:
-    """Extend the user table by each name in the release files, under ids that count on."""
+def users_with_delivered_people(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
+    """Extend the stored user table by each name in the release files, under ids that count on.
+
+    A later run appends only the names that no earlier run has, and changes no id.
+    """
     tables = Inputs(spark, source)
+    table = StoredTable(spark, output_folder(spark, output_dir), USERS.name)
+    table.create_if_absent(tables.users)
+    stored, name = table.read(), ["last_name", "first_name"]
     delivered = constraints.accepted(batch_elements(tables.release_files), BATCH_ROW)
-    people = delivered.select("last_name", "first_name").distinct()
-    return keys.append_with_identity(tables.users, people, "user_id", people.columns)
+    added_before = stored.join(tables.users, "user_id", "anti")
+    people = delivered.select(name).distinct().join(added_before, name, "anti")
+    keyed = keys.assign_keys(people, "user_id", name, start=keys.next_key(stored, "user_id"))
+    if not keyed.isEmpty():
+        table.append(keyed)
+    return table.read()
 
 
 def stamped_platform_links(
@@ -76,7 +92,15 @@ def stamped_platform_links(
 
 
 def create_typed_table(table: StoredTable, schema: TableSchema, rows: DataFrame) -> bool:
-    """Create a table with 24-digit ids if it is absent, refusing rows that break its schema."""
+    """Create a table with 24-digit ids if it is absent, unless a key or required column is broken.
+
+    Existing rows with overlong text are taken over as they are, with a warning.
+    """
     if table.exists():
         return False
-    return table.replace(changes.align(constraints.enforce(rows, schema), schema.widened().struct))
+    found = constraints.count_violations(rows, schema, keyed=rows)
+    if found.null_rows or found.repeated_keys:
+        found.refuse(schema.name)
+    if found:
+        _log.warning("%s takes over %d rows against %s", schema.name, found.long_rows, found.broken)
+    return table.replace(changes.align(rows, schema.widened().struct))

@@ -7,28 +7,27 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countersign import schemas
 from countersign.operators.changes import stamp_audit, union_all
 from countersign.plans.loading import maintenance
 from countersign.plans.loading.inserts import create_typed_table
-from countersign.plans.reports.signoff import publish_signoff_report
-from countersign.plans.reports.tasks import publish_task_report
+from countersign.plans.reports import signoff, tasks
 from countersign.session import run_together
-from countersign.sources.inputs import Inputs, Source
+from countersign.sources.inputs import SCHEMAS, Inputs, Source
+from countersign.sources.publishing import publish_lasting
 from countersign.sources.scratch import output_folder
 from countersign.sources.stored import StoredTable
 
-# The tables of the release, under the names of the inputs that they are first loaded from.
-RELEASE_TABLES = {
-    "reviews": schemas.REVIEWS,
-    "associations": schemas.ASSOCIATIONS,
-    "platform_links": schemas.PLATFORM_LINKS,
-    "child_links": schemas.CHILD_LINKS,
-    "statuses": schemas.STATUSES,
-    "task_types": schemas.TASK_TYPES,
-    "implementations": schemas.IMPLEMENTATIONS,
-    "submissions": schemas.SUBMISSIONS,
-}
+# The tables of the release, by the inputs that they are first loaded from.
+RELEASE_TABLES = (
+    "reviews",
+    "associations",
+    "platform_links",
+    "child_links",
+    "statuses",
+    "task_types",
+    "implementations",
+    "submissions",
+)
 
 
 def install_signoff_release(
@@ -52,9 +51,9 @@ class SignoffRelease:
 
     def __init__(self, inputs: Inputs, folder: str):
         self.inputs = inputs
+        self.folder = folder
         self.tables = {
-            role: StoredTable(inputs.spark, folder, schema.name)
-            for role, schema in RELEASE_TABLES.items()
+            role: StoredTable(inputs.spark, folder, SCHEMAS[role].name) for role in RELEASE_TABLES
         }
 
     def install(self, loaded_at: str | None = None) -> list[str]:
@@ -62,10 +61,8 @@ class SignoffRelease:
         named = self.inputs.statuses.dropna(subset=["dsr_status"])
         sources = self.inputs.replace(statuses=stamp_audit(named, loaded_at))
         creations = {
-            f"create {schema.name}": partial(
-                create_typed_table, self.tables[role], schema, getattr(sources, role)
-            )
-            for role, schema in RELEASE_TABLES.items()
+            f"create {table.name}": partial(create_typed_table, table, SCHEMAS[role], sources[role])
+            for role, table in self.tables.items()
         }
         # The label keeps a later install from marking implementations that were added since.
         alterations = {
@@ -83,11 +80,8 @@ class SignoffRelease:
         return done
 
     def publish_reports(self) -> None:
-        """Publish both reports over the installed tables, and the inputs for all others."""
-        installed = {role: table.read() for role, table in self.tables.items()}
-        tables = self.inputs.replace(**installed)
-        publish_signoff_report(tables)
-        publish_task_report(tables)
+        """Publish both reports as lasting views over the installed tables and the other inputs."""
+        publish_lasting(self.inputs, self.folder, signoff.REPORT, tasks.REPORT)
 
     def summary(self) -> DataFrame:
         """One row per installed table, as read back."""

@@ -13,6 +13,7 @@ from countersign.operators import changes
 from countersign.operators.joins import join_summary
 from countersign.plans.reports.signoff import with_status
 from countersign.schemas import ASSOCIATIONS, IMPLEMENTATIONS, SUBMISSIONS, TableSchema
+from countersign.sources.checked import Update
 from countersign.sources.inputs import Inputs, Source
 from countersign.sources.scratch import materialize, output_folder
 from countersign.sources.stored import StoredTable
@@ -76,10 +77,12 @@ def update_where(
 ) -> DataFrame:
     """Update the stored associations that meet a condition; by default, retire finished old ones.
 
-    The condition and the assigned values are SQL expressions over the table's columns.
+    The condition and the assigned values are SQL expressions over the table's columns. An update
+    that would break the key, a required column or a length limit is refused whole.
     """
     table = _open(ASSOCIATIONS, Inputs(spark, source).associations, output_dir)
-    table.update({name: F.expr(value) for name, value in assignments.items()}, F.expr(condition))
+    values = {name: F.expr(value) for name, value in assignments.items()}
+    Update(values, F.expr(condition)).attempt(table, ASSOCIATIONS, None).refuse(table.name)
     return table.read()
 
 

@@ -7,11 +7,7 @@ from pyspark.sql import functions as F
 
 from countersign.functions.reviews import is_open_task
 from countersign.plans.reports import signoff, tasks
-from countersign.sources.inputs import Inputs, Source
-from countersign.sources.views import publish_view
-
-# The sign-off report without view_id, for readers that would pay for a sort they do not use.
-UNNUMBERED_SIGNOFF_VIEW = "signoff_report_rows"
+from countersign.sources.inputs import Source
 
 
 def model_overview(spark: SparkSession, source: Source) -> DataFrame:
@@ -20,13 +16,12 @@ def model_overview(spark: SparkSession, source: Source) -> DataFrame:
     Each is counted once however many report rows repeat it. A model that only one report has gets
     zeros for the other.
     """
-    tables = Inputs(spark, source)
-    publish_view(signoff.signoff_rows(tables).select(*signoff.COLUMNS), UNNUMBERED_SIGNOFF_VIEW)
-    tasks.publish_task_report(tables)
+    signoff.signoff_report(spark, source)
+    tasks.task_report(spark, source)
 
     # Each report row names two things to count. Listing them side by side lets one pass over the
     # reports, and one removal of repeats, serve all six counts.
-    from_reviews = spark.table(UNNUMBERED_SIGNOFF_VIEW).select(
+    from_reviews = spark.table(signoff.VIEW_NAME).select(
         "model_id",
         _mentions(
             ("review", "dsr_id", F.col("mrm_acknowledgement") == "Y"),

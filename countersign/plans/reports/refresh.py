@@ -2,39 +2,57 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from countersign.functions.labels import is_true
 from countersign.operators.keys import next_key
 from countersign.plans.loading.inbox import review_changes
-from countersign.plans.reports.signoff import COLUMNS, VIEW_NAME, numbered_signoff_rows
+from countersign.plans.reports.signoff import COLUMNS, VIEW_NAME, signoff_rows
 from countersign.schemas import WIDE_ID
+from countersign.session import run_together
 from countersign.sources.inputs import Inputs, Source
 from countersign.sources.scratch import materialize, output_folder
 from countersign.sources.stored import StoredTable
 
+# Per review, a digest of the row from which its stored report rows were built.
+IMAGE_TABLE = "signoff_report_images"
+
+_BY_REVIEW = ("reviews", "associations", "platform_links", "child_links")
+
 
 def signoff_report_refresh(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Apply the delivered review changes to a stored sign-off report, and say what changed.
 
-    The report is stored first if ``output_dir`` has none. Returns one row per review whose rows
-    differ, so a second refresh returns none and writes nothing.
+    The report is stored first if ``output_dir`` has none. Reviews are compared with what the
+    stored rows were built from, so one that changes back is refreshed too. Returns one row per
+    review whose rows differ; a second refresh returns none and writes nothing.
     """
-    tables = Inputs(spark, source)
-    report = StoredTable(spark, output_folder(spark, output_dir), VIEW_NAME)
+    tables, folder = Inputs(spark, source), output_folder(spark, output_dir)
+    report, images = StoredTable(spark, folder, VIEW_NAME), StoredTable(spark, folder, IMAGE_TABLE)
     if not report.exists():
-        first = numbered_signoff_rows(tables)
-        report.replace(first.withColumn("model_id", F.col("model_id").cast(WIDE_ID)))
+        images.replace(_images(tables.reviews))
+        report.replace(signoff_rows(tables).withColumn("model_id", F.col("model_id").cast(WIDE_ID)))
+    elif not images.exists():
+        images.replace(report.read().selectExpr("dsr_id", "string(NULL) AS image").distinct())
 
-    # Associations hold 64-bit review ids, so a review with a longer id cannot have a report row.
-    changed = review_changes(tables.reviews, tables.inbox).where("differs")
-    changed = changed.withColumn("dsr_id", F.col("dsr_id").try_cast("bigint"))
-    return refresh_report(report, materialize(changed.dropna(subset=["dsr_id"])), tables)
+    reviews = _merged_reviews(tables)
+    compared = _images(reviews).join(images.read().toDF("dsr_id", "shown"), "dsr_id", "full")
+    stale = materialize(compared.where(~is_true(F.col("image") == F.col("shown"))).drop("shown"))
+    if stale.isEmpty():
+        return compare_reports(*[report.read().limit(0)] * 2)
+    # Forget these images first, so that after a stop the reviews are stale whatever they become.
+    images.upsert(stale.select("dsr_id"), ["dsr_id"])
+    differences = refresh_report(report, stale.select("dsr_id"), tables.replace(reviews=reviews))
+    images.upsert(stale.dropna(), ["dsr_id"], removed=stale.where(F.col("image").isNull()))
+    return differences
 
 
-def refresh_report(report: StoredTable, reviews: DataFrame, tables: Inputs) -> DataFrame:
+def refresh_report(report: StoredTable, ids: DataFrame, tables: Inputs) -> DataFrame:
     """Rebuild the stored rows of these reviews only, and write those of the ones that differ.
 
     Rebuilt rows get new ``view_id`` values after the greatest stored one. The numbers stay unique
@@ -42,16 +60,13 @@ def refresh_report(report: StoredTable, reviews: DataFrame, tables: Inputs) -> D
     """
 
     def of_these_reviews(df: DataFrame) -> DataFrame:
-        return df.join(reviews.select("dsr_id"), "dsr_id", "semi")
+        return df.join(ids, "dsr_id", "semi")
 
-    affected = tables.replace(
-        reviews=reviews,
-        associations=of_these_reviews(tables.associations),
-        platform_links=of_these_reviews(tables.platform_links),
-        child_links=of_these_reviews(tables.child_links),
-    )
+    narrowing = (partial(materialize, of_these_reviews(tables[role])) for role in _BY_REVIEW)
+    affected = tables.replace(**dict(zip(_BY_REVIEW, run_together(tables.spark, *narrowing))))
     stored = report.read()
-    rebuilt = numbered_signoff_rows(affected, start=next_key(stored, "view_id"))
+    view_id = F.col("view_id") + (next_key(stored, "view_id") - 1)
+    rebuilt = materialize(signoff_rows(affected).withColumn("view_id", view_id))
     differences = materialize(compare_reports(of_these_reviews(stored), rebuilt))
     if not differences.isEmpty():
         report.upsert(
@@ -78,3 +93,16 @@ def compare_reports(old: DataFrame, new: DataFrame) -> DataFrame:
         F.sum(after - F.least(before, after)).alias("rows_added"),
     )
     return totals.where(F.col("rows_removed") + F.col("rows_added") > 0)
+
+
+def _merged_reviews(tables: Inputs) -> DataFrame:
+    # Associations hold 64-bit review ids, so a review with a longer id cannot have a report row.
+    changed = review_changes(tables.reviews, tables.inbox).where("differs")
+    changed = changed.withColumn("dsr_id", F.col("dsr_id").try_cast("bigint"))
+    changed = materialize(changed.dropna(subset=["dsr_id"]).select(tables.reviews.columns))
+    return changed.unionByName(tables.reviews.join(changed, "dsr_id", "anti"))
+
+
+def _images(reviews: DataFrame) -> DataFrame:
+    row = F.to_json(F.struct(*(F.col(name).cast("string").alias(name) for name in reviews.columns)))
+    return reviews.select("dsr_id", F.md5(row).alias("image"))

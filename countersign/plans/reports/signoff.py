@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countersign.functions.labels import first_label, yes_no
 from countersign.functions.reviews import (
+    ACTIVE,
+    AWAITING_ACKNOWLEDGEMENT,
+    COMPLETE,
+    IN_PROGRESS_STATUSES,
     in_progress,
     is_active,
     is_approved,
@@ -14,11 +20,23 @@ from countersign.functions.reviews import (
     platform_name,
 )
 from countersign.operators.joins import pad_children
-from countersign.operators.ordered import number_rows
 from countersign.sources.inputs import Inputs, Source
-from countersign.sources.views import publish_view
+from countersign.sources.views import View, publish_view, sql_literals
 
 VIEW_NAME = "signoff_report"
+COVERAGE = View.load("review_coverage", Path(__file__).with_name("coverage_view.sql"))
+REPORT = View.load(
+    VIEW_NAME,
+    Path(__file__).with_name("signoff_view.sql"),
+    covered=COVERAGE.sql,
+    active=sql_literals(ACTIVE),
+    in_progress=sql_literals(*IN_PROGRESS_STATUSES),
+    approved=sql_literals(AWAITING_ACKNOWLEDGEMENT, COMPLETE),
+    complete=sql_literals(COMPLETE),
+    # Chunks grow with the root of their group, which balances their number against their size,
+    # until they hold about 4,096 rows.
+    chunks="ceil(greatest(sqrt(count(*)) / 4, count(*) / 4096)) AS chunks",
+)
 
 # The report's columns after view_id, in order.
 COLUMNS = (
@@ -63,7 +81,7 @@ def signoff_report(spark: SparkSession, source: Source) -> DataFrame:
     An active review has one row for each covered model, qualifying association, platform link and
     user row of the person reviewing it. Equal rows stay, and ``view_id`` counts 1..N by review.
     """
-    return publish_signoff_report(Inputs(spark, source))
+    return publish_view(signoff_rows(Inputs(spark, source)), VIEW_NAME)
 
 
 def reviews_missing_from_report(spark: SparkSession, source: Source) -> DataFrame:
@@ -98,26 +116,9 @@ def reviews_missing_from_report(spark: SparkSession, source: Source) -> DataFram
     return explained.select("dsr_id", "model_id", reason.alias("reason")).dropna(subset=["reason"])
 
 
-def publish_signoff_report(tables: Inputs) -> DataFrame:
-    """Build and number the report over any set of tables, and publish it."""
-    return publish_view(numbered_signoff_rows(tables), VIEW_NAME)
-
-
 def signoff_rows(tables: Inputs) -> DataFrame:
-    """The report without ``view_id``. Unlike the numbered report, it costs nothing until read."""
-    return _with_review_columns(_combinations(tables), tables).select(*COLUMNS)
-
-
-def numbered_signoff_rows(tables: Inputs, start: int = 1) -> DataFrame:
-    """The whole report, with ``view_id`` counting from ``start``.
-
-    The order within a review is fixed too, so numbers repeat from run to run, and a review with
-    very many rows is spread over many tasks.
-    """
-    order = ["dsr_id", "association_id", "model_id", "platform_link_id", "dsr_reviewer_name"]
-    numbered = number_rows(_combinations(tables), order, "row_no")
-    view_id = (F.col("row_no") + (start - 1)).alias("view_id")
-    return _with_review_columns(numbered, tables).select(view_id, *COLUMNS)
+    """The report over any set of tables. It costs nothing until read, nor does an unread number."""
+    return tables.read(REPORT)
 
 
 def covered_models(tables: Inputs) -> DataFrame:
@@ -197,38 +198,6 @@ def with_submission(reviews: DataFrame, tables: Inputs) -> DataFrame:
     return reviews.join(submissions, "source_id", "left")
 
 
-def _combinations(tables: Inputs) -> DataFrame:
-    """The report's rows without the review's own columns.
-
-    Those hold long texts, so they join only after the links are multiplied out and sorted.
-    """
-    reviews = with_reviewer_name(tables.reviews.where(is_active()), tables)
-    return (
-        qualifying_associations(reviews, tables)
-        .join(tables.models, "model_id", "left")
-        .join(review_platforms(tables), "dsr_id")
-        .select(
-            "dsr_id",
-            "model_id",
-            "model_name",
-            "association_id",
-            "entity_type",
-            "entity_id",
-            "association_date",
-            "is_source",
-            "entity_in_progress",
-            "platform_link_id",
-            "production_platform",
-            "dsr_reviewer_name",
-        )
-    )
-
-
-def _with_review_columns(rows: DataFrame, tables: Inputs) -> DataFrame:
-    reviews = with_status(tables.reviews.where(is_active()), tables).withColumns(approval_flags())
-    return rows.join(reviews.drop("model_id").withColumnsRenamed(REVIEW_HEADINGS), "dsr_id")
-
-
 def _is_source() -> Column:
     same_model = F.col("model_id") == F.col("submission_model_id")
     return same_model & (F.col("entity_id") == F.col("source_id"))

@@ -2,50 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import partial
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countersign.functions.labels import first_label, is_true
+from countersign.functions.labels import first_label
 from countersign.functions.reviews import SIGNOFF_TASK
 from countersign.functions.text import shown_name
 from countersign.operators.aggregates import distinct_list
-from countersign.operators.joins import join_summary
-from countersign.operators.lookups import Route, resolve, resolved
+from countersign.operators.lookups import Route
 from countersign.sources.inputs import Inputs, Source
-from countersign.sources.views import publish_view
+from countersign.sources.views import View, publish_view, sql_literals
 
 VIEW_NAME = "task_report"
 
-# The report's columns, in order.
-COLUMNS = (
-    "start_date",
-    "end_date",
-    "due_date",
-    "generic_id",
-    "generic_type",
-    "tool_id",
-    "status",
-    "task_type_id1",
-    "tool_type",
-    "workflow_name",
-    "workflow_type",
-    "task_type_name",
-    "task_recipient",
-    "timeline_days",
-    "task_type_desc",
-    "user_id",
-    "assigned_user",
-    "role_type_code",
-    "task_user_status",
-    "task_id",
-    "task_type_id",
-    "task_user_id",
-    "tool_name",
-    "model_id",
-    "mrf_source_id",
-    "mrf_source_type",
-)
-
 # Values of generic_type, by what the task is about. Tasks of any other type are about a model.
 TOOL_TYPES = ("CUS", "CUS Submission")
 TOOL_CHANGE = "CUS CR"
@@ -63,12 +36,69 @@ NO_SUBJECT = "N/A"
 _MISREAD_TYPES = (TOOL_CHANGE, ATTESTATION, MIDC)
 _TYPES_WITH_SUBJECT = (*TOOL_TYPES, *_MISREAD_TYPES, TOOL_ACTION, SUBMISSION_ITEM, SIGNOFF_TASK)
 
-_SUBJECT = "subject"
-_SECOND_LOOKUP = "second_lookup"
-_TOOL_VALUES = {"tool_name": "tool_name", "model_id": "model_id"}
-_MODEL_VALUES = {"tool_name": "model_name", "model_id": "model_id"}
-_CYCLE_VALUES = {"tool_name": "cycle_name"}
-_ORIGIN_VALUES = {"mrf_source_id": "ref_id", "mrf_source_type": "ref_type"}
+# The kind of inventory item that a task of each type points to first, and then.
+_SUBJECT_KINDS = {
+    **dict.fromkeys([*TOOL_TYPES, TOOL_CHANGE], "cus"),
+    TOOL_ACTION: "cus_rai",
+    ATTESTATION: "attestation",
+    MIDC: "midc",
+    SUBMISSION_ITEM: "oi",
+}
+_SECOND_KINDS = {**dict.fromkeys(_MISREAD_TYPES, "model"), **ORIGIN_KINDS}
+
+
+def _branches(kinds: Mapping[str, str]) -> str:
+    return " ".join(f"WHEN {sql_literals(key)} THEN '{kind}'" for key, kind in kinds.items())
+
+
+def _found(lookup: str, column: str) -> str:
+    """A looked-up value. An ambiguous key fails here, so one that no row uses does no harm."""
+    complaint = f"printf('A lookup found several rows with %s_id %s.', {lookup}_kind, {lookup}_id)"
+    return f"if({lookup}_match.copies > 1, raise_error({complaint}), {lookup}_match.item.{column})"
+
+
+LOOKUPS = View.load(
+    "task_lookups",
+    Path(__file__).with_name("task_lookup_view.sql"),
+    tool_action=sql_literals(TOOL_ACTION),
+    misread=sql_literals(*_MISREAD_TYPES),
+    subject_kinds=_branches(_SUBJECT_KINDS),
+    second_kinds=_branches(_SECOND_KINDS),
+)
+# The report's last four columns, over the rows of LOOKUPS.
+LOOKED_UP_COLUMNS = (
+    f"if(tool_id IS NOT NULL OR generic_type IN ({sql_literals(*_TYPES_WITH_SUBJECT)}), "
+    f"{_found('subject', 'item_name')}, {sql_literals(NO_SUBJECT)}) AS tool_name",
+    f"if(generic_type IN ({sql_literals(*_MISREAD_TYPES)}), "
+    f"{_found('second', 'model_id')}, {_found('subject', 'model_id')}) AS model_id",
+    f"if(second_kind != 'model', {_found('second', 'ref_id')}, NULL) AS mrf_source_id",
+    f"if(second_kind != 'model', {_found('second', 'ref_type')}, NULL) AS mrf_source_type",
+)
+
+# The two sides of the report that do not depend on the assignments.
+DESCRIBED_TASKS = View(
+    "described_tasks",
+    "SELECT t.*, y.task_type_id AS task_type_id1, y.* EXCEPT (task_type_id) "
+    f"FROM ({LOOKUPS.sql}) t JOIN {{task_types}} y ON y.task_type_id = t.task_type_id",
+)
+ASSIGNEE_NAMES = View(
+    "assignee_names",
+    f"SELECT user_id, array_join(sort_array(collect_set(name)), '{NAME_SEPARATOR}') assigned_user "
+    "FROM (SELECT user_id, coalesce(display_name, last_name || ' ' || first_name) name FROM {users}) "
+    "WHERE name IS NOT NULL GROUP BY user_id",
+)
+
+_report_over = partial(
+    View.load,
+    VIEW_NAME,
+    Path(__file__).with_name("task_view.sql"),
+    looked_up_columns=", ".join(LOOKED_UP_COLUMNS),
+)
+REPORT = _report_over(described_tasks=DESCRIBED_TASKS.sql, assignee_names=ASSIGNEE_NAMES.sql)
+# The report for callers who have computed those two sides already.
+REPORT_FROM_SIDES = _report_over(
+    described_tasks="TABLE {described_tasks}", assignee_names="TABLE {assignee_names}"
+)
 
 
 def task_report(spark: SparkSession, source: Source) -> DataFrame:
@@ -77,7 +107,7 @@ def task_report(spark: SparkSession, source: Source) -> DataFrame:
     It has one row per assignment, copies included, that has a user, a known task and a known task
     type. Reading it fails if a row's inventory lookup finds several items with one kind and id.
     """
-    return publish_task_report(Inputs(spark, source))
+    return publish_view(task_rows(Inputs(spark, source)), VIEW_NAME)
 
 
 def task_model_misroutes(spark: SparkSession, source: Source) -> DataFrame:
@@ -124,23 +154,9 @@ def assignments_missing_from_report(spark: SparkSession, source: Source) -> Data
     )
 
 
-def publish_task_report(tables: Inputs) -> DataFrame:
-    """Build the report over any set of tables, and publish it."""
-    return publish_view(task_rows(tables), VIEW_NAME)
-
-
 def task_rows(tables: Inputs) -> DataFrame:
-    """The report's rows. Inventory items are looked up once per task, not per assignment."""
-    types = tables.task_types.withColumn("task_type_id1", F.col("task_type_id"))
-    tasks = look_up_tasks(tables.tasks, tables)
-    staffed = tables.assignments.dropna(subset=["user_id"])
-    return (
-        join_summary(staffed, assignee_names(tables.users), ["user_id"])
-        .join(tasks, "task_id")
-        .join(types, "task_type_id")
-        .withColumns(subject_columns())
-        .select(*COLUMNS)
-    )
+    """The report over any set of tables."""
+    return tables.read(REPORT)
 
 
 def user_names(users: DataFrame) -> DataFrame:
@@ -155,36 +171,17 @@ def assignee_names(users: DataFrame) -> DataFrame:
     return user_names(users).groupBy("user_id").agg(names.alias("assigned_user"))
 
 
-def look_up_tasks(tasks: DataFrame, tables: Inputs) -> DataFrame:
-    """Find the inventory items that tasks point to; ``subject_columns`` reads the matches.
-
-    No task needs more than two items, its subject and either its origin or a misread model, so
-    two joins serve all the routes.
-    """
-    with_subject = resolve(tasks, _subject_routes(tables), _SUBJECT, "task_id")
-    return resolve(with_subject, _second_routes(tables), _SECOND_LOOKUP, "task_id")
-
-
-def subject_columns() -> dict[str, Column]:
-    """The report's four looked-up columns, over the result of ``look_up_tasks``."""
-    has_no_subject = F.col("tool_id").isNull() & ~is_true(_is_type(*_TYPES_WITH_SUBJECT))
-    misread_model = F.when(_is_type(*_MISREAD_TYPES), resolved(_SECOND_LOOKUP, "model_id"))
-    return {
-        "tool_name": F.when(has_no_subject, NO_SUBJECT).otherwise(resolved(_SUBJECT, "tool_name")),
-        "model_id": misread_model.otherwise(resolved(_SUBJECT, "model_id")),
-        **{name: resolved(_SECOND_LOOKUP, name) for name in _ORIGIN_VALUES},
-    }
-
-
 def model_route(tables: Inputs) -> Route:
     """From a task to the model that ``tool_id`` names."""
-    return Route("tool_id", tables.models, "model_id", _MODEL_VALUES)
+    values = {"tool_name": "model_name", "model_id": "model_id"}
+    return Route("tool_id", tables.models, "model_id", values)
 
 
 def tool_action_route(tables: Inputs) -> Route:
     """From a task through the action that ``generic_id`` names to that action's tool."""
     bridge = tables.tool_actions.join(tables.tools, "cus_id", "left")
-    return Route("generic_id", bridge, "cus_rai_id", _TOOL_VALUES, _is_type(TOOL_ACTION))
+    values = {"tool_name": "tool_name", "model_id": "model_id"}
+    return Route("generic_id", bridge, "cus_rai_id", values, _is_type(TOOL_ACTION))
 
 
 def first_submission_models(tables: Inputs) -> DataFrame:
@@ -199,27 +196,5 @@ def first_submission_models(tables: Inputs) -> DataFrame:
     )
 
 
-def _subject_routes(tables: Inputs) -> list[Route]:
-    firsts = first_submission_models(tables)
-    attestations = tables.attestation_cycles
-    return [
-        Route("tool_id", tables.tools, "cus_id", _TOOL_VALUES, _is_type(*TOOL_TYPES, TOOL_CHANGE)),
-        tool_action_route(tables),
-        Route("tool_id", attestations, "cycle_id", _CYCLE_VALUES, _is_type(ATTESTATION)),
-        Route("tool_id", tables.midc_cycles, "cycle_id", _CYCLE_VALUES, _is_type(MIDC)),
-        Route("tool_id", firsts, "submission_id", _MODEL_VALUES, _is_type(SUBMISSION_ITEM)),
-        model_route(tables),
-    ]
-
-
-def _second_routes(tables: Inputs) -> list[Route]:
-    misread = _is_type(*_MISREAD_TYPES)
-    routes = [Route("tool_id", tables.models, "model_id", {"model_id": "model_id"}, misread)]
-    for task_type, kind in ORIGIN_KINDS.items():
-        items = tables.raised_items.where(F.col("kind") == kind)
-        routes.append(Route("generic_id", items, "item_id", _ORIGIN_VALUES, _is_type(task_type)))
-    return routes
-
-
 def _is_type(*task_types: str) -> Column:
     return F.col("generic_type").isin(*task_types)

@@ -77,15 +77,9 @@ def review_backlog_daily(
             F.count_if(F.col("event") == CLOSED).alias("closed"),
         )
     )
-    # Each year of the period adds up the daily totals until its end, and reports its own days.
-    years = F.sequence(F.year(F.greatest(day, first)), F.year(last))
-    backlog = F.sum(F.col("opened") - F.col("closed")).over(Window.partitionBy("year").orderBy(day))
-    return (
-        daily.withColumn("year", F.explode(years))
-        .withColumn("backlog", backlog)
-        .where((day >= first) & (F.year(day) == F.col("year")))
-        .drop("year")
-    )
+    # One row per day is few enough for a single window.
+    backlog = F.sum(F.col("opened") - F.col("closed")).over(Window.orderBy(day))
+    return daily.withColumn("backlog", backlog).where(day >= first)
 
 
 def concurrent_reviews(spark: SparkSession, source: Source) -> DataFrame:

@@ -10,6 +10,10 @@ from pyspark.sql import types as T
 WIDE_ID = T.DecimalType(24, 0)
 
 
+class ConstraintViolation(ValueError):
+    """A write was refused because it breaks a key, a required column or a length limit."""
+
+
 @dataclass(frozen=True)
 class Field:
     """A column with the rules that Parquet cannot enforce. Lengths are in code points."""
@@ -260,6 +264,18 @@ BATCH_ROW = TableSchema(
     ),
 )
 
+# One row of a data file in a version folder: whom it is for, and its place among that target's rows.
+FOLDER_ROW = TableSchema(
+    "folder_row",
+    key=(),
+    fields=(
+        _id("target_id", required=True),
+        _id("file_id"),
+        Field("row_no", T.IntegerType()),
+        *BATCH_ROW.fields,
+    ),
+)
+
 RELEASE_FILES = TableSchema(
     "release_files",
     key=("file_id",),

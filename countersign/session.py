@@ -29,12 +29,26 @@ _STARTUP_SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session, or join the running one. Without ``master``, spark-submit decides."""
+    """Start a session that splits hot join keys, or join the running one.
+
+    Without ``master``, spark-submit decides.
+    """
     builder = SparkSession.builder.appName("countersign")
     builder = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    set_defaults(spark, SKEW_SETTINGS)
+    return spark
+
+
+def sibling_session(spark: SparkSession) -> SparkSession:
+    """A new session with the same settings. It shares the catalog, but no temporary view."""
+    sibling = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            sibling.conf.set(name, value)
+    return sibling
 
 
 def is_local(spark: SparkSession) -> bool:

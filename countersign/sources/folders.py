@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +18,20 @@ def literal_path(path: str) -> str:
 
 def list_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted; none if its folder does not exist."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
+    return sorted(status.getPath().toString() for status in _matches(spark, pattern))
+
+
+def any_path(spark: SparkSession, pattern: str) -> bool:
+    """Tell whether anything matches a glob pattern."""
+    return len(_matches(spark, pattern)) > 0
+
+
+def locate(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's file system for a path, and its own form of that path."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
+def _matches(spark: SparkSession, pattern: str) -> Sequence:
+    file_system, path = locate(spark, pattern)
+    return file_system.globStatus(path) or []

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +10,71 @@ from pyspark.sql import functions as F
 
 from countersign import schemas
 from countersign.schemas import TableSchema
-from countersign.session import SKEW_SETTINGS, set_defaults
 from countersign.sources.folders import ANY_FILE_AGE, literal_path
+from countersign.sources.views import View
+
+
+@dataclass(frozen=True)
+class Part:
+    """The records of one ``kind`` in the inventory or the codes, under names of their own."""
+
+    table: str
+    kind: str
+    columns: tuple[str, ...]
+
+    def of(self, tables: Inputs) -> DataFrame:
+        return tables[self.table].where(F.col("kind") == self.kind).selectExpr(*self.columns)
+
+    def subquery(self, relation: str) -> str:
+        return f"(SELECT {', '.join(self.columns)} FROM {relation} WHERE kind = '{self.kind}')"
+
+
+# The parts that views read.
+PARTS = {
+    "models": Part("inventory", "model", ("item_id AS model_id", "item_name AS model_name")),
+    "submissions": Part(
+        "inventory", "submission", ("item_id AS submission_id", "model_id", "submission_status")
+    ),
+    "implementations": Part(
+        "inventory",
+        "implementation",
+        ("item_id AS fact_impl_sys_id", "sys_id", "ait", "item_name AS non_ait_platform", "pre_dsr"),
+    ),
+    "statuses": Part("codes", "dsr_status", ("code_id AS dsr_status_id", "code_name AS dsr_status")),
+    "systems": Part("codes", "system", ("code_id AS sys_id", "code_name AS system_name")),
+    "task_types": Part(
+        "codes",
+        "task_type",
+        (
+            "code_id AS task_type_id",
+            "tool_type",
+            "workflow_type",
+            "workflow_name",
+            "code_name AS task_type_name",
+            "task_recipient",
+            "timeline_days",
+            "task_type_desc",
+            "is_computed",
+        ),
+    ),
+}
+
+# How the inputs that jobs keep a copy of are declared there.
+SCHEMAS = {
+    "reviews": schemas.REVIEWS,
+    "associations": schemas.ASSOCIATIONS,
+    "platform_links": schemas.PLATFORM_LINKS,
+    "child_links": schemas.CHILD_LINKS,
+    "tasks": schemas.TASKS,
+    "assignments": schemas.ASSIGNMENTS,
+    "users": schemas.USERS,
+    "inventory": schemas.INVENTORY,
+    "codes": schemas.CODES,
+    "statuses": schemas.STATUSES,
+    "task_types": schemas.TASK_TYPES,
+    "implementations": schemas.IMPLEMENTATIONS,
+    "submissions": schemas.SUBMISSIONS,
+}
 
 
 class Inputs:
@@ -18,8 +82,7 @@ class Inputs:
 
     Any table can be given as a DataFrame instead, as in ``Inputs(spark, folder, reviews=df)``.
     A table is opened on first use, so a job needs only those that it reads. The inventory and the
-    codes hold several kinds of records; each kind is offered as a table of its own. Opening the
-    inputs also turns on the splitting of hot join keys, unless the session has its own settings.
+    codes hold several kinds of records; each kind is offered as a table of its own.
     """
 
     def __init__(self, spark: SparkSession, source: Source | None = None, **given: DataFrame):
@@ -28,7 +91,6 @@ class Inputs:
             raise ValueError(f"Unknown input tables {unknown}; choose from {known}.")
         if isinstance(source, Inputs):
             source, given = source._folder, source._given | given
-        set_defaults(spark, SKEW_SETTINGS)
         self.spark = spark
         self._folder = source
         self._given = given
@@ -38,9 +100,24 @@ class Inputs:
         """The same inputs with some tables taken from elsewhere."""
         return Inputs(self.spark, self, **given)
 
+    def __getitem__(self, name: str) -> DataFrame:
+        return getattr(self, name)
+
+    def read(self, view: View) -> DataFrame:
+        """A view's rows over these tables."""
+        return view.over(self.spark, self.__getitem__)
+
+    def is_given(self, name: str) -> bool:
+        """Tell whether a table was given as a DataFrame."""
+        return name in self._given
+
+    def location(self, schema: TableSchema) -> str:
+        """The pattern for one table's files in the folder."""
+        return self._path(f"{schema.name}.parquet")
+
     def scan(self, schema: TableSchema) -> DataFrame:
         """Read one table from the folder."""
-        return self.spark.read.schema(schema.struct).parquet(self._path(f"{schema.name}.parquet"))
+        return self.spark.read.schema(schema.struct).parquet(self.location(schema))
 
     def stream(self, schema: TableSchema, batch_bytes: int) -> DataFrame:
         """Read one table's files as they arrive in the folder, about ``batch_bytes`` at a time."""
@@ -99,13 +176,11 @@ class Inputs:
 
     @cached_property
     def models(self) -> DataFrame:
-        return self._items("model").selectExpr("item_id AS model_id", "item_name AS model_name")
+        return PARTS["models"].of(self)
 
     @cached_property
     def submissions(self) -> DataFrame:
-        return self._items("submission").selectExpr(
-            "item_id AS submission_id", "model_id", "submission_status"
-        )
+        return PARTS["submissions"].of(self)
 
     @cached_property
     def submission_models(self) -> DataFrame:
@@ -114,13 +189,7 @@ class Inputs:
 
     @cached_property
     def implementations(self) -> DataFrame:
-        return self._items("implementation").selectExpr(
-            "item_id AS fact_impl_sys_id",
-            "sys_id",
-            "ait",
-            "item_name AS non_ait_platform",
-            "pre_dsr",
-        )
+        return PARTS["implementations"].of(self)
 
     @cached_property
     def tools(self) -> DataFrame:
@@ -147,18 +216,15 @@ class Inputs:
 
     @cached_property
     def statuses(self) -> DataFrame:
-        return self._codes("dsr_status").selectExpr(
-            "code_id AS dsr_status_id", "code_name AS dsr_status"
-        )
+        return PARTS["statuses"].of(self)
 
     @cached_property
     def systems(self) -> DataFrame:
-        return self._codes("system").selectExpr("code_id AS sys_id", "code_name AS system_name")
+        return PARTS["systems"].of(self)
 
     @cached_property
     def task_types(self) -> DataFrame:
-        names = {"code_id": "task_type_id", "code_name": "task_type_name"}
-        return self._codes("task_type").withColumnsRenamed(names).select(schemas.TASK_TYPES.columns)
+        return PARTS["task_types"].of(self)
 
     def _path(self, name: str) -> str:
         if self._folder is None:
@@ -171,9 +237,6 @@ class Inputs:
     def _cycles(self, kind: str) -> DataFrame:
         return self._items(kind).selectExpr("item_id AS cycle_id", "item_name AS cycle_name")
 
-    def _codes(self, kind: str) -> DataFrame:
-        return self.codes.where(F.col("kind") == kind)
-
 
 # What a job reads: the folder of the input tables, or inputs that were put together by hand.
 Source = str | Inputs

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from countersign.session import is_local
-from countersign.sources.folders import literal_path
+from countersign.sources.folders import literal_path, locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -31,7 +33,21 @@ def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     planner true sizes and column pruning for what follows.
     """
     spark = spark or df.sparkSession
+    return _written(df, spark, scratch_folder(spark, "table"))
+
+
+@contextmanager
+def materialized(df: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the written rows are removed when the ``with`` block ends."""
     folder = scratch_folder(spark, "table")
+    try:
+        yield _written(df, spark, folder)
+    finally:
+        file_system, own_folder = locate(spark, folder)
+        file_system.delete(own_folder, True)
+
+
+def _written(df: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
     df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(literal_path(folder))
 

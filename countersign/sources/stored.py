@@ -9,8 +9,10 @@ and a DataFrame read earlier stays valid. Each table must have one writer at a t
 from __future__ import annotations
 
 import logging
+import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +22,7 @@ from pyspark.sql.types import DataType, StructType
 from countersign.operators import changes
 from countersign.operators.joins import join_summary
 from countersign.sources.folders import list_paths, literal_path
+from countersign.sources.views import FolderCatalog
 
 _log = logging.getLogger(__name__)
 
@@ -27,6 +30,8 @@ _FULL, _APPEND, _UPSERT = "full", "append", "upsert"
 _MARKER = "_SUCCESS"
 # The extra column of an upsert's rows: which upsert it is, and whether the row removes its key.
 _CHANGE = "_change"
+# Looking up keys reads at most this many ranges of the table.
+_KEY_RANGES = 32
 
 
 @dataclass(frozen=True)
@@ -54,6 +59,7 @@ class StoredTable:
         self.name = name
         self.path = f"{folder}/{name}"
         self.max_upserts = max_upserts
+        self._catalog = FolderCatalog(spark, folder)
         self._schemas: dict[int, StructType] = {}
 
     def exists(self) -> bool:
@@ -91,13 +97,32 @@ class StoredTable:
     def missing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows whose key the table lacks. The key's first column must be a number.
 
-        Only that column's range in ``rows`` is read, so Parquet skips the files of older ids.
+        Only the ranges of that column which ``rows`` touch are read, so Parquet skips the files in
+        between, even if one old id comes with many new ones.
         """
         if not self.exists():
             return rows
-        lowest, highest = rows.agg(F.min(keys[0]), F.max(keys[0])).first()
-        nearby = self.read().where(F.col(keys[0]).between(lowest, highest))
-        return rows.join(nearby, list(keys), "anti")
+        return rows.join(self.read().where(_near_keys(rows, keys[0])), list(keys), "anti")
+
+    def expose(self) -> str:
+        """Enter the table into Spark's catalog as a view, and return its qualified name.
+
+        From then on every write points that view at the new state, so views over it stay current.
+        """
+        writes = self._current()
+        columns, selects = self._struct(writes[-1]).names, []
+        for write in writes:
+            schema = self._schema(write)
+            files = self._catalog.add_files(f"{self.name}_{write.number}", write.pattern, schema)
+            listed = (f"`{name}`" if name in schema.names else f"NULL `{name}`" for name in columns)
+            select = f"SELECT {', '.join(listed)} FROM {files}"
+            if write.kind == _UPSERT:
+                same = " AND ".join(f"old.`{key}` <=> new.`{key}`" for key in _upsert_keys(schema))
+                earlier = " UNION ALL ".join(selects)
+                selects = [f"SELECT * FROM ({earlier}) old ANTI JOIN {files} new ON {same}"]
+                select += f" WHERE NOT {_CHANGE}.removes"
+            selects.append(select)
+        return self._catalog.define(self.name, " UNION ALL ".join(selects))
 
     def create_if_absent(self, rows: DataFrame) -> bool:
         """Create the table with these first rows, but leave an existing one alone."""
@@ -192,8 +217,14 @@ class StoredTable:
         return reader.parquet(*(write.pattern for write in writes))
 
     def _write(self, rows: DataFrame, kind: str, label: str | None) -> bool:
-        if self.has(label):
-            return False
+        is_new = not self.has(label)
+        if is_new:
+            self._write_folder(rows, kind, label)
+        if self._catalog.has(self.name):
+            self.expose()
+        return is_new
+
+    def _write_folder(self, rows: DataFrame, kind: str, label: str | None) -> None:
         # Unfinished folders keep their numbers, so a retry never meets the files of a stop.
         started = list_paths(self.spark, f"{literal_path(self.path)}/[0-9]*")
         number = _Write.at(started[-1]).number + 1 if started else 1
@@ -202,7 +233,6 @@ class StoredTable:
         writer.parquet(folder)
         self._schemas[number] = rows.schema
         _log.info("Wrote %s", folder)
-        return True
 
 
 def open_run(journal: StoredTable, written_last: StoredTable) -> str:
@@ -219,6 +249,16 @@ def open_run(journal: StoredTable, written_last: StoredTable) -> str:
     return f"{journal.name}-{len(runs) + 1}"
 
 
+def _near_keys(rows: DataFrame, key: str) -> Column:
+    """A test that holds for the keys in ``rows``, and fails in the wide gaps between them."""
+    extent = [F.min(key), F.max(key)]
+    lowest, highest = rows.agg(*extent).fillna(0).first()
+    stretch = F.width_bucket(key, F.lit(float(lowest)), F.lit(float(highest)), _KEY_RANGES - 1)
+    touched = rows.groupBy(stretch).agg(*extent).collect()
+    tests = (F.col(key).between(first, last) for _, first, last in touched)
+    return reduce(operator.or_, tests, F.lit(False))
+
+
 def _upsert_keys(schema: StructType) -> list[str]:
     return schema[_CHANGE].metadata["keys"]
 

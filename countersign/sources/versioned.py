@@ -1,12 +1,27 @@
-"""Data files that are delivered in version folders: ``<root>/version-X.Y.Z/<file>``."""
+"""Data files that are delivered in version folders: ``<root>/version-X.Y.Z/<file>``.
+
+Folder names match in any case. Spark cannot read a file whose name begins with an underscore or a
+dot, so such files are reported instead of being passed over.
+"""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from countersign.sources.folders import ANY_FILE_AGE, list_paths, literal_path
+from countersign.sources.folders import ANY_FILE_AGE, any_path, list_paths, literal_path
+
+_HIDDEN_NAME = "{[_.]*,*._COPYING_}"
+# The markers and checksums that writers leave beside their files.
+_BOOKKEEPING = re.compile(r"/(_SUCCESS|\.[^/]*\.crc)$")
+_FILE_STATUS = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+class HiddenFiles(ValueError):
+    """A version folder holds files that Spark would leave out because of their names."""
 
 
 def read_version_folders(
@@ -20,11 +35,10 @@ def read_version_folders(
     """Read the files of one version or of all, tagging rows with ``folder`` and ``source_file``.
 
     Only the matching folders are listed. A row that does not parse fails the read, unless the
-    ``options`` name another ``mode``.
+    ``options`` name another ``mode``. Raises ``HiddenFiles`` if a file could not be read.
     """
-    folders = _folder_pattern(root, version)
-    reader = spark.read.format(file_format).schema(struct).option("mode", "FAILFAST")
-    return _tagged(reader.options(**options).load([folders] if list_paths(spark, folders) else []))
+    folders = _version_folders(spark, root, version)
+    return read_folders(spark, root, file_format, struct, folders, **options)
 
 
 def stream_version_folders(
@@ -37,12 +51,50 @@ def stream_version_folders(
 ) -> DataFrame:
     """Like ``read_version_folders``, as a stream of the files that arrive."""
     reader = spark.readStream.format(file_format).schema(struct)
-    reader = reader.options(mode="FAILFAST", maxFileAge=ANY_FILE_AGE)
-    return _tagged(reader.options(**options).load(_folder_pattern(root, version)))
+    reader = reader.options(mode="FAILFAST", maxFileAge=ANY_FILE_AGE).options(**options)
+    return _tagged(reader.load(f"{literal_path(root)}/{_version_folders(spark, root, version)}"))
+
+
+def read_folders(
+    spark: SparkSession,
+    root: str,
+    file_format: str,
+    struct: StructType | str,
+    folders: str = "*",
+    **options: str,
+) -> DataFrame:
+    """The tagged rows of the visible files in the folders that match a pattern.
+
+    A filter on the tags decides which files are opened at all.
+    """
+    pattern = f"{literal_path(root)}/{folders}"
+    reader = spark.read.format(file_format).schema(struct).option("mode", "FAILFAST")
+    return _tagged(reader.options(**options).load([pattern] if any_path(spark, pattern) else []))
+
+
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """``folder``, ``file_name`` and ``hidden`` for every file with content, in folders of any name."""
+    visible = read_folders(spark, root, "binaryFile", _FILE_STATUS)
+    hidden = F.lit(_hidden_paths(spark, root, "*")).cast("array<string>")
+    segments = spark.range(1).select(F.explode(hidden)).select(F.split("col", "/").alias("all"))
+    return visible.selectExpr("folder", "source_file AS file_name", "false AS hidden").union(
+        segments.selectExpr("element_at(all, -2)", "element_at(all, -1)", "true")
+    )
+
+
+def _version_folders(spark: SparkSession, root: str, version: str) -> str:
+    def either_case(letter: re.Match) -> str:
+        return f"[{letter[0].lower()}{letter[0].upper()}]"
+
+    folders = re.sub("[A-Za-z]", either_case, f"version-{version}")
+    if hidden := _hidden_paths(spark, root, folders):
+        raise HiddenFiles(f"Rename or move these files, which Spark cannot read: {hidden}")
+    return folders
 
 
-def _folder_pattern(root: str, version: str) -> str:
-    return f"{literal_path(root)}/version-{version}"
+def _hidden_paths(spark: SparkSession, root: str, folders: str) -> list[str]:
+    paths = list_paths(spark, f"{literal_path(root)}/{folders}/{_HIDDEN_NAME}")
+    return [path for path in paths if not _BOOKKEEPING.search(path)]
 
 
 def _tagged(rows: DataFrame) -> DataFrame:

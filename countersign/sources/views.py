@@ -1,11 +1,103 @@
-"""Named views for SQL users."""
+"""Named views for SQL users: for one session, or lasting ones in Spark's catalog.
+
+The catalog keeps a view as SQL text, so whatever is to be published is defined in SQL.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import hashlib
+import threading
+from collections.abc import Callable
+from dataclasses import dataclass
+from pathlib import Path
+from string import Formatter, Template
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+# Replacing a view drops it first, which must not happen twice at once.
+_REPLACING = threading.Lock()
+
+
+@dataclass(frozen=True)
+class View:
+    """A Spark SQL query with its tables as ``{name}`` and the shuffle's width as ``{tasks_wide}``."""
+
+    name: str
+    sql: str
+
+    @classmethod
+    def load(cls, name: str, file: Path, **parts: str) -> View:
+        """Read the query from a file, where ``$part`` stands for a given piece of SQL."""
+        return cls(name, Template(file.read_text(encoding="utf-8")).substitute(parts))
+
+    def over(self, spark: SparkSession, table: Callable[[str], DataFrame]) -> DataFrame:
+        """The rows, given a function from the tables' names to DataFrames."""
+        return spark.sql(self.sql, **self._arguments(spark, table))
+
+    def text(self, spark: SparkSession, relation: Callable[[str], str]) -> str:
+        """The finished SQL, given a function from the tables' names to SQL."""
+        return self.sql.format(**self._arguments(spark, relation))
+
+    def _arguments(self, spark: SparkSession, table: Callable[[str], object]) -> dict:
+        fixed = {"tasks_wide": int(spark.conf.get("spark.sql.shuffle.partitions"))}
+        names = {name for _, name, _, _ in Formatter().parse(self.sql) if name} - set(fixed)
+        return fixed | {name: table(name) for name in sorted(names)}
+
+
+class FolderCatalog:
+    """The database in Spark's catalog that stands for one folder of tables.
+
+    All sessions of an application share it. With a metastore, later applications do too.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self._folder = str(folder).rstrip("/")
+        self._database = f"countersign_{hashlib.sha256(self._folder.encode()).hexdigest()[:16]}"
+
+    def qualified(self, name: str) -> str:
+        """The name by which any session finds a table or view of this folder."""
+        return f"{self._database}.`{name}`"
+
+    def has(self, name: str) -> bool:
+        catalog = self.spark.catalog
+        return catalog.databaseExists(self._database) and catalog.tableExists(self.qualified(name))
+
+    def add_files(self, name: str, path: str, struct: StructType) -> str:
+        """Enter Parquet files as an external table, unless the name is taken, and qualify it."""
+        self._create_database()
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({struct.toNullable().toDDL()}) "
+            f"USING parquet LOCATION {sql_literals(path)}"
+        )
+        return self.qualified(name)
+
+    def define(self, name: str, sql: str) -> str:
+        """Create or replace a view, and qualify its name."""
+        with _REPLACING:
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {sql}")
+        return self.qualified(name)
+
+    def publish(self, name: str, sql: str) -> str:
+        """Like ``define``, and let the bare name mean this view in the current database."""
+        qualified = self.define(name, sql)
+        self.spark.catalog.dropTempView(name)
+        with _REPLACING:
+            self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {qualified}")
+        return qualified
+
+    def _create_database(self) -> None:
+        location = sql_literals(f"{self._folder}/catalog")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database} LOCATION {location}")
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Let the session's SQL read ``df`` as ``name``, replacing an earlier view, and return it."""
     df.createOrReplaceTempView(name)
     return df.sparkSession.table(name)
+
+
+def sql_literals(*texts: str) -> str:
+    """Texts as SQL constants, joined by commas."""
+    return ", ".join("'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'" for text in texts)

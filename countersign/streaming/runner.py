@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from countersign.session import is_local, temporary_defaults
-from countersign.sources.scratch import materialize, output_folder
+from countersign.sources.scratch import materialized, output_folder
 from countersign.sources.stored import StoredTable
 
 # The input that one micro-batch takes on, which bounds the work that a failure repeats.
@@ -64,11 +64,16 @@ class Feed:
 
     def _write(self, batch: DataFrame, label: str | None) -> None:
         if self.finish:
-            batch = self.finish(materialize(batch, self.table.spark))
+            with materialized(batch, self.table.spark) as copy:
+                self._store(self.finish(copy), label)
+        else:
+            self._store(batch, label)
+
+    def _store(self, rows: DataFrame, label: str | None) -> None:
         if self.keys:
-            self.table.upsert(batch, self.keys, label)
+            self.table.upsert(rows, self.keys, label)
         else:
-            self.table.append(batch, label)
+            self.table.append(rows, label)
 
 
 def job_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countersign.functions.reviews import is_signoff_task
 from countersign.functions.times import days_between, seconds_between
-from countersign.plans.reports.tasks import task_rows
+from countersign.operators.joins import prefilter
+from countersign.plans.reports import tasks as report
 from countersign.schemas import ASSIGNMENTS, REVIEWS, TASKS
 from countersign.sources.inputs import Inputs, Source
+from countersign.sources.scratch import materialize
 from countersign.sources.stored import StoredTable
 from countersign.streaming.runner import BATCH_BYTES, Feed, catch_up, job_folder
 
@@ -25,16 +29,21 @@ def stream_task_report(
     """Append each new assignment to a stored task report once, however late its copies come.
 
     The report itself tells which assignments are known, so the stream keeps no state. The other
-    tables are read as they stand, so a task must be there before its assignments arrive.
+    tables are resolved once per call, so a task must be there before its assignments arrive.
     """
     tables = Inputs(spark, source)
     arrivals = tables.stream(ASSIGNMENTS, batch_bytes).dropna(subset=["user_id", "task_id"])
     table = StoredTable(spark, job_folder(spark, output_dir, "task_report"), "rows")
 
+    @cache
+    def static_sides() -> dict[str, DataFrame]:
+        sides = (report.DESCRIBED_TASKS, report.ASSIGNEE_NAMES)
+        return {side.name: materialize(tables.read(side)) for side in sides}
+
     def new_report_rows(batch: DataFrame) -> DataFrame:
-        named_tasks = tables.tasks.join(batch.select("task_id").distinct(), "task_id", "semi")
-        new = table.missing(batch, ["task_user_id"]).distinct()
-        return task_rows(tables.replace(assignments=new, tasks=named_tasks))
+        given = static_sides() | {"assignments": table.missing(batch, ["task_user_id"]).distinct()}
+        given["described_tasks"] = prefilter(given["described_tasks"], batch, "task_id")
+        return report.REPORT_FROM_SIDES.over(spark, given.get)
 
     return catch_up(Feed(arrivals, table, finish=new_report_rows))
 
@@ -44,14 +53,13 @@ def stream_review_task_match(
     source: Source,
     output_dir: str | None = None,
     batch_bytes: int = BATCH_BYTES,
-    salts: int = 1,
+    salts: int = 8,
 ) -> DataFrame:
     """Match arriving reviews with the sign-off tasks of their first week, whichever comes first.
 
-    The join key includes the calendar week of the task's start, which spreads a busy review's
-    tasks over many state stores; a review is held under the two weeks that it can match. If one
-    week of one review is still too much, ``salts`` splits it further. Keep that number fixed for
-    an ``output_dir``.
+    The join key includes the calendar week of the task's start and one of ``salts`` numbers, which
+    spreads a busy review's tasks over many state stores. A review is held under every salt in the
+    two weeks that it can match. Keep that number fixed for an ``output_dir``.
     """
     tables = Inputs(spark, source)
     created, started = F.col("audit_created_date_time"), F.col("start_date")

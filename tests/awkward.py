@@ -92,6 +92,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     known = sorted(set(IDS) - {5, 9})
     items = [{"kind": kind, "item_id": i} for kind in ITEM_KINDS for i in known]
     codes = [{"kind": kind, "code_id": i} for kind in CODE_KINDS for i in known]
+    codes[::2] = [code | {"workflow_type": "DSR"} for code in codes[::2]]
     files = [
         {"file_id": i, "file_name": f"{draw.pick(PREFIXES)}-{draw.pick('aAbB')}{i}.sql"}
         for i in range(500)

@@ -34,6 +34,8 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def sample_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder of the sample tables.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

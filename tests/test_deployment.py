@@ -1,5 +1,7 @@
 """Deployments over several runs, with failures, late files and stops."""
 
+import json
+
 import pytest
 
 from countersign.operators.constraints import ConstraintViolation
@@ -7,7 +9,8 @@ from countersign.plans.deployment import rollout
 from countersign.plans.deployment.control import bootstrap_control_tables
 from countersign.plans.deployment.failures import deploy_failure_causes
 from countersign.plans.deployment.history import deploy_history_replay
-from tests.rows import release_file, target
+from countersign.sources.inputs import Inputs
+from tests.rows import person, release_file, target
 from tests.support import at, files_in, rows_of, write_inputs
 
 STATE = ["previous_version", "current_version", "last_executed", "last_message"]
@@ -159,3 +162,38 @@ def test_failures_that_differ_in_names_and_numbers_share_a_cause(spark, deliver)
         ("22", "waited <number> seconds.", False, 2, 2, 2),
         ("none", "see the errmsg column.", True, 1, 1, 1),
     ]
+
+
+def test_no_deployment_job_moves_a_cursor_without_loading_the_rows(spark, deliver, output_dir):
+    data_dir = deliver(deploy_targets=[target()], release_files=[release_file(1, "1", "a", "b")])
+    rollout.deploy_ledger_upsert(spark, data_dir, output_dir)
+    users = rollout.deploy_load_rows(spark, data_dir, output_dir)
+    assert rows_of(users, "user_id", "first_name") == [(1, "a"), (2, "b")]
+
+
+def test_real_folders_deploy_one_version_then_another_then_the_first_again(
+    spark, deliver, output_dir, stored, tmp_path
+):
+    targets, root = Inputs(spark, deliver(deploy_targets=[target()])).targets, tmp_path / "releases"
+
+    def deploy(version: str, files: dict[str, str | None]):
+        for path, name in files.items():
+            (root / path).parent.mkdir(parents=True, exist_ok=True)
+            (root / path).write_text(json.dumps({"target_id": 1, **person(name)}))
+        # Made-up text that would fail the run if it were ever opened.
+        (root / "Version-1.0.0/notes.txt").write_text("not JSON")
+        users = rollout.deploy_folders(spark, str(root), targets, output_dir, version)
+        return rows_of(users, "user_id", "first_name", "prefix", "ledger_cursor")
+
+    first = {"Version-1.0.0/02-b.json": "b", "Version-1.0.0/01- a+.json": "a"}
+    unread = {"Version-1.0.0/_3-x.json": "never", "drafts/1-x.json": "never"}
+    assert deploy("1.0.0", first | unread) == [(1, "a", "01", "02"), (2, "b", "02", "02")]
+    assert deploy("2.0.0", {"version-2.0.0/1-c.json": "c"})[2:] == [(3, "c", "1", "1")]
+    later = {f"Version-1.0.0/{n}.json": name for n, name in [("01-late", "never"), ("09-d", "d")]}
+    assert deploy("1.0.0", later | {"Version-1.0.0/13-e.json": None})[3:] == [(4, "d", "09", "13")]
+    assert stored("rejected_user_rows", "file_name") == [("13-e.json",)]
+    assert stored("misnamed_files", "file_name", "label") == [
+        ("1-x.json", "bad_folder"),
+        ("_3-x.json", "hidden"),
+        ("notes.txt", "bad_file"),
+    ]

@@ -4,8 +4,11 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from countersign import catalog
+from countersign.session import sibling_session
+from countersign.sources.scratch import materialize
 from tests.support import assert_matches_sql, physical_plan
 
 JOBS = catalog.jobs()
@@ -15,28 +18,49 @@ CASES = [
     for name in sorted(JOBS)
     if catalog.has_sql(name) or tables == "empty"
 ]
-# All-pairs joins, Python workers, and windows that gather all rows in one task.
+# All-pairs joins, Python workers, and windows that gather all rows in one task. Two windows may:
+# that over the backlog's daily totals, and that over the sign-off report's totals per 10^12 ids.
 SLOW_OPERATORS = re.compile(
-    r"Cartesian|NestedLoop|EvalPython|InPandas|InArrow|Window .*\n.*\n.*Exchange SinglePartition"
+    r"Cartesian|NestedLoop|EvalPython|InPandas|InArrow"
+    r"|Window (?!.*\[(report_day|id_era)#\w+ ASC).*\n.*\n.*Exchange SinglePartition"
 )
 
 
 def check_job(spark, name: str, tables: str, data_dir: str) -> None:
-    session = spark.newSession()
+    session = sibling_session(spark)
     if tables == "awkward":
         # Keep the few rows in several partitions, as many rows would be.
         session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     result = JOBS[name](session, data_dir)
     assert not SLOW_OPERATORS.search(physical_plan(result))
-    if catalog.has_sql(name):
-        row_count = assert_matches_sql(result, catalog.sql_for(name), data_dir)
-        assert row_count > 0 or tables == "empty"
-    else:
+    if not catalog.has_sql(name):
         assert result.collect() == []
+        return
+    sql = catalog.sql_for(name)
+    if name in catalog.OPEN_TIES:
+        (number, order), result = catalog.OPEN_TIES[name], materialize(result)
+        numbering = f"SELECT {number}, {order} FROM ({sql})"
+        assert_matches_sql(result.select(result.columns[:2]), numbering, data_dir)
+        result, sql = result.drop(number), f"SELECT * EXCLUDE ({number}) FROM ({sql})"
+    assert assert_matches_sql(result, sql, data_dir) > 0 or tables == "empty"
 
 
 @pytest.fixture(scope="module")
-def checks(request, spark):
+def checked_writes():
+    """Hold the plan of every table that a job writes on its way to the same rules."""
+    write = DataFrameWriter.parquet
+
+    def checked_write(writer: DataFrameWriter, *arguments) -> None:
+        assert not SLOW_OPERATORS.search(physical_plan(writer._df))
+        write(writer, *arguments)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", checked_write)
+        yield
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, checked_writes):
     """The selected cases, run a few at a time: on small tables one job leaves most cores idle."""
     selected = [item.callspec.params for item in request.session.items if item.path == request.path]
     pool = ThreadPoolExecutor(4)

@@ -2,15 +2,24 @@
 
 import pytest
 
+from countersign.operators.changes import upsert
 from countersign.operators.constraints import ConstraintViolation
 from countersign.operators.keys import SEQUENCE_LIMIT, SequenceExhausted
 from countersign.plans.loading import inbox, maintenance
-from countersign.plans.loading.inserts import assign_sequence_keys, stage_batch_rows
-from countersign.plans.loading.install import SignoffRelease
+from countersign.plans.loading.imports import import_reviews_with_links
+from countersign.plans.loading.inserts import (
+    assign_sequence_keys,
+    stage_batch_rows,
+    users_with_delivered_people,
+)
+from countersign.plans.loading.install import SignoffRelease, install_signoff_release
+from countersign.plans.loading.scripts import checked_review_writes
 from countersign.plans.reports.signoff import signoff_report
 from countersign.plans.reports.tasks import task_report
+from countersign.session import sibling_session
 from countersign.sources.inputs import Inputs
-from tests.rows import association, item, record, review
+from countersign.sources.stored import StoredTable
+from tests.rows import association, item, record, release_file, review
 from tests.support import at, files_in, rows_of
 
 
@@ -131,3 +140,108 @@ def test_reports_over_the_installed_tables_equal_those_over_the_inputs(
     for report in (signoff_report, task_report):
         installed = rows_of(spark.table(report.__name__))
         assert installed == rows_of(report(spark, awkward_dir))
+
+
+def test_installed_views_show_a_later_merge_to_every_session(spark, deliver, output_dir):
+    data_dir = deliver(fact_dsr=[review(1)], rel_dsr_association=[association(1, 1)])
+    install_signoff_release(spark, data_dir, output_dir)
+    reader = sibling_session(spark)
+    assert rows_of(reader.sql("SELECT title FROM signoff_report")) == [("Title",)]
+
+    deliver(dsr_inbox=[record(1, "1", dsr_title="Renamed")])
+    inbox.merge_review_changes(sibling_session(spark), data_dir, output_dir)
+    assert rows_of(reader.sql("SELECT title FROM signoff_report")) == [("Renamed",)]
+    assert len(spark.newSession().table("task_report").columns) == 26
+
+
+def test_a_load_resumed_after_a_merge_stores_no_id_twice(
+    spark, deliver, output_dir, stored, stopping_at
+):
+    data_dir = deliver(dsr_inbox=[record(1, "5")])
+    inbox.open_review_table(Inputs(spark, data_dir), output_dir)
+    with stopping_at("fact_dsr"):
+        inbox.load_reviews(spark, data_dir, output_dir)
+    inbox.merge_review_changes(spark, data_dir, output_dir)
+    outcomes = inbox.load_reviews(spark, data_dir, output_dir)
+    assert rows_of(outcomes, "record_id", "outcome") == [(1, "exists")]
+    assert stored("fact_dsr", "dsr_id") == [(5,)]
+
+
+@pytest.mark.parametrize(
+    ("assignments", "complaint"),
+    [({"id": "2"}, "id is the key"), ({"is_active": "NULL"}, "required"), ({"is_active": "10"}, "most")],
+)
+def test_a_refused_update_leaves_the_old_table(
+    spark, deliver, output_dir, stored, assignments, complaint
+):
+    data_dir = deliver(rel_dsr_association=[association(1, 1), association(2, 1)])
+    with pytest.raises(ConstraintViolation, match=complaint):
+        maintenance.update_where(spark, data_dir, output_dir, "id = 1", assignments)
+    assert stored("rel_dsr_association", "id", "is_active") == [(1, "1"), (2, "1")]
+
+
+def test_an_upsert_refuses_two_changes_of_one_key(spark):
+    with pytest.raises(ConstraintViolation, match="repeated key"):
+        upsert(spark.range(2), spark.range(1).union(spark.range(1)), ["id"])
+
+
+def test_a_script_goes_on_after_refusals_and_resumes_after_a_stop(
+    spark, deliver, output_dir, stored, monkeypatch
+):
+    data_dir = deliver(
+        fact_dsr=[
+            review(1, release_identifier="R1", dsr_closure_date=at("2024-01-01")),
+            review(2),
+            review(3, dsr_title="x" * 501),
+        ],
+        dsr_inbox=[record(1, "2", dsr_title="New")],
+    )
+    append = StoredTable.append
+
+    def dying_append(table, rows, label=None):
+        assert label != "review_statements-3", "stopped by the test"
+        return append(table, rows, label)
+
+    with monkeypatch.context() as patch, pytest.raises(AssertionError, match="stopped"):
+        patch.setattr(StoredTable, "append", dying_append)
+        checked_review_writes(spark, data_dir, output_dir)
+    assert rows_of(checked_review_writes(spark, data_dir, output_dir)) == [
+        (1, 0, 0, 1, False, 2, 2, 10),
+        (2, 0, 0, 0, True, 2, 2, 8),
+        (3, 0, 0, 0, True, 2, 2, 11),
+        (4, 1, 0, 0, False, 2, 2, 11),
+        (5, 0, 0, 1, False, 2, 2, 11),
+        (6, 0, 0, 0, True, 2, 1, 11),
+    ]
+    assert stored("fact_dsr", "dsr_title") == [("New",), ("Title R1",)]
+    assert stored("overlong_reviews", "dsr_id") == [(3,)]
+    assert stored("review_statements", "statement_no", "broken")[3] == (4, "dsr_title is required")
+
+
+def test_an_import_resumed_after_a_stop_keeps_its_keys(spark, deliver, output_dir, stored, stopping_at):
+    data_dir = deliver(
+        fact_dsr=[review(9), review(4, audit_created_date_time=at("2023-01-01"))],
+        rel_dsr_association=[
+            association(10, 9, association_date=at("2024-01-01")),
+            association(20, 4),
+            association(30, 9),
+            association(40, 77),
+        ],
+    )
+    with stopping_at("imported_rel_dsr_association"):
+        import_reviews_with_links(spark, data_dir, output_dir)
+    assert rows_of(import_reviews_with_links(spark, data_dir, output_dir)) == [
+        ("fact_dsr", 4, 2, 2, 2),
+        ("fact_dsr", 9, 1, 1, 1),
+        ("rel_dsr_association", 10, 3, 3, 1),
+        ("rel_dsr_association", 20, 2, 2, 2),
+        ("rel_dsr_association", 30, 1, 1, 1),
+    ]
+    assert stored("orphan_rel_dsr_association", "id") == [(40,)]
+
+
+def test_a_second_load_of_people_counts_on(spark, deliver, output_dir):
+    deliver(ref_user_base=[{"user_id": 7}])
+    for arrived in [release_file(1, "1", "b"), release_file(2, "2", "a", "b")]:
+        users = users_with_delivered_people(spark, deliver(release_files=[arrived]), output_dir)
+    assert rows_of(users, "user_id", "first_name") == [(7, None), (8, "b"), (9, "a")]

@@ -3,13 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from countersign.operators.joins import join_summary, pad_children
+from countersign.operators.joins import join_summary, pad_children, prefilter
+from countersign.plans.deployment.rollout import deploy_version
 from countersign.plans.reports.signoff import signoff_rows
 from countersign.plans.reports.tasks import task_report
 from countersign.plans.tasks.people import user_worklist
 from countersign.sources.inputs import Inputs
+from tests.rows import association, item, review
 from tests.support import physical_plan
 
 
@@ -69,3 +72,53 @@ def test_the_signoff_report_filters_in_the_scans_and_reads_long_text_once(
 def test_worklists_are_cut_before_the_shuffle(spark, sample_dir):
     plan = physical_plan(user_worklist(spark, sample_dir))
     assert re.search(r"Exchange hashpartitioning\(user_id.*\n.*WindowGroupLimit.*Partial", plan)
+
+
+def test_the_task_report_scans_the_inventory_six_times_at_most(spark, as_if_large, sample_dir):
+    assert physical_plan(task_report(spark, sample_dir)).count("inventory.parquet") <= 6
+
+
+@pytest.mark.parametrize(
+    "many",
+    [
+        {"rel_dsr_platform": [{"id": i, "dsr_id": 1} for i in range(1000)]},
+        {"ref_user_base": [{"user_id": 3, "full_name": "A"}] * 3000},
+        {"rel_dsr_ims_association": [{"dsr_id": 1, "ims_model_number_child": i} for i in range(1000)]},
+    ],
+    ids=lambda many: next(iter(many)),
+)
+def test_no_task_makes_over_a_quarter_of_a_busy_review(spark, as_if_large, configure, deliver, many):
+    configure({"spark.sql.shuffle.partitions": "16"})
+    data_dir = deliver(
+        fact_dsr=[review(1, dsr_reviewer_id=3, source_id=9)],
+        inventory=[item("submission", 9, model_id=10)],
+        rel_dsr_association=[association(i, 1) for i in range(2000)],
+        **many,
+    )
+    report = signoff_rows(Inputs(spark, data_dir))
+    assert "Exchange" not in physical_plan(report).partition("posexplode(links")[0]
+    made = [count for _, count in report.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(made) == 2000 * len(*many.values()) and max(made) <= sum(made) / 4
+
+
+def test_a_deployment_scans_its_files_twice_and_filters_contents_before_the_shuffle(
+    spark, as_if_large, sample_dir, monkeypatch
+):
+    write, plans = DataFrameWriter.parquet, []
+
+    def recording_write(writer: DataFrameWriter, path: str) -> None:
+        plans.append(physical_plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+    deploy_version(spark, sample_dir)
+    assert "".join(plans).count("release_files.parquet") == 2
+    above_contents = re.split(r"FileScan parquet \[file_id#\w+,batch_rows", "".join(plans))[0]
+    assert "LeftSemi" in above_contents.rpartition("Exchange hashpartitioning")[2]
+
+
+def test_a_prefilter_keeps_every_wanted_row_and_few_others(spark):
+    rows = spark.range(50_000).selectExpr("nullif(id, 0) AS id")
+    wanted = rows.where("id IS NULL OR id % 10 = 0")
+    passed = prefilter(rows, wanted, "id")
+    assert wanted.exceptAll(passed).isEmpty() and passed.count() < 5050

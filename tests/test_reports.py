@@ -1,10 +1,14 @@
 """The rules of both reports, on cases worked out by hand."""
 
+from collections import Counter
+
 import pytest
 
+from countersign.plans.reports.overview import model_overview
 from countersign.plans.reports.refresh import signoff_report_refresh
 from countersign.plans.reports.signoff import COLUMNS, reviews_missing_from_report, signoff_report
 from countersign.plans.reports.tasks import task_report
+from countersign.session import sibling_session
 from countersign.sources.stored import StoredTable
 from tests.rows import association, item, record, review
 from tests.support import files_in, rows_of, write_inputs
@@ -163,3 +167,49 @@ def test_a_refreshed_report_equals_a_rebuild_and_then_stays(spark, deliver, outp
     written = files_in(output_dir)
     assert signoff_report_refresh(spark, data_dir, output_dir).isEmpty()
     assert files_in(output_dir) == written
+
+
+def test_a_review_that_changes_back_is_refreshed_even_after_a_stop(
+    spark, deliver, output_dir, stored, stopping_at
+):
+    def refresh(*records):
+        changes = signoff_report_refresh(spark, deliver(dsr_inbox=records), output_dir)
+        return rows_of(changes), stored("signoff_report", "title")
+
+    deliver(fact_dsr=[review(1)], rel_dsr_association=[association(1, 1)])
+    assert refresh(record(1, "1", dsr_title="Renamed")) == ([(1, 1, 1, 1, 1)], [("Renamed",)])
+    with stopping_at("signoff_report"):
+        refresh(record(2, "1"))
+    assert refresh() == ([(1, 1, 1, 1, 1)], [("Title",)])
+    written = files_in(output_dir)
+    assert refresh() == ([], [("Title",)]) and files_in(output_dir) == written
+
+
+def test_a_review_of_many_cells_has_every_combination_once_and_gapless_numbers(spark, deliver):
+    others = [-(10**13), -1, 10**6, 10**12, 2**63 - 1]
+    data_dir = deliver(
+        fact_dsr=[review(5, source_id=9, dsr_reviewer_id=3), *map(review, others)],
+        inventory=[item("submission", 9, model_id=77)],
+        rel_dsr_ims_association=[child(i, 5, 100 + i) for i in range(19)],
+        rel_dsr_association=[
+            *(association(i, 5, entity_id=i, model_id=77) for i in range(18)),
+            *(association(i, 5, entity_id=i, model_id=i) for i in range(100, 125)),
+            *(association(-i, dsr_id) for i, dsr_id in enumerate(others, start=1)),
+        ],
+        rel_dsr_platform=[{"id": i, "dsr_id": 5} for i in range(17)],
+        ref_user_base=[{"user_id": 3, "full_name": "A"}] * 17,
+    )
+    rows = rows_of(signoff_report(spark, data_dir), "view_id", "dsr_id", "entity_id", "model_id")
+    assert [row[0] for row in rows] == list(range(1, len(rows) + 1))
+    assert [row[1] for row in rows] == sorted([5] * (len(rows) - 5) + others)
+    pairs = [(i, model) for i in range(18) for model in [10, *range(100, 119)]]
+    pairs += [(i, i) for i in range(100, 119)]
+    assert Counter(row[2:] for row in rows if row[1] == 5) == dict.fromkeys(pairs, 17 * 17)
+
+
+def test_the_overview_publishes_and_reads_the_whole_reports(spark, deliver):
+    session = sibling_session(spark)
+    data_dir = deliver(fact_dsr=[review(1)], rel_dsr_association=[association(1, 1)])
+    assert rows_of(model_overview(session, data_dir)) == [(10, 1, 0, 0, 0, 0, 0)]
+    assert session.table("signoff_report").columns == ["view_id", *COLUMNS]
+    assert session.catalog.getTable("signoff_report").isTemporary

@@ -15,8 +15,8 @@ from countersign.sources.inputs import Inputs
 from countersign.sources.jdbc import Database
 from countersign.sources.scratch import CHECKPOINT_SETTING, scratch_folder
 from countersign.sources.stored import StoredTable
-from countersign.sources.versioned import read_version_folders
-from tests.support import at, files_in, rows_of, write_inputs
+from countersign.sources.versioned import HiddenFiles, read_version_folders
+from tests.support import at, files_in, physical_plan, rows_of, write_inputs
 
 
 @pytest.fixture
@@ -146,6 +146,41 @@ def test_version_folders_give_rows_their_unescaped_names(spark, tmp_path):
     assert read("9.9.9") == []
 
 
+def test_version_folders_match_in_any_case_and_hide_no_file(spark, tmp_path):
+    def read(*paths):
+        for path in paths:
+            (tmp_path / path).parent.mkdir(exist_ok=True)
+            (tmp_path / path).write_text("a,b,c\n")
+        return rows_of(read_version_folders(spark, tmp_path, "csv", BATCH_ROW.struct), "folder")
+
+    found = read("version-1.0.0/1-a.csv", "Version-1.0.1/1-a.csv", "version-1.0.0/_SUCCESS")
+    assert found == [("Version-1.0.1",), ("version-1.0.0",)]
+    with pytest.raises(HiddenFiles, match="_2-a.csv"):
+        read("version-1.0.0/_2-a.csv")
+
+
+def test_opening_inputs_leaves_the_settings_alone(spark, empty_dir):
+    session = spark.newSession()
+    before = session.conf.getAll
+    assert Inputs(session, empty_dir).reviews.isEmpty() and session.conf.getAll == before
+
+
+def test_an_exposed_table_follows_every_kind_of_write(spark, table, things):
+    table().replace(things((1, "a"), (2, "b"), (None, "c")))
+    view = table().expose()
+    table().upsert(things((1, "d"), (None, "e")), ["id"], removed=things((2, None)))
+    table().append(things((3, "f")))
+    table().add_column("note", "string")
+    assert rows_of(spark.table(view)) == [(None, "e", None), (1, "d", None), (3, "f", None)]
+
+
+def test_one_old_key_does_not_stretch_the_lookup_over_the_whole_table(table, things):
+    table().replace(things((1, "a"), (500, "b"), (1000, "c")))
+    missing = table().missing(things((1, "a"), (1000, "c"), (1001, "d")), ["id"])
+    assert "LessThanOrEqual(id,1))" in physical_plan(missing)
+    assert rows_of(missing) == [(1001, "d")]
+
+
 EXPORT = REVIEW_RECORD.pick("dsr_id", "dsr_title", "updated_date_time")
 EXPORTED_ROWS = [
     (None, None, None),
@@ -162,10 +197,22 @@ def test_a_database_returns_every_row_once_and_unchanged(spark, cuts):
     assert rows_of(database.read(EXPORT, cuts)) == EXPORTED_ROWS
 
 
+def test_an_exported_table_has_the_declared_types(spark):
+    database = Database.embedded(spark)
+    database.create(EXPORT, spark.createDataFrame(EXPORTED_ROWS[:3], EXPORT.struct))
+    declared = (
+        "(SELECT columnnumber, CAST(columndatatype AS VARCHAR(40)) AS kind FROM sys.syscolumns "
+        "JOIN sys.systables ON tableid = referenceid WHERE tabletype = 'T') declared"
+    )
+    kinds = [kind for _, kind in rows_of(spark.read.jdbc(database.url, declared))]
+    assert kinds == ["DECIMAL(24,0)", "VARCHAR(2000)", "TIMESTAMP"]
+
+
 def test_times_survive_a_jvm_whose_clocks_change(spark):
     zones = spark._jvm.java.util.TimeZone
     usual = zones.getDefault()
     rows = [(Decimal(hour), "", at(f"2023-11-05 0{hour}:30")) for hour in range(9)]
+    rows.append((Decimal(9), "", at("2023-03-12 02:30")))
     zones.setDefault(zones.getTimeZone("America/New_York"))
     try:
         database = Database.embedded(spark)

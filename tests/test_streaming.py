@@ -8,6 +8,7 @@ import pytest
 
 from countersign import catalog
 from countersign.schemas import BATCH_ROW
+from countersign.sources import scratch
 from countersign.streaming import releases, reviews, tasks
 from tests.awkward import awkward_tables
 from tests.rows import record, release_file, review
@@ -119,3 +120,31 @@ def test_real_files_of_one_version_are_ingested_once(spark, tmp_path, output_dir
     first = ["version-1.0.0/2- a.csv", "version-1.0.0/notes.csv", "version-2.0.0/1-b.csv"]
     assert ingest(*first) == [("2- a.csv",)]
     assert ingest("version-1.0.0/1-c.csv") == ingest() == [("1-c.csv",), ("2- a.csv",)]
+
+
+def test_the_task_report_resolves_its_tables_once_and_leaves_no_batch_behind(
+    spark, deliver, output_dir, monkeypatch
+):
+    deliver(
+        fact_task=[{"task_id": 1, "task_type_id": 1}],
+        ref_codes=[{"kind": "task_type", "code_id": 1}],
+    )
+    for number in (1, 900, 1):
+        data_dir = deliver(rel_task_user=[{"task_user_id": number, "task_id": 1, "user_id": 1}])
+    write, folders = scratch._written, []
+    monkeypatch.setattr(scratch, "_written", lambda *given: folders.append(given[2]) or write(*given))
+    report = tasks.stream_task_report(spark, data_dir, output_dir, batch_bytes=1)
+    assert rows_of(report, "task_user_id") == [(1,), (900,)]
+    assert list(map(os.path.exists, (f.removeprefix("file:") for f in folders))) == [0, 1, 1, 0, 0]
+
+
+def test_the_matches_of_one_busy_week_come_from_several_tasks(spark, deliver):
+    moment = at("2024-05-10")
+    task = {"generic_type": "DSR", "generic_id": 1, "start_date": moment}
+    data_dir = deliver(
+        fact_dsr=[review(1, audit_created_date_time=moment)],
+        fact_task=[task | {"task_id": number} for number in range(800)],
+    )
+    matches = tasks.stream_review_task_match(spark, data_dir)
+    made = [count for _, count in matches.groupBy("_metadata.file_path").count().collect()]
+    assert sum(made) == 800 and max(made) < 400
