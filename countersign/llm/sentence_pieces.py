@@ -1,6 +1,6 @@
 """SentencePiece encoding and decoding, by a Viterbi search that numpy runs on many words at once.
 
-A text falls into words where no piece can cross, and each distinct word is searched once per task.
+A text falls into words where no piece can cross, and a worker searches each distinct word once.
 Words of equal length advance together, one character a step: the hashes of all substrings that end
 there probe the sorted keys of the pieces, and a maximum over those found stores each word's
 backpointer.
@@ -11,6 +11,7 @@ would leave beside it, which leaves exactly one path: the model's own encoding.
 
 from __future__ import annotations
 
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -23,7 +24,6 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from countersign.llm.batches import (
     HASH_BASE,
-    Kernel,
     apply_kernel,
     as_lists,
     code_points,
@@ -35,13 +35,12 @@ from countersign.llm.batches import (
     utf8_bytes,
 )
 from countersign.llm.piece_lattice import NO_PIECE, MergeOrder, PieceIndex, best_paths
-from countersign.llm.word_cache import ID_TYPE, WordCache, cut_ids
+from countersign.llm.word_cache import WordCache, cut_ids
 
 _SPACE_MARK = "▁"
-_NOT_UTF8 = b"\xff"
 _PAIR_BITS = 20
 # Large enough that thousands of new words share each step of the search.
-_ENCODED_SLICE = 1 << 21
+_ENCODED_SLICE = 1 << 20
 _CHARACTERS_AT_ONCE = 1 << 16
 
 
@@ -51,7 +50,7 @@ class PieceModel:
     def __init__(self, model_file: str):
         self._serialized = Path(model_file).read_bytes()
         model = ModelProto.FromString(self._serialized)
-        kinds, trainer, spec = ModelProto.SentencePiece, model.trainer_spec, model.normalizer_spec
+        kinds, trainer = ModelProto.SentencePiece, model.trainer_spec
         plain_kinds = {kinds.NORMAL, kinds.UNKNOWN, kinds.CONTROL, kinds.BYTE}
         if (
             trainer.model_type not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE)
@@ -60,6 +59,31 @@ class PieceModel:
         ):
             raise ValueError("Only unigram and BPE models with leading spaces and no user symbols.")
 
+    def encode(self, text: Column | str) -> Column:
+        """The ids of a whole text, without begin and end marks. Null and empty texts have none."""
+        return apply_kernel(
+            readable(text), "array<int>", lambda: _codec(self._serialized).encode, _ENCODED_SLICE
+        )
+
+    def decode(self, ids: Column | str) -> Column:
+        """The normalised text that the ids spell, so "▁" comes back as a space.
+
+        No ids, or a null array, give an empty text. A null or foreign id reads as the unknown piece,
+        and bytes that are not UTF-8 as U+FFFD.
+        """
+        listed = F.coalesce(ids, F.array()).cast("array<int>")
+        return apply_kernel(listed, "string", lambda: _codec(self._serialized).decode)
+
+
+class _Codec:
+    """A model's tables and the words that it has encoded so far."""
+
+    def __init__(self, serialized: bytes):
+        model = ModelProto.FromString(serialized)
+        kinds, trainer, spec = ModelProto.SentencePiece, model.trainer_spec, model.normalizer_spec
+        self._normalizer = SentencePieceProcessor(model_proto=serialized)
+        self._cache = WordCache(self._encode_words)
+
         numbered = list(enumerate(model.pieces))
         ids = {piece.piece: number for number, piece in numbered if piece.type == kinds.NORMAL}
         self._index = PieceIndex(ids, [piece.score for piece in model.pieces], trainer.unk_id)
@@ -81,37 +105,18 @@ class PieceModel:
         self._surfaces = pa.array([surfaces[piece.type](piece.piece) for piece in model.pieces])
         self._added_prefix = " " if spec.add_dummy_prefix else ""
 
-    def encode(self, text: Column | str) -> Column:
-        """The ids of a whole text, without begin and end marks. Null and empty texts have none."""
-        return apply_kernel(readable(text), "array<int>", self._encoder, _ENCODED_SLICE)
-
-    def decode(self, ids: Column | str) -> Column:
-        """The normalised text that the ids spell, so "▁" comes back as a space.
-
-        No ids, or a null array, give an empty text. A null or foreign id reads as the unknown piece,
-        and bytes that are not UTF-8 as U+FFFD.
-        """
-        listed = F.coalesce(ids, F.array()).cast("array<int>")
-        return apply_kernel(listed, "string", lambda: self._decode)
-
-    def _encoder(self) -> Kernel:
-        normalizer = SentencePieceProcessor(model_proto=self._serialized)
-        cache = WordCache(self._encode_words)
+    def encode(self, texts: pa.Array) -> pa.Array:
+        normal = pa.array([self._normalizer.normalize(text) for text in texts.to_pylist()])
+        utf8 = utf8_bytes(normal)
+        opens_word = _space_runs(utf8) & self._spaces_lead
+        return as_lists(*self._fuse_unknowns(*self._cache.encode(utf8, sizes(normal), opens_word)))
 
-        def encode(texts: pa.Array) -> pa.Array:
-            encoded = cache.encode(map(self._words, map(normalizer.normalize, texts.to_pylist())))
-            counts = np.array(list(map(len, encoded))) // ID_TYPE.itemsize
-            return as_lists(*self._fuse_unknowns(np.frombuffer(b"".join(encoded), ID_TYPE), counts))
-
-        return encode
-
-    def _words(self, normalized: str) -> list[bytes]:
-        """Cut before each run of space marks, unless the model has pieces of several words."""
-        if not self._spaces_lead:
-            return [normalized.encode()] if normalized else []
-        mark = _SPACE_MARK.encode()
-        parted = normalized.encode().replace(mark, _NOT_UTF8 + mark).replace(mark + _NOT_UTF8, mark)
-        return parted.removeprefix(_NOT_UTF8).split(_NOT_UTF8) if parted else []
+    def decode(self, id_lists: pa.Array) -> pa.Array:
+        ids = id_lists.flatten().fill_null(-1).to_numpy()
+        ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._index.unknown_id)
+        joined = pc.binary_join(as_lists(self._surfaces.take(ids), sizes(id_lists)), b"")
+        texts = (utf8.decode(errors="replace") for utf8 in joined.to_pylist())
+        return pa.array([text.removeprefix(self._added_prefix) for text in texts])
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
         points, word_lengths = code_points(pa.array(words, pa.string()))
@@ -145,12 +150,20 @@ class PieceModel:
         fused = np.setdiff1d(unknown[1:][np.diff(unknown) == 1], bounds)
         return np.delete(ids, fused), counts - np.diff(np.searchsorted(fused, bounds))
 
-    def _decode(self, id_lists: pa.Array) -> pa.Array:
-        ids = id_lists.flatten().fill_null(-1).to_numpy()
-        ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._index.unknown_id)
-        joined = pc.binary_join(as_lists(self._surfaces.take(ids), sizes(id_lists)), b"")
-        texts = (utf8.decode(errors="replace") for utf8 in joined.to_pylist())
-        return pa.array([text.removeprefix(self._added_prefix) for text in texts])
+
+@lru_cache(maxsize=1)
+def _codec(serialized: bytes) -> _Codec:
+    """A worker keeps its codec from one task to the next."""
+    return _Codec(serialized)
+
+
+def _space_runs(utf8: np.ndarray) -> np.ndarray:
+    """Mark the first byte of each run of space marks."""
+    first, second, third = _SPACE_MARK.encode()
+    is_mark = np.zeros(len(utf8), bool)
+    is_mark[:-2] = (utf8[:-2] == first) & (utf8[1:-1] == second) & (utf8[2:] == third)
+    is_mark[3:] &= ~is_mark[:-3]
+    return is_mark
 
 
 def _pair_slots(points: np.ndarray) -> np.ndarray:

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import json
 import os
+import string
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -32,10 +32,13 @@ _WORD_LEVEL_SPLIT = {
     "invert": True,
 }
 _END_MARK = "</w>"
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+# All ASCII punctuation but that of the special tokens.
+_PARTS_FROM_LETTERS = np.isin(np.arange(256), list(string.punctuation.encode().translate(None, b"<|>")))
 _WORDS_AT_ONCE = 512
 _ENCODED_SLICE = 1 << 19
 
-Encoder = Callable[[pa.Array], list[bytes]]
+Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
 def cut_into_pieces(
@@ -49,14 +52,15 @@ def cut_into_pieces(
     columns are ignored; no rows give no rows. Only the session's own process needs the file.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    end = np.array(end_id, ID_TYPE).tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _encoder(definition)
         for batch in batches:
             for part in slices(sizes(batch["text"]), _ENCODED_SLICE):
                 doc_ids, texts = batch[part].columns
-                yield _pieces(doc_ids, [ids + end for ids in encode(texts)], max_tokens)
+                ids, counts = encode(texts)
+                ended = np.insert(ids, np.cumsum(counts), end_id)
+                yield _pieces(doc_ids, ended, counts + 1, max_tokens)
 
     texts = docs.select("doc_id", readable("text").alias("text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
@@ -64,20 +68,18 @@ def cut_into_pieces(
     return texts.mapInArrow(shipped(cut), columns)
 
 
-def _pieces(doc_ids: pa.Array, encoded: list[bytes], limit: int) -> pa.RecordBatch:
-    counts = np.array(list(map(len, encoded))) // ID_TYPE.itemsize
+def _pieces(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, limit: int) -> pa.RecordBatch:
     piece_counts = -(-counts // limit)
     doc = owners(piece_counts)
     piece = np.arange(len(doc)) - offsets(piece_counts)[doc]
     length = np.minimum(counts[doc] - piece * limit, limit)
-    ids = cut_ids(np.frombuffer(b"".join(encoded), ID_TYPE), np.cumsum(length))
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(doc),
             "piece": piece.astype(np.int32),
             "start": piece * limit,
             "length": length,
-            "ids": pa.array(ids, pa.binary()),
+            "ids": pa.array(cut_ids(ids, np.cumsum(length)), pa.binary()),
         }
     )
 
@@ -104,31 +106,35 @@ def _encoder(definition: str) -> Encoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     if not _is_word_level(json.loads(definition)):
-        return lambda texts: [_ids(tokenizer, text).tobytes() for text in texts.to_pylist()]
+        return lambda texts: _encode_whole(tokenizer, texts)
 
     vocabulary = tokenizer.get_vocab()
     ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
     ends_word[[number for token, number in vocabulary.items() if token.endswith(_END_MARK)]] = True
     cache = WordCache(lambda words: _tokenize_words(tokenizer, ends_word, words))
-    return lambda texts: cache.encode(_words(texts))
+    return lambda texts: _encode_by_word(cache, texts)
 
 
-def _words(texts: pa.Array) -> Iterator[list[bytes]]:
-    """Each text's words. Lowering initials and parting stops and commas leaves far fewer distinct."""
+def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    ids = [_ids(tokenizer, text) for text in texts.to_pylist()]
+    return np.concatenate(ids), np.array(list(map(len, ids)))
+
+
+def _encode_by_word(cache: WordCache, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Lowering initials and parting punctuation from letters leaves far fewer distinct words."""
     utf8 = utf8_bytes(texts).copy()
-    is_initial = (utf8[:-2] <= ord(" ")) & (utf8[1:-1] >= ord("A")) & (utf8[1:-1] <= ord("Z"))
+    opens_word = (utf8 == ord(" ")) | (utf8 == ord("\n"))
+    utf8[utf8 == ord("\n")] = ord(" ")
+    is_initial = opens_word[:-2] & (utf8[1:-1] >= ord("A")) & (utf8[1:-1] <= ord("Z"))
     # A capital before a combining mark may compose otherwise than its small letter.
     utf8[1:-1][is_initial & (utf8[2:] < 0x80)] += ord("a") - ord("A")
-    after_letter = (utf8[:-1] >= ord("a")) & (utf8[:-1] <= ord("z"))
-    stops = np.flatnonzero(after_letter & ((utf8[1:] == ord(".")) | (utf8[1:] == ord(",")))) + 1
-    spaced = np.insert(utf8, stops, ord(" ")).tobytes()
-    bounds = offsets(sizes(texts))
-    return (spaced[a:b].split() for a, b in pairwise(bounds + np.searchsorted(stops, bounds)))
+    opens_word[1:] |= _IS_LETTER.take(utf8[:-1]) & _PARTS_FROM_LETTERS.take(utf8[1:])
+    return cache.encode(utf8, sizes(texts), opens_word)
 
 
 def _tokenize_words(tokenizer: Tokenizer, ends_word: np.ndarray, utf8: list[bytes]) -> list[bytes]:
     """A call costs as much as a word, so words of letters go in one text and part at end marks."""
-    words, found = list(map(bytes.decode, utf8)), {}
+    words, found = list(map(bytes.decode, map(bytes.strip, utf8))), {}
     of_letters = list(filter(str.isalpha, words))
     for first in range(0, len(of_letters), _WORDS_AT_ONCE):
         some = of_letters[first : first + _WORDS_AT_ONCE]

@@ -8,34 +8,81 @@ from itertools import count, islice, pairwise
 
 import numpy as np
 
+from countersign.llm.batches import HASH_BASE, offsets, ranges
+
 ID_TYPE = np.dtype("<i4")
 
 _MOST_WORDS = 1 << 20
-_MOST_BYTES = 1 << 25
+_MOST_ID_BYTES = 1 << 26
+_SLOT_BITS = 20
+# A word's key is its first three blocks of eight bytes, filled up with a byte that UTF-8 lacks.
+_KEY_BLOCKS = 3
+_FILLING = np.array([(1 << 64) - (1 << 8 * used) for used in range(9)], np.uint64)
 
 
 class WordCache:
-    """Words with their ids as bytes of ``ID_TYPE``. It starts afresh when it is full."""
+    """Numbered words with their ids. It starts afresh when it is full.
+
+    ``tokenize`` turns UTF-8 words into the bytes of their ids. A table with the latest word of each
+    hash numbers most words by array lookups; a dictionary of all words numbers the rest.
+    """
 
     def __init__(self, tokenize: Callable[[list[bytes]], list[bytes]]):
         self._tokenize = tokenize
         self._forget()
 
-    def encode(self, texts: Iterable[Iterable[bytes]]) -> list[bytes]:
-        """The ids of each text, given as UTF-8 words. All new words are tokenized in one call."""
-        if len(self._ids) > _MOST_WORDS or self._bytes > _MOST_BYTES:
+    def encode(
+        self, utf8: np.ndarray, text_sizes: np.ndarray, opens_word: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of texts whose bytes lie end to end, and how many each text has.
+
+        ``opens_word`` marks the bytes before which the texts may be cut.
+        """
+        if len(self._numbers) > _MOST_WORDS or len(self._ids) > _MOST_ID_BYTES:
             self._forget()
-        numbered = [list(map(self._numbers.__getitem__, words)) for words in texts]
-        if unknown := len(self._numbers) - len(self._ids):
-            new_words = list(islice(reversed(self._numbers), unknown))[::-1]
-            self._ids += self._tokenize(new_words)
-            self._bytes += sum(map(len, new_words))
-        return [b"".join(map(self._ids.__getitem__, numbers)) for numbers in numbered]
+        text_bounds, is_cut = offsets(text_sizes), np.append(opens_word, True)
+        is_cut[text_bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        numbers = self._look_up(utf8.tobytes(), cuts[:-1], cuts[1:])
+        id_bounds = np.frombuffer(self._id_bounds, np.int64)
+        firsts = id_bounds[numbers]
+        counts = id_bounds[numbers + 1] - firsts
+        ids = np.frombuffer(self._ids, ID_TYPE)[ranges(firsts, counts)]
+        return ids, np.diff(offsets(counts)[np.searchsorted(cuts, text_bounds)])
+
+    def _look_up(self, data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        key_bytes, lengths = 8 * _KEY_BLOCKS, ends - starts
+        blocks = np.ndarray(len(data) + key_bytes - 7, "<u8", data + bytes(key_bytes), strides=1)
+        key = [
+            blocks[starts + skip] | _FILLING.take(lengths - skip, mode="clip")
+            for skip in range(0, key_bytes, 8)
+        ]
+        hashes = np.zeros(len(starts), np.uint64)
+        for block in key:
+            hashes = (hashes >> 32 ^ hashes ^ block) * HASH_BASE
+        slots = (hashes >> 64 - _SLOT_BITS).view(np.int64)
+        *held, numbers = self._latest.take(slots, axis=0).T
+        missed = np.flatnonzero(np.not_equal(held, key).any(axis=0) | (lengths >= key_bytes))
+        words = map(data.__getitem__, map(slice, starts[missed].tolist(), ends[missed].tolist()))
+        numbers[missed] = self._number(words)
+        self._latest[slots[missed]] = np.column_stack([column[missed] for column in (*key, numbers)])
+        return numbers.astype(np.int64)
+
+    def _number(self, words: Iterable[bytes]) -> np.ndarray:
+        """Number words by the dictionary, tokenizing all new ones in one call."""
+        known = len(self._numbers)
+        numbers = np.fromiter(map(self._numbers.__getitem__, words), np.uint64)
+        if new_words := list(islice(reversed(self._numbers), len(self._numbers) - known))[::-1]:
+            encoded = self._tokenize(new_words)
+            ends = len(self._ids) + np.cumsum(list(map(len, encoded)))
+            self._id_bounds += (ends // ID_TYPE.itemsize).tobytes()
+            self._ids += b"".join(encoded)
+        return numbers
 
     def _forget(self) -> None:
         self._numbers = defaultdict(count().__next__)
-        self._ids: list[bytes] = []
-        self._bytes = 0
+        self._latest = np.zeros((1 << _SLOT_BITS, _KEY_BLOCKS + 1), np.uint64)
+        self._ids, self._id_bounds = bytearray(), bytearray(np.zeros(1, np.int64))
 
 
 def cut_ids(ids: np.ndarray, ends: np.ndarray) -> list[bytes]:
