@@ -102,7 +102,8 @@ class EditJoin:
 
         def salted(rows: DataFrame, salt: Column, side: str) -> DataFrame:
             keyed = rows.join(crowded, "key", "left").withColumn("salt", salt)
-            return keyed.selectExpr("key ^ salt AS key", f"id AS {side}", f"parity AS {side}_parity")
+            chosen = keyed.selectExpr("key ^ salt", "id", "parity")
+            return chosen.toDF("key", side, f"{side}_parity")
 
         index = salted(segments, F.pmod(F.xxhash64("id"), last_salt + 1), "dst")
         met = salted(probes, F.explode(F.sequence(F.lit(0), last_salt)), "src").join(index, "key")
@@ -135,7 +136,8 @@ class EditJoin:
         edits = self.max_edits
         (rows, heights), (columns, widths) = code_points(lefts), code_points(rights)
         pair, row_bounds = owners(widths), offsets(heights)
-        diagonal, first_row, end_row = ranges(row_bounds[:-1], widths), *row_bounds[[pair, pair + 1]]
+        first_row, end_row = row_bounds[pair], row_bounds[pair + 1]
+        diagonal = ranges(row_bounds[:-1], widths)
         rows = np.append(rows, 0)
         matches = np.zeros(len(columns), np.uint64)
         for bit in range(2 * edits + 1):
@@ -144,24 +146,39 @@ class EditJoin:
             matches |= equal.astype(np.uint64) << bit
 
         distance = np.abs(heights - widths)
-        order = np.argsort(-widths)
+        goal = np.clip(edits + heights - widths, 0, 2 * edits).astype(np.uint64)
+        starts, steps = _differing_columns(matches >> edits, matches >> goal[pair], offsets(widths))
+        order = np.argsort(-steps)
         order = order[distance[order] <= edits]
-        starts, goal = offsets(widths)[order], (edits + heights - widths)[order].astype(np.uint64)
+        starts, steps, goal = starts[order], steps[order], goal[order]
         band, above = (1 << 2 * edits + 1) - 1, (1 << edits) - 1
         rises, falls = (np.full(len(order), bits, np.uint64) for bits in (band - above, above))
         level_steps = np.zeros(len(order), np.uint64)
-        unfinished = np.searchsorted(-widths[order], -np.arange(widths[order].max(initial=0)))
-        for column, live in enumerate(unfinished):
+        for column, live in enumerate(np.searchsorted(-steps, -np.arange(steps.max(initial=0)))):
             equal, rises, falls = matches[starts[:live] + column], rises[:live], falls[:live]
             level = ((((equal & rises) + rises) ^ rises) | equal | falls) & band
             rises_across, falls_across = falls | ~(level | rises), level & rises
             rises = falls_across | ~(level >> 1 | rises_across)
             falls = level >> 1 & rises_across
             level_steps[:live] += level >> goal[:live] & 1
-        distance[order] += widths[order] - level_steps.astype(np.int64)
+        distance[order] += steps - level_steps.astype(np.int64)
         return np.minimum(distance, edits + 1).astype(np.int32)
 
 
+def _differing_columns(
+    from_start: np.ndarray, from_end: np.ndarray, bounds: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per pair, the first column after the common prefix, and how many precede the common suffix.
+
+    The lowest bits tell which columns match when the strings are aligned at either end.
+    """
+    breaks = np.append(np.flatnonzero(from_start & 1 == 0), bounds[-1])
+    first = breaks[np.searchsorted(breaks, bounds[:-1])]
+    breaks = np.append(-1, np.flatnonzero(from_end & 1 == 0))
+    last = breaks[np.searchsorted(breaks, bounds[1:]) - 1]
+    return first, np.maximum(last + 1 - first, 0)
+
+
 def _key_lists(columns: list[tuple[np.ndarray, np.ndarray]], rows: int) -> pa.Array:
     """Per row, the keys of the columns that want it."""
     keys = np.array([key for key, _ in columns], np.uint64).reshape(-1, rows).T

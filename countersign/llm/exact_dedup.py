@@ -65,7 +65,7 @@ def find_exact_copies(docs: DataFrame, prefix_length: int = 256, **details: Colu
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """Keep the first copy of each text, with all its columns; see ``without_copies`` for odd ids."""
+    """Keep the first copy of each text, with all columns; see ``without_copies`` for odd ids."""
     return without_copies(docs, find_exact_copies(docs))
 
 

@@ -41,7 +41,7 @@ def top_inner_products(
 ) -> DataFrame:
     """Each query's ``k`` best vectors: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
-    Both tables have an integer ``vec_id`` and a ``vector``; other columns are ignored. A query never
+    Both tables have an integer ``vec_id`` and a ``vector``; other columns are ignored. No query
     finds its own id, and ties go to the smaller id. Integer vectors give exact 64-bit scores, and
     are refused if those could overflow. Rows with a null id or vector, or a null or non-finite
     component, take no part. Of rows that share an id the greatest vector counts. Shorter vectors,
@@ -161,7 +161,7 @@ class _BlockSearch:
         return _Vectors(rows["vec_id"].to_numpy(), rows["norm"].to_numpy(), exact, bounding)
 
     def _scan(self, queries: _Vectors, floors: np.ndarray, vectors: _Vectors) -> pa.Table:
-        """Tiles start small, so that floors have risen before many pairs are tested against them."""
+        """Tiles start small, so that the floors have risen before many pairs are tested."""
         query = vector = np.zeros(0, np.int64)
         score = np.zeros(0, vectors.exact.dtype)
         start, tile = 0, _FIRST_TILE

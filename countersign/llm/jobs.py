@@ -106,7 +106,7 @@ def packed_pieces(spark: SparkSession, source: str, tokenizer_file: str | None =
 
 
 def packing_plan(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """Pack documents, with a checksum in place of each piece's ids so that these are not shuffled."""
+    """Pack documents, with a checksum in place of each piece's ids, which are not shuffled."""
     tokenizer_file = tokenizer_file or _vocabulary_file("word_bpe_49k.json")
     pieces = cut_into_pieces(docs, tokenizer_file, SEQUENCE_TOKENS)
     checked = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")

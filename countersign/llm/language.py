@@ -112,7 +112,7 @@ def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 
 def _count_ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct n-grams in ascending order, with their counts. Long texts go window by window."""
+    """The distinct n-grams in ascending order with their counts, taken window by window."""
     padded = f" {text.lower()} "
     ngrams, counts = _count_window(padded[: _WINDOW + 2])
     for start in range(_WINDOW, len(padded) - 2, _WINDOW):

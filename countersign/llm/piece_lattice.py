@@ -1,4 +1,4 @@
-"""The best segmentation of many words of one length into the pieces of a vocabulary."""
+"""The best segmentation of many words into the pieces of a vocabulary."""
 
 from __future__ import annotations
 
@@ -16,6 +16,10 @@ NO_PIECE = -1
 _UNKNOWN_PENALTY = 10.0
 _REMEMBERED_PAIRS = 524_287
 _TRAILING_BITS = 46
+_WORDS_AT_ONCE = 4096
+_LONG_WORD = 2048
+# Most piece lengths divide this one, so that cuts in a repeating word all fall alike.
+_TRIAL_LENGTH = 240
 
 
 class PieceIndex:
@@ -115,7 +119,58 @@ class MergeOrder:
         return apart
 
 
-def best_paths(points: np.ndarray, index: PieceIndex, merges: MergeOrder | None) -> np.ndarray:
+def segment(
+    points: np.ndarray, bounds: np.ndarray, index: PieceIndex, merges: MergeOrder | None
+) -> np.ndarray:
+    """For words that lie end to end, the piece that ends at each character, or ``NO_PIECE``."""
+    ending, starts, ends = np.empty(len(points), np.int32), bounds[:-1], bounds[1:]
+    in_parts = (ends - starts > _LONG_WORD) & (merges is not None)
+    _search(points, starts[~in_parts], ends[~in_parts], index, merges, ending)
+    for word in map(slice, starts[in_parts], ends[in_parts]):
+        _search_in_parts(points[word], index, merges, ending[word])
+    return ending
+
+
+def _search(
+    points: np.ndarray,
+    starts: np.ndarray,
+    ends: np.ndarray,
+    index: PieceIndex,
+    merges: MergeOrder | None,
+    ending: np.ndarray,
+) -> None:
+    """Fill in ``ending`` for these words, taking those of equal length together."""
+    for length in np.unique(ends - starts):
+        alike = starts[ends - starts == length]
+        for first in range(0, len(alike), _WORDS_AT_ONCE):
+            places = alike[first : first + _WORDS_AT_ONCE] + np.arange(length)[:, None]
+            ending[places] = _best_paths(points[places], index, merges)
+
+
+def _search_in_parts(
+    word: np.ndarray, index: PieceIndex, merges: MergeOrder, ending: np.ndarray
+) -> None:
+    """Cut a long word on trial, or it would advance alone. A cut holds if its pieces stay apart.
+
+    Cuts that fail are dropped. In a repeating word that only passes the failure on, so now and then
+    all later cuts are moved back to where a piece ended.
+    """
+    cuts = np.arange(_TRIAL_LENGTH, len(word), _TRIAL_LENGTH)
+    for move in [False, False, False, True] * 3:
+        _search(word, np.append(0, cuts), np.append(cuts, len(word)), index, merges, ending)
+        ends = np.flatnonzero(ending != NO_PIECE)
+        following = np.searchsorted(ends, cuts)
+        holds = merges.stay_apart(ending[cuts - 1], ending[ends[following]])
+        if holds.all():
+            return
+        if move:
+            failed = holds.argmin()
+            cuts[failed:] -= cuts[failed] - ends[max(following[failed] - 5, 0)] - 1
+        cuts = np.unique(cuts[holds | move])
+    _search(word, np.array([0]), np.array([len(word)]), index, merges, ending)
+
+
+def _best_paths(points: np.ndarray, index: PieceIndex, merges: MergeOrder | None) -> np.ndarray:
     """For words that stand in columns, the piece that ends at each character, or ``NO_PIECE``."""
     length, count = points.shape
     words = np.arange(count)

@@ -157,6 +157,7 @@ def _grow(residual: np.ndarray, curvature: np.ndarray, depth: int) -> np.ndarray
 def _best_cut(residual: np.ndarray, curvature: np.ndarray) -> tuple[float, int]:
     """The merit of the best cut across the first axis, and the first bin after it."""
     pull, weight = (box.reshape(len(box), -1).sum(axis=1).cumsum() for box in (residual, curvature))
-    merit = pull**2 / (weight + _DAMPING) + (pull[-1] - pull) ** 2 / (weight[-1] - weight + _DAMPING)
+    halves = [(pull, weight), (pull[-1] - pull, weight[-1] - weight)]
+    merit = sum(own_pull**2 / (own_weight + _DAMPING) for own_pull, own_weight in halves)
     best = int(merit[:-1].argmax())
     return merit[best], best + 1

@@ -113,7 +113,7 @@ class SecretScanner:
 
 
 def corpus_samples(docs: DataFrame) -> DataFrame:
-    """Labelled samples for ``SecretScanner.fit``, from every whole ``text`` and without hand labels.
+    """Samples for ``SecretScanner.fit`` from every whole ``text``, labelled by the rules.
 
     The distinct values that the rules find are random. The distinct long tokens in the rest of the
     text are ordinary, and each document's opening words are also written as identifiers. Digests of
@@ -154,7 +154,7 @@ def _encoded_digests(text: Column) -> Column:
 
 def _identifiers(text: Column) -> Column:
     """The opening words in the styles of code, paths and addresses."""
-    words = F.regexp_extract(text, r"(?:[A-Za-z]+ ){1,4}[A-Za-z]+", 0)
+    words = F.regexp_extract(text, r"\b(?:[A-Za-z]{1,20} ){1,4}[A-Za-z]{1,20}", 0)
 
     def styles(phrase: Column) -> Column:
         joined = [F.translate(F.lower(phrase), " ", mark) for mark in "_-/"]
@@ -209,7 +209,8 @@ def _matches(
 
         def span(match: Column, end: Column) -> Column:
             start = (end - F.length(match)).alias("start")
-            return F.when(accept(match), F.struct(start, F.lit(kind).alias("kind"), end.alias("end")))
+            found = F.struct(start, F.lit(kind).alias("kind"), end.alias("end"))
+            return F.when(accept(match), found)
 
         return let(
             F.when(F.size(matches) > 0, running(strides, operator.add)),

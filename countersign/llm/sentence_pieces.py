@@ -31,17 +31,15 @@ from countersign.llm.batches import (
     owners,
     readable,
     sizes,
-    slices,
     utf8_bytes,
 )
-from countersign.llm.piece_lattice import NO_PIECE, MergeOrder, PieceIndex, best_paths
+from countersign.llm.piece_lattice import NO_PIECE, MergeOrder, PieceIndex, segment
 from countersign.llm.word_cache import WordCache, cut_ids
 
 _SPACE_MARK = "▁"
 _PAIR_BITS = 20
 # Large enough that thousands of new words share each step of the search.
 _ENCODED_SLICE = 1 << 20
-_CHARACTERS_AT_ONCE = 1 << 16
 
 
 class PieceModel:
@@ -68,7 +66,7 @@ class PieceModel:
     def decode(self, ids: Column | str) -> Column:
         """The normalised text that the ids spell, so "▁" comes back as a space.
 
-        No ids, or a null array, give an empty text. A null or foreign id reads as the unknown piece,
+        No ids, or a null array, give an empty text. A null or foreign id reads as unknown,
         and bytes that are not UTF-8 as U+FFFD.
         """
         listed = F.coalesce(ids, F.array()).cast("array<int>")
@@ -89,7 +87,7 @@ class _Codec:
         self._index = PieceIndex(ids, [piece.score for piece in model.pieces], trainer.unk_id)
         is_bpe = trainer.model_type == TrainerSpec.BPE
         self._merges = MergeOrder(ids, self._index) if is_bpe else None
-        self._byte_ids = np.array([n for n, piece in numbered if piece.type == kinds.BYTE], np.int32)
+        self._byte_ids = np.flatnonzero([piece.type == kinds.BYTE for piece in model.pieces])
 
         self._spaces_lead = not any(_SPACE_MARK in piece.lstrip(_SPACE_MARK) for piece in ids)
         points, lengths = code_points(pa.array(list(ids)))
@@ -124,14 +122,7 @@ class _Codec:
         # Scripts without spaces part wherever no piece spans two neighbouring characters.
         is_cut = np.concatenate([[True], ~self._spanned[_pair_slots(points)], [True]])
         is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        lengths = np.diff(cuts)
-        ending = np.empty(len(points), np.int32)
-        for length in np.unique(lengths):
-            starts = cuts[:-1][lengths == length]
-            for part in slices(np.full(len(starts), length), _CHARACTERS_AT_ONCE):
-                places = starts[part] + np.arange(length)[:, None]
-                ending[places] = best_paths(points[places], self._index, self._merges)
+        ending = segment(points, np.flatnonzero(is_cut), self._index, self._merges)
 
         counts = (ending != NO_PIECE).astype(np.int64)
         if len(self._byte_ids):

@@ -73,13 +73,13 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """Keep each component's first document, with all columns; see ``without_copies`` for odd ids."""
+    """Keep each component's first row, with all columns; see ``without_copies`` for odd ids."""
     components = find_near_copies(docs, shingle_words, max_distance)
     return without_copies(docs, components.selectExpr("doc_id", "doc_id = component_id AS kept"))
 
 
 def _variants(fingerprints: DataFrame, radius: int) -> DataFrame:
-    """Every value within the radius, with the flipped bits, which compress better than its source."""
+    """Every value within the radius, and the flipped bits: they shuffle smaller than its source."""
     flips = [
         sum(1 << bit for bit in bits)
         for count in range(radius + 1)

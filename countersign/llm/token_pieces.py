@@ -34,7 +34,7 @@ _WORD_LEVEL_SPLIT = {
 _END_MARK = "</w>"
 _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 # All ASCII punctuation but that of the special tokens.
-_PARTS_FROM_LETTERS = np.isin(np.arange(256), list(string.punctuation.encode().translate(None, b"<|>")))
+_IS_MARK = np.isin(np.arange(256), [ord(c) for c in string.punctuation if c not in "<|>"])
 _WORDS_AT_ONCE = 512
 _ENCODED_SLICE = 1 << 19
 
@@ -128,7 +128,7 @@ def _encode_by_word(cache: WordCache, texts: pa.Array) -> tuple[np.ndarray, np.n
     is_initial = opens_word[:-2] & (utf8[1:-1] >= ord("A")) & (utf8[1:-1] <= ord("Z"))
     # A capital before a combining mark may compose otherwise than its small letter.
     utf8[1:-1][is_initial & (utf8[2:] < 0x80)] += ord("a") - ord("A")
-    opens_word[1:] |= _IS_LETTER.take(utf8[:-1]) & _PARTS_FROM_LETTERS.take(utf8[1:])
+    opens_word[1:] |= _IS_LETTER.take(utf8[:-1]) & _IS_MARK.take(utf8[1:])
     return cache.encode(utf8, sizes(texts), opens_word)
 
 

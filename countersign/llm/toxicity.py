@@ -11,6 +11,7 @@ that tell the classes apart best, and to the commonest ones, which may matter on
 from __future__ import annotations
 
 import math
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,12 +26,17 @@ from countersign.llm.batches import (
     code_points,
     logistic,
     offsets,
+    owners,
     readable,
+    sizes,
+    slices,
     substring_hasher,
 )
 from countersign.llm.corpus import labelled_sample
 from countersign.sources.scratch import materialize
 
+# A long text is read in passages that end between words.
+_PASSAGE = re.compile(r".{1,32768}\w*", re.DOTALL)
 _STEM_LENGTHS = (3, 4, 5, 6, 7)
 # A term is telling if its G statistic has a chance below 0.001.
 _SIGNIFICANT = 10.83
@@ -83,7 +89,7 @@ class ToxicityModel:
         return cls(terms, *_train(present, rows["label"].to_numpy(), rank))
 
     def score(self, text: Column | str) -> Column:
-        """The chance that a text is toxic, from all its words. Null and empty texts get the bias."""
+        """The chance that a text is toxic, by all its words. Null and empty texts get the bias."""
         return apply_kernel(readable(text), "double", lambda: self._scores)
 
     def _scores(self, texts: pa.Array) -> pa.Array:
@@ -97,19 +103,26 @@ class ToxicityModel:
 
 def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of a text's number and a term's hash, sorted."""
-    ended = pc.binary_join_element_wise(texts, *pa.array(["", " "], texts.type))
-    points, lengths = code_points(pc.utf8_lower(ended))
+    cut = pa.array(map(_PASSAGE.findall, texts.to_pylist()), pa.list_(pa.string()))
+    passages, text = cut.flatten(), owners(sizes(cut))
+    found = [_passage_terms(passages[part], text[part]) for part in slices(sizes(passages))]
+    pairs = np.sort(np.concatenate([np.zeros(0, np.int64), *found]))
+    return np.divmod(pairs[np.diff(pairs, prepend=-1) != 0], _LAST_HASH)
+
+
+def _passage_terms(passages: pa.Array, text: np.ndarray) -> np.ndarray:
+    """Each word and stem as one integer: its text's number, and below that its hash."""
+    points, lengths = code_points(pc.utf8_lower(pc.binary_join_element_wise(passages, "", " ")))
     in_word = np.strings.isalnum(points.view("<U1"))
     starts, ends = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T
-    text = (np.searchsorted(offsets(lengths), starts, "right") - 1).astype(np.uint64) << 32
+    text = text[np.searchsorted(offsets(lengths), starts, "right") - 1].astype(np.uint64) << 32
     hash_of = substring_hasher(points)
     found = [text | hash_of(starts, ends) >> 32]
     for length in _STEM_LENGTHS:
         longer = ends - starts > length
         text, starts, ends = text[longer], starts[longer], ends[longer]
         found.append(text | hash_of(starts, starts + length) >> 32)
-    pairs = np.sort(np.concatenate(found)).astype(np.int64)
-    return np.divmod(pairs[np.diff(pairs, prepend=-1) != 0], _LAST_HASH)
+    return np.concatenate(found).view(np.int64)
 
 
 def _known_terms(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -65,7 +65,7 @@ class WordCache:
         missed = np.flatnonzero(np.not_equal(held, key).any(axis=0) | (lengths >= key_bytes))
         words = map(data.__getitem__, map(slice, starts[missed].tolist(), ends[missed].tolist()))
         numbers[missed] = self._number(words)
-        self._latest[slots[missed]] = np.column_stack([column[missed] for column in (*key, numbers)])
+        self._latest[slots[missed]] = np.column_stack([part[missed] for part in (*key, numbers)])
         return numbers.astype(np.int64)
 
     def _number(self, words: Iterable[bytes]) -> np.ndarray:

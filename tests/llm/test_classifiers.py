@@ -90,7 +90,8 @@ def test_features_of_a_small_text_and_of_none():
 
 @pytest.mark.parametrize("model_type", MODELS)
 def test_odd_rows_all_get_a_score(spark, odd_documents, model_type):
-    labels = labels_of(spark, [(1, 0), (2, 0), (5, 1), (5, 0), (6, 1), (7, None), (None, 1), (99, 1)])
+    given = [(1, 0), (2, 0), (5, 1), (5, 0), (6, 1), (7, None), (None, 1), (99, 1)]
+    labels = labels_of(spark, given)
     found = scores(model_type.fit(odd_documents, labels), odd_documents)
     assert len(found) == len(ODD_ROWS) and ((0 < found) & (found < 1)).all()
     assert found[0] == found[1] and found[4] == found[5] > found[0]

@@ -13,7 +13,7 @@ def test_the_job_returns_what_its_sql_states(spark, sample_dir):
 
 
 def test_texts_part_at_the_length_the_prefix_or_the_last_character(documents):
-    texts = ["abcd x", "abcd\t\n x", "abcd xy", "Abcd x", "abcd y", "abcd\xa0x", " abcd x", "abcd y"]
+    texts = "abcd x|abcd\t\n x|abcd xy|Abcd x|abcd y|abcd\xa0x| abcd x|abcd y".split("|")
     found = find_exact_copies(documents(texts), prefix_length=4)
     assert dict(bag(found, "doc_id", "keep_id").keys()) == dict(enumerate([0, 0, 2, 3, 4, 5, 6, 4]))
 

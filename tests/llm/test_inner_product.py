@@ -12,7 +12,8 @@ from tests.support import rows_of
 
 
 def table(spark, matrix: np.ndarray, element: str = "bigint"):
-    return spark.createDataFrame(enumerate(matrix.tolist()), f"vec_id bigint, vector array<{element}>")
+    columns = f"vec_id bigint, vector array<{element}>"
+    return spark.createDataFrame(enumerate(matrix.tolist()), columns)
 
 
 def plain_search(matrix: np.ndarray, every: int, k: int) -> list[tuple]:

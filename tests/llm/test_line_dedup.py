@@ -57,7 +57,8 @@ def test_the_band_gives_the_distance_up_to_its_limit(spark, edits):
     draw = random.Random(edits)
     lefts = ["".join(draw.choices("ab😀", k=draw.randrange(90))) for _ in range(400)]
     pairs = [(left, edited(draw, left, draw.randrange(2 * edits + 3))) for left in lefts]
-    table = spark.createDataFrame(pairs + [("", ""), ("", "ab"), ("a" * 70, "")], "a string, b string")
+    pairs += [("", ""), ("", "ab"), ("a" * 70, "")]
+    table = spark.createDataFrame(pairs, "a string, b string")
     for a, b, found in table.select("a", "b", EditJoin(edits, 40).distance("a", "b")).collect():
         assert found == plain_distance(a, b, edits)
 
@@ -65,7 +66,8 @@ def test_the_band_gives_the_distance_up_to_its_limit(spark, edits):
 @pytest.mark.parametrize("join", [EditJoin(0, 1), EditJoin(1, 2), EditJoin(), EditJoin(3, 4)])
 def test_removal_equals_brute_force(documents, many_partitions, join):
     draw = random.Random(join.max_edits)
-    originals = [prose(seed, 30)[: draw.choice([5, 16, 17, 47, 48, 54, 96, 108])] for seed in range(90)]
+    lengths = [5, 16, 17, 47, 48, 54, 96, 108]
+    originals = [prose(seed, 30)[: draw.choice(lengths)] for seed in range(90)]
     lines = [edited(draw, line, draw.randrange(5)) for line in originals * 3] + ["", " ", "\r"] * 5
     draw.shuffle(lines)
     texts = ["\n".join(lines[start : start + 5]) for start in range(0, len(lines), 5)]

@@ -107,7 +107,8 @@ def test_other_columns_are_carried_along(spark):
 
 def test_assembled_sequences_hold_each_piece_at_its_offset(documents, vocabulary_dir):
     docs = documents(prose(seed, seed) for seed in range(40))
-    packed = pack(cut_into_pieces(docs, str(vocabulary_dir / "word_bpe_49k.json"), 64), PackingRules(64))
+    file = str(vocabulary_dir / "word_bpe_49k.json")
+    packed = pack(cut_into_pieces(docs, file, 64), PackingRules(64))
     ids = {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()}
     pieces = packed.collect()
     assert all(ids[row.sequence_id][4 * row.offset :].startswith(row.ids) for row in pieces)

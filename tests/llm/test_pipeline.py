@@ -20,7 +20,8 @@ ODD_IDS_KEPT = {
 def test_each_decision_reaches_the_next_stage(spark, tmp_path):
     texts = [prose(seed, 200) for seed in range(20)]
     # The password is made up for the test.
-    texts += ["#### 123", texts[0].replace(" ", "\t"), texts[1].upper(), "Kato password=x7Gq2LmZ9 ri"]
+    with_secret = "Kato password=x7Gq2LmZ9 ri"
+    texts += ["#### 123", texts[0].replace(" ", "\t"), texts[1].upper(), with_secret]
     rows = [(number, text, "xa", "web", len(text)) for number, text in enumerate(texts)]
     docs = spark.createDataFrame(rows, DOCUMENT_COLUMNS)
     docs.write.parquet(str(tmp_path / "documents.parquet"))

@@ -77,8 +77,8 @@ def test_spans_and_redaction_equal_plain_matching_on_hard_texts(documents, scann
 
 
 def test_random_strings_of_no_known_form_are_told_from_identifiers(documents, scanner):
-    draw, digits = random.Random(1), string.digits
-    alphabets = [string.ascii_letters + digits, string.ascii_letters + digits + "+/", "ABCDEF" + digits]
+    draw, digits, letters = random.Random(1), string.digits, string.ascii_letters
+    alphabets = [digits + rest for rest in (letters, letters + "+/", "ABCDEF")]
     keys = ["".join(draw.choices(alphabet, k=32)) for alphabet in alphabets for _ in range(100)]
     ordinary = """
         getUserAccountBalanceById AbstractSingletonProxyFactoryBean MAX_CONNECTION_POOL_SIZE
@@ -105,6 +105,11 @@ def test_odd_rows_are_left_as_they_are(odd_documents):
     assert found == [([], row[1]) for row in ODD_ROWS]
 
 
+def test_one_endless_word_is_sampled_and_scanned(documents):
+    docs = documents(["z" * 1_000_000])
+    assert docs.select(SecretScanner.fit(corpus_samples(docs)).spans("text")).first()[0] == []
+
+
 def test_without_samples_the_rules_still_apply(documents, no_documents):
     scanner = SecretScanner.fit(corpus_samples(no_documents))
     docs = documents(["passwd:hunter22 Zk3PqL9xW2vB7nT5mR8cY4"])

@@ -50,6 +50,13 @@ def test_a_bpe_model_on_hard_texts(documents, model, library):
         assert ids == library.encode(text) and decoded == text
 
 
+def test_very_long_words(documents, model, library):
+    letters = "".join(random.Random(0).choices("aeinrst", k=20_000))
+    docs = documents(["a" * 1_000_003, "abc" * 5000, "x" + " " * 5000, letters])
+    for row in docs.select("text", model.encode("text").alias("ids")).toArrow().to_pylist():
+        assert row["ids"] == library.encode(row["text"])
+
+
 def test_odd_rows(odd_documents, model, library):
     docs = odd_documents.withColumn("ids", model.encode("text"))
     rows = docs.select("text", "ids", model.decode("ids")).collect()
@@ -86,5 +93,5 @@ def test_decoding_odd_ids(spark, model, library):
 
 
 def test_only_empty_texts_and_no_rows(documents, no_documents, model):
-    assert [row[0] for row in documents(["", None]).select(model.encode("text")).collect()] == [[], []]
+    assert documents(["", None]).select(model.encode("text")).collect() == [([],), ([],)]
     assert no_documents.select(model.decode(model.encode("text"))).collect() == []

@@ -49,7 +49,8 @@ def test_every_close_pair_meets_once(spark, distance):
         values.append(draw.choice(values) ^ draw.choice([1, 2, 4, 1 << 31, 1 << 62, -(1 << 63)]))
     values = sorted(set(values))
     table = spark.createDataFrame([(value,) for value in values], "fingerprint bigint")
-    pairs = [(a, b) for a, b in combinations(values, 2) if ((a ^ b) % 2**64).bit_count() <= distance]
+    flips = {(a, b): ((a ^ b) % 2**64).bit_count() for a, b in combinations(values, 2)}
+    pairs = [pair for pair, count in flips.items() if count <= distance]
     assert bag(close_pairs(table, distance)) == Counter(pairs)
 
 
