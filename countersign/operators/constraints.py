@@ -20,7 +20,7 @@ from countersign.schemas import ConstraintViolation, Field, TableSchema
 
 @dataclass(frozen=True)
 class Violations:
-    """What speaks against a write, with the names of the ``broken`` constraints; false if nothing."""
+    """What speaks against a write, naming the ``broken`` constraints; false if nothing does."""
 
     null_rows: int = 0
     long_rows: int = 0

@@ -8,13 +8,18 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countersign.functions import releases
 from countersign.operators.changes import union_all
 from countersign.operators.joins import prefilter
-from countersign.plans.deployment.manifest import batch_elements, misnamed_files, with_outcome
+from countersign.plans.deployment.manifest import (
+    batch_elements,
+    misnamed_files,
+    runnable_files,
+    with_outcome,
+)
 from countersign.schemas import BATCH_ROW, FOLDER_ROW
 from countersign.sources import versioned
 from countersign.sources.scratch import materialize
@@ -47,17 +52,19 @@ class TableDelivery:
 class FolderDelivery:
     """Data files ``<root>/version-X.Y.Z/PREFIX-name`` of ``FOLDER_ROW`` rows, shared by targets.
 
-    A target's files are those that hold rows for it. None of them can fail, and misnamed ones are
-    never opened.
+    A target's files are those that hold rows for it, and none of them can fail. Only validly named
+    files of a ``requested_version`` are opened. File names are all that reaches the session's own
+    process, which has listed them anyway.
     """
 
-    def __init__(self, spark: SparkSession, root: str, file_format: str, **options: str):
+    def __init__(self, requests: DataFrame, root: str, file_format: str, **options: str):
+        spark = requests.sparkSession
         self._listing = versioned.list_files(spark, root)
+        versions = requests.select("requested_version").distinct()
+        asked_for = F.col("version_no") == F.lower("requested_version")
+        candidates = runnable_files(self._listing).join(versions, asked_for, "semi")
         rows = versioned.read_folders(spark, root, file_format, FOLDER_ROW.struct, **options)
-        version = releases.version_token(F.col("folder"))
-        prefix = releases.file_prefix(F.col("file_name"))
-        named = rows.withColumnRenamed("source_file", "file_name")
-        self._rows = named.where(releases.is_version(version) & releases.is_prefix(prefix))
+        self._rows = rows.withColumnRenamed("source_file", "file_name").where(_among(candidates))
 
     @cached_property
     def manifest(self) -> DataFrame:
@@ -74,10 +81,7 @@ class FolderDelivery:
 
     def rows_of(self, files: DataFrame) -> DataFrame:
         """Each row of these files, beside the files' columns. No other file is opened."""
-        pending = [tuple(name) for name in files.select("folder", "file_name").distinct().collect()]
-        path = F.concat_ws("/", "folder", "file_name")
-        opened = self._rows.where(path.isin(["/".join(name) for name in pending]))
-        contents = opened.select(*_FILE, "row_no", *BATCH_ROW.columns)
+        contents = self._rows.where(_among(files)).select(*_FILE, "row_no", *BATCH_ROW.columns)
         return files.drop("file_id").join(contents, _FILE[1:])
 
     def row_order(self) -> list[Column | str]:
@@ -87,6 +91,12 @@ class FolderDelivery:
 Delivery = TableDelivery | FolderDelivery
 
 
+def _among(files: DataFrame) -> Column:
+    """A test on names alone, which Spark applies before it opens a file."""
+    path = F.concat_ws("/", "folder", "file_name")
+    return path.isin([row[0] for row in files.select(path).distinct().collect()])
+
+
 def _share_id() -> Column:
     """An id for one target's share of a file."""
     return F.xxhash64(*_FILE[1:])

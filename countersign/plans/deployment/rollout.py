@@ -135,10 +135,11 @@ def deploy_folders(
     came from and the ``ledger_cursor`` of that version.
     """
     deployment = Deployment(spark, output_folder(spark, output_dir))
-    delivery = FolderDelivery(spark, root, file_format, **options)
+    delivery = FolderDelivery(_requests(targets, requested), root, file_format, **options)
     deployment.report_problems(delivery, deployment.run(targets, delivery, requested))
     ledger = deployment.control.ledger.read().withColumnRenamed("last_executed", "ledger_cursor")
-    users = deployment.users.read().withColumn("version_no", F.lower(version_token(F.col("folder"))))
+    version = F.lower(version_token(F.col("folder")))
+    users = deployment.users.read().withColumn("version_no", version)
     return users.join(ledger, TARGET_VERSION, "left").select(
         *TARGET_USERS.key, *_ORIGIN, *BATCH_ROW.columns, "ledger_cursor"
     )

@@ -13,7 +13,8 @@ WITH delivered (table_name, old_id, dsr_id, dated) AS (
         old_id,
         dsr_id,
         least(greatest(year(dated), year(audit_created_date_time), 2022) - 2021, 3)::INT AS load_no,
-        (row_number() OVER (PARTITION BY table_name ORDER BY load_no, old_id))::DECIMAL(24, 0) AS new_id
+        (row_number() OVER (PARTITION BY table_name ORDER BY load_no, old_id))::DECIMAL(24, 0)
+            AS new_id
     FROM delivered JOIN fact_dsr USING (dsr_id)
 )
 SELECT k.table_name, k.old_id, k.new_id, k.load_no, review.new_id AS new_dsr_id

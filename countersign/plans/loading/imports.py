@@ -80,8 +80,12 @@ class ReviewImport:
     def quarantine_orphans(self, delivered: Inputs) -> None:
         """Store, per link table, the links whose review has not been imported."""
         imported = self.tables["reviews"].read().selectExpr("old_id AS dsr_id")
+
+        def orphans(role: str) -> DataFrame:
+            return delivered[role].join(imported, "dsr_id", "anti")
+
         writes = (
-            partial(self._table("orphan", role).replace, delivered[role].join(imported, "dsr_id", "anti"))
+            partial(self._table("orphan", role).replace, orphans(role))
             for role in _LINK_TABLES
         )
         run_together(self.spark, *writes)

@@ -56,7 +56,7 @@ def maintenance_script(inbox: DataFrame) -> list[Statement]:
     records = constraints.accepted(inbox.distinct(), REVIEW_RECORD)
     return [
         Append(records.select(REVIEW_RECORD.columns)),
-        Upsert(lambda stored: review_changes(stored, inbox).where("differs").select(stored.columns)),
+        Upsert(lambda rows: review_changes(rows, inbox).where("differs").select(rows.columns)),
         Update({"dsr_title": F.concat(title, F.lit(" "), release)}, release.isNotNull()),
         Update({"dsr_title": release}),
         Update({"dsr_id": F.col("model_id")}),

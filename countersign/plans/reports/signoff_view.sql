@@ -23,13 +23,16 @@ model_chunks AS (
     LEFT JOIN (SELECT dsr_id, $chunks FROM {child_links} GROUP BY 1) n ON n.dsr_id <=> c.dsr_id
     GROUP BY c.dsr_id, pmod(hash(string(model_id)), chunks)
 ),
--- An association on the submission's model shows under every covered model, any other under its own.
+-- An association on the submission's model shows under every covered model, others under their own.
 link_chunks AS (
     SELECT
         a.dsr_id,
         a.model_id <=> r.submission_model_id AS under_every_model,
         sort_array(collect_list(
-            struct(a.id, entity_type, entity_id, association_date, struct(c.model_id, model_name) AS own)
+            struct(
+                a.id, entity_type, entity_id, association_date,
+                struct(c.model_id, model_name) AS own
+            )
         )) AS links
     FROM active_associations a
     LEFT JOIN covered c ON c.dsr_id = a.dsr_id AND c.model_id = a.model_id
@@ -85,7 +88,9 @@ review_rows AS (
     SELECT dsr_id, dsr_id DIV 1000000 AS id_range, sum(cell_rows) AS own FROM cells GROUP BY dsr_id
 ),
 range_rows AS (
-    SELECT id_range, id_range DIV 1000000 AS id_era, sum(own) AS own FROM review_rows GROUP BY id_range
+    SELECT id_range, id_range DIV 1000000 AS id_era, sum(own) AS own
+    FROM review_rows
+    GROUP BY id_range
 ),
 era_starts AS (
     SELECT id_era, sum(sum(own)) OVER (ORDER BY id_era) - sum(own) AS start

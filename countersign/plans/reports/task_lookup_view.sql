@@ -2,7 +2,7 @@
 -- origin or the model that its tool_id is misread as. A task with nothing to look up joins under
 -- its own id, which spreads such tasks evenly where a null key would gather them in one partition.
 WITH items AS (
-    SELECT kind, item_id, item_name, if(kind = 'model', item_id, model_id) AS model_id, ref_id, ref_type
+    SELECT * EXCEPT (model_id), if(kind = 'model', item_id, model_id) AS model_id
     FROM {inventory}
 ),
 subjects AS (
@@ -25,7 +25,8 @@ routed AS (
     SELECT
         *,
         if(generic_type = $tool_action, generic_id, tool_id) AS subject_id,
-        if(subject_id IS NULL, NULL, CASE generic_type $subject_kinds ELSE 'model' END) AS subject_kind,
+        if(subject_id IS NULL, NULL, CASE generic_type $subject_kinds ELSE 'model' END)
+            AS subject_kind,
         if(generic_type IN ($misread), tool_id, generic_id) AS second_id,
         if(second_id IS NULL, NULL, CASE generic_type $second_kinds END) AS second_kind
     FROM {tasks}

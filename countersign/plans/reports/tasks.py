@@ -84,7 +84,7 @@ DESCRIBED_TASKS = View(
 ASSIGNEE_NAMES = View(
     "assignee_names",
     f"SELECT user_id, array_join(sort_array(collect_set(name)), '{NAME_SEPARATOR}') assigned_user "
-    "FROM (SELECT user_id, coalesce(display_name, last_name || ' ' || first_name) name FROM {users}) "
+    "FROM (SELECT *, coalesce(display_name, last_name || ' ' || first_name) name FROM {users}) "
     "WHERE name IS NOT NULL GROUP BY user_id",
 )
 

@@ -20,7 +20,8 @@ WITH steps AS (
     WHERE is_active = '1' AND dsr_closure_date IS NULL
 )
 SELECT
-    (SELECT coalesce(max(task_id), 0) FROM fact_task) + row_number() OVER (ORDER BY dsr_id) AS task_id,
+    (SELECT coalesce(max(task_id), 0) FROM fact_task) + row_number() OVER (ORDER BY dsr_id)
+        AS task_id,
     code_id AS task_type_id,
     'DSR' AS generic_type,
     dsr_id AS generic_id,
@@ -29,5 +30,6 @@ SELECT
     if(is_computed = 'Y', NULL, start_date + to_days(timeline_days)) AS due_date
 FROM standing JOIN steps USING (step)
 WHERE NOT EXISTS (
-    FROM fact_task t WHERE t.generic_type = 'DSR' AND t.generic_id = dsr_id AND t.task_type_id = code_id
+    FROM fact_task t
+    WHERE t.generic_type = 'DSR' AND t.generic_id = dsr_id AND t.task_type_id = code_id
 )

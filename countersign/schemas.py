@@ -264,7 +264,7 @@ BATCH_ROW = TableSchema(
     ),
 )
 
-# One row of a data file in a version folder: whom it is for, and its place among that target's rows.
+# One row of a data file in a version folder: its target, and its place among that target's rows.
 FOLDER_ROW = TableSchema(
     "folder_row",
     key=(),

@@ -38,9 +38,17 @@ PARTS = {
     "implementations": Part(
         "inventory",
         "implementation",
-        ("item_id AS fact_impl_sys_id", "sys_id", "ait", "item_name AS non_ait_platform", "pre_dsr"),
+        (
+            "item_id AS fact_impl_sys_id",
+            "sys_id",
+            "ait",
+            "item_name AS non_ait_platform",
+            "pre_dsr",
+        ),
+    ),
+    "statuses": Part(
+        "codes", "dsr_status", ("code_id AS dsr_status_id", "code_name AS dsr_status")
     ),
-    "statuses": Part("codes", "dsr_status", ("code_id AS dsr_status_id", "code_name AS dsr_status")),
     "systems": Part("codes", "system", ("code_id AS sys_id", "code_name AS system_name")),
     "task_types": Part(
         "codes",
@@ -201,14 +209,6 @@ class Inputs:
     def tool_actions(self) -> DataFrame:
         return self._items("cus_rai").selectExpr("item_id AS cus_rai_id", "ref_id AS cus_id")
 
-    @cached_property
-    def attestation_cycles(self) -> DataFrame:
-        return self._cycles("attestation")
-
-    @cached_property
-    def midc_cycles(self) -> DataFrame:
-        return self._cycles("midc")
-
     @cached_property
     def raised_items(self) -> DataFrame:
         """RAI and RM items, each with the type and id of the record it was raised from."""
@@ -234,9 +234,6 @@ class Inputs:
     def _items(self, *kinds: str) -> DataFrame:
         return self.inventory.where(F.col("kind").isin(*kinds))
 
-    def _cycles(self, kind: str) -> DataFrame:
-        return self._items(kind).selectExpr("item_id AS cycle_id", "item_name AS cycle_name")
-
 
 # What a job reads: the folder of the input tables, or inputs that were put together by hand.
 Source = str | Inputs

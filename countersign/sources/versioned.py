@@ -73,7 +73,7 @@ def read_folders(
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """``folder``, ``file_name`` and ``hidden`` for every file with content, in folders of any name."""
+    """``folder``, ``file_name`` and ``hidden`` for each file with content, in any folder."""
     visible = read_folders(spark, root, "binaryFile", _FILE_STATUS)
     hidden = F.lit(_hidden_paths(spark, root, "*")).cast("array<string>")
     segments = spark.range(1).select(F.explode(hidden)).select(F.split("col", "/").alias("all"))

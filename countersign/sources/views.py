@@ -21,7 +21,7 @@ _REPLACING = threading.Lock()
 
 @dataclass(frozen=True)
 class View:
-    """A Spark SQL query with its tables as ``{name}`` and the shuffle's width as ``{tasks_wide}``."""
+    """Spark SQL with its tables as ``{name}``, and a shuffle's width as ``{tasks_wide}``."""
 
     name: str
     sql: str

@@ -46,7 +46,11 @@ def test_a_catch_up_takes_releases_in_numeric_order_up_to_the_request(spark, del
     logs = [{"version_no": "2.6.5", "last_executed": "10"}]
     data_dir = deliver(
         deploy_targets=[target(requested_version="2.10.0", version_logs=logs)],
-        release_files=files(PADDED, "2.6.5") + files(["1"], "2.10.0", 100) + files(["1"], "3.0.0", 200),
+        release_files=[
+            *files(PADDED, "2.6.5"),
+            *files(["1"], "2.10.0", 100),
+            *files(["1"], "3.0.0", 200),
+        ],
     )
     plan = planning.deploy_catch_up_plan(spark, data_dir)
     assert rows_of(plan, "run_order", "file_id") == [(1, 11), (2, 13), (3, 101)]
@@ -96,9 +100,17 @@ def test_status_periods_follow_the_time_of_change(spark, deliver):
 def test_platform_subtotals_count_each_review_once(spark, deliver):
     links = [(1, 1), (1, 1), (1, 2), (2, 2)]
     data_dir = deliver(
-        fact_dsr=[review(1, dsr_status_id=1), review(2), review(3, model_id=11), review(4, is_active="0")],
+        fact_dsr=[
+            review(1, dsr_status_id=1),
+            review(2),
+            review(3, model_id=11),
+            review(4, is_active="0"),
+        ],
         rel_dsr_platform=[{"dsr_id": dsr_id, "fact_sys_id": place} for dsr_id, place in links],
-        inventory=[item("implementation", 1, ait="N", item_name="Own"), item("implementation", 2, sys_id=1)],
+        inventory=[
+            item("implementation", 1, ait="N", item_name="Own"),
+            item("implementation", 2, sys_id=1),
+        ],
         ref_codes=[
             {"kind": "system", "code_id": 1, "code_name": "Listed"},
             {"kind": "dsr_status", "code_id": 1, "code_name": "Open"},

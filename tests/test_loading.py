@@ -169,7 +169,11 @@ def test_a_load_resumed_after_a_merge_stores_no_id_twice(
 
 @pytest.mark.parametrize(
     ("assignments", "complaint"),
-    [({"id": "2"}, "id is the key"), ({"is_active": "NULL"}, "required"), ({"is_active": "10"}, "most")],
+    [
+        ({"id": "2"}, "id is the key"),
+        ({"is_active": "NULL"}, "is_active is required"),
+        ({"is_active": "10"}, "is_active has at most 1"),
+    ],
 )
 def test_a_refused_update_leaves_the_old_table(
     spark, deliver, output_dir, stored, assignments, complaint
@@ -218,7 +222,9 @@ def test_a_script_goes_on_after_refusals_and_resumes_after_a_stop(
     assert stored("review_statements", "statement_no", "broken")[3] == (4, "dsr_title is required")
 
 
-def test_an_import_resumed_after_a_stop_keeps_its_keys(spark, deliver, output_dir, stored, stopping_at):
+def test_an_import_resumed_after_a_stop_keeps_its_keys(
+    spark, deliver, output_dir, stored, stopping_at
+):
     data_dir = deliver(
         fact_dsr=[review(9), review(4, audit_created_date_time=at("2023-01-01"))],
         rel_dsr_association=[

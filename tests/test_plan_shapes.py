@@ -83,11 +83,17 @@ def test_the_task_report_scans_the_inventory_six_times_at_most(spark, as_if_larg
     [
         {"rel_dsr_platform": [{"id": i, "dsr_id": 1} for i in range(1000)]},
         {"ref_user_base": [{"user_id": 3, "full_name": "A"}] * 3000},
-        {"rel_dsr_ims_association": [{"dsr_id": 1, "ims_model_number_child": i} for i in range(1000)]},
+        {
+            "rel_dsr_ims_association": [
+                {"dsr_id": 1, "ims_model_number_child": i} for i in range(1000)
+            ]
+        },
     ],
     ids=lambda many: next(iter(many)),
 )
-def test_no_task_makes_over_a_quarter_of_a_busy_review(spark, as_if_large, configure, deliver, many):
+def test_no_task_makes_over_a_quarter_of_a_busy_review(
+    spark, as_if_large, configure, deliver, many
+):
     configure({"spark.sql.shuffle.partitions": "16"})
     data_dir = deliver(
         fact_dsr=[review(1, dsr_reviewer_id=3, source_id=9)],

@@ -132,7 +132,7 @@ def test_the_task_report_resolves_its_tables_once_and_leaves_no_batch_behind(
     for number in (1, 900, 1):
         data_dir = deliver(rel_task_user=[{"task_user_id": number, "task_id": 1, "user_id": 1}])
     write, folders = scratch._written, []
-    monkeypatch.setattr(scratch, "_written", lambda *given: folders.append(given[2]) or write(*given))
+    monkeypatch.setattr(scratch, "_written", lambda *to: folders.append(to[2]) or write(*to))
     report = tasks.stream_task_report(spark, data_dir, output_dir, batch_bytes=1)
     assert rows_of(report, "task_user_id") == [(1,), (900,)]
     assert list(map(os.path.exists, (f.removeprefix("file:") for f in folders))) == [0, 1, 1, 0, 0]
