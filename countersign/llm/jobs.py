@@ -68,9 +68,9 @@ def piece_encodings(spark: SparkSession, source: str, model_file: str | None = N
     """Encode each document with SentencePiece, and tell if decoding gives the text back."""
     model = PieceModel(model_file or _vocabulary_file("piece_bpe_32k.model"))
     docs = read_table(spark, source, "documents")
-    encoded = docs.select("doc_id", "text", model.encode("text").alias("ids"))
-    same = model.decode("ids") == F.coalesce("text", F.lit(""))
-    return encoded.select("doc_id", F.size("ids").alias("n_ids"), "ids", same.alias("round_trips"))
+    coded = docs.select("doc_id", "text", model.round_trip("text").alias("coded"))
+    same = (F.col("coded.decoded") == F.coalesce("text", F.lit(""))).alias("round_trips")
+    return coded.select("doc_id", F.size("coded.ids").alias("n_ids"), "coded.ids", same)
 
 
 def quality_scores(spark: SparkSession, source: str) -> DataFrame:

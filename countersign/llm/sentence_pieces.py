@@ -72,6 +72,17 @@ class PieceModel:
         listed = F.coalesce(ids, F.array()).cast("array<int>")
         return apply_kernel(listed, "string", lambda: _codec(self._serialized).decode)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of the ``ids`` and their ``decoded`` text, from one worker instead of two."""
+
+        def both(texts: pa.Array) -> pa.Array:
+            codec = _codec(self._serialized)
+            ids = codec.encode(texts)
+            return pa.StructArray.from_arrays([ids, codec.decode(ids)], ["ids", "decoded"])
+
+        columns = "ids array<int>, decoded string"
+        return apply_kernel(readable(text), columns, lambda: both, _ENCODED_SLICE)
+
 
 class _Codec:
     """A model's tables and the words that it has encoded so far."""
