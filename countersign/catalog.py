@@ -8,6 +8,7 @@ from collections.abc import Callable
 from importlib import import_module
 from pathlib import Path
 from string import Template
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -27,11 +28,15 @@ def jobs() -> dict[str, Job]:
     found = {}
     for package in (plans, streaming):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            members = vars(import_module(module.name))
-            found.update({name: f for name, f in members.items() if _is_job(f, module.name)})
+            found |= jobs_in(import_module(module.name))
     return found
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The jobs that one module defines."""
+    return {name: f for name, f in vars(module).items() if _is_job(f, module.__name__)}
+
+
 def has_sql(name: str) -> bool:
     """Tell whether a job's result is stated in SQL. Estimates and learned scores are not."""
     return name in _SQL_FILES
