@@ -84,7 +84,8 @@ def end_cursors(
     """
     tables = Inputs(spark, source)
     cursors = planning.delivered_cursors(tables.targets)
-    plan = planning.plan_run(tables.release_files, cursors, FileOrder(order), OnError(on_error))
+    files = manifest.with_outcome(tables.release_files)
+    plan = planning.plan_run(files, cursors, FileOrder(order), OnError(on_error))
     return planning.advance_cursors(plan)
 
 
