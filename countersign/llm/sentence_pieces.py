@@ -1,6 +1,6 @@
 """SentencePiece encoding and decoding, by a Viterbi search that numpy runs on many words at once.
 
-A text falls into words where no piece can cross, and a worker searches each distinct word once.
+A text falls into words where no piece can cross, and a worker searches only those it does not know.
 Words of equal length advance together, one character a step: the hashes of all substrings that end
 there probe the sorted keys of the pieces, and a maximum over those found stores each word's
 backpointer.

@@ -1,10 +1,10 @@
-"""Tokenizing each distinct word once, for tokenizers whose tokens never cross between words."""
+"""Remembering the ids of words, for tokenizers whose tokens never cross between words."""
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable
-from itertools import count, islice, pairwise
+from itertools import count, pairwise
 
 import numpy as np
 
@@ -12,8 +12,7 @@ from countersign.llm.batches import HASH_BASE, offsets, ranges
 
 ID_TYPE = np.dtype("<i4")
 
-_MOST_WORDS = 1 << 20
-_MOST_ID_BYTES = 1 << 26
+_MOST_ID_BYTES = 1 << 25
 _SLOT_BITS = 20
 # A word's key is its first three blocks of eight bytes, filled up with a byte that UTF-8 lacks.
 _KEY_BLOCKS = 3
@@ -21,10 +20,10 @@ _FILLING = np.array([(1 << 64) - (1 << 8 * used) for used in range(9)], np.uint6
 
 
 class WordCache:
-    """Numbered words with their ids. It starts afresh when it is full.
+    """Numbered words with their ids, in about 64 MB. It starts afresh when it is full.
 
-    ``tokenize`` turns UTF-8 words into the bytes of their ids. A table with the latest word of each
-    hash numbers most words by array lookups; a dictionary of all words numbers the rest.
+    A table holds the latest word of each hash, so that words are found by array lookups. The others
+    go to ``tokenize``, which turns UTF-8 words into the bytes of their ids.
     """
 
     def __init__(self, tokenize: Callable[[list[bytes]], list[bytes]]):
@@ -38,7 +37,7 @@ class WordCache:
 
         ``opens_word`` marks the bytes before which the texts may be cut.
         """
-        if len(self._numbers) > _MOST_WORDS or len(self._ids) > _MOST_ID_BYTES:
+        if len(self._ids) + len(self._id_bounds) > _MOST_ID_BYTES:
             self._forget()
         text_bounds, is_cut = offsets(text_sizes), np.append(opens_word, True)
         is_cut[text_bounds] = True
@@ -69,20 +68,21 @@ class WordCache:
         return numbers.astype(np.int64)
 
     def _number(self, words: Iterable[bytes]) -> np.ndarray:
-        """Number words by the dictionary, tokenizing all new ones in one call."""
-        known = len(self._numbers)
-        numbers = np.fromiter(map(self._numbers.__getitem__, words), np.uint64)
-        if new_words := list(islice(reversed(self._numbers), len(self._numbers) - known))[::-1]:
-            encoded = self._tokenize(new_words)
+        """Give words the next free numbers, tokenizing the distinct ones in one call."""
+        fresh = defaultdict(count(self._word_count).__next__)
+        numbers = np.fromiter(map(fresh.__getitem__, words), np.uint64)
+        if fresh:
+            encoded = self._tokenize(list(fresh))
             ends = len(self._ids) + np.cumsum(list(map(len, encoded)))
             self._id_bounds += (ends // ID_TYPE.itemsize).tobytes()
             self._ids += b"".join(encoded)
+            self._word_count += len(fresh)
         return numbers
 
     def _forget(self) -> None:
-        self._numbers = defaultdict(count().__next__)
         self._latest = np.zeros((1 << _SLOT_BITS, _KEY_BLOCKS + 1), np.uint64)
         self._ids, self._id_bounds = bytearray(), bytearray(np.zeros(1, np.int64))
+        self._word_count = 0
 
 
 def cut_ids(ids: np.ndarray, ends: np.ndarray) -> list[bytes]:
