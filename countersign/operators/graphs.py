@@ -26,7 +26,8 @@ from countersign.sources.scratch import materialize
 _DOUBLING_SURCHARGE = 4
 # Peeling only saves work: dead ends that lie deeper are dropped by a later draw.
 _PEELED_LAYERS = 4
-_MOST_DRAWS = 32
+# Draws made side by side share their passes, which saves more than their extra rows cost.
+_FIRST_DRAWS, _MOST_DRAWS = 4, 32
 _PASSES_BEFORE_LEAPS = 6
 
 
@@ -85,7 +86,8 @@ def cycle_groups(edges: DataFrame) -> DataFrame:
     cycle and are dropped. The less of the graph is left, the more draws are made side by side.
     """
     remaining = _without_dead_ends(edges)
-    budget = edge_count = remaining.count()
+    edge_count = remaining.count()
+    budget = _FIRST_DRAWS * edge_count
     groups = [remaining.limit(0).selectExpr("src AS node", "src AS label")]
     draws = range(0)
     while edge_count:
