@@ -82,28 +82,33 @@ cells AS (
     JOIN link_chunks l ON l.dsr_id = r.dsr_id
     LEFT JOIN model_chunks m ON m.dsr_id = r.dsr_id AND under_every_model
 ),
--- The rows before a review are added up over ids, ranges of a million ids, and eras of a million
--- ranges, so that no window holds many rows.
-review_rows AS (
-    SELECT dsr_id, dsr_id DIV 1000000 AS id_range, sum(cell_rows) AS own FROM cells GROUP BY dsr_id
+-- Rows are totalled by review, by range of a million ids and by era of a million ranges. A review
+-- starts after the earlier eras, the earlier ranges of its era and the earlier reviews of its
+-- range, so no window holds many rows.
+totals AS (
+    SELECT id_era, id_range, dsr_id, nvl2(dsr_id, id_range, NULL) AS in_range, sum(cell_rows) AS own
+    FROM (SELECT *, dsr_id DIV 1000000 AS id_range, id_range DIV 1000000 AS id_era FROM cells)
+    GROUP BY id_era, ROLLUP (id_range, dsr_id)
 ),
-range_rows AS (
-    SELECT id_range, id_range DIV 1000000 AS id_era, sum(own) AS own
-    FROM review_rows
-    GROUP BY id_range
-),
-era_starts AS (
-    SELECT id_era, sum(sum(own)) OVER (ORDER BY id_era) - sum(own) AS start
-    FROM range_rows
-    GROUP BY id_era
+among_siblings AS (
+    SELECT
+        *,
+        sum(own) OVER (
+            PARTITION BY in_range, nvl2(id_range, id_era, NULL) ORDER BY id_era, id_range, dsr_id
+        ) - own AS earlier
+    FROM totals
 ),
 range_starts AS (
-    SELECT id_range, start + sum(own) OVER (PARTITION BY id_era ORDER BY id_range) - own AS start
-    FROM range_rows LEFT JOIN era_starts USING (id_era)
+    SELECT
+        *,
+        earlier + max(nvl2(id_range, NULL, earlier)) OVER (PARTITION BY id_era, in_range) AS start
+    FROM among_siblings
 ),
+-- The grouping shows Spark that reviews are unique here, so it skips all this if view_id is unread.
 review_starts AS (
-    SELECT dsr_id, start + sum(own) OVER (PARTITION BY id_range ORDER BY dsr_id) - own AS start
-    FROM review_rows LEFT JOIN range_starts USING (id_range)
+    SELECT dsr_id, max(start) AS start
+    FROM (SELECT dsr_id, earlier + max(start) OVER (PARTITION BY id_range) start FROM range_starts)
+    GROUP BY dsr_id
 ),
 dealt AS (
     SELECT /*+ REPARTITION({tasks_wide}, dsr_id, rows_before) */

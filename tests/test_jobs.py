@@ -18,11 +18,11 @@ CASES = [
     for name in sorted(JOBS)
     if catalog.has_sql(name) or tables == "empty"
 ]
-# All-pairs joins, Python workers, and windows that gather all rows in one task. Two windows may:
-# that over the backlog's daily totals, and that over the sign-off report's totals per 10^12 ids.
+# All-pairs joins, Python workers, and windows that gather all rows in one task. Only the window
+# over the backlog's daily totals may do that.
 SLOW_OPERATORS = re.compile(
     r"Cartesian|NestedLoop|EvalPython|InPandas|InArrow"
-    r"|Window (?!.*\[(report_day|id_era)#\w+ ASC).*\n.*\n.*Exchange SinglePartition"
+    r"|Window (?!.*\[report_day#\w+ ASC).*\n.*\n.*Exchange SinglePartition"
 )
 
 
