@@ -112,7 +112,7 @@ def test_planted_oddities_rank_first_and_are_named(spark, deliver):
     data_dir = deliver(fact_dsr=planted + others, rel_dsr_association=links)
     ranked = rows_of(unusual_reviews(spark, data_dir), "audit_rank", "score", "dsr_id", "reasons")
 
-    assert [row[0] for row in ranked] == list(range(1, 295))
+    assert [row[0] for row in ranked] == list(range(1, len(planted + others) + 1))
     assert [row[1] for row in ranked] == sorted((row[1] for row in ranked), reverse=True)
     first_reasons = {dsr_id: reasons.split(",")[0] for *_, dsr_id, reasons in ranked[:3]}
     assert first_reasons == {1: "whole_days", 2: "reviewer_acknowledges", 3: "associations"}
