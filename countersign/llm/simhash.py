@@ -46,7 +46,9 @@ def close_pairs(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     near, far = (
         _variants(fingerprints, radius) for radius in (max_distance // 2, (max_distance + 1) // 2)
     )
-    met = near.toDF("variant", "src_flips").join(far.toDF("variant", "dst_flips"), "variant")
+    # Spark sizes a side before it is exploded, and would broadcast the variants unless told not to.
+    others = far.toDF("variant", "dst_flips").hint("merge")
+    met = near.toDF("variant", "src_flips").join(others, "variant")
     pairs = met.selectExpr("variant ^ src_flips AS src", "variant ^ dst_flips AS dst")
     return pairs.where("src < dst").distinct().where(F.expr("bit_count(src ^ dst)") <= max_distance)
 
