@@ -105,7 +105,7 @@ class EditJoin:
             chosen = keyed.selectExpr("key ^ salt", "id", "parity")
             return chosen.toDF("key", side, f"{side}_parity")
 
-        index = salted(segments, F.pmod(F.xxhash64("id"), last_salt + 1), "dst")
+        index = salted(segments, F.pmod(F.xxhash64("id"), last_salt + 1), "dst").hint("merge")
         met = salted(probes, F.explode(F.sequence(F.lit(0), last_salt)), "src").join(index, "key")
         flips = F.expr("bit_count(src_parity ^ dst_parity)")
         near = met.where("src != dst").where(flips <= _FLIPS_PER_EDIT * self.max_edits)
