@@ -8,6 +8,9 @@ Within a wave, blocks of queries meet blocks of vectors. Both are rotated onto t
 of the data, so that the leading coordinates carry most of a product. Their partial sum plus the
 product of the residual lengths bounds the score, and only pairs whose bound reaches the floor are
 multiplied out.
+
+No bound can part equal vectors, so copies are settled before the search. Equal queries are asked
+once, and of equal vectors only those few take part that the tie rule lets into any result.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ from pyspark.sql.types import IntegralType
 
 from countersign.llm.batches import sizes, slices
 from countersign.llm.shipping import shipped
+from countersign.operators.joins import join_summary
 from countersign.operators.ordered import number_rows
 from countersign.sources.scratch import materialize
 
@@ -50,7 +54,24 @@ def top_inner_products(
     elements = [table.schema["vector"].dataType.elementType for table in (queries, vectors)]
     number = "bigint" if all(isinstance(kind, IntegralType) for kind in elements) else "double"
     queries = materialize(_usable(queries, number))
-    ordered = number_rows(_usable(vectors, number), [F.desc("norm"), "vec_id"], "place")
+    askers = materialize(queries.groupBy("vector", "norm").agg(F.min("vec_id").alias("vec_id")))
+    # One hit to spare, since each query may have to pass over its own id.
+    contenders = _first_copies(_usable(vectors, number), k + 1)
+    answers = _search_in_waves(askers, contenders, k + 1, number, block_rows)
+    names = askers.selectExpr("vector", "vec_id AS asker_id")
+    hits = (
+        join_summary(queries, names, ["vector"], "inner")
+        .selectExpr("vec_id AS query_id", "asker_id")
+        .join(answers.withColumnRenamed("query_id", "asker_id"), "asker_id")
+    )
+    return _best(hits.where("query_id != vec_id"), k)
+
+
+def _search_in_waves(
+    queries: DataFrame, vectors: DataFrame, k: int, number: str, block_rows: int
+) -> DataFrame:
+    """Each query's ``k`` best vectors, whatever their ids."""
+    ordered = number_rows(vectors, [F.desc("norm"), "vec_id"], "place")
     ordered = ordered.withColumn("wave", _wave(F.col("place")))
     extent = [F.max("norm").alias("longest"), F.max(F.size("vector")).alias("dimensions")]
     waves = sorted(ordered.groupBy("wave").agg(F.count("*").alias("rows"), *extent).collect())
@@ -88,6 +109,15 @@ def _usable(table: DataFrame, number: str) -> DataFrame:
     return unique.withColumn("norm", F.sqrt(squares))
 
 
+def _first_copies(vectors: DataFrame, k: int) -> DataFrame:
+    """Of equal vectors the ``k`` smallest ids: any other loses to all of these, for every query.
+
+    Up to a ``k`` of 1,000 Spark applies this before the shuffle too, so copies are no hot key.
+    """
+    copy = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
+    return vectors.withColumn("copy", copy).where(F.col("copy") <= k).drop("copy")
+
+
 def _wave(place: Column) -> Column:
     return F.greatest(F.lit(0), F.ceil(F.log(float(_WAVE_GROWTH), place / _FIRST_WAVE)))
 
@@ -175,7 +205,7 @@ class _BlockSearch:
             rows, columns = np.nonzero(bounds >= needed[live, None])
             rows, columns = live[rows], columns + start
             scores = queries.products(rows, vectors, columns)
-            good = (scores >= floors[rows]) & (queries.ids[rows] != vectors.ids[columns])
+            good = scores >= floors[rows]
             query, vector = np.append(query, rows[good]), np.append(vector, columns[good])
             score = np.append(score, scores[good])
 

@@ -39,6 +39,20 @@ def test_ties_and_a_hot_vector_over_several_waves_and_blocks(spark, monkeypatch)
     assert rows_of(found) == plain_search(matrix, 4, 20)
 
 
+def test_copies_get_whole_results_but_only_a_few_enter_the_search(spark, monkeypatch):
+    cells, entered = inner_product._cells, []
+
+    def counting_cells(rows, *blocks):
+        entered.append(rows.count())
+        return cells(rows, *blocks)
+
+    monkeypatch.setattr(inner_product, "_cells", counting_cells)
+    matrix = np.tile([[3, 1], [0, 0], [-1, 2]], (200, 1))
+    vectors = table(spark, matrix)
+    assert rows_of(top_inner_products(vectors, vectors, k=4)) == plain_search(matrix, 1, 4)
+    assert entered == [3, 3 * 5]
+
+
 def test_short_vectors_are_never_visited_once_every_query_is_finished(spark, monkeypatch):
     monkeypatch.setattr(inner_product, "_FIRST_WAVE", 100)
     cells, visits = inner_product._cells, []

@@ -12,6 +12,7 @@ import xxhash
 from countersign.llm import jobs
 from countersign.llm.simhash import close_pairs, find_near_copies, fingerprint
 from tests.llm.corpora import ODD_TEXTS, bag, prose, smallest_linked
+from tests.support import physical_plan
 
 
 def plain_fingerprint(text: str | None, size: int = 3) -> int:
@@ -54,6 +55,10 @@ def test_every_close_pair_meets_once(spark, distance):
     assert bag(close_pairs(table, distance)) == Counter(pairs)
 
 
+def test_variants_are_shuffled_however_few_the_fingerprints(spark):
+    assert "Broadcast" not in physical_plan(close_pairs(spark.range(9).toDF("fingerprint"), 2))
+
+
 def test_links_chain_across_gradual_edits(documents, many_partitions):
     words = prose(1, 1500).split()
     texts = [" ".join(words[start : start + 1200]) for start in range(0, 300, 2)]
