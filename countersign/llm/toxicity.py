@@ -4,8 +4,9 @@ Each term has a weight and a short vector of factors. A text's log-odds are the
 it contains plus the inner product of the factors of every pair of them. So an insult and a group's
 name can be harmless apart and toxic together, which weights alone cannot express.
 
-The terms are the lower-cased words and their stems, hashed to 32 bits. Parameters go to the hashes
-that tell the classes apart best, and to the commonest ones, which may matter only in pairs.
+The terms are the lower-cased words and their stems, hashed to 32 bits. A second and a third use are
+terms of their own, which tells a tirade from a passing mention. Parameters go to the hashes that
+tell the classes apart best, and to the commonest ones, which may matter only in pairs.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from countersign.llm.batches import (
     logistic,
     offsets,
     owners,
+    ranges,
     readable,
     sizes,
     slices,
@@ -38,6 +40,7 @@ from countersign.sources.scratch import materialize
 # A long text is read in passages that end between words.
 _PASSAGE = re.compile(r".{1,32768}\w*", re.DOTALL)
 _STEM_LENGTHS = (3, 4, 5, 6, 7)
+_COUNTED_USES = 3
 # A term is telling if its G statistic has a chance below 0.001.
 _SIGNIFICANT = 10.83
 _COMMON_SHARE = 1 / 16
@@ -47,7 +50,7 @@ _STEPS, _BATCH_ROWS = 1000, 256
 _WEIGHT_RATE, _FACTOR_RATE = 0.1, 0.01
 # Squared penalties. That on the factors falls as slowly as sampling noise does, so that they stay
 # at zero unless some pairs explain more than chance would.
-_WEIGHT_PENALTY, _FACTOR_PENALTY = 0.25, 0.5
+_WEIGHT_PENALTY, _FACTOR_PENALTY = 1.0, 0.5
 
 
 @dataclass(frozen=True)
@@ -102,12 +105,15 @@ class ToxicityModel:
 
 
 def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text's number and a term's hash, sorted."""
+    """Pairs of a text's number and a term's hash, by text. Repeats take the following hashes."""
     cut = pa.array(map(_PASSAGE.findall, texts.to_pylist()), pa.list_(pa.string()))
     passages, text = cut.flatten(), owners(sizes(cut))
     found = [_passage_terms(passages[part], text[part]) for part in slices(sizes(passages))]
     pairs = np.sort(np.concatenate([np.zeros(0, np.int64), *found]))
-    return np.divmod(pairs[np.diff(pairs, prepend=-1) != 0], _LAST_HASH)
+    firsts = np.flatnonzero(np.diff(pairs, prepend=-1))
+    uses = np.minimum(np.diff(firsts, append=len(pairs)), _COUNTED_USES)
+    text, hashes = np.divmod(pairs[firsts], _LAST_HASH)
+    return np.repeat(text, uses), ranges(hashes, uses) % _LAST_HASH
 
 
 def _passage_terms(passages: pa.Array, text: np.ndarray) -> np.ndarray:

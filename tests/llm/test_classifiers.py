@@ -62,6 +62,14 @@ def test_factors_learn_what_is_toxic_only_in_pairs(spark, documents):
     assert ((scores(additive, held_out) > 0.5) == toxic[600:]).mean() < 0.8
 
 
+def test_a_repeated_word_is_told_from_a_single_mention(spark, documents):
+    # "glorp" is a made-up word, which insults only when it is repeated.
+    toxic = np.arange(600) % 4 == 0
+    texts = [prose(number, 20) + " glorp" * (1 + int(rude)) for number, rude in enumerate(toxic)]
+    model = ToxicityModel.fit(documents(texts), labels_of(spark, enumerate(map(int, toxic[:400]))))
+    assert ((scores(model, documents(texts[400:])) >= 0.7) == toxic[400:]).all()
+
+
 def test_an_insult_at_the_end_of_a_long_text_is_found(spark, documents):
     # "glorp" is a made-up insult.
     texts = [prose(number, 10 + number) + " Glorp!" * (number % 4 == 0) for number in range(300)]
