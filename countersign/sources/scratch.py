@@ -15,10 +15,14 @@ from countersign.sources.folders import literal_path, locate
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+def application_folder(spark: SparkSession) -> str:
+    """This application's own part of the shared folder."""
+    return f"{_shared_root(spark)}/countersign-{spark.sparkContext.applicationId}"
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder for this application that every executor can reach."""
-    application = spark.sparkContext.applicationId
-    return f"{_shared_root(spark)}/countersign-{application}/{purpose}-{uuid.uuid4().hex}"
+    return f"{application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
@@ -26,14 +30,14 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or scratch_folder(spark, "output")
 
 
-def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(df: DataFrame, spark: SparkSession | None = None, **options: str) -> DataFrame:
     """Compute ``df`` once and continue from the written rows, in another session if one is given.
 
     This cuts the lineage, fixes values that could differ between two evaluations, and gives the
-    planner true sizes and column pruning for what follows.
+    planner true sizes and column pruning for what follows. ``options`` go to the Parquet writer.
     """
     spark = spark or df.sparkSession
-    return _written(df, spark, scratch_folder(spark, "table"))
+    return _written(df, spark, scratch_folder(spark, "table"), **options)
 
 
 @contextmanager
@@ -47,8 +51,8 @@ def materialized(df: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
         file_system.delete(own_folder, True)
 
 
-def _written(df: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
-    df.write.parquet(folder)
+def _written(df: DataFrame, spark: SparkSession, folder: str, **options: str) -> DataFrame:
+    df.write.options(**options).parquet(folder)
     return spark.read.schema(df.schema).parquet(literal_path(folder))
 
 
