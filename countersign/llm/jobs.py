@@ -13,11 +13,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from countersign.llm.collocations import mine_collocations
 from countersign.llm.corpus import in_fold, read_table
 from countersign.llm.exact_dedup import find_exact_copies, text_digest
 from countersign.llm.inner_product import top_inner_products
+from countersign.llm.jaccard_join import JaccardJoin
 from countersign.llm.language import LanguageProfiles
 from countersign.llm.line_dedup import remove_repeated_lines
+from countersign.llm.merkle import MerkleManifest
 from countersign.llm.packing import PackingRules, pack
 from countersign.llm.quality import QualityModel
 from countersign.llm.secret_scan import RANDOM_KIND, RULE_KINDS, SecretScanner, corpus_samples
@@ -119,6 +122,23 @@ def near_copies(spark: SparkSession, source: str) -> DataFrame:
     return components.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
+def top_collocations(spark: SparkSession, source: str) -> DataFrame:
+    """Rank each language's 2,000 most cohesive phrases of two or three words."""
+    docs = read_table(spark, source, "documents")
+    return mine_collocations(docs, max_words=3, min_count=10, absorbed_percent=50, per_language=2000)
+
+
+def similar_documents(spark: SparkSession, source: str) -> DataFrame:
+    """Group documents that are linked by sharing at least 85% of their four-word shingles."""
+    docs = read_table(spark, source, "documents")
+    return JaccardJoin(docs, shingle_words=4, percent=85).classes()
+
+
+def corpus_manifest(spark: SparkSession, source: str) -> DataFrame:
+    """Give each document its proof of inclusion under one root, by way of its language's."""
+    return MerkleManifest(read_table(spark, source, "documents")).proofs()
+
+
 def _labels(spark: SparkSession, source: str, column: str) -> DataFrame:
     return read_table(spark, source, "labels").select("doc_id", F.col(column).alias("label"))
 
