@@ -38,6 +38,12 @@ def distinct_list(value: Column, separator: str) -> Column:
     return F.when(F.size(values) > 0, F.array_join(values, separator))
 
 
+def row_digest(columns: Sequence[str]) -> Column:
+    """A hash of a row whose sum over any rows tells them from other rows, whatever their order."""
+    nulls = (F.isnull(name) for name in columns)
+    return F.xxhash64(*columns, *nulls).cast("decimal(28, 0)")
+
+
 def _values(df: DataFrame, keys: Sequence[str]) -> Column:
     return F.struct(*(name for name in df.columns if name not in keys))
 

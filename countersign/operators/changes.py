@@ -53,6 +53,16 @@ def update(
     )
 
 
+def is_changed_by(df: DataFrame, assignments: Mapping[str, Column], where: Column) -> Column:
+    """Test whether an ``update`` would give a row any other value than it has."""
+    _require_known(assignments, df.columns)
+    same = (
+        value.cast(df.schema[name].dataType).eqNullSafe(F.col(name))
+        for name, value in assignments.items()
+    )
+    return F.when(where, ~reduce(Column.__and__, same, F.lit(True))).otherwise(False)
+
+
 def upsert(target: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Replace the rows of known keys and insert unknown ones, unless ``rows`` repeats a key."""
     if repeated := rows.groupBy(*keys).count().where(F.col("count") > 1).first():

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -27,30 +27,58 @@ class Violations:
     repeated_keys: int = 0
     broken: tuple[str, ...] = ()
 
+    @classmethod
+    def counted(cls, schema: TableSchema, counts: Mapping[str, int | None]) -> Violations:
+        """Read the values of ``violation_counts``, and ``repeated_keys`` if it is among them."""
+        figures = {name: count for name, count in counts.items() if count}
+        broken = [rule for rule in row_rules(schema) if figures.pop(rule, 0)]
+        if "repeated_keys" in figures:
+            broken.append(key_rule(schema))
+        return cls(**figures, broken=tuple(broken))
+
     def __bool__(self) -> bool:
         return bool(self.broken)
 
     def refuse(self, table: str) -> None:
-        """Raise ``ConstraintViolation`` if there are any."""
+        """Raise ``RefusedWrite`` if there are any."""
         if self:
-            raise ConstraintViolation(f"Refused to change {table}: {self}.")
-
-
-def count_violations(rows: DataFrame, schema: TableSchema, keyed: DataFrame | None) -> Violations:
-    """Check the values in ``rows`` and the keys in ``keyed``, all in one job."""
-    nulls = {f"{f.name} is required": F.col(f.name).isNull() for f in schema.fields if f.required}
-    by_figure = {"null_rows": nulls, "long_rows": _overruns(schema)}
-    rules = nulls | by_figure["long_rows"]
-    tests = rules | {figure: _any(own.values()) for figure, own in by_figure.items()}
-    parts = [rows.agg(*(F.count_if(test).alias(name) for name, test in tests.items()))]
-    if keyed is not None and schema.key:
-        parts.append(duplicate_keys(keyed, schema.key).agg(F.count("*").alias("repeated_keys")))
-    figures = (row.asDict().items() for row in union_all(parts).collect())
-    counts = {name: count for items in figures for name, count in items if count}
-    broken = [rule for rule in rules if counts.pop(rule, 0)]
-    if "repeated_keys" in counts:
-        broken.append(f"{', '.join(schema.key)} is the key")
-    return Violations(**counts, broken=tuple(broken))
+            raise RefusedWrite(table, self)
+
+
+class RefusedWrite(ConstraintViolation):
+    """A table did not take a write, because of these ``violations``."""
+
+    def __init__(self, table: str, violations: Violations):
+        super().__init__(f"Refused to change {table}: {violations}.")
+        self.violations = violations
+
+
+def row_rules(schema: TableSchema) -> dict[str, Column]:
+    """The constraints on single rows by name, each as a test that a row breaks it."""
+    return _nulls(schema) | _overruns(schema)
+
+
+def key_rule(schema: TableSchema) -> str:
+    """The name of the constraint that no key occurs twice."""
+    return f"{', '.join(schema.key)} is the key"
+
+
+def violation_counts(schema: TableSchema, among: Column) -> list[Column]:
+    """Aggregates that count, ``among`` some rows, those that break each rule and kind of rule."""
+    by_figure = {"null_rows": _nulls(schema), "long_rows": _overruns(schema)}
+    totals = {figure: _any(rules.values()) for figure, rules in by_figure.items() if rules}
+    tests = by_figure["null_rows"] | by_figure["long_rows"] | totals
+    return [F.count_if(among & test).alias(name) for name, test in tests.items()]
+
+
+def count_violations(rows: DataFrame, schema: TableSchema) -> Violations:
+    """Check the values and the keys of a whole table in one job."""
+    counts = violation_counts(schema, F.lit(True))
+    parts = [rows.agg(*counts)] if counts else []
+    if schema.key:
+        parts.append(duplicate_keys(rows, schema.key).agg(F.count("*").alias("repeated_keys")))
+    figures = [row.asDict().items() for row in union_all(parts).collect()] if parts else []
+    return Violations.counted(schema, {name: n for items in figures for name, n in items if n})
 
 
 def is_overlong(schema: TableSchema) -> Column:
@@ -132,6 +160,10 @@ def _any(tests: Iterable[Column]) -> Column:
     return reduce(operator.or_, tests, F.lit(False))
 
 
+def _nulls(schema: TableSchema) -> dict[str, Column]:
+    return {f"{f.name} is required": F.col(f.name).isNull() for f in schema.fields if f.required}
+
+
 def _overruns(schema: TableSchema) -> dict[str, Column]:
     return {
         f"{f.name} has at most {f.max_length} characters": is_true(F.length(f.name) > f.max_length)

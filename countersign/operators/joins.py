@@ -6,6 +6,7 @@ left join only on the left side. Two everyday joins miss those conditions when w
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from functools import reduce
 
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 _FILTER_WORDS = 1 << 20
 # Where in a key's hash the numbers of its bits within the word begin.
 _BIT_FIELDS = (32, 40, 48, 56)
+# A bitmap that becomes part of a plan has this many 64-bit words.
+_PLANNED_WORDS = 1 << 12
 
 
 def join_summary(
@@ -55,3 +58,18 @@ def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     all_set = F.col("_bits").bitwiseAND(bits) == bits
     return rows.join(F.broadcast(words), (word == F.col("_word")) & all_set, "semi")
+
+
+def possibly_among(wanted: DataFrame, key: str) -> Column:
+    """A test that holds for every ``key`` in ``wanted``, and for few others while those are few.
+
+    It is a bitmap of fixed size within the plan, so unlike a join it can tell Spark which files
+    not to open. An exact join must follow.
+    """
+    hashed = F.xxhash64(key)
+    word = hashed.bitwiseAND(_PLANNED_WORDS - 1).cast("int")
+    place = F.shiftright(hashed, _BIT_FIELDS[0]).bitwiseAND(63).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+    words = dict(wanted.groupBy(word).agg(F.bit_or(bit)).collect())
+    bitmap = json.dumps([words.get(number, 0) for number in range(_PLANNED_WORDS)])
+    return F.getbit(F.from_json(F.lit(bitmap), "array<bigint>")[word], place) == 1

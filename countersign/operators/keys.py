@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +21,33 @@ class SequenceExhausted(OverflowError):
     """A load needs keys beyond the sequence's range."""
 
 
+@dataclass(frozen=True)
+class KeySequence:
+    """The keys of a ``column``: from ``start`` by ``step``, and used up to the ``last`` one."""
+
+    column: str
+    start: int = 1
+    step: int = 1
+    last: int | None = None
+
+    @property
+    def next_key(self) -> int:
+        return self.start if self.last is None else self.last + self.step
+
+    def assign(self, rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+        """Give rows the next keys, as ``assign_keys`` does."""
+        return assign_keys(rows, self.column, order, self.next_key, self.step)
+
+    def furthest(self, among: Column) -> Column:
+        """Aggregate: the key, ``among`` some rows, that lies furthest along the sequence."""
+        return (F.max if self.step > 0 else F.min)(F.when(among, F.col(self.column)))
+
+    def after(self, key: int | Decimal | None) -> KeySequence:
+        """The sequence once this key is used. It never moves back."""
+        used = [int(value) for value in (self.last, key) if value is not None]
+        return replace(self, last=max(used, key=lambda value: value * self.step, default=None))
+
+
 def assign_keys(
     df: DataFrame, name: str, order: Sequence[Column | str], start: int = 1, step: int = 1
 ) -> DataFrame:

@@ -48,6 +48,11 @@ def running_total(value: Column, backwards: bool = False) -> Measure:
     return Measure(value, F.sum, _add, backwards=backwards)
 
 
+def greatest_so_far(value: Column) -> Measure:
+    """The greatest non-null value in each row or any before it."""
+    return Measure(value, F.max, F.greatest)
+
+
 def least_from_here(value: Column) -> Measure:
     """The smallest non-null value in each row or any after it."""
     return Measure(value, F.min, F.least, backwards=True)

@@ -10,12 +10,15 @@ from countersign.functions.releases import is_setup_folder
 from countersign.functions.times import clock_text
 from countersign.operators.aggregates import first_per_key
 from countersign.operators.changes import update, upsert
-from countersign.schemas import DEPLOY_LEDGER, DEPLOY_STATE
+from countersign.operators.constraints import enforce
+from countersign.schemas import DEPLOY_LEDGER, DEPLOY_STATE, TARGETS
 from countersign.session import run_together
 from countersign.sources.inputs import Inputs, Source
-from countersign.sources.scratch import output_folder
+from countersign.sources.scratch import materialize, output_folder
 from countersign.sources.stored import StoredTable
 
+REQUESTS = TARGETS.pick("target_id", "requested_version")
+
 # The state of a target on which nothing has run yet.
 NO_VERSION = "0"
 START_CURSOR = "0"
@@ -46,6 +49,19 @@ class ControlTables:
             lambda: self.ledger.append_missing(delivered_ledger(targets), DEPLOY_LEDGER.key),
         )
 
+    def undeployed(self) -> DataFrame:
+        """The state rows of the targets that have never been set up."""
+        return self.state.read().where(F.col("current_version").isNull())
+
+
+def requests_of(targets: DataFrame, requested: str | DataFrame | None) -> DataFrame:
+    """Each target's own request, unless one version for all or a table of requests is given."""
+    if isinstance(requested, DataFrame):
+        return enforce(materialize(requested.select(REQUESTS.columns)), REQUESTS)
+    if requested is not None:
+        targets = targets.withColumn("requested_version", F.lit(requested))
+    return targets.select(REQUESTS.columns)
+
 
 def bootstrap_control_tables(
     spark: SparkSession, source: Source, output_dir: str | None = None

@@ -1,44 +1,58 @@
 """Where a deployment finds its files: in the table of release files, or in real folders.
 
-A delivery has a narrow ``manifest`` with one row per target and file, and reads contents only for
-the files that a run loads.
+``manifest_for`` lists, with one narrow row per target and file, at least what some cursors ask for.
+``rows_of`` then reads contents only for the files that the run loads.
 """
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countersign.functions import releases
 from countersign.operators.changes import union_all
-from countersign.operators.joins import prefilter
+from countersign.operators.joins import join_summary, prefilter
+from countersign.plans.deployment.control import START_CURSOR
+from countersign.plans.deployment.intake import ReleaseTree
 from countersign.plans.deployment.manifest import (
     batch_elements,
     misnamed_files,
-    runnable_files,
+    versioned_files,
     with_outcome,
 )
-from countersign.schemas import BATCH_ROW, FOLDER_ROW
-from countersign.sources import versioned
+from countersign.plans.deployment.planning import TARGET_VERSION, FileOrder
+from countersign.plans.deployment.stored_manifest import MANIFEST_COLUMNS, StoredManifest
+from countersign.schemas import FOLDER_ROW
+from countersign.sources.inputs import Inputs
 from countersign.sources.scratch import materialize
+from countersign.sources.versioned import data_files
 
 _FILE = ["file_id", "target_id", "folder", "file_name"]
 
 
 class TableDelivery:
-    """Files as rows of a table, each with its target, its rows and what it prints when it runs."""
+    """Files as rows of a table, each with its target, its rows and what it prints when it runs.
+
+    With a ``folder`` that outlasts the run, their manifest is kept there by version. Without one,
+    each run works out the outcomes of the requested versions' files only.
+    """
 
-    def __init__(self, release_files: DataFrame):
-        self._files = release_files
+    def __init__(self, tables: Inputs, folder: str | None = None):
+        self._files = tables.release_files
+        self._kept = StoredManifest(tables.spark, folder) if folder else None
+        if self._kept:
+            self._kept.refresh(tables)
 
-    @cached_property
-    def manifest(self) -> DataFrame:
-        return materialize(with_outcome(self._files).select(*_FILE, "failed", "message"))
+    def manifest_for(self, cursors: DataFrame) -> DataFrame:
+        if self._kept:
+            return self._kept.of_versions(cursors)
+        asked = F.xxhash64(*TARGET_VERSION).alias("asked")
+        named = versioned_files(self._files).select("*", asked)
+        requested = prefilter(named, cursors.select(asked).distinct(), "asked")
+        return materialize(with_outcome(requested).select(MANIFEST_COLUMNS))
 
     def misnamed(self) -> DataFrame:
-        return misnamed_files(self.manifest)
+        return self._kept.misnamed() if self._kept else misnamed_files(self._files)
 
     def rows_of(self, files: DataFrame) -> DataFrame:
         """Each row of these files, beside the files' columns. Others never reach the shuffle."""
@@ -50,53 +64,51 @@ class TableDelivery:
 
 
 class FolderDelivery:
-    """Data files ``<root>/version-X.Y.Z/PREFIX-name`` of ``FOLDER_ROW`` rows, shared by targets.
+    """The files of a ``ReleaseTree``. A target's are those that hold rows for it; none can fail.
 
-    A target's files are those that hold rows for it, and none of them can fail. Only validly named
-    files of a ``requested_version`` are opened. File names are all that reaches the session's own
-    process, which has listed them anyway.
+    Names alone decide what is opened: the files of a requested version that lie beyond some cursor,
+    and the set-up files while a target needs them. The tree's account covers all the others too.
     """
 
-    def __init__(self, requests: DataFrame, root: str, file_format: str, **options: str):
-        spark = requests.sparkSession
-        self._listing = versioned.list_files(spark, root)
-        versions = requests.select("requested_version").distinct()
-        asked_for = F.col("version_no") == F.lower("requested_version")
-        candidates = runnable_files(self._listing).join(versions, asked_for, "semi")
-        rows = versioned.read_folders(spark, root, file_format, FOLDER_ROW.struct, **options)
-        self._rows = rows.withColumnRenamed("source_file", "file_name").where(_among(candidates))
-
-    @cached_property
-    def manifest(self) -> DataFrame:
-        files = self._rows.select(_FILE[1:]).distinct().withColumn("file_id", _share_id())
+    def __init__(self, tree: ReleaseTree):
+        self._tree = tree
+        self._lines: DataFrame | None = None
+
+    def manifest_for(self, cursors: DataFrame) -> DataFrame:
+        files, label, order = self._tree.files, F.col("label"), FileOrder.TEXT
+        cursors = materialize(cursors.select("target_id", "version_no", "start_cursor"))
+        lowest = F.min(order.cursor_rank(F.col("start_cursor"))).alias("lowest")
+        asked = cursors.groupBy("version_no").agg(lowest)
+        requested = join_summary(files.where(label == "ok"), asked, ["version_no"], "inner")
+        is_past = (order.rank(F.col("prefix")) <= F.col("lowest")) & (F.col("lowest") > START_CURSOR)
+
+        chosen = [requested.where(~is_past), files.where(F.col("size") == 0)]
+        if not self._tree.control.undeployed().isEmpty():
+            chosen.append(files.where(label == "bootstrap"))
+        opened = materialize(union_all(chosen).select(files.columns).distinct())
+        self._lines, shares = self._tree.take_in(opened, cursors)
+
+        # A version whose files have all run is not missing: one unopened file stands for them.
+        past = requested.where(is_past).dropDuplicates(["version_no"])
+        finished = join_summary(cursors, past, ["version_no"], "inner").select(_FILE[1:])
+        held = shares.where(label == "ok").select(_FILE[1:]).dropna()
         outcome = {"failed": F.lit(False), "message": F.lit(releases.SUCCESS)}
-        return materialize(files.withColumns(outcome))
+        return held.union(finished).withColumns({"file_id": F.xxhash64(*_FILE[1:]), **outcome})
 
     def misnamed(self) -> DataFrame:
-        """The files that are not read: those with a bad name, and those that Spark hides."""
+        """The data files that are never deployed: those that are misnamed, hidden or nested."""
         nobody = F.lit(None).cast("bigint")
-        files = self._listing.withColumns({"file_id": nobody, "target_id": nobody})
-        hidden = files.where("hidden").select(*_FILE, F.lit("hidden").alias("label"))
-        return union_all([misnamed_files(files.where("NOT hidden")), hidden])
+        unfit = data_files(self._tree.files).where(~F.col("label").isin("ok", "bootstrap"))
+        return unfit.withColumns({"file_id": nobody, "target_id": nobody}).select(*_FILE, "label")
 
     def rows_of(self, files: DataFrame) -> DataFrame:
-        """Each row of these files, beside the files' columns. No other file is opened."""
-        contents = self._rows.where(_among(files)).select(*_FILE, "row_no", *BATCH_ROW.columns)
-        return files.drop("file_id").join(contents, _FILE[1:])
+        """Each row of these files, beside the files' columns, from the lines already read."""
+        located = files.drop("file_id").withColumn("path", F.concat_ws("/", "folder", "file_name"))
+        contents = self._lines.select("path", *FOLDER_ROW.columns)
+        return located.join(contents, ["target_id", "path"]).drop("path")
 
     def row_order(self) -> list[Column | str]:
         return ["rank", "folder", F.lower("file_name"), "file_id", "row_no"]
 
 
 Delivery = TableDelivery | FolderDelivery
-
-
-def _among(files: DataFrame) -> Column:
-    """A test on names alone, which Spark applies before it opens a file."""
-    path = F.concat_ws("/", "folder", "file_name")
-    return path.isin([row[0] for row in files.select(path).distinct().collect()])
-
-
-def _share_id() -> Column:
-    """An id for one target's share of a file."""
-    return F.xxhash64(*_FILE[1:])

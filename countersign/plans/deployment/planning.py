@@ -11,11 +11,17 @@ from countersign.functions.labels import is_true
 from countersign.functions.releases import prefix_number, release_of
 from countersign.operators.joins import join_summary
 from countersign.operators.ordered import number_rows
-from countersign.plans.deployment.control import START_CURSOR, delivered_ledger
+from countersign.plans.deployment.control import (
+    START_CURSOR,
+    ControlTables,
+    delivered_ledger,
+    requests_of,
+)
 from countersign.plans.deployment.manifest import runnable_files
+from countersign.plans.deployment.stored_manifest import StoredManifest
 from countersign.schemas import DEPLOY_LEDGER
 from countersign.sources.inputs import Inputs, Source
-from countersign.sources.scratch import materialize
+from countersign.sources.scratch import materialize, output_folder
 
 TARGET_VERSION = list(DEPLOY_LEDGER.key)
 
@@ -42,10 +48,29 @@ class OnError(Enum):
     STOP = "stop"
 
 
-def pending_batches(spark: SparkSession, source: Source) -> DataFrame:
-    """Dry run: list the files that the next deployment would run on each target, in order."""
-    tables = Inputs(spark, source)
-    pending = pending_files(tables.release_files, delivered_cursors(tables.targets), FileOrder.TEXT)
+def pending_batches(
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    requested: str | DataFrame | None = None,
+) -> DataFrame:
+    """Dry run: list the files that the next deployment would run on each target, in order.
+
+    Cursors that deployments have stored in ``output_dir`` count before those of the targets table.
+    The manifest is kept there too, and only the requested versions' parts of it are opened.
+    """
+    tables, folder = Inputs(spark, source), output_folder(spark, output_dir)
+    control, manifest = ControlTables(spark, folder), StoredManifest(spark, folder)
+    manifest.refresh(tables)
+    requests = requests_of(tables.targets, requested)
+    if control.state.exists():
+        control.enrol(tables.targets)
+        cursors = stored_cursors(control, requests)
+    else:
+        targets = tables.targets.drop("requested_version").join(requests, "target_id")
+        cursors = delivered_cursors(tables.targets if requested is None else targets)
+    versions = requests.select(F.lower("requested_version").alias("version_no"))
+    pending = pending_files(manifest.of_versions(versions), cursors, FileOrder.TEXT)
     shown = ["file_id", "target_id", "start_cursor", "prefix"]
     listed = pending.select(*shown, "rank", "file_name")
     return number_rows(listed, run_order(), "run_order", ["target_id"]).select(*shown, "run_order")
@@ -80,20 +105,25 @@ def resume_cursors(requests: DataFrame, ledger: DataFrame) -> DataFrame:
     """Find the ``start_cursor`` of targets, given as state rows with a ``requested_version``.
 
     A target that is on that version goes on from its own cursor, any other from the ledger's.
-    Also adds the lower-cased ``version_no`` and whether it is ``in_ledger``.
+    Also adds the lower-cased ``version_no``, whether it is ``in_ledger``, and its ``logged_cursor``.
     """
-    logged = ledger.selectExpr(*TARGET_VERSION, "last_executed AS logged", "true AS in_ledger")
+    logged = ledger.selectExpr(*TARGET_VERSION, "last_executed logged_cursor", "true in_ledger")
     stays = F.lower("current_version") == F.col("version_no")
-    cursor = F.when(stays, F.col("last_executed")).otherwise(F.col("logged"))
+    cursor = F.when(stays, F.col("last_executed")).otherwise(F.col("logged_cursor"))
     return (
         requests.withColumn("version_no", F.lower("requested_version"))
         .join(logged, TARGET_VERSION, "left")
         .withColumn("start_cursor", F.coalesce(cursor, F.lit(START_CURSOR)))
         .withColumn("in_ledger", is_true(F.col("in_ledger")))
-        .drop("logged")
     )
 
 
+def stored_cursors(control: ControlTables, requests: DataFrame) -> DataFrame:
+    """``resume_cursors`` for every target in the control tables, with or without a request."""
+    state = control.state.read().join(requests, "target_id", "left")
+    return resume_cursors(state, control.ledger.read())
+
+
 def delivered_cursors(targets: DataFrame) -> DataFrame:
     """``resume_cursors`` for the requests, state and ledger in the targets table itself."""
     return resume_cursors(targets, delivered_ledger(targets))

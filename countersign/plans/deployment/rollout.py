@@ -5,22 +5,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countersign.functions.releases import version_token
+from countersign.functions.labels import is_true
+from countersign.functions.releases import is_prefix, version_token
 from countersign.functions.times import clock_text
 from countersign.operators import changes, constraints
 from countersign.operators.aggregates import count_by_key
+from countersign.operators.joins import join_summary
 from countersign.operators.ordered import number_rows
 from countersign.plans.deployment import manifest, planning
-from countersign.plans.deployment.control import INITIAL_STATE, ControlTables
+from countersign.plans.deployment.control import (
+    INITIAL_STATE,
+    REQUESTS,
+    ControlTables,
+    requests_of,
+)
 from countersign.plans.deployment.deliveries import Delivery, FolderDelivery, TableDelivery
+from countersign.plans.deployment.intake import ReleaseTree
 from countersign.plans.deployment.planning import TARGET_VERSION, FileOrder, OnError
-from countersign.schemas import BATCH_ROW, DEPLOY_STATE, TARGET_USERS, TARGETS
+from countersign.schemas import BATCH_ROW, DEPLOY_STATE, TARGET_USERS
 from countersign.session import run_together
 from countersign.sources.inputs import Inputs, Source
 from countersign.sources.scratch import materialize, output_folder
-from countersign.sources.stored import StoredTable, open_run
+from countersign.sources.stored import StoredTable, open_run, run_number, stopped_run
 
-_REQUESTS = TARGETS.pick("target_id", "requested_version")
 # Stored with each user row, to tell which file it came from.
 _ORIGIN = ["folder", "prefix"]
 
@@ -39,7 +46,7 @@ def deploy_version(
     """
     tables = Inputs(spark, source)
     deployment = Deployment(spark, output_folder(spark, output_dir))
-    delivery = TableDelivery(tables.release_files)
+    delivery = TableDelivery(tables, output_dir)
     outcome = deployment.run(tables.targets, delivery, requested)
     deployment.report_problems(delivery, outcome)
     return outcome.select("target_id", "found", *INITIAL_STATE, "files_run")
@@ -54,7 +61,7 @@ def deploy_stop_on_error(
     """Deploy in numeric order, holding each cursor before the first failure so a rerun retries."""
     tables, order = Inputs(spark, source), FileOrder.NUMERIC
     deployment = Deployment(spark, output_folder(spark, output_dir), order, OnError.STOP)
-    return deployment.run(tables.targets, TableDelivery(tables.release_files), requested).select(
+    return deployment.run(tables.targets, TableDelivery(tables, output_dir), requested).select(
         "target_id",
         order.cursor_rank(F.col("start_cursor")).alias("start_cursor"),
         order.cursor_rank(F.coalesce("end_cursor", "start_cursor")).alias("end_cursor"),
@@ -74,7 +81,7 @@ def deploy_load_rows(
     """
     tables = Inputs(spark, source)
     deployment = Deployment(spark, output_folder(spark, output_dir))
-    deployment.run(tables.targets, TableDelivery(tables.release_files))
+    deployment.run(tables.targets, TableDelivery(tables, output_dir))
     return deployment.users.read().select(TARGET_USERS.columns)
 
 
@@ -87,7 +94,7 @@ def deploy_ledger_upsert(
     """
     tables = Inputs(spark, source)
     deployment = Deployment(spark, output_folder(spark, output_dir))
-    outcome = deployment.run(tables.targets, TableDelivery(tables.release_files))
+    outcome = deployment.run(tables.targets, TableDelivery(tables, output_dir))
     action = F.when(F.col("in_ledger"), "updated").otherwise("inserted")
     actions = outcome.where(F.col("files_run") > 0).select(*TARGET_VERSION, action.alias("action"))
     ledger = deployment.control.ledger.read().withColumn("last_executed", F.lower("last_executed"))
@@ -104,8 +111,8 @@ def deploy_two_versions(
     """
     tables = Inputs(spark, source)
     deployment = Deployment(spark, output_folder(spark, output_dir))
-    delivery = TableDelivery(tables.release_files)
-    versions = manifest.versioned_files(delivery.manifest).select(TARGET_VERSION).distinct()
+    delivery = TableDelivery(tables, output_dir)
+    versions = manifest.versioned_files(tables.release_files).select(TARGET_VERSION).distinct()
     others = (
         versions.join(tables.targets, "target_id")
         .where(~F.col("version_no").eqNullSafe(F.lower("requested_version")))
@@ -131,11 +138,13 @@ def deploy_folders(
     """Deploy from the data files in the version folders under ``root``; see ``FolderDelivery``.
 
     ``targets`` has the columns of the targets table. Misnamed files and missing versions are stored
-    as reports. Returns the user rows loaded so far, each with the ``folder`` and ``prefix`` that it
-    came from and the ``ledger_cursor`` of that version.
+    as reports, and every file and line is accounted for as by ``ReleaseTree.take_in``. Returns the
+    user rows loaded so far, each with the ``folder`` and ``prefix`` that it came from and the
+    ``ledger_cursor`` of that version.
     """
-    deployment = Deployment(spark, output_folder(spark, output_dir))
-    delivery = FolderDelivery(_requests(targets, requested), root, file_format, **options)
+    folder = output_folder(spark, output_dir)
+    deployment = Deployment(spark, folder)
+    delivery = FolderDelivery(ReleaseTree(spark, root, folder, file_format, **options))
     deployment.report_problems(delivery, deployment.run(targets, delivery, requested))
     ledger = deployment.control.ledger.read().withColumnRenamed("last_executed", "ledger_cursor")
     version = F.lower(version_token(F.col("folder")))
@@ -170,27 +179,35 @@ class Deployment:
         self.rejected_rows = StoredTable(spark, folder, "rejected_user_rows")
         self.misnamed_files = StoredTable(spark, folder, manifest.MISNAMED_TABLE)
         self.missing_versions = StoredTable(spark, folder, "missing_versions")
+        self.rollbacks = StoredTable(spark, folder, "deploy_rollbacks")
+        self.removed_users = StoredTable(spark, folder, "removed_user_rows")
 
     def run(
         self, targets: DataFrame, delivery: Delivery, requested: str | DataFrame | None = None
     ) -> DataFrame:
         """Carry out one run. Returns each target's new state and the run's figures for it."""
         self._require_same_order()
+        if rollback := stopped_run(self.rollbacks, self.control.state):
+            raise RuntimeError(f"Call roll_back again to finish {rollback} before deploying.")
         self.control.enrol(targets)
         run = open_run(self.runs, self.control.state)
         resumed = self.runs.has(run)
-        self.runs.append(self._starting_points(_requests(targets, requested), delivery), run)
+        if resumed:
+            listed = delivery.manifest_for(self.runs.read_labelled(run))
+        else:
+            cursors = planning.stored_cursors(self.control, requests_of(targets, requested))
+            listed = delivery.manifest_for(cursors)
+            self.runs.append(self._starting_points(cursors, listed, run), run)
         starts = self.runs.read_labelled(run)
 
-        found = starts.where("found")
-        plan = planning.plan_run(delivery.manifest, found, self.order, self.on_error)
+        plan = planning.plan_run(listed, starts.where("has_pending"), self.order, self.on_error)
         loads = F.col("applied") & ~F.col("failed")
         self.run_files.append(plan.withColumn("loads_rows", loads), run)
         files = self.run_files.read_labelled(run)
 
         loading = files.where("loads_rows")
         if resumed and not self.users.has(run):
-            _require_present(loading, delivery.manifest)
+            _require_present(loading, listed)
         self._load_rows(delivery, loading, starts, run)
         state = _new_state(starts, planning.advance_cursors(files))
         outcome = materialize(_with_last_identity(state, self.users.read_labelled(run)))
@@ -199,7 +216,7 @@ class Deployment:
 
     def report_problems(self, delivery: Delivery, outcome: DataFrame) -> None:
         """Store the misnamed files, and the requests of a run that had no folder."""
-        unmet = outcome.where(~F.col("found")).select(_REQUESTS.columns).dropna()
+        unmet = outcome.where(~F.col("found")).select(REQUESTS.columns).dropna()
         run_together(
             self.spark,
             lambda: self.misnamed_files.replace(delivery.misnamed()),
@@ -212,20 +229,25 @@ class Deployment:
         if self.runs.exists() and not self.runs.read().where(other_order).isEmpty():
             raise ValueError(f"Earlier runs in this folder did not use {self.order.value} order.")
 
-    def _starting_points(self, requests: DataFrame, delivery: Delivery) -> DataFrame:
-        state = self.control.state.read().join(requests, "target_id", "left")
-        cursors = planning.resume_cursors(state, self.control.ledger.read())
-        available = manifest.versioned_files(delivery.manifest)
-        counted = count_by_key(cursors, available, TARGET_VERSION, "files_in_version")
-        return counted.withColumns(
-            {"found": F.col("files_in_version") > 0, "file_order": F.lit(self.order.value)}
+    def _starting_points(self, cursors: DataFrame, listed: DataFrame, run: str) -> DataFrame:
+        prefix = F.col("prefix")
+        available = manifest.versioned_files(listed).groupBy(TARGET_VERSION)
+        furthest = F.max(F.when(is_prefix(prefix), self.order.rank(prefix))).alias("furthest")
+        extents = available.agg(F.count("*").alias("files_in_version"), furthest)
+        cursor = self.order.cursor_rank(F.col("start_cursor"))
+        return join_summary(cursors, extents, TARGET_VERSION).select(
+            *cursors.columns,
+            F.col("files_in_version").isNotNull().alias("found"),
+            is_true(F.col("furthest") > cursor).alias("has_pending"),
+            F.lit(self.order.value).alias("file_order"),
+            F.lit(run_number(run)).alias("run_no"),
         )
 
     def _load_rows(
         self, delivery: Delivery, loading: DataFrame, starts: DataFrame, run: str
     ) -> None:
         files = loading.select("target_id", "file_id", "file_name", *_ORIGIN, "rank")
-        rows = materialize(delivery.rows_of(files))
+        rows = materialize(delivery.rows_of(files).withColumn("run_no", F.lit(run_number(run))))
         refused = constraints.rejected(rows.drop("prefix", "rank"), BATCH_ROW)
         run_together(
             self.spark,
@@ -239,14 +261,6 @@ class Deployment:
         self.control.state.replace(outcome.select(DEPLOY_STATE.columns), run)
 
 
-def _requests(targets: DataFrame, requested: str | DataFrame | None) -> DataFrame:
-    if isinstance(requested, DataFrame):
-        return constraints.enforce(requested.select(_REQUESTS.columns), _REQUESTS)
-    if requested is not None:
-        targets = targets.withColumn("requested_version", F.lit(requested))
-    return targets.select(_REQUESTS.columns)
-
-
 def _require_present(planned: DataFrame, release_files: DataFrame) -> None:
     """A stopped run would otherwise move its cursors past files whose rows it cannot load."""
     if gone := planned.join(release_files, "file_id", "anti").first():
@@ -273,7 +287,7 @@ def _keyed(rows: DataFrame, order: list[Column | str], starts: DataFrame) -> Dat
     return (
         numbered.join(starts.select("target_id", "last_identity"), "target_id")
         .withColumn("user_id", F.zeroifnull("last_identity") + F.col("place"))
-        .select(*TARGET_USERS.columns, *_ORIGIN)
+        .select(*TARGET_USERS.columns, "row_no", *_ORIGIN, "run_no")
     )
 
 

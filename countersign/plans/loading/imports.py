@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 
 from countersign.functions.times import time_literal
 from countersign.operators.changes import union_all
-from countersign.operators.keys import assign_keys, next_key
+from countersign.operators.keys import KeySequence
 from countersign.session import run_together
+from countersign.sources.definitions import Definition
 from countersign.sources.inputs import SCHEMAS, Inputs, Source
 from countersign.sources.scratch import output_folder
 from countersign.sources.stored import StoredTable
@@ -19,7 +21,8 @@ from countersign.sources.stored import StoredTable
 LOAD_ENDS = ("2023-01-01", "2024-01-01")
 
 _LINK_TABLES = ("associations", "platform_links", "child_links")
-_TIME_COLUMNS = {"reviews": "audit_created_date_time"} | dict.fromkeys(
+# The column that dates the rows of each table.
+TIME_COLUMNS = {"reviews": "audit_created_date_time"} | dict.fromkeys(
     _LINK_TABLES, "association_date"
 )
 
@@ -35,7 +38,8 @@ def import_reviews_with_links(
     tables = Inputs(spark, source)
     target = ReviewImport(spark, output_folder(spark, output_dir))
     for load_no, end in enumerate(LOAD_ENDS, start=1):
-        due = {role: tables[role].where(_before(time, end)) for role, time in _TIME_COLUMNS.items()}
+        dated = TIME_COLUMNS.items()
+        due = {role: tables[role].where(dated_before(time, end)) for role, time in dated}
         target.load(tables.replace(**due), load_no)
     target.load(tables, len(LOAD_ENDS) + 1)
     target.quarantine_orphans(tables)
@@ -45,14 +49,15 @@ def import_reviews_with_links(
 class ReviewImport:
     """The four imported tables in a folder. Each row keeps its ``old_id`` and its ``load_no``.
 
-    The tables are their own sequences and their own record of what has been loaded, so a load can
-    be repeated, or resumed after a stop, without storing a row twice.
+    The tables keep their own sequences and are their own record of what has been loaded, so a load
+    can be repeated, or resumed after a stop, without storing a row twice. A table refuses a load
+    that lacks a required value. Text is taken over at any length, as by an install.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self._folder = folder
-        self.tables = {role: self._table("imported", role) for role in _TIME_COLUMNS}
+        self.tables = {role: self._table("imported", role) for role in TIME_COLUMNS}
 
     def load(self, delivered: Inputs, load_no: int) -> None:
         """Append the new reviews, and the new links of reviews from this or an earlier load.
@@ -109,13 +114,18 @@ class ReviewImport:
     def _keyed(self, role: str, rows: DataFrame, load_no: int) -> DataFrame:
         table, (key,) = self.tables[role], SCHEMAS[role].key
         new = table.missing(rows.withColumnRenamed(key, "old_id"), ["old_id"])
-        start = next_key(table.read(), key) if table.exists() else 1
-        return assign_keys(new.withColumn("load_no", F.lit(load_no)), key, ["old_id"], start)
+        sequence = table.with_sequence(key).definition().sequence
+        return sequence.assign(new.withColumn("load_no", F.lit(load_no)), ["old_id"])
 
     def _append(self, role: str, rows: DataFrame) -> None:
-        if not self.tables[role].exists() or not rows.isEmpty():
-            self.tables[role].append(rows)
+        table, schema = self.tables[role], SCHEMAS[role]
+        required = tuple(replace(f, max_length=None) for f in schema.fields if f.required)
+        rules, sequence = replace(schema, key=(), fields=required), KeySequence(*schema.key)
+        is_first = table.create_if_absent(rows, Definition(rules, sequence=sequence))
+        if not is_first and not rows.isEmpty():
+            table.append(rows)
 
 
-def _before(column: str, end: str) -> Column:
+def dated_before(column: str, end: str) -> Column:
+    """Test whether a row is undated, or dated before some time."""
     return F.col(column).isNull() | (F.col(column) < time_literal(end))

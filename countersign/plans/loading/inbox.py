@@ -136,7 +136,8 @@ def insert_records(
 def merge_records(inbox: DataFrame, reviews: StoredTable) -> DataFrame:
     """Write the reviews that the inbox changes. Returns the ``action`` for each id that it wins."""
     changed = materialize(review_changes(reviews.read(), inbox))
-    reviews.upsert(changed.where("differs").drop("action", "differs"), REVIEWS.key)
+    written = changed.where("differs").drop("action", "differs")
+    reviews.upsert(written, REVIEWS.key, checked=REVIEW_RECORD.columns)
     return changed.select("dsr_id", "action")
 
 

@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from countersign.functions.times import SNAPSHOT_TIME
 from countersign.operators import changes, constraints, keys
 from countersign.plans.deployment.manifest import batch_elements
 from countersign.schemas import BATCH_ROW, PLATFORM_LINKS, TARGET_USERS, USERS, TableSchema
+from countersign.sources.definitions import Definition
 from countersign.sources.inputs import Inputs, Source
+from countersign.sources.layouts import Clustered, Layout
 from countersign.sources.scratch import output_folder
 from countersign.sources.stored import StoredTable
 
-_log = logging.getLogger(__name__)
-
 MODEL_LINK_TABLE = "model_links"
 STAGING_TABLE = "staged_users"
+# Reviews and links are kept in so many buckets unless a job is told otherwise.
+REVIEW_BUCKETS = 8
 
 
 def assign_sequence_keys(
@@ -31,21 +31,26 @@ def assign_sequence_keys(
     """Load the distinct child-model links into a fresh table with sequence keys and audit columns.
 
     Keys follow the order of review, parent and child, so they do not depend on the input's order.
+    The table keeps its sequence, from which ``StoredTable.append_numbered`` counts on.
     """
     link = ["dsr_id", "ims_model_number_parent", "ims_model_number_child"]
     links = Inputs(spark, source).child_links.select(link).distinct()
-    keyed = keys.assign_keys(links, "link_id", link, start, step)
+    sequence = keys.KeySequence("link_id", start, step)
+    stamped = changes.stamp_audit(sequence.assign(links, link), loaded_at)
     table = StoredTable(spark, output_folder(spark, output_dir), MODEL_LINK_TABLE)
-    table.replace(changes.stamp_audit(keyed, loaded_at))
+    table.redefine(stamped, Definition(sequence=sequence))
     return table.read()
 
 
 def create_platform_links(
-    spark: SparkSession, source: Source, output_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    buckets: int = REVIEW_BUCKETS,
 ) -> DataFrame:
     """Create and first-load the typed platform link table, unless it exists, and return it."""
     table = StoredTable(spark, output_folder(spark, output_dir), PLATFORM_LINKS.name)
-    create_typed_table(table, PLATFORM_LINKS, Inputs(spark, source).platform_links)
+    create_typed_table(table, PLATFORM_LINKS, Inputs(spark, source).platform_links, buckets)
     return table.read()
 
 
@@ -72,14 +77,12 @@ def users_with_delivered_people(
     """
     tables = Inputs(spark, source)
     table = StoredTable(spark, output_folder(spark, output_dir), USERS.name)
-    table.create_if_absent(tables.users)
+    table.create_if_absent(tables.users, Definition(USERS, sequence=keys.KeySequence("user_id")))
     stored, name = table.read(), ["last_name", "first_name"]
     delivered = constraints.accepted(batch_elements(tables.release_files), BATCH_ROW)
     added_before = stored.join(tables.users, "user_id", "anti")
     people = delivered.select(name).distinct().join(added_before, name, "anti")
-    keyed = keys.assign_keys(people, "user_id", name, start=keys.next_key(stored, "user_id"))
-    if not keyed.isEmpty():
-        table.append(keyed)
+    table.append_numbered(people, "user_id", name)
     return table.read()
 
 
@@ -91,16 +94,15 @@ def stamped_platform_links(
     return changes.stamp_audit(links, loaded_at)
 
 
-def create_typed_table(table: StoredTable, schema: TableSchema, rows: DataFrame) -> bool:
+def create_typed_table(
+    table: StoredTable, schema: TableSchema, rows: DataFrame, buckets: int = REVIEW_BUCKETS
+) -> bool:
     """Create a table with 24-digit ids if it is absent, unless a key or required column is broken.
 
-    Existing rows with overlong text are taken over as they are, with a warning.
+    The table keeps its constraints and a sequence for its key. One that has a ``dsr_id`` is
+    clustered by it. Existing rows with overlong text are taken over as they are, with a warning.
     """
-    if table.exists():
-        return False
-    found = constraints.count_violations(rows, schema, keyed=rows)
-    if found.null_rows or found.repeated_keys:
-        found.refuse(schema.name)
-    if found:
-        _log.warning("%s takes over %d rows against %s", schema.name, found.long_rows, found.broken)
-    return table.replace(changes.align(rows, schema.widened().struct))
+    typed, (key,) = schema.widened(), schema.key
+    layout = Clustered("dsr_id", buckets) if "dsr_id" in schema.columns else Layout()
+    definition = Definition(typed, layout, keys.KeySequence(key))
+    return table.create_if_absent(changes.align(rows, typed.struct), definition, keep_overlong=True)

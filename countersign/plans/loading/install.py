@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from countersign.operators.changes import stamp_audit, union_all
 from countersign.plans.loading import maintenance
-from countersign.plans.loading.inserts import create_typed_table
+from countersign.plans.loading.inserts import REVIEW_BUCKETS, create_typed_table
 from countersign.plans.reports import signoff, tasks
 from countersign.session import run_together
 from countersign.sources.inputs import SCHEMAS, Inputs, Source
@@ -31,26 +31,32 @@ RELEASE_TABLES = (
 
 
 def install_signoff_release(
-    spark: SparkSession, source: Source, output_dir: str | None = None, loaded_at: str | None = None
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    loaded_at: str | None = None,
+    buckets: int = REVIEW_BUCKETS,
 ) -> DataFrame:
     """Install the sign-off tables and publish both reports over them.
 
-    A second pass confirms that no step is left to do. Returns the size of each table and, for the
-    two that the release alters, the number of rows that show the change.
+    Reviews and links are clustered alike in ``buckets``, so they join without a shuffle. A second
+    pass confirms that no step is left to do. Returns the size of each table and, for the two that
+    the release alters, the number of rows that show the change.
     """
-    release = SignoffRelease(Inputs(spark, source), output_folder(spark, output_dir))
+    release = SignoffRelease(Inputs(spark, source), output_folder(spark, output_dir), buckets)
     release.install(loaded_at)
     if repeated := release.install(loaded_at):
         raise RuntimeError(f"These steps did not hold after the install: {repeated}.")
-    release.publish_reports()
+    release.publish_reports(for_good=output_dir is not None)
     return release.summary()
 
 
 class SignoffRelease:
     """The release's steps. Each is all or nothing and knows if it is done, so installs resume."""
 
-    def __init__(self, inputs: Inputs, folder: str):
+    def __init__(self, inputs: Inputs, folder: str, buckets: int = REVIEW_BUCKETS):
         self.inputs = inputs
+        self.buckets = buckets
         self.folder = folder
         self.tables = {
             role: StoredTable(inputs.spark, folder, SCHEMAS[role].name) for role in RELEASE_TABLES
@@ -60,8 +66,9 @@ class SignoffRelease:
         """Carry out the unfinished steps and name them. Statuses are stamped now by default."""
         named = self.inputs.statuses.dropna(subset=["dsr_status"])
         sources = self.inputs.replace(statuses=stamp_audit(named, loaded_at))
+        create = partial(create_typed_table, buckets=self.buckets)
         creations = {
-            f"create {table.name}": partial(create_typed_table, table, SCHEMAS[role], sources[role])
+            f"create {table.name}": partial(create, table, SCHEMAS[role], sources[role])
             for role, table in self.tables.items()
         }
         # The label keeps a later install from marking implementations that were added since.
@@ -79,9 +86,13 @@ class SignoffRelease:
             done += [step for step, was_needed in zip(steps, wrote) if was_needed]
         return done
 
-    def publish_reports(self) -> None:
-        """Publish both reports as lasting views over the installed tables and the other inputs."""
-        publish_lasting(self.inputs, self.folder, signoff.REPORT, tasks.REPORT)
+    def publish_reports(self, for_good: bool = True) -> None:
+        """Publish both reports as lasting views over the installed tables and the other inputs.
+
+        If that is ``for_good``, running a report over the same inputs leaves the views as they are.
+        """
+        inputs = self.inputs if for_good else None
+        publish_lasting(self.inputs, self.folder, signoff.REPORT, tasks.REPORT, succeeds=inputs)
 
     def summary(self) -> DataFrame:
         """One row per installed table, as read back."""

@@ -13,8 +13,9 @@ from countersign.operators import changes
 from countersign.operators.joins import join_summary
 from countersign.plans.reports.signoff import with_status
 from countersign.schemas import ASSOCIATIONS, IMPLEMENTATIONS, SUBMISSIONS, TableSchema
-from countersign.sources.checked import Update
+from countersign.sources.definitions import Definition
 from countersign.sources.inputs import Inputs, Source
+from countersign.sources.layouts import Layout, Partitioned
 from countersign.sources.scratch import materialize, output_folder
 from countersign.sources.stored import StoredTable
 
@@ -24,6 +25,9 @@ RETIRE_ASSIGNMENTS = {"is_active": f"'{INACTIVE}'"}
 
 ACKNOWLEDGED_COLUMN = "dsr_acknowledged"
 
+# Associations are retired by age, so they are kept by the year in which they were made.
+_BY_YEAR = Partitioned("year(association_date)", 100)
+
 
 def backfill_column(
     spark: SparkSession, source: Source, output_dir: str | None = None
@@ -64,7 +68,7 @@ def acknowledge_submissions(
         .where(~F.col("flag").eqNullSafe(F.col(ACKNOWLEDGED_COLUMN)))
         .withColumn(ACKNOWLEDGED_COLUMN, F.col("flag"))
     )
-    table.upsert(changed.select(stored.columns), SUBMISSIONS.key)
+    table.upsert(changed.select(stored.columns), SUBMISSIONS.key, checked=[ACKNOWLEDGED_COLUMN])
     return table.read()
 
 
@@ -78,11 +82,12 @@ def update_where(
     """Update the stored associations that meet a condition; by default, retire finished old ones.
 
     The condition and the assigned values are SQL expressions over the table's columns. An update
-    that would break the key, a required column or a length limit is refused whole.
+    that would break the key, a required column or a length limit is refused whole. Only the years
+    in which rows change are written again, or just those rows if they are few.
     """
-    table = _open(ASSOCIATIONS, Inputs(spark, source).associations, output_dir)
+    table = _open(ASSOCIATIONS, Inputs(spark, source).associations, output_dir, _BY_YEAR)
     values = {name: F.expr(value) for name, value in assignments.items()}
-    Update(values, F.expr(condition)).attempt(table, ASSOCIATIONS, None).refuse(table.name)
+    table.update(values, F.expr(condition))
     return table.read()
 
 
@@ -93,7 +98,7 @@ def duplicate_links(
 
     Returns the deactivated ones, with the id that was kept and the size of their group.
     """
-    table = _open(ASSOCIATIONS, Inputs(spark, source).associations, output_dir)
+    table = _open(ASSOCIATIONS, Inputs(spark, source).associations, output_dir, _BY_YEAR)
     active = table.read().where(is_active())
     same_link = ["dsr_id", "entity_type", "entity_id", "model_id"]
     groups = (
@@ -104,7 +109,7 @@ def duplicate_links(
     members = join_summary(active, groups, same_link, "inner")
     surplus = materialize(members.where(F.col("id") != F.col("kept_id")))
     retired = changes.update(surplus.select(active.columns), {"is_active": F.lit(INACTIVE)})
-    table.upsert(retired, ASSOCIATIONS.key)
+    table.upsert(retired, ASSOCIATIONS.key, checked=["is_active"])
     return surplus.select("id", "dsr_id", "kept_id", "group_size")
 
 
@@ -118,8 +123,9 @@ def add_acknowledgement(submissions: StoredTable) -> bool:
     return submissions.add_column(ACKNOWLEDGED_COLUMN, "string")
 
 
-def _open(schema: TableSchema, first_rows: DataFrame, output_dir: str | None) -> StoredTable:
+def _open(
+    schema: TableSchema, first_rows: DataFrame, output_dir: str | None, layout: Layout = Layout()
+) -> StoredTable:
     spark = first_rows.sparkSession
     table = StoredTable(spark, output_folder(spark, output_dir), schema.name)
-    table.create_if_absent(first_rows)
-    return table
+    return table.copy_if_absent(first_rows, Definition(schema, layout))

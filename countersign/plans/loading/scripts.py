@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+import re
+import uuid
 from collections.abc import Sequence
 from dataclasses import asdict
 
@@ -24,12 +27,15 @@ LOG_TABLE = "review_statements"
 
 
 def checked_review_writes(
-    spark: SparkSession, source: Source, output_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    script_id: str = "maintenance",
 ) -> DataFrame:
     """Try the review maintenance script on the stored reviews, and return what became of each step.
 
-    Input rows with overlong text are quarantined instead of stored. For a script of your own, call
-    ``run_script``.
+    Input rows with overlong text are quarantined instead of stored. Each new delivery for one
+    ``output_dir`` needs a new ``script_id``. For a script of your own, call ``run_script``.
     """
     tables, folder = Inputs(spark, source), output_folder(spark, output_dir)
     reviews, overlong = StoredTable(spark, folder, REVIEWS.name), constraints.is_overlong(REVIEWS)
@@ -41,9 +47,10 @@ def checked_review_writes(
     )
     outcomes = run_script(
         reviews,
-        REVIEWS,
+        REVIEWS.widened(),
         maintenance_script(tables.inbox),
         StoredTable(spark, folder, LOG_TABLE),
+        script_id if output_dir else None,
         active_rows=F.count_if(is_active()),
         title_length=F.zeroifnull(F.sum(F.length("dsr_title"))),
     )
@@ -69,22 +76,34 @@ def run_script(
     schema: TableSchema,
     statements: Sequence[Statement],
     log: StoredTable,
+    script_id: str | None = None,
     **figures: Column,
 ) -> DataFrame:
-    """Try each statement in turn, going on after a refusal, and return the script's own ``log``.
+    """Try each statement in turn, going on after a refusal, and return this script's ``log``.
 
-    Per statement it holds the violations, the constraints that they have ``broken``, and the size
-    and aggregate ``figures`` of the table afterwards. A rerun resumes after the last one logged.
+    Per statement it holds the violations in the whole table that it would leave, the constraints
+    that they have ``broken``, and the size and aggregate ``figures`` of the table afterwards.
+
+    Without a ``script_id`` every call is a new script. Under one id a script takes effect once: a
+    rerun resumes after the last statement taken, and other statements under that id are refused.
     """
-    for number, statement in enumerate(statements, start=1):
-        label = f"{log.name}-{number}"
+    table = table.with_constraints(schema)
+    script = _script_name(script_id, statements, table, log)
+    labels = [f"{script}-{number}" for number in range(1, len(statements) + 1)]
+    is_sound = None
+    for number, (statement, label) in enumerate(zip(statements, labels), start=1):
         if log.has(label):
             continue
-        was_taken = table.has(label)
-        found = constraints.Violations() if was_taken else statement.attempt(table, schema, label)
+        if is_sound is None:
+            is_sound = not constraints.count_violations(table.read(), schema)
+        found = constraints.Violations()
+        if not table.has(label):
+            found = _attempt(statement, table, label, is_sound)
+        is_sound = is_sound or not found
         counts = asdict(found)
         broken = counts.pop("broken")
         entry = table.read().agg(
+            F.lit(script).alias("script"),
             F.lit(number).alias("statement_no"),
             *(F.lit(count).cast("bigint").alias(name) for name, count in counts.items()),
             F.lit(not found).alias("accepted"),
@@ -93,4 +112,34 @@ def run_script(
             *(figure.alias(name) for name, figure in figures.items()),
         )
         log.append(entry, label)
-    return log.read()
+    return log.read().where(F.col("script") == script).drop("script")
+
+
+def _attempt(
+    statement: Statement, table: StoredTable, label: str, is_sound: bool
+) -> constraints.Violations:
+    """In a sound table only written rows can be at fault, and the write itself counts those."""
+    rules = table.definition().constraints
+    if not is_sound and (found := constraints.count_violations(statement.result(table), rules)):
+        return found
+    try:
+        statement.apply(table, label)
+    except constraints.RefusedWrite as refusal:
+        return refusal.violations
+    return constraints.Violations()
+
+
+def _script_name(
+    script_id: str | None, statements: Sequence[Statement], table: StoredTable, log: StoredTable
+) -> str:
+    """The id with a digest of the statements, which every write of the script has in its label."""
+    if not statements or not re.fullmatch(r"[\w.-]+", script_id or "new"):
+        raise ValueError("A script needs statements, and an id of letters, digits, . _ and -.")
+    if script_id is None:
+        return uuid.uuid4().hex
+    signatures = "\n".join(statement.signature(table) for statement in statements)
+    name = f"{script_id}~{hashlib.sha256(signatures.encode()).hexdigest()[:16]}"
+    earlier = (label for label in table.labels() + log.labels() if label.startswith(f"{script_id}~"))
+    if not all(label.startswith(name) for label in earlier):
+        raise ValueError(f"The script {script_id} has run with other statements; use a new id.")
+    return name

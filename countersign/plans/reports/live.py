@@ -11,7 +11,7 @@ from countersign.functions.reviews import is_open_task, is_signoff_task
 from countersign.plans.loading.inbox import merge_records, open_review_table
 from countersign.plans.loading.maintenance import update_where
 from countersign.plans.reports import signoff, tasks
-from countersign.plans.tasks.workflow import close_tasks_of_closed_reviews
+from countersign.plans.tasks.workflow import end_open_tasks
 from countersign.session import run_together, sibling_session
 from countersign.sources.inputs import SCHEMAS, Inputs, Source
 from countersign.sources.publishing import publish_lasting
@@ -43,7 +43,8 @@ def live_report_views(
     stored = {role: StoredTable(spark, folder, SCHEMAS[role].name) for role in _COPIED_TABLES}
     copies = [partial(table.create_if_absent, tables[role]) for role, table in stored.items()]
     reviews, *_ = run_together(spark, partial(open_review_table, tables, folder), *copies)
-    views = publish_lasting(Inputs(spark), folder, signoff.REPORT, tasks.REPORT)
+    origin = tables if output_dir else None
+    views = publish_lasting(Inputs(spark), folder, signoff.REPORT, tasks.REPORT, succeeds=origin)
 
     def observe(phase: str) -> DataFrame:
         summary = _per_review(*map(sibling_session(spark).table, views))
@@ -54,7 +55,7 @@ def live_report_views(
         spark,
         partial(merge_records, tables.inbox, reviews),
         partial(update_where, spark, tables, folder),
-        partial(close_tasks_of_closed_reviews, stored["tasks"], reviews.read()),
+        partial(end_open_tasks, stored["tasks"], reviews.read()),
     )
     return before.union(observe("after"))
 

@@ -1,4 +1,4 @@
-"""Both published reports, read together by name."""
+"""Both published reports, read together."""
 
 from __future__ import annotations
 
@@ -16,19 +16,19 @@ def model_overview(spark: SparkSession, source: Source) -> DataFrame:
     Each is counted once however many report rows repeat it. A model that only one report has gets
     zeros for the other.
     """
-    signoff.signoff_report(spark, source)
-    tasks.task_report(spark, source)
+    signoff_view = signoff.signoff_report(spark, source)
+    task_view = tasks.task_report(spark, source)
 
     # Each report row names two things to count. Listing them side by side lets one pass over the
     # reports, and one removal of repeats, serve all six counts.
-    from_reviews = spark.table(signoff.VIEW_NAME).select(
+    from_reviews = signoff_view.select(
         "model_id",
         _mentions(
             ("review", "dsr_id", F.col("mrm_acknowledgement") == "Y"),
             ("platform", "production_platform", F.lit(False)),
         ),
     )
-    from_tasks = spark.table(tasks.VIEW_NAME).select(
+    from_tasks = task_view.select(
         "model_id",
         _mentions(("task", "task_id", is_open_task()), ("assignee", "user_id", F.lit(False))),
     )

@@ -7,19 +7,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countersign.functions.labels import is_true
-from countersign.operators.keys import next_key
+from countersign.operators.keys import KeySequence
 from countersign.plans.loading.inbox import review_changes
+from countersign.plans.reports.dependencies import SourceDigests, reviews_affected_by
 from countersign.plans.reports.signoff import COLUMNS, VIEW_NAME, signoff_rows
 from countersign.schemas import WIDE_ID
 from countersign.session import run_together
+from countersign.sources.definitions import Definition
 from countersign.sources.inputs import Inputs, Source
 from countersign.sources.scratch import materialize, output_folder
 from countersign.sources.stored import StoredTable
 
-# Per review, a digest of the row from which its stored report rows were built.
-IMAGE_TABLE = "signoff_report_images"
-
 _BY_REVIEW = ("reviews", "associations", "platform_links", "child_links")
 
 
@@ -28,34 +26,55 @@ def signoff_report_refresh(
 ) -> DataFrame:
     """Apply the delivered review changes to a stored sign-off report, and say what changed.
 
-    The report is stored first if ``output_dir`` has none. Reviews are compared with what the
-    stored rows were built from, so one that changes back is refreshed too. Returns one row per
-    review whose rows differ; a second refresh returns none and writes nothing.
+    The report is stored first if ``output_dir`` has none. Changes to its link and lookup tables are
+    carried back to their reviews as well, so that it equals a rebuild afterwards. Returns one row
+    per review whose rows differ; a second refresh returns none and writes nothing.
     """
     tables, folder = Inputs(spark, source), output_folder(spark, output_dir)
-    report, images = StoredTable(spark, folder, VIEW_NAME), StoredTable(spark, folder, IMAGE_TABLE)
-    if not report.exists():
-        images.replace(_images(tables.reviews))
-        report.replace(signoff_rows(tables).withColumn("model_id", F.col("model_id").cast(WIDE_ID)))
-    elif not images.exists():
-        images.replace(report.read().selectExpr("dsr_id", "string(NULL) AS image").distinct())
-
-    reviews = _merged_reviews(tables)
-    compared = _images(reviews).join(images.read().toDF("dsr_id", "shown"), "dsr_id", "full")
-    stale = materialize(compared.where(~is_true(F.col("image") == F.col("shown"))).drop("shown"))
-    if stale.isEmpty():
-        return compare_reports(*[report.read().limit(0)] * 2)
-    # Forget these images first, so that after a stop the reviews are stale whatever they become.
-    images.upsert(stale.select("dsr_id"), ["dsr_id"])
-    differences = refresh_report(report, stale.select("dsr_id"), tables.replace(reviews=reviews))
-    images.upsert(stale.dropna(), ["dsr_id"], removed=stale.where(F.col("image").isNull()))
-    return differences
+    stored = StoredReport(spark, folder)
+    _, reviews = run_together(
+        spark, lambda: stored.create_if_absent(tables), lambda: _merged_reviews(tables)
+    )
+    return stored.refresh(tables.replace(reviews=reviews))
+
+
+class StoredReport:
+    """The report's rows in a folder, beside digests of everything that they were built from."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.table = StoredTable(spark, folder, VIEW_NAME)
+        self._digests = SourceDigests(StoredTable(spark, folder, f"{VIEW_NAME}_sources"))
+
+    def create_if_absent(self, tables: Inputs) -> None:
+        """Build the whole report, unless one is stored."""
+        if not self.table.exists():
+            self._digests.record_all(tables)
+            rows = signoff_rows(tables).withColumn("model_id", F.col("model_id").cast(WIDE_ID))
+            self.table.create_if_absent(rows, Definition(sequence=KeySequence("view_id")))
+
+    def refresh(self, tables: Inputs) -> DataFrame:
+        """Rebuild the reviews that any change since the last refresh concerns; compare them."""
+        if not self._digests.table.exists():
+            shown = self.table.read().selectExpr("'reviews' AS role", "dsr_id AS key").distinct()
+            self._digests.forget(shown)
+        changed = self._digests.changed_keys(tables)
+        if changed is None:
+            return compare_reports(*[self.table.read().limit(0)] * 2)
+        # Forget these digests first, so that after a stop the keys differ whatever they become.
+        _, stale = run_together(
+            tables.spark,
+            lambda: self._digests.forget(changed),
+            lambda: materialize(reviews_affected_by(changed, tables)),
+        )
+        differences = refresh_report(self.table, stale, tables)
+        self._digests.record(changed)
+        return differences
 
 
 def refresh_report(report: StoredTable, ids: DataFrame, tables: Inputs) -> DataFrame:
     """Rebuild the stored rows of these reviews only, and write those of the ones that differ.
 
-    Rebuilt rows get new ``view_id`` values after the greatest stored one. The numbers stay unique
+    Rebuilt rows get new ``view_id`` values from the table's sequence. The numbers stay unique
     but leave gaps, since closing them would rewrite the whole report.
     """
 
@@ -64,8 +83,8 @@ def refresh_report(report: StoredTable, ids: DataFrame, tables: Inputs) -> DataF
 
     narrowing = (partial(materialize, of_these_reviews(tables[role])) for role in _BY_REVIEW)
     affected = tables.replace(**dict(zip(_BY_REVIEW, run_together(tables.spark, *narrowing))))
-    stored = report.read()
-    view_id = F.col("view_id") + (next_key(stored, "view_id") - 1)
+    stored, report = report.read(), report.with_sequence("view_id")
+    view_id = F.col("view_id") + (report.definition().sequence.next_key - 1)
     rebuilt = materialize(signoff_rows(affected).withColumn("view_id", view_id))
     differences = materialize(compare_reports(of_these_reviews(stored), rebuilt))
     if not differences.isEmpty():
@@ -101,8 +120,3 @@ def _merged_reviews(tables: Inputs) -> DataFrame:
     changed = changed.withColumn("dsr_id", F.col("dsr_id").try_cast("bigint"))
     changed = materialize(changed.dropna(subset=["dsr_id"]).select(tables.reviews.columns))
     return changed.unionByName(tables.reviews.join(changed, "dsr_id", "anti"))
-
-
-def _images(reviews: DataFrame) -> DataFrame:
-    row = F.to_json(F.struct(*(F.col(name).cast("string").alias(name) for name in reviews.columns)))
-    return reviews.select("dsr_id", F.md5(row).alias("image"))

@@ -21,7 +21,8 @@ from countersign.functions.reviews import (
 )
 from countersign.operators.joins import pad_children
 from countersign.sources.inputs import Inputs, Source
-from countersign.sources.views import View, publish_view, sql_literals
+from countersign.sources.publishing import publish_over_inputs
+from countersign.sources.views import View, sql_literals
 
 VIEW_NAME = "signoff_report"
 COVERAGE = View.load("review_coverage", Path(__file__).with_name("coverage_view.sql"))
@@ -81,7 +82,7 @@ def signoff_report(spark: SparkSession, source: Source) -> DataFrame:
     An active review has one row for each covered model, qualifying association, platform link and
     user row of the person reviewing it. Equal rows stay, and ``view_id`` counts 1..N by review.
     """
-    return publish_view(signoff_rows(Inputs(spark, source)), VIEW_NAME)
+    return publish_over_inputs(Inputs(spark, source), REPORT)
 
 
 def reviews_missing_from_report(spark: SparkSession, source: Source) -> DataFrame:

@@ -15,7 +15,8 @@ from countersign.functions.text import shown_name
 from countersign.operators.aggregates import distinct_list
 from countersign.operators.lookups import Route
 from countersign.sources.inputs import Inputs, Source
-from countersign.sources.views import View, publish_view, sql_literals
+from countersign.sources.publishing import publish_over_inputs
+from countersign.sources.views import View, sql_literals
 
 VIEW_NAME = "task_report"
 
@@ -107,7 +108,7 @@ def task_report(spark: SparkSession, source: Source) -> DataFrame:
     It has one row per assignment, copies included, that has a user, a known task and a known task
     type. Reading it fails if a row's inventory lookup finds several items with one kind and id.
     """
-    return publish_view(task_rows(Inputs(spark, source)), VIEW_NAME)
+    return publish_over_inputs(Inputs(spark, source), REPORT)
 
 
 def task_model_misroutes(spark: SparkSession, source: Source) -> DataFrame:

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countersign.functions.reviews import SIGNOFF_TASK, is_active, is_open_task, is_signoff_task
-from countersign.operators.keys import next_key
-from countersign.operators.ordered import number_rows
+from countersign.operators.keys import KeySequence
 from countersign.schemas import TASKS
+from countersign.sources.definitions import Definition
 from countersign.sources.inputs import Inputs, Source
-from countersign.sources.scratch import output_folder
+from countersign.sources.scratch import materialize, output_folder
 from countersign.sources.stored import StoredTable
 
 # The milestones of a review, in the order of the workflow's task types that they call for.
@@ -21,6 +21,8 @@ MILESTONES = (
     "dsr_reviewer_approval_date",
 )
 
+_TASK_TABLE = Definition(TASKS, sequence=KeySequence("task_id"))
+
 
 def raise_missing_tasks(
     spark: SparkSession, source: Source, output_dir: str | None = None
@@ -31,27 +33,49 @@ def raise_missing_tasks(
     count on, and returned as stored; a rerun finds them there and raises none.
     """
     tables = Inputs(spark, source)
-    table = StoredTable(spark, output_folder(spark, output_dir), TASKS.name)
-    table.create_if_absent(tables.tasks)
+    table = _open_tasks(tables, output_dir).with_sequence("task_id")
     stored, same_task = table.read(), ["generic_id", "task_type_id"]
     existing = stored.where(is_signoff_task()).select(same_task).distinct()
     missing = _due_tasks(tables).join(existing, same_task, "anti")
 
-    first_id = next_key(stored, "task_id")
-    numbered = number_rows(missing, ["generic_id"], "task_id")
-    if not numbered.isEmpty():
-        table.append(numbered.withColumn("task_id", F.col("task_id") + (first_id - 1)))
+    first_id = table.definition().sequence.next_key
+    table.append_numbered(missing, "task_id", ["generic_id"])
     raised = table.read().where(F.col("task_id") >= first_id)
     return raised.select(
         "task_id", "task_type_id", "generic_type", "generic_id", "tool_id", "start_date", "due_date"
     )
 
 
-def close_tasks_of_closed_reviews(tasks: StoredTable, reviews: DataFrame) -> None:
-    """End the open sign-off tasks of closed reviews at the time of closing, writing only those."""
+def close_tasks_of_closed_reviews(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
+    """End the open sign-off tasks of closed reviews in the stored task table.
+
+    Returns the table as read back. ``closed_now`` marks the tasks that this run ended, so a rerun
+    marks none.
+    """
+    tables = Inputs(spark, source)
+    table = _open_tasks(tables, output_dir)
+    ended = end_open_tasks(table, tables.reviews).select("task_id", F.lit(True).alias("closed_now"))
+    return table.read().join(ended, "task_id", "left").fillna({"closed_now": False})
+
+
+def end_open_tasks(tasks: StoredTable, reviews: DataFrame) -> DataFrame:
+    """End the open sign-off tasks of closed reviews at the time of closing, and return them.
+
+    Only those rows are written, all at once. An end that a task already has is never moved.
+    """
     closures = reviews.selectExpr("dsr_id AS generic_id", "dsr_closure_date AS end_date").dropna()
     unfinished = tasks.read().where(is_signoff_task() & is_open_task()).drop("end_date")
-    tasks.upsert(unfinished.join(closures, "generic_id"), TASKS.key)
+    ended = materialize(unfinished.join(closures, "generic_id"))
+    if not ended.isEmpty():
+        tasks.upsert(ended, TASKS.key, checked=["end_date"])
+    return ended
+
+
+def _open_tasks(tables: Inputs, output_dir: str | None) -> StoredTable:
+    table = StoredTable(tables.spark, output_folder(tables.spark, output_dir), TASKS.name)
+    return table.copy_if_absent(tables.tasks, _TASK_TABLE)
 
 
 def _due_tasks(tables: Inputs) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass, replace
 
 from pyspark.sql import types as T
@@ -45,6 +46,13 @@ class TableSchema:
         by_name = {field.name: field for field in self.fields}
         return replace(self, fields=tuple(by_name[name] for name in names))
 
+    def concerning(self, names: Collection[str] | None) -> TableSchema:
+        """The constraints that new values in these columns could break; all of them for None."""
+        if names is None:
+            return self
+        key = () if set(names).isdisjoint(self.key) else self.key
+        return replace(self.pick(*(name for name in self.columns if name in names)), key=key)
+
     def widened(self) -> TableSchema:
         """The same table with 24-digit ids."""
         fields = (

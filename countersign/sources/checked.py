@@ -1,4 +1,8 @@
-"""Appends, upserts and updates that a stored table takes only if its declared constraints hold."""
+"""Appends, upserts and updates as values, so that a script can try them on a table one by one.
+
+``apply`` writes a statement under the table's constraints, ``result`` is the whole table that it
+would leave, and ``signature`` tells it from other statements whatever the table holds.
+"""
 
 from __future__ import annotations
 
@@ -6,11 +10,11 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from countersign.operators import changes
-from countersign.operators.constraints import Violations, count_violations
-from countersign.schemas import TableSchema
-from countersign.sources.scratch import materialize
+from countersign.operators.aggregates import row_digest
+from countersign.operators.joins import join_summary
 from countersign.sources.stored import StoredTable
 
 
@@ -20,13 +24,14 @@ class Append:
 
     rows: DataFrame
 
-    def attempt(self, table: StoredTable, schema: TableSchema, label: str | None) -> Violations:
-        stored = table.read()
-        rows = materialize(changes.align(self.rows, stored.schema))
-        found = count_violations(rows, schema, keyed=stored.union(rows))
-        if not found:
-            table.append(rows, label)
-        return found
+    def apply(self, table: StoredTable, label: str | None) -> None:
+        table.append(self.rows, label)
+
+    def result(self, table: StoredTable) -> DataFrame:
+        return changes.append_rows(table.read(), self.rows)
+
+    def signature(self, table: StoredTable) -> str:
+        return f"append {_content(self.rows)}"
 
 
 @dataclass(frozen=True)
@@ -35,13 +40,18 @@ class Upsert:
 
     rows_for: Callable[[DataFrame], DataFrame]
 
-    def attempt(self, table: StoredTable, schema: TableSchema, label: str | None) -> Violations:
-        stored = table.read()
-        rows = materialize(changes.align(self.rows_for(stored), stored.schema))
-        found = count_violations(rows, schema, keyed=rows)
-        if not found:
-            table.upsert(rows, schema.key, label)
-        return found
+    def apply(self, table: StoredTable, label: str | None) -> None:
+        table.upsert(self.rows_for(table.read()), table.definition().constraints.key, label)
+
+    def result(self, table: StoredTable) -> DataFrame:
+        stored, key = table.read(), table.definition().constraints.key
+        rows = self.rows_for(stored)
+        return changes.append_rows(join_summary(stored, rows.select(*key), key, "anti"), rows)
+
+    def signature(self, table: StoredTable) -> str:
+        """The function's name, and what it would insert into an empty table."""
+        name = getattr(self.rows_for, "__qualname__", "")
+        return f"upsert {name} {_content(self.rows_for(table.read().limit(0)))}"
 
 
 @dataclass(frozen=True)
@@ -51,18 +61,18 @@ class Update:
     assignments: Mapping[str, Column]
     where: Column | None = None
 
-    def attempt(self, table: StoredTable, schema: TableSchema, label: str | None) -> Violations:
-        stored = table.read()
-        chosen = stored if self.where is None else stored.where(self.where)
-        assigned = schema.pick(*(name for name in schema.columns if name in self.assignments))
-        moves_keys = set(schema.key) & set(self.assignments)
-        keyed = changes.update(stored, self.assignments, self.where) if moves_keys else None
-        found = count_violations(changes.update(chosen, self.assignments), assigned, keyed)
-        if not found:
-            table.update(self.assignments, self.where, label)
-        return found
+    def apply(self, table: StoredTable, label: str | None) -> None:
+        table.update(self.assignments, self.where, label)
+
+    def result(self, table: StoredTable) -> DataFrame:
+        return changes.update(table.read(), self.assignments, self.where)
+
+    def signature(self, table: StoredTable) -> str:
+        return f"update {dict(self.assignments)} where {self.where}"
 
 
-# ``attempt`` checks what the statement would write, writes it only if nothing is violated, and
-# returns the violations. Values that it leaves alone are not checked again.
 Statement = Append | Upsert | Update
+
+
+def _content(rows: DataFrame) -> str:
+    return f"{rows.columns} {rows.agg(F.sum(row_digest(rows.columns))).first()[0]}"

@@ -1,9 +1,11 @@
-"""Folder listings on any file system that Spark can read."""
+"""Paths, folder listings and small text files on any file system that Spark can read."""
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Sequence
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +18,55 @@ def literal_path(path: str) -> str:
     return re.sub(r"[\[\]{}*?]", r"\\\g<0>", str(path))
 
 
+def plain_path(pattern: str) -> str:
+    """The path that ``literal_path`` made a pattern of."""
+    return re.sub(r"\\([\[\]{}*?])", r"\1", pattern)
+
+
+def either_path(patterns: Sequence[str]) -> str:
+    """One pattern for several literal paths that lie in the same folder."""
+    if len(patterns) == 1:
+        return patterns[0]
+    names = (pattern.rpartition("/")[2].replace(",", r"\,") for pattern in patterns)
+    return f"{patterns[0].rpartition('/')[0]}/{{{','.join(names)}}}"
+
+
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """A path or pattern with its scheme. The catalog would seek a relative one in its warehouse."""
+    file_system, located = locate(spark, path)
+    return file_system.makeQualified(located).toString()
+
+
+def canonical_path(spark: SparkSession, path: str) -> str:
+    """The one spelling of a path: with its scheme, absolute, and past any link or mount."""
+    file_system, located = locate(spark, str(path))
+    located, unborn = file_system.makeQualified(located), []
+    if located.toUri().getScheme() != "file":
+        while not file_system.exists(located):
+            unborn.insert(0, located.getName())
+            located = located.getParent()
+        located = file_system.resolvePath(located)
+    if located.toUri().getScheme() == "file":
+        return "file:" + os.path.realpath(os.path.join(located.toUri().getPath(), *unborn))
+    return "/".join([located.toString().rstrip("/"), *unborn])
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small file; None if there is none."""
+    file_system, located = locate(spark, path)
+    if not file_system.exists(located):
+        return None
+    with closing(file_system.open(located)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a small file."""
+    file_system, located = locate(spark, path)
+    with closing(file_system.create(located)) as stream:
+        stream.write(text.encode())
+
+
 def list_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted; none if its folder does not exist."""
     return sorted(status.getPath().toString() for status in _matches(spark, pattern))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from countersign import schemas
 from countersign.schemas import TableSchema
-from countersign.sources.folders import ANY_FILE_AGE, literal_path
+from countersign.sources.folders import ANY_FILE_AGE, canonical_path, literal_path
 from countersign.sources.views import View
 
 
@@ -119,6 +119,12 @@ class Inputs:
         """Tell whether a table was given as a DataFrame."""
         return name in self._given
 
+    def origin(self) -> str | None:
+        """The folder that all tables come from, in its one spelling; None if any was given."""
+        if self._folder is None or self._given:
+            return None
+        return canonical_path(self.spark, self._folder)
+
     def location(self, schema: TableSchema) -> str:
         """The pattern for one table's files in the folder."""
         return self._path(f"{schema.name}.parquet")

@@ -1,35 +1,88 @@
-"""Publishing views that last, over the tables of a folder."""
+"""Publishing views by name. A name always means one view in the catalog, never a session's own."""
 
 from __future__ import annotations
 
+import logging
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
+from pyspark.sql import DataFrame
+
+from countersign.sources.folders import literal_path
 from countersign.sources.inputs import PARTS, SCHEMAS, Inputs
+from countersign.sources.scratch import application_folder, scratch_folder
 from countersign.sources.stored import StoredTable
-from countersign.sources.views import FolderCatalog, View
+from countersign.sources.views import FolderCatalog, View, claim_name, external_table, note_on
+
+_log = logging.getLogger(__name__)
 
 
-def publish_lasting(tables: Inputs, folder: str, *views: View) -> list[str]:
+def publish_lasting(
+    tables: Inputs, folder: str, *views: View, succeeds: Inputs | None = None
+) -> list[str]:
     """Enter views into Spark's catalog under their own names, and return their qualified ones.
 
     A view reads the tables that ``folder`` holds, and shows every later write to them without
     being published again. For all other tables it reads the inputs' files. Nothing is computed
-    until somebody reads it.
+    until somebody reads it. If the folder ``succeeds`` some inputs as the place where their tables
+    are kept up to date, ``publish_over_inputs`` will not take the names back to those.
     """
     spark, catalog = tables.spark, FolderCatalog(tables.spark, folder)
+    note, names = _succession(succeeds) if succeeds else "", []
+    for view in views:
+        with _catalog_text(tables, folder, view, store_given=True) as sql:
+            names.append(catalog.define(view.name, sql))
+            claim_name(spark, view.name, f"SELECT * FROM {names[-1]}", note)
+    return names
+
+
+def publish_over_inputs(tables: Inputs, view: View) -> DataFrame:
+    """Return a view's rows over the inputs, and let its name mean them in every session.
+
+    An earlier view of that name is replaced, unless it reads the tables that were installed from
+    these very inputs: those are newer, so the name goes on following them.
+    """
+    spark = tables.spark
+    if (succession := _succession(tables)) and note_on(spark, view.name) == succession:
+        _log.warning("The view %s stays on the tables installed from these inputs", view.name)
+        return tables.read(view)
+    with _catalog_text(tables, f"{application_folder(spark)}/views", view) as sql:
+        claim_name(spark, view.name, sql)
+        return spark.table(view.name)
+
+
+@contextmanager
+def _catalog_text(
+    tables: Inputs, folder: str, view: View, store_given: bool = False
+) -> Iterator[str]:
+    """A view's SQL over catalog entries, which supersede those of its last publication."""
+    spark = tables.spark
+    with FolderCatalog(spark, folder).replacing_files(view.name) as (prefix, entered):
+
+        @cache
+        def relation(role: str) -> str:
+            schema = SCHEMAS.get(role)
+            stored = StoredTable(spark, folder, schema.name if schema else role)
+            if store_given and tables.is_given(role):
+                stored.create_if_absent(tables[role])
+            if stored.exists():
+                return stored.expose()
+            if tables.is_given(role):
+                tables[role].write.parquet(copy := scratch_folder(spark, "table"))
+                files, struct = literal_path(copy), tables[role].schema
+            elif role in PARTS:
+                return PARTS[role].subquery(relation(PARTS[role].table))
+            else:
+                files, struct = tables.location(schema), schema.struct
+            # Sessions remember a table's files by its name, so each publication takes new names.
+            name = f"{prefix}{role}_{uuid.uuid4().hex}"
+            entered.append(external_table(spark, name, files, struct))
+            return name
+
+        yield view.text(spark, relation)
+
 
-    @cache
-    def relation(role: str) -> str:
-        schema = SCHEMAS.get(role)
-        stored = StoredTable(spark, folder, schema.name if schema else role)
-        if tables.is_given(role):
-            stored.create_if_absent(tables[role])
-        if stored.exists():
-            return stored.expose()
-        if role in PARTS:
-            return PARTS[role].subquery(relation(PARTS[role].table))
-        name = f"{role}_{uuid.uuid4().hex}"
-        return catalog.add_files(name, tables.location(schema), schema.struct)
-
-    return [catalog.publish(view.name, view.text(spark, relation)) for view in views]
+def _succession(tables: Inputs) -> str:
+    return f"Follows the tables installed from {origin}" if (origin := tables.origin()) else ""

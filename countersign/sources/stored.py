@@ -1,66 +1,62 @@
 """Parquet tables whose writes are all or nothing.
 
-Every write goes to a new folder, ``<table>/<number>.<kind>.<label>``, and counts only once Spark
-has put its ``_SUCCESS`` marker there. A table is its newest ``full`` folder plus the appends and
-upserts after it. Nothing is renamed, overwritten or deleted, so this also holds on object stores,
-and a DataFrame read earlier stays valid. Each table must have one writer at a time.
+Every write goes to a new folder, ``<table>/<number>.<kind>.<label>``, and counts only once it has
+passed the table's constraints and got its ``_SUCCESS`` marker. A table is its newest ``full`` folder
+plus the changes after it. Nothing is renamed, overwritten or deleted, so this also holds on object
+stores, and a DataFrame read earlier stays valid. Each table must have one writer at a time.
 """
 
 from __future__ import annotations
 
 import logging
 import operator
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping, Sequence
+from copy import copy
+from dataclasses import replace
 from functools import reduce
-from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
-
-from countersign.operators import changes
-from countersign.operators.joins import join_summary
+from pyspark.sql.types import DataType
+
+from countersign.operators import changes, constraints
+from countersign.operators.joins import prefilter
+from countersign.operators.keys import KeySequence
+from countersign.schemas import TableSchema
+from countersign.session import sibling_session
+from countersign.sources import writes
+from countersign.sources.definitions import Definition
 from countersign.sources.folders import list_paths, literal_path
+from countersign.sources.layouts import PART, Clustered, Partitioned
 from countersign.sources.views import FolderCatalog
+from countersign.sources.writes import APPEND, CHANGE, FULL, PARTS, UPSERT, Write
 
 _log = logging.getLogger(__name__)
 
-_FULL, _APPEND, _UPSERT = "full", "append", "upsert"
-_MARKER = "_SUCCESS"
-# The extra column of an upsert's rows: which upsert it is, and whether the row removes its key.
-_CHANGE = "_change"
 # Looking up keys reads at most this many ranges of the table.
 _KEY_RANGES = 32
-
-
-@dataclass(frozen=True)
-class _Write:
-    pattern: str
-    number: int
-    kind: str
-    label: str
-
-    @classmethod
-    def at(cls, path: str) -> _Write:
-        number, kind, label = path.rsplit("/", 1)[1].split(".", 2)
-        return cls(literal_path(path), int(number), kind, label)
+# An update writes single rows instead of whole partitions if that is so many times less.
+_REWRITE_SURCHARGE = 8
+_NO_RULES = TableSchema("", (), ())
 
 
 class StoredTable:
     """The table ``name`` in ``folder``.
 
     Writing methods tell whether they wrote. A write with a ``label`` happens once: repeating it
-    after a stop or on a rerun does nothing.
+    after a stop or on a rerun does nothing. A write that breaks the constraints of the table's
+    ``Definition`` raises ``RefusedWrite`` and leaves the table as it was.
     """
 
     def __init__(self, spark: SparkSession, folder: str, name: str, max_upserts: int = 16):
         self.spark = spark
+        self.folder = folder
         self.name = name
         self.path = f"{folder}/{name}"
         self.max_upserts = max_upserts
         self._catalog = FolderCatalog(spark, folder)
-        self._schemas: dict[int, StructType] = {}
+        self._writes: dict[int, Write] = {}
+        self._amendments: dict[str, object] = {}
 
     def exists(self) -> bool:
         """Tell whether any write has finished."""
@@ -74,25 +70,45 @@ class StoredTable:
         """Tell whether a write with this label has finished."""
         return label is not None and label in self.labels()
 
+    def definition(self) -> Definition:
+        """The constraints, layout and sequence that the next write will follow."""
+        finished = self._finished()
+        return replace(finished[-1].definition if finished else Definition(), **self._amendments)
+
+    def with_constraints(self, schema: TableSchema) -> StoredTable:
+        """The same table, which takes on these constraints with its next write."""
+        return self._amended(constraints=schema)
+
+    def with_sequence(self, column: str) -> StoredTable:
+        """The same table with a sequence for ``column``. Only one that has none yet is scanned."""
+        if (kept := self.definition().sequence) and kept.column == column:
+            return self
+        last = self.read().agg(F.max(column)).first()[0] if self.exists() else None
+        return self._amended(sequence=KeySequence(column).after(last))
+
     def read(self) -> DataFrame:
         """The current rows. Columns added later are null in rows written before."""
-        writes = self._current()
-        struct = self._struct(writes[-1])
-        rows = None
-        for are_upserts, run in groupby(writes, lambda write: write.kind == _UPSERT):
-            part = self._scan(list(run))
-            if rows is None:
-                rows = changes.align(part, struct)
-            else:
-                rows = _overlay(rows, part) if are_upserts else changes.append_rows(rows, part)
-        return rows
+        return writes.combine(self._current()).drop(PART)
 
     def read_labelled(self, label: str) -> DataFrame:
         """The rows of one append or replacement."""
-        writes = [write for write in self._finished() if write.label == label]
-        if not writes:
+        labelled = [write for write in self._finished() if write.label == label]
+        if not labelled:
             raise FileNotFoundError(f"{self.path} has no write labelled {label}.")
-        return self._scan(writes)
+        return writes.scan(labelled).drop(PART)
+
+    def read_partitions_of(self, examples: DataFrame) -> DataFrame:
+        """The rows of those partitions in which ``examples`` would lie. No other is opened."""
+        parts = examples.select(self.definition().layout.part()).distinct().collect()
+        wanted = F.col(PART).isin([part for (part,) in parts])
+        return writes.combine(self._current()).where(wanted).drop(PART)
+
+    def read_with_places(self) -> DataFrame:
+        """The rows of a compacted, clustered table, each with its ``part_no`` and ``row_no``."""
+        only, *later = self._current()
+        if later:
+            raise ValueError(f"Compact {self.path} first: its rows have no single order.")
+        return writes.scan([only]).withColumns(only.definition.layout.places())
 
     def missing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows whose key the table lacks. The key's first column must be a number.
@@ -109,34 +125,43 @@ class StoredTable:
 
         From then on every write points that view at the new state, so views over it stay current.
         """
-        writes = self._current()
-        columns, selects = self._struct(writes[-1]).names, []
-        for write in writes:
-            schema = self._schema(write)
-            files = self._catalog.add_files(f"{self.name}_{write.number}", write.pattern, schema)
-            listed = (f"`{name}`" if name in schema.names else f"NULL `{name}`" for name in columns)
-            select = f"SELECT {', '.join(listed)} FROM {files}"
-            if write.kind == _UPSERT:
-                same = " AND ".join(f"old.`{key}` <=> new.`{key}`" for key in _upsert_keys(schema))
-                earlier = " UNION ALL ".join(selects)
-                selects = [f"SELECT * FROM ({earlier}) old ANTI JOIN {files} new ON {same}"]
-                select += f" WHERE NOT {_CHANGE}.removes"
-            selects.append(select)
-        return self._catalog.define(self.name, " UNION ALL ".join(selects))
-
-    def create_if_absent(self, rows: DataFrame) -> bool:
-        """Create the table with these first rows, but leave an existing one alone."""
-        return not self.exists() and self.replace(rows)
+        with self._catalog.replacing_files(self.name) as (prefix, entered):
+            sql, tables = writes.combine_in_catalog(self._current(), prefix)
+            entered += tables
+            return self._catalog.define(self.name, sql)
+
+    def create_if_absent(
+        self, rows: DataFrame, definition: Definition | None = None, keep_overlong: bool = False
+    ) -> bool:
+        """Create the table with these first rows, but leave an existing one alone.
+
+        With ``keep_overlong``, first rows whose text is too long are taken over with a warning.
+        """
+        table = self._amended(**vars(definition)) if definition else self
+        return not self.exists() and table._write(rows, FULL, None, keep_overlong=keep_overlong)
+
+    def copy_if_absent(self, rows: DataFrame, definition: Definition) -> StoredTable:
+        """The table, first made from ``rows`` just as they are if it is absent.
+
+        The definition's constraints check all later writes, unless the table has its own.
+        """
+        if not self.exists():
+            self._amended(**vars(definition))._write(rows, FULL, None, checked=())
+        return self.with_constraints(self.definition().constraints or definition.constraints)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> bool:
         """Make ``rows``, which may be computed from this table, its whole content."""
-        return self._write(rows, _FULL, label)
+        return self._write(rows, FULL, label)
+
+    def redefine(self, rows: DataFrame, definition: Definition, label: str | None = None) -> bool:
+        """Like ``replace``, and start afresh under another definition."""
+        return self._amended(**vars(definition)).replace(rows, label)
 
     def append(self, rows: DataFrame, label: str | None = None) -> bool:
         """Add rows by column name, creating the table if need be. Unlisted columns are null."""
         if earlier := self._finished():
-            rows = changes.align(rows, self._struct(earlier[-1]))
-        return self._write(rows, _APPEND, label)
+            rows = changes.align(rows, earlier[-1].struct)
+        return self._write(rows, APPEND, label)
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> bool:
         """Add the rows whose key the table lacks, creating it if need be."""
@@ -145,14 +170,61 @@ class StoredTable:
         missing = self.missing(rows, keys)
         return not missing.isEmpty() and self.append(missing)
 
+    def append_numbered(
+        self,
+        rows: DataFrame,
+        column: str,
+        order: Sequence[Column | str],
+        unstored: Sequence[str] = (),
+    ) -> DataFrame:
+        """Add rows under the next keys of the sequence for ``column``, and return them so keyed.
+
+        The last key is stored with the rows, so none is given again even if its row is removed.
+        ``unstored`` columns are only returned.
+        """
+        table = self.with_sequence(column)
+        keyed = table.definition().sequence.assign(rows, order)
+        if not keyed.isEmpty():
+            table.append(keyed.drop(*unstored))
+        return keyed
+
     def update(
         self,
         assignments: Mapping[str, Column],
         where: Column | None = None,
         label: str | None = None,
     ) -> bool:
-        """Set columns on every row, or on those for which ``where`` is true."""
-        return self.replace(changes.update(self.read(), assignments, where), label)
+        """Set columns on every row, or on those for which ``where`` is true.
+
+        Only the partitions in which a row changes are rewritten. If few of their rows change and
+        the table has a key, just those rows are written. Only the assigned columns are checked.
+        """
+        stored, definition = writes.combine(self._current()), self.definition()
+        checked = set(assignments)
+
+        def updated(rows: DataFrame) -> DataFrame:
+            return changes.update(rows.drop(PART), assignments, where)
+
+        if where is None or self.has(label):
+            return self._write(updated(stored), FULL, label, checked=checked)
+        in_parts = isinstance(definition.layout, Partitioned)
+        changed = changes.is_changed_by(stored.drop(PART), assignments, where)
+        counts = stored.groupBy((F.col(PART) if in_parts else F.lit(None)).alias("part")).agg(
+            F.count("*").alias("held"), F.count_if(changed).alias("changed")
+        )
+        touched = counts.where("changed > 0").collect()
+        if not touched:
+            return label is not None and self.append(stored.drop(PART).limit(0), label)
+
+        key = (definition.constraints or _NO_RULES).key
+        are_few = sum(_REWRITE_SURCHARGE * part.changed - part.held for part in touched) < 0
+        if are_few and key and checked.isdisjoint(key) and self._can_upsert_by(key):
+            return self.upsert(updated(stored.where(changed)), key, label, checked=checked)
+        if not in_parts:
+            return self._write(updated(stored), FULL, label, checked=checked)
+        parts = [part.part for part in touched]
+        rewritten = updated(stored.where(F.col(PART).isin(parts)))
+        return self._change(rewritten, PARTS, label, checked=checked, parts=parts)
 
     def upsert(
         self,
@@ -160,79 +232,136 @@ class StoredTable:
         keys: Sequence[str],
         label: str | None = None,
         removed: DataFrame | None = None,
+        checked: Collection[str] | None = None,
     ) -> bool:
         """Replace or insert the keys that occur in ``rows``, and drop the keys in ``removed``.
 
         A key may have several rows, which are replaced together. Only the change is written, and
-        reading applies it. After ``max_upserts`` the table is rewritten, to keep reads cheap.
+        reading applies it. After ``max_upserts`` the table is rewritten, to keep reads cheap. If
+        only some columns have new values, ``checked`` can name them.
         """
         if not self.exists():
             return self.replace(rows, label)
-        writes = self._current()
-        upserts = [write for write in writes if write.kind == _UPSERT]
-        if upserts and _upsert_keys(self._schema(upserts[-1])) != list(keys):
+        if not self._can_upsert_by(keys):
             raise ValueError(f"Earlier upserts into {self.path} used other keys than {keys}.")
+        last = self._current()[-1]
 
         def marked(part: DataFrame, removes: bool) -> DataFrame:
-            mark = F.struct(F.lit(len(upserts)).alias("number"), F.lit(removes).alias("removes"))
-            return changes.align(part, self._struct(writes[-1])).withColumn(_CHANGE, mark)
+            mark = F.struct(F.lit(last.number).alias("number"), F.lit(removes).alias("removes"))
+            return changes.align(part, last.struct).withColumn(CHANGE, mark)
 
         change = marked(rows, removes=False)
         if removed is not None:
             change = change.union(marked(removed.select(*keys), removes=True))
-        change = change.withMetadata(_CHANGE, {"keys": list(keys)})
-        wrote = self._write(change, _UPSERT, label)
-        if len(upserts) + 1 >= self.max_upserts:
-            self.replace(self.read())
-        return wrote
+        change = change.withMetadata(CHANGE, {"keys": list(keys)})
+        return self._change(change, UPSERT, label, checked=checked)
 
     def add_column(self, name: str, dtype: DataType | str) -> bool:
         """Add a last, nullable column unless it is there. No stored row is read or rewritten."""
         rows = self.read()
         if name in rows.columns:
             return False
-        return self._write(rows.limit(0).withColumn(name, F.lit(None).cast(dtype)), _APPEND, None)
+        widened = rows.limit(0).withColumn(name, F.lit(None).cast(dtype))
+        return self._write(widened, APPEND, None, checked=())
 
-    def _finished(self) -> list[_Write]:
-        markers = list_paths(self.spark, f"{literal_path(self.path)}/[0-9]*/{_MARKER}")
-        return [_Write.at(marker.removesuffix(f"/{_MARKER}")) for marker in markers]
-
-    def _current(self) -> list[_Write]:
-        writes = self._finished()
-        if not writes:
+    def compact(self) -> bool:
+        """Rewrite the table as one folder, unless it is one. Buckets merge without a shuffle."""
+        first, *later = self._current()
+        if not later:
+            return False
+        if isinstance(first.definition.layout, Clustered) and all(w.kind == APPEND for w in later):
+            by_bucket = sibling_session(self.spark)
+            by_bucket.conf.set("spark.sql.sources.bucketing.enabled", "true")
+            by_bucket.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
+            table = StoredTable(by_bucket, self.folder, self.name)
+            return table._write(table.read(), FULL, None, checked=(), is_arranged=True)
+        return self._write(self.read(), FULL, None, checked=())
+
+    def _amended(self, **parts_of_definition: object) -> StoredTable:
+        amended = copy(self)
+        amended._amendments = self._amendments | parts_of_definition
+        return amended
+
+    def _finished(self) -> list[Write]:
+        markers = list_paths(self.spark, f"{literal_path(self.path)}/[0-9]*/{writes.MARKER}")
+        found = (Write(self.spark, marker.rpartition("/")[0]) for marker in markers)
+        return [self._writes.setdefault(write.number, write) for write in found]
+
+    def _current(self) -> list[Write]:
+        finished = self._finished()
+        if not finished:
             raise FileNotFoundError(f"There is no table at {self.path}.")
-        start = max((i for i, write in enumerate(writes) if write.kind == _FULL), default=0)
-        return writes[start:]
-
-    def _schema(self, write: _Write) -> StructType:
-        if write.number not in self._schemas:
-            self._schemas[write.number] = self.spark.read.parquet(write.pattern).schema
-        return self._schemas[write.number]
+        start = max((i for i, write in enumerate(finished) if write.kind == FULL), default=0)
+        return finished[start:]
 
-    def _struct(self, write: _Write) -> StructType:
-        return StructType([field for field in self._schema(write) if field.name != _CHANGE])
+    def _can_upsert_by(self, keys: Sequence[str]) -> bool:
+        upserts = [write for write in self._current() if write.kind == UPSERT]
+        return not upserts or upserts[-1].keys == list(keys)
 
-    def _scan(self, writes: Sequence[_Write]) -> DataFrame:
-        reader = self.spark.read.schema(self._schema(writes[-1]))
-        return reader.parquet(*(write.pattern for write in writes))
+    def _change(self, rows: DataFrame, kind: str, label: str | None, **options) -> bool:
+        wrote = self._write(rows, kind, label, **options)
+        if sum(write.kind in (UPSERT, PARTS) for write in self._current()) >= self.max_upserts:
+            self.compact()
+        return wrote
 
-    def _write(self, rows: DataFrame, kind: str, label: str | None) -> bool:
+    def _write(self, rows: DataFrame, kind: str, label: str | None, **options) -> bool:
         is_new = not self.has(label)
         if is_new:
-            self._write_folder(rows, kind, label)
+            # Unfinished folders keep their numbers, so a retry never meets the files of a stop.
+            started = list_paths(self.spark, f"{literal_path(self.path)}/[0-9]*")
+            number = Write(self.spark, started[-1]).number + 1 if started else 1
+            write = Write(self.spark, f"{self.path}/{number:09d}.{kind}.{label or 'rows'}")
+            self._fill(write, rows, **options)
+            write.commit()
+            self._writes[number], self._amendments = write, {}
+            _log.info("Wrote %s", write.path)
         if self._catalog.has(self.name):
             self.expose()
         return is_new
 
-    def _write_folder(self, rows: DataFrame, kind: str, label: str | None) -> None:
-        # Unfinished folders keep their numbers, so a retry never meets the files of a stop.
-        started = list_paths(self.spark, f"{literal_path(self.path)}/[0-9]*")
-        number = _Write.at(started[-1]).number + 1 if started else 1
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        folder = f"{self.path}/{number:09d}.{kind}.{label or 'rows'}"
-        writer.parquet(folder)
-        self._schemas[number] = rows.schema
-        _log.info("Wrote %s", folder)
+    def _fill(
+        self,
+        write: Write,
+        rows: DataFrame,
+        checked: Collection[str] | None = None,
+        parts: Sequence[int] = (),
+        keep_overlong: bool = False,
+        is_arranged: bool = False,
+    ) -> None:
+        """Write the rows, and observe their nulls, lengths and last key as they pass."""
+        definition = self.definition()
+        layout, sequence = definition.layout, definition.sequence
+        rules = (definition.constraints or _NO_RULES).concerning(checked)
+        stays = ~F.col(CHANGE)["removes"] if write.kind == UPSERT else F.lit(True)
+        figures = constraints.violation_counts(rules, stays)
+        if sequence:
+            figures.append(sequence.furthest(stays).alias("last_key"))
+
+        rows, observation = rows if is_arranged else layout.arrange(rows), Observation()
+        writer = (rows.observe(observation, *figures) if figures else rows).write
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        layout.save(self.spark, writer, write.path)
+        observed = observation.get if figures else {}
+        if sequence:
+            definition = replace(definition, sequence=sequence.after(observed.pop("last_key")))
+        write.describe(rows.schema, definition, parts)
+
+        if rules.key:
+            observed["repeated_keys"] = self._repeated_keys(write, rules.key)
+        found = constraints.Violations.counted(rules, observed)
+        if found.null_rows or found.repeated_keys or not keep_overlong:
+            found.refuse(self.name)
+        elif found:
+            _log.warning("%s keeps %d rows against %s", self.name, found.long_rows, found.broken)
+
+    def _repeated_keys(self, write: Write, key: Sequence[str]) -> int:
+        """Of the stored keys only those that may equal a written one reach the shuffle."""
+        keyed = writes.scan([write])
+        if write.kind == UPSERT and write.keys == list(key):
+            keyed = keyed.where(~F.col(CHANGE)["removes"])
+        elif write.kind != FULL and self.exists():
+            keyed = prefilter(writes.combine([*self._current(), write]), keyed, key[0])
+        return constraints.duplicate_keys(keyed, key).count()
 
 
 def open_run(journal: StoredTable, written_last: StoredTable) -> str:
@@ -242,11 +371,21 @@ def open_run(journal: StoredTable, written_last: StoredTable) -> str:
     ends with ``written_last``. A run that did not get that far is taken up again under its old
     label, so that it finishes what it had decided even if the input has changed since.
     """
+    if run := stopped_run(journal, written_last):
+        _log.warning("Finishing %s, which was stopped; new input waits for the next run", run)
+        return run
+    return f"{journal.name}-{len(journal.labels()) + 1}"
+
+
+def stopped_run(journal: StoredTable, written_last: StoredTable) -> str | None:
+    """The label of a run that was journalled but not finished, if there is one."""
     runs = journal.labels()
-    if runs and not written_last.has(runs[-1]):
-        _log.warning("Finishing %s, which was stopped; new input waits for the next run", runs[-1])
-        return runs[-1]
-    return f"{journal.name}-{len(runs) + 1}"
+    return runs[-1] if runs and not written_last.has(runs[-1]) else None
+
+
+def run_number(label: str) -> int:
+    """Which run of its journal a label from ``open_run`` names, from 1."""
+    return int(label.rpartition("-")[2])
 
 
 def _near_keys(rows: DataFrame, key: str) -> Column:
@@ -257,17 +396,3 @@ def _near_keys(rows: DataFrame, key: str) -> Column:
     touched = rows.groupBy(stretch).agg(*extent).collect()
     tests = (F.col(key).between(first, last) for _, first, last in touched)
     return reduce(operator.or_, tests, F.lit(False))
-
-
-def _upsert_keys(schema: StructType) -> list[str]:
-    return schema[_CHANGE].metadata["keys"]
-
-
-def _overlay(rows: DataFrame, upserts: DataFrame) -> DataFrame:
-    """Take every key from the last upsert that has it, and the other keys from ``rows``."""
-    keys = _upsert_keys(upserts.schema)
-    number, removes = F.col(_CHANGE)["number"], F.col(_CHANGE)["removes"]
-    last = upserts.groupBy(*keys).agg(F.max(number).alias(_CHANGE))
-    offered = upserts.where(~removes).withColumn(_CHANGE, number)
-    current = join_summary(offered, last, [*keys, _CHANGE], "semi").drop(_CHANGE)
-    return changes.append_rows(join_summary(rows, last, keys, "anti"), current)

@@ -1,111 +1,73 @@
-"""Data files that are delivered in version folders: ``<root>/version-X.Y.Z/<file>``.
-
-Folder names match in any case. Spark cannot read a file whose name begins with an underscore or a
-dot, so such files are reported instead of being passed over.
-"""
+"""Data files that are delivered in version folders: ``<root>/version-X.Y.Z/...``."""
 
 from __future__ import annotations
 
+import logging
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from countersign.sources.folders import ANY_FILE_AGE, any_path, list_paths, literal_path
+from countersign.functions.labels import first_label
+from countersign.sources.records import FileFormat
+from countersign.sources.trees import FileTree
+
+_log = logging.getLogger(__name__)
 
-_HIDDEN_NAME = "{[_.]*,*._COPYING_}"
 # The markers and checksums that writers leave beside their files.
-_BOOKKEEPING = re.compile(r"/(_SUCCESS|\.[^/]*\.crc)$")
-_FILE_STATUS = "path string, modificationTime timestamp, length bigint, content binary"
+_BOOKKEEPING = r"^(_SUCCESS|\..*\.crc)\z"
 
 
 class HiddenFiles(ValueError):
-    """A version folder holds files that Spark would leave out because of their names."""
+    """A version folder holds files whose names mark them as unfinished or held back."""
 
 
-def read_version_folders(
-    spark: SparkSession,
-    root: str,
-    file_format: str,
-    struct: StructType,
-    version: str = "*",
-    **options: str,
-) -> DataFrame:
-    """Read the files of one version or of all, tagging rows with ``folder`` and ``source_file``.
+def version_tree(spark: SparkSession, root: str, version: str = "*") -> FileTree:
+    """The files of one version or of all. Folder names match in any case; no other is listed."""
 
-    Only the matching folders are listed. A row that does not parse fails the read, unless the
-    ``options`` name another ``mode``. Raises ``HiddenFiles`` if a file could not be read.
-    """
-    folders = _version_folders(spark, root, version)
-    return read_folders(spark, root, file_format, struct, folders, **options)
+    def either_case(letter: re.Match) -> str:
+        return f"[{letter[0].lower()}{letter[0].upper()}]"
+
+    return FileTree(spark, root, re.sub("[A-Za-z]", either_case, f"version-{version}"))
 
 
-def stream_version_folders(
+def read_version_folders(
     spark: SparkSession,
     root: str,
     file_format: str,
     struct: StructType,
     version: str = "*",
+    with_hidden: bool = False,
     **options: str,
 ) -> DataFrame:
-    """Like ``read_version_folders``, as a stream of the files that arrive."""
-    reader = spark.readStream.format(file_format).schema(struct)
-    reader = reader.options(mode="FAILFAST", maxFileAge=ANY_FILE_AGE).options(**options)
-    return _tagged(reader.load(f"{literal_path(root)}/{_version_folders(spark, root, version)}"))
+    """Read every file of a ``version_tree``, tagging rows with ``folder`` and ``source_file``.
 
-
-def read_folders(
-    spark: SparkSession,
-    root: str,
-    file_format: str,
-    struct: StructType | str,
-    folders: str = "*",
-    **options: str,
-) -> DataFrame:
-    """The tagged rows of the visible files in the folders that match a pattern.
-
-    A filter on the tags decides which files are opened at all.
+    A row that does not parse fails the read, unless the ``options`` name another ``mode``. Empty
+    files are logged. Hidden ones raise ``HiddenFiles``, unless they are to be read as well.
     """
-    pattern = f"{literal_path(root)}/{folders}"
-    reader = spark.read.format(file_format).schema(struct).option("mode", "FAILFAST")
-    return _tagged(reader.options(**options).load([pattern] if any_path(spark, pattern) else []))
-
-
-def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """``folder``, ``file_name`` and ``hidden`` for each file with content, in any folder."""
-    visible = read_folders(spark, root, "binaryFile", _FILE_STATUS)
-    hidden = F.lit(_hidden_paths(spark, root, "*")).cast("array<string>")
-    segments = spark.range(1).select(F.explode(hidden)).select(F.split("col", "/").alias("all"))
-    return visible.selectExpr("folder", "source_file AS file_name", "false AS hidden").union(
-        segments.selectExpr("element_at(all, -2)", "element_at(all, -1)", "true")
-    )
-
-
-def _version_folders(spark: SparkSession, root: str, version: str) -> str:
-    def either_case(letter: re.Match) -> str:
-        return f"[{letter[0].lower()}{letter[0].upper()}]"
-
-    folders = re.sub("[A-Za-z]", either_case, f"version-{version}")
-    if hidden := _hidden_paths(spark, root, folders):
-        raise HiddenFiles(f"Rename or move these files, which Spark cannot read: {hidden}")
-    return folders
+    tree = version_tree(spark, root, version)
+    rowless = overlooked_files(tree.files).groupBy("label").agg(F.count("*"), F.min("path"))
+    for label, count, example in rowless.collect():
+        if label == "hidden" and not with_hidden:
+            raise HiddenFiles(f"Rename, move or ask for {count} hidden files such as {example}.")
+        _log.warning("%s has %d %s files, such as %s", root, count, label, example)
+    return tagged(tree.read(data_files(tree.files), FileFormat(file_format, struct, options)))
 
 
-def _hidden_paths(spark: SparkSession, root: str, folders: str) -> list[str]:
-    paths = list_paths(spark, f"{literal_path(root)}/{folders}/{_HIDDEN_NAME}")
-    return [path for path in paths if not _BOOKKEEPING.search(path)]
+def data_files(files: DataFrame) -> DataFrame:
+    """The files of a tree without the markers and checksums of their writers."""
+    return files.where(~F.col("file_name").rlike(_BOOKKEEPING))
 
 
-def _tagged(rows: DataFrame) -> DataFrame:
-    segments = F.split("_metadata.file_path", "/")
-    return rows.select(
-        "*",
-        _unescaped(F.element_at(segments, -2)).alias("folder"),
-        _unescaped(F.element_at(segments, -1)).alias("source_file"),
-    )
+def overlooked_files(files: DataFrame) -> DataFrame:
+    """``path`` and ``label`` of the data files that a plain read would not show: hidden or empty."""
+    label = first_label({"hidden": F.col("hidden"), "empty": F.col("size") == 0})
+    return data_files(files).select("path", label.alias("label")).dropna()
 
 
-def _unescaped(segment: Column) -> Column:
-    # In a path '+' stands for itself, but url_decode would read it as a space.
-    return F.url_decode(F.replace(segment, F.lit("+"), F.lit("%2B")))
+def tagged(rows: DataFrame) -> DataFrame:
+    """Replace the rows' ``path`` with its top ``folder`` and the ``source_file``'s own name."""
+    names = F.split("path", "/")
+    tags = {"folder": names[0], "source_file": F.element_at(names, -1)}
+    return rows.withColumns(tags).drop("path")

@@ -1,4 +1,4 @@
-"""Named views for SQL users: for one session, or lasting ones in Spark's catalog.
+"""Named views for SQL users, kept in Spark's catalog so that all sessions see the same.
 
 The catalog keeps a view as SQL text, so whatever is to be published is defined in SQL.
 """
@@ -7,16 +7,20 @@ from __future__ import annotations
 
 import hashlib
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 from string import Formatter, Template
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# Replacing a view drops it first, which must not happen twice at once.
-_REPLACING = threading.Lock()
+from countersign.sources.folders import absolute_path, canonical_path, plain_path
+
+# Held while a view and the tables under it are exchanged, or while it is looked up.
+CATALOG_CHANGE = threading.RLock()
 
 
 @dataclass(frozen=True)
@@ -46,7 +50,7 @@ class View:
 
 
 class FolderCatalog:
-    """The database in Spark's catalog that stands for one folder of tables.
+    """The database in Spark's catalog that stands for one folder, however its path is spelled.
 
     All sessions of an application share it. With a metastore, later applications do too.
     """
@@ -54,48 +58,74 @@ class FolderCatalog:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self._folder = str(folder).rstrip("/")
-        self._database = f"countersign_{hashlib.sha256(self._folder.encode()).hexdigest()[:16]}"
 
     def qualified(self, name: str) -> str:
         """The name by which any session finds a table or view of this folder."""
-        return f"{self._database}.`{name}`"
+        return f"{self._database}.{name}"
 
     def has(self, name: str) -> bool:
         catalog = self.spark.catalog
         return catalog.databaseExists(self._database) and catalog.tableExists(self.qualified(name))
 
-    def add_files(self, name: str, path: str, struct: StructType) -> str:
-        """Enter Parquet files as an external table, unless the name is taken, and qualify it."""
-        self._create_database()
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({struct.toNullable().toDDL()}) "
-            f"USING parquet LOCATION {sql_literals(path)}"
-        )
-        return self.qualified(name)
-
     def define(self, name: str, sql: str) -> str:
-        """Create or replace a view, and qualify its name."""
-        with _REPLACING:
-            self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {sql}")
+        """Create a view, or repoint it without a moment's absence, and qualify its name."""
+        verb = "ALTER" if self.has(name) else "CREATE"
+        self.spark.sql(f"{verb} VIEW {self.qualified(name)} AS {sql}")
         return self.qualified(name)
 
-    def publish(self, name: str, sql: str) -> str:
-        """Like ``define``, and let the bare name mean this view in the current database."""
-        qualified = self.define(name, sql)
-        self.spark.catalog.dropTempView(name)
-        with _REPLACING:
-            self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {qualified}")
-        return qualified
-
-    def _create_database(self) -> None:
-        location = sql_literals(f"{self._folder}/catalog")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database} LOCATION {location}")
-
-
-def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Let the session's SQL read ``df`` as ``name``, replacing an earlier view, and return it."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
+    @contextmanager
+    def replacing_files(self, view: str) -> Iterator[tuple[str, list[str]]]:
+        """Exchange the external tables under a view.
+
+        Gives the prefix for their qualified names and a list in which to note those that the view
+        is to read. The view's other tables are dropped afterwards, which removes no file.
+        """
+        prefix, entered = self.qualified(f"{view.lower()}__"), []
+        with CATALOG_CHANGE:
+            location = sql_literals(f"{canonical_path(self.spark, self._folder)}/catalog")
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database} LOCATION {location}")
+            yield prefix, entered
+            for table in self.spark.sql(f"SHOW TABLES IN {self._database}").collect():
+                name = self.qualified(table.tableName)
+                if name.startswith(prefix) and name not in entered:
+                    self.spark.sql(f"DROP TABLE {name}")
+
+    @cached_property
+    def _database(self) -> str:
+        identity = canonical_path(self.spark, self._folder)
+        return f"countersign_{hashlib.sha256(identity.encode()).hexdigest()[:16]}"
+
+
+def external_table(
+    spark: SparkSession,
+    name: str,
+    pattern: str,
+    struct: StructType,
+    clause: str = "",
+    partitioned_by: str | None = None,
+) -> str:
+    """Enter Parquet files into the catalog, unless the name is taken, and return the name."""
+    if partitioned_by:
+        pattern, clause = plain_path(pattern), f"PARTITIONED BY ({partitioned_by}) {clause}"
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({struct.toNullable().toDDL()}) "
+        f"USING parquet {clause} LOCATION {sql_literals(absolute_path(spark, pattern))}"
+    )
+    if partitioned_by:
+        spark.catalog.recoverPartitions(name)
+    return name
+
+
+def claim_name(spark: SparkSession, name: str, sql: str, note: str = "") -> None:
+    """Let a bare name in the current database mean this query, for every session."""
+    with CATALOG_CHANGE:
+        spark.catalog.dropTempView(name)
+        spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT {sql_literals(note)} AS {sql}")
+
+
+def note_on(spark: SparkSession, name: str) -> str | None:
+    """The note with which a name was claimed."""
+    return spark.catalog.getTable(name).description if spark.catalog.tableExists(name) else None
 
 
 def sql_literals(*texts: str) -> str:

@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from countersign.functions.releases import file_prefix, is_prefix
 from countersign.plans.deployment import manifest
+from countersign.plans.deployment.intake import QUARANTINE_TABLE
 from countersign.plans.deployment.planning import TARGET_VERSION, FileOrder, run_order
 from countersign.schemas import BATCH_ROW, RELEASE_FILES
 from countersign.sources.inputs import Inputs, Source
+from countersign.sources.records import TolerantFormat
 from countersign.sources.stored import StoredTable
-from countersign.sources.versioned import stream_version_folders
+from countersign.sources.versioned import overlooked_files, tagged, version_tree
 from countersign.streaming.runner import BATCH_BYTES, Feed, catch_up, job_folder
 
+OVERLOOKED_TABLE = "overlooked_files"
+
 
 def incremental_ingest(
     spark: SparkSession,
@@ -35,7 +41,11 @@ def incremental_ingest(
     rows = manifest.batch_elements(wanted, "file_id", *TARGET_VERSION).select(
         "file_id", "row_no", *TARGET_VERSION, *BATCH_ROW.columns
     )
-    return _ingest(rows, manifest.misnamed_files(files), job_folder(spark, output_dir, "ingest"))
+    folder = job_folder(spark, output_dir, "ingest")
+    return catch_up(
+        Feed(rows, StoredTable(spark, folder, "rows")),
+        Feed(manifest.misnamed_files(files), StoredTable(spark, folder, manifest.MISNAMED_TABLE)),
+    )
 
 
 def stream_deploy_cursor(
@@ -72,21 +82,31 @@ def ingest_version_folder(
     file_format: str,
     struct: StructType,
     output_dir: str,
+    **options: str,
 ) -> DataFrame:
     """Append the rows of the data files that arrive in ``<root>/version-<version>``, exactly once.
 
-    This is ``incremental_ingest`` for releases that are real files instead of rows of a table.
-    Rows of misnamed files go to a table of their own.
+    This is ``incremental_ingest`` for releases that are real files instead of rows of a table. A
+    line that does not parse is quarantined with its path, and the rest of its file is loaded. Rows
+    of misnamed and nested files go to a table of their own, and hidden and empty files are listed.
     """
-    rows = stream_version_folders(spark, root, file_format, struct, version)
-    well_named = is_prefix(file_prefix(F.col("source_file")))
+    tree = version_tree(spark, root, version)
     folder = job_folder(spark, output_dir, f"ingest-{version}")
-    return _ingest(rows.where(well_named), rows.where(~well_named), folder)
+    StoredTable(spark, folder, OVERLOOKED_TABLE).replace(overlooked_files(tree.files))
 
+    names, parsable = F.split("path", "/"), F.col("parsable")
+    well_named = (F.size(names) == 2) & is_prefix(file_prefix(F.get(names, 1)))
 
-def _ingest(rows: DataFrame, misnamed: DataFrame, folder: str) -> DataFrame:
-    spark = rows.sparkSession
-    return catch_up(
-        Feed(rows, StoredTable(spark, folder, "rows")),
-        Feed(misnamed, StoredTable(spark, folder, manifest.MISNAMED_TABLE)),
-    )
+    def rows_where(condition: Column) -> Callable[[DataFrame], DataFrame]:
+        return lambda lines: tagged(lines.where(parsable & condition).select(*struct.names, "path"))
+
+    def damaged(lines: DataFrame) -> DataFrame:
+        return lines.where(~parsable).select("path", "raw_line", F.lit("unparsable").alias("reason"))
+
+    aside = {
+        StoredTable(spark, folder, manifest.MISNAMED_TABLE): rows_where(~well_named),
+        StoredTable(spark, folder, QUARANTINE_TABLE): damaged,
+    }
+    lines = tree.stream(TolerantFormat(file_format, struct, options))
+    loaded = StoredTable(spark, folder, "rows")
+    return catch_up(Feed(lines, loaded, finish=rows_where(well_named), aside=aside))

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -31,13 +31,15 @@ class Feed:
 
     Every micro-batch is one labelled write, so one that is replayed after a stop adds nothing. It
     is upserted if there are ``keys``, and appended otherwise. ``finish`` turns a micro-batch into
-    the rows to store; it runs as an ordinary batch query and may read the table.
+    the rows to store; it runs as an ordinary batch query and may read the table. What it leaves
+    out can be set ``aside`` in other tables, each by a function of the same, once-read micro-batch.
     """
 
     rows: DataFrame
     table: StoredTable
     keys: Sequence[str] = ()
     finish: Callable[[DataFrame], DataFrame] | None = None
+    aside: Mapping[StoredTable, Callable[[DataFrame], DataFrame]] = field(default_factory=dict)
 
     def start(self) -> StreamingQuery:
         """Start working through the files that are present."""
@@ -65,6 +67,8 @@ class Feed:
     def _write(self, batch: DataFrame, label: str | None) -> None:
         if self.finish:
             with materialized(batch, self.table.spark) as copy:
+                for table, rows_of in self.aside.items():
+                    table.append(rows_of(copy), label)
                 self._store(self.finish(copy), label)
         else:
             self._store(batch, label)

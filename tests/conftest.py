@@ -102,8 +102,8 @@ def stopping_at(monkeypatch):
 
     @contextmanager
     def stopping(table_name: str) -> Iterator[None]:
-        def dying_write(table: StoredTable, *arguments) -> bool:
-            wrote = write(table, *arguments)
+        def dying_write(table: StoredTable, *arguments, **options) -> bool:
+            wrote = write(table, *arguments, **options)
             if wrote and table.name == table_name:
                 max(Path(table.path).glob("*/_SUCCESS")).unlink()
                 raise InterruptedError("stopped by the test")

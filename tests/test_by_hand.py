@@ -6,7 +6,8 @@ from countersign.plans.deployment import audits, failures, manifest, planning, r
 from countersign.plans.loading.inbox import review_status_history
 from countersign.plans.reports.live import live_report_views
 from countersign.plans.reviews.status import platform_status_rollup
-from countersign.plans.tasks.workflow import raise_missing_tasks
+from countersign.plans.tasks.staffing import staff_open_tasks
+from countersign.plans.tasks.workflow import close_tasks_of_closed_reviews, raise_missing_tasks
 from tests.rows import association, item, record, release_file, review, target
 from tests.support import at, rows_of
 
@@ -165,3 +166,44 @@ def test_live_views_show_a_merge_a_retirement_and_a_closed_task(spark, deliver):
         ("before", 1, 1, "Title", None, 1, 1, 1),
         ("before", 2, 1, "Title", None, 2, 0, 0),
     ]
+
+
+def test_only_open_signoff_tasks_of_closed_reviews_are_ended_and_only_once(
+    spark, deliver, output_dir, stopping_at
+):
+    ended, closed = at("2023-01-01"), at("2024-01-01")
+    about = [("DSR", 1, None), ("DSR", 1, ended), ("dsr", 1, None), ("DSR", 2, None)]
+    names = ("generic_type", "generic_id", "end_date")
+    deliver(fact_task=[{"task_id": n, **dict(zip(names, row))} for n, row in enumerate(about)])
+    close_tasks_of_closed_reviews(spark, deliver(), output_dir)
+    data_dir = deliver(fact_dsr=[review(1, is_active="0", dsr_closure_date=closed), review(2)])
+    with stopping_at("fact_task"):
+        close_tasks_of_closed_reviews(spark, data_dir, output_dir)
+    for is_first in (True, False):
+        tasks = close_tasks_of_closed_reviews(spark, data_dir, output_dir)
+        expected = [(0, closed, is_first), (1, ended, False), (2, None, False), (3, None, False)]
+        assert rows_of(tasks, "task_id", "end_date", "closed_now") == expected
+
+
+def test_a_role_goes_to_its_latest_holder_on_the_subject_or_stays_vacant(
+    spark, deliver, output_dir, stored
+):
+    def task(task_id, day, **columns):
+        subject = {"generic_type": "CUS", "tool_id": 5, "start_date": at(f"2024-01-0{day}")}
+        return {"task_id": task_id} | subject | columns
+
+    held = [(1, "DEV", 11), (2, "DEV", 13), (2, "DEV", 12), (3, "REV", 14), (7, "OWN", 15)]
+    held += [(7, "REV", None)]
+    data_dir = deliver(
+        ref_codes=[{"kind": "task_type", "code_id": 1, "task_recipient": " DEV,REV ,,DEV,OWN"}],
+        fact_task=[task(1, 2), task(2, 2), task(3, 3), task(7, 2, task_type_id=1)],
+        rel_task_user=[
+            {"task_user_id": 40 + n, "task_id": task_id, "role_type_code": role, "user_id": user_id}
+            for n, (task_id, role, user_id) in enumerate(held)
+        ],
+    )
+    vacant = (7, "REV", None, None, None)
+    assert rows_of(staff_open_tasks(spark, data_dir, output_dir)) == [(7, "DEV", 2, 12, 46), vacant]
+    assert rows_of(staff_open_tasks(spark, data_dir, output_dir)) == [vacant]
+    assert stored("rel_task_user")[len(held) :] == [(46, 7, 12, None, "DEV", None)]
+    assert stored("vacant_roles") == [(7, "REV")]

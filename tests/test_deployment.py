@@ -1,7 +1,9 @@
 """Deployments over several runs, with failures, late files and stops."""
 
 import json
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from countersign.operators.constraints import ConstraintViolation
@@ -9,6 +11,7 @@ from countersign.plans.deployment import rollout
 from countersign.plans.deployment.control import bootstrap_control_tables
 from countersign.plans.deployment.failures import deploy_failure_causes
 from countersign.plans.deployment.history import deploy_history_replay
+from countersign.plans.deployment.planning import pending_batches
 from countersign.sources.inputs import Inputs
 from tests.rows import person, release_file, target
 from tests.support import at, files_in, rows_of, write_inputs
@@ -197,3 +200,22 @@ def test_real_folders_deploy_one_version_then_another_then_the_first_again(
         ("_3-x.json", "hidden"),
         ("notes.txt", "bad_file"),
     ]
+
+
+def test_a_run_opens_only_the_requested_versions_part_of_the_manifest(spark, deliver, output_dir):
+    def pending(*files):
+        listed = pending_batches(spark, deliver(release_files=files), output_dir)
+        return rows_of(listed, "file_id")
+
+    deliver(deploy_targets=[target()])
+    assert pending(*(release_file(n, "1", folder=f"version-{n}.0.0") for n in range(40))) == [(1,)]
+    # Made-up bytes that would fail any run that opened the other versions' parts.
+    parts = list(Path(output_dir).glob("release_manifest/*/stored_part=*/*.parquet"))
+    others = [part for part in parts if 1 not in pq.ParquetFile(part).read()["file_id"].to_pylist()]
+    assert len(others) == len(parts) - 1 > 8
+    for part in others:
+        part.write_bytes(b"not Parquet")
+
+    assert pending(release_file(50, "2", "a")) == [(1,), (50,)]
+    assert rows_of(rollout.deploy_version(spark, deliver(), output_dir), "files_run") == [(2,)]
+    assert pending() == []

@@ -203,7 +203,7 @@ def test_a_script_goes_on_after_refusals_and_resumes_after_a_stop(
     append = StoredTable.append
 
     def dying_append(table, rows, label=None):
-        assert label != "review_statements-3", "stopped by the test"
+        assert (table.name, label[-2:]) != ("review_statements", "-3"), "stopped by the test"
         return append(table, rows, label)
 
     with monkeypatch.context() as patch, pytest.raises(AssertionError, match="stopped"):

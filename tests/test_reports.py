@@ -4,11 +4,18 @@ from collections import Counter
 
 import pytest
 
+from countersign.plans.reports.dependencies import JOINED_BY
 from countersign.plans.reports.overview import model_overview
-from countersign.plans.reports.refresh import signoff_report_refresh
-from countersign.plans.reports.signoff import COLUMNS, reviews_missing_from_report, signoff_report
+from countersign.plans.reports.refresh import StoredReport, signoff_report_refresh
+from countersign.plans.reports.signoff import (
+    COLUMNS,
+    reviews_missing_from_report,
+    signoff_report,
+    signoff_rows,
+)
 from countersign.plans.reports.tasks import task_report
 from countersign.session import sibling_session
+from countersign.sources.inputs import Inputs
 from countersign.sources.stored import StoredTable
 from tests.rows import association, item, record, review
 from tests.support import files_in, rows_of, write_inputs
@@ -212,4 +219,40 @@ def test_the_overview_publishes_and_reads_the_whole_reports(spark, deliver):
     data_dir = deliver(fact_dsr=[review(1)], rel_dsr_association=[association(1, 1)])
     assert rows_of(model_overview(session, data_dir)) == [(10, 1, 0, 0, 0, 0, 0)]
     assert session.table("signoff_report").columns == ["view_id", *COLUMNS]
-    assert session.catalog.getTable("signoff_report").isTemporary
+    assert rows_of(sibling_session(spark).table("signoff_report"), "dsr_id") == [(1,)]
+
+
+def test_a_change_to_any_table_reaches_just_the_reviews_that_read_it(spark, deliver, output_dir):
+    numbers = range(1, 13)
+    data_dir = deliver(
+        fact_dsr=[
+            review(n, model_id=n, dsr_status_id=n, source_id=n, dsr_reviewer_id=n) for n in numbers
+        ],
+        rel_dsr_association=[association(n, n, model_id=n) for n in numbers],
+        rel_dsr_platform=[{"id": n, "dsr_id": n, "fact_sys_id": n} for n in numbers],
+        rel_dsr_ims_association=[child(n, n, 100 + n) for n in numbers],
+        ref_user_base=[{"user_id": n, "full_name": "A"} for n in numbers],
+        ref_codes=[
+            {"kind": kind, "code_id": n, "code_name": "A"}
+            for kind in ("dsr_status", "system")
+            for n in numbers
+        ],
+        inventory=[
+            *(item("model", n, item_name="A") for n in (7, 111)),
+            *(item("submission", n, model_id=n) for n in numbers),
+            *(item("implementation", n, sys_id=n) for n in numbers),
+        ],
+    )
+    tables, report = Inputs(spark, data_dir), StoredReport(spark, output_dir)
+    report.create_if_absent(tables)
+    # Each table loses the rows that another review reads; review 11 loses its child's name.
+    changed = {
+        role: tables[role].where(f"{key} NOT IN ({n}, 111)")
+        for n, (role, key) in enumerate(JOINED_BY.items(), start=1)
+    }
+    for inputs in (tables.replace(**changed), tables):
+        assert rows_of(report.refresh(inputs), "dsr_id") == [(n,) for n in range(1, 12)]
+        assert rows_of(report.table.read(), *COLUMNS) == rows_of(signoff_rows(inputs), *COLUMNS)
+    assert rows_of(report.table.read().where("dsr_id = 12"), "view_id") == [(23,), (24,)]
+    report.refresh(tables.replace(associations=tables.associations.limit(0)))
+    assert report.table.read().isEmpty()
