@@ -70,6 +70,6 @@ def possibly_among(wanted: DataFrame, key: str) -> Column:
     word = hashed.bitwiseAND(_PLANNED_WORDS - 1).cast("int")
     place = F.shiftright(hashed, _BIT_FIELDS[0]).bitwiseAND(63).cast("int")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
-    words = dict(wanted.groupBy(word).agg(F.bit_or(bit)).collect())
+    words = dict(wanted.select(key).distinct().groupBy(word).agg(F.bit_or(bit)).collect())
     bitmap = json.dumps([words.get(number, 0) for number in range(_PLANNED_WORDS)])
     return F.getbit(F.from_json(F.lit(bitmap), "array<bigint>")[word], place) == 1

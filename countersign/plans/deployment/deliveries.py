@@ -16,11 +16,11 @@ from countersign.plans.deployment.control import START_CURSOR
 from countersign.plans.deployment.intake import ReleaseTree
 from countersign.plans.deployment.manifest import (
     batch_elements,
+    label_files,
     misnamed_files,
-    versioned_files,
     with_outcome,
 )
-from countersign.plans.deployment.planning import TARGET_VERSION, FileOrder
+from countersign.plans.deployment.planning import FileOrder
 from countersign.plans.deployment.stored_manifest import MANIFEST_COLUMNS, StoredManifest
 from countersign.schemas import FOLDER_ROW
 from countersign.sources.inputs import Inputs
@@ -38,7 +38,7 @@ class TableDelivery:
     """
 
     def __init__(self, tables: Inputs, folder: str | None = None):
-        self._files = tables.release_files
+        self._files = self._listed = tables.release_files
         self._kept = StoredManifest(tables.spark, folder) if folder else None
         if self._kept:
             self._kept.refresh(tables)
@@ -46,13 +46,13 @@ class TableDelivery:
     def manifest_for(self, cursors: DataFrame) -> DataFrame:
         if self._kept:
             return self._kept.of_versions(cursors)
-        asked = F.xxhash64(*TARGET_VERSION).alias("asked")
-        named = versioned_files(self._files).select("*", asked)
-        requested = prefilter(named, cursors.select(asked).distinct(), "asked")
-        return materialize(with_outcome(requested).select(MANIFEST_COLUMNS))
+        named = label_files(self._files).withColumn("version_no", F.lower("version_no"))
+        needed = named.where((F.col("label") != "ok") | possibly_among(cursors, "version_no"))
+        self._listed = materialize(with_outcome(needed).select(MANIFEST_COLUMNS))
+        return self._listed
 
     def misnamed(self) -> DataFrame:
-        return self._kept.misnamed() if self._kept else misnamed_files(self._files)
+        return self._kept.misnamed() if self._kept else misnamed_files(self._listed)
 
     def rows_of(self, files: DataFrame) -> DataFrame:
         """Each row of these files, beside the files' columns. Others never reach the shuffle."""

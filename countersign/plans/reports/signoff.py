@@ -29,14 +29,12 @@ COVERAGE = View.load("review_coverage", Path(__file__).with_name("coverage_view.
 REPORT = View.load(
     VIEW_NAME,
     Path(__file__).with_name("signoff_view.sql"),
-    covered=COVERAGE.sql,
     active=sql_literals(ACTIVE),
     in_progress=sql_literals(*IN_PROGRESS_STATUSES),
     approved=sql_literals(AWAITING_ACKNOWLEDGEMENT, COMPLETE),
     complete=sql_literals(COMPLETE),
-    # Chunks grow with the root of their group, which balances their number against their size,
-    # until they hold about 4,096 rows.
-    chunks="ceil(greatest(sqrt(count(*)) / 4, count(*) / 4096)) AS chunks",
+    # A review's values are counted in so many lots, which bounds the rows that describe it.
+    lots="16384",
 )
 
 # The report's columns after view_id, in order.

@@ -1,101 +1,101 @@
--- A review's rows are the product of its associations, covered models, platform links and user
--- rows. Each of the four is gathered into chunks of bounded size, and each combination of chunks
--- is a cell. Most reviews are one cell and a busy one is thousands. Cells are dealt out evenly and
--- multiplied out last, so no task gets a whole busy review and no report row is ever shuffled.
--- Joins to counts use <=>, which lets adaptive execution split a hot key. Ids are hashed as text,
--- so that the numbering does not depend on how wide they are stored.
+-- A review's rows are the product of four factors: its associations, covered models, platform links
+-- and user rows. Each factor is cut into chunks, and each combination of chunks is a cell. Most
+-- reviews are one or two cells and a busy one is thousands.
+--
+-- A first pass only counts. From the counts alone follow the chunks, and how many report rows come
+-- before each. A second pass sends every value straight to its cells, which are dealt out evenly and
+-- multiplied out last. So no task gets a whole busy review, no window holds a text or an array, and
+-- no report row is ever shuffled.
 WITH active AS (
-    SELECT r.*, s.model_id AS submission_model_id, s.submission_status, t.dsr_status AS status_name
-    FROM {reviews} r
-    LEFT JOIN {statuses} t ON t.dsr_status_id = r.dsr_status_id
-    LEFT JOIN {submissions} s ON s.submission_id = r.source_id
-    WHERE r.is_active = $active
+    SELECT * FROM {reviews} WHERE is_active = $active
 ),
-active_associations AS (
-    SELECT * FROM {associations} WHERE is_active = $active
+submitted AS (
+    SELECT r.*, s.model_id AS submission_model_id, s.submission_status
+    FROM active r LEFT JOIN {submissions} s ON s.submission_id = r.source_id
 ),
-covered AS (
-    $covered
+-- Both passes know a value by its lot. Ids are hashed as text, so that the numbering does not
+-- depend on how wide they are stored. Equal user rows are numbered, or they would share one lot.
+links AS (
+    SELECT *, pmod(hash(string(id)), $lots) AS lot
+    FROM {associations}
+    WHERE is_active = $active AND model_id IS NOT NULL
 ),
-model_chunks AS (
-    SELECT c.dsr_id, sort_array(collect_list(struct(model_id, model_name))) AS models
-    FROM covered c
-    LEFT JOIN (SELECT dsr_id, $chunks FROM {child_links} GROUP BY 1) n ON n.dsr_id <=> c.dsr_id
-    GROUP BY c.dsr_id, pmod(hash(string(model_id)), chunks)
+platforms AS (
+    SELECT *, pmod(hash(string(id)), $lots) AS lot FROM {platform_links}
 ),
--- An association on the submission's model shows under every covered model, others under their own.
-link_chunks AS (
-    SELECT
-        a.dsr_id,
-        a.model_id <=> r.submission_model_id AS under_every_model,
-        sort_array(collect_list(
-            struct(
-                a.id, entity_type, entity_id, association_date,
-                struct(c.model_id, model_name) AS own
-            )
-        )) AS links
-    FROM active_associations a
-    LEFT JOIN covered c ON c.dsr_id = a.dsr_id AND c.model_id = a.model_id
-    JOIN (
-        SELECT dsr_id, submission_model_id, chunks
-        FROM active JOIN (SELECT dsr_id, $chunks FROM active_associations GROUP BY 1) USING (dsr_id)
-    ) r ON r.dsr_id <=> a.dsr_id
-    WHERE a.model_id IN (c.model_id, r.submission_model_id)
-    GROUP BY a.dsr_id, under_every_model, pmod(hash(string(a.id)), chunks)
-),
-platform_chunks AS (
-    SELECT
-        p.dsr_id,
-        sort_array(collect_list(
-            struct(p.id, if(i.ait = 'N', non_ait_platform, system_name) AS name)
-        )) AS platforms
-    FROM {platform_links} p
-    LEFT JOIN (SELECT * FROM {implementations} LEFT JOIN {systems} USING (sys_id)) i
-        ON i.fact_impl_sys_id = p.fact_sys_id
-    JOIN (SELECT dsr_id, $chunks FROM {platform_links} GROUP BY 1) n ON n.dsr_id <=> p.dsr_id
-    GROUP BY p.dsr_id, pmod(hash(string(p.id)), chunks)
-),
--- Equal user rows are numbered, or they would all fall into one chunk.
-name_chunks AS (
-    SELECT u.user_id, sort_array(collect_list(struct(full_name, copy))) AS names
+people AS (
+    SELECT *, pmod(hash(full_name, copy), $lots) AS lot
     FROM (
         SELECT user_id, full_name, explode(sequence(1, count(*))) AS copy FROM {users} GROUP BY 1, 2
-    ) u
-    JOIN (SELECT user_id, $chunks FROM {users} GROUP BY 1) n ON n.user_id <=> u.user_id
-    GROUP BY u.user_id, pmod(hash(full_name, copy), chunks)
+    )
 ),
-cells AS (
+
+-- The first pass.
+tallies AS (
+    SELECT dsr_id, kind, model_id, lot, if(kind IN ('review', 'model'), 1, count(*)) AS size
+    FROM (
+        SELECT
+            dsr_id,
+            kind,
+            CASE kind WHEN 'review' THEN submission_model_id WHEN 'model' THEN model_id END model_id,
+            if(kind = 'name', zeroifnull(lot), 0) AS lot
+        FROM submitted LEFT JOIN people ON user_id = dsr_reviewer_id
+        LATERAL VIEW explode(array('review', 'model', 'name')) AS kind
+        UNION ALL SELECT dsr_id, 'model', ims_model_number_child, 0 FROM {child_links}
+        UNION ALL SELECT dsr_id, 'link', model_id, lot FROM links
+        UNION ALL SELECT dsr_id, 'platform', NULL, lot FROM platforms
+    )
+    GROUP BY dsr_id, kind, model_id, lot
+),
+-- An association on the submission's model shows under every covered model, others under their own.
+lots AS (
     SELECT
-        r.*,
-        under_every_model,
-        links,
-        models,
-        platforms,
-        names,
-        greatest(size(models), 1) AS model_count,
-        greatest(size(platforms), 1) AS platform_count,
-        greatest(size(names), 1) AS name_count,
-        bigint(size(links)) * model_count * platform_count * name_count AS cell_rows
-    FROM active r
-    LEFT JOIN name_chunks u ON u.user_id = r.dsr_reviewer_id
-    LEFT JOIN platform_chunks p ON p.dsr_id = r.dsr_id
-    JOIN link_chunks l ON l.dsr_id = r.dsr_id
-    LEFT JOIN model_chunks m ON m.dsr_id = r.dsr_id AND under_every_model
+        dsr_id,
+        kind,
+        factor,
+        if(kind = 'link', model_id, NULL) AS on_model,
+        if(kind = 'model', pmod(hash(string(model_id)), $lots), lot) AS lot,
+        sum(size) AS size
+    FROM (
+        SELECT
+            *,
+            CASE
+                WHEN kind != 'link' THEN kind
+                WHEN bool_or(kind = 'review') OVER (PARTITION BY dsr_id, model_id) THEN 'every'
+                WHEN bool_or(kind = 'model') OVER (PARTITION BY dsr_id, model_id) THEN 'own'
+            END AS factor
+        FROM tallies
+    )
+    WHERE factor IS NOT NULL AND dsr_id IS NOT NULL
+    GROUP BY 1, 2, 3, 4, 5
 ),
 -- Rows are totalled by review, by range of a million ids and by era of a million ranges. A review
 -- starts after the earlier eras, the earlier ranges of its era and the earlier reviews of its
 -- range, so no window holds many rows.
 totals AS (
-    SELECT id_era, id_range, dsr_id, nvl2(dsr_id, id_range, NULL) AS in_range, sum(cell_rows) AS own
-    FROM (SELECT *, dsr_id DIV 1000000 AS id_range, id_range DIV 1000000 AS id_era FROM cells)
+    SELECT id_era, id_range, dsr_id, nvl2(dsr_id, id_range, NULL) AS in_range, sum(size) AS size
+    FROM (
+        SELECT
+            dsr_id,
+            dsr_id DIV 1000000 AS id_range,
+            dsr_id DIV 1000000000000 AS id_era,
+            (
+                sum(if(factor = 'every', size, 0)) * sum(if(factor = 'model', size, 0))
+                    + sum(if(factor = 'own', size, 0))
+            )
+                * greatest(sum(if(factor = 'platform', size, 0)), 1)
+                * sum(if(factor = 'name', size, 0)) AS size
+        FROM lots
+        GROUP BY dsr_id
+    )
     GROUP BY id_era, ROLLUP (id_range, dsr_id)
 ),
 among_siblings AS (
     SELECT
         *,
-        sum(own) OVER (
+        sum(size) OVER (
             PARTITION BY in_range, nvl2(id_range, id_era, NULL) ORDER BY id_era, id_range, dsr_id
-        ) - own AS earlier
+        ) - size AS earlier
     FROM totals
 ),
 range_starts AS (
@@ -110,50 +110,173 @@ review_starts AS (
     FROM (SELECT dsr_id, earlier + max(start) OVER (PARTITION BY id_range) start FROM range_starts)
     GROUP BY dsr_id
 ),
+measured AS (
+    SELECT
+        *,
+        sum(size) OVER (PARTITION BY dsr_id, factor ORDER BY on_model, lot) - size AS earlier,
+        sum(if(factor = 'every', size, 0)) OVER review AS n_every,
+        sum(if(factor = 'own', size, 0)) OVER review AS n_own,
+        sum(if(factor = 'model', size, 0)) OVER review AS n_models,
+        sum(if(factor = 'platform', size, 0)) OVER review AS n_platforms,
+        sum(if(factor = 'name', size, 0)) OVER review AS n_names
+    FROM lots
+    WINDOW review AS (PARTITION BY dsr_id)
+),
+-- Chunks grow with the root of the largest factor, which balances their number against their size,
+-- until they hold about 4,096 values. Those of the own associations count down from -1.
+routes AS (
+    SELECT
+        dsr_id,
+        kind,
+        on_model,
+        lot,
+        if(factor = 'own', -1 - earlier DIV span, earlier DIV span) AS chunk,
+        -((n_own + span - 1) DIV span) AS first_link,
+        (n_every + span - 1) DIV span - 1 AS last_link,
+        (n_models - 1) DIV span AS last_model,
+        (n_platforms - 1) DIV span AS last_platform,
+        (n_names - 1) DIV span AS last_name_chunk,
+        n_platforms > 0 AS has_platforms,
+        CASE factor
+            WHEN 'review' THEN start
+            WHEN 'name' THEN earlier
+            WHEN 'platform' THEN n_names * earlier
+            WHEN 'model' THEN pair_rows * earlier
+            WHEN 'every' THEN pair_rows * n_models * earlier
+            WHEN 'own' THEN pair_rows * (n_models * n_every + earlier)
+        END AS skipped
+    FROM (
+        SELECT
+            *,
+            n_names * greatest(n_platforms, 1) AS pair_rows,
+            least(ceil(4 * sqrt(greatest(n_every, n_own, n_models, n_platforms, n_names))), 4096) span
+        FROM measured LEFT JOIN review_starts USING (dsr_id)
+        WHERE least(n_names, n_every + if(factor = 'model', 0, n_own)) > 0
+    )
+),
+
+-- The second pass.
+with_models AS (
+    SELECT
+        dsr_id, kind, model_id, zeroifnull(lot) AS lot, copy AS id, full_name AS text,
+        NULL AS entity_id, NULL AS association_date
+    FROM active LEFT JOIN people ON user_id = dsr_reviewer_id
+    LATERAL VIEW explode(array('model', 'name')) AS kind
+    UNION ALL
+    SELECT dsr_id, 'model', ims_model_number_child, 0, NULL, NULL, NULL, NULL FROM {child_links}
+    UNION ALL
+    SELECT dsr_id, 'link', model_id, lot, id, entity_type, entity_id, association_date FROM links
+),
+contents AS (
+    SELECT
+        dsr_id,
+        kind,
+        if(kind = 'model', pmod(hash(string(model_id)), $lots), lot) AS lot,
+        id, text, model_id, model_name, entity_id, association_date, NULL AS standing, NULL AS form
+    FROM with_models LEFT JOIN {models} USING (model_id)
+    UNION ALL
+    SELECT
+        dsr_id, 'platform', lot, id, if(i.ait = 'N', non_ait_platform, system_name),
+        NULL, NULL, NULL, NULL, NULL, NULL
+    FROM platforms
+    LEFT JOIN (SELECT * FROM {implementations} LEFT JOIN {systems} USING (sys_id)) i
+        ON i.fact_impl_sys_id = fact_sys_id
+    UNION ALL
+    SELECT
+        dsr_id, 'review', 0, NULL, NULL, NULL, NULL, NULL, NULL,
+        struct(source_id, submission_model_id, submission_status, t.dsr_status),
+        struct(
+            dsr_title, deployment_prior_to_approval, rationale, impl_testing_due_date,
+            target_deployment_date, actual_deployment_date, release_identifier,
+            r.audit_created_date_time, r.updated_date_time, dsr_closure_date
+        )
+    FROM submitted r LEFT JOIN {statuses} t ON t.dsr_status_id = r.dsr_status_id
+),
 dealt AS (
-    SELECT /*+ REPARTITION({tasks_wide}, dsr_id, rows_before) */
-        c.*,
-        start,
-        sum(cell_rows) OVER (
-            PARTITION BY c.dsr_id ORDER BY links[0].id, models[0], platforms[0].id, names[0]
-        ) - cell_rows AS rows_before
-    FROM cells c
-    LEFT JOIN review_starts n ON n.dsr_id = c.dsr_id
+    SELECT /*+ REPARTITION({tasks_wide}, dsr_id, link_at, model_at, platform_at, name_at) */
+        c.*, skipped, has_platforms, link_at, model_at, platform_at, name_at
+    FROM contents c
+    JOIN routes r ON r.dsr_id = c.dsr_id AND r.kind = c.kind AND r.lot <=> c.lot
+        AND on_model <=> if(c.kind = 'link', model_id, NULL)
+    LATERAL VIEW explode(
+        if(c.kind = 'link', array(chunk), sequence(if(c.kind = 'model', 0, first_link), last_link))
+    ) AS link_at
+    LATERAL VIEW explode(
+        if(c.kind = 'model', array(chunk), sequence(0, if(link_at < 0, 0, last_model)))
+    ) AS model_at
+    LATERAL VIEW explode(
+        if(c.kind = 'platform', array(chunk), sequence(0, last_platform))
+    ) AS platform_at
+    LATERAL VIEW explode(if(c.kind = 'name', array(chunk), sequence(0, last_name_chunk))) AS name_at
 ),
-multiplied AS (
-    SELECT *, if(under_every_model, any_model, link.own) AS model
+cells AS (
+    SELECT
+        dsr_id,
+        link_at >= 0 AS under_every_model,
+        any_value(standing, true) AS standing,
+        any_value(form, true) AS form,
+        sort_array(
+            collect_list(struct(id, text, entity_id, association_date, model_id, model_name))
+                FILTER (WHERE kind = 'link')
+        ) AS links,
+        if(
+            link_at >= 0,
+            sort_array(collect_set(struct(model_id, model_name)) FILTER (WHERE kind = 'model')),
+            array(NULL)
+        ) AS models,
+        if(
+            any_value(has_platforms),
+            sort_array(collect_list(struct(id, text)) FILTER (WHERE kind = 'platform')),
+            array(NULL)
+        ) AS platforms,
+        sort_array(collect_list(struct(text, id)) FILTER (WHERE kind = 'name')) AS names,
+        min(skipped) FILTER (WHERE kind = 'review') + min(skipped) FILTER (WHERE kind = 'link') AS start,
+        zeroifnull(min(skipped) FILTER (WHERE kind = 'model')) AS skipped_per_link,
+        zeroifnull(min(skipped) FILTER (WHERE kind = 'platform')) AS skipped_per_model,
+        min(skipped) FILTER (WHERE kind = 'name') AS skipped_per_platform
     FROM dealt
+    GROUP BY dsr_id, link_at, model_at, platform_at, name_at
+),
+multiplied AS (
+    SELECT
+        1 + start + size(links) * (
+            skipped_per_link + size(models) * (
+                skipped_per_model + size(platforms) * skipped_per_platform
+            )
+        ) + name_no + size(names) * (
+            platform_no + size(platforms) * (model_no + size(models) * bigint(link_no))
+        ) AS view_id,
+        if(under_every_model, model.model_id, link.model_id) AS model_id,
+        if(under_every_model, model.model_name, link.model_name) AS model_name,
+        dsr_id, link, platform, person, standing.*, form.*
+    FROM cells
     LATERAL VIEW posexplode(links) AS link_no, link
-    LATERAL VIEW OUTER posexplode(models) AS model_no, any_model
-    LATERAL VIEW OUTER posexplode(platforms) AS platform_no, platform
-    LATERAL VIEW OUTER posexplode(names) AS name_no, person
+    LATERAL VIEW posexplode(models) AS model_no, model
+    LATERAL VIEW posexplode(platforms) AS platform_no, platform
+    LATERAL VIEW posexplode(names) AS name_no, person
 )
 SELECT
-    start + rows_before + 1 + zeroifnull(name_no) + name_count * (
-        zeroifnull(platform_no) + platform_count * (
-            zeroifnull(model_no) + model_count * bigint(link_no)
-        )
-    ) AS view_id,
+    view_id,
     dsr_id,
-    link.entity_type,
+    link.text AS entity_type,
     link.entity_id,
-    model.model_id,
-    model.model_name,
-    if(model.model_id = submission_model_id AND link.entity_id = source_id, 'Y', 'N') AS is_source,
+    model_id,
+    model_name,
+    if(model_id = submission_model_id AND link.entity_id = source_id, 'Y', 'N') AS is_source,
     link.association_date,
     if(submission_status IN ($in_progress), 'Y', 'N') AS entity_in_progress,
     dsr_title AS title,
-    platform.name AS production_platform,
+    platform.text AS production_platform,
     deployment_prior_to_approval,
     rationale,
     impl_testing_due_date AS implementation_testing_due_date,
     target_deployment_date,
     actual_deployment_date,
     release_identifier,
-    person.full_name AS dsr_reviewer_name,
-    if(status_name IN ($approved), 'Y', 'N') AS dsr_reviewer_approval,
-    if(status_name = $complete, 'Y', 'N') AS mrm_acknowledgement,
-    status_name AS dsr_status,
+    person.text AS dsr_reviewer_name,
+    if(dsr_status IN ($approved), 'Y', 'N') AS dsr_reviewer_approval,
+    if(dsr_status = $complete, 'Y', 'N') AS mrm_acknowledgement,
+    dsr_status,
     audit_created_date_time AS audit_creation_date,
     updated_date_time AS audit_update_date,
     dsr_closure_date AS audit_closure_date

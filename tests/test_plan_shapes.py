@@ -69,6 +69,18 @@ def test_the_signoff_report_filters_in_the_scans_and_reads_long_text_once(
     assert not any("comments" in scan for scan in scans)
 
 
+def test_the_signoff_report_keeps_its_shuffles_few_and_its_windows_narrow(
+    spark, as_if_large, configure, sample_dir
+):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    report = signoff_rows(Inputs(spark, sample_dir))
+    plan = physical_plan(report)
+    assert plan.count("- Exchange") <= 30 and plan.count("fact_dsr.parquet") <= 3
+    details = spark._jvm.PythonSQLUtils.explainString(report._jdf.queryExecution(), "formatted")
+    windowed = " ".join(re.findall(r"\) Window\nInput .*", details))
+    assert windowed and not re.search("title|rationale|_name#|text#|links#", windowed)
+
+
 def test_worklists_are_cut_before_the_shuffle(spark, sample_dir):
     plan = physical_plan(user_worklist(spark, sample_dir))
     assert re.search(r"Exchange hashpartitioning\(user_id.*\n.*WindowGroupLimit.*Partial", plan)
