@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from countersign.functions import releases
 from countersign.operators.changes import union_all
-from countersign.operators.joins import join_summary, prefilter
+from countersign.operators.joins import join_summary, possibly_among, prefilter
 from countersign.plans.deployment.control import START_CURSOR
 from countersign.plans.deployment.intake import ReleaseTree
 from countersign.plans.deployment.manifest import (
