@@ -44,12 +44,12 @@ def pad_children(children: DataFrame, parents: DataFrame, key: str) -> DataFrame
     return children.unionByName(childless, allowMissingColumns=True)
 
 
-def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def prefilter(rows: DataFrame, wanted: DataFrame, key: str, how: str = "semi") -> DataFrame:
     """Drop, before any shuffle, most rows whose ``key`` is not in ``wanted``, and none whose is.
 
     This is a blocked Bloom filter of fixed size, so an exact join must follow. It passes 3% of the
     other rows at eight million wanted keys, and nearly all at a hundred million. The key must have
-    the same type on both sides; a null matches a null.
+    the same type on both sides; a null matches a null. ``how="anti"`` gives the dropped rows.
     """
     hashed, one = F.xxhash64(key), F.lit(1).cast("bigint")
     word = hashed.bitwiseAND(_FILTER_WORDS - 1)
@@ -57,7 +57,7 @@ def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     bits = reduce(Column.bitwiseOR, [F.call_function("shiftleft", one, place) for place in places])
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     all_set = F.col("_bits").bitwiseAND(bits) == bits
-    return rows.join(F.broadcast(words), (word == F.col("_word")) & all_set, "semi")
+    return rows.join(F.broadcast(words), (word == F.col("_word")) & all_set, how)
 
 
 def possibly_among(wanted: DataFrame, key: str) -> Column:

@@ -80,7 +80,8 @@ class FolderDelivery:
         lowest = F.min(order.cursor_rank(F.col("start_cursor"))).alias("lowest")
         asked = cursors.groupBy("version_no").agg(lowest)
         requested = join_summary(files.where(label == "ok"), asked, ["version_no"], "inner")
-        is_past = (order.rank(F.col("prefix")) <= F.col("lowest")) & (F.col("lowest") > START_CURSOR)
+        all_have_begun = F.col("lowest") > START_CURSOR
+        is_past = all_have_begun & (order.rank(F.col("prefix")) <= F.col("lowest"))
 
         chosen = [requested.where(~is_past), files.where(F.col("size") == 0)]
         if not self._tree.control.undeployed().isEmpty():

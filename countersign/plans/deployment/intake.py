@@ -85,7 +85,9 @@ class ReleaseTree:
         """
         lines = materialize(self._tree.read(chosen, self._format))
         shares = materialize(self._shares(lines, cursors))
-        run_together(self.spark, lambda: self._set_aside(lines, shares), lambda: self._set_up(shares))
+        run_together(
+            self.spark, lambda: self._set_aside(lines, shares), lambda: self._set_up(shares)
+        )
         self.account.replace(self._accounted(chosen, shares))
         return lines, shares
 

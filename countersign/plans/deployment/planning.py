@@ -20,8 +20,9 @@ from countersign.plans.deployment.control import (
 from countersign.plans.deployment.manifest import runnable_files
 from countersign.plans.deployment.stored_manifest import StoredManifest
 from countersign.schemas import DEPLOY_LEDGER
+from countersign.session import run_together
 from countersign.sources.inputs import Inputs, Source
-from countersign.sources.scratch import materialize, output_folder
+from countersign.sources.scratch import materialize
 
 TARGET_VERSION = list(DEPLOY_LEDGER.key)
 
@@ -59,18 +60,19 @@ def pending_batches(
     Cursors that deployments have stored in ``output_dir`` count before those of the targets table.
     The manifest is kept there too, and only the requested versions' parts of it are opened.
     """
-    tables, folder = Inputs(spark, source), output_folder(spark, output_dir)
-    control, manifest = ControlTables(spark, folder), StoredManifest(spark, folder)
-    manifest.refresh(tables)
-    requests = requests_of(tables.targets, requested)
-    if control.state.exists():
-        control.enrol(tables.targets)
+    tables = Inputs(spark, source)
+    files, targets = tables.release_files, tables.targets
+    requests = requests_of(targets, requested)
+    if output_dir:
+        control, manifest = ControlTables(spark, output_dir), StoredManifest(spark, output_dir)
+        run_together(spark, lambda: control.enrol(targets), lambda: manifest.refresh(tables))
         cursors = stored_cursors(control, requests)
+        files = manifest.of_versions(cursors)
+    elif requested is None:
+        cursors = delivered_cursors(targets)
     else:
-        targets = tables.targets.drop("requested_version").join(requests, "target_id")
-        cursors = delivered_cursors(tables.targets if requested is None else targets)
-    versions = requests.select(F.lower("requested_version").alias("version_no"))
-    pending = pending_files(manifest.of_versions(versions), cursors, FileOrder.TEXT)
+        cursors = delivered_cursors(targets.drop("requested_version").join(requests, "target_id"))
+    pending = pending_files(files, cursors, FileOrder.TEXT)
     shown = ["file_id", "target_id", "start_cursor", "prefix"]
     listed = pending.select(*shown, "rank", "file_name")
     return number_rows(listed, run_order(), "run_order", ["target_id"]).select(*shown, "run_order")
@@ -105,7 +107,7 @@ def resume_cursors(requests: DataFrame, ledger: DataFrame) -> DataFrame:
     """Find the ``start_cursor`` of targets, given as state rows with a ``requested_version``.
 
     A target that is on that version goes on from its own cursor, any other from the ledger's.
-    Also adds the lower-cased ``version_no``, whether it is ``in_ledger``, and its ``logged_cursor``.
+    Adds the lower-cased ``version_no``, whether it is ``in_ledger``, and its ``logged_cursor``.
     """
     logged = ledger.selectExpr(*TARGET_VERSION, "last_executed logged_cursor", "true in_ledger")
     stays = F.lower("current_version") == F.col("version_no")

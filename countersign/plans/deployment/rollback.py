@@ -50,7 +50,8 @@ def redeploy_rolled_back(tables: Inputs, folder: str) -> DataFrame:
     All other targets stay as they are. Returns the ``key_history``.
     """
     deployment = Deployment(tables.spark, folder)
-    waiting = _last_runs(deployment.runs.read()).join(deployment.rollbacks.read(), _TARGET_RUN, "semi")
+    last_runs = _last_runs(deployment.runs.read())
+    waiting = last_runs.join(deployment.rollbacks.read(), _TARGET_RUN, "semi")
     deployment.run(tables.targets, TableDelivery(tables), waiting)
     return key_history(tables.spark, folder)
 
@@ -69,7 +70,7 @@ def _take_back(deployment: Deployment, targets: DataFrame) -> DataFrame:
     journal, control, users = deployment.rollbacks, deployment.control, deployment.users
     step = open_run(journal, control.state)
     runs = _last_runs(deployment.runs.read().join(targets.select("target_id"), "target_id", "semi"))
-    journal.append(runs.join(journal.read(), _TARGET_RUN, "anti") if journal.exists() else runs, step)
+    journal.append(journal.missing(runs, _TARGET_RUN), step)
     undone = journal.read_labelled(step)
 
     loaded = prefilter(users.read(), undone, "target_id").join(undone, _TARGET_RUN, "semi")

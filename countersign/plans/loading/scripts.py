@@ -139,7 +139,7 @@ def _script_name(
         return uuid.uuid4().hex
     signatures = "\n".join(statement.signature(table) for statement in statements)
     name = f"{script_id}~{hashlib.sha256(signatures.encode()).hexdigest()[:16]}"
-    earlier = (label for label in table.labels() + log.labels() if label.startswith(f"{script_id}~"))
-    if not all(label.startswith(name) for label in earlier):
+    others = (label for label in table.labels() + log.labels() if not label.startswith(name))
+    if any(label.startswith(f"{script_id}~") for label in others):
         raise ValueError(f"The script {script_id} has run with other statements; use a new id.")
     return name

@@ -47,11 +47,20 @@ class StoredReport:
 
     def create_if_absent(self, tables: Inputs) -> None:
         """Build the whole report, unless one is stored."""
-        if not self.table.exists():
-            self._digests.record_all(tables)
+
+        def build() -> None:
             rows = signoff_rows(tables).withColumn("model_id", F.col("model_id").cast(WIDE_ID))
             self.table.create_if_absent(rows, Definition(sequence=KeySequence("view_id")))
 
+        if self.table.exists():
+            return
+        if self._digests.table.exists():
+            # Digests from a stopped run must not outlive a report that is built from other tables.
+            self._digests.record_all(tables)
+            build()
+        else:
+            run_together(tables.spark, build, lambda: self._digests.record_all(tables))
+
     def refresh(self, tables: Inputs) -> DataFrame:
         """Rebuild the reviews that any change since the last refresh concerns; compare them."""
         if not self._digests.table.exists():

@@ -3,9 +3,9 @@
 -- reviews are one or two cells and a busy one is thousands.
 --
 -- A first pass only counts. From the counts alone follow the chunks, and how many report rows come
--- before each. A second pass sends every value straight to its cells, which are dealt out evenly and
--- multiplied out last. So no task gets a whole busy review, no window holds a text or an array, and
--- no report row is ever shuffled.
+-- before each. A second pass sends every value straight to its cells, which are dealt out evenly
+-- and multiplied out last. So no task gets a whole busy review, no window holds a text or an array,
+-- and no report row is ever shuffled.
 WITH active AS (
     SELECT * FROM {reviews} WHERE is_active = $active
 ),
@@ -37,7 +37,7 @@ tallies AS (
         SELECT
             dsr_id,
             kind,
-            CASE kind WHEN 'review' THEN submission_model_id WHEN 'model' THEN model_id END model_id,
+            decode(kind, 'review', submission_model_id, 'model', model_id) AS model_id,
             if(kind = 'name', zeroifnull(lot), 0) AS lot
         FROM submitted LEFT JOIN people ON user_id = dsr_reviewer_id
         LATERAL VIEW explode(array('review', 'model', 'name')) AS kind
@@ -149,7 +149,8 @@ routes AS (
         SELECT
             *,
             n_names * greatest(n_platforms, 1) AS pair_rows,
-            least(ceil(4 * sqrt(greatest(n_every, n_own, n_models, n_platforms, n_names))), 4096) span
+            least(ceil(4 * sqrt(greatest(n_every, n_own, n_models, n_platforms, n_names))), 4096)
+                AS span
         FROM measured LEFT JOIN review_starts USING (dsr_id)
         WHERE least(n_names, n_every + if(factor = 'model', 0, n_own)) > 0
     )
@@ -230,7 +231,8 @@ cells AS (
             array(NULL)
         ) AS platforms,
         sort_array(collect_list(struct(text, id)) FILTER (WHERE kind = 'name')) AS names,
-        min(skipped) FILTER (WHERE kind = 'review') + min(skipped) FILTER (WHERE kind = 'link') AS start,
+        min(skipped) FILTER (WHERE kind = 'review')
+            + min(skipped) FILTER (WHERE kind = 'link') AS start,
         zeroifnull(min(skipped) FILTER (WHERE kind = 'model')) AS skipped_per_link,
         zeroifnull(min(skipped) FILTER (WHERE kind = 'platform')) AS skipped_per_model,
         min(skipped) FILTER (WHERE kind = 'name') AS skipped_per_platform

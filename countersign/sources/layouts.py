@@ -23,8 +23,8 @@ PART = "stored_part"
 class Layout:
     """Rows stay in the files of the tasks that made them."""
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """Deal rows out to the tasks that are to write them."""
+    def arrange(self, rows: DataFrame, in_place: bool) -> DataFrame:
+        """Deal rows out to the tasks that write them, unless they are ``in_place`` already."""
         return rows
 
     def save(self, spark: SparkSession, writer: DataFrameWriter, folder: str) -> None:
@@ -57,8 +57,9 @@ class Partitioned(Layout):
         """The partition that a row belongs in; a null counts as 0."""
         return F.pmod(F.zeroifnull(F.expr(self.expression)), F.lit(self.parts)).cast("int")
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(PART, self.part()).hint("rebalance", PART)
+    def arrange(self, rows: DataFrame, in_place: bool) -> DataFrame:
+        rows = rows.withColumn(PART, self.part())
+        return rows if in_place else rows.hint("rebalance", PART)
 
     def save(self, spark: SparkSession, writer: DataFrameWriter, folder: str) -> None:
         writer.partitionBy(PART).parquet(folder)
@@ -87,9 +88,9 @@ class Clustered(Layout):
     column: str
     buckets: int
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
+    def arrange(self, rows: DataFrame, in_place: bool) -> DataFrame:
         bucket = F.pmod(F.hash(self.column), F.lit(self.buckets))
-        return rows.repartitionById(self.buckets, bucket)
+        return rows if in_place else rows.repartitionById(self.buckets, bucket)
 
     def save(self, spark: SparkSession, writer: DataFrameWriter, folder: str) -> None:
         writer = writer.bucketBy(self.buckets, self.column).sortBy(self.column)

@@ -10,11 +10,19 @@ from functools import cache
 
 from pyspark.sql import DataFrame
 
+from countersign.session import run_together
 from countersign.sources.folders import literal_path
 from countersign.sources.inputs import PARTS, SCHEMAS, Inputs
 from countersign.sources.scratch import application_folder, scratch_folder
 from countersign.sources.stored import StoredTable
-from countersign.sources.views import FolderCatalog, View, claim_name, external_table, note_on
+from countersign.sources.views import (
+    CATALOG_CHANGE,
+    FolderCatalog,
+    View,
+    claim_name,
+    external_table,
+    note_on,
+)
 
 _log = logging.getLogger(__name__)
 
@@ -44,13 +52,18 @@ def publish_over_inputs(tables: Inputs, view: View) -> DataFrame:
     An earlier view of that name is replaced, unless it reads the tables that were installed from
     these very inputs: those are newer, so the name goes on following them.
     """
-    spark = tables.spark
-    if (succession := _succession(tables)) and note_on(spark, view.name) == succession:
-        _log.warning("The view %s stays on the tables installed from these inputs", view.name)
-        return tables.read(view)
-    with _catalog_text(tables, f"{application_folder(spark)}/views", view) as sql:
-        claim_name(spark, view.name, sql)
-        return spark.table(view.name)
+    spark, succession = tables.spark, _succession(tables)
+
+    def publish() -> None:
+        with CATALOG_CHANGE:
+            if succession and note_on(spark, view.name) == succession:
+                _log.warning("%s stays on the tables installed from these inputs", view.name)
+                return
+            with _catalog_text(tables, f"{application_folder(spark)}/views", view) as sql:
+                claim_name(spark, view.name, sql)
+
+    rows, _ = run_together(spark, lambda: tables.read(view), publish)
+    return rows
 
 
 @contextmanager

@@ -1,9 +1,9 @@
 """Parquet tables whose writes are all or nothing.
 
 Every write goes to a new folder, ``<table>/<number>.<kind>.<label>``, and counts only once it has
-passed the table's constraints and got its ``_SUCCESS`` marker. A table is its newest ``full`` folder
-plus the changes after it. Nothing is renamed, overwritten or deleted, so this also holds on object
-stores, and a DataFrame read earlier stays valid. Each table must have one writer at a time.
+passed the table's constraints and got its ``_SUCCESS`` marker. A table is its newest ``full``
+folder plus the changes after it. Nothing is renamed, overwritten or deleted, so this also holds on
+object stores, and a DataFrame read earlier stays valid. Each table must have one writer at a time.
 """
 
 from __future__ import annotations
@@ -224,7 +224,7 @@ class StoredTable:
             return self._write(updated(stored), FULL, label, checked=checked)
         parts = [part.part for part in touched]
         rewritten = updated(stored.where(F.col(PART).isin(parts)))
-        return self._change(rewritten, PARTS, label, checked=checked, parts=parts)
+        return self._change(rewritten, PARTS, label, checked=checked, parts=parts, in_place=True)
 
     def upsert(
         self,
@@ -274,7 +274,7 @@ class StoredTable:
             by_bucket.conf.set("spark.sql.sources.bucketing.enabled", "true")
             by_bucket.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
             table = StoredTable(by_bucket, self.folder, self.name)
-            return table._write(table.read(), FULL, None, checked=(), is_arranged=True)
+            return table._write(table.read(), FULL, None, checked=(), in_place=True)
         return self._write(self.read(), FULL, None, checked=())
 
     def _amended(self, **parts_of_definition: object) -> StoredTable:
@@ -326,7 +326,7 @@ class StoredTable:
         checked: Collection[str] | None = None,
         parts: Sequence[int] = (),
         keep_overlong: bool = False,
-        is_arranged: bool = False,
+        in_place: bool = False,
     ) -> None:
         """Write the rows, and observe their nulls, lengths and last key as they pass."""
         definition = self.definition()
@@ -337,7 +337,7 @@ class StoredTable:
         if sequence:
             figures.append(sequence.furthest(stays).alias("last_key"))
 
-        rows, observation = rows if is_arranged else layout.arrange(rows), Observation()
+        rows, observation = layout.arrange(rows, in_place), Observation()
         writer = (rows.observe(observation, *figures) if figures else rows).write
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
         layout.save(self.spark, writer, write.path)

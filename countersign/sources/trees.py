@@ -42,8 +42,9 @@ class FileTree:
         self._file_system, located = locate(spark, str(root))
         self._root = self._file_system.makeQualified(located)
 
-        pages = (pa.Table.from_pylist(page, _LISTED) for page in _pages(self._walk(), _NAMES_AT_ONCE))
-        listed = _gathered(spark, map(spark.createDataFrame, pages))
+        pages = _pages(self._walk(), _NAMES_AT_ONCE)
+        frames = (spark.createDataFrame(pa.Table.from_pylist(page, _LISTED)) for page in pages)
+        listed = _gathered(spark, frames)
         names = F.split("path", "/")
         self.files = (listed or spark.createDataFrame(_LISTED.empty_table())).withColumns(
             {
@@ -58,9 +59,7 @@ class FileTree:
         """The rows of some of the ``files``, each with its ``path``. Hardly any other is opened."""
         chosen = chosen.where(F.col("size") > 0)
         visible = chosen.where(~F.col("hidden")).select("path")
-        reader = file_format.prepare(self.spark.read).option("recursiveFileLookup", "true")
-        rows = reader.load([self._pattern] if any_path(self.spark, self._pattern) else [])
-        rows = rows.withColumn("path", self._own_path()).where(possibly_among(visible, "path"))
+        rows = self._scan(file_format).where(possibly_among(visible, "path"))
         rows = rows.join(visible, "path", "semi").select(rows.columns)
 
         names = chosen.where("hidden").select("path").toLocalIterator()
@@ -68,12 +67,21 @@ class FileTree:
         hidden = _gathered(self.spark, (self._read_mounted(page, file_format) for page in pages))
         return file_format.finish(rows.unionByName(hidden) if hidden else rows)
 
+    def read_visible(self, file_format: FileFormat) -> DataFrame:
+        """The rows of all files but the hidden ones, each with its ``path``."""
+        return file_format.finish(self._scan(file_format))
+
     def stream(self, file_format: FileFormat) -> DataFrame:
-        """The rows of all files but the hidden ones as they arrive, each with its ``path``."""
+        """Like ``read_visible``, as a stream of the files that arrive."""
         reader = file_format.prepare(self.spark.readStream)
         rows = reader.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE).load(self._pattern)
         return file_format.finish(rows.withColumn("path", self._own_path()))
 
+    def _scan(self, file_format: FileFormat) -> DataFrame:
+        reader = file_format.prepare(self.spark.read).option("recursiveFileLookup", "true")
+        rows = reader.load([self._pattern] if any_path(self.spark, self._pattern) else [])
+        return rows.withColumn("path", self._own_path())
+
     def _walk(self) -> Iterator[dict]:
         def below(statuses: Iterable, prefix: str) -> Iterator[dict]:
             for status in statuses:

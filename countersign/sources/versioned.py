@@ -52,7 +52,9 @@ def read_version_folders(
         if label == "hidden" and not with_hidden:
             raise HiddenFiles(f"Rename, move or ask for {count} hidden files such as {example}.")
         _log.warning("%s has %d %s files, such as %s", root, count, label, example)
-    return tagged(tree.read(data_files(tree.files), FileFormat(file_format, struct, options)))
+    strict = FileFormat(file_format, struct, options)
+    rows = tree.read(data_files(tree.files), strict) if with_hidden else tree.read_visible(strict)
+    return tagged(rows)
 
 
 def data_files(files: DataFrame) -> DataFrame:
@@ -61,7 +63,7 @@ def data_files(files: DataFrame) -> DataFrame:
 
 
 def overlooked_files(files: DataFrame) -> DataFrame:
-    """``path`` and ``label`` of the data files that a plain read would not show: hidden or empty."""
+    """``path`` and ``label`` of the data files that a plain read passes over: hidden or empty."""
     label = first_label({"hidden": F.col("hidden"), "empty": F.col("size") == 0})
     return data_files(files).select("path", label.alias("label")).dropna()
 

@@ -133,7 +133,7 @@ def _patterns(writes: Sequence[Write]) -> list[str]:
 
 def _runs(writes: Sequence[Write]) -> list[list[Write]]:
     """Neighbours that one scan can read: those that only add rows, or upserts."""
-    runs = groupby(writes, lambda write: write.path if write.kind == PARTS else write.kind == UPSERT)
+    runs = groupby(writes, lambda one: one.path if one.kind == PARTS else one.kind == UPSERT)
     return [list(run) for _, run in runs]
 
 

@@ -101,7 +101,7 @@ def ingest_version_folder(
         return lambda lines: tagged(lines.where(parsable & condition).select(*struct.names, "path"))
 
     def damaged(lines: DataFrame) -> DataFrame:
-        return lines.where(~parsable).select("path", "raw_line", F.lit("unparsable").alias("reason"))
+        return lines.where(~parsable).selectExpr("path", "raw_line", "'unparsable' AS reason")
 
     aside = {
         StoredTable(spark, folder, manifest.MISNAMED_TABLE): rows_where(~well_named),

@@ -98,7 +98,8 @@ def test_a_sequence_needs_no_scan_and_gives_no_removed_key_again(
 
 
 def test_an_update_writes_in_proportion_to_the_rows_it_changes(spark, deliver, output_dir, stored):
-    links = [association(i, i, association_date=at(f"{2000 + i % 20}-01-01")) for i in range(40_000)]
+    years = [at(f"{year}-01-01") for year in range(2000, 2020)]
+    links = [association(i, i, association_date=years[i % 20]) for i in range(40_000)]
     data_dir = deliver(rel_dsr_association=links)
 
     def written(condition: str) -> int:
@@ -115,7 +116,9 @@ def test_an_update_writes_in_proportion_to_the_rows_it_changes(spark, deliver, o
     assert flags == [(i, "0" if i % 20 < 2 or i == 7 else "1") for i in range(40_000)]
 
 
-def test_installed_reviews_and_links_join_without_a_shuffle(spark, configure, sample_dir, output_dir):
+def test_installed_reviews_and_links_join_without_a_shuffle(
+    spark, configure, sample_dir, output_dir
+):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     inputs = Inputs(spark, sample_dir)
     release = SignoffRelease(inputs, output_dir)

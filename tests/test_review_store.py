@@ -31,7 +31,7 @@ def test_the_overview_tells_what_is_stored_and_where(spark, request, output_dir,
 
     places = rows_of(overview.dropna(subset=["dsr_title"]), "part_no", "row_no", "dsr_id")
     parts = parts_on_disk(output_dir, "fact_dsr")
-    assert places == [(n, *at) for n in sorted(parts) for at in enumerate(sorted(parts[n]), start=1)]
+    assert places == [(n, *at) for n in sorted(parts) for at in enumerate(sorted(parts[n]), 1)]
     assert len(places) < 1000 or max(Counter(n for n, *_ in places).values()) <= len(places) / 8
     home = {dsr_id: part for part, _, dsr_id in places}
     for links in ("rel_dsr_association", "rel_dsr_platform", "rel_dsr_ims_association"):
@@ -39,7 +39,9 @@ def test_the_overview_tells_what_is_stored_and_where(spark, request, output_dir,
             assert ids == sorted(ids) and {home.get(dsr_id, part) for dsr_id in ids} == {part}
 
 
-def test_a_load_refuses_row_by_row_and_happens_once(spark, tmp_path, output_dir, stored, stopping_at):
+def test_a_load_refuses_row_by_row_and_happens_once(
+    spark, tmp_path, output_dir, stored, stopping_at
+):
     def load(name: str):
         offered = Inputs(spark, str(tmp_path / name))
         store = ReviewStore(spark, output_dir)

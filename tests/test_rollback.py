@@ -12,7 +12,9 @@ from tests.support import rows_of, write_inputs
 HISTORY = ["target_id", "user_id", "run_no", "removed", "first_name"]
 
 
-def test_a_failed_release_is_taken_back_and_redone_under_new_keys(spark, tmp_path, output_dir, stored):
+def test_a_failed_release_is_taken_back_and_redone_under_new_keys(
+    spark, tmp_path, output_dir, stored
+):
     def inputs(name: str, fails: bool) -> Inputs:
         logs = [{"version_no": "1.0.0", "last_executed": "1"}]
         state = {"current_version": "0.9.0", "last_executed": "7", "version_logs": logs}

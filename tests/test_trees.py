@@ -54,7 +54,8 @@ def test_a_tree_lists_and_reads_nested_empty_and_hidden_files(spark, plant, monk
     assert dict(rows_of(tree.files, "path", "hidden")) == {
         path: path not in [*visible, "v/empty"] for path in files
     }
-    shown = rows_of(tree.files.where("path IN ('loose', 'v/x/y/z')"), "folder", "file_name", "nested")
+    outermost = tree.files.where("path IN ('loose', 'v/x/y/z')")
+    shown = rows_of(outermost, "folder", "file_name", "nested")
     assert shown == [(None, "loose", False), ("v", "z", True)]
     rows = tree.read(tree.files, FileFormat("csv", BATCH_ROW.struct))
     assert rows_of(rows, "first_name", "path") == sorted((p, p) for p in files if p != "v/empty")
@@ -79,13 +80,14 @@ def test_an_intake_gives_each_line_one_fate_through_stops_and_reruns(
 ):
     deployed = target(3, current_version="1.0.0", last_executed="2")
     targets = Inputs(spark, deliver(deploy_targets=[target(1), target(2), deployed])).targets
+    broken = [CUT_OFF, CUT_OFF, line("c") * 2]
     strays = [line("x", 99), line("x", None)]
     root = plant(
         {
             "version-0/2-setup": [line("s"), line("s", 3)],
             "VERSION-0/1-setup": [CUT_OFF],
             "Version-0/2-setup": [line("s")],
-            "version-1.0.0/1-a": [line("a"), line("b", 3), CUT_OFF, CUT_OFF, line("c") * 2, *strays],
+            "version-1.0.0/1-a": [line("a"), line("b", 3), *broken, *strays],
             "version-1.0.0/3-parts/part-0": [line("d")],
             "version-1.0.0/.held": [line("e"), ""],
             "version-1.0.0/x-empty": [],
@@ -106,7 +108,7 @@ def test_an_intake_gives_each_line_one_fate_through_stops_and_reruns(
         ("version-1.0.0/3-parts/part-0", "nested", 0, 0, 0, 1, 0),
         ("version-1.0.0/x-empty", "bad_file", 0, 0, 0, 0, 0),
     ]
-    damaged = [(text, "unparsable") for text in [*[CUT_OFF] * 3, line("c") * 2, ""]]
+    damaged = [(text, "unparsable") for text in [*broken, CUT_OFF, ""]]
     unknown = [(text, "unknown_target") for text in strays]
     assert stored("quarantined_lines", "raw_line", "reason") == sorted(damaged + unknown)
     versions = stored("deploy_state", "target_id", "current_version")
