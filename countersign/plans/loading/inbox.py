@@ -17,6 +17,7 @@ from countersign.operators.joins import join_summary
 from countersign.operators.ordered import following, previous, running_total, scan_groups
 from countersign.schemas import REVIEW_RECORD, REVIEWS, WIDE_ID
 from countersign.session import run_together
+from countersign.sources.definitions import Definition
 from countersign.sources.inputs import Inputs, Source
 from countersign.sources.scratch import materialize, output_folder
 from countersign.sources.stored import StoredTable, open_run
@@ -25,6 +26,9 @@ REFUSED_TABLE = "refused_records"
 INVALID_TABLE = "invalid_records"
 HISTORY_TABLE = "review_status_history"
 
+# Loads and merges settle each id themselves, which leaves these columns for the table to check.
+_DELIVERED_VALUES = [name for name in REVIEW_RECORD.columns if name not in REVIEWS.key]
+
 
 def conform_types(spark: SparkSession, source: Source) -> DataFrame:
     """Convert raw records to the declared types. Values that do not fit are null and are named."""
@@ -104,9 +108,8 @@ def review_status_history(
 
 def open_review_table(tables: Inputs, folder: str) -> StoredTable:
     """The stored review table, with 24-digit ids; first a copy of the input if it is absent."""
-    table = StoredTable(tables.spark, folder, REVIEWS.name)
-    table.create_if_absent(align(tables.reviews, REVIEWS.widened().struct))
-    return table
+    table, typed = StoredTable(tables.spark, folder, REVIEWS.name), REVIEWS.widened()
+    return table.copy_if_absent(align(tables.reviews, typed.struct), Definition(typed))
 
 
 def insert_records(
@@ -130,14 +133,15 @@ def insert_records(
         overtaken = loaded.join(taken, "key", "semi").withColumn("outcome", F.lit("exists"))
         quarantine.append_missing(overtaken.drop("key"), ["record_id"])
         loaded = loaded.join(taken, "key", "anti")
-    reviews.append(constraints.accepted(loaded.select(REVIEW_RECORD.columns), REVIEW_RECORD), run)
+    typed = constraints.accepted(loaded.select(REVIEW_RECORD.columns), REVIEW_RECORD)
+    reviews.append(typed, run, checked=_DELIVERED_VALUES)
 
 
 def merge_records(inbox: DataFrame, reviews: StoredTable) -> DataFrame:
     """Write the reviews that the inbox changes. Returns the ``action`` for each id that it wins."""
     changed = materialize(review_changes(reviews.read(), inbox))
     written = changed.where("differs").drop("action", "differs")
-    reviews.upsert(written, REVIEWS.key, checked=REVIEW_RECORD.columns)
+    reviews.upsert(written, REVIEWS.key, checked=_DELIVERED_VALUES)
     return changed.select("dsr_id", "action")
 
 

@@ -18,6 +18,7 @@ from countersign.plans.loading.inbox import review_changes
 from countersign.schemas import REVIEW_RECORD, REVIEWS, TableSchema
 from countersign.session import run_together
 from countersign.sources.checked import Append, Statement, Update, Upsert
+from countersign.sources.definitions import Definition
 from countersign.sources.inputs import Inputs, Source
 from countersign.sources.scratch import output_folder
 from countersign.sources.stored import StoredTable
@@ -39,15 +40,16 @@ def checked_review_writes(
     """
     tables, folder = Inputs(spark, source), output_folder(spark, output_dir)
     reviews, overlong = StoredTable(spark, folder, REVIEWS.name), constraints.is_overlong(REVIEWS)
-    typed = align(tables.reviews, REVIEWS.widened().struct)
+    schema = REVIEWS.widened()
+    typed = align(tables.reviews, schema.struct)
     run_together(
         spark,
-        lambda: reviews.create_if_absent(typed.where(~overlong)),
+        lambda: reviews.copy_if_absent(typed.where(~overlong), Definition(schema)),
         lambda: StoredTable(spark, folder, OVERLONG_TABLE).create_if_absent(typed.where(overlong)),
     )
     outcomes = run_script(
         reviews,
-        REVIEWS.widened(),
+        schema,
         maintenance_script(tables.inbox),
         StoredTable(spark, folder, LOG_TABLE),
         script_id if output_dir else None,

@@ -45,7 +45,8 @@ class StoredTable:
 
     Writing methods tell whether they wrote. A write with a ``label`` happens once: repeating it
     after a stop or on a rerun does nothing. A write that breaks the constraints of the table's
-    ``Definition`` raises ``RefusedWrite`` and leaves the table as it was.
+    ``Definition`` raises ``RefusedWrite`` and leaves the table as it was. A caller who knows that
+    only some columns can be at fault names them as ``checked``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, name: str, max_upserts: int = 16):
@@ -157,11 +158,13 @@ class StoredTable:
         """Like ``replace``, and start afresh under another definition."""
         return self._amended(**vars(definition)).replace(rows, label)
 
-    def append(self, rows: DataFrame, label: str | None = None) -> bool:
+    def append(
+        self, rows: DataFrame, label: str | None = None, checked: Collection[str] | None = None
+    ) -> bool:
         """Add rows by column name, creating the table if need be. Unlisted columns are null."""
         if earlier := self._finished():
             rows = changes.align(rows, earlier[-1].struct)
-        return self._write(rows, APPEND, label)
+        return self._write(rows, APPEND, label, checked=checked)
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> bool:
         """Add the rows whose key the table lacks, creating it if need be."""
@@ -237,8 +240,7 @@ class StoredTable:
         """Replace or insert the keys that occur in ``rows``, and drop the keys in ``removed``.
 
         A key may have several rows, which are replaced together. Only the change is written, and
-        reading applies it. After ``max_upserts`` the table is rewritten, to keep reads cheap. If
-        only some columns have new values, ``checked`` can name them.
+        reading applies it. After ``max_upserts`` the table is rewritten, to keep reads cheap.
         """
         if not self.exists():
             return self.replace(rows, label)

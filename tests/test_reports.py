@@ -238,7 +238,7 @@ def test_a_change_to_any_table_reaches_just_the_reviews_that_read_it(spark, deli
             for n in numbers
         ],
         inventory=[
-            *(item("model", n, item_name="A") for n in (7, 111)),
+            *(item("model", n, item_name="A") for n in (8, 111)),
             *(item("submission", n, model_id=n) for n in numbers),
             *(item("implementation", n, sys_id=n) for n in numbers),
         ],
