@@ -37,7 +37,8 @@ tallies AS (
         SELECT
             dsr_id,
             kind,
-            decode(kind, 'review', submission_model_id, 'model', model_id) AS model_id,
+            CASE kind WHEN 'review' THEN submission_model_id WHEN 'model' THEN model_id END
+                AS model_id,
             if(kind = 'name', zeroifnull(lot), 0) AS lot
         FROM submitted LEFT JOIN people ON user_id = dsr_reviewer_id
         LATERAL VIEW explode(array('review', 'model', 'name')) AS kind
