@@ -9,10 +9,12 @@ few places. Widths are rounded, so that these lengths mostly share one index.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import os
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,15 +30,15 @@ from countersign.llm.batches import (
     slices,
     substring_hasher,
 )
-from countersign.sources.scratch import materialize
+from countersign.operators.joins import prefilter
 
 SKETCH_COLUMNS = "parity bigint, segments array<bigint>, shifted array<bigint>"
 
 _WIDTH_BITS = 4
 # An edit takes away two character pairs at most, and adds two.
 _FLIPS_PER_EDIT = 4
-# A segment that more strings share is spread over several keys, and so over several tasks.
-_STRINGS_PER_KEY = 4096
+# A segment that more strings hold or probe is crowded: its strings are compared in cells.
+_STRINGS_PER_KEY = 32
 # Large enough that hundreds of pairs share each step of the verification.
 _VERIFIED_SLICE = 1 << 19
 
@@ -86,31 +88,50 @@ class EditJoin:
             "shifted": _key_lists(shifted, len(strings)),
         }
 
-    def candidates(self, sketches: DataFrame) -> DataFrame:
-        """Pairs ``src`` < ``dst`` that include every match among distinct strings with an ``id``.
+    def crowded_keys(self, sketches: DataFrame) -> DataFrame:
+        """Each ``key`` of a segment that too many strings share for their pairs to be listed."""
+        counts = _probes(sketches).groupBy("key").agg(F.count("*"), F.bool_or("is_segment"))
+        crowded = counts.toDF("key", "strings", "is_segment").where("is_segment")
+        return crowded.where(F.col("strings") > _STRINGS_PER_KEY).select("key")
+
+    def crowd_visits(self, sketches: DataFrame, crowded: DataFrame) -> DataFrame:
+        """Each ``id`` with every crowded key that it holds or probes, as a ``place``."""
+        probes = prefilter(_probes(sketches), crowded, "key").join(crowded, "key", "semi")
+        return probes.selectExpr("key AS place", "id").distinct()
+
+    def candidates(self, sketches: DataFrame, crowded: DataFrame) -> DataFrame:
+        """Pairs ``src`` < ``dst`` of ids that include every match outside the ``crowded`` keys.
 
         The parities are compared within the join, so strings that merely share a segment leave no
-        row. The comparisons of a much shared segment are split between tasks, never skipped.
+        row, and no string has more than a bounded number of candidates.
         """
-        segments = sketches.select(F.explode("segments").alias("key"), "id", "parity")
-        probes = sketches.select(
-            F.explode(F.concat("segments", "shifted")).alias("key"), "id", "parity"
-        )
-        spread = segments.groupBy("key").agg(F.floor(F.count("*") / _STRINGS_PER_KEY).alias("more"))
-        crowded = materialize(spread.where("more > 0"))
-        last_salt = F.zeroifnull("more")
-
-        def salted(rows: DataFrame, salt: Column, side: str) -> DataFrame:
-            keyed = rows.join(crowded, "key", "left").withColumn("salt", salt)
-            chosen = keyed.selectExpr("key ^ salt", "id", "parity")
-            return chosen.toDF("key", side, f"{side}_parity")
-
-        index = salted(segments, F.pmod(F.xxhash64("id"), last_salt + 1), "dst").hint("merge")
-        met = salted(probes, F.explode(F.sequence(F.lit(0), last_salt)), "src").join(index, "key")
+        probes = _probes(sketches).join(crowded, "key", "anti")
+        asking = probes.selectExpr("key", "id AS src", "parity AS src_parity")
+        index = probes.where("is_segment").selectExpr("key", "id AS dst", "parity AS dst_parity")
         flips = F.expr("bit_count(src_parity ^ dst_parity)")
-        near = met.where("src != dst").where(flips <= _FLIPS_PER_EDIT * self.max_edits)
+        met = asking.join(index.hint("merge"), "key").where("src != dst")
+        near = met.where(flips <= _FLIPS_PER_EDIT * self.max_edits)
         return near.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
 
+    def links(self, strings: pa.Array, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Of the pairs that a matrix marks among the strings of a crowd, those that match.
+
+        What all of them begin and end with is cut off, and the rest is partitioned afresh.
+        """
+        lengths = pc.utf8_length(strings).to_numpy()
+        parity = self.sketch(strings)["parity"].to_numpy().view(np.uint64)
+        wanted = wanted & (np.abs(lengths[:, None] - lengths) <= self.max_edits)
+        wanted &= np.bitwise_count(parity[:, None] ^ parity) <= _FLIPS_PER_EDIT * self.max_edits
+        for _ in ("start", "end"):
+            ends = pc.min_max(strings).as_py().values()
+            shared = len(os.path.commonprefix(list(ends)))
+            strings = pc.utf8_reverse(pc.utf8_slice_codeunits(strings, shared))
+        left, right = np.nonzero(wanted & self._share_a_segment(strings))
+        parts = slices(sizes(strings)[left] + sizes(strings)[right], _VERIFIED_SLICE)
+        found = [self._banded(strings.take(left[at]), strings.take(right[at])) for at in parts]
+        near = np.concatenate([np.zeros(0), *found]) <= self.max_edits
+        return left[near], right[near]
+
     def distance(self, left: Column | str, right: Column | str) -> Column:
         """The edit distance of two non-null strings, or ``max_edits`` + 1 if it is greater."""
 
@@ -122,6 +143,25 @@ class EditJoin:
 
         return apply_kernel(F.array(left, right), "int", lambda: distances)
 
+    def _share_a_segment(self, strings: pa.Array) -> np.ndarray:
+        """A matrix of the pairs that the index lets through. Strings too short to cut all pass."""
+        shortest = self.max_edits + 1
+        cut = np.flatnonzero(pc.utf8_length(strings).to_numpy() >= shortest)
+        passed = np.ones((len(strings), len(strings)), bool)
+        if len(cut):
+            sketch = replace(self, min_length=shortest).sketch(strings.take(cut))
+            segments = sketch["segments"].flatten().to_numpy()
+            keys, entry = np.unique(segments, return_inverse=True)
+            holders = np.zeros((len(keys), len(cut)), bool)
+            holders[entry, owners(sizes(sketch["segments"]))] = True
+            met = np.zeros((len(cut), len(cut)), bool)
+            for lists in (sketch["segments"], sketch["shifted"]):
+                probes, prober = lists.flatten().to_numpy(), owners(sizes(lists))
+                known = np.isin(probes, keys)
+                np.logical_or.at(met, prober[known], holders[np.searchsorted(keys, probes[known])])
+            passed[np.ix_(cut, cut)] = met | met.T
+        return passed
+
     def _segment_width(self, lengths: np.ndarray) -> np.ndarray:
         """The widest that fits, rounded down to a few significant bits."""
         widest = np.maximum(lengths, 0) // (self.max_edits + 1)
@@ -165,6 +205,12 @@ class EditJoin:
         return np.minimum(distance, edits + 1).astype(np.int32)
 
 
+def _probes(sketches: DataFrame) -> DataFrame:
+    keys = F.posexplode(F.concat("segments", "shifted")).alias("at", "key")
+    is_segment = (F.col("at") < F.size("segments")).alias("is_segment")
+    return sketches.select("*", keys).select("key", "id", "parity", is_segment)
+
+
 def _differing_columns(
     from_start: np.ndarray, from_end: np.ndarray, bounds: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

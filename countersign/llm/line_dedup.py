@@ -4,7 +4,8 @@ Lines are compared without the white space around them. Equal lines collapse fir
 third of all documents joins once. An edit join links the distinct ones, links chain into classes,
 and each class keeps its first line in the order of documents and lines.
 
-The join shuffles short sketches. Only lines with a candidate are read again, to verify it.
+The join shuffles short sketches. Only lines with a candidate are read again, to verify it. Lines
+that follow one template are verified where they meet, and leave one edge each instead of pairs.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from countersign.llm.arrays import let
 from countersign.llm.batches import offsets, owners, readable, sizes, slices
+from countersign.llm.cells import CellSearch
 from countersign.llm.edit_join import SKETCH_COLUMNS, EditJoin
 from countersign.llm.shipping import shipped
 from countersign.operators.graphs import connected_components
@@ -30,6 +32,7 @@ from countersign.sources.scratch import materialize
 _DOCUMENT = ["doc_id", "text_hash"]
 _PLACE = [*_DOCUMENT, "line"]
 _SPLIT_SLICE = 1 << 20
+_BLOCK_LINES, _BLOCK_CHARACTERS = 1 << 10, 1 << 19
 _WHITE_SPACE = " \t\r\v\f"
 
 
@@ -52,13 +55,20 @@ def remove_repeated_lines(docs: DataFrame, join: EditJoin = EditJoin()) -> DataF
         .withColumn("id", F.monotonically_increasing_id())
     )
 
-    candidates = materialize(join.candidates(distinct))
-    suspects = materialize(_with_text(distinct, candidates, named))
+    crowded = materialize(join.crowded_keys(distinct))
+    candidates = materialize(join.candidates(distinct, crowded))
+    paired = candidates.select(F.explode(F.array("src", "dst")).alias("id"))
+    visits = None if crowded.isEmpty() else materialize(join.crowd_visits(distinct, crowded))
+    needed = paired.union(visits.select("id")) if visits else paired
+    suspects = materialize(_with_text(distinct, needed.distinct(), named))
     links = candidates
     for side in ("src", "dst"):
         links = links.join(suspects.selectExpr(f"id AS {side}", f"text AS {side}_text"), side)
     links = links.where(join.distance("src_text", "dst_text") <= join.max_edits)
-    classes = connected_components(materialize(links.select("src", "dst")))
+    edges = links.select("src", "dst")
+    if visits:
+        edges = edges.union(_edges_in_crowds(visits, suspects, join))
+    classes = connected_components(materialize(edges))
 
     linked = materialize(suspects.drop("text").join(classes, F.col("id") == F.col("node")))
     keepers = _keepers(distinct, linked)
@@ -107,10 +117,17 @@ def _digests(lines: pa.Array) -> pa.Array:
     return pa.array(map(xxhash.xxh3_128_digest, lines.cast(pa.binary()).to_pylist()), pa.binary())
 
 
-def _with_text(distinct: DataFrame, candidates: DataFrame, docs: DataFrame) -> DataFrame:
-    """The distinct lines that are in a candidate pair, with the ``text`` at their first place."""
-    paired = candidates.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-    suspects = distinct.select("id", "digest", "first").join(paired, "id", "semi")
+def _edges_in_crowds(visits: DataFrame, suspects: DataFrame, join: EditJoin) -> DataFrame:
+    """One edge per line that matches another in a crowd, however many it matches."""
+    items = suspects.selectExpr("id", "text AS content", "length(text) AS size")
+    sized = materialize(visits.join(items.drop("content"), "id"))
+    groups = CellSearch(items, sized, join.links, _BLOCK_LINES, _BLOCK_CHARACTERS, 2).classes()
+    return groups.selectExpr("node AS src", "group_id AS dst").where("src != dst")
+
+
+def _with_text(distinct: DataFrame, needed: DataFrame, docs: DataFrame) -> DataFrame:
+    """The distinct lines with these ids, each with the ``text`` at its first place."""
+    suspects = distinct.select("id", "digest", "first").join(needed, "id", "semi")
     by_document = materialize(
         suspects.groupBy("first.doc_id", "first.text_hash").agg(
             F.collect_list(F.struct("id", "digest", "first")).alias("wanted")

@@ -4,11 +4,13 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from countersign.llm import edit_join, jobs
 from countersign.llm.edit_join import EditJoin
 from countersign.llm.line_dedup import remove_repeated_lines
+from countersign.sources import scratch
 from tests.llm.corpora import LONG_TEXT, ODD_TEXTS, bag, prose, smallest_linked
 
 
@@ -84,6 +86,27 @@ def test_a_crowded_segment_is_split_without_losing_a_link(documents, monkeypatch
     assert sorted(remove_repeated_lines(documents(texts)).collect()) == expected
 
 
+@pytest.mark.parametrize("join", [EditJoin(1, 2), EditJoin()])
+def test_removal_equals_brute_force_if_every_key_is_crowded(documents, monkeypatch, join):
+    monkeypatch.setattr(edit_join, "_STRINGS_PER_KEY", 1)
+    draw = random.Random(5)
+    originals = [prose(seed, 30)[: draw.choice([4, 17, 48])].strip() for seed in range(20)]
+    texts = [edited(draw, line, draw.randrange(5)) for line in originals * 8]
+    found = remove_repeated_lines(documents(texts), join)
+    assert sorted(found.collect()) == plain_removal(texts, join)
+
+
+def test_templated_lines_leave_fewer_rows_than_they_have_links(documents, monkeypatch):
+    write, written = scratch._written, []
+    monkeypatch.setattr(scratch, "_written", lambda *to: written.append(write(*to)) or written[-1])
+    numbers = random.Random(0).sample(range(10**5), 4000)
+    texts = [f"Posted by a reader under number {number:05}" for number in numbers]
+    assert remove_repeated_lines(documents(texts)).where("text != ''").count() == 1
+    digits = np.array([list(text[-5:]) for text in texts])
+    links = np.triu((digits[:, None] != digits).sum(axis=2) <= 2, 1).sum()
+    assert max(table.count() for table in written) < links / 2
+
+
 def test_a_very_long_line_matches_with_edits_at_both_ends(documents):
     line = prose(0, 5000)
     found = remove_repeated_lines(documents([line, f"#{line[:-1]}", f"##{line}#"]))
