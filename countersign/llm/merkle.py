@@ -30,7 +30,7 @@ _PROOF = "array<struct<left: string, right: string>>"
 
 
 def leaf_digest(fields: Sequence[str]) -> Column:
-    """The digest of a row. Each field is ``-`` if null, else its bytes' count, ``:`` and its text."""
+    """A row's digest. Each field is ``-`` if null, else its bytes' count, ``:`` and its text."""
     texts = (F.col(name).cast("string") for name in fields)
     framed = (F.concat(F.octet_length(text).cast("string"), F.lit(":"), text) for text in texts)
     return _digest(F.concat(*(F.coalesce(field, F.lit("-")) for field in framed)))
@@ -87,14 +87,14 @@ class MerkleManifest:
         self._onward = materialize(onward.selectExpr("member AS group", "node AS subroot", "proof"))
 
     def proofs(self) -> DataFrame:
-        """Per row: ``doc_id``, ``group``, ``position``, ``leaf``, ``subroot``, ``root``, ``proof``."""
+        """Each row's id, ``group``, ``position``, ``leaf``, ``subroot``, ``root``, ``proof``."""
         return self._proven(self._leaves.select("doc_id", "group", "position", "leaf"))
 
     def audit(self, docs: DataFrame) -> DataFrame:
         """Check rows as they are now: their ``proofs``, ``folded_root`` and whether ``verified``.
 
         Each row's digest is folded along the proof recorded for its id. Of several records of one
-        id it takes the first equal one, else the first. An unknown id has nulls and is not verified.
+        id it takes the first equal one, else the first. An unknown id has nulls, and fails.
         """
         place = ["group", "position"]
         recorded = self._leaves.select("doc_id", "leaf", F.struct(*place, "leaf").alias("record"))
@@ -114,7 +114,7 @@ class MerkleManifest:
 
 
 class _Forest:
-    """The tree of each ``group`` over a ``node`` at every ``position`` below the group's ``width``."""
+    """The tree of each ``group`` over a ``node`` at every ``position`` below its ``width``."""
 
     def __init__(self, nodes: DataFrame, arity: int, tile_slots: int):
         self._arity = arity
@@ -130,7 +130,7 @@ class _Forest:
         return self._tiers[-1].select("group", "node")
 
     def prove(self, rows: DataFrame, onward: DataFrame) -> DataFrame:
-        """Add the ``proof`` from each row's position to its group's top and, from there, ``onward``.
+        """Add the ``proof`` from each row's position to its group's top, and then ``onward``.
 
         The way up is handed down from tier to tier, with all other columns of ``onward``.
         """
@@ -159,7 +159,8 @@ class _Forest:
             last = F.element_at(levels, -1)
             # A lone node is still hashed as long as its group has other tiles.
             is_top = (F.size(last) == 1) & (F.col("width") == 1)
-            return F.when(is_top, levels).otherwise(F.array_append(levels, let(last, self._parents)))
+            higher = F.array_append(levels, let(last, self._parents))
+            return F.when(is_top, levels).otherwise(higher)
 
         start = F.array(slots).cast("array<array<string>>")
         levels = F.aggregate(F.array_repeat(F.lit(0), self._height), start, add_level)

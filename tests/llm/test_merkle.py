@@ -24,7 +24,7 @@ def scattered_rows() -> list[tuple]:
     draw.shuffle(ids)
     sizes = {None: 17, "": 1, "B": 2, "a": 4, "é": 5, "\uff21": 16, "😀": 65, "z": 190}
     langs = [lang for lang, size in sizes.items() for _ in range(size)]
-    return [(n, f"tëxt {n}", lang, draw.choice(["web", "", None]), 7) for n, lang in zip(ids, langs)]
+    return [(n, f"tëxt {n}", lang, draw.choice(["a", "", None]), 7) for n, lang in zip(ids, langs)]
 
 
 @pytest.mark.parametrize(("arity", "tile_slots"), [(2, 4), (2, 256), (3, 10)])
