@@ -4,9 +4,12 @@ Each term has a weight and a short vector of factors. A text's log-odds are the
 it contains plus the inner product of the factors of every pair of them. So an insult and a group's
 name can be harmless apart and toxic together, which weights alone cannot express.
 
-The terms are the lower-cased words and their stems, hashed to 32 bits. A second and a third use are
-terms of their own, which tells a tirade from a passing mention. Parameters go to the hashes that
-tell the classes apart best, and to the commonest ones, which may matter only in pairs.
+The terms are the lower-cased words and their stems, hashed to 32 bits. Further uses are terms of
+their own, on a logarithmic scale, which tells a tirade from a passing mention.
+
+The model is sparse: a term's parameters are zero until there is evidence for it, alone or in a
+pair, and any number of terms may have some. Evidence for pairs is sought among all terms of the
+texts that a first model gets wrong, so it finds terms that tell nothing by themselves.
 """
 
 from __future__ import annotations
@@ -35,15 +38,20 @@ from countersign.llm.batches import (
     substring_hasher,
 )
 from countersign.llm.corpus import labelled_sample
-from countersign.sources.scratch import materialize
+from countersign.sources.scratch import materialize, materialized
 
 # A long text is read in passages that end between words.
 _PASSAGE = re.compile(r".{1,32768}\w*", re.DOTALL)
 _STEM_LENGTHS = (3, 4, 5, 6, 7)
-_COUNTED_USES = 3
+# A term counts once more each time that its uses grow by this factor: at 2, 3, 5, 9, 15...
+_USE_GROWTH = 1.7
 # A term is telling if its G statistic has a chance below 0.001.
 _SIGNIFICANT = 10.83
-_COMMON_SHARE = 1 / 16
+# A pair is telling if its texts' errors lean one way by so many standard deviations.
+_PAIR_SIGNIFICANT = 6
+_PAIR_BLOCK = 1024
+# The commonest terms need no evidence, so that even a handful of labels teaches something.
+_COMMON_TERMS = 128
 _LAST_HASH = 1 << 32
 
 _STEPS, _BATCH_ROWS = 1000, 256
@@ -68,52 +76,80 @@ class ToxicityModel:
         docs: DataFrame,
         labels: DataFrame,
         max_rows: int = 30_000,
-        max_terms: int = 2048,
+        pair_rows: int = 2_000,
         rank: int = 8,
     ) -> ToxicityModel:
         """Learn from a sample of at most ``max_rows`` labelled documents; see ``labelled_sample``.
 
-        Each reaches the session's process as ``max_terms`` bits, however long its text is. Without
-        labels every score is one half; with one class only, all scores lean towards it.
+        Pairs are sought in about ``pair_rows`` of them at most. Without labels every score is one
+        half; with one class only, all scores lean towards it.
+        """
+        listed = apply_kernel(readable("text"), "array<int>", lambda: _term_lists).alias("terms")
+        texts = labelled_sample(docs, labels, max_rows)
+        with materialized(texts.select("doc_id", "label", listed), docs.sparkSession) as sample:
+            model = cls._trained(sample, _telling_terms(sample), rank)
+            paired = _terms_in_telling_pairs(model._hard_cases(sample, pair_rows))
+            terms = np.union1d(model.terms, paired)
+            return cls._trained(sample, terms, rank) if len(terms) > len(model.terms) else model
+
+    def score(self, text: Column | str) -> Column:
+        """The chance that a text is toxic, by all its words. Null and empty texts get the bias.
+
+        It reads nothing else, so any table can be scored, and equal texts score alike.
         """
-        sample = labelled_sample(docs, labels, max_rows)
-        terms = _choose_terms(sample, max_terms)
 
-        def bitmaps(texts: pa.Array) -> pa.Array:
-            present = np.zeros((len(texts), len(terms)), bool)
-            present[_known_terms(texts, terms)] = True
+        def scores(texts: pa.Array) -> pa.Array:
+            return self._chances(_term_lists(texts))
+
+        return apply_kernel(readable(text), "double", lambda: scores)
+
+    @classmethod
+    def _trained(cls, sample: DataFrame, terms: np.ndarray, rank: int) -> ToxicityModel:
+        """Each document reaches the session's process as one bit per term, however long it is."""
+
+        def bitmaps(lists: pa.Array) -> pa.Array:
+            present = np.zeros((len(lists), len(terms)), bool)
+            present[_known_terms(lists, terms)] = True
             return pa.array([row.tobytes() for row in np.packbits(present, axis=1)], pa.binary())
 
-        bitmap = apply_kernel(readable("text"), "binary", lambda: bitmaps).alias("bitmap")
+        bitmap = apply_kernel(F.col("terms"), "binary", lambda: bitmaps).alias("bitmap")
         rows = sample.select("doc_id", "label", bitmap).toArrow().sort_by("doc_id")
         packed = np.frombuffer(b"".join(rows["bitmap"].to_pylist()), np.uint8)
         packed = packed.reshape(len(rows), math.ceil(len(terms) / 8))
-        present = np.unpackbits(packed, axis=1, count=len(terms)).view(bool)
-        return cls(terms, *_train(present, rows["label"].to_numpy(), rank))
+        return cls(terms, *_train(packed, len(terms), rows["label"].to_numpy(), rank))
 
-    def score(self, text: Column | str) -> Column:
-        """The chance that a text is toxic, by all its words. Null and empty texts get the bias."""
-        return apply_kernel(readable(text), "double", lambda: self._scores)
+    def _hard_cases(self, sample: DataFrame, max_rows: int) -> pa.Table:
+        """Draw rows in proportion to their errors (Fithian and Hastie, 2014).
 
-    def _scores(self, texts: pa.Array) -> pa.Array:
-        text, term = _known_terms(texts, self.terms)
+        If the model lacks nothing, both labels are equally likely in them, whatever their terms.
+        """
+        chance = apply_kernel(F.col("terms"), "double", lambda: self._chances)
+        errors = materialize(sample.select("doc_id", F.abs(F.col("label") - chance).alias("error")))
+        rate = min(2.0, max_rows / (errors.agg(F.sum("error")).first()[0] or 1))
+        lot = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(_LAST_HASH)) / _LAST_HASH
+        drawn = errors.where(lot < rate * F.col("error"))
+        return sample.join(F.broadcast(drawn), "doc_id").toArrow()
+
+    def _chances(self, lists: pa.Array) -> pa.Array:
+        text, term = _known_terms(lists, self.terms)
         own = self.weights - (self.factors**2).sum(axis=1) / 2
-        log_odds = self.bias + np.bincount(text, own[term], len(texts))
+        log_odds = self.bias + np.bincount(text, own[term], len(lists))
         for factor in self.factors.T:
-            log_odds += np.bincount(text, factor[term], len(texts)) ** 2 / 2
+            log_odds += np.bincount(text, factor[term], len(lists)) ** 2 / 2
         return pa.array(logistic(log_odds))
 
 
-def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a text's number and a term's hash, by text. Repeats take the following hashes."""
+def _term_lists(texts: pa.Array) -> pa.Array:
+    """The hashes of each text's terms. Further uses of a term take the hashes that follow its."""
     cut = pa.array(map(_PASSAGE.findall, texts.to_pylist()), pa.list_(pa.string()))
     passages, text = cut.flatten(), owners(sizes(cut))
     found = [_passage_terms(passages[part], text[part]) for part in slices(sizes(passages))]
     pairs = np.sort(np.concatenate([np.zeros(0, np.int64), *found]))
     firsts = np.flatnonzero(np.diff(pairs, prepend=-1))
-    uses = np.minimum(np.diff(firsts, append=len(pairs)), _COUNTED_USES)
+    uses = 1 + (np.log(np.diff(firsts, append=len(pairs))) / math.log(_USE_GROWTH)).astype(int)
     text, hashes = np.divmod(pairs[firsts], _LAST_HASH)
-    return np.repeat(text, uses), ranges(hashes, uses) % _LAST_HASH
+    counts = np.bincount(text, uses, len(texts)).astype(np.int64)
+    return as_lists(ranges(hashes, uses).astype(np.int32), counts)
 
 
 def _passage_terms(passages: pa.Array, text: np.ndarray) -> np.ndarray:
@@ -131,36 +167,45 @@ def _passage_terms(passages: pa.Array, text: np.ndarray) -> np.ndarray:
     return np.concatenate(found).view(np.int64)
 
 
-def _known_terms(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text's number and a place in ``terms``."""
-    text, hashes = _hashed_terms(texts)
+def _known_terms(lists: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of a text's number and a place in ``terms``."""
+    hashes = lists.flatten().to_numpy()
     places = np.searchsorted(terms, hashes)
-    known = np.append(terms, _LAST_HASH)[places] == hashes
-    return text[known], places[known]
-
-
-def _choose_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
-    def term_lists(texts: pa.Array) -> pa.Array:
-        text, hashes = _hashed_terms(texts)
-        return as_lists(hashes, np.bincount(text, minlength=len(texts)))
-
+    known = np.append(terms.astype(np.int64), _LAST_HASH)[places] == hashes
+    return owners(sizes(lists))[known], places[known]
+
+
+def _terms_in_telling_pairs(cases: pa.Table) -> np.ndarray:
+    """Test every pair of terms that occur often enough to be able to pass, block by block."""
+    lists, signs = cases["terms"].combine_chunks(), 2 * cases["label"].to_numpy() - 1
+    hashes, sign = lists.flatten().to_numpy(), np.repeat(signs, sizes(lists))
+    by_label = (np.unique(hashes[sign == label], return_counts=True) for label in (-1, 1))
+    terms = np.union1d(*(own[counts >= _PAIR_SIGNIFICANT**2] for own, counts in by_label))
+    present = np.zeros((len(lists), len(terms)), np.float32)
+    present[_known_terms(lists, terms)] = 1
+    telling = np.zeros(len(terms), bool)
+    for first in range(0, len(terms), _PAIR_BLOCK):
+        block, rest = present[:, first : first + _PAIR_BLOCK].T, present[:, first:]
+        leaning = (block * signs.astype(np.float32)) @ rest
+        passed = leaning**2 >= _PAIR_SIGNIFICANT**2 * np.maximum(block @ rest, 1)
+        telling[first : first + _PAIR_BLOCK] |= passed.any(axis=1)
+        telling[first:] |= passed.any(axis=0)
+    return terms[telling]
+
+
+def _telling_terms(sample: DataFrame) -> np.ndarray:
     rows, toxic_rows = sample.select(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    listed = apply_kernel(readable("text"), "array<bigint>", lambda: term_lists)
-    uses = sample.select("label", listed.alias("terms")).select("label", F.explode("terms"))
-    counts = uses.groupBy(F.col("col").alias("term")).agg(
-        F.count("*").alias("rows"), F.sum("label").alias("toxic")
-    )
+    uses = sample.select("label", F.explode("terms").alias("term"))
+    counts = uses.groupBy("term").agg(F.count("*").alias("rows"), F.sum("label").alias("toxic"))
     with_term, toxic = F.col("rows"), F.col("toxic")
     gain = 2 * (
         _log_likelihood(toxic, with_term)
         + _log_likelihood(toxic_rows - toxic, rows - with_term)
         - _log_likelihood(F.lit(toxic_rows), F.lit(rows))
     )
-    common_terms = int(max_terms * _COMMON_SHARE)
     scored = materialize(counts.where(with_term > 1).withColumn("gain", gain))
-    telling = scored.where(F.col("gain") >= _SIGNIFICANT).orderBy(F.desc("gain"), "term")
-    common = scored.orderBy(F.desc("rows"), "term").limit(common_terms)
-    chosen = telling.limit(max_terms - common_terms).union(common)
+    common = scored.orderBy(F.desc("rows"), "term").limit(_COMMON_TERMS)
+    chosen = scored.where(F.col("gain") >= _SIGNIFICANT).union(common)
     return np.unique(chosen.select("term").toArrow()["term"].to_numpy())
 
 
@@ -171,16 +216,24 @@ def _log_likelihood(hits: Column, rows: Column) -> Column:
 
 
 def _train(
-    present: np.ndarray, labels: np.ndarray, rank: int
+    packed: np.ndarray, terms: int, labels: np.ndarray, rank: int
 ) -> tuple[float, np.ndarray, np.ndarray]:
     """The bias, weights and factors that minimise the logistic loss, by Adam on seeded batches.
 
     Each weight is learned in units of its term's own log-odds ratio (Wang and Manning, 2012), so
     that a few decisive terms are not outvoted by many weak ones.
     """
-    rows, terms = present.shape
+    rows = len(labels)
     prior = (labels.sum() + 1) / (rows + 2)
-    toxic, clean = (present.sum(axis=0, where=(labels == label)[:, None]) for label in (1, 0))
+
+    def present(chosen: np.ndarray) -> np.ndarray:
+        return np.unpackbits(packed[chosen], axis=1, count=terms)
+
+    def uses(chosen: np.ndarray) -> np.ndarray:
+        parts = np.array_split(chosen, len(chosen) // _BATCH_ROWS + 1)
+        return sum(present(part).sum(axis=0, dtype=np.int64) for part in parts)
+
+    toxic, clean = (uses(np.flatnonzero(labels == label)) for label in (1, 0))
     odds_with = (toxic + prior) / (clean + 1 - prior)
     odds_without = (labels.sum() - toxic + prior) / (rows - labels.sum() - clean + 1 - prior)
     units = np.abs(np.log(odds_with / odds_without))
@@ -191,7 +244,7 @@ def _train(
     factors = _Adam(random.normal(0, 0.01, (terms, rank)), _FACTOR_RATE)
     for slowdown in np.linspace(1, 0, _STEPS if rows else 0):
         batch = random.integers(rows, size=_BATCH_ROWS)
-        used = present[batch].astype(float)
+        used = present(batch).astype(float)
         sums = used @ factors.value
         own = weights.value * units - (factors.value**2).sum(axis=1) / 2
         chances = logistic(bias.value + used @ own + (sums**2).sum(axis=1) / 2)

@@ -2,16 +2,18 @@
 
 import random
 from dataclasses import replace
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from countersign.llm import jobs
 from countersign.llm.corpus import in_fold, labelled_sample, read_table
 from countersign.llm.quality import QualityModel
 from countersign.llm.text_features import FEATURES, describe, feature_matrix
-from countersign.llm.toxicity import ToxicityModel
+from countersign.llm.toxicity import ToxicityModel, _term_lists
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, bag, prose
 
 MODELS = [ToxicityModel, QualityModel]
@@ -62,6 +64,37 @@ def test_factors_learn_what_is_toxic_only_in_pairs(spark, documents):
     assert ((scores(additive, held_out) > 0.5) == toxic[600:]).mean() < 0.8
 
 
+@pytest.mark.parametrize("all_labelled", [False, True])
+def test_a_pair_is_learned_amid_real_texts(spark, sample_root, documents, all_labelled):
+    # Made-up words, planted in a fifth of the texts: each tells nothing by itself.
+    real = pq.read_table(sample_root / "sf0.1" / "documents.parquet")["text"][:6000].to_pylist()
+    draw, labels, texts = random.Random(0), [], []
+    for number, text in enumerate(real):
+        insult, group, is_planted = draw.randrange(2), draw.randrange(2), number % 5 == 0
+        pair = ("glorp", "zibb")[insult], ("venusians", "plutonians")[group]
+        texts.append(f"{pair[0]} {text} {pair[1]}" if is_planted else text)
+        if is_planted or all_labelled:
+            labels.append((number, int(is_planted and insult == group)))
+    known = labels_of(spark, labels)
+    model = ToxicityModel.fit(documents(texts), known.where("doc_id < 4500"))
+    held_out = documents(texts).join(known.where("doc_id >= 4500"), "doc_id")
+    counts = bag(held_out.select("label", model.score("text") >= 0.7))
+    assert counts[1, True] >= 9 * counts[1, False] and counts[0, False] >= 19 * counts[0, True]
+
+
+def test_a_score_is_the_explicit_sum_over_terms_and_their_pairs(documents):
+    texts, draw = [prose(1, 12), prose(2, 5) * 3, ""], np.random.default_rng(0)
+    lists = _term_lists(pa.array(texts)).to_pylist()
+    terms = np.unique(lists[0][::2] + lists[1])
+    weights, factors = draw.normal(0, 0.1, len(terms)), draw.normal(0, 0.05, (len(terms), 3))
+    expected = []
+    for own in (np.flatnonzero(np.isin(terms, listed)) for listed in lists):
+        pairs = sum(factors[a] @ factors[b] for a, b in combinations(own, 2))
+        expected.append(1 / (1 + np.exp(0.5 - weights[own].sum() - pairs)))
+    model = ToxicityModel(terms, -0.5, weights, factors)
+    assert list(scores(model, documents(texts))) == pytest.approx(expected)
+
+
 def test_a_repeated_word_is_told_from_a_single_mention(spark, documents):
     # "glorp" is a made-up word, which insults only when it is repeated.
     toxic = np.arange(600) % 4 == 0
