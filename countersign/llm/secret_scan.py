@@ -36,6 +36,10 @@ _ALPHABET = "".join(_CLASSES)
 _STATES = len(_ALPHABET) + 1
 _TOKEN_CHARACTER = r"[A-Za-z0-9+/_-]"
 _SHORTEST_SAMPLE = 12
+# Steps that do not occur in words or in identifiers made of words.
+_UNWORDLIKE = r"[0-9][A-Za-z]|[a-z][A-Z][^a-z]|[A-Za-z]\+"
+# Every sample weighs as much as this many characters, counted in small whole units.
+_SAMPLE_WEIGHT, _UNITS = 16, 1 << 16
 # Ruled lines and padding repeat one rare step, which would add up to any ratio.
 _FEWEST_DISTINCT = 6
 # The share of each probability that rests on character classes alone, which carries a model over
@@ -51,19 +55,22 @@ class SecretScanner:
     """
 
     step_ratios: Sequence[float]
-    min_length: int = 20
+    min_length: int = _SHORTEST_SAMPLE
     min_ratio: float = 15.0
 
     @classmethod
     def fit(cls, samples: DataFrame) -> SecretScanner:
         """Learn from all rows of ``sample`` strings labelled ``is_random``, skipping nulls.
 
-        Unless both labels occur, only the rules find secrets.
+        Samples weigh alike whatever their length. Unless both labels occur, only the rules find
+        secrets.
         """
-        steps = samples.select("is_random", F.explode(_steps(F.col("sample"))).alias("step"))
+        units = F.expr(f"{_SAMPLE_WEIGHT * _UNITS} DIV greatest(octet_length(sample), 1) AS units")
+        steps = samples.select("is_random", units, F.explode(_steps(F.col("sample"))).alias("step"))
         counts = {True: Counter(), False: Counter()}
-        for is_random, step, count in steps.dropna().groupBy("is_random", "step").count().collect():
-            counts[is_random][divmod(step, _STATES)] = count
+        totals = steps.dropna().groupBy("is_random", "step").sum("units")
+        for is_random, step, total in totals.collect():
+            counts[is_random][divmod(step, _STATES)] = total / _UNITS
         if not all(counts.values()):
             return cls([0.0] * _STATES**2)
         chances = zip(_step_chances(counts[True]), _step_chances(counts[False]))
@@ -79,7 +86,7 @@ class SecretScanner:
 
         They are ordered by start, then by kind: the rules in order, then ``random``. Spans of
         different kinds may overlap. A text of any length is scanned whole; a null or empty one
-        gives an empty array.
+        gives an empty array. No other column is read, so any table can be scanned.
         """
         text = F.coalesce(text, F.lit(""))
         token = f"{_TOKEN_CHARACTER}{{{self.min_length},}}"
@@ -115,9 +122,10 @@ class SecretScanner:
 def corpus_samples(docs: DataFrame) -> DataFrame:
     """Samples for ``SecretScanner.fit`` from every whole ``text``, labelled by the rules.
 
-    The distinct values that the rules find are random. The distinct long tokens in the rest of the
-    text are ordinary, and each document's opening words are also written as identifiers. Digests of
-    the texts add random strings in the encodings that no rule covers.
+    The distinct values that the rules find are random, and digests of the texts add random strings
+    in the encodings that no rule covers. Long tokens that are spelled like words are ordinary, and
+    so are phrases from all along each text, written as identifiers. Any other token may be just
+    what the models are to find, and gets no label.
     """
     text = F.col("text")
     assigned = F.filter(F.regexp_extract_all(text, F.lit(_ASSIGN), 2), _is_secret)
@@ -128,7 +136,7 @@ def corpus_samples(docs: DataFrame) -> DataFrame:
         F.lit(True),
         F.concat(assigned, keys, _encoded_digests(text)),
         F.lit(False),
-        F.concat(tokens, _identifiers(text)),
+        F.concat(F.filter(tokens, lambda token: ~token.rlike(_UNWORDLIKE)), _identifiers(text)),
     )
     groups = docs.select("text").dropna().select(F.explode(by_label).alias("is_random", "samples"))
     return groups.select(F.explode("samples").alias("sample"), "is_random").distinct()
@@ -153,15 +161,17 @@ def _encoded_digests(text: Column) -> Column:
 
 
 def _identifiers(text: Column) -> Column:
-    """The opening words in the styles of code, paths and addresses."""
-    words = F.regexp_extract(text, r"\b(?:[A-Za-z]{1,20} ){1,4}[A-Za-z]{1,20}", 0)
+    """A phrase from every few thousand characters, in the styles of code, paths and addresses."""
+    phrase_and_gap = r"(?s)\b((?:[A-Za-z]{1,20} ){1,4}[A-Za-z]{1,20}).{0,4000}"
 
     def styles(phrase: Column) -> Column:
         joined = [F.translate(F.lower(phrase), " ", mark) for mark in "_-/"]
-        camel, constant = F.initcap(phrase), F.upper(phrase)
-        return F.array(*joined, F.translate(camel, " ", ""), F.translate(constant, " ", "_"))
+        camel, constant = F.translate(F.initcap(phrase), " ", ""), F.upper(phrase)
+        number = F.pmod(F.hash(phrase), F.lit(300)).cast("string")
+        numbered = F.concat(F.substring_index(phrase, " ", -1), number, camel)
+        return F.array(*joined, numbered, F.translate(constant, " ", "_"))
 
-    return let(words, styles)
+    return F.flatten(F.transform(F.regexp_extract_all(text, F.lit(phrase_and_gap), 1), styles))
 
 
 def _steps(token: Column) -> Column:

@@ -1,9 +1,11 @@
 """Secret scans. Every credential here is made up for the test."""
 
 import hashlib
+import math
 import random
 import re
 import string
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -91,6 +93,41 @@ def test_random_strings_of_no_known_form_are_told_from_identifiers(documents, sc
     assert [token for token, hit in zip(ordinary, flagged[len(keys) :]) if hit] == []
 
 
+@pytest.mark.parametrize(("every", "size"), [(1, 32), (50, 20_000)])
+def test_bare_keys_and_blobs_in_the_corpus_do_not_blind_the_models(
+    documents, sample_texts, every, size
+):
+    draw, alphabet = random.Random(2), string.ascii_letters + string.digits
+    keys = ["".join(draw.choices(alphabet, k=32)) for _ in range(300)]
+    texts = [
+        f"{text} {''.join(draw.choices(alphabet + '+/', k=size))}" if n % every == 0 else text
+        for n, text in sample_texts.items()
+    ]
+    scanner = SecretScanner.fit(corpus_samples(documents(texts)))
+    assert documents(keys).where(F.size(scanner.spans("text")) > 0).count() >= 0.95 * len(keys)
+
+
+def test_the_ratio_equals_a_plain_markov_calculation(spark, documents):
+    samples = {True: ["xqxqzzxq", "qx" * 20], False: ["abba", "abxabqabab"]}
+
+    def chance(label: bool, before: str, after: str) -> float:
+        steps = Counter()
+        for sample in samples[label]:
+            for step in zip(f"^{sample}", sample):
+                steps[step] += 16 / len(sample)
+        from_class = sum(n for (a, _), n in steps.items() if (a == "^") == (before == "^"))
+        from_letter = sum(n for (a, _), n in steps.items() if a == before)
+        coarse = (from_class + 1) / (from_class + 5) / 26
+        return (coarse + (steps[before, after] + 67 * coarse) / (from_letter + 67)) / 2
+
+    rows = [(sample, label) for label, own in samples.items() for sample in own]
+    scanner = SecretScanner.fit(spark.createDataFrame(rows, "sample string, is_random boolean"))
+    steps = zip("^xqabz", "xqabz")
+    expected = sum(math.log(chance(True, *step) / chance(False, *step)) for step in steps)
+    (found,) = documents(["xqabz"]).select(scanner.randomness(F.col("text"))).first()
+    assert found == pytest.approx(expected, abs=0.005)
+
+
 def test_the_models_follow_their_labels(spark, documents):
     rows = [("xq" * 10, True), ("ab" * 10, False), (None, True), ("é", False), ("ab", None)] * 20
     scanner = SecretScanner.fit(spark.createDataFrame(rows, "sample string, is_random boolean"))
