@@ -21,13 +21,14 @@ from countersign.llm.jaccard_join import JaccardJoin
 from countersign.llm.language import LanguageProfiles
 from countersign.llm.line_dedup import remove_repeated_lines
 from countersign.llm.merkle import MerkleManifest
-from countersign.llm.packing import PackingRules, pack
+from countersign.llm.packing import PackingRules, assemble_sequences, pack
 from countersign.llm.quality import QualityModel
 from countersign.llm.secret_scan import RANDOM_KIND, RULE_KINDS, SecretScanner, corpus_samples
 from countersign.llm.sentence_pieces import PieceModel
 from countersign.llm.simhash import find_near_copies
 from countersign.llm.token_pieces import cut_into_pieces
 from countersign.llm.toxicity import ToxicityModel
+from countersign.operators.joins import join_summary
 
 SEQUENCE_TOKENS = 2048
 
@@ -98,7 +99,7 @@ def secret_findings(spark: SparkSession, source: str) -> DataFrame:
 
 
 def texts_without_repeated_lines(spark: SparkSession, source: str) -> DataFrame:
-    """Remove from each document the lines that repeat an earlier one within two edits."""
+    """Remove the lines that repeat an earlier one: exactly or, from 16 characters, in two edits."""
     cleaned = remove_repeated_lines(read_table(spark, source, "documents"))
     return cleaned.withColumn("n_removed", F.size("removed"))
 
@@ -110,10 +111,20 @@ def packed_pieces(spark: SparkSession, source: str, tokenizer_file: str | None =
 
 def packing_plan(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """Pack documents, with a checksum in place of each piece's ids, which are not shuffled."""
-    tokenizer_file = tokenizer_file or _vocabulary_file("word_bpe_49k.json")
-    pieces = cut_into_pieces(docs, tokenizer_file, SEQUENCE_TOKENS)
-    checked = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack(checked, PackingRules(SEQUENCE_TOKENS))
+    return pack(_checked_pieces(docs, tokenizer_file).drop("ids"), PackingRules(SEQUENCE_TOKENS))
+
+
+def training_sequences(
+    docs: DataFrame, plan: DataFrame, tokenizer_file: str | None = None
+) -> DataFrame:
+    """Carry out the ``packing_plan`` of these documents; see ``assemble_sequences``.
+
+    Reading the result fails if a planned piece is not among theirs, checksum included.
+    """
+    same_piece = ["doc_id", "piece", "length", "ids_crc32"]
+    pieces = _checked_pieces(docs, tokenizer_file).drop("start").dropDuplicates(same_piece)
+    ids = F.coalesce("ids", F.raise_error("The plan was made from other documents."))
+    return assemble_sequences(join_summary(plan, pieces, same_piece).withColumn("ids", ids))
 
 
 def near_copies(spark: SparkSession, source: str) -> DataFrame:
@@ -125,7 +136,9 @@ def near_copies(spark: SparkSession, source: str) -> DataFrame:
 def top_collocations(spark: SparkSession, source: str) -> DataFrame:
     """Rank each language's 2,000 most cohesive phrases of two or three words."""
     docs = read_table(spark, source, "documents")
-    return mine_collocations(docs, max_words=3, min_count=10, absorbed_percent=50, per_language=2000)
+    return mine_collocations(
+        docs, max_words=3, min_count=10, absorbed_percent=50, per_language=2000
+    )
 
 
 def similar_documents(spark: SparkSession, source: str) -> DataFrame:
@@ -139,6 +152,12 @@ def corpus_manifest(spark: SparkSession, source: str) -> DataFrame:
     return MerkleManifest(read_table(spark, source, "documents")).proofs()
 
 
+def _checked_pieces(docs: DataFrame, tokenizer_file: str | None) -> DataFrame:
+    tokenizer_file = tokenizer_file or _vocabulary_file("word_bpe_49k.json")
+    pieces = cut_into_pieces(docs, tokenizer_file, SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
 def _labels(spark: SparkSession, source: str, column: str) -> DataFrame:
     return read_table(spark, source, "labels").select("doc_id", F.col(column).alias("label"))
 

@@ -20,8 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countersign.llm.shipping import shipped
+from countersign.operators.joins import join_summary
 from countersign.sources.scratch import materialize
 
+_COPIES_PER_POOL = 64
+
 
 @dataclass(frozen=True)
 class PackingRules:
@@ -57,13 +60,15 @@ def pack(
 
     Every row is placed once, repeated ones too, and keeps its columns; earlier ones with the two
     new names are replaced. A null length is 0. A piece that uses up a capacity by itself has a
-    sequence of its own. Ties go to the earlier row and the older sequence. No rows give no rows.
+    sequence of its own. Equal lengths go by a hash of the row, and equal fits to the older
+    sequence, so the same rows share sequences however they are partitioned. No rows give no rows.
     """
     length = F.zeroifnull("length").cast("bigint")
     numbered = materialize(
         pieces.drop("sequence_id", "offset").select(
             F.struct("*").alias("row"),
             length.alias("length"),
+            F.xxhash64("*").alias("lot"),
             F.monotonically_increasing_id().alias("sequence_id"),
             F.lit(0).cast("bigint").alias("offset"),
         )
@@ -73,12 +78,16 @@ def pack(
     pools = max(1, math.ceil(shorter.count() / pool_size))
 
     def pack_pool(pool: pa.Table) -> pa.Table:
-        pool = pool.sort_by([("length", "descending"), ("sequence_id", "ascending")])
+        pool = pool.sort_by([("length", "descending"), ("lot", "ascending")])
         openers, places = _best_fit(pool["length"].to_numpy(), rules)
         names = pool["sequence_id"].take(openers)
-        return pa.table([pool["row"], pool["length"], names, places], names=pool.column_names)
+        return pa.table([*pool.columns[:-2], names, places], names=pool.column_names)
 
-    dealt = shorter.groupBy(F.pmod(F.xxhash64("sequence_id"), F.lit(pools)))
+    # A row that is repeated very often would fill one pool, so its copies are dealt one by one.
+    common = shorter.groupBy("lot").count().where(F.col("count") > _COPIES_PER_POOL)
+    lot = F.when(F.col("count").isNull(), F.col("lot")).otherwise(F.xxhash64("sequence_id"))
+    spread = join_summary(shorter, common, ["lot"]).withColumn("lot", lot).drop("count")
+    dealt = spread.groupBy(F.pmod("lot", F.lit(pools)))
     placed = dealt.applyInArrow(shipped(pack_pool), numbered.schema)
     return placed.union(numbered.where(fills_alone)).select("row.*", "sequence_id", "offset")
 

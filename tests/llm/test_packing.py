@@ -117,3 +117,13 @@ def test_assembled_sequences_hold_each_piece_at_its_offset(documents, vocabulary
 
 def test_no_rows_give_no_rows(no_documents):
     assert jobs.packing_plan(no_documents).collect() == []
+
+
+def test_the_same_pieces_share_sequences_however_they_are_partitioned(spark):
+    pieces = spark.range(3000).selectExpr("id", "100 * (1 + id % 9) AS length")
+
+    def sequences(rows) -> set:
+        members = pack(rows, pool_size=500).groupBy("sequence_id").agg({"id": "collect_list"})
+        return {frozenset(ids) for _, ids in members.collect()}
+
+    assert sequences(pieces) == sequences(pieces.repartition(3))
