@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from countersign.operators.joins import prefilter
 from countersign.sources.folders import literal_path
 from countersign.sources.scratch import materialize
 
@@ -44,7 +45,17 @@ def without_copies(docs: DataFrame, decisions: DataFrame) -> DataFrame:
 
     Of rows with the same id and text one stays. Rows without an id cannot be told apart by a
     decision, so none applies to them; different texts that share an id stay if any is kept.
+
+    A Bloom filter marks the ids that lose or repeat. All other rows go from the scan to the result,
+    so their texts are never shuffled.
     """
     verdicts = decisions.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"))
-    staying = docs.join(verdicts.where("NOT kept").select("doc_id"), "doc_id", "anti")
-    return staying.dropDuplicates(["doc_id", "text"]).to(docs.schema)
+    losing = materialize(verdicts.where("NOT kept").select("doc_id"))
+    repeated = materialize(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    marked = losing.union(repeated)
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    doubtful, clear = (
+        prefilter(rows, marked, "doc_id", how).select("row.*") for how in ("semi", "anti")
+    )
+    staying = doubtful.join(losing, "doc_id", "anti").dropDuplicates(["doc_id", "text"])
+    return clear.union(staying.to(docs.schema))
