@@ -8,25 +8,30 @@ empty. Texts are always read whole.
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countersign.llm.corpus import read_table
 from countersign.llm.exact_dedup import drop_exact_copies
-from countersign.llm.jobs import packing_plan
+from countersign.llm.jobs import packing_plan, training_sequences
 from countersign.llm.language import LanguageProfiles
 from countersign.llm.secret_scan import SecretScanner, corpus_samples
 from countersign.llm.simhash import drop_near_copies
-from countersign.sources.scratch import materialize
+from countersign.sources.scratch import materialize, materialized
+
+# Prose in an alphabet scores 0.6 or more against its language's profile, random letters about 0.3.
+MIN_LANGUAGE_SCORE = 0.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that resemble no language that ``lang`` names anywhere in the corpus.
 
-    Null, empty and letterless texts go. A row's own ``lang`` and id, null or not, play no part in
-    its fate, and repeated rows fare alike.
+    Null, empty and letterless texts go, and so do random letters. A row's own ``lang`` and id, null
+    or not, play no part in its fate, and repeated rows fare alike.
     """
-    return LanguageProfiles.fit(docs).keep_identified(docs)
+    return LanguageProfiles.fit(docs).keep_identified(docs, MIN_LANGUAGE_SCORE)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,7 +67,10 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row in a sequence; a null or empty text is just its end mark."""
+    """Place every piece of every row in a sequence; a null or empty text is just its end mark.
+
+    A repeated row is placed each time. Pieces of equal length go by a hash of id and checksum.
+    """
     return packing_plan(docs)
 
 
@@ -75,9 +83,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` in a folder, and return the last one's result."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the table ``documents`` in a folder, and return the plan of sequences.
+
+    ``output_dir`` receives three new tables: the cleaned ``documents``, that ``plan``, and the
+    ``sequences`` of token ids to train on. Each stage's copy of the corpus is removed once the
+    next one is written, so no unredacted text is left behind.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *cleaning, (_, packing) = STAGES
+    with ExitStack() as held:
+        for _, stage in cleaning:
+            with held.pop_all():
+                docs = held.enter_context(materialized(stage(spark, docs, sf_dir), spark))
+        plan = materialize(packing(spark, docs, sf_dir))
+        if output_dir:
+            tables = {"documents": docs, "plan": plan, "sequences": training_sequences(docs, plan)}
+            for name, rows in tables.items():
+                rows.write.parquet(f"{output_dir}/{name}.parquet")
+    return plan
