@@ -121,6 +121,18 @@ def test_pair_tables_learn_what_no_single_feature_tells():
     assert ((additive.chances(matrix[3000:]) > 0.5) == good[3000:]).mean() < 0.75
 
 
+def test_a_quality_score_is_the_sum_of_plain_lookups():
+    matrix = np.random.default_rng(1).random((300, len(FEATURES)))
+    model = QualityModel.from_features(matrix, (matrix[:, 0] > matrix[:, 1]).astype(int), 2)
+    for row, chance in zip(matrix[:20], model.chances(matrix)):
+        values, log_odds = dict(zip(FEATURES, row)), model.intercept
+        for table in model.tables:
+            axes = zip(table.features, table.edges)
+            bins = tuple(sum(edge < values[name] for edge in edges) for name, edges in axes)
+            log_odds += table.log_odds[bins]
+        assert chance == pytest.approx(1 / (1 + np.exp(-log_odds)))
+
+
 def test_features_of_a_small_text_and_of_none():
     found = describe("Go go GO 42!\n\nGo go GO 42!")
     assert (found.letters, found.capitals, found.digits) == (12 / 18, 6 / 12, 4 / 18)

@@ -1,5 +1,7 @@
 """Exact copies by progressive refinement."""
 
+import random
+import re
 from collections import Counter
 
 from countersign.llm import jobs
@@ -12,6 +14,15 @@ def test_the_job_returns_what_its_sql_states(spark, sample_dir):
     assert bag(jobs.exact_copies(spark, sample_dir)) == expected
 
 
+def test_groups_equal_those_of_a_plain_dictionary(documents):
+    draw, groups = random.Random(0), {}
+    texts = ["".join(draw.choices("ab \t\n", k=draw.randrange(8))) for _ in range(600)]
+    for number, text in enumerate(texts):
+        groups.setdefault(re.sub(r"\s+", " ", text), []).append(number)
+    expected = Counter((n, own[0], len(own), n == own[0]) for own in groups.values() for n in own)
+    assert bag(find_exact_copies(documents(texts), prefix_length=2)) == expected
+
+
 def test_texts_part_at_the_length_the_prefix_or_the_last_character(documents):
     texts = "abcd x|abcd\t\n x|abcd xy|Abcd x|abcd y|abcd\xa0x| abcd x|abcd y".split("|")
     found = find_exact_copies(documents(texts), prefix_length=4)

@@ -1,12 +1,17 @@
 """The stages of the corpus pipeline, alone and in a row."""
 
+import random
 from collections import Counter
+from string import ascii_lowercase
+from zlib import crc32
 
 import pytest
 
 import corpus_pipeline
+from countersign.llm.corpus import read_table
 from countersign.sources.scratch import materialize
 from tests.llm.corpora import CLASHING_NAMES, DOCUMENT_COLUMNS, bag, prose
+from tests.support import physical_plan
 
 SMALLEST, GREATEST = -(2**63), 2**63 - 1
 ODD_IDS_KEPT = {
@@ -33,9 +38,29 @@ def test_each_decision_reaches_the_next_stage(spark, tmp_path):
     redacted = corpus_pipeline.redact_secrets(spark, docs, str(tmp_path))
     assert bag(redacted) == Counter([*rows[:-1], (23, "Kato [REDACTED] ri", "xa", "web", 18)])
     packed = corpus_pipeline.pack_sequences(spark, redacted, str(tmp_path))
-    whole_run = corpus_pipeline.run(spark, str(tmp_path))
+    whole_run = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
     assert bag(whole_run, "doc_id", "ids_crc32") == bag(packed, "doc_id", "ids_crc32")
 
+    sequences = read_table(spark, tmp_path / "out", "sequences").select("sequence_id", "ids")
+    ids = dict(sequences.collect())
+    for row in whole_run.collect():
+        assert crc32(ids[row.sequence_id][4 * row.offset :][: 4 * row.length]) == row.ids_crc32
+
+
+def test_random_letters_go_and_the_sample_texts_stay(spark, sample_dir):
+    docs, draw = read_table(spark, sample_dir, "documents"), random.Random(0)
+    junk = ["".join(draw.choices(ascii_lowercase + " " * 5, k=40 * n)) for n in range(2, 50)]
+    rows = spark.createDataFrame([(-1, text, None, None, None) for text in junk], DOCUMENT_COLUMNS)
+    kept = corpus_pipeline.keep_known_languages(spark, docs.union(rows), sample_dir)
+    assert bag(kept, "doc_id") == bag(docs, "doc_id")
+
+
+def test_only_marked_rows_reach_the_shuffle_that_drops_copies(documents):
+    kept = corpus_pipeline.remove_exact_copies(None, documents(["a", "a", "b"]), "")
+    unmarked, marked = physical_plan(kept).split("FileScan")[0], physical_plan(kept)
+    assert "LeftAnti" in unmarked and "hashpartitioning(doc_id" not in unmarked
+    assert "LeftSemi" in marked.partition("hashpartitioning(doc_id")[2]
+
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[:-1])
 def test_a_stage_keeps_the_columns_of_odd_rows(spark, odd_documents, name, stage):
