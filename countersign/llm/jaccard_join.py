@@ -12,24 +12,22 @@ Candidate pairs never leave a task, and nothing but Bloom filters of fixed size
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from fractions import Fraction
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from countersign.llm.shingle_sets import PrefixFilter, first_reachable, shingle_set
-from countersign.llm.shipping import shipped
-from countersign.operators.graphs import connected_components
+from countersign.llm.cells import CellSearch, with_class
+from countersign.llm.shingle_sets import PrefixFilter, shingle_set
 from countersign.operators.joins import join_summary, prefilter
 from countersign.sources.scratch import materialize, materialized
 
+# To settle sets, so many times more of their tokens are counted than a prefix holds.
+_COUNTED_MARGIN = Fraction(7, 4)
 # Tokens in so few sets are all equally rare, and go by their hashes.
 _RARE = 2
-# One in so many sets of a block also visits the next, to join the classes found in both.
-_ENVOYS = 16
+# Near copies link densely, so blocks of an eighth of the size are enough to unite them.
+_FIRST_SPLIT = 8
 
 
 class JaccardJoin:
@@ -54,44 +52,37 @@ class JaccardJoin:
     ):
         if not 0 < percent <= 100 or orders < 1:
             raise ValueError("The join needs a percentage from 1 to 100 and at least one order.")
-        self._filter = PrefixFilter(Fraction(percent, 100), orders)
-        self._spare_tokens = F.expr(f"size * {100 - percent} DIV 100")
-        share = F.greatest(F.col("size") / block_tokens, F.lit(1 / block_sets))
-        self._block_share = F.least(share, F.lit(0.5)).cast("decimal(10, 9)")
+        prefix_filter = PrefixFilter(Fraction(percent, 100), orders)
+        spare_tokens = F.expr(f"size * {100 - percent} DIV 100").cast("int")
 
         docs = docs.select("doc_id", "text")
-        counted_share = min(Fraction(7, 4) * (1 - self._filter.threshold), Fraction(1))
+        counted_share = min(_COUNTED_MARGIN * (1 - prefix_filter.threshold), Fraction(1))
         outlines = _described(docs, shingle_set("text", shingle_words, counted_share))
         numbered = outlines.withColumn("row", F.monotonically_increasing_id())
         with materialized(numbered, docs.sparkSession) as rows:
             self._rows = materialize(rows.select("doc_id", "digest"))
             self._sets = materialize(_distinct_sets(rows))
 
-        unsettled = self._sets.where((F.col("size") > 0) & (F.col("own") <= self._spare_tokens))
+        unsettled = self._sets.where((F.col("size") > 0) & (F.col("own") <= spare_tokens))
         needed = prefilter(docs, unsettled.selectExpr("first_id AS doc_id"), "doc_id")
         reread = _described(needed, shingle_set("text", shingle_words)).dropDuplicates(["digest"])
-        whole = reread.join(unsettled.select("digest", "set_id"), "digest")
-        self._ordered = _rarest_first(materialize(whole.select("set_id", "size", "tokens")))
-        self._visits = materialize(self._meetings())
+        whole = reread.join(unsettled.select("digest", "id"), "digest")
+        ordered = _rarest_first(materialize(whole.select("id", "size", "tokens")))
+        self._search = CellSearch(
+            ordered.selectExpr("id", "tokens AS content"),
+            materialize(_visits(ordered, spare_tokens + 1)),
+            prefix_filter.links,
+            block_sets,
+            block_tokens,
+            _FIRST_SPLIT,
+        )
 
     def classes(self) -> DataFrame:
         """Per row: ``doc_id``, ``n_shingles`` and the smallest id it reaches, ``component_id``.
 
         A repeated row is repeated in the result. A null id names a class only if it has no other.
-        Blocks are first searched one by one, which unites a crowd of near copies in linear time.
-        Only the sets outside the largest class of a place then meet all of its other blocks.
         """
-        sized = self._visits.groupBy("place").agg(self._blocks(F.lit(True)).alias("blocks"))
-        visits = join_summary(self._visits, sized, ["place"], "inner")
-        edges = self._forest(_single_blocks(visits.withColumn("class_id", F.col("set_id"))))
-        groups = connected_components(edges)
-
-        crowded = _with_class(visits.where(F.col("blocks") > 1).drop("blocks"), groups)
-        further = self._forest(self._block_pairs(_with_majority(materialize(crowded))))
-        if not further.isEmpty():
-            groups = connected_components(edges.union(further))
-
-        sets = materialize(_with_class(self._sets, groups))
+        sets = materialize(with_class(self._sets, self._search.classes()))
         names = sets.groupBy("class_id").agg(F.min("first_id").alias("name"))
         named = join_summary(sets, names, ["class_id"], "inner").select("digest", "size", "name")
         return self._rows.join(named, "digest").selectExpr(
@@ -109,140 +100,50 @@ class JaccardJoin:
         ``src`` and ``dst`` are each a ``first_id`` of the ``membership``. A crowd of near copies
         has very many links; ``classes`` does without listing them.
         """
-        prefix_filter = self._filter
-
-        def listed(cell: pa.Table) -> pa.Table:
-            left, right, shared, either = _search(prefix_filter, cell)
-            ids = cell["set_id"].to_numpy()
-            src, dst = np.sort([ids[left], ids[right]], axis=0)
-            return pa.table({"src": src, "dst": dst, "shared": shared, "either": either})
-
-        alone = self._visits.withColumns({"class_id": F.col("set_id"), "united": F.lit(False)})
-        columns = "src bigint, dst bigint, shared bigint, either bigint"
-        found = self._in_cells(self._block_pairs(alone), listed, columns)
+        found = self._search.links("shared", "either")
         for end in ("src", "dst"):
-            found = found.join(self._sets.selectExpr(f"set_id AS {end}", "first_id"), end)
+            found = found.join(self._sets.selectExpr(f"id AS {end}", "first_id"), end)
             found = found.drop(end).withColumnRenamed("first_id", end)
         return found.select("src", "dst", "shared", "either")
 
-    def _meetings(self) -> DataFrame:
-        """Each set with each of its places. A token's place is named after its most typical holder.
-
-        Near copies agree on that holder for nearly all tokens, so they meet once, not once a token.
-        """
-        prefix = F.explode(F.slice("tokens", 1, self._spare_tokens.cast("int") + 1))
-        postings = self._ordered.select("set_id", "size", "oddness", prefix.alias("token"))
-        host = F.min_by("set_id", F.struct("oddness", "set_id")).alias("place")
-        places = postings.groupBy("token").agg(host, F.count("*").alias("holders"))
-        sent = join_summary(postings, places.where(F.col("holders") > 1), ["token"], "inner")
-        return sent.select("place", "set_id", "size").distinct()
-
-    def _blocks(self, counted: Column) -> Column:
-        """Aggregate: the blocks that these sets fill."""
-        return F.zeroifnull(F.ceil(F.sum(F.when(counted, self._block_share)))).cast("int")
-
-    def _block_pairs(self, visits: DataFrame) -> DataFrame:
-        """Cells for all pairs of a place's blocks, but none for two blocks of ``united`` sets."""
-        united, block = F.col("united"), F.col("block")
-        apart, together = F.col("apart"), F.col("together")
-        sized = visits.groupBy("place").agg(
-            self._blocks(~united).alias("apart"), self._blocks(united).alias("together")
-        )
-        own = F.when(united, apart + _lot(together)).otherwise(_lot(apart))
-        partners = F.sequence(F.lit(0), F.when(united, apart).otherwise(apart + together) - 1)
-        return (
-            join_summary(visits, sized.where(apart > 0), ["place"], "inner")
-            .withColumn("block", own)
-            .withColumn("cells", F.transform(partners, lambda other: _cell(block, other)))
-        )
-
-    def _forest(self, visits: DataFrame) -> DataFrame:
-        """Edges that connect whatever the links in these cells connect: fewer than the visits."""
-        prefix_filter = self._filter
-
-        def spanned(cell: pa.Table) -> pa.Table:
-            left, right, *_ = _search(prefix_filter, cell)
-            classes, number = np.unique(cell["class_id"].to_numpy(), return_inverse=True)
-            roots = classes[first_reachable(len(classes), number[left], number[right])]
-            return pa.table({"src": classes[roots != classes], "dst": roots[roots != classes]})
-
-        return materialize(self._in_cells(visits, spanned, "src bigint, dst bigint"))
-
-    def _in_cells(self, visits: DataFrame, search: Callable, columns: str) -> DataFrame:
-        routes = visits.select("place", "set_id", "class_id", "block", "cells")
-        loaded = routes.join(self._ordered.select("set_id", "tokens"), "set_id")
-        dealt = loaded.withColumn("cell", F.explode("cells")).drop("cells")
-        # A stated width keeps Spark from merging cells that are small in bytes but long in work.
-        width = int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        cells = dealt.repartition(width, "place", "cell").groupBy("place", "cell")
-        return cells.applyInArrow(shipped(search), columns).distinct()
-
 
 def _described(docs: DataFrame, description: Column) -> DataFrame:
     return docs.select("doc_id", description.alias("set")).select("doc_id", "set.*")
 
 
 def _distinct_sets(rows: DataFrame) -> DataFrame:
-    """Each set with its ``set_id``, ``first_id`` and how many listed tokens are its ``own``.
+    """Each set with its ``id``, ``first_id`` and how many listed tokens are its ``own``.
 
     A token is a set's own if it first occurs in the set's first row, and as often as the set does.
     """
-    first_and_count = F.min("row").alias("set_id"), F.count("*").alias("copies")
+    first_and_count = F.min("row").alias("id"), F.count("*").alias("copies")
     sets = rows.groupBy("digest", "size").agg(*first_and_count, F.min("doc_id").alias("first_id"))
     tokens = rows.select("row", F.explode("tokens")).groupBy("col").agg(*first_and_count)
-    own = tokens.groupBy("set_id", "copies").agg(F.count("*").alias("own"))
-    return sets.join(own, ["set_id", "copies"], "left").fillna(0, ["own"])
+    own = tokens.groupBy("id", "copies").agg(F.count("*").alias("own"))
+    return sets.join(own, ["id", "copies"], "left").fillna(0, ["own"])
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
     """Order each set's tokens by how many sets hold them, and add the share of rare ones."""
-    postings = sets.select("set_id", F.explode("tokens").alias("token"))
+    postings = sets.select("id", F.explode("tokens").alias("token"))
     frequent = materialize(postings.groupBy("token").count().where(F.col("count") > _RARE))
     held = prefilter(postings, frequent, "token").join(frequent, "token")
     in_order = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
-    listed = sets.join(held.groupBy("set_id").agg(in_order.alias("common")), "set_id", "left")
+    listed = sets.join(held.groupBy("id").agg(in_order.alias("common")), "id", "left")
     common = F.coalesce("common", F.array().cast("array<bigint>"))
     tokens = F.concat(F.array_except("tokens", common), common).alias("tokens")
     oddness = (1 - F.size(common) / F.col("size")).alias("oddness")
-    return materialize(listed.select("set_id", "size", tokens, oddness))
-
-
-def _single_blocks(visits: DataFrame) -> DataFrame:
-    """One cell per block of a place, which the place's own set and some envoys visit too."""
-    blocks, own = F.col("blocks"), _lot(F.col("blocks"))
-    is_envoy = (blocks > 1) & (F.hash("set_id") % _ENVOYS == 0)
-    cells = (
-        F.when(F.col("set_id") == F.col("place"), F.sequence(F.lit(0), blocks - 1))
-        .when(is_envoy, F.array(own, (own + 1) % blocks))
-        .otherwise(F.array(own))
-    )
-    return visits.withColumns({"block": F.lit(0), "cells": cells})
-
-
-def _with_class(sets: DataFrame, groups: DataFrame) -> DataFrame:
-    grouped = sets.join(groups.selectExpr("node AS set_id", "group_id"), "set_id", "left")
-    return grouped.withColumn("class_id", F.coalesce("group_id", "set_id")).drop("group_id")
+    return materialize(listed.select("id", "size", tokens, oddness))
 
 
-def _with_majority(visits: DataFrame) -> DataFrame:
-    """Add whether each set is ``united`` with the largest class of its place."""
-    sizes = visits.groupBy("place", "class_id").count()
-    largest = sizes.groupBy("place").agg(F.max(F.struct("count", "class_id")).alias("largest"))
-    united = F.col("class_id") == F.col("largest.class_id")
-    return join_summary(visits, largest, ["place"], "inner").withColumn("united", united)
+def _visits(sets: DataFrame, prefix_length: Column) -> DataFrame:
+    """Each set with each of its places. A token's place is named after its most typical holder.
 
-
-def _search(prefix_filter: PrefixFilter, cell: pa.Table) -> tuple[np.ndarray, ...]:
-    """The links between classes: across the two blocks of a cell, or within its only one."""
-    block, classes = cell["block"].to_numpy(), cell["class_id"].to_numpy()
-    side = block if block.min() < block.max() else np.arange(len(block))
-    wanted = (side[:, None] < side) & (classes[:, None] != classes)
-    return prefix_filter.links(cell["tokens"].combine_chunks(), wanted)
-
-
-def _lot(blocks: Column) -> Column:
-    return F.pmod(F.hash("place", "set_id"), blocks)
-
-
-def _cell(block: Column, other: Column) -> Column:
-    return F.shiftleft(F.least(block, other).cast("bigint"), 32) + F.greatest(block, other)
+    Near copies agree on that holder for nearly all tokens, so they meet once, not once a token.
+    """
+    prefix = F.explode(F.slice("tokens", 1, prefix_length))
+    postings = sets.select("id", "size", "oddness", prefix.alias("token"))
+    host = F.min_by("id", F.struct("oddness", "id")).alias("place")
+    places = postings.groupBy("token").agg(host, F.count("*").alias("holders"))
+    sent = join_summary(postings, places.where(F.col("holders") > 1), ["token"], "inner")
+    return sent.select("place", "id", "size").distinct()

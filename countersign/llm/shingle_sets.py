@@ -30,7 +30,7 @@ _WORDS_AT_ONCE = 1 << 18
 
 
 def shingle_set(text: Column | str, shingle_words: int, share: Fraction = Fraction(1)) -> Column:
-    """A text's distinct shingles: their number ``size``, a 128-bit ``digest``, and their ``tokens``.
+    """A text's distinct shingles: their number ``size``, a 128-bit ``digest``, and ``tokens``.
 
     A token is a shingle's 64-bit hash. Only those in the lowest ``share`` of all hashes are listed.
     Fewer words than a shingle has are one shingle; no words, or null, are the empty set.
@@ -75,7 +75,7 @@ class PrefixFilter:
         return np.unpackbits(everywhere, axis=1, count=len(counts), bitorder="little").view(bool)
 
     def links(self, sets: pa.ListArray, wanted: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Of the pairs that a matrix marks, the linked ones: two indexes, intersection and union."""
+        """The linked ones of the pairs that a matrix marks: indexes, intersection and union."""
         left, right = np.nonzero(wanted & self.candidates(sets))
         shared, counts = _intersections(sets, left, right), sizes(sets)
         either = counts[left] + counts[right] - shared
@@ -83,18 +83,6 @@ class PrefixFilter:
         return left[linked], right[linked], shared[linked], either[linked]
 
 
-def first_reachable(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each of ``count`` nodes, the smallest one that these edges lead to."""
-    roots = np.arange(count)
-    while len(left):
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
-        apart = roots[left] != roots[right]
-        left, right = roots[left[apart]], roots[right[apart]]
-    return roots
-
-
 def _distinct_shingles(words: Words, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The ascending tokens of all texts, and how many each has."""
     spellings = words.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)

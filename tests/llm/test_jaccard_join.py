@@ -8,6 +8,7 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
+from countersign.llm.cells import CellSearch
 from countersign.llm.jaccard_join import JaccardJoin
 from countersign.llm.jobs import similar_documents
 from countersign.llm.shingle_sets import PrefixFilter
@@ -56,7 +57,7 @@ def families() -> list[str]:
     return texts
 
 
-@pytest.mark.parametrize(("size", "percent", "block_sets"), [(4, 85, 8), (5, 80, 1024), (1, 50, 32)])
+@pytest.mark.parametrize(("size", "percent", "block_sets"), [(4, 85, 8), (5, 80, 512), (1, 50, 32)])
 def test_classes_and_links_equal_brute_force(documents, many_partitions, size, percent, block_sets):
     texts = dict(enumerate(families()))
     join = JaccardJoin(documents(texts.values()), size, percent, block_sets=block_sets)
@@ -85,13 +86,13 @@ def test_each_further_order_removes_candidates_but_no_link():
 
 
 def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(documents, monkeypatch):
-    in_cells, visits = JaccardJoin._in_cells, []
+    in_cells, visits = CellSearch._in_cells, []
 
     def counting(join, routed, *arguments):
         visits.append(routed.selectExpr("explode(cells)").count())
         return in_cells(join, routed, *arguments)
 
-    monkeypatch.setattr(JaccardJoin, "_in_cells", counting)
+    monkeypatch.setattr(CellSearch, "_in_cells", counting)
     texts = [f"{prose(1, 200)} copy {number}" for number in range(3000)]
     classes = JaccardJoin(documents(texts), block_sets=64).classes()
     assert bag(classes, "component_id") == {(0,): 3000} and sum(visits) < 2 * len(texts)
