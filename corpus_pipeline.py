@@ -19,11 +19,20 @@ from countersign.llm.jobs import packing_plan, training_sequences
 from countersign.llm.language import LanguageProfiles
 from countersign.llm.secret_scan import SecretScanner, corpus_samples
 from countersign.llm.simhash import drop_near_copies
+from countersign.session import set_defaults
 from countersign.sources.scratch import materialize, materialized
 
 # Prose in an alphabet scores 0.6 or more against its language's profile, random letters about 0.3.
 MIN_LANGUAGE_SCORE = 0.4
 
+# Spark's usual batches hold tens of megabytes of text, several times over outside the heap and in
+# Python, and idle workers keep that memory through the following stages. The stages that use Python
+# make these settings unless the session has its own.
+_SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+}
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that resemble no language that ``lang`` names anywhere in the corpus.
@@ -31,6 +40,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Null, empty and letterless texts go, and so do random letters. A row's own ``lang`` and id, null
     or not, play no part in its fate, and repeated rows fare alike.
     """
+    set_defaults(spark, _SMALL_BATCHES)
     return LanguageProfiles.fit(docs).keep_identified(docs, MIN_LANGUAGE_SCORE)
 
 
@@ -47,6 +57,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Null and empty texts are one group. Repeated rows and null ids fare as among exact copies.
     """
+    set_defaults(spark, _SMALL_BATCHES)
     return drop_near_copies(docs, shingle_words=3, max_distance=2)
 
 
@@ -71,6 +82,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A repeated row is placed each time. Pieces of equal length go by a hash of id and checksum.
     """
+    set_defaults(spark, _SMALL_BATCHES)
     return packing_plan(docs)
 
 
