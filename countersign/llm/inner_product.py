@@ -33,6 +33,7 @@ from countersign.sources.scratch import materialize
 
 _FIRST_WAVE = 4096
 _WAVE_GROWTH = 8
+_QUERIES_PER_KEY = 64
 # The leading coordinates hold this share of the squared singular values.
 _LEADING_ENERGY = 0.9
 # Bounds are widened by this share of the lengths' product, far more than rounding can take away.
@@ -54,17 +55,23 @@ def top_inner_products(
     elements = [table.schema["vector"].dataType.elementType for table in (queries, vectors)]
     number = "bigint" if all(isinstance(kind, IntegralType) for kind in elements) else "double"
     queries = materialize(_usable(queries, number))
-    askers = materialize(queries.groupBy("vector", "norm").agg(F.min("vec_id").alias("vec_id")))
+    first_and_count = F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")
+    askers = materialize(queries.groupBy("vector", "norm").agg(*first_and_count))
     # One hit to spare, since each query may have to pass over its own id.
     contenders = _first_copies(_usable(vectors, number), k + 1)
-    answers = _search_in_waves(askers, contenders, k + 1, number, block_rows)
-    names = askers.selectExpr("vector", "vec_id AS asker_id")
-    hits = (
-        join_summary(queries, names, ["vector"], "inner")
-        .selectExpr("vec_id AS query_id", "asker_id")
-        .join(answers.withColumnRenamed("query_id", "asker_id"), "asker_id")
-    )
-    return _best(hits.where("query_id != vec_id"), k)
+    answers = _search_in_waves(askers.drop("copies"), contenders, k + 1, number, block_rows)
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "vec_id", "score"))).alias("hits")
+    lists = answers.groupBy(F.col("query_id").alias("vec_id")).agg(in_order)
+
+    # Equal queries fetch their shared answer under as many salts as keep each key small.
+    spread = askers.selectExpr("vector", f"copies DIV {_QUERIES_PER_KEY} AS last_salt", "vec_id")
+    each_salt = F.explode(F.sequence(F.lit(0), F.col("last_salt"))).alias("salt")
+    offered = spread.join(lists, "vec_id").select("vec_id", each_salt, "hits")
+    asking = join_summary(queries.selectExpr("vec_id query_id", "vector"), spread, ["vector"])
+    salted = asking.selectExpr("query_id", "vec_id", "pmod(hash(query_id), last_salt + 1) AS salt")
+    others = F.slice(F.filter("hits", lambda hit: hit["vec_id"] != F.col("query_id")), 1, k)
+    hits = salted.join(offered, ["vec_id", "salt"]).select("query_id", F.posexplode(others))
+    return hits.selectExpr("query_id", "pos + 1 AS rank", "col.vec_id", "col.score")
 
 
 def _search_in_waves(
