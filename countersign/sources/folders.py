@@ -7,6 +7,7 @@ import re
 from collections.abc import Sequence
 from contextlib import closing
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 # By default a stream ignores a file whose time stamp is a week older than the newest it has seen.
@@ -69,7 +70,12 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def list_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted; none if its folder does not exist."""
-    return sorted(status.getPath().toString() for status in _matches(spark, pattern))
+    if not (statuses := _matches(spark, pattern)):
+        return []
+    # Joined in the JVM, the paths cross into Python in one call instead of three each.
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    joined = _java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return sorted(joined.split("\0"))
 
 
 def any_path(spark: SparkSession, pattern: str) -> bool:
@@ -79,10 +85,14 @@ def any_path(spark: SparkSession, pattern: str) -> bool:
 
 def locate(spark: SparkSession, path: str) -> tuple:
     """Hadoop's file system for a path, and its own form of that path."""
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    located = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def _java_class(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, name)
+
+
 def _matches(spark: SparkSession, pattern: str) -> Sequence:
     file_system, path = locate(spark, pattern)
     return file_system.globStatus(path) or []

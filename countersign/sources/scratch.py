@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +51,15 @@ def materialized(df: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
         file_system.delete(own_folder, True)
 
 
+def gather(spark: SparkSession, parts: Iterable[DataFrame]) -> DataFrame | None:
+    """Write parts to one working table as they come; None if there is none."""
+    folder, schema = scratch_folder(spark, "table"), None
+    for part in parts:
+        part.write.mode("append").parquet(folder)
+        schema = part.schema
+    return schema and spark.read.schema(schema).parquet(literal_path(folder))
+
+
 def _written(df: DataFrame, spark: SparkSession, folder: str, **options: str) -> DataFrame:
     df.write.options(**options).parquet(folder)
     return spark.read.schema(df.schema).parquet(literal_path(folder))

@@ -7,8 +7,6 @@ underscore. A ``FileTree`` lists and reads them too, on any file system that Spa
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
-from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,17 +14,16 @@ from pyspark.sql import functions as F
 
 from countersign.operators.joins import possibly_among
 from countersign.sources.folders import ANY_FILE_AGE, any_path, literal_path, locate
+from countersign.sources.listing import list_files, pages
 from countersign.sources.records import FileFormat
-from countersign.sources.scratch import scratch_folder
+from countersign.sources.scratch import gather
 
 # The names that Spark leaves out, at any depth of a path.
 _HIDDEN = r"(^|/)(\.|_[^/=]*(/|\z))|\._COPYING_(/|\z)"
 # Spark tells a file's compression by its extension, if it has one.
 _EXTENSION = re.compile(r"(?<=[^/])\.[A-Za-z0-9]+\Z|\Z")
-# The session's own process holds this many names at a time, and mounts this many hidden files.
-_NAMES_AT_ONCE = 100_000
+# The session's own process mounts this many hidden files at a time.
 _MOUNTS_AT_ONCE = 1_000
-_LISTED = pa.schema({"path": pa.string(), "size": pa.int64()})
 
 
 class FileTree:
@@ -39,14 +36,11 @@ class FileTree:
     def __init__(self, spark: SparkSession, root: str, entries: str = "*"):
         self.spark = spark
         self._pattern = f"{literal_path(root)}/{entries}"
-        self._file_system, located = locate(spark, str(root))
-        self._root = self._file_system.makeQualified(located)
+        file_system, located = locate(spark, str(root))
+        self._root = file_system.makeQualified(located)
 
-        pages = _pages(self._walk(), _NAMES_AT_ONCE)
-        frames = (spark.createDataFrame(pa.Table.from_pylist(page, _LISTED)) for page in pages)
-        listed = _gathered(spark, frames)
         names = F.split("path", "/")
-        self.files = (listed or spark.createDataFrame(_LISTED.empty_table())).withColumns(
+        self.files = list_files(spark, root, entries).withColumns(
             {
                 "folder": F.when(F.size(names) > 1, names[0]),
                 "file_name": F.element_at(names, -1),
@@ -63,8 +57,8 @@ class FileTree:
         rows = rows.join(visible, "path", "semi").select(rows.columns)
 
         names = chosen.where("hidden").select("path").toLocalIterator()
-        pages = _pages((path for (path,) in names), _MOUNTS_AT_ONCE)
-        hidden = _gathered(self.spark, (self._read_mounted(page, file_format) for page in pages))
+        mounts = pages((path for (path,) in names), _MOUNTS_AT_ONCE)
+        hidden = gather(self.spark, (self._read_mounted(page, file_format) for page in mounts))
         return file_format.finish(rows.unionByName(hidden) if hidden else rows)
 
     def read_visible(self, file_format: FileFormat) -> DataFrame:
@@ -82,18 +76,6 @@ class FileTree:
         rows = reader.load([self._pattern] if any_path(self.spark, self._pattern) else [])
         return rows.withColumn("path", self._own_path())
 
-    def _walk(self) -> Iterator[dict]:
-        def below(statuses: Iterable, prefix: str) -> Iterator[dict]:
-            for status in statuses:
-                located = status.getPath()
-                path = prefix + located.getName()
-                if status.isDirectory():
-                    yield from below(self._file_system.listStatus(located), f"{path}/")
-                else:
-                    yield {"path": path, "size": status.getLen()}
-
-        return below(self._file_system.globStatus(locate(self.spark, self._pattern)[1]) or [], "")
-
     def _own_path(self) -> Column:
         above = f"^[^/]*(//[^/]*)?(/[^/]+){{{self._root.depth()}}}/"
         escaped = F.regexp_replace("_metadata.file_path", above, "")
@@ -112,17 +94,3 @@ class FileTree:
         numbered = pa.table({"_mount": range(len(paths)), "path": paths})
         named = F.broadcast(self.spark.createDataFrame(numbered))
         return rows.withColumn("_mount", number).join(named, "_mount").drop("_mount")
-
-
-def _pages(items: Iterator, size: int) -> Iterator[list]:
-    while page := list(islice(items, size)):
-        yield page
-
-
-def _gathered(spark: SparkSession, pages: Iterable[DataFrame]) -> DataFrame | None:
-    """Write pages to one scratch table as they come; None if there is none."""
-    folder, schema = scratch_folder(spark, "table"), None
-    for page in pages:
-        page.write.mode("append").parquet(folder)
-        schema = page.schema
-    return schema and spark.read.schema(schema).parquet(literal_path(folder))

@@ -9,7 +9,7 @@ import pytest
 from countersign.plans.deployment.intake import take_in_tree
 from countersign.plans.deployment.rollout import deploy_folders
 from countersign.schemas import BATCH_ROW
-from countersign.sources import trees
+from countersign.sources import listing, trees
 from countersign.sources.inputs import Inputs
 from countersign.sources.records import FileFormat
 from countersign.sources.trees import FileTree
@@ -43,8 +43,10 @@ def plant(tmp_path):
     return add
 
 
-def test_a_tree_lists_and_reads_nested_empty_and_hidden_files(spark, plant, monkeypatch):
-    monkeypatch.setattr(trees, "_NAMES_AT_ONCE", 3)
+@pytest.mark.parametrize("few_files", [100, 1], ids=["by the session", "by executors"])
+def test_a_tree_lists_and_reads_nested_empty_and_hidden_files(spark, plant, monkeypatch, few_files):
+    monkeypatch.setattr(listing, "_FEW_FILES", few_files)
+    monkeypatch.setattr(listing, "_NAMES_AT_ONCE", 3)
     monkeypatch.setattr(trees, "_MOUNTS_AT_ONCE", 2)
     hidden = [".top", "_v/a", "v/.held", "v/_tmp/deep/b+ é", "v/c._COPYING_"]
     visible = ["loose", "v/1-a", "v/_k=1/part-0", "v/x/y/z"]
@@ -61,6 +63,23 @@ def test_a_tree_lists_and_reads_nested_empty_and_hidden_files(spark, plant, monk
     assert rows_of(rows, "first_name", "path") == sorted((p, p) for p in files if p != "v/empty")
 
 
+def test_executors_list_what_hadoop_lists_and_share_a_crowded_folder(spark, plant, monkeypatch):
+    files = {f"v1/{number}-a": b"x" * (number % 3) for number in range(400)}
+    files |= dict.fromkeys(["v2/a/b/c", "v2/.1-a.crc", "v2/.crc", "v2/a.crc", "v3", "w/a"], b"xy")
+    root = plant(files)
+    Path(root, "v2/nothing").mkdir()
+    Path(root, "v2/linked").symlink_to(Path(root, "w"))
+    Path(root, "v2/broken").symlink_to(Path(root, "absent"))
+    walked = rows_of(listing.list_files(spark, root, "v*"))
+    assert len(walked) == 404 and ("v2/linked/a", 2) in walked
+
+    monkeypatch.setattr(listing, "_FEW_FILES", 10)
+    listed = listing.list_files(spark, root, "v*")
+    assert rows_of(listed) == walked
+    by_task = listed.selectExpr("input_file_name() AS part").groupBy("part").count()
+    assert max(count for _, count in by_task.collect()) < len(walked) / 4
+
+
 def test_only_the_chosen_files_are_opened(spark, plant):
     tree = FileTree(spark, plant({"v/1-a": ["a,b,c"], "v/2.gz": UNREADABLE, "v/.3.gz": UNREADABLE}))
     rows = tree.read(tree.files.where("file_name = '1-a'"), FileFormat("csv", BATCH_ROW.struct))
