@@ -17,7 +17,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, DecimalType, IntegralType
 
 from countersign.operators import changes, constraints
 from countersign.operators.joins import prefilter
@@ -285,9 +285,20 @@ class StoredTable:
         return amended
 
     def _finished(self) -> list[Write]:
-        markers = list_paths(self.spark, f"{literal_path(self.path)}/[0-9]*/{writes.MARKER}")
-        found = (Write(self.spark, marker.rpartition("/")[0]) for marker in markers)
-        return [self._writes.setdefault(write.number, write) for write in found]
+        """Writes finish in order, so no folder before the newest known one is looked into again."""
+        known = dict(self._writes)
+        newest = max(known, default=0)
+        markers = list_paths(self.spark, f"{self._folders_from(newest)}/{writes.MARKER}")
+        found = [Write(self.spark, marker.rpartition("/")[0]) for marker in markers]
+        if known and newest not in (write.number for write in found):
+            # Somebody has taken back a write or the whole table.
+            self._writes.clear()
+            return self._finished()
+        known |= {write.number: self._writes.setdefault(write.number, write) for write in found}
+        return [known[number] for number in sorted(known)]
+
+    def _folders_from(self, number: int) -> str:
+        return f"{literal_path(self.path)}/{writes.numbered_from(number)}"
 
     def _current(self) -> list[Write]:
         finished = self._finished()
@@ -307,10 +318,12 @@ class StoredTable:
         return wrote
 
     def _write(self, rows: DataFrame, kind: str, label: str | None, **options) -> bool:
-        is_new = not self.has(label)
+        finished = self._finished()
+        is_new = all(write.label != label for write in finished)
         if is_new:
             # Unfinished folders keep their numbers, so a retry never meets the files of a stop.
-            started = list_paths(self.spark, f"{literal_path(self.path)}/[0-9]*")
+            newest = finished[-1].number if finished else 0
+            started = list_paths(self.spark, self._folders_from(newest))
             number = Write(self.spark, started[-1]).number + 1 if started else 1
             write = Write(self.spark, f"{self.path}/{number:09d}.{kind}.{label or 'rows'}")
             self._fill(write, rows, **options)
@@ -330,7 +343,7 @@ class StoredTable:
         keep_overlong: bool = False,
         in_place: bool = False,
     ) -> None:
-        """Write the rows, and observe their nulls, lengths and last key as they pass."""
+        """Write the rows, and observe their nulls, lengths and range of keys as they pass."""
         definition = self.definition()
         layout, sequence = definition.layout, definition.sequence
         rules = (definition.constraints or _NO_RULES).concerning(checked)
@@ -338,6 +351,9 @@ class StoredTable:
         figures = constraints.violation_counts(rules, stays)
         if sequence:
             figures.append(sequence.furthest(stays).alias("last_key"))
+        if write.kind != FULL and rules.key and _is_whole_number(rows, rules.key[0]):
+            extremes = F.array(F.min(rules.key[0]), F.max(rules.key[0]))
+            figures.append(extremes.alias("key_range"))
 
         rows, observation = layout.arrange(rows, in_place), Observation()
         writer = (rows.observe(observation, *figures) if figures else rows).write
@@ -349,20 +365,27 @@ class StoredTable:
         write.describe(rows.schema, definition, parts)
 
         if rules.key:
-            observed["repeated_keys"] = self._repeated_keys(write, rules.key)
+            key_range = observed.pop("key_range", None)
+            observed["repeated_keys"] = self._repeated_keys(write, rules.key, key_range)
         found = constraints.Violations.counted(rules, observed)
         if found.null_rows or found.repeated_keys or not keep_overlong:
             found.refuse(self.name)
         elif found:
             _log.warning("%s keeps %d rows against %s", self.name, found.long_rows, found.broken)
 
-    def _repeated_keys(self, write: Write, key: Sequence[str]) -> int:
-        """Of the stored keys only those that may equal a written one reach the shuffle."""
+    def _repeated_keys(self, write: Write, key: Sequence[str], key_range: Sequence | None) -> int:
+        """Of the stored keys only those that may equal a written one reach the shuffle.
+
+        Parquet skips the row groups outside the written range: all, if a sequence gave the keys.
+        """
         keyed = writes.scan([write])
         if write.kind == UPSERT and write.keys == list(key):
             keyed = keyed.where(~F.col(CHANGE)["removes"])
         elif write.kind != FULL and self.exists():
-            keyed = prefilter(writes.combine([*self._current(), write]), keyed, key[0])
+            left, first = writes.combine([*self._current(), write]), F.col(key[0])
+            if key_range:
+                left = left.where(first.between(*key_range) | first.isNull())
+            keyed = prefilter(left, keyed, key[0])
         return constraints.duplicate_keys(keyed, key).count()
 
 
@@ -390,6 +413,11 @@ def run_number(label: str) -> int:
     return int(label.rpartition("-")[2])
 
 
+def _is_whole_number(rows: DataFrame, column: str) -> bool:
+    kind = rows.schema[column].dataType
+    return isinstance(kind, IntegralType) or isinstance(kind, DecimalType) and kind.scale == 0
+
+
 def _near_keys(rows: DataFrame, key: str) -> Column:
     """A test that holds for the keys in ``rows``, and fails in the wide gaps between them."""
     extent = [F.min(key), F.max(key)]

@@ -76,6 +76,13 @@ class Write:
         return _described(self.spark.read.parquet(literal_path(self.path)).schema, Definition(), ())
 
 
+def numbered_from(number: int) -> str:
+    """A glob pattern for the names of the folders with this number or a greater one."""
+    digits = f"{number:09d}"
+    greater = (f"{digits[:at]}[{int(one) + 1}-9]" for at, one in enumerate(digits) if one != "9")
+    return f"{{{','.join([digits, *greater])}}}*"
+
+
 def scan(writes: Sequence[Write]) -> DataFrame:
     """The files of some writes, as they are."""
     last = writes[-1]

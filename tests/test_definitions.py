@@ -12,11 +12,14 @@ from countersign.plans.loading.maintenance import update_where
 from countersign.plans.loading.scripts import run_script
 from countersign.schemas import REVIEWS
 from countersign.session import sibling_session
+from countersign.sources import stored as stored_module
 from countersign.sources.checked import Append, Update
 from countersign.sources.definitions import Definition
+from countersign.sources.folders import list_paths
 from countersign.sources.inputs import Inputs
 from countersign.sources.layouts import Clustered, Layout, Partitioned
 from countersign.sources.stored import StoredTable
+from countersign.sources.writes import numbered_from
 from tests.rows import association
 from tests.support import at, files_in, physical_plan, rows_of
 
@@ -160,3 +163,56 @@ def test_a_scripts_counts_describe_the_whole_table_that_a_statement_would_leave(
         (3, 0, 0, 0, True, 2),
         (4, 0, 0, 0, True, 3),
     ]
+
+
+@pytest.mark.parametrize("schema", [TITLES, TITLES.widened()], ids=["bigint", "24 digits"])
+def test_a_checked_append_reads_no_stored_keys_outside_its_range(table, titles, schema):
+    def typed(*ids):
+        return titles(*((number, "a") for number in ids)).to(schema.struct).coalesce(1)
+
+    table().create_if_absent(typed(1, 2), Definition(schema))
+    table().append(typed(5, 7))
+    # Made-up damage: the first file keeps its footer, but its keys can no longer be read.
+    (first,) = Path(table().path).glob("*.full.*/*.parquet")
+    first.write_bytes(b"PAR1" + b"\xff" * 20 + first.read_bytes()[24:])
+    first.with_name(f".{first.name}.crc").unlink()
+
+    assert table().append(typed(6, 8))
+    with pytest.raises(RefusedWrite) as refusal:
+        table().append(typed(5, 8, 9, 9))
+    assert refusal.value.violations.repeated_keys == 3
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        table().append(typed(0, 3))
+
+
+@pytest.mark.parametrize("least", [0, 1, 9, 10, 199, 200, 10**9 - 1])
+def test_a_pattern_finds_the_folders_from_a_number_on(spark, tmp_path, least):
+    numbers = [1, 2, 9, 10, 11, 99, 198, 199, 200, 1000, 10**9 - 1]
+    for number in numbers:
+        (tmp_path / f"{number:09d}.append.rows").mkdir()
+    found = list_paths(spark, f"{tmp_path}/{numbered_from(least)}")
+    assert [int(Path(path).name[:9]) for path in found] == [n for n in numbers if n >= least]
+
+
+def test_a_write_does_not_look_into_the_folders_of_a_long_history(table, titles, monkeypatch):
+    kept_open, listed = table(), []
+    for number in range(6):
+        (kept_open if number % 2 else table()).append(titles((number, "a")), f"batch-{number}")
+
+    def recording(spark, pattern):
+        listed.append(list_paths(spark, pattern))
+        return listed[-1]
+
+    monkeypatch.setattr(stored_module, "list_paths", recording)
+    assert kept_open.append(titles((6, "a"))) and not kept_open.append(titles((0, "a")), "batch-0")
+    assert rows_of(kept_open.read(), "dsr_id") == [(number,) for number in range(7)]
+    assert max(map(len, listed)) == 1
+
+
+def test_an_open_table_forgets_a_write_that_has_lost_its_marker(table, titles):
+    kept_open = table()
+    kept_open.append(titles((1, "a")))
+    kept_open.append(titles((2, "b")), "second")
+    max(Path(kept_open.path).glob("*/_SUCCESS")).unlink()
+    assert kept_open.append(titles((2, "c")), "second")
+    assert rows_of(kept_open.read()) == rows_of(table().read()) == [(1, "a"), (2, "c")]
