@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,10 +34,20 @@ def signoff_report_refresh(
     """
     tables, folder = Inputs(spark, source), output_folder(spark, output_dir)
     stored = StoredReport(spark, folder)
-    _, reviews = run_together(
-        spark, lambda: stored.create_if_absent(tables), lambda: _merged_reviews(tables)
-    )
-    return stored.refresh(tables.replace(reviews=reviews))
+
+    def rebuild_changed() -> Rebuild | None:
+        return stored.rebuild(tables.replace(reviews=_merged_reviews(tables)))
+
+    return stored.take_in(stored.create_if_absent(tables, meanwhile=rebuild_changed))
+
+
+@dataclass(frozen=True)
+class Rebuild:
+    """The sources' ``changed`` keys, the ``reviews`` that they concern, and their new ``rows``."""
+
+    changed: DataFrame
+    reviews: DataFrame
+    rows: DataFrame
 
 
 class StoredReport:
@@ -45,64 +57,76 @@ class StoredReport:
         self.table = StoredTable(spark, folder, VIEW_NAME)
         self._digests = SourceDigests(StoredTable(spark, folder, f"{VIEW_NAME}_sources"))
 
-    def create_if_absent(self, tables: Inputs) -> None:
-        """Build the whole report, unless one is stored."""
+    def create_if_absent(
+        self, tables: Inputs, meanwhile: Callable[[], Rebuild | None] = lambda: None
+    ) -> Rebuild | None:
+        """Build the whole report, unless one is stored.
+
+        A ``rebuild`` needs only the digests, so it can be made ``meanwhile``, and is returned.
+        """
+        if self.table.exists():
+            return meanwhile()
+        # Digests from a stopped run must not outlive a report that is built from other tables.
+        if were_left := self._digests.table.exists():
+            self._digests.record_all(tables)
 
         def build() -> None:
             rows = signoff_rows(tables).withColumn("model_id", F.col("model_id").cast(WIDE_ID))
             self.table.create_if_absent(rows, Definition(sequence=KeySequence("view_id")))
 
-        if self.table.exists():
-            return
-        if self._digests.table.exists():
-            # Digests from a stopped run must not outlive a report that is built from other tables.
-            self._digests.record_all(tables)
-            build()
-        else:
-            run_together(tables.spark, build, lambda: self._digests.record_all(tables))
+        def go_ahead() -> Rebuild | None:
+            if not were_left:
+                self._digests.record_all(tables)
+            return meanwhile()
+
+        _, rebuild = run_together(tables.spark, build, go_ahead)
+        return rebuild
 
     def refresh(self, tables: Inputs) -> DataFrame:
         """Rebuild the reviews that any change since the last refresh concerns; compare them."""
+        return self.take_in(self.rebuild(tables))
+
+    def rebuild(self, tables: Inputs) -> Rebuild | None:
+        """Work out the rows that a refresh would store; None if no source has changed."""
         if not self._digests.table.exists():
             shown = self.table.read().selectExpr("'reviews' AS role", "dsr_id AS key").distinct()
             self._digests.forget(shown)
         changed = self._digests.changed_keys(tables)
         if changed is None:
-            return compare_reports(*[self.table.read().limit(0)] * 2)
-        # Forget these digests first, so that after a stop the keys differ whatever they become.
-        _, stale = run_together(
-            tables.spark,
-            lambda: self._digests.forget(changed),
-            lambda: materialize(reviews_affected_by(changed, tables)),
-        )
-        differences = refresh_report(self.table, stale, tables)
-        self._digests.record(changed)
-        return differences
+            return None
 
+        def rebuilt() -> Rebuild:
+            reviews = materialize(reviews_affected_by(changed, tables))
+            narrowed = (tables[role].join(reviews, "dsr_id", "semi") for role in _BY_REVIEW)
+            kept = run_together(tables.spark, *(partial(materialize, df) for df in narrowed))
+            affected = tables.replace(**dict(zip(_BY_REVIEW, kept)))
+            return Rebuild(changed, reviews, materialize(signoff_rows(affected)))
 
-def refresh_report(report: StoredTable, ids: DataFrame, tables: Inputs) -> DataFrame:
-    """Rebuild the stored rows of these reviews only, and write those of the ones that differ.
-
-    Rebuilt rows get new ``view_id`` values from the table's sequence. The numbers stay unique
-    but leave gaps, since closing them would rewrite the whole report.
-    """
-
-    def of_these_reviews(df: DataFrame) -> DataFrame:
-        return df.join(ids, "dsr_id", "semi")
-
-    narrowing = (partial(materialize, of_these_reviews(tables[role])) for role in _BY_REVIEW)
-    affected = tables.replace(**dict(zip(_BY_REVIEW, run_together(tables.spark, *narrowing))))
-    stored, report = report.read(), report.with_sequence("view_id")
-    view_id = F.col("view_id") + (report.definition().sequence.next_key - 1)
-    rebuilt = materialize(signoff_rows(affected).withColumn("view_id", view_id))
-    differences = materialize(compare_reports(of_these_reviews(stored), rebuilt))
-    if not differences.isEmpty():
-        report.upsert(
-            rebuilt.join(differences, "dsr_id", "semi"),
-            ["dsr_id"],
-            removed=differences.where(F.col("rows_after") == 0),
-        )
-    return differences
+        # Forget these digests first, so that after a stop the keys differ whatever they become.
+        _, rebuild = run_together(tables.spark, lambda: self._digests.forget(changed), rebuilt)
+        return rebuild
+
+    def take_in(self, rebuild: Rebuild | None) -> DataFrame:
+        """Store the rebuilt rows of the reviews that differ, and return ``compare_reports``.
+
+        They get new ``view_id`` values from the table's sequence. The numbers stay unique but
+        leave gaps, since closing them would rewrite the whole report.
+        """
+        stored = self.table.read()
+        if rebuild is None:
+            return compare_reports(stored.limit(0), stored.limit(0))
+        old_rows = stored.join(rebuild.reviews, "dsr_id", "semi")
+        differences = materialize(compare_reports(old_rows, rebuild.rows))
+        if not differences.isEmpty():
+            report = self.table.with_sequence("view_id")
+            view_id = F.col("view_id") + (report.definition().sequence.next_key - 1)
+            report.upsert(
+                rebuild.rows.join(differences, "dsr_id", "semi").withColumn("view_id", view_id),
+                ["dsr_id"],
+                removed=differences.where(F.col("rows_after") == 0),
+            )
+        self._digests.record(rebuild.changed)
+        return differences
 
 
 def compare_reports(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -25,6 +25,9 @@ _STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
+# Spark describes a plan at length after each of its stages, even if no page or log will show it.
+_UNWATCHED_SETTINGS = {"spark.sql.ui.explainMode": "simple"}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -39,6 +42,9 @@ def build_session(
         builder = builder.master(master)
     spark = builder.getOrCreate()
     set_defaults(spark, SKEW_SETTINGS)
+    logs_events = spark.conf.get("spark.eventLog.enabled", "false").lower() == "true"
+    if spark.sparkContext.uiWebUrl is None and not logs_events:
+        set_defaults(spark, _UNWATCHED_SETTINGS)
     return spark
 
 
