@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from countersign.llm.batches import as_lists, offsets, ranges, readable, sizes, slices
 from countersign.llm.shipping import shipped
-from countersign.llm.words import Words
+from countersign.llm.words import Words, windows
 from countersign.operators.joins import prefilter
 from countersign.sources.scratch import materialize
 
@@ -31,7 +31,6 @@ from countersign.sources.scratch import materialize
 PIECE_BREAKS = ".,;:!?\n\v\f\r"
 
 _WALKS = "lang string, phrase string, length int, weight bigint"
-_SLICE_BYTES = 1 << 20
 # Paths are cut after so many edges, which bounds the size of a row.
 _PATH_EDGES = 256
 
@@ -41,7 +40,8 @@ class PhraseGraph:
     """The graph of each language, as ``walks`` of ``length`` words with a ``weight``.
 
     A walk of at least ``longest`` words is a path whose edges all have that weight. A shorter one
-    is a correction: so many pieces end with it.
+    is a correction: so many pieces end with it. A negative one takes back the false end of a
+    piece that went on in the next window of its text.
     """
 
     walks: DataFrame
@@ -49,12 +49,17 @@ class PhraseGraph:
 
     @classmethod
     def build(
-        cls, docs: DataFrame, lang: Column, longest: int = 3, breaks: str = PIECE_BREAKS
+        cls,
+        docs: DataFrame,
+        lang: Column,
+        longest: int = 3,
+        breaks: str = PIECE_BREAKS,
+        window_bytes: int = 1 << 20,
     ) -> PhraseGraph:
         """Read every whole ``text`` once. ``lang`` must not be null.
 
-        Words lie between ASCII white space and ``breaks``, and have A to Z lowered. A task holds a
-        megabyte of text at a time, or one longer text, at about 25 times its size.
+        Words lie between ASCII white space and ``breaks``, and have A to Z lowered. A task works on
+        ``window_bytes`` at a time, and takes a longer text in overlapping windows of that size.
         """
         if longest < 2:
             raise ValueError("An edge needs at least two words.")
@@ -62,9 +67,12 @@ class PhraseGraph:
         def compacted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 by_lang = pc.sort_indices(batch["lang"]).to_numpy()
-                for part in slices(sizes(batch["text"])[by_lang], _SLICE_BYTES):
+                for part in slices(sizes(batch["text"])[by_lang], window_bytes):
                     rows = batch.take(by_lang[part])
-                    yield _walks(Words.of(rows["text"], breaks), rows["lang"], longest)
+                    for window, seam in windows(rows["text"], window_bytes, longest - 1, breaks):
+                        yield _walks(Words.of(window, breaks), rows["lang"], longest)
+                        if seam is not None:
+                            yield _walks(Words.of(seam, breaks), rows["lang"], longest, sign=-1)
 
         texts = docs.select(lang.alias("lang"), readable("text").alias("text"))
         walks = texts.mapInArrow(shipped(compacted), _WALKS)
@@ -127,8 +135,8 @@ def _with_flow(counted: DataFrame, length: int, heavy: Column) -> DataFrame:
     )
 
 
-def _walks(words: Words, langs: pa.Array, longest: int) -> pa.RecordBatch:
-    """The compacted graph of some texts."""
+def _walks(words: Words, langs: pa.Array, longest: int, sign: int = 1) -> pa.RecordBatch:
+    """The compacted graph of some texts, to be added or taken away."""
     names = langs.dictionary_encode()
     lang = np.repeat(names.indices.to_numpy().astype(np.int64), words.per_text)
     left = np.repeat(offsets(words.per_piece)[1:], words.per_piece) - np.arange(len(lang))
@@ -154,7 +162,7 @@ def _walks(words: Words, langs: pa.Array, longest: int) -> pa.RecordBatch:
             "lang": names.dictionary.take(lang[starts]),
             "phrase": pc.binary_join(spelled, " "),
             "length": lengths.astype(np.int32),
-            "weight": weights[opening],
+            "weight": sign * weights[opening],
         }
     )
 

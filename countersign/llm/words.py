@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -45,6 +47,30 @@ class Words:
         )
 
 
+def windows(
+    texts: pa.Array, size: int, shared_words: int, breaks: str = ""
+) -> Iterator[tuple[pa.Array, pa.Array | None]]:
+    """Cut a lone text between its words into windows of about ``size`` bytes.
+
+    Each comes with its seam: its last ``shared_words`` words, with which the next one begins. The
+    last has None. Several texts, or a short one, are one window.
+    """
+    if len(texts) != 1 or sizes(texts)[0] <= size:
+        yield texts, None
+        return
+    gap = re.escape(_WHITE_SPACE + breaks.encode("ascii"))
+    next_seam = re.compile(b"[^%b]*((?:[%b]+[^%b]+){%d})" % (gap, gap, gap, shared_words))
+    text, start = memoryview(texts[0].as_buffer()), 0
+
+    def part(first: int, stop: int) -> pa.Array:
+        return pa.array([bytes(text[first:stop])], texts.type)
+
+    while start + size < len(text) and (seam := next_seam.match(text, start + size)):
+        yield part(start, seam.end()), part(*seam.span(1))
+        start = seam.start(1)
+    yield part(start, len(text)), None
+
+
 def _among(data: np.ndarray, wanted: bytes) -> np.ndarray:
     table = bytes(value in wanted for value in range(256))
     return np.frombuffer(data.tobytes().translate(table), bool)

@@ -97,3 +97,16 @@ def test_odd_rows_and_no_rows(odd_documents, no_documents):
 def test_the_job_returns_what_its_sql_states(spark, sample_dir):
     expected = stated_rows("top_collocations", sample_dir, "documents")
     assert expected and bag(top_collocations(spark, sample_dir)) == expected
+
+
+@pytest.mark.parametrize(("longest", "window_bytes"), [(2, 1), (3, 25), (4, 7)])
+def test_windows_of_any_size_give_the_counts_of_whole_texts(spark, longest, window_bytes):
+    rows = [*jumbled_rows()[:60], ("la " * 200, "xa"), ("x" * 300 + " " * 300, "xa")]
+    docs = spark.createDataFrame(rows, "text string, lang string").fillna("und", "lang")
+    graph = PhraseGraph.build(docs, F.col("lang"), longest, window_bytes=window_bytes)
+    counts, totals = phrase_counts(rows, longest), Counter()
+    expected = [(lang, " ".join(words), len(words), f) for (lang, words), f in counts.items()]
+    assert bag(graph.frequent_phrases(1)) == Counter(expected)
+    for lang, _, length, f in expected:
+        totals[lang] += f * (length == 1)
+    assert dict(graph.word_totals().collect()) == totals
