@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from countersign.llm.batches import owners, sizes
 from countersign.llm.shipping import shipped
 from countersign.operators.graphs import connected_components
 from countersign.operators.joins import join_summary
@@ -68,8 +69,31 @@ class CellSearch:
             ids = cell["id"].to_numpy()
             return pa.table([*np.sort([ids[left], ids[right]], axis=0), *values], names)
 
+        return self._in_cells(self._all_block_pairs(), listed, names)
+
+    def link_weights(self, weights: DataFrame) -> DataFrame:
+        """Each linked ``id`` with the total ``weight`` of its partners, given every item's own.
+
+        Two items may meet at several places. They are compared only at the least, so a cell can
+        add up its links, and no pair leaves it.
+        """
+        compare, names = self.compare, ["place", "cell", "id", "weight"]
+
+        def added_up(cell: pa.Table) -> pa.Table:
+            left, right, *_ = _search(compare, cell, ~_meet_at_lesser_place(cell))
+            own, totals = cell["weight"].to_numpy(), np.zeros(len(cell), np.int64)
+            np.add.at(totals, left, own[right])
+            np.add.at(totals, right, own[left])
+            return pa.table([*cell.select(names[:-1]).columns, totals], names).filter(totals > 0)
+
+        places = self.visits.groupBy("id").agg(F.collect_list("place").alias("places"))
+        details = places.join(weights.select("id", "weight"), "id")
+        by_cell = self._in_cells(self._all_block_pairs(), added_up, names, details)
+        return by_cell.groupBy("id").agg(F.sum("weight").alias("weight"))
+
+    def _all_block_pairs(self) -> DataFrame:
         alone = self.visits.withColumns({"class_id": F.col("id"), "united": F.lit(False)})
-        return self._in_cells(self._block_pairs(alone), listed, names)
+        return self._block_pairs(alone)
 
     def _blocks(self, counted: Column, split: int = 1) -> Column:
         """Aggregate: the blocks that these items fill. Any two fit into one."""
@@ -104,9 +128,16 @@ class CellSearch:
 
         return materialize(self._in_cells(visits, spanned, ["src", "dst"]))
 
-    def _in_cells(self, visits: DataFrame, search: Callable, columns: list[str]) -> DataFrame:
+    def _in_cells(
+        self,
+        visits: DataFrame,
+        search: Callable,
+        columns: list[str],
+        details: DataFrame | None = None,
+    ) -> DataFrame:
         routes = visits.select("place", "id", "class_id", "block", "cells")
-        loaded = routes.join(self.items.select("id", "content"), "id")
+        items = self.items.select("id", "content")
+        loaded = routes.join(items.join(details, "id") if details else items, "id")
         dealt = loaded.withColumn("cell", F.explode("cells")).drop("cells")
         # A stated width keeps Spark from merging cells that are small in bytes but long in work.
         width = int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -141,14 +172,28 @@ def _with_majority(visits: DataFrame) -> DataFrame:
     return join_summary(visits, largest, ["place"], "inner").withColumn("united", united)
 
 
-def _search(compare: Compare, cell: pa.Table) -> tuple[np.ndarray, ...]:
+def _search(
+    compare: Compare, cell: pa.Table, among: np.ndarray | bool = True
+) -> tuple[np.ndarray, ...]:
     """The links between classes: across the two blocks of a cell, or within its only one."""
     block, classes = cell["block"].to_numpy(), cell["class_id"].to_numpy()
     side = block if block.min() < block.max() else np.arange(len(block))
-    wanted = (side[:, None] < side) & (classes[:, None] != classes)
+    wanted = (side[:, None] < side) & (classes[:, None] != classes) & among
     return compare(cell["content"].combine_chunks(), wanted)
 
 
+def _meet_at_lesser_place(cell: pa.Table) -> np.ndarray:
+    """A matrix that tells which items share one of their ``places`` below the cell's own."""
+    lists = cell["places"].combine_chunks()
+    places, visitors = lists.flatten().to_numpy(), owners(sizes(lists))
+    lesser = np.flatnonzero(places < cell["place"][0].as_py())
+    lesser = lesser[np.argsort(places[lesser])]
+    meet = np.zeros((len(cell), len(cell)), bool)
+    for together in np.split(visitors[lesser], np.flatnonzero(np.diff(places[lesser])) + 1):
+        meet[np.ix_(together, together)] = True
+    return meet
+
+
 def _first_reachable(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For each of ``count`` nodes, the smallest one that these edges lead to."""
     roots = np.arange(count)

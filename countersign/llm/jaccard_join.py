@@ -34,9 +34,9 @@ class JaccardJoin:
     """The links among documents whose sets of shingles are at least ``percent`` similar.
 
     Words lie between ASCII white space and have A to Z lowered. Shingles are compared by 64-bit
-    hashes. A similarity exactly at the threshold links. A text of any length is read whole, in
-    about 15 times its size of memory. Null and wordless texts link with nothing, not even with each
-    other. Only ``doc_id`` and ``text`` are read; no rows give no rows.
+    hashes. A similarity exactly at the threshold links. A text of any length is read whole, a
+    window at a time. Null and wordless texts link with nothing, not even with each other.
+    Only ``doc_id`` and ``text`` are read; no rows give no rows.
 
     A cell holds two blocks, each of about ``block_sets`` sets or ``block_tokens`` tokens at most.
     """
@@ -106,6 +106,17 @@ class JaccardJoin:
             found = found.drop(end).withColumnRenamed("first_id", end)
         return found.select("src", "dst", "shared", "either")
 
+    def link_counts(self) -> DataFrame:
+        """Per row: ``doc_id`` and ``n_links``, the other rows that it links with, copies included.
+
+        No pair is listed, but unlike ``classes`` this verifies all pairs of a crowd.
+        """
+        partners = self._search.link_weights(self._sets.selectExpr("id", "copies AS weight"))
+        counted = self._sets.join(partners, "id", "left").selectExpr(
+            "digest", "if(size = 0, 0, copies - 1 + zeroifnull(weight)) AS n_links"
+        )
+        return self._rows.join(counted, "digest").select("doc_id", "n_links")
+
 
 def _described(docs: DataFrame, description: Column) -> DataFrame:
     return docs.select("doc_id", description.alias("set")).select("doc_id", "set.*")

@@ -21,7 +21,7 @@ from countersign.llm.batches import (
     readable,
     sizes,
 )
-from countersign.llm.words import Words
+from countersign.llm.words import Words, windows
 
 _SET = "struct<size: bigint, digest: binary, tokens: array<bigint>>"
 _SLICE_BYTES = 1 << 19
@@ -38,7 +38,7 @@ def shingle_set(text: Column | str, shingle_words: int, share: Fraction = Fracti
     greatest = np.uint64(int(share * (2**64 - 1)))
 
     def describe(texts: pa.Array) -> pa.Array:
-        tokens, counts = _distinct_shingles(Words.of(texts), shingle_words)
+        tokens, counts = hashed_shingles(texts, shingle_words)
         digests = [xxhash.xxh3_128_digest(tokens[a:b]) for a, b in pairwise(offsets(counts))]
         listed = tokens <= greatest
         lists = as_lists(tokens[listed].view(np.int64), _kept_per_run(listed, counts))
@@ -48,6 +48,25 @@ def shingle_set(text: Column | str, shingle_words: int, share: Fraction = Fracti
     return apply_kernel(readable(text), _SET, lambda: describe, _SLICE_BYTES)
 
 
+def hashed_shingles(
+    texts: pa.Array, shingle_words: int, window_bytes: int = _SLICE_BYTES
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's distinct tokens in ascending order, and their counts.
+
+    A long text is taken in windows. They share a whole shingle, so none passes for a short text.
+    """
+    parts = [
+        _distinct_shingles(Words.of(window), shingle_words)
+        for window, _ in windows(texts, window_bytes, shingle_words)
+    ]
+    if len(parts) == 1:
+        return parts[0]
+    tokens = np.concatenate([own for own, _ in parts])
+    tokens.sort()
+    tokens = tokens[np.append(True, tokens[1:] != tokens[:-1])]
+    return tokens, np.array([len(tokens)])
+
+
 @dataclass(frozen=True)
 class PrefixFilter:
     """Links among sets with a Jaccard similarity of ``threshold`` or more (Rong et al., 2013).

@@ -11,7 +11,7 @@ import pytest
 from countersign.llm.cells import CellSearch
 from countersign.llm.jaccard_join import JaccardJoin
 from countersign.llm.jobs import similar_documents
-from countersign.llm.shingle_sets import PrefixFilter
+from countersign.llm.shingle_sets import PrefixFilter, hashed_shingles
 from tests.llm.corpora import ODD_TEXTS, bag, prose, smallest_linked
 
 
@@ -69,6 +69,21 @@ def test_classes_and_links_equal_brute_force(documents, many_partitions, size, p
     found = Counter((*sorted(link[:2]), *link[2:]) for link in join.links().collect())
     assert found == Counter(plain_links({n: own for own, n in firsts.items()}, percent))
 
+    ends = Counter(end for link in plain_links(sets, percent) for end in link[:2])
+    assert bag(join.link_counts()) == Counter((n, ends[n]) for n in sets)
+
+
+@pytest.mark.parametrize("size", [1, 2, 5])
+def test_windows_of_any_size_give_the_shingles_of_the_whole_text(size):
+    draw = random.Random(size)
+    bits = ["a", "B", "é", "😀", "long" * 9, " ", " ", "\n", " " * 30]
+    for _ in range(100):
+        text = "".join(draw.choices(bits, k=draw.randrange(60)))
+        whole, counts = hashed_shingles(pa.array([text]), size)
+        tokens, in_windows = hashed_shingles(pa.array([text]), size, draw.randint(1, 40))
+        assert list(tokens) == list(whole)
+        assert list(in_windows) == list(counts) == [len(shingles(text, size))]
+
 
 def test_a_similarity_exactly_at_the_threshold_links(documents):
     words = [f"w{number}" for number in range(20)]
@@ -101,8 +116,13 @@ def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(documents, monkeypa
 def test_odd_rows_and_no_rows(odd_documents, no_documents):
     names = {6: 5, 2**63 - 1: -(2**63)}
     expected = Counter((n, len(shingles(text, 5)), names.get(n, n)) for n, text in ODD_TEXTS)
-    assert bag(JaccardJoin(odd_documents).classes()) == expected
-    assert JaccardJoin(no_documents).classes().collect() == []
+    odd, empty = JaccardJoin(odd_documents), JaccardJoin(no_documents)
+    assert bag(odd.classes()) == expected
+    assert empty.classes().collect() == empty.link_counts().collect() == []
+
+    sets = {row: shingles(text, 5) for row, (_, text) in enumerate(ODD_TEXTS)}
+    ends = Counter(end for link in plain_links(sets, 80) for end in link[:2])
+    assert bag(odd.link_counts()) == Counter((ODD_TEXTS[row][0], ends[row]) for row in sets)
 
 
 def test_the_job_equals_brute_force(spark, sample_dir, sample_texts):
