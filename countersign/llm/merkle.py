@@ -10,23 +10,31 @@ Digests are SHA-256 in lower-case hex, and a parent is the digest of its childre
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countersign.functions.labels import is_true
+from countersign.functions.labels import first_label, is_true
 from countersign.llm.arrays import let
 from countersign.llm.id_ranks import rank_by_id
 from countersign.operators.aggregates import first_per_key
 from countersign.operators.joins import join_summary
 from countersign.operators.ordered import number_rows
+from countersign.sources.folders import literal_path, read_text, write_text
 from countersign.sources.scratch import materialize
 
 DOCUMENT_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
 # A proof has one step per level: the digests to the left and to the right in the node's run.
 _PROOF = "array<struct<left: string, right: string>>"
+# What a saved manifest's folder holds.
+_LEAVES, _HEAD = "leaves", "manifest.json"
+
+
+class WrongRoot(ValueError):
+    """A saved manifest's leaves do not lead to the root that they should."""
 
 
 def leaf_digest(fields: Sequence[str]) -> Column:
@@ -49,31 +57,19 @@ def proof_digest(proof: Column) -> Column:
     return _digest(F.array_join(siblings, ""))
 
 
-class MerkleManifest:
-    """One tree per ``group`` over its rows by ``doc_id``, and one over these subroots by group.
+class Manifest:
+    """The trees over ``leaves``: each a ``doc_id``, ``group``, ``leaf``, ``position``, ``width``.
 
-    While a level has several nodes, every run of ``arity`` becomes one, and so does a shorter last
-    run. Every row is a leaf, a repeated one each time. Null ids and a null group come first, and
-    rows with one id go by their digests. Null, empty and long fields all differ and are hashed
-    whole. Other columns are ignored. Without rows there are no proofs, and ``root`` is None.
+    ``MerkleManifest`` makes one from documents, and ``load_manifest`` from a folder.
     """
 
-    def __init__(
-        self,
-        docs: DataFrame,
-        fields: Sequence[str] = DOCUMENT_FIELDS,
-        group: str = "lang",
-        arity: int = 2,
-        tile_slots: int = 256,
-    ):
-        if not 2 <= arity <= tile_slots:
-            raise ValueError(f"A run must have between 2 and {tile_slots} nodes.")
+    def __init__(self, leaves: DataFrame, fields: Sequence[str], arity: int, tile_slots: int):
+        self._recipe = {"fields": list(fields), "arity": arity, "tile_slots": tile_slots}
         self._leaf = leaf_digest(fields).alias("leaf")
-        hashed = materialize(docs.select("doc_id", F.col(group).alias("group"), self._leaf))
-        self._leaves = materialize(rank_by_id(hashed, "leaf"))
+        self._leaves = leaves
 
-        leaves = self._leaves.selectExpr("group", "position", "width", "leaf AS node")
-        self._trees = _Forest(leaves, arity, tile_slots)
+        nodes = leaves.selectExpr("group", "position", "width", "leaf AS node")
+        self._trees = _Forest(nodes, arity, tile_slots)
         subroots = number_rows(self._trees.tops(), ["group"], "number")
         subroots = subroots.withColumnRenamed("group", "member").withColumns(
             {"group": F.lit(0), "position": F.col("number") - 1, "width": F.lit(subroots.count())}
@@ -108,11 +104,73 @@ class MerkleManifest:
         verified = is_true(F.col("folded_root") == F.col("root"))
         return folded.withColumn("verified", verified).drop("offered")
 
+    def differences(self, docs: DataFrame) -> DataFrame:
+        """Each ``doc_id`` whose rows are not the recorded ones, even if they are gone altogether.
+
+        Rows compare as a bag, so a lost or extra copy shows, and null ids count as one id. Returns
+        ``rows_removed``, ``rows_added`` and the ``change``: removed, added or, if both, changed.
+        """
+        recorded = self._leaves.select("doc_id", "leaf", F.lit(-1).alias("gain"))
+        sides = recorded.union(docs.select("doc_id", self._leaf, F.lit(1)))
+        gains = sides.groupBy("doc_id", "leaf").agg(F.sum("gain").alias("gain")).where("gain != 0")
+        totals = gains.groupBy("doc_id").agg(
+            F.sum(F.greatest(-F.col("gain"), F.lit(0))).alias("rows_removed"),
+            F.sum(F.greatest(F.col("gain"), F.lit(0))).alias("rows_added"),
+        )
+        only = {"removed": F.col("rows_added") == 0, "added": F.col("rows_removed") == 0}
+        return totals.withColumn("change", first_label(only, otherwise="changed"))
+
+    def save(self, folder: str) -> None:
+        """Write the leaves to a new folder, and then the root, which marks it as finished."""
+        self._leaves.write.parquet(f"{folder}/{_LEAVES}")
+        head = json.dumps({"root": self.root, "recipe": self._recipe})
+        write_text(self._leaves.sparkSession, f"{folder}/{_HEAD}", head)
+
     def _proven(self, rows: DataFrame) -> DataFrame:
         root = F.lit(self.root).cast("string").alias("root")
         return self._trees.prove(rows, self._onward).select(*rows.columns, "subroot", root, "proof")
 
 
+class MerkleManifest(Manifest):
+    """One tree per ``group`` over its rows by ``doc_id``, and one over these subroots by group.
+
+    While a level has several nodes, every run of ``arity`` becomes one, and so does a shorter last
+    run. Every row is a leaf, a repeated one each time. Null ids and a null group come first, and
+    rows with one id go by their digests. Null, empty and long fields all differ and are hashed
+    whole. Other columns are ignored. Without rows there are no proofs, and ``root`` is None.
+    """
+
+    def __init__(
+        self,
+        docs: DataFrame,
+        fields: Sequence[str] = DOCUMENT_FIELDS,
+        group: str = "lang",
+        arity: int = 2,
+        tile_slots: int = 256,
+    ):
+        if not 2 <= arity <= tile_slots:
+            raise ValueError(f"A run must have between 2 and {tile_slots} nodes.")
+        leaf = leaf_digest(fields).alias("leaf")
+        hashed = materialize(docs.select("doc_id", F.col(group).alias("group"), leaf))
+        super().__init__(materialize(rank_by_id(hashed, "leaf")), fields, arity, tile_slots)
+
+
+def load_manifest(spark: SparkSession, folder: str, trusted_root: str | None = None) -> Manifest:
+    """Open a saved manifest, without the documents that it was made from.
+
+    Its trees are reduced again, and must end in the saved root, or else ``WrongRoot`` is raised.
+    Whoever can rewrite the folder can change both, so pass a ``trusted_root`` from elsewhere.
+    """
+    saved = read_text(spark, f"{folder}/{_HEAD}")
+    if not saved:
+        raise FileNotFoundError(f"There is no finished manifest at {folder}.")
+    head = json.loads(saved)
+    manifest = Manifest(spark.read.parquet(literal_path(f"{folder}/{_LEAVES}")), **head["recipe"])
+    if manifest.root != (expected := trusted_root or head["root"]):
+        raise WrongRoot(f"The leaves at {folder} lead to {manifest.root}, not to {expected}.")
+    return manifest
+
+
 class _Forest:
     """The tree of each ``group`` over a ``node`` at every ``position`` below its ``width``."""
 

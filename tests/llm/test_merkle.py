@@ -7,7 +7,7 @@ import pytest
 
 from countersign.llm.id_ranks import rank_by_id
 from countersign.llm.jobs import corpus_manifest
-from countersign.llm.merkle import MerkleManifest
+from countersign.llm.merkle import MerkleManifest, WrongRoot, load_manifest
 from tests.llm.corpora import DOCUMENT_COLUMNS, ODD_ROWS, bag
 from tests.llm.plain_merkle import folded, leaf_of, plain_manifest
 from tests.support import physical_plan
@@ -70,3 +70,37 @@ def test_one_row_is_its_own_root_and_no_rows_have_none(spark, no_documents):
 def test_the_job_equals_plain_trees(spark, sample_dir):
     rows = spark.read.parquet(f"{sample_dir}/documents.parquet").collect()
     assert entries(corpus_manifest(spark, sample_dir)) == Counter(plain_manifest(rows))
+
+
+def test_a_saved_manifest_proves_the_same_and_refuses_other_leaves(spark, odd_documents, tmp_path):
+    folder = str(tmp_path / "manifest [1]")
+    with pytest.raises(FileNotFoundError):
+        load_manifest(spark, folder)
+    MerkleManifest(odd_documents, arity=3).save(folder)
+    loaded = load_manifest(spark, folder)
+    assert entries(loaded.proofs()) == Counter(plain_manifest(ODD_ROWS, 3))
+    assert loaded.differences(odd_documents).isEmpty()
+    with pytest.raises(WrongRoot):
+        load_manifest(spark, folder, trusted_root="0" * 64)
+
+    # A made-up leaf, slipped into the saved ones.
+    columns = "doc_id bigint, group string, leaf string, position bigint, width bigint"
+    forged = spark.createDataFrame([(99, "zz", "f" * 64, 0, 1)], columns)
+    forged.write.mode("append").parquet(f"{folder}/leaves")
+    with pytest.raises(WrongRoot):
+        load_manifest(spark, folder)
+
+
+def test_differences_show_lost_rows_and_copies_which_an_audit_cannot(spark, no_documents):
+    rows = [(n, "text", "xa", "web", 4) for n in (0, 1, 2, 3, 3, 4, None)]
+    manifest = MerkleManifest(spark.createDataFrame(rows, DOCUMENT_COLUMNS))
+    now = [rows[0], (2, None, "xa", "web", 4), rows[3], *[rows[5]] * 3, (9, *rows[0][1:])]
+    assert bag(manifest.differences(spark.createDataFrame(now, DOCUMENT_COLUMNS))) == Counter(
+        [
+            *((n, 1, 0, "removed") for n in (1, 3, None)),
+            (2, 1, 1, "changed"),
+            (4, 0, 2, "added"),
+            (9, 0, 1, "added"),
+        ]
+    )
+    assert bag(manifest.differences(no_documents), "change") == {("removed",): 6}
