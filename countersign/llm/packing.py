@@ -5,7 +5,7 @@ squared lengths when attention stays within a piece. Longest first, each piece g
 sequence that it fits in all three and leaves with the least room (Panigrahy et al., 2011).
 
 Pieces are dealt evenly into pools that are packed independently. Every pool sees the same mix of
-lengths, so this costs about one partly filled sequence per pool.
+lengths, and ends with about one partly filled sequence. These tails are packed again together.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from countersign.operators.joins import join_summary
 from countersign.sources.scratch import materialize
 
 _COPIES_PER_POOL = 64
+# The offset of a piece that is left for the next pass.
+_UNPLACED = -1
 
 
 @dataclass(frozen=True)
@@ -74,21 +76,7 @@ def pack(
         )
     )
     fills_alone = F.col("length") >= rules.max_tokens
-    shorter = numbered.where(~fills_alone)
-    pools = max(1, math.ceil(shorter.count() / pool_size))
-
-    def pack_pool(pool: pa.Table) -> pa.Table:
-        pool = pool.sort_by([("length", "descending"), ("lot", "ascending")])
-        openers, places = _best_fit(pool["length"].to_numpy(), rules)
-        names = pool["sequence_id"].take(openers)
-        return pa.table([*pool.columns[:-2], names, places], names=pool.column_names)
-
-    # A row that is repeated very often would fill one pool, so its copies are dealt one by one.
-    common = shorter.groupBy("lot").count().where(F.col("count") > _COPIES_PER_POOL)
-    lot = F.when(F.col("count").isNull(), F.col("lot")).otherwise(F.xxhash64("sequence_id"))
-    spread = join_summary(shorter, common, ["lot"]).withColumn("lot", lot).drop("count")
-    dealt = spread.groupBy(F.pmod("lot", F.lit(pools)))
-    placed = dealt.applyInArrow(shipped(pack_pool), numbered.schema)
+    placed = _pack_in_pools(numbered.where(~fills_alone), rules, pool_size)
     return placed.union(numbered.where(fills_alone)).select("row.*", "sequence_id", "offset")
 
 
@@ -107,6 +95,37 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def _pack_in_pools(
+    pieces: DataFrame, rules: PackingRules, pool_size: int, earlier_pools: float = math.inf
+) -> DataFrame:
+    """Pack each pool, and then the pools' emptiest sequences, while that halves the pools."""
+    pools = max(1, math.ceil(pieces.count() / pool_size))
+    passes_tails_on = 1 < pools <= earlier_pools / 2
+
+    def pack_pool(pool: pa.Table) -> pa.Table:
+        pool = pool.sort_by([("length", "descending"), ("lot", "ascending")])
+        lengths = pool["length"].to_numpy()
+        openers, places = _best_fit(lengths, rules)
+        if passes_tails_on:
+            filled = np.bincount(openers, lengths)[openers]
+            tail = np.flatnonzero(openers == openers[filled.argmin()])
+            openers[tail], places[tail] = tail, _UNPLACED
+        names = pool["sequence_id"].take(openers)
+        return pa.table([*pool.columns[:-2], names, places], names=pool.column_names)
+
+    # A row that is repeated very often would fill one pool, so its copies are dealt one by one.
+    common = pieces.groupBy("lot").count().where(F.col("count") > _COPIES_PER_POOL)
+    lot = F.when(F.col("count").isNull(), F.col("lot")).otherwise(F.xxhash64("sequence_id"))
+    spread = join_summary(pieces, common, ["lot"]).withColumn("lot", lot).drop("count")
+    dealt = spread.groupBy(F.pmod("lot", F.lit(pools)))
+    placed = dealt.applyInArrow(shipped(pack_pool), pieces.schema)
+    if not passes_tails_on:
+        return placed
+    placed, is_tail = materialize(placed), F.col("offset") == _UNPLACED
+    tails = _pack_in_pools(placed.where(is_tail), rules, pool_size, pools)
+    return placed.where(~is_tail).union(tails)
+
+
 def _best_fit(lengths: np.ndarray, rules: PackingRules) -> tuple[np.ndarray, np.ndarray]:
     """For each piece in turn: the piece that opened its sequence, and its offset there."""
     capacities = np.array(rules.capacities)

@@ -127,3 +127,34 @@ def test_the_same_pieces_share_sequences_however_they_are_partitioned(spark):
         return {frozenset(ids) for _, ids in members.collect()}
 
     assert sequences(pieces) == sequences(pieces.repartition(3))
+
+
+def test_the_tails_of_the_pools_share_sequences(spark):
+    lengths = random.Random(2).choices(range(1, 10), k=3000)
+    packed = pack_lengths(spark, lengths, PackingRules(200), pool_size=100)
+    assert sorted(length for own in packed for length in own) == sorted(lengths)
+    assert max(map(sum, packed)) == 200 and len(packed) <= math.ceil(sum(lengths) / 200) + 1
+
+
+def test_packing_ends_even_if_every_pool_is_a_single_tail(spark):
+    packed = pack_lengths(spark, [1] * 200, PackingRules(2048), pool_size=20)
+    assert sum(map(len, packed)) == 200 and len(packed) <= 10
+
+
+def test_each_piece_goes_where_a_plain_search_over_all_sequences_puts_it(spark):
+    rules = PackingRules(128, max_pieces=4, max_attention=8192, weights=(1, 0.5, 0.25))
+    lengths, expected = random.Random(3).choices(range(1, 90), k=300), []
+
+    def room(own: list[int]) -> list[float]:
+        used = sum(own), len(own), sum(length**2 for length in own)
+        return [1 - part / capacity for part, capacity in zip(used, rules.capacities)]
+
+    def waste(own: list[int]) -> float:
+        return sum(weight * left**2 for weight, left in zip(rules.weights, room(own)))
+
+    for length in sorted(lengths, reverse=True):
+        if fitting := [own for own in expected if min(room([*own, length])) >= 0]:
+            min(fitting, key=lambda own: waste([*own, length])).append(length)
+        else:
+            expected.append([length])
+    assert pack_lengths(spark, lengths, rules) == sorted(expected)
