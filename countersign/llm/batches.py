@@ -6,6 +6,7 @@ beside an array with the length of each run.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -59,6 +60,15 @@ def slices(row_sizes: np.ndarray, size: int = SLICE_SIZE) -> Iterator[slice]:
         start = stop
 
 
+def text_windows(text: str, gap: re.Pattern) -> Iterator[str]:
+    """Cut a text at the first ``gap`` after every ``SLICE_SIZE`` characters, leaving that out."""
+    start = 0
+    while found := gap.search(text, start + SLICE_SIZE):
+        yield text[start : found.start()]
+        start = found.end()
+    yield text[start:]
+
+
 def offsets(lengths: np.ndarray) -> np.ndarray:
     """Where each run starts, and then where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -90,7 +90,11 @@ class QualityModel:
         return cls(intercept, singles + crossed[:pairs])
 
     def score(self, text: Column | str) -> Column:
-        """The chance that a whole text is good. Null counts as empty, which has all features 0."""
+        """The chance that a whole text is good. Null counts as empty, which has all features 0.
+
+        A long text is read in windows. Equal texts score alike, other columns play no part whatever
+        their names, and no rows give no rows.
+        """
 
         def scores(texts: pa.Array) -> pa.Array:
             return pa.array(self.chances(feature_matrix(texts)))

@@ -11,6 +11,7 @@ would leave beside it, which leaves exactly one path: the model's own encoding.
 
 from __future__ import annotations
 
+import re
 from functools import lru_cache
 from pathlib import Path
 
@@ -31,6 +32,7 @@ from countersign.llm.batches import (
     owners,
     readable,
     sizes,
+    text_windows,
     utf8_bytes,
 )
 from countersign.llm.piece_lattice import NO_PIECE, MergeOrder, PieceIndex, segment
@@ -40,10 +42,16 @@ _SPACE_MARK = "▁"
 _PAIR_BITS = 20
 # Large enough that thousands of new words share each step of the search.
 _ENCODED_SLICE = 1 << 20
+# No rule of normalisation reaches across a lone space between two words.
+_LONE_SPACE = re.compile(r"(?<=\w) (?=\w)")
 
 
 class PieceModel:
-    """A unigram or BPE model file. Only the session's own process needs the file."""
+    """A unigram or BPE model file. Only the session's own process needs the file.
+
+    The methods map one column row by row: repeated rows fare alike, other columns play no part
+    whatever their names, and no rows give no rows.
+    """
 
     def __init__(self, model_file: str):
         self._serialized = Path(model_file).read_bytes()
@@ -58,7 +66,11 @@ class PieceModel:
             raise ValueError("Only unigram and BPE models with leading spaces and no user symbols.")
 
     def encode(self, text: Column | str) -> Column:
-        """The ids of a whole text, without begin and end marks. Null and empty texts have none."""
+        """The ids of a whole text, without begin and end marks. Null and empty texts have none.
+
+        Of paths with equal scores, the one with the longest last piece wins, and so on backwards.
+        A long text is normalised and looked up in windows that end between words.
+        """
         return apply_kernel(
             readable(text), "array<int>", lambda: _codec(self._serialized).encode, _ENCODED_SLICE
         )
@@ -115,7 +127,7 @@ class _Codec:
         self._added_prefix = " " if spec.add_dummy_prefix else ""
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        normal = pa.array([self._normalizer.normalize(text) for text in texts.to_pylist()])
+        normal = pa.array(map(self._normalized, texts.to_pylist()), pa.binary())
         utf8 = utf8_bytes(normal)
         opens_word = _space_runs(utf8) & self._spaces_lead
         return as_lists(*self._fuse_unknowns(*self._cache.encode(utf8, sizes(normal), opens_word)))
@@ -127,6 +139,11 @@ class _Codec:
         texts = (utf8.decode(errors="replace") for utf8 in joined.to_pylist())
         return pa.array([text.removeprefix(self._added_prefix) for text in texts])
 
+    def _normalized(self, text: str) -> bytes:
+        joint = b"" if self._added_prefix else _SPACE_MARK.encode()
+        windows = text_windows(text, _LONE_SPACE)
+        return joint.join(self._normalizer.normalize(window).encode() for window in windows)
+
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
         points, word_lengths = code_points(pa.array(words, pa.string()))
         bounds = offsets(word_lengths)

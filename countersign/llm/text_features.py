@@ -3,18 +3,24 @@
 from __future__ import annotations
 
 import math
+import re
+from array import array
 from collections import Counter
-from collections.abc import Sequence
+from itertools import chain, islice
 from operator import eq
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
+from countersign.llm.batches import SLICE_SIZE, text_windows
+
 _SENTENCE_ENDS = tuple(".!?。！？")
 _SHORT_WORD, _SHORT_LINE = 3, 40
 # Variety falls with length, so it is measured in stretches of this many words.
 _STRETCH = 100
+_WORDS_AT_ONCE = 100 * _STRETCH
+_WORD_GAP, _LINE_GAP = re.compile(r"\s"), re.compile(r"[\n\r]")
 
 
 class TextFeatures(NamedTuple):
@@ -48,38 +54,74 @@ def feature_matrix(texts: pa.Array) -> np.ndarray:
 
 
 def describe(text: str) -> TextFeatures:
-    """Measure one text."""
-    chars = np.frombuffer(text.encode("utf-32-le"), "<U1")
-    letters, capitals, digits = (
-        np.count_nonzero(test(chars))
-        for test in (np.strings.isalpha, np.strings.isupper, np.strings.isdigit)
-    )
-    words = text.lower().split()
-    lengths = np.fromiter(map(len, words), np.int64, len(words))
-    visible = int(lengths.sum())
-    stretches = (words[start : start + _STRETCH] for start in range(0, len(words), _STRETCH))
-    lines = [line for line in map(str.strip, text.splitlines()) if line]
-    per_word, per_line = 1 / max(len(words), 1), 1 / max(len(lines), 1)
+    """Measure one text in windows, keeping only its distinct words and a hash per word and line."""
+    letters, capitals, digits = _count_characters(text)
+    words, lines = _count_words(text), _count_lines(text)
+    visible = words["characters"]
+    per_word, per_line = 1 / max(words["all"], 1), 1 / max(lines["all"], 1)
     return TextFeatures(
-        log_words=math.log1p(len(words)),
+        log_words=math.log1p(words["all"]),
         word_length=visible * per_word,
         letters=letters / max(visible, 1),
         capitals=capitals / max(letters, 1),
         digits=digits / max(visible, 1),
         symbols=(visible - letters - digits) / max(visible, 1),
-        short_words=np.count_nonzero(lengths <= _SHORT_WORD) * per_word,
-        plain_words=sum(map(str.isalpha, words)) * per_word,
-        commonest_word=max(Counter(words).values(), default=0) * per_word,
-        varied_words=sum(len(set(stretch)) for stretch in stretches) * per_word,
-        doubled_words=sum(map(eq, words, words[1:])) * per_word,
-        repeated_trigrams=_repeats(list(map(hash, zip(words, words[1:], words[2:])))) * per_word,
+        short_words=words["short"] * per_word,
+        plain_words=words["plain"] * per_word,
+        commonest_word=words["commonest"] * per_word,
+        varied_words=words["varied"] * per_word,
+        doubled_words=words["doubled"] * per_word,
+        repeated_trigrams=words["repeated_trigrams"] * per_word,
         sentences_per_word=sum(map(text.count, _SENTENCE_ENDS)) * per_word,
-        words_per_line=len(words) * per_line,
-        short_lines=sum(len(line) < _SHORT_LINE for line in lines) * per_line,
-        finished_lines=sum(line.endswith(_SENTENCE_ENDS) for line in lines) * per_line,
-        repeated_lines=_repeats(lines) * per_line,
+        words_per_line=words["all"] * per_line,
+        short_lines=lines["short"] * per_line,
+        finished_lines=lines["finished"] * per_line,
+        repeated_lines=lines["repeated"] * per_line,
     )
 
 
-def _repeats(items: Sequence) -> int:
-    return len(items) - len(set(items))
+def _count_characters(text: str) -> list[int]:
+    """The letters, capitals and digits."""
+    counts = [0, 0, 0]
+    for start in range(0, len(text), SLICE_SIZE):
+        chars = np.frombuffer(text[start : start + SLICE_SIZE].encode("utf-32-le"), "<U1")
+        for at, test in enumerate((np.strings.isalpha, np.strings.isupper, np.strings.isdigit)):
+            counts[at] += np.count_nonzero(test(chars))
+    return counts
+
+
+def _count_words(text: str) -> Counter:
+    coming = chain.from_iterable(part.lower().split() for part in text_windows(text, _WORD_GAP))
+    counts, uses, trigrams, last_two = Counter(), Counter(), array("q"), []
+    while words := list(islice(coming, _WORDS_AT_ONCE)):
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        stretches = (words[start : start + _STRETCH] for start in range(0, len(words), _STRETCH))
+        paired, tripled = last_two[-1:] + words, last_two + words
+        counts["all"] += len(words)
+        counts["characters"] += int(lengths.sum())
+        counts["short"] += np.count_nonzero(lengths <= _SHORT_WORD)
+        counts["plain"] += sum(map(str.isalpha, words))
+        counts["varied"] += sum(len(set(stretch)) for stretch in stretches)
+        counts["doubled"] += sum(map(eq, paired, paired[1:]))
+        trigrams.fromlist(list(map(hash, zip(tripled, tripled[1:], tripled[2:]))))
+        uses.update(words)
+        last_two = tripled[-2:]
+    counts["commonest"] = max(uses.values(), default=0)
+    counts["repeated_trigrams"] = _repeats(trigrams)
+    return counts
+
+
+def _count_lines(text: str) -> Counter:
+    counts, hashes = Counter(), array("q")
+    for part in text_windows(text, _LINE_GAP):
+        lines = [line for line in map(str.strip, part.splitlines()) if line]
+        counts["short"] += sum(len(line) < _SHORT_LINE for line in lines)
+        counts["finished"] += sum(line.endswith(_SENTENCE_ENDS) for line in lines)
+        hashes.extend(map(hash, lines))
+    counts["all"], counts["repeated"] = len(hashes), _repeats(hashes)
+    return counts
+
+
+def _repeats(hashes: array) -> int:
+    in_order = np.sort(hashes)
+    return np.count_nonzero(in_order[1:] == in_order[:-1])

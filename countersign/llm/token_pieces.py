@@ -50,6 +50,9 @@ def cut_into_pieces(
     ``end_id``. One longer than ``max_tokens`` is cut into full pieces and a rest. A null or empty
     text is the end id alone. Every row is cut by itself, whether its id is null or repeated. Other
     columns are ignored; no rows give no rows. Only the session's own process needs the file.
+
+    Under a word-level tokenizer a long text is encoded in windows, so that a worker holds less
+    than ten times its bytes. Other tokenizers, and single words, are given to the library whole.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
@@ -128,7 +131,10 @@ def _encode_by_word(cache: WordCache, texts: pa.Array) -> tuple[np.ndarray, np.n
     is_initial = opens_word[:-2] & (utf8[1:-1] >= ord("A")) & (utf8[1:-1] <= ord("Z"))
     # A capital before a combining mark may compose otherwise than its small letter.
     utf8[1:-1][is_initial & (utf8[2:] < 0x80)] += ord("a") - ord("A")
-    opens_word[1:] |= _IS_LETTER.take(utf8[:-1]) & _IS_MARK.take(utf8[1:])
+    is_letter, is_mark = (
+        np.frombuffer(utf8.tobytes().translate(table), bool) for table in (_IS_LETTER, _IS_MARK)
+    )
+    opens_word[1:] |= is_letter[:-1] & is_mark[1:]
     return cache.encode(utf8, sizes(texts), opens_word)
 
 

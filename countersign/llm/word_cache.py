@@ -14,6 +14,8 @@ ID_TYPE = np.dtype("<i4")
 
 _MOST_ID_BYTES = 1 << 25
 _SLOT_BITS = 20
+# Looking words up takes some 30 times their bytes, so a long text goes in windows of this size.
+_WINDOW = 1 << 21
 # A word's key is its first three blocks of eight bytes, filled up with a byte that UTF-8 lacks.
 _KEY_BLOCKS = 3
 _FILLING = np.array([(1 << 64) - (1 << 8 * used) for used in range(9)], np.uint64)
@@ -37,17 +39,28 @@ class WordCache:
 
         ``opens_word`` marks the bytes before which the texts may be cut.
         """
-        if len(self._ids) + len(self._id_bounds) > _MOST_ID_BYTES:
-            self._forget()
         text_bounds, is_cut = offsets(text_sizes), np.append(opens_word, True)
         is_cut[text_bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        numbers = self._look_up(utf8.tobytes(), cuts[:-1], cuts[1:])
+        ids, counts, start = [np.zeros(0, ID_TYPE)], np.zeros(len(text_sizes), np.int64), 0
+        while start < len(utf8):
+            stop = min(start + _WINDOW, len(utf8))
+            stop += int(is_cut[stop:].argmax())
+            cuts = np.flatnonzero(is_cut[start : stop + 1])
+            found, per_word = self._encode_words(utf8[start:stop].tobytes(), cuts)
+            first_words = np.searchsorted(cuts, np.clip(text_bounds, start, stop) - start)
+            ids.append(found)
+            counts += np.diff(offsets(per_word)[first_words])
+            start = stop
+        return np.concatenate(ids), counts
+
+    def _encode_words(self, data: bytes, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if len(self._ids) + len(self._id_bounds) > _MOST_ID_BYTES:
+            self._forget()
+        numbers = self._look_up(data, cuts[:-1], cuts[1:])
         id_bounds = np.frombuffer(self._id_bounds, np.int64)
         firsts = id_bounds[numbers]
         counts = id_bounds[numbers + 1] - firsts
-        ids = np.frombuffer(self._ids, ID_TYPE)[ranges(firsts, counts)]
-        return ids, np.diff(offsets(counts)[np.searchsorted(cuts, text_bounds)])
+        return np.frombuffer(self._ids, ID_TYPE)[ranges(firsts, counts)], counts
 
     def _look_up(self, data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         key_bytes, lengths = 8 * _KEY_BLOCKS, ends - starts

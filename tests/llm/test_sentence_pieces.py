@@ -81,8 +81,7 @@ def test_a_unigram_model(documents, library, tmp_path, byte_fallback):
     docs = documents(["𝔘𝔫𝔦", "𝔘 ᚠᚢ日本"] + glued_pieces(library))
 
     rows = docs.select("text", unigram.encode("text")).collect()
-    # The same pieces in another order tie, as in a run of one character.
-    assert all(sorted(ids) == sorted(expected.encode(text)) for text, ids in rows)
+    assert all(ids == expected.encode(text) for text, ids in rows)
     assert all(expected.decode(ids) == expected.decode(expected.encode(text)) for text, ids in rows)
 
 
@@ -95,3 +94,16 @@ def test_decoding_odd_ids(spark, model, library):
 def test_only_empty_texts_and_no_rows(documents, no_documents, model):
     assert documents(["", None]).select(model.encode("text")).collect() == [([],), ([],)]
     assert no_documents.select(model.decode(model.encode("text"))).collect() == []
+
+
+def test_of_equal_paths_the_one_with_the_longest_last_piece_wins(documents, library, tmp_path):
+    # A made-up vocabulary in which every order of the same pieces scores alike.
+    proto = ModelProto.FromString(library.serialized_model_proto())
+    proto.trainer_spec.model_type, proto.trainer_spec.byte_fallback = TrainerSpec.UNIGRAM, False
+    del proto.pieces[3:]
+    for piece in ("▁", "a", "aa"):
+        proto.pieces.add(piece=piece, score=-1)
+    (tmp_path / "tied.model").write_bytes(proto.SerializeToString())
+    tied = PieceModel(str(tmp_path / "tied.model"))
+    (ids,) = documents(["aaaaa"]).select(tied.encode("text")).first()
+    assert [proto.pieces[number].piece for number in ids] == ["▁", "a", "aa", "aa"]
