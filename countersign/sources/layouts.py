@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from countersign.operators.changes import union_all
+from countersign.session import sibling_session
 from countersign.sources.folders import absolute_path, either_path
 from countersign.sources.views import external_table
 
@@ -89,8 +90,10 @@ class Clustered(Layout):
     buckets: int
 
     def arrange(self, rows: DataFrame, in_place: bool) -> DataFrame:
-        bucket = F.pmod(F.hash(self.column), F.lit(self.buckets))
-        return rows if in_place else rows.repartitionById(self.buckets, bucket)
+        if in_place:
+            # Spark leaves this shuffle out if the rows still lie as they were read.
+            return _read_by_bucket(rows).repartition(self.buckets, self.column)
+        return rows.repartitionById(self.buckets, F.pmod(F.hash(self.column), F.lit(self.buckets)))
 
     def save(self, spark: SparkSession, writer: DataFrameWriter, folder: str) -> None:
         writer = writer.bucketBy(self.buckets, self.column).sortBy(self.column)
@@ -119,6 +122,17 @@ class Clustered(Layout):
 LAYOUTS = {layout.__name__: layout for layout in (Layout, Partitioned, Clustered)}
 
 
+def _read_by_bucket(rows: DataFrame) -> DataFrame:
+    """The same rows in a session that gives each bucket one task, even if no join needs that."""
+    session, name = sibling_session(rows.sparkSession), f"countersign_rows_{uuid.uuid4().hex}"
+    session.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
+    rows.createGlobalTempView(name)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        session.catalog.dropGlobalTempView(name)
+
+
 @contextmanager
 def _passing_table(spark: SparkSession) -> Iterator[str]:
     """A name for an external table, since Spark knows buckets only through its catalog."""

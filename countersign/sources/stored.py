@@ -23,7 +23,6 @@ from countersign.operators import changes, constraints
 from countersign.operators.joins import prefilter
 from countersign.operators.keys import KeySequence
 from countersign.schemas import TableSchema
-from countersign.session import sibling_session
 from countersign.sources import writes
 from countersign.sources.definitions import Definition
 from countersign.sources.folders import list_paths, literal_path
@@ -69,7 +68,7 @@ class StoredTable:
 
     def has(self, label: str | None) -> bool:
         """Tell whether a write with this label has finished."""
-        return label is not None and label in self.labels()
+        return label is not None and writes.folder_label(label) in self.labels()
 
     def definition(self) -> Definition:
         """The constraints, layout and sequence that the next write will follow."""
@@ -200,7 +199,8 @@ class StoredTable:
         """Set columns on every row, or on those for which ``where`` is true.
 
         Only the partitions in which a row changes are rewritten. If few of their rows change and
-        the table has a key, just those rows are written. Only the assigned columns are checked.
+        the table has a key, just those rows are written. Buckets are rewritten without a shuffle,
+        unless rows may move between them. Only the assigned columns are checked.
         """
         stored, definition = writes.combine(self._current()), self.definition()
         checked = set(assignments)
@@ -209,7 +209,7 @@ class StoredTable:
             return changes.update(rows.drop(PART), assignments, where)
 
         if where is None or self.has(label):
-            return self._write(updated(stored), FULL, label, checked=checked)
+            return self._rewrite(updated(stored), label, checked)
         in_parts = isinstance(definition.layout, Partitioned)
         changed = changes.is_changed_by(stored.drop(PART), assignments, where)
         counts = stored.groupBy((F.col(PART) if in_parts else F.lit(None)).alias("part")).agg(
@@ -224,7 +224,7 @@ class StoredTable:
         if are_few and key and checked.isdisjoint(key) and self._can_upsert_by(key):
             return self.upsert(updated(stored.where(changed)), key, label, checked=checked)
         if not in_parts:
-            return self._write(updated(stored), FULL, label, checked=checked)
+            return self._rewrite(updated(stored), label, checked)
         parts = [part.part for part in touched]
         rewritten = updated(stored.where(F.col(PART).isin(parts)))
         return self._change(rewritten, PARTS, label, checked=checked, parts=parts, in_place=True)
@@ -268,16 +268,7 @@ class StoredTable:
 
     def compact(self) -> bool:
         """Rewrite the table as one folder, unless it is one. Buckets merge without a shuffle."""
-        first, *later = self._current()
-        if not later:
-            return False
-        if isinstance(first.definition.layout, Clustered) and all(w.kind == APPEND for w in later):
-            by_bucket = sibling_session(self.spark)
-            by_bucket.conf.set("spark.sql.sources.bucketing.enabled", "true")
-            by_bucket.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
-            table = StoredTable(by_bucket, self.folder, self.name)
-            return table._write(table.read(), FULL, None, checked=(), in_place=True)
-        return self._write(self.read(), FULL, None, checked=())
+        return len(self._current()) > 1 and self._rewrite(self.read(), None, checked=())
 
     def _amended(self, **parts_of_definition: object) -> StoredTable:
         amended = copy(self)
@@ -311,6 +302,11 @@ class StoredTable:
         upserts = [write for write in self._current() if write.kind == UPSERT]
         return not upserts or upserts[-1].keys == list(keys)
 
+    def _rewrite(self, rows: DataFrame, label: str | None, checked: Collection[str]) -> bool:
+        """Replace the table with rows that were read from it."""
+        in_place = isinstance(self.definition().layout, Clustered)
+        return self._write(rows, FULL, label, checked=checked, in_place=in_place)
+
     def _change(self, rows: DataFrame, kind: str, label: str | None, **options) -> bool:
         wrote = self._write(rows, kind, label, **options)
         if sum(write.kind in (UPSERT, PARTS) for write in self._current()) >= self.max_upserts:
@@ -318,14 +314,14 @@ class StoredTable:
         return wrote
 
     def _write(self, rows: DataFrame, kind: str, label: str | None, **options) -> bool:
-        finished = self._finished()
+        finished, named = self._finished(), writes.folder_label(label)
         is_new = all(write.label != label for write in finished)
         if is_new:
             # Unfinished folders keep their numbers, so a retry never meets the files of a stop.
             newest = finished[-1].number if finished else 0
             started = list_paths(self.spark, self._folders_from(newest))
             number = Write(self.spark, started[-1]).number + 1 if started else 1
-            write = Write(self.spark, f"{self.path}/{number:09d}.{kind}.{label or 'rows'}")
+            write = Write(self.spark, f"{self.path}/{number:09d}.{kind}.{named}")
             self._fill(write, rows, **options)
             write.commit()
             self._writes[number], self._amendments = write, {}
@@ -358,7 +354,7 @@ class StoredTable:
         rows, observation = layout.arrange(rows, in_place), Observation()
         writer = (rows.observe(observation, *figures) if figures else rows).write
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-        layout.save(self.spark, writer, write.path)
+        layout.save(rows.sparkSession, writer, write.path)
         observed = observation.get if figures else {}
         if sequence:
             definition = replace(definition, sequence=sequence.after(observed.pop("last_key")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Sequence
 from functools import cached_property
 from itertools import groupby
@@ -12,10 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from countersign.operators import changes
-from countersign.operators.joins import join_summary
 from countersign.sources.definitions import Definition
 from countersign.sources.folders import literal_path, read_text, write_text
-from countersign.sources.layouts import PART
+from countersign.sources.layouts import PART, Clustered
 
 # A write replaces all rows, adds rows, replaces some keys' rows, or replaces some partitions.
 FULL, APPEND, UPSERT, PARTS = "full", "append", "upsert", "parts"
@@ -24,6 +24,7 @@ MARKER = "_SUCCESS"
 CHANGE = "_change"
 
 _DESCRIPTION = "_table.json"
+_UNLABELLED = "rows"
 
 
 class Write:
@@ -55,6 +56,14 @@ class Write:
         """The columns by which an upsert finds the rows that it replaces."""
         return self.schema[CHANGE].metadata["keys"]
 
+    @property
+    def is_keyed_by_bucket(self) -> bool:
+        """Whether an upsert's key is never null, and alone decides in which bucket a row lies."""
+        layout, rules = self.definition.layout, self.definition.constraints
+        if not isinstance(layout, Clustered) or self.keys != [layout.column] or not rules:
+            return False
+        return any(field.required and field.name == layout.column for field in rules.fields)
+
     @property
     def parts(self) -> list[int]:
         """The partitions that this write replaces."""
@@ -76,6 +85,13 @@ class Write:
         return _described(self.spark.read.parquet(literal_path(self.path)).schema, Definition(), ())
 
 
+def folder_label(label: str | None) -> str:
+    """How a write's folder ends. A label must fit into a path, and not pass for the lack of one."""
+    if label is not None and (label == _UNLABELLED or not re.fullmatch(r"[^/:\\]+", label)):
+        raise ValueError(f"A label cannot be empty or {_UNLABELLED!r}, or hold / : \\: {label!r}.")
+    return label or _UNLABELLED
+
+
 def numbered_from(number: int) -> str:
     """A glob pattern for the names of the folders with this number or a greater one."""
     digits = f"{number:09d}"
@@ -96,7 +112,7 @@ def combine(writes: Sequence[Write]) -> DataFrame:
     rows = changes.align(scan(first), struct)
     for run in later:
         if run[0].kind == UPSERT:
-            rows = _overlay(rows, scan(run), run[0].keys)
+            rows = _overlay(rows, run)
             continue
         if run[0].kind == PARTS:
             rows = rows.where(~F.col(PART).isin(run[0].parts))
@@ -116,10 +132,10 @@ def combine_in_catalog(writes: Sequence[Write], prefix: str) -> tuple[str, list[
         select, earlier = f"SELECT {listed} FROM ({files}) held", " UNION ALL ".join(selects)
         if last.kind == UPSERT:
             named = ", ".join(f"`{key}` AS `_key_{key}`" for key in last.keys)
-            same = " AND ".join(f"held.`{key}` <=> `_key_{key}`" for key in last.keys)
+            same = _same_key(run)
             newest = f"(SELECT {named}, max({CHANGE}.number) _newest FROM ({files}) GROUP BY ALL)"
             selects = [f"SELECT * FROM ({earlier}) held ANTI JOIN {newest} ON {same}"]
-            select += f" SEMI JOIN {newest} ON {same} AND {CHANGE}.number = _newest"
+            select += f" SEMI JOIN {newest} ON {same} AND {CHANGE}.number >= _newest"
             select += f" WHERE NOT {CHANGE}.removes"
         elif last.kind == PARTS:
             replaced = ", ".join(map(str, last.parts))
@@ -144,10 +160,19 @@ def _runs(writes: Sequence[Write]) -> list[list[Write]]:
     return [list(run) for _, run in runs]
 
 
-def _overlay(rows: DataFrame, upserts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _overlay(rows: DataFrame, run: Sequence[Write]) -> DataFrame:
     """Take every key from the last upsert that has it, and the other keys from ``rows``."""
+    upserts, same = scan(run), F.expr(_same_key(run))
     number, removes = F.col(CHANGE)["number"], F.col(CHANGE)["removes"]
-    last = upserts.groupBy(*keys).agg(F.max(number).alias(CHANGE))
-    offered = upserts.where(~removes).withColumn(CHANGE, number)
-    current = join_summary(offered, last, [*keys, CHANGE], "semi").drop(CHANGE)
-    return changes.append_rows(join_summary(rows, last, keys, "anti"), current)
+    named = (F.col(key).alias(f"_key_{key}") for key in run[0].keys)
+    last = upserts.groupBy(*named).agg(F.max(number).alias("_newest"))
+    current = upserts.where(~removes).join(last, same & (number >= F.col("_newest")), "semi")
+    # Spark sees that both halves lie in the same buckets only if the first one's columns are new.
+    staying = rows.join(last, same, "anti").toDF(*rows.columns)
+    return changes.append_rows(staying, current.drop(CHANGE))
+
+
+def _same_key(run: Sequence[Write]) -> str:
+    """SQL that matches rows with upserts. Nulls match, but only ``=`` joins bucket to bucket."""
+    equals = "=" if all(write.is_keyed_by_bucket for write in run) else "<=>"
+    return " AND ".join(f"`{key}` {equals} `_key_{key}`" for key in run[0].keys)

@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from countersign.operators.constraints import RefusedWrite
@@ -216,3 +217,54 @@ def test_an_open_table_forgets_a_write_that_has_lost_its_marker(table, titles):
     max(Path(kept_open.path).glob("*/_SUCCESS")).unlink()
     assert kept_open.append(titles((2, "c")), "second")
     assert rows_of(kept_open.read()) == rows_of(table().read()) == [(1, "a"), (2, "c")]
+
+
+def test_a_clustered_table_is_changed_read_and_compacted_without_a_shuffle(
+    spark, configure, table, titles, monkeypatch
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    expected, definition = dict.fromkeys(range(200), "a"), Definition(TITLES, LAYOUTS[-1])
+    for name in ("titles", "others"):
+        table(name).create_if_absent(titles(*expected.items()), definition)
+    view, others, plans = table().expose(), table("others").read().select("dsr_id"), []
+    save = DataFrameWriter.saveAsTable
+
+    def recording_save(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append(physical_plan(writer._df))
+        save(writer, *arguments, **options)
+
+    table().upsert(titles((1, "b"), (2, "b"), (200, "b")), ["dsr_id"], removed=titles((3, None)))
+    table().update({"dsr_title": F.lit("c")}, F.col("dsr_id") == 2)
+    expected |= {1: "b", 2: "c", 200: "b"}
+    del expected[3]
+    for rows in (table().read(), spark.table(view)):
+        joined = rows.join(others, "dsr_id")
+        assert "Exchange" not in physical_plan(joined)
+        assert rows_of(joined) == sorted(expected.items())[:-1]
+
+    table().append(titles((201, "a")))
+    monkeypatch.setattr(DataFrameWriter, "saveAsTable", recording_save)
+    table().compact()
+    table().update({"dsr_title": F.lit("d")}, F.col("dsr_id") >= 100)
+    expected |= dict.fromkeys(range(100, 202), "d")
+    assert len(plans) == 2 and "Exchange" not in "".join(plans)
+    assert len(list(max(Path(table().path).iterdir()).glob("*.parquet"))) == 4
+    assert rows_of(table().read()) == rows_of(spark.table(view)) == sorted(expected.items())
+
+
+def test_rows_follow_a_new_key_into_its_bucket(spark, table, titles):
+    first_rows = titles(*((number, "a") for number in range(40)))
+    table().create_if_absent(first_rows, Definition(TITLES, LAYOUTS[-1]))
+    spark.range(20).createOrReplaceTempView("moving")
+    table().update({"dsr_id": F.col("dsr_id") + 40}, F.expr("dsr_id IN (SELECT id FROM moving)"))
+    places = rows_of(table().read_with_places(), "part_no", "row_no")
+    assert len(set(places)) == 40 and table().read().where("dsr_id IN (19, 20, 47)").count() == 2
+
+
+@pytest.mark.parametrize("label", ["", "rows", "2024/1.2.3", "10:30"])
+def test_a_label_that_would_lose_or_repeat_a_write_is_refused(table, titles, label):
+    table().append(titles((1, "a")))
+    for attempt in (lambda: table().has(label), lambda: table().append(titles((2, "b")), label)):
+        with pytest.raises(ValueError, match="label cannot"):
+            attempt()
+    assert rows_of(table().read()) == [(1, "a")]
