@@ -38,16 +38,6 @@ def in_progress(submission_status: Column) -> Column:
     return submission_status.isin(*IN_PROGRESS_STATUSES)
 
 
-def is_approved(review_status: Column) -> Column:
-    """Test whether a review has been approved, acknowledged or not."""
-    return review_status.isin(AWAITING_ACKNOWLEDGEMENT, COMPLETE)
-
-
 def is_complete(review_status: Column) -> Column:
     """Test whether a review has been approved and acknowledged."""
     return review_status == COMPLETE
-
-
-def platform_name(ait: Column, own_name: Column, system_name: Column) -> Column:
-    """Where an implementation runs: its own platform if it is not a listed system (``N``)."""
-    return F.when(ait == "N", own_name).otherwise(system_name)

@@ -7,34 +7,41 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countersign.functions.labels import first_label, yes_no
+from countersign.functions.labels import first_label
 from countersign.functions.reviews import (
     ACTIVE,
     AWAITING_ACKNOWLEDGEMENT,
     COMPLETE,
     IN_PROGRESS_STATUSES,
-    in_progress,
     is_active,
-    is_approved,
-    is_complete,
-    platform_name,
 )
 from countersign.operators.joins import pad_children
 from countersign.sources.inputs import Inputs, Source
 from countersign.sources.publishing import publish_over_inputs
 from countersign.sources.views import View, sql_literals
 
+# When each of the report's flags is Y. An unknown condition gives N.
+_FLAGS = {
+    "is_source": "model_id = submission_model_id AND entity_id = source_id",
+    "entity_in_progress": f"submission_status IN ({sql_literals(*IN_PROGRESS_STATUSES)})",
+    "dsr_reviewer_approval": f"dsr_status IN ({sql_literals(AWAITING_ACKNOWLEDGEMENT, COMPLETE)})",
+    "mrm_acknowledgement": f"dsr_status = {sql_literals(COMPLETE)}",
+}
+# The SQL of the derived columns, for the view and for its single steps alike. An implementation
+# runs on its own platform if it is not a listed system.
+_DERIVED = {name: f"if({test}, 'Y', 'N')" for name, test in _FLAGS.items()} | {
+    "production_platform": "if(ait = 'N', non_ait_platform, system_name)"
+}
+
 VIEW_NAME = "signoff_report"
 COVERAGE = View.load("review_coverage", Path(__file__).with_name("coverage_view.sql"))
 REPORT = View.load(
     VIEW_NAME,
     Path(__file__).with_name("signoff_view.sql"),
     active=sql_literals(ACTIVE),
-    in_progress=sql_literals(*IN_PROGRESS_STATUSES),
-    approved=sql_literals(AWAITING_ACKNOWLEDGEMENT, COMPLETE),
-    complete=sql_literals(COMPLETE),
     # A review's values are counted in so many lots, which bounds the rows that describe it.
     lots="16384",
+    **_DERIVED,
 )
 
 # The report's columns after view_id, in order.
@@ -148,16 +155,16 @@ def qualifying_associations(reviews: DataFrame, tables: Inputs) -> DataFrame:
         .join(submitted, "dsr_id")
         .withColumn("associated_model_id", F.explode(either_model))
         .join(associations, ["dsr_id", "associated_model_id"])
-        .withColumn("is_source", yes_no(_is_source()))
-        .withColumn("entity_in_progress", yes_no(in_progress(F.col("submission_status"))))
+        .withColumns(_derived("is_source", "entity_in_progress"))
     )
 
 
 def implementation_platforms(tables: Inputs) -> DataFrame:
     """The ``production_platform`` of each implementation, by ``fact_sys_id``."""
-    name = platform_name(F.col("ait"), F.col("non_ait_platform"), F.col("system_name"))
-    return tables.implementations.join(tables.systems, "sys_id", "left").select(
-        F.col("fact_impl_sys_id").alias("fact_sys_id"), name.alias("production_platform")
+    return (
+        tables.implementations.join(tables.systems, "sys_id", "left")
+        .withColumns(_derived("production_platform"))
+        .selectExpr("fact_impl_sys_id AS fact_sys_id", "production_platform")
     )
 
 
@@ -182,11 +189,7 @@ def with_reviewer_name(reviews: DataFrame, tables: Inputs) -> DataFrame:
 
 def approval_flags() -> dict[str, Column]:
     """The report's two Y/N columns that follow from ``dsr_status``."""
-    status = F.col("dsr_status")
-    return {
-        "dsr_reviewer_approval": yes_no(is_approved(status)),
-        "mrm_acknowledgement": yes_no(is_complete(status)),
-    }
+    return _derived("dsr_reviewer_approval", "mrm_acknowledgement")
 
 
 def with_submission(reviews: DataFrame, tables: Inputs) -> DataFrame:
@@ -197,6 +200,5 @@ def with_submission(reviews: DataFrame, tables: Inputs) -> DataFrame:
     return reviews.join(submissions, "source_id", "left")
 
 
-def _is_source() -> Column:
-    same_model = F.col("model_id") == F.col("submission_model_id")
-    return same_model & (F.col("entity_id") == F.col("source_id"))
+def _derived(*names: str) -> dict[str, Column]:
+    return {name: F.expr(_DERIVED[name]) for name in names}

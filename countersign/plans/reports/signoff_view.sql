@@ -178,11 +178,12 @@ contents AS (
     FROM with_models LEFT JOIN {models} USING (model_id)
     UNION ALL
     SELECT
-        dsr_id, 'platform', lot, id, if(i.ait = 'N', non_ait_platform, system_name),
-        NULL, NULL, NULL, NULL, NULL, NULL
+        dsr_id, 'platform', lot, id, i.production_platform, NULL, NULL, NULL, NULL, NULL, NULL
     FROM platforms
-    LEFT JOIN (SELECT * FROM {implementations} LEFT JOIN {systems} USING (sys_id)) i
-        ON i.fact_impl_sys_id = fact_sys_id
+    LEFT JOIN (
+        SELECT fact_impl_sys_id, $production_platform AS production_platform
+        FROM {implementations} LEFT JOIN {systems} USING (sys_id)
+    ) i ON i.fact_impl_sys_id = fact_sys_id
     UNION ALL
     SELECT
         dsr_id, 'review', 0, NULL, NULL, NULL, NULL, NULL, NULL,
@@ -251,7 +252,7 @@ multiplied AS (
         ) AS view_id,
         if(under_every_model, model.model_id, link.model_id) AS model_id,
         if(under_every_model, model.model_name, link.model_name) AS model_name,
-        dsr_id, link, platform, person, standing.*, form.*
+        dsr_id, link, link.entity_id, platform, person, standing.*, form.*
     FROM cells
     LATERAL VIEW posexplode(links) AS link_no, link
     LATERAL VIEW posexplode(models) AS model_no, model
@@ -262,12 +263,12 @@ SELECT
     view_id,
     dsr_id,
     link.text AS entity_type,
-    link.entity_id,
+    entity_id,
     model_id,
     model_name,
-    if(model_id = submission_model_id AND link.entity_id = source_id, 'Y', 'N') AS is_source,
+    $is_source AS is_source,
     link.association_date,
-    if(submission_status IN ($in_progress), 'Y', 'N') AS entity_in_progress,
+    $entity_in_progress AS entity_in_progress,
     dsr_title AS title,
     platform.text AS production_platform,
     deployment_prior_to_approval,
@@ -277,8 +278,8 @@ SELECT
     actual_deployment_date,
     release_identifier,
     person.text AS dsr_reviewer_name,
-    if(dsr_status IN ($approved), 'Y', 'N') AS dsr_reviewer_approval,
-    if(dsr_status = $complete, 'Y', 'N') AS mrm_acknowledgement,
+    $dsr_reviewer_approval AS dsr_reviewer_approval,
+    $mrm_acknowledgement AS mrm_acknowledgement,
     dsr_status,
     audit_created_date_time AS audit_creation_date,
     updated_date_time AS audit_update_date,
