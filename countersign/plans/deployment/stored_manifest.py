@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from countersign.operators.joins import possibly_among
 from countersign.plans.deployment.manifest import label_files, misnamed_files, with_outcome
 from countersign.sources.definitions import Definition
-from countersign.sources.inputs import Inputs
+from countersign.sources.inputs import Inputs, file_stamp
 from countersign.sources.layouts import Partitioned
 from countersign.sources.scratch import materialize
 from countersign.sources.stored import StoredTable
@@ -36,8 +36,7 @@ class StoredManifest:
         If a known one has changed or gone, or the input is a DataFrame, all are listed afresh.
         """
         is_traced, earlier = not tables.is_given("release_files"), self.table.labels()
-        facts = (f"_metadata.file_{fact}" for fact in ("path", "size", "modification_time"))
-        stamp = F.xxhash64(*facts) if is_traced else F.lit(None).cast("bigint")
+        stamp = file_stamp() if is_traced else F.lit(None).cast("bigint")
         files = tables.release_files.withColumn("input", stamp)
         listing = f"listing-{len(earlier) + 1}"
 

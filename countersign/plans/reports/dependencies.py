@@ -12,7 +12,7 @@ from countersign.operators.aggregates import row_digest
 from countersign.operators.changes import union_all
 from countersign.plans.reports.signoff import REPORT
 from countersign.schemas import WIDE_ID
-from countersign.sources.inputs import Inputs
+from countersign.sources.inputs import Inputs, file_stamp
 from countersign.sources.scratch import materialize
 from countersign.sources.stored import StoredTable
 
@@ -41,6 +41,8 @@ REFERRED_FROM = {
 
 _ENTRY = ["role", "key"]
 _SUM = "decimal(38, 0)"
+# The role under which the tables' files are known. A table's key is its place in JOINED_BY.
+_FILES = "files"
 
 
 class SourceDigests:
@@ -51,24 +53,30 @@ class SourceDigests:
 
     def record_all(self, tables: Inputs) -> None:
         """Take the tables as they are now for the known state."""
-        by_key = _row_digests(tables, JOINED_BY).groupBy(_ENTRY)
+        by_key = union_all(_digests(tables, [*JOINED_BY, _FILES])).groupBy(_ENTRY)
         self.table.replace(by_key.agg(F.sum("digest").alias("digest")))
 
     def changed_keys(self, tables: Inputs) -> DataFrame | None:
         """The keys that differ, with their new ``digest`` or null; None if there is none.
 
-        The digests of a whole table add up too, so one that has not changed is never shuffled.
+        A table whose files are the known ones is not read. The digests of a whole table add up too,
+        so one that holds the known rows in other files is read, but not shuffled.
         """
-        known = self.table.read().withColumnRenamed("digest", "known")
+        known = self.table.read().selectExpr(*_ENTRY, "digest AS known")
+        known = known.withColumn("digest", F.lit(None).cast(_SUM))
+        is_same = F.col("digest").eqNullSafe(F.col("known"))
 
-        def differing(roles: Iterable[str], *by: str) -> DataFrame:
-            sides = [_row_digests(tables, roles), known.where(F.col("role").isin(*roles))]
+        def compared(roles: list[str], *by: str) -> DataFrame:
+            sides = [*_digests(tables, roles), known.where(F.col("role").isin(roles))]
             sums = (F.sum(name).alias(name) for name in ("digest", "known"))
-            compared = union_all(sides).groupBy(*by).agg(*sums)
-            return compared.where(~F.col("digest").eqNullSafe(F.col("known"))).drop("known")
+            return union_all(sides).groupBy(*by).agg(*sums)
 
-        roles = [row.role for row in differing(JOINED_BY, "role").collect()]
-        return materialize(differing(roles, *_ENTRY)) if roles else None
+        untouched = {row.key for row in compared([_FILES], "key").where(is_same).collect()}
+        touched = [role for place, role in enumerate(JOINED_BY) if place not in untouched]
+        roles = [row.role for row in compared(touched, "role").where(~is_same).collect()]
+        if not roles:
+            return None
+        return materialize(compared([*roles, _FILES], *_ENTRY).where(~is_same).drop("known"))
 
     def forget(self, keys: DataFrame) -> None:
         """Give keys a digest that no rows have, so that they count as changed until recorded."""
@@ -94,18 +102,39 @@ def reviews_affected_by(changed: DataFrame, tables: Inputs) -> DataFrame:
             referring = tables[holder].join(keys.toDF(column), column, "semi")
             yield from traced(holder, referring.select(JOINED_BY[holder]))
 
-    roles = [row.role for row in changed.select("role").distinct().collect()]
+    roles = {row.role for row in changed.select("role").distinct().collect()} - {_FILES}
     keys = {role: changed.where(F.col("role") == role).select("key") for role in roles}
     return union_all(found for role in roles for found in traced(role, keys[role])).distinct()
 
 
-def _row_digests(tables: Inputs, roles: Iterable[str]) -> DataFrame:
+def _digests(tables: Inputs, roles: Iterable[str]) -> Iterable[DataFrame]:
+    """``role``, ``key`` and ``digest`` of each row of these tables, and of each file if asked."""
     read = set(re.findall(r"\w+", REPORT.sql))
-    return union_all(
-        tables[role].select(
+    for role in roles:
+        if role == _FILES:
+            yield from _file_digests(tables)
+            continue
+        yield tables[role].select(
             F.lit(role).alias("role"),
             F.col(JOINED_BY[role]).cast(WIDE_ID).alias("key"),
             row_digest(sorted(read.intersection(tables[role].columns))).alias("digest"),
         )
-        for role in roles
-    )
+
+
+def _file_digests(tables: Inputs) -> Iterable[DataFrame]:
+    """Only footers are read for these. A table that is given as a DataFrame has none."""
+    holders = [tables.held_in(role) for role in JOINED_BY]
+    files = [
+        tables[holder].select(
+            F.lit([place for place, own in enumerate(holders) if own == holder]).alias("places"),
+            file_stamp().alias("stamp"),
+        )
+        for holder in dict.fromkeys(filter(None, holders))
+    ]
+    if files:
+        placed = union_all(files).distinct().withColumn("place", F.explode("places"))
+        yield placed.select(
+            F.lit(_FILES).alias("role"),
+            F.col("place").cast(WIDE_ID).alias("key"),
+            row_digest(["stamp"]).alias("digest"),
+        )

@@ -119,6 +119,11 @@ class Inputs:
         """Tell whether a table was given as a DataFrame."""
         return name in self._given
 
+    def held_in(self, name: str) -> str | None:
+        """Which table of the folder a view's table is, or is a part of; None if it was given."""
+        holder = PARTS[name].table if name in PARTS else name
+        return None if self.is_given(name) or self.is_given(holder) else holder
+
     def origin(self) -> str | None:
         """The folder that all tables come from, in its one spelling; None if any was given."""
         if self._folder is None or self._given:
@@ -241,5 +246,10 @@ class Inputs:
         return self.inventory.where(F.col("kind").isin(*kinds))
 
 
+def file_stamp() -> Column:
+    """A hash of the path, size and time of change of the file that a scanned row is in."""
+    return F.xxhash64(*(f"_metadata.file_{fact}" for fact in ("path", "size", "modification_time")))
+
+
 # What a job reads: the folder of the input tables, or inputs that were put together by hand.
 Source = str | Inputs
