@@ -51,8 +51,8 @@ def cut_into_pieces(
     text is the end id alone. Every row is cut by itself, whether its id is null or repeated. Other
     columns are ignored; no rows give no rows. Only the session's own process needs the file.
 
-    Under a word-level tokenizer a long text is encoded in windows, so that a worker holds less
-    than ten times its bytes. Other tokenizers, and single words, are given to the library whole.
+    Under a word-level tokenizer a long text is encoded in windows, so that a worker holds some
+    15 times its bytes. Other tokenizers, and single words, are given to the library whole.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
