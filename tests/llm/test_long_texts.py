@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from countersign.llm import batches, sentence_pieces, text_features, token_pieces, word_cache
 from tests.llm.corpora import prose
 
-FRAGMENTS = ["The", "the", "ΟΔΟΣ", "日本", "7", "a", ".", "!", " ", " ", " ", "  ", "\n", "\r\n", "\t"]
+FRAGMENTS = ["The", "the", "ΟΔΟΣ", "日本", *"7a.!   ", "  ", "\n", "\r\n", "\t"]
 
 
 @pytest.fixture
