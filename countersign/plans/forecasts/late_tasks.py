@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countersign.functions.times import days_between, time_literal
+from countersign.sources.folders import literal_path
 from countersign.sources.inputs import Inputs, Source
-from countersign.sources.scratch import materialize
+from countersign.sources.scratch import materialize, scratch_folder
 
 _FEATURES = ["task_type", "workflow_type", "log_days_allowed"]
 _HASHED_FEATURES = 1 << 16
@@ -42,10 +43,24 @@ def predict_late_tasks(
 
     hasher = FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=_HASHED_FEATURES)
     learner = LogisticRegression(weightCol="count", regParam=0.001, tol=1e-4)
-    scored = learner.fit(hasher.transform(history)).transform(hasher.transform(upcoming))
+    model = _without_summary(spark, learner.fit(hasher.transform(history)))
+    scored = model.transform(hasher.transform(upcoming))
     return scored.select("task_id", vector_to_array("probability")[1].alias("late_probability"))
 
 
+def _without_summary(
+    spark: SparkSession, model: LogisticRegressionModel
+) -> LogisticRegressionModel:
+    """The model saved and loaded again, which leaves its training summary behind.
+
+    The summary holds the session, which cannot be sent to a task once it has observed any metric,
+    as writes to stored tables do.
+    """
+    folder = scratch_folder(spark, "model")
+    model.write().session(spark).save(folder)
+    return LogisticRegressionModel.read().session(spark).load(literal_path(folder))
+
+
 def _with_features(tables: Inputs) -> DataFrame:
     days_allowed = F.greatest(days_between(F.col("start_date"), F.col("due_date")), F.lit(0.0))
     return (

@@ -6,10 +6,13 @@ from datetime import timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from countersign.plans.forecasts.late_tasks import predict_late_tasks
 from countersign.plans.forecasts.outliers import unusual_reviews
 from countersign.plans.forecasts.review_duration import predict_review_duration
+from countersign.session import sibling_session
 from tests.awkward import awkward_tables
 from tests.rows import association, review
 from tests.support import at, database, rows_of, write_inputs
@@ -81,6 +84,23 @@ def test_every_awkward_row_is_scored_without_its_outcome(
     assert dict(blind) == pytest.approx(dict(scores))
 
 
+def test_late_tasks_are_scored_in_a_session_that_has_observed_metrics(spark, deliver):
+    past = {"start_date": at("2023-05-01"), "due_date": at("2023-05-03")}
+    upcoming = {"start_date": CUTOFF, "due_date": at("2024-01-03")}
+    data_dir = deliver(
+        fact_task=[
+            {"task_id": 1, "task_type_id": 1, "end_date": at("2023-05-02"), **past},
+            {"task_id": 2, "task_type_id": 2, "end_date": at("2023-05-04"), **past},
+            {"task_id": 3, "task_type_id": 1, **upcoming},
+            {"task_id": 4, "task_type_id": 2, **upcoming},
+        ]
+    )
+    session = sibling_session(spark)
+    session.range(1).observe(Observation(), F.count("*")).collect()
+    scores = dict(rows_of(predict_late_tasks(session, data_dir)))
+    assert list(scores) == [3, 4] and 0 < scores[3] < 0.5 < scores[4] < 1
+
+
 def test_a_history_of_one_row_gives_a_constant(spark, deliver):
     due = at("2023-05-02")
     data_dir = deliver(
