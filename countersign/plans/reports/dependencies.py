@@ -7,6 +7,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from countersign.operators.aggregates import row_digest
 from countersign.operators.changes import union_all
@@ -108,16 +109,22 @@ def reviews_affected_by(changed: DataFrame, tables: Inputs) -> DataFrame:
 
 
 def _digests(tables: Inputs, roles: Iterable[str]) -> Iterable[DataFrame]:
-    """``role``, ``key`` and ``digest`` of each row of these tables, and of each file if asked."""
+    """``role``, ``key`` and ``digest`` of each row of these tables, and of each file if asked.
+
+    Numbers are hashed as text, so that a row does not count as changed when its ids are widened.
+    """
     read = set(re.findall(r"\w+", REPORT.sql))
     for role in roles:
         if role == _FILES:
             yield from _file_digests(tables)
             continue
-        yield tables[role].select(
+        rows = tables[role]
+        numbers = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
+        keyed = rows.withColumn("key", F.col(JOINED_BY[role]).cast(WIDE_ID))
+        yield keyed.withColumns({name: F.col(name).cast("string") for name in numbers}).select(
             F.lit(role).alias("role"),
-            F.col(JOINED_BY[role]).cast(WIDE_ID).alias("key"),
-            row_digest(sorted(read.intersection(tables[role].columns))).alias("digest"),
+            "key",
+            row_digest(sorted(read.intersection(rows.columns))).alias("digest"),
         )
 
 

@@ -9,6 +9,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from countersign.operators.changes import union_all
+from countersign.operators.joins import prefilter
 from countersign.operators.keys import KeySequence
 from countersign.plans.loading.inbox import review_changes
 from countersign.plans.reports.dependencies import SourceDigests, reviews_affected_by
@@ -97,7 +99,7 @@ class StoredReport:
 
         def rebuilt() -> Rebuild:
             reviews = materialize(reviews_affected_by(changed, tables))
-            narrowed = (tables[role].join(reviews, "dsr_id", "semi") for role in _BY_REVIEW)
+            narrowed = (_rows_of(tables[role], reviews) for role in _BY_REVIEW)
             kept = run_together(tables.spark, *(partial(materialize, df) for df in narrowed))
             affected = tables.replace(**dict(zip(_BY_REVIEW, kept)))
             return Rebuild(changed, reviews, materialize(signoff_rows(affected)))
@@ -115,7 +117,7 @@ class StoredReport:
         stored = self.table.read()
         if rebuild is None:
             return compare_reports(stored.limit(0), stored.limit(0))
-        old_rows = stored.join(rebuild.reviews, "dsr_id", "semi")
+        old_rows = _rows_of(stored, rebuild.reviews)
         differences = materialize(compare_reports(old_rows, rebuild.rows))
         if not differences.isEmpty():
             report = self.table.with_sequence("view_id")
@@ -147,9 +149,19 @@ def compare_reports(old: DataFrame, new: DataFrame) -> DataFrame:
     return totals.where(F.col("rows_removed") + F.col("rows_added") > 0)
 
 
+def _rows_of(rows: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The rows of these reviews. Most others are dropped before the shuffle."""
+    same_type = F.col("dsr_id").try_cast(rows.schema["dsr_id"].dataType)
+    likely = prefilter(rows, reviews.withColumn("dsr_id", same_type), "dsr_id")
+    return likely.join(reviews, "dsr_id", "semi")
+
+
 def _merged_reviews(tables: Inputs) -> DataFrame:
     # Associations hold 64-bit review ids, so a review with a longer id cannot have a report row.
     changed = review_changes(tables.reviews, tables.inbox).where("differs")
     changed = changed.withColumn("dsr_id", F.col("dsr_id").try_cast("bigint"))
     changed = materialize(changed.dropna(subset=["dsr_id"]).select(tables.reviews.columns))
-    return changed.unionByName(tables.reviews.join(changed, "dsr_id", "anti"))
+    # Only the reviews that may be among the changed ones go through the join's shuffle.
+    untouched = prefilter(tables.reviews, changed, "dsr_id", "anti")
+    cleared = prefilter(tables.reviews, changed, "dsr_id").join(changed, "dsr_id", "anti")
+    return union_all([changed, untouched, cleared])

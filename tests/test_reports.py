@@ -176,6 +176,25 @@ def test_a_refreshed_report_equals_a_rebuild_and_then_stays(spark, deliver, outp
     assert files_in(output_dir) == written
 
 
+def test_a_refresh_rebuilds_only_the_delivered_review_although_all_ids_get_wider(
+    spark, deliver, monkeypatch
+):
+    take_in, rebuilt = StoredReport.take_in, []
+
+    def recording(report, rebuild):
+        rebuilt.extend(rows_of(rebuild.reviews))
+        return take_in(report, rebuild)
+
+    monkeypatch.setattr(StoredReport, "take_in", recording)
+    data_dir = deliver(
+        fact_dsr=[review(n, dsr_status_id=n) for n in (1, 2, 3)],
+        rel_dsr_association=[association(n, n) for n in (1, 2, 3)],
+        dsr_inbox=[record(1, "2", dsr_title="Renamed")],
+    )
+    assert rows_of(signoff_report_refresh(spark, data_dir)) == [(2, 1, 1, 1, 1)]
+    assert rebuilt == [(2,)]
+
+
 def test_a_review_that_changes_back_is_refreshed_even_after_a_stop(
     spark, deliver, output_dir, stored, stopping_at
 ):
