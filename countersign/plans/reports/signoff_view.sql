@@ -5,7 +5,8 @@
 -- A first pass only counts. From the counts alone follow the chunks, and how many report rows come
 -- before each. A second pass sends every value straight to its cells, which are dealt out evenly
 -- and multiplied out last. So no task gets a whole busy review, no window holds a text or an array,
--- and no report row is ever shuffled.
+-- and no report row is ever shuffled. Where a reader asks for few columns, Spark can leave the
+-- texts and dates of the others out of the scans and shuffles.
 WITH active AS (
     SELECT * FROM {reviews} WHERE is_active = $active
 ),
@@ -30,9 +31,10 @@ people AS (
     )
 ),
 
--- The first pass.
+-- The first pass. One shuffle of the counts by review serves all groupings and windows within it.
 tallies AS (
-    SELECT dsr_id, kind, model_id, lot, if(kind IN ('review', 'model'), 1, count(*)) AS size
+    SELECT /*+ REPARTITION(dsr_id) */
+        dsr_id, kind, model_id, lot, if(kind IN ('review', 'model'), 1, count(*)) AS size
     FROM (
         SELECT
             dsr_id,
@@ -125,6 +127,7 @@ measured AS (
 ),
 -- Chunks grow with the root of the largest factor, which balances their number against their size,
 -- until they hold about 4,096 values. Those of the own associations count down from -1.
+-- Only a chunk's least `skipped` counts, so the first chunk has that throughout, which packs well.
 routes AS (
     SELECT
         dsr_id,
@@ -140,18 +143,19 @@ routes AS (
         n_platforms > 0 AS has_platforms,
         CASE factor
             WHEN 'review' THEN start
-            WHEN 'name' THEN earlier
-            WHEN 'platform' THEN n_names * earlier
-            WHEN 'model' THEN pair_rows * earlier
-            WHEN 'every' THEN pair_rows * n_models * earlier
-            WHEN 'own' THEN pair_rows * (n_models * n_every + earlier)
+            WHEN 'name' THEN ahead
+            WHEN 'platform' THEN n_names * ahead
+            WHEN 'model' THEN pair_rows * ahead
+            WHEN 'every' THEN pair_rows * n_models * ahead
+            WHEN 'own' THEN pair_rows * (n_models * n_every + ahead)
         END AS skipped
     FROM (
         SELECT
             *,
             n_names * greatest(n_platforms, 1) AS pair_rows,
             least(ceil(4 * sqrt(greatest(n_every, n_own, n_models, n_platforms, n_names))), 4096)
-                AS span
+                AS span,
+            if(earlier < span, 0, earlier) AS ahead
         FROM measured LEFT JOIN review_starts USING (dsr_id)
         WHERE least(n_names, n_every + if(factor = 'model', 0, n_own)) > 0
     )
@@ -174,11 +178,16 @@ contents AS (
         dsr_id,
         kind,
         if(kind = 'model', pmod(hash(string(model_id)), $lots), lot) AS lot,
-        id, text, model_id, model_name, entity_id, association_date, NULL AS standing, NULL AS form
+        id, text,
+        if(kind = 'name', NULL, model_id) AS model_id,
+        if(kind = 'model', model_name, NULL) AS covered_name,
+        if(kind = 'link', model_name, NULL) AS linked_name,
+        entity_id, association_date, NULL AS heading, NULL AS standing, NULL AS form
     FROM with_models LEFT JOIN {models} USING (model_id)
     UNION ALL
     SELECT
-        dsr_id, 'platform', lot, id, i.production_platform, NULL, NULL, NULL, NULL, NULL, NULL
+        dsr_id, 'platform', lot, id, i.production_platform,
+        NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL
     FROM platforms
     LEFT JOIN (
         SELECT fact_impl_sys_id, $production_platform AS production_platform
@@ -186,10 +195,11 @@ contents AS (
     ) i ON i.fact_impl_sys_id = fact_sys_id
     UNION ALL
     SELECT
-        dsr_id, 'review', 0, NULL, NULL, NULL, NULL, NULL, NULL,
-        struct(source_id, submission_model_id, submission_status, t.dsr_status),
+        dsr_id, 'review', 0, NULL, NULL, NULL, NULL, NULL, NULL, NULL,
+        struct(dsr_title, t.dsr_status),
+        struct(source_id, submission_model_id, submission_status),
         struct(
-            dsr_title, deployment_prior_to_approval, rationale, impl_testing_due_date,
+            deployment_prior_to_approval, rationale, impl_testing_due_date,
             target_deployment_date, actual_deployment_date, release_identifier,
             r.audit_created_date_time, r.updated_date_time, dsr_closure_date
         )
@@ -216,23 +226,29 @@ cells AS (
     SELECT
         dsr_id,
         link_at >= 0 AS under_every_model,
+        any_value(heading, true) AS heading,
         any_value(standing, true) AS standing,
         any_value(form, true) AS form,
         sort_array(
-            collect_list(struct(id, text, entity_id, association_date, model_id, model_name))
+            collect_list(struct(id, text, entity_id, association_date, model_id, linked_name))
                 FILTER (WHERE kind = 'link')
-        ) AS links,
+        ) AS link_values,
         if(
             link_at >= 0,
-            sort_array(collect_set(struct(model_id, model_name)) FILTER (WHERE kind = 'model')),
+            sort_array(collect_set(struct(model_id, covered_name)) FILTER (WHERE kind = 'model')),
             array(NULL)
         ) AS models,
         if(
             any_value(has_platforms),
             sort_array(collect_list(struct(id, text)) FILTER (WHERE kind = 'platform')),
             array(NULL)
-        ) AS platforms,
-        sort_array(collect_list(struct(text, id)) FILTER (WHERE kind = 'name')) AS names,
+        ) AS platform_values,
+        sort_array(collect_list(struct(text, id)) FILTER (WHERE kind = 'name')) AS name_values,
+        -- Blanks are multiplied out in place of those values, which are needed only if read.
+        array_repeat(0, int(count_if(kind = 'link'))) AS links,
+        array_repeat(0, if(any_value(has_platforms), int(count_if(kind = 'platform')), 1))
+            AS platforms,
+        array_repeat(0, int(count_if(kind = 'name'))) AS names,
         min(skipped) FILTER (WHERE kind = 'review')
             + min(skipped) FILTER (WHERE kind = 'link') AS start,
         zeroifnull(min(skipped) FILTER (WHERE kind = 'model')) AS skipped_per_link,
@@ -250,14 +266,18 @@ multiplied AS (
         ) + name_no + size(names) * (
             platform_no + size(platforms) * (model_no + size(models) * bigint(link_no))
         ) AS view_id,
+        link_values[link_no] AS link,
+        platform_values[platform_no] AS platform,
+        name_values[name_no] AS person,
         if(under_every_model, model.model_id, link.model_id) AS model_id,
-        if(under_every_model, model.model_name, link.model_name) AS model_name,
-        dsr_id, link, link.entity_id, platform, person, standing.*, form.*
+        if(under_every_model, model.covered_name, link.linked_name) AS model_name,
+        link.entity_id AS entity_id,
+        dsr_id, heading.*, standing.*, form.*
     FROM cells
-    LATERAL VIEW posexplode(links) AS link_no, link
+    LATERAL VIEW posexplode(links) AS link_no, blank_link
     LATERAL VIEW posexplode(models) AS model_no, model
-    LATERAL VIEW posexplode(platforms) AS platform_no, platform
-    LATERAL VIEW posexplode(names) AS name_no, person
+    LATERAL VIEW posexplode(platforms) AS platform_no, blank_platform
+    LATERAL VIEW posexplode(names) AS name_no, blank_name
 )
 SELECT
     view_id,

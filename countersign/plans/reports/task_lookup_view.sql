@@ -1,6 +1,8 @@
 -- Every task with the one or two inventory items that it points to: its subject, and either its
 -- origin or the model that its tool_id is misread as. A task with nothing to look up joins under
 -- its own id, which spreads such tasks evenly where a null key would gather them in one partition.
+-- Each lookup compares twice: by = Spark sees that it repeats no task and can be left out if
+-- unread, and <=> gives it a shuffle of its own, in which a hot key can be split.
 WITH items AS (
     SELECT * EXCEPT (model_id), if(kind = 'model', item_id, model_id) AS model_id
     FROM {inventory}
@@ -40,7 +42,8 @@ LEFT JOIN (
         struct(sum(copies) AS copies, min(struct(model_id, item_name)) AS item) AS subject_match
     FROM subjects
     GROUP BY kind, item_id
-) s ON s.kind <=> subject_kind AND s.item_id <=> nvl2(subject_kind, subject_id, task_id)
+) s ON s.kind = subject_kind AND s.item_id = nvl2(subject_kind, subject_id, task_id)
+    AND s.kind <=> subject_kind
 LEFT JOIN (
     SELECT
         kind,
@@ -49,4 +52,5 @@ LEFT JOIN (
     FROM items
     WHERE kind IN ('model', 'rai', 'rm')
     GROUP BY kind, item_id
-) o ON o.kind <=> second_kind AND o.item_id <=> nvl2(second_kind, second_id, task_id)
+) o ON o.kind = second_kind AND o.item_id = nvl2(second_kind, second_id, task_id)
+    AND o.kind <=> second_kind

@@ -81,6 +81,31 @@ def test_the_signoff_report_keeps_its_shuffles_few_and_its_windows_narrow(
     assert windowed and not re.search("title|rationale|_name#|text#|links#", windowed)
 
 
+def test_a_summary_of_the_signoff_report_scans_no_text_or_date_that_it_does_not_show(
+    spark, configure, deliver
+):
+    configure({"spark.sql.maxMetadataStringLength": "5000"})
+    data_dir = deliver(fact_dsr=[review(1)], rel_dsr_association=[association(1, 1)])
+    summary = signoff_rows(Inputs(spark, data_dir)).select("view_id", "dsr_id", "title")
+    scanned = " ".join(re.findall("ReadSchema: .*", physical_plan(summary)))
+    assert "dsr_title" in scanned and not re.search("rationale|entity_|_date", scanned)
+    assert [tuple(row) for row in summary.collect()] == [(1, 1, "Title")]
+
+
+def test_the_task_report_skips_unread_lookups_and_splits_a_hot_subject(spark, as_if_large, deliver):
+    data_dir = deliver(
+        ref_codes=[{"kind": "task_type", "code_id": 1}],
+        inventory=[item("model", 5, item_name="Hot")],
+        rel_task_user=[{"task_user_id": 1, "task_id": 1, "user_id": 1}],
+    )
+    for first in range(4):
+        ids = range(first, 40_000, 4)
+        deliver(fact_task=[{"task_id": i, "task_type_id": 1, "tool_id": 5} for i in ids])
+    report = task_report(spark, data_dir)
+    assert "item_id" not in physical_plan(report.select("task_id", "end_date"))
+    assert re.search(r"skew=true.*subject_kind", final_plan(report))
+
+
 def test_worklists_are_cut_before_the_shuffle(spark, sample_dir):
     plan = physical_plan(user_worklist(spark, sample_dir))
     assert re.search(r"Exchange hashpartitioning\(user_id.*\n.*WindowGroupLimit.*Partial", plan)
