@@ -12,7 +12,7 @@ Edges are distinct rows of 64-bit ``src`` and ``dst`` that are non-null and diff
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import count, repeat
 
 from pyspark.sql import Column, DataFrame
@@ -72,7 +72,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = renamings.pop()
     for earlier in reversed(renamings):
         later = labels.selectExpr("node AS label", "label AS final")
-        labels = earlier.join(later, "label", "left").selectExpr(
+        labels = _merge_join(earlier, later, ["label"], "left").selectExpr(
             "node", "coalesce(final, label) AS label"
         )
     return _named_groups(materialize(labels))
@@ -160,16 +160,27 @@ def _luckiest(node: str, draw: int | Column) -> Column:
     return F.min_by(node, F.xxhash64(F.lit(draw), node))
 
 
+def _merge_join(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Like ``join_summary``, but never by broadcast.
+
+    Tables of ids pack so tightly that Spark takes a million rows for a small table, and would
+    gather them on the driver anew in every pass.
+    """
+    return join_summary(rows, summary.hint("merge"), keys, how)
+
+
 def _with_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
     at_src = labels.selectExpr("node AS src", "label AS src_label")
     at_dst = labels.selectExpr("node AS dst", "label AS dst_label")
-    return join_summary(join_summary(edges, at_src, ["src"], "inner"), at_dst, ["dst"], "inner")
+    return _merge_join(_merge_join(edges, at_src, ["src"]), at_dst, ["dst"])
 
 
 def _luckiest_within_two_hops(links: DataFrame, draw: int) -> DataFrame:
     around = links.selectExpr("src AS dst", "explode(array(src, dst)) AS label")
     one_hop = around.groupBy("dst").agg(_luckiest("label", draw).alias("label"))
-    offers = join_summary(links, one_hop, ["dst"], "inner")
+    offers = _merge_join(links, one_hop, ["dst"])
     return offers.groupBy(F.col("src").alias("node")).agg(_luckiest("label", draw).alias("label"))
 
 
@@ -192,7 +203,7 @@ def _without_dead_ends(edges: DataFrame) -> DataFrame:
     both_ways = F.expr("min(forwards) != max(forwards) AS label")
     for _ in range(_PEELED_LAYERS):
         inner = live.groupBy("node").agg(both_ways).where("label")
-        live = join_summary(arcs, inner.selectExpr("node AS giver"), ["giver"], "semi")
+        live = _merge_join(arcs, inner.selectExpr("node AS giver"), ["giver"], "semi")
     return materialize(_with_labels(edges, inner).select("src", "dst"))
 
 
@@ -210,7 +221,7 @@ def _luckiest_up_and_downstream(edges: DataFrame, draws: range) -> DataFrame:
         shortcuts = labels.selectExpr(*walk, "label AS giver", "node")
         ways = shortcuts.unionByName(arcs.withColumn("draw", each_draw))
         given = labels.selectExpr(*walk, "node AS giver", "label")
-        heard = join_summary(ways, given, [*walk, "giver"], "inner").drop("giver")
+        heard = _merge_join(ways, given, [*walk, "giver"]).drop("giver")
         held = labels.selectExpr(*walk, "node", "label", "label AS before")
         labels = materialize(
             union_all([held, heard])
@@ -232,7 +243,7 @@ def _ever_longer_arcs(edges: DataFrame) -> Iterator[DataFrame]:
     leaps = arcs.groupBy("forwards", "node").agg(F.min("giver").alias("giver"))
     for _ in range(edges.count().bit_length()):
         onward = leaps.selectExpr("forwards", "node AS giver", "giver AS further")
-        doubled = join_summary(leaps, onward, ["forwards", "giver"], "inner")
+        doubled = _merge_join(leaps, onward, ["forwards", "giver"])
         leaps = materialize(doubled.selectExpr("forwards", "further AS giver", "node"))
         arcs = arcs.union(leaps)
         yield arcs
@@ -244,4 +255,4 @@ def _named_groups(labels: DataFrame) -> DataFrame:
     groups = labels.groupBy("label").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )
-    return join_summary(labels, groups, ["label"], "inner").drop("label")
+    return _merge_join(labels, groups, ["label"]).drop("label")

@@ -7,7 +7,7 @@ from itertools import pairwise
 import pytest
 
 from countersign.operators import graphs
-from tests.support import rows_of
+from tests.support import physical_plan, rows_of
 
 
 def tangle() -> set[tuple[int, int]]:
@@ -90,6 +90,20 @@ def test_cycle_groups_leave_out_what_only_leads_in_or_out(spark, edges, passes):
     assert len(passes) <= 60
 
 
+@pytest.mark.parametrize("walk", [graphs.cycle_groups, graphs.connected_components])
+def test_grouping_broadcasts_no_working_table_however_small_its_files(spark, monkeypatch, walk):
+    materialize, plans = graphs.materialize, []
+
+    def recording(df):
+        plans.append(physical_plan(df))
+        return materialize(df)
+
+    monkeypatch.setattr(graphs, "materialize", recording)
+    groups = walk(frame(spark, {(1, 2), (2, 3), (3, 1)}))
+    assert rows_of(groups) == [(1, 1, 3), (2, 1, 3), (3, 1, 3)]
+    assert not any("Broadcast" in plan for plan in [*plans, physical_plan(groups)])
+
+
 def test_chains_end_or_run_into_cycles(spark, passes):
     chain = {**dict(pairwise(range(130))), 129: None, 500: None}
     endless = {1000: 1000, 1001: 1000, 2000: 2001, 2001: 2002, 2002: 2000, 2003: 2001}
