@@ -1,4 +1,5 @@
--- Tasks get their types and items before the assignments repeat them.
+-- Tasks get their types and items before the assignments repeat them. The names are compared
+-- twice, like the items, so that Spark leaves them out if unread and can split a busy user.
 SELECT
     start_date,
     end_date,
@@ -24,6 +25,6 @@ SELECT
     task_user_id,
     $looked_up_columns
 FROM {assignments} a
-LEFT JOIN ($assignee_names) u ON u.user_id <=> a.user_id
+LEFT JOIN ($assignee_names) u ON u.user_id = a.user_id AND u.user_id <=> a.user_id
 JOIN ($described_tasks) t ON t.task_id = a.task_id
 WHERE a.user_id IS NOT NULL

@@ -135,7 +135,9 @@ def combine_in_catalog(writes: Sequence[Write], prefix: str) -> tuple[str, list[
             same = _same_key(run)
             newest = f"(SELECT {named}, max({CHANGE}.number) _newest FROM ({files}) GROUP BY ALL)"
             selects = [f"SELECT * FROM ({earlier}) held ANTI JOIN {newest} ON {same}"]
-            select += f" SEMI JOIN {newest} ON {same} AND {CHANGE}.number >= _newest"
+            # The rows of a lone upsert are the newest of their keys.
+            if len(run) > 1:
+                select += f" SEMI JOIN {newest} ON {same} AND {CHANGE}.number >= _newest"
             select += f" WHERE NOT {CHANGE}.removes"
         elif last.kind == PARTS:
             replaced = ", ".join(map(str, last.parts))

@@ -12,8 +12,9 @@ from countersign.plans.reports.signoff import signoff_rows
 from countersign.plans.reports.tasks import task_report
 from countersign.plans.tasks.people import user_worklist
 from countersign.sources.inputs import Inputs
+from countersign.sources.stored import StoredTable
 from tests.rows import association, item, review
-from tests.support import physical_plan
+from tests.support import physical_plan, rows_of
 
 
 @pytest.fixture
@@ -81,6 +82,36 @@ def test_the_signoff_report_keeps_its_shuffles_few_and_its_windows_narrow(
     assert windowed and not re.search("title|rationale|_name#|text#|links#", windowed)
 
 
+def test_both_passes_of_the_signoff_report_share_one_scan_of_the_reviews_ids(
+    spark, as_if_large, configure, sample_dir
+):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.maxMetadataStringLength": "5000"})
+    assert physical_plan(signoff_rows(Inputs(spark, sample_dir))).count("fact_dsr.parquet") == 2
+
+
+def test_the_task_report_reads_no_user_unless_names_are_shown(
+    spark, as_if_large, configure, sample_dir
+):
+    configure({"spark.sql.maxMetadataStringLength": "5000"})
+    report = task_report(spark, sample_dir)
+    assert "ref_user_base" not in physical_plan(report.drop("assigned_user"))
+    assert "ref_user_base" in physical_plan(report)
+
+
+def test_a_view_joins_upserts_with_each_other_only_if_there_are_several(spark, output_dir):
+    def rows(*values):
+        return spark.createDataFrame(values, "id bigint, name string")
+
+    table = StoredTable(spark, output_dir, "names")
+    table.replace(rows((None, "old"), (1, "old"), (2, "old"), (3, "old")))
+    view = table.expose()
+    table.upsert(rows((None, "a"), (1, "a"), (1, "a")), ["id"], removed=rows((2, None)))
+    assert "LeftSemi" not in physical_plan(spark.table(view))
+    assert rows_of(spark.table(view)) == [(None, "a"), (1, "a"), (1, "a"), (3, "old")]
+    table.upsert(rows((1, "b")), ["id"])
+    assert rows_of(spark.table(view)) == [(None, "a"), (1, "b"), (3, "old")]
+
+
 def test_a_summary_of_the_signoff_report_scans_no_text_or_date_that_it_does_not_show(
     spark, configure, deliver
 ):

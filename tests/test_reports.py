@@ -93,6 +93,22 @@ def test_an_association_on_the_submitted_model_shows_under_every_covered_one(spa
     ]
 
 
+def test_a_repeated_review_repeats_its_rows_but_a_repeated_submission_does_not(spark, deliver):
+    submission = item("submission", 7, model_id=10, submission_status="Model Validation")
+    data_dir = deliver(
+        fact_dsr=[review(1, source_id=7), review(2), review(2), review(None, source_id=7)],
+        rel_dsr_association=[association(n, n, entity_id=7) for n in (1, 2, None)],
+        inventory=[submission, submission, item("submission", None, model_id=10)],
+        ref_user_base=[{"user_id": None, "full_name": "A"}],
+    )
+    shown = ["dsr_id", "is_source", "entity_in_progress", "dsr_reviewer_name"]
+    assert rows_of(signoff_rows(Inputs(spark, data_dir)), *shown) == [
+        (1, "Y", "Y", None),
+        (2, "N", "N", None),
+        (2, "N", "N", None),
+    ]
+
+
 def test_each_task_type_takes_its_own_route(spark, deliver):
     expected = {
         ("CUS", 5, None): ("Tool", 6, None),
