@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from countersign.operators.aggregates import row_digest
 from countersign.operators.changes import union_all
 from countersign.plans.reports.signoff import REPORT
 from countersign.schemas import WIDE_ID
+from countersign.sources.folders import literal_path
 from countersign.sources.inputs import Inputs, file_stamp
 from countersign.sources.scratch import materialize
 from countersign.sources.stored import StoredTable
@@ -61,7 +63,8 @@ class SourceDigests:
         """The keys that differ, with their new ``digest`` or null; None if there is none.
 
         A table whose files are the known ones is not read. The digests of a whole table add up too,
-        so one that holds the known rows in other files is read, but not shuffled.
+        so one that holds the known rows in other files is read, but not shuffled. A table that is
+        given as a DataFrame may be costly to compute, and is compared by key in a single pass.
         """
         known = self.table.read().selectExpr(*_ENTRY, "digest AS known")
         known = known.withColumn("digest", F.lit(None).cast(_SUM))
@@ -72,12 +75,16 @@ class SourceDigests:
             sums = (F.sum(name).alias(name) for name in ("digest", "known"))
             return union_all(sides).groupBy(*by).agg(*sums)
 
-        untouched = {row.key for row in compared([_FILES], "key").where(is_same).collect()}
+        files = materialize(compared([_FILES], *_ENTRY))
+        untouched = {row.key for row in files.where(is_same).collect()}
         touched = [role for place, role in enumerate(JOINED_BY) if place not in untouched]
-        roles = [row.role for row in compared(touched, "role").where(~is_same).collect()]
+        roles = [role for role in touched if not tables.held_in(role)]
+        if in_files := [role for role in touched if tables.held_in(role)]:
+            roles += [row.role for row in compared(in_files, "role").where(~is_same).collect()]
         if not roles:
             return None
-        return materialize(compared([*roles, _FILES], *_ENTRY).where(~is_same).drop("known"))
+        changed = materialize(compared(roles, *_ENTRY).union(files).where(~is_same).drop("known"))
+        return None if changed.where(F.col("role") != _FILES).isEmpty() else changed
 
     def forget(self, keys: DataFrame) -> None:
         """Give keys a digest that no rows have, so that they count as changed until recorded."""
@@ -129,19 +136,25 @@ def _digests(tables: Inputs, roles: Iterable[str]) -> Iterable[DataFrame]:
 
 
 def _file_digests(tables: Inputs) -> Iterable[DataFrame]:
-    """Only footers are read for these. A table that is given as a DataFrame has none."""
+    """No file is opened for these. A table that is given as a DataFrame has none."""
     holders = [tables.held_in(role) for role in JOINED_BY]
     files = [
-        tables[holder].select(
+        _files_of(tables[holder]).select(
             F.lit([place for place, own in enumerate(holders) if own == holder]).alias("places"),
             file_stamp().alias("stamp"),
         )
         for holder in dict.fromkeys(filter(None, holders))
     ]
     if files:
-        placed = union_all(files).distinct().withColumn("place", F.explode("places"))
+        placed = union_all(files).withColumn("place", F.explode("places"))
         yield placed.select(
             F.lit(_FILES).alias("role"),
             F.col("place").cast(WIDE_ID).alias("key"),
             row_digest(["stamp"]).alias("digest"),
         )
+
+
+def _files_of(table: DataFrame) -> DataFrame:
+    """One row for each file that the table reads. Its folder may have gained others since."""
+    paths = [literal_path(unquote(uri)) for uri in table.inputFiles()]
+    return table.sparkSession.read.format("binaryFile").load(paths)

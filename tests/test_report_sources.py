@@ -3,12 +3,16 @@
 import os
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from countersign.functions.reviews import is_active
 from countersign.plans.reports import signoff
+from countersign.plans.reports.dependencies import SourceDigests
 from countersign.plans.reports.refresh import StoredReport
 from countersign.sources.inputs import Inputs
+from countersign.sources.stored import StoredTable
 from tests.rows import association, review
-from tests.support import rows_of
+from tests.support import rows_of, write_inputs
 
 
 def test_the_single_steps_add_up_to_the_report(spark, awkward_dir):
@@ -44,3 +48,43 @@ def test_a_refresh_reads_no_table_whose_files_it_knows(spark, deliver, output_di
     file.write_bytes(b"PAR1" + b"\xff" * 20 + file.read_bytes()[24:])
     os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
     assert refresh() == []
+
+
+def test_known_files_are_not_opened_and_later_ones_are_not_taken_for_known(
+    spark, tmp_path, output_dir
+):
+    folder = tmp_path / "in [1] 50%20+"
+    data_dir = write_inputs(folder, fact_dsr=[review(1)], rel_dsr_association=[association(1, 1)])
+    tables = Inputs(spark, data_dir)
+    assert tables.reviews.count() == 1
+    write_inputs(folder, fact_dsr=[review(2), review(2), review(None)])
+    digests = SourceDigests(StoredTable(spark, output_dir, "digests"))
+    digests.record_all(tables)
+
+    # Made-up damage: the file keeps its size and time, but not even its footer can be read.
+    (file,) = folder.glob("rel_dsr_association.parquet/*.parquet")
+    before = file.stat()
+    file.write_bytes(b"\xff" * before.st_size)
+    os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+    changed = digests.changed_keys(Inputs(spark, data_dir))
+    assert rows_of(changed.where("role != 'files'"), "role", "key") == [
+        ("reviews", None),
+        ("reviews", 2),
+    ]
+    digests.record(changed)
+    assert digests.changed_keys(Inputs(spark, data_dir)) is None
+
+
+def test_a_given_table_is_computed_once_to_find_its_changes(spark, deliver, output_dir):
+    tables = Inputs(spark, deliver(fact_dsr=[review(1), review(2)]))
+    digests = SourceDigests(StoredTable(spark, output_dir, "digests"))
+    digests.record_all(tables)
+    assert digests.changed_keys(tables.replace(reviews=tables.reviews)) is None
+
+    calls = spark.sparkContext.accumulator(0)
+    renamed = F.udf(lambda dsr_id: calls.add(1) or ("Title" if dsr_id == 1 else "Renamed"))
+    reviews = tables.reviews.withColumn("dsr_title", renamed("dsr_id"))
+    changed = digests.changed_keys(tables.replace(reviews=reviews))
+    assert rows_of(changed.where("role != 'files'"), "role", "key") == [("reviews", 2)]
+    assert calls.value == 2
