model_overview: shuffle only the values that it counts

Symptom: The overview shuffled about five times the size of its input.
Evidence: At ten times sf0.1 (0.09 GB) it wrote 474 MB of shuffle and read 475. Titles, association details and item names sat in structs beside the values it needs, so Spark could not prune them, and every task was shuffled for a second lookup to get its model.
Fix: Unread values stay out of the shuffles: both report views keep them in columns of their own, and one lookup gives a task's subject and model. No broadcast is added. The notes record the figures of all three report jobs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 956 -> 762 s, shuffle 4.30 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.59 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 973 -> 973 MB; at 6 GB of input CPU 3418 -> 2985 s, shuffle 31.43 -> 20.57 GB, spill 0.67 -> 0.75 GB, read 4.44 -> 3.56 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 2449 -> 2449 MB; with hot keys, at 1 GB of input CPU 826 -> 1056 s, shuffle 3.90 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.58 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 839 -> 839 MB.

@@ -197,12 +197,13 @@ contents AS (
         if(kind = 'name', NULL, model_id) AS model_id,
         if(kind = 'model', model_name, NULL) AS covered_name,
         if(kind = 'link', model_name, NULL) AS linked_name,
-        entity_id, association_date, NULL AS heading, standing, NULL AS form
+        entity_id, association_date, standing,
+        NULL AS platform, NULL AS dsr_title, NULL AS dsr_status, NULL AS form
     FROM with_models LEFT JOIN {models} USING (model_id)
     UNION ALL
     SELECT
-        dsr_id, 'platform', lot, id, i.production_platform,
-        NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL
+        dsr_id, 'platform', lot, id, NULL, NULL, NULL, NULL, NULL, NULL, NULL,
+        i.production_platform, NULL, NULL, NULL
     FROM platforms
     LEFT JOIN (
         SELECT fact_impl_sys_id, $production_platform AS production_platform
@@ -210,9 +211,8 @@ contents AS (
     ) i ON i.fact_impl_sys_id = fact_sys_id
     UNION ALL
     SELECT
-        dsr_id, 'review', 0, NULL, NULL, NULL, NULL, NULL, NULL, NULL,
-        struct(dsr_title, t.dsr_status),
-        NULL,
+        dsr_id, 'review', 0, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL,
+        NULL, dsr_title, t.dsr_status,
         struct(
             deployment_prior_to_approval, rationale, impl_testing_due_date,
             target_deployment_date, actual_deployment_date, release_identifier,
@@ -241,13 +241,17 @@ cells AS (
     SELECT
         dsr_id,
         link_at >= 0 AS under_every_model,
-        any_value(heading, true) AS heading,
+        any_value(dsr_title) FILTER (WHERE kind = 'review') AS dsr_title,
+        any_value(dsr_status) FILTER (WHERE kind = 'review') AS dsr_status,
         any_value(standing, true) AS standing,
         any_value(form, true) AS form,
         sort_array(
-            collect_list(struct(id, text, entity_id, association_date, model_id, linked_name))
+            collect_list(struct(id, model_id, text, entity_id, association_date, linked_name))
                 FILTER (WHERE kind = 'link')
         ) AS link_values,
+        -- The same order, for readers who need an association's model but not its details.
+        sort_array(collect_list(struct(id, model_id)) FILTER (WHERE kind = 'link' AND link_at < 0))
+            AS link_models,
         if(
             link_at >= 0,
             sort_array(collect_set(struct(model_id, covered_name)) FILTER (WHERE kind = 'model')),
@@ -255,7 +259,7 @@ cells AS (
         ) AS models,
         if(
             any_value(has_platforms),
-            sort_array(collect_list(struct(id, text)) FILTER (WHERE kind = 'platform')),
+            sort_array(collect_list(struct(id, platform)) FILTER (WHERE kind = 'platform')),
             array(NULL)
         ) AS platform_values,
         sort_array(collect_list(struct(text, id)) FILTER (WHERE kind = 'name')) AS name_values,
@@ -282,12 +286,12 @@ multiplied AS (
             platform_no + size(platforms) * (model_no + size(models) * bigint(link_no))
         ) AS view_id,
         link_values[link_no] AS link,
-        platform_values[platform_no] AS platform,
+        platform_values[platform_no].platform AS production_platform,
         name_values[name_no] AS person,
-        if(under_every_model, model.model_id, link.model_id) AS model_id,
+        if(under_every_model, model.model_id, link_models[link_no].model_id) AS model_id,
         if(under_every_model, model.covered_name, link.linked_name) AS model_name,
         link.entity_id AS entity_id,
-        dsr_id, heading.*, standing.*, form.*
+        dsr_id, dsr_title, dsr_status, standing.*, form.*
     FROM cells
     LATERAL VIEW posexplode(links) AS link_no, blank_link
     LATERAL VIEW posexplode(models) AS model_no, model
@@ -305,7 +309,7 @@ SELECT
     link.association_date,
     $entity_in_progress AS entity_in_progress,
     dsr_title AS title,
-    platform.text AS production_platform,
+    production_platform,
     deployment_prior_to_approval,
     rationale,
     impl_testing_due_date AS implementation_testing_due_date,

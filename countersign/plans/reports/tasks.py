@@ -37,7 +37,7 @@ NO_SUBJECT = "N/A"
 _MISREAD_TYPES = (TOOL_CHANGE, ATTESTATION, MIDC)
 _TYPES_WITH_SUBJECT = (*TOOL_TYPES, *_MISREAD_TYPES, TOOL_ACTION, SUBMISSION_ITEM, SIGNOFF_TASK)
 
-# The kind of inventory item that a task of each type points to first, and then.
+# The kind of inventory item that a task of each type has as its subject.
 _SUBJECT_KINDS = {
     **dict.fromkeys([*TOOL_TYPES, TOOL_CHANGE], "cus"),
     TOOL_ACTION: "cus_rai",
@@ -45,7 +45,6 @@ _SUBJECT_KINDS = {
     MIDC: "midc",
     SUBMISSION_ITEM: "oi",
 }
-_SECOND_KINDS = {**dict.fromkeys(_MISREAD_TYPES, "model"), **ORIGIN_KINDS}
 
 
 def _branches(kinds: Mapping[str, str]) -> str:
@@ -54,8 +53,7 @@ def _branches(kinds: Mapping[str, str]) -> str:
 
 def _found(lookup: str, column: str) -> str:
     """A looked-up value. An ambiguous key fails here, so one that no row uses does no harm."""
-    complaint = f"printf('A lookup found several rows with %s_id %s.', {lookup}_kind, {lookup}_id)"
-    return f"if({lookup}_match.copies > 1, raise_error({complaint}), {lookup}_match.item.{column})"
+    return f"if({lookup}_complaint IS NULL, {column}, raise_error({lookup}_complaint))"
 
 
 LOOKUPS = View.load(
@@ -63,17 +61,18 @@ LOOKUPS = View.load(
     Path(__file__).with_name("task_lookup_view.sql"),
     tool_action=sql_literals(TOOL_ACTION),
     misread=sql_literals(*_MISREAD_TYPES),
+    misread_kinds=sql_literals(*(_SUBJECT_KINDS[name] for name in _MISREAD_TYPES)),
     subject_kinds=_branches(_SUBJECT_KINDS),
-    second_kinds=_branches(_SECOND_KINDS),
+    origin_kinds=_branches(ORIGIN_KINDS),
+    complaint=sql_literals("A lookup found several rows with %s_id %s."),
 )
 # The report's last four columns, over the rows of LOOKUPS.
 LOOKED_UP_COLUMNS = (
     f"if(tool_id IS NOT NULL OR generic_type IN ({sql_literals(*_TYPES_WITH_SUBJECT)}), "
-    f"{_found('subject', 'item_name')}, {sql_literals(NO_SUBJECT)}) AS tool_name",
-    f"if(generic_type IN ({sql_literals(*_MISREAD_TYPES)}), "
-    f"{_found('second', 'model_id')}, {_found('subject', 'model_id')}) AS model_id",
-    f"if(second_kind != 'model', {_found('second', 'ref_id')}, NULL) AS mrf_source_id",
-    f"if(second_kind != 'model', {_found('second', 'ref_type')}, NULL) AS mrf_source_type",
+    f"{_found('subject', 'subject_name')}, {sql_literals(NO_SUBJECT)}) AS tool_name",
+    f"{_found('model', 'found_model_id')} AS model_id",
+    f"{_found('origin', 'origin_id')} AS mrf_source_id",
+    f"{_found('origin', 'origin_type')} AS mrf_source_type",
 )
 
 # The two sides of the report that do not depend on the assignments.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from countersign.operators.joins import join_summary, pad_children, prefilter
 from countersign.plans.deployment.rollout import deploy_version
+from countersign.plans.reports.overview import model_overview
 from countersign.plans.reports.signoff import signoff_rows
 from countersign.plans.reports.tasks import task_report
 from countersign.plans.tasks.people import user_worklist
@@ -137,6 +138,17 @@ def test_the_task_report_skips_unread_lookups_and_splits_a_hot_subject(spark, as
     assert re.search(r"skew=true.*subject_kind", final_plan(report))
 
 
+def test_the_overview_reads_only_what_it_counts_and_looks_each_task_up_once(
+    spark, as_if_large, configure, sample_dir
+):
+    configure({"spark.sql.maxMetadataStringLength": "5000"})
+    plan = physical_plan(model_overview(spark, sample_dir))
+    scanned = " ".join(re.findall("ReadSchema: .*", plan))
+    assert not re.search("dsr_title|entity_|association_date|ref_type", scanned)
+    assert len(re.findall(r"Exchange hashpartitioning\(\w+_kind", plan)) == 1
+    assert "Broadcast" not in plan
+
+
 def test_worklists_are_cut_before_the_shuffle(spark, sample_dir):
     plan = physical_plan(user_worklist(spark, sample_dir))
     assert re.search(r"Exchange hashpartitioning\(user_id.*\n.*WindowGroupLimit.*Partial", plan)

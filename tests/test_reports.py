@@ -164,6 +164,47 @@ def test_a_repeated_item_fails_the_report_only_once_a_row_uses_it(spark, deliver
         task_report(spark, data_dir).collect()
 
 
+def test_a_misread_id_finds_its_model_whatever_else_has_that_id(spark, deliver):
+    expected = {
+        ("CUS CR", 1, None): (None, 1),
+        ("CUS", 1, None): (None, None),
+        ("CUS CR", 2, None): ("Tool", None),
+        ("Attestation", 3, None): ("Yearly", 3),
+        ("EST MIDC", None, 1): (None, None),
+        ("CUS", 4, None): ("Tool", 1),
+    }
+    data_dir = deliver(
+        **assigned_tasks(*expected),
+        inventory=[
+            *(item("model", i, item_name="Model") for i in (1, 3, 4, 4, None)),
+            *(item("cus", i, item_name="Tool", model_id=1) for i in (2, 4)),
+            item("attestation", 3, item_name="Yearly"),
+        ],
+    )
+    shown = ["generic_type", "tool_id", "generic_id", "tool_name", "model_id"]
+    assert {row[:3]: row[3:] for row in rows_of(task_report(spark, data_dir), *shown)} == expected
+
+    deliver(fact_task=[{"task_id": 9, "task_type_id": 1, "generic_type": "CUS CR", "tool_id": 4}])
+    assert rows_of(model_overview(spark, data_dir), "model_id", "tasks") == [(1, 2), (3, 1)]
+    deliver(rel_task_user=[{"task_user_id": 9, "task_id": 9, "user_id": 1}])
+    with pytest.raises(Exception, match="several rows with model_id 4"):
+        model_overview(spark, data_dir).collect()
+
+
+def test_associations_with_one_id_or_none_each_keep_their_own_model(spark, deliver):
+    links = [(1, 11, "A"), (1, 10, "B"), (1, 10, "B"), (None, 11, None), (None, 10, "C")]
+    data_dir = deliver(
+        fact_dsr=[review(1, dsr_title=None, dsr_status_id=1)],
+        rel_dsr_association=[association(i, 1, model_id=m, entity_type=e) for i, m, e in links],
+        rel_dsr_ims_association=[child(1, 1, 11)],
+        ref_codes=[{"kind": "dsr_status", "code_id": 1, "code_name": "Complete"}],
+    )
+    shown = ["model_id", "entity_type", "title", "dsr_status"]
+    assert Counter(rows_of(signoff_rows(Inputs(spark, data_dir)), *shown)) == Counter(
+        (model_id, entity_type, None, "Complete") for _, model_id, entity_type in links
+    )
+
+
 def test_a_refreshed_report_equals_a_rebuild_and_then_stays(spark, deliver, output_dir, tmp_path):
     links = [association(i, dsr_id) for i, dsr_id in enumerate([1, 2, 2, 3, 4, 5, 6])]
     data_dir = deliver(
